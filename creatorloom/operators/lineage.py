@@ -1,0 +1,39 @@
+"""Computing rows once and keeping them on shared storage, where they outlive any executor."""
+
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+
+from creatorloom.session import checkpoint_root, scratch_folder
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now, so that later uses neither repeat the work nor see other rows."""
+    checkpoint_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def staged(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Write ``rows`` to a scratch Parquet table and read that.
+
+    Unlike a checkpoint, a table can be pruned by column and partition, and it has a measured size.
+    A checkpoint keeps the estimate of the plan behind it, which grows without bound in a loop that
+    joins its state with itself.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "staged")
+    rows.write.parquet(folder, partitionBy=partition_by)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+class RowCounter:
+    """Counts rows as an action stores them, without a job of its own."""
+
+    def __init__(self, rows: DataFrame, condition: Column | None = None):
+        self._observation = Observation()
+        counted = F.count_if(F.lit(True) if condition is None else condition)
+        self.rows = rows.observe(self._observation, counted.alias("rows"))
+
+    @property
+    def total(self) -> int:
+        """The count; waits for an action on ``rows`` to finish."""
+        return self._observation.get["rows"]

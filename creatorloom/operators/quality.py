@@ -1,0 +1,64 @@
+"""Checking rows against a table's constraints, so that a bad row doesn't fail its batch."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from creatorloom.operators.joins import skew_safe_join
+from creatorloom.sources.tables import Table
+
+
+def with_broken_rule(
+    rows: DataFrame, table: Table, parents: DataFrame | None = None, also: Sequence[Table] = ()
+) -> DataFrame:
+    """Add ``rule``: the first constraint that a row breaks, or null if it may be stored.
+
+    In order: ``null_key``, ``too_long``, ``bad_count``, ``out_of_range`` (too big for a 32-bit
+    column) and, if the rows of the parent table are given, ``no_parent``. Rows that carry the
+    columns of several tables can be held to the constraints of those in ``also`` as well.
+    """
+    tables = [table, *also]
+    violations = {
+        "null_key": [f"{name} IS NULL" for each in tables for name in each.required],
+        "too_long": [
+            f"length({name}) > {limit}" for each in tables for name, limit in each.max_length.items()
+        ],
+        "bad_count": [f"{name} IS NULL" for each in tables for name in each.counts],
+        "out_of_range": [
+            f"{name} < {-(2**31)} OR {name} >= {2**31}"
+            for each in tables
+            for name, kind in each.columns.items()
+            if kind == "int"
+        ],
+    }
+    checked = rows
+    if parents is not None:
+        column, parent = table.parent
+        known = parents.selectExpr(f"{parent.key[0]} AS {column}", "true AS _has_parent")
+        checked = skew_safe_join(rows, known, [column], "left")
+        violations["no_parent"] = ["_has_parent IS NULL"]
+    cases = " ".join(
+        f"WHEN {' OR '.join(tests)} THEN '{rule}'" for rule, tests in violations.items() if tests
+    )
+    return checked.selectExpr(*rows.columns, f"CASE {cases} END AS rule")
+
+
+def rejects(checked: DataFrame, table: Table) -> DataFrame:
+    """Quarantine records for the checked rows that break a rule.
+
+    Rows without a ``pos`` stand for a whole fetch and get 0; rows without a ``seq`` get null.
+    """
+    present = checked.columns
+    return checked.where("rule IS NOT NULL").select(
+        F.lit(table.written_by).alias("target"),
+        F.expr("seq" if "seq" in present else "bigint(NULL)").alias("seq"),
+        F.expr("pos" if "pos" in present else "0").alias("pos"),
+        "rule",
+        F.col(table.key[0]).alias("row_key"),
+        _as_json([name for name in present if name not in ("seq", "pos", "rule")]).alias("row_json"),
+    )
+
+
+def _as_json(columns: Sequence[str]) -> Column:
+    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false", "timeZone": "UTC"})

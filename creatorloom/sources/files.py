@@ -1,0 +1,43 @@
+"""Small control files on any file system that Spark can reach."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A path on the local disk, HDFS or an object store, accessed through Hadoop."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark.sparkContext._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
+        self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def is_folder(self) -> bool:
+        return self._files.getFileStatus(self._path).isDirectory()
+
+    def last_child(self, pattern: str) -> str | None:
+        """The greatest name in this folder that matches a glob, if any."""
+        matches = self._files.globStatus(self._path.suffix(f"/{pattern}"))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
+    def read_text(self) -> str:
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create(self, content: str) -> None:
+        """Create this file whole or not at all. Raises ``FileExistsError`` if it is taken."""
+        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(content.encode())
+        finally:
+            stream.close()
+        if self.exists() or not self._files.rename(draft, self._path):
+            raise FileExistsError(self._path.toString())
