@@ -45,26 +45,28 @@ def hashtag_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_trends(STORED_POSTS.read(spark, data_dir))
 
 
-def frequent_hashtags(posts: DataFrame, min_share: float = 0.005, error: float = 0.0005) -> DataFrame:
-    """The hashtags with at least ``min_share`` of all uses, from one pass and no shuffle of tags.
+def frequent_hashtags(
+    posts: DataFrame, min_share: float = 0.005, error: float = 0.0005
+) -> DataFrame:
+    """The hashtags with at least ``min_share`` of all uses, without shuffling the long tail.
 
-    Counts come from a frequent-items sketch and are off by at most ``error`` times all uses, so a
+    Counts come from frequent-items sketches and are off by at most ``error`` times all uses, so a
     hashtag up to twice that below the share may be listed too.
     """
-    listed = math.ceil(1 / (min_share - 2 * error))
-    tracked = max(math.ceil(3.5 / error), listed)
-    # Sketches are merged in two steps, so that no task has to merge those of all partitions.
-    mergers = posts.sparkSession.sparkContext.defaultParallelism
-    partial = (
+    # A sketch of k items miscounts by up to 3.5 / k of its input, and omits items below 1 / k.
+    items = math.ceil(4.5 / error)
+    shards = posts.sparkSession.sparkContext.defaultParallelism
+    sketches = checkpointed(
         hashtag_uses(posts)
-        .withColumn("merger", F.spark_partition_id() % mergers)
-        .groupBy("merger")
-        .agg(F.expr(f"approx_top_k_accumulate(hashtag, {tracked}) AS sketch"), F.count("*").alias("uses"))
+        .withColumn("shard", F.spark_partition_id() % shards)
+        .groupBy("shard")
+        .agg(F.expr(f"approx_top_k(hashtag, {items}, {items}) AS top"), F.count("*").alias("uses"))
     )
-    merged = partial.selectExpr(f"approx_top_k_combine(sketch, {tracked}) sketch", "sum(uses) total_uses")
     return (
-        merged.where("total_uses > 0")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {listed})) AS (hashtag, approx_uses)", "total_uses")
+        sketches.selectExpr("inline(top) AS (hashtag, estimate)")
+        .groupBy("hashtag")
+        .agg(F.sum("estimate").alias("approx_uses"))
+        .withColumn("total_uses", sketches.agg(F.sum("uses")).scalar())
         .where(F.col("approx_uses") >= F.col("total_uses") * (min_share - error))
     )
 

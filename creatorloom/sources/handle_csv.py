@@ -27,8 +27,15 @@ def read_handles(spark: SparkSession, path: str) -> DataFrame:
     except AnalysisException as error:
         log.error("Cannot read handles from %s: %s", path, error)
         return no_rows(spark, "handle string")
-    reader = spark.read.schema("field string").options(multiLine="true", escape='"', **tolerant)
-    records = reader.csv(path).select("field", "_metadata.file_path")
+    # Left to guess the line ending, the reader goes by the first one, even inside quotes, and
+    # rewrites the others. With a fixed one, a blank Windows line is a lone carriage return.
+    records = (
+        spark.read.schema("field string, next_field string")
+        .options(multiLine="true", lineSep="\n", escape='"', **tolerant)
+        .csv(path)
+        .where("field IS DISTINCT FROM chr(13) OR next_field IS NOT NULL")
+        .select("field", "_metadata.file_path")
+    )
 
     undecodable = lines.where("NOT is_valid_utf8(value)").select("_metadata.file_path").distinct()
     examples = [row.file_path for row in undecodable.take(_FILES_NAMED_IN_LOG)]
