@@ -75,6 +75,7 @@ def select(fragment: ColumnOrName, selector: Selector, limit: int | None = None)
 
     The fragment is split at each start and end tag of the selector's name. An element covers one
     piece, plus two for every start tag met before its end. One left open ends with the fragment.
+    Its own start tag stays in its content, but without the ``<``, so that nothing selects it.
     """
     pieces = F.split(fragment, rf"\x00<(?=/?(?i:{selector.tag}){_NAME_END})")
     selected = f"filter(starts, i -> pieces[i] RLIKE r'^{selector.pattern}')"
@@ -84,19 +85,21 @@ def select(fragment: ColumnOrName, selector: Selector, limit: int | None = None)
         f"""pieces -> transform(
             array(filter(
                 transform(pieces, (piece, i) -> i), i -> i > 0 AND NOT startswith(pieces[i], '/'))),
-            starts -> transform({selected}, i -> substr(
-                array_join(
-                    slice(pieces, i + 1,
-                        aggregate(starts, 1, (n, j) -> IF(j > i AND j <= i + n, n + 2, n))),
-                    chr(0) || '<'),
-                instr(pieces[i], chr(0)) + 1)))[0]""",
+            starts -> transform({selected}, i -> chr(0) || concat_ws(
+                chr(0) || '<',
+                slice(pieces, i + 1,
+                    aggregate(starts, 1, (n, j) -> IF(j > i AND j <= i + n, n + 2, n))))))[0]""",
         pieces,
     )
 
 
 def select_first(fragment: ColumnOrName, selector: Selector) -> Column:
     """The content of the first selected element, or null."""
-    return F.get(select(fragment, selector, limit=1), 0)
+    # Unless the element has its like inside, it is cut out first and little is left to split.
+    name = f"(?i:{selector.tag}){_NAME_END}"
+    flat_content = rf"(?:[^\x00]++|\x00(?!</?{name}))*+(?=\x00</)"
+    element = F.regexp_extract(fragment, rf"(?s)\x00<{selector.pattern}(?:{flat_content}|.*)", 0)
+    return F.get(select(element, selector, limit=1), 0)
 
 
 def links(fragment: ColumnOrName, selector: Selector = ANCHOR) -> Column:

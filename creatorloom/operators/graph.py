@@ -1,16 +1,17 @@
 """Graph algorithms as loops of joins and aggregations.
 
 Edges have the columns ``source`` and ``target``. No step gathers the neighbours of a node, so hubs
-are harmless, and the state after each step is kept on shared storage.
+are harmless, and the state is staged on shared storage every few steps.
 """
 
-from itertools import count
-
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creatorloom.operators.joins import skew_safe_join
-from creatorloom.operators.lineage import RowCounter, checkpointed, staged
+from creatorloom.operators.staging import RowCounter, staged
+
+# Steps that run as one job share a single shuffle of the edges.
+STEPS_PER_JOB = 7
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -31,30 +32,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def page_rank(edges: DataFrame, weight: str, iterations: int, damping: float) -> DataFrame:
     """The weighted PageRank ``score`` of each ``node``; dead ends spread theirs over all nodes."""
-    edges = checkpointed(edges.select("source", "target", weight))
-    totals = edges.groupBy("source").agg(F.sum(weight).alias("total"))
-    shares = skew_safe_join(edges, totals, ["source"])
-    shares = staged(shares.selectExpr("source AS node", "target", f"{weight} / total AS share"))
-    ends = edges.selectExpr("stack(2, source, false, target, true) AS (node, is_dead_end)")
-    nodes = RowCounter(ends.groupBy("node").agg(F.every("is_dead_end").alias("is_dead_end")))
-    starts = checkpointed(nodes.rows).withColumn("received", F.lit(0.0))
-    size = max(nodes.total, 1)
-
-    # A score is ``base``, which is the same for all nodes, plus what arrives along edges.
-    state, base = starts, 1 / size
-    for _ in range(iterations):
-        stranded = Observation()
-        scores = state.withColumn("score", F.col("received") * damping + base)
-        scores = checkpointed(scores.observe(stranded, F.expr("sum(IF(is_dead_end, score, 0)) total")))
-        base = (1 - damping + damping * (stranded.get["total"] or 0.0)) / size
-        passed = skew_safe_join(shares, scores, ["node"])
-        state = (
-            passed.selectExpr("target AS node", "false AS is_dead_end", "score * share AS received")
-            .unionByName(starts)
-            .groupBy("node")
-            .agg(F.expr("any(is_dead_end) AS is_dead_end"), F.expr("sum(received) AS received"))
+    moves = staged(_transitions(edges, weight, damping))
+    # The first step empties the pool, which gives all nodes their equal starting scores.
+    scores = moves.where("source.id IS NULL").selectExpr("source", "1d AS score").limit(1)
+    for step in range(1, iterations + 2):
+        scores = (
+            skew_safe_join(moves, scores, ["source"])
+            .groupBy(F.expr("target AS source"))
+            .agg(F.expr("sum(score * share) AS score"))
         )
-    return state.select("node", (F.col("received") * damping + base).alias("score"))
+        if step % STEPS_PER_JOB == 0:
+            scores = staged(scores)
+    return scores.where("source.id IS NOT NULL").selectExpr("source.id AS node", "score")
 
 
 def shortest_hops(edges: DataFrame, origins: DataFrame) -> DataFrame:
@@ -62,21 +51,24 @@ def shortest_hops(edges: DataFrame, origins: DataFrame) -> DataFrame:
 
     ``origins`` has the column ``node``. Of several equally near origins the smallest counts.
     """
-    edges = staged(edges.selectExpr("source AS node", "target"))
-    reached = origins.selectExpr("node", "0 AS hops", "node AS origin")
-    for hops in count(1):
-        frontier = reached.where(f"hops = {hops - 1}")
-        arrivals = skew_safe_join(edges, frontier, ["node"])
-        nearest = (
-            reached.unionByName(arrivals.selectExpr("target AS node", "hops + 1 AS hops", "origin"))
-            .groupBy("node")
-            .agg(F.expr("min(struct(hops, origin)) AS nearest"))
-            .select("node", "nearest.*")
-        )
-        newly_reached = RowCounter(nearest, F.expr(f"hops = {hops}"))
-        reached = checkpointed(newly_reached.rows)
-        if not newly_reached.total:
-            return reached
+    # A move of length 0 keeps a reached node. Only newly reached ones follow their edges too.
+    nodes = edges.select("target").union(origins.select("node")).distinct()
+    stays = nodes.selectExpr("target AS node", "target", "0 AS length")
+    moves = staged(stays.union(edges.selectExpr("source", "target", "1")))
+    reached = origins.selectExpr("node", "0 AS hops", "node AS origin", "true AS is_new")
+    while True:
+        for _ in range(STEPS_PER_JOB):
+            reached = (
+                skew_safe_join(moves, reached, ["node"])
+                .where("is_new OR length = 0")
+                .groupBy("target")
+                .agg(F.expr("min(struct(hops + length hops, origin, length > 0 is_new)) AS nearest"))
+                .selectExpr("target AS node", "nearest.*")
+            )
+        frontier = RowCounter(reached, F.col("is_new"))
+        reached = staged(frontier.rows)
+        if not frontier.total:
+            return reached.drop("is_new")
 
 
 def modularity_communities(edges: DataFrame, sweeps: int) -> DataFrame:
@@ -86,33 +78,57 @@ def modularity_communities(edges: DataFrame, sweeps: int) -> DataFrame:
     node joins the neighbouring group that raises modularity most. All nodes move at once, so a
     quarter of them, chosen by hash, sit out each sweep; else neighbours would swap groups forever.
     """
-    both_ways = "stack(2, source, target, target, source) AS (node, neighbour)"
+    both_ways = "stack(2, source, target, target, source) AS (node, chooser)"
     links = staged(edges.where("source != target").selectExpr(both_ways).distinct())
     link_ends = links.count()
-    degrees = links.groupBy("node").agg(F.count("*").alias("degree"))
-    members = staged(degrees.withColumn("label", F.col("node")))
-    for sweep in range(sweeps):
-        members = staged(_move_nodes(members, links, link_ends, sweep))
+    degrees = links.groupBy("chooser").agg(F.count("*").alias("chooser_degree"))
+    own_offers = degrees.selectExpr("*", "chooser AS node")
+    offers = staged(skew_safe_join(links, degrees, ["chooser"]).unionByName(own_offers))
+    members = offers.where("node = chooser").selectExpr("node", "chooser_degree degree", "node label")
+    for sweep in range(1, sweeps + 1):
+        open_offers = offers.where(f"node = chooser OR pmod(xxhash64(chooser, '{sweep}'), 4) != 0")
+        members = _choose_groups(members, open_offers, link_ends)
+        if sweep % 2 == 0 or sweep == sweeps:
+            members = staged(members)
     return members
 
 
-def _move_nodes(members: DataFrame, links: DataFrame, link_ends: int, sweep: int) -> DataFrame:
-    own = members.selectExpr("node", "label", "0 AS ties", "true AS is_own")
-    offered = skew_safe_join(links, members, ["node"]).selectExpr(
-        "neighbour AS node", "label", "1 AS ties", "false AS is_own"
+def _transitions(edges: DataFrame, weight: str, damping: float) -> DataFrame:
+    """One PageRank iteration as a sparse matrix of ``source``, ``target`` and ``share``.
+
+    Nodes are wrapped in a struct, and the one with a null ``id`` is a pool that holds all score
+    about to be spread evenly. Whatever reaches a node also credits the pool with the part that the
+    node will not pass along edges. So an iteration needs no total, only one join and one sum.
+    """
+    ends = edges.selectExpr(f"stack(2, source, double({weight}), target, 0d) AS (node, outgoing)")
+    nodes = RowCounter(ends.groupBy("node").agg(F.sum("outgoing").alias("outgoing")))
+    totals = staged(nodes.rows)
+    along_edges = skew_safe_join(edges, totals.toDF("source", "outgoing"), ["source"]).selectExpr(
+        "source", "target", f"{damping}d * {weight} / outgoing AS share"
     )
-    choices = (
-        own.unionByName(offered.where(f"pmod(xxhash64(node, '{sweep}'), 4) != 0"))
-        .groupBy("node", "label")
-        .agg(F.expr("sum(ties) AS ties"), F.expr("any(is_own) AS is_own"))
+    from_pool = totals.selectExpr("NULL", "node", f"1d / {max(nodes.total, 1)}")
+    leaks = totals.selectExpr("node AS target", f"IF(outgoing > 0, 1d - {damping}d, 1d) AS leak")
+    return (
+        skew_safe_join(along_edges.union(from_pool), leaks, ["target"])
+        .selectExpr("source", "stack(2, target, share, NULL, share * leak) AS (target, share)")
+        .groupBy(F.expr("struct(source AS id) AS source"), F.expr("struct(target AS id) AS target"))
+        .agg(F.sum("share").alias("share"))
     )
+
+
+def _choose_groups(members: DataFrame, offers: DataFrame, link_ends: int) -> DataFrame:
+    """Each ``chooser`` takes the best of the groups of the nodes offered to it, itself included."""
     volumes = members.groupBy("label").agg(F.expr("sum(degree) AS volume"))
-    choices = skew_safe_join(choices, volumes, ["label"])
-    choices = skew_safe_join(choices, members.drop("label"), ["node"])
-    gain = f"ties - degree * ((volume - IF(is_own, degree, 0)) / {link_ends})"
-    return choices.groupBy("node", "degree").agg(
-        F.expr(f"max_by(label, struct({gain}, is_own, label)) AS label")
+    choices = (
+        skew_safe_join(offers, skew_safe_join(members, volumes, ["label"]), ["node"])
+        .groupBy("chooser", "chooser_degree", "label", "volume")
+        .agg(F.expr("count_if(node != chooser) AS ties"), F.expr("any(node = chooser) AS is_own"))
+        .withColumnsRenamed({"chooser": "node", "chooser_degree": "degree"})
     )
+    # Nearly equal gains count as a tie, which all nodes break alike; so groups form in few sweeps.
+    gain = f"ceil(4 * (ties - degree * ((volume - IF(is_own, degree, 0)) / {link_ends})))"
+    best = F.expr(f"max(struct({gain}, xxhash64(label), label)).label AS label")
+    return choices.groupBy("node", "degree").agg(best)
 
 
 def _large_star(links: DataFrame) -> DataFrame:

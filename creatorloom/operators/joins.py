@@ -24,7 +24,7 @@ def skew_safe_join(
     key_hash = F.xxhash64(*on)
     return (
         facts.withColumn("_key_hash", key_hash)
-        .join(lookup.withColumn("_key_hash", key_hash), [*on, "_key_hash"], how)
+        .join(lookup.withColumn("_key_hash", key_hash), ["_key_hash", *on], how)
         .drop("_key_hash")
     )
 

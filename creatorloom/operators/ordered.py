@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from creatorloom.functions.expressions import ColumnOrName
 from creatorloom.operators.joins import skew_safe_join
-from creatorloom.operators.lineage import checkpointed
+from creatorloom.operators.staging import staged
 from creatorloom.operators.rows import top_per_key, union_all
 
 _SLICE = "_slice"
@@ -33,9 +33,9 @@ class OrderedGroups:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
-        # Slice borders come from a sample; the checkpoint makes all readers see the same ones.
+        # Slice borders come from a sample; staging makes all readers see the same ones.
         ranged = rows.repartitionByRange(*keys, *order)
-        return cls(checkpointed(ranged.withColumn(_SLICE, F.spark_partition_id())), keys, order)
+        return cls(staged(ranged.withColumn(_SLICE, F.spark_partition_id())), keys, order)
 
     @property
     def rows(self) -> DataFrame:
@@ -116,9 +116,22 @@ def exact_medians(
     return ranked.groupBy(*keys).agg(*figures)
 
 
+def clamped_near_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Pull each group's outer values in to about its middle percent, which keeps the median.
+
+    For a few huge groups this leaves ``exact_medians`` a hundredth of the distinct values to sort.
+    The bounds are estimates with a rank error below their distance from the middle.
+    """
+    bounds = F.percentile_approx(value, [0.495, 0.505], 1_000)
+    brackets = rows.groupBy(*keys).agg(F.when(F.count(value) >= 1_000, bounds).alias("_bounds"))
+    clamped = F.expr(f"least(greatest({value}, _bounds[0]), _bounds[1])")
+    bounded = skew_safe_join(rows.where(f"{value} IS NOT NULL"), staged(brackets), keys)
+    return bounded.withColumn(value, clamped).drop("_bounds")
+
+
 def with_rank(rows: DataFrame, value: str, name: str) -> DataFrame:
     """Add 1 plus the number of rows with a greater ``value``, which must not be null."""
-    rows = checkpointed(rows)
+    rows = staged(rows)
     counts = rows.groupBy(value).agg(F.count("*").alias("_n")).withColumn("_group", F.lit(0))
     groups = OrderedGroups.of(counts, ["_group"], [value]).with_running_sum("_upto", "_n", "_all")
     ranks = groups.rows.selectExpr(value, f"_all - _upto + 1 AS {name}")

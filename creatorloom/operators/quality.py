@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creatorloom.operators.joins import skew_safe_join
+from creatorloom.operators.staging import staged
 from creatorloom.sources.tables import Table
 
 
@@ -15,7 +16,7 @@ def with_broken_rule(
     """Add ``rule``: the first constraint that a row breaks, or null if it may be stored.
 
     In order: ``null_key``, ``too_long``, ``bad_count``, ``out_of_range`` (too big for a 32-bit
-    column) and, if the rows of the parent table are given, ``no_parent``. Rows that carry the
+    column) and, if the keys of the parent table are given, ``no_parent``. Rows that carry the
     columns of several tables can be held to the constraints of those in ``also`` as well.
     """
     tables = [table, *also]
@@ -35,9 +36,11 @@ def with_broken_rule(
     checked = rows
     if parents is not None:
         column, parent = table.parent
-        known = parents.selectExpr(f"{parent.key[0]} AS {column}", "true AS _has_parent")
-        checked = skew_safe_join(rows, known, [column], "left")
-        violations["no_parent"] = ["_has_parent IS NULL"]
+        # Few parents are missing, so joining with those spares the rows a shuffle.
+        known = parents.selectExpr(f"{parent.key[0]} AS {column}")
+        missing = staged(rows.select(column).distinct().join(known, column, "left_anti"))
+        checked = skew_safe_join(rows, missing.selectExpr("*", "true _is_orphan"), [column], "left")
+        violations["no_parent"] = ["_is_orphan"]
     cases = " ".join(
         f"WHEN {' OR '.join(tests)} THEN '{rule}'" for rule, tests in violations.items() if tests
     )

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creatorloom.functions.expressions import ColumnOrName
@@ -14,12 +14,12 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
     This is an aggregate, so each task sends on one row per key however hot the key is.
     """
-    return _one_per_key(rows, keys, F.max_by(_other_columns(rows, keys), F.struct(*order)))
+    return _one_per_key(rows, keys, order, "max_by")
 
 
 def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row that comes first in ``order`` for each key."""
-    return _one_per_key(rows, keys, F.min_by(_other_columns(rows, keys), F.struct(*order)))
+    return _one_per_key(rows, keys, order, "min_by")
 
 
 def top_per_key(
@@ -59,10 +59,8 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def _other_columns(rows: DataFrame, keys: Sequence[str]) -> Column:
-    return F.struct(*(name for name in rows.columns if name not in keys))
-
-
-def _one_per_key(rows: DataFrame, keys: Sequence[str], choice: Column) -> DataFrame:
-    chosen = rows.groupBy(*keys).agg(choice.alias("_row"))
+def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:
+    others = ", ".join(name for name in rows.columns if name not in keys)
+    choice = F.expr(f"{pick}(struct({others}), struct({', '.join(order)})) AS _row")
+    chosen = rows.groupBy(*keys).agg(choice)
     return chosen.selectExpr(*(name if name in keys else f"_row.{name}" for name in rows.columns))

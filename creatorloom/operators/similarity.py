@@ -1,6 +1,6 @@
 """An exact similarity join of short names that never compares two names that don't match."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creatorloom.operators.joins import skew_safe_join
@@ -18,25 +18,20 @@ def similar_names(needles: DataFrame, needle: str, names: DataFrame, name: str)
     that are equal exactly when one of these holds, so one equi-join returns the matches and nothing
     else. Names are cut only into substrings of the lengths that needles have.
     """
+    partitions = int(needles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Each row grows into many keys, which adaptive execution cannot foresee from its size.
+    spread_needles, spread_names = needles.repartition(partitions), names.repartition(partitions)
     lengths = needles.agg(F.collect_set(F.length(needle))).scalar()
-    needle_keys = f"""concat(
-        array({_key(_CONTAINED, needle)}, {_key(_INSERTED, needle)}),
-        {_per_deletion(needle, _DELETED)},
-        {_per_deletion(needle, "place")})"""
-    substrings = f"""array_distinct(flatten(transform(
-        filter(_lengths, size -> size <= length({name})),
-        size -> transform(
-            sequence(1, length({name}) - size + 1), start -> substr({name}, start, size)))))"""
-    name_keys = f"""concat(
-        transform({substrings}, part -> {_key(_CONTAINED, "part")}),
-        {_per_deletion(name, _INSERTED)},
-        array({_key(_DELETED, name)}),
-        {_per_deletion(name, "place")})"""
-    pairs = skew_safe_join(
-        names.withColumn("_lengths", lengths).selectExpr(*names.columns, f"inline({name_keys})"),
-        needles.selectExpr("*", f"inline({needle_keys})"),
-        ["_slot", "_text"],
+    needle_keys = _edit_keys(spread_needles, needle, _DELETED).union(
+        spread_needles.selectExpr("*", f"explode(array({_CONTAINED}, {_INSERTED}))", needle)
     )
+    name_keys = (
+        _edit_keys(spread_names, name, _INSERTED)
+        .union(spread_names.selectExpr("*", f"{_DELETED}", name))
+        .union(_substring_keys(spread_names, name, lengths))
+    )
+    # Spark's size estimate ignores the growth too, and must not be trusted with a broadcast.
+    pairs = skew_safe_join(name_keys, needle_keys.hint("merge"), ["_slot", "_text"])
     exact, partial, one_edit = MATCH_KINDS
     match_kind = f"""CASE
         WHEN {name} = {needle} THEN '{exact}'
@@ -46,11 +41,19 @@ def similar_names(needles: DataFrame, needle: str, names: DataFrame, name: str)
     return pairs.selectExpr(*needles.columns, *names.columns, match_kind).distinct()
 
 
-def _key(slot: int | str, text: str) -> str:
-    return f"named_struct('_slot', {slot}, '_text', {text})"
+def _edit_keys(rows: DataFrame, column: str, slot: int) -> DataFrame:
+    """Each way to delete one character of a non-empty text, under its place and under ``slot``."""
+    shortened = f"overlay({column} PLACING '' FROM _place FOR 1)"
+    return rows.selectExpr("*", f"explode(sequence(1, length({column}))) AS _place").selectExpr(
+        *rows.columns, f"explode(array(_place, {slot})) AS _slot", f"{shortened} AS _text"
+    )
 
 
-def _per_deletion(column: str, slot: int | str) -> str:
-    """One key for each way to delete a character of a non-empty text."""
-    shortened = f"substr({column}, 1, place - 1) || substr({column}, place + 1)"
-    return f"transform(sequence(1, length({column})), place -> {_key(slot, shortened)})"
+def _substring_keys(rows: DataFrame, column: str, lengths: Column) -> DataFrame:
+    return (
+        rows.withColumn("_lengths", lengths)
+        .selectExpr(*rows.columns, "explode(_lengths) AS _length")
+        .where(f"_length <= length({column})")
+        .selectExpr("*", f"explode(sequence(1, length({column}) - _length + 1)) AS _start")
+        .selectExpr(*rows.columns, f"{_CONTAINED} AS _slot", f"substr({column}, _start, _length) _text")
+    )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from creatorloom.functions import times
 from creatorloom.operators.joins import skew_safe_join
-from creatorloom.operators.lineage import checkpointed
+from creatorloom.operators.staging import staged
 from creatorloom.operators.ordered import OrderedGroups, as_of_join
 from creatorloom.operators.rows import latest_per_key, union_all
 from creatorloom.plans.discovery import roster
@@ -117,12 +117,23 @@ def followers_at_post_time(
 ) -> DataFrame:
     """Rate each fetched Instagram post against the audience that its account had at the time."""
     parsed = instagram.read_usable(spark, data_dir, ["id", "like_count", "timestamp"])
-    parsed = checkpointed(parsed.withColumn("account", instagram.account_with("id", "followers_count", "media")))
-    listed = instagram.recent_entries(parsed, options).selectExpr(
-        "entry.id AS post_id", "user_id", "posted_at", "zeroifnull(entry.like_count) like_count", *ENTRY_ORDER
+    deliveries = staged(
+        parsed.where("account.id IS NOT NULL").select(
+            *FETCH_ORDER,
+            F.expr("account.id AS user_id"),
+            F.expr("account.followers_count AS followers"),
+            instagram.recent_entries(options).alias("recent"),
+        )
+    )
+    listed = deliveries.selectExpr("*", "inline(recent)").selectExpr(
+        "post.id AS post_id",
+        "user_id",
+        "posted_at",
+        "zeroifnull(post.like_count) AS like_count",
+        *ENTRY_ORDER,
     )
-    posts = latest_per_key(listed.dropna(subset=["post_id", "user_id"]), ["post_id"], ENTRY_ORDER)
-    observations = instagram.follower_observations(parsed).distinct()
+    posts = latest_per_key(listed.where("post_id IS NOT NULL"), ["post_id"], ENTRY_ORDER)
+    observations = deliveries.where("followers > 0").drop("recent").distinct()
     rated = audience_at_post_time(posts.drop(*ENTRY_ORDER), observations)
     return rated.selectExpr("*", "like_count / followers AS like_rate")
 

@@ -7,8 +7,14 @@ from pyspark.sql import functions as F
 
 from creatorloom.functions import times
 from creatorloom.operators.joins import skew_safe_join
-from creatorloom.operators.ordered import OrderedGroups, exact_medians, with_rank
+from creatorloom.operators.ordered import (
+    OrderedGroups,
+    clamped_near_median,
+    exact_medians,
+    with_rank,
+)
 from creatorloom.operators.rows import top_per_key
+from creatorloom.operators.staging import staged
 from creatorloom.settings import MIN_FOLLOWERS, POSTS_PER_RESPONSE, RECENT_DAYS
 from creatorloom.sources.inputs import STORED_POSTS, STORED_USERS
 
@@ -76,25 +82,38 @@ def tier_benchmarks(users: DataFrame, posts: DataFrame) -> DataFrame:
     The tier or month 'all' marks a subtotal, which is computed from the posts themselves.
     """
     audiences = users.where("follower_count > 0").select("user_id", "follower_count")
-    rated = skew_safe_join(posts.where("posted_at IS NOT NULL"), audiences, ["user_id"]).select(
-        "user_id",
-        F.expr(f"{AUDIENCE_TIER} AS own_tier"),
-        F.date_format(times.utc_day("posted_at"), "yyyy-MM").alias("own_month"),
-        F.expr(f"{INTERACTIONS} AS interactions"),
-        F.expr(f"({INTERACTIONS}) / follower_count AS rate"),
+    rated = staged(
+        skew_safe_join(posts.where("posted_at IS NOT NULL"), audiences, ["user_id"]).select(
+            "user_id",
+            F.expr(f"{AUDIENCE_TIER} AS own_tier"),
+            times.utc_month("posted_at").alias("own_month"),
+            F.expr(f"{INTERACTIONS} AS interactions"),
+            F.expr(f"({INTERACTIONS}) / follower_count AS rate"),
+        )
     )
     cell = ["tier", "post_month"]
-    in_cells = rated.selectExpr(
-        "*",
-        """stack(4, own_tier, own_month, own_tier, 'all', 'all', own_month, 'all', 'all')
-            AS (tier, post_month)""",
+    user_months = rated.groupBy("user_id", "own_tier", "own_month").agg(
+        F.count("*").alias("posts"), F.sum("interactions").alias("interactions")
+    )
+    totals = (
+        _in_all_cells(user_months)
+        .groupBy(*cell)
+        .agg(
+            F.sum("posts").alias("posts"),
+            F.count_distinct("user_id").alias("creators"),
+            F.sum("interactions").alias("interactions"),
+        )
     )
-    totals = in_cells.groupBy(*cell).agg(
-        F.count("*").alias("posts"),
-        F.count_distinct("user_id").alias("creators"),
-        F.sum("interactions").alias("interactions"),
+    rates = clamped_near_median(_in_all_cells(rated), cell, "rate")
+    return totals.join(exact_medians(rates, cell, "rate", "median_rate"), cell)
+
+
+def _in_all_cells(rows: DataFrame) -> DataFrame:
+    """Each row under its own tier and month, and under the three subtotals that include it."""
+    return rows.selectExpr("*", "substring_index(string(own_month), '-', 2) AS month").selectExpr(
+        "*",
+        "stack(4, own_tier, month, own_tier, 'all', 'all', month, 'all', 'all') (tier, post_month)",
     )
-    return totals.join(exact_medians(in_cells, cell, "rate", "median_rate"), cell)
 
 
 def follower_tier_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:

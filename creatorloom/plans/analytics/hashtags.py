@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from creatorloom.functions import text, times
 from creatorloom.operators.joins import skew_safe_join
-from creatorloom.operators.lineage import checkpointed
+from creatorloom.operators.staging import staged
 from creatorloom.operators.rows import top_per_key
 from creatorloom.sources.inputs import STORED_POSTS
 
@@ -20,7 +20,7 @@ def hashtag_uses(posts: DataFrame) -> DataFrame:
 
 def monthly_trends(posts: DataFrame, top: int = 20) -> DataFrame:
     """Each month's hashtags with the most creators, beside their creators in the month before."""
-    usage = checkpointed(
+    usage = staged(
         hashtag_uses(posts.where("posted_at IS NOT NULL"))
         .groupBy(times.utc_month("posted_at").alias("month_start"), "hashtag")
         .agg(F.count_distinct("user_id").alias("creators"), F.count("*").alias("posts"))
@@ -56,7 +56,7 @@ def frequent_hashtags(
     # A sketch of k items miscounts by up to 3.5 / k of its input, and omits items below 1 / k.
     items = math.ceil(4.5 / error)
     shards = posts.sparkSession.sparkContext.defaultParallelism
-    sketches = checkpointed(
+    sketches = staged(
         hashtag_uses(posts)
         .withColumn("shard", F.spark_partition_id() % shards)
         .groupBy("shard")
@@ -84,9 +84,9 @@ def look_alikes(
     A hashtag is niche if at most ``niche_users`` accounts use it. That definition also bounds the
     work: each use of a hashtag meets fewer than ``niche_users`` others, so it is linear in the data.
     """
-    uses = checkpointed(hashtag_uses(posts).select("hashtag", "user_id").distinct())
+    uses = staged(hashtag_uses(posts).select("hashtag", "user_id").distinct())
     niche_tags = uses.groupBy("hashtag").count().where(f"count <= {niche_users}").drop("count")
-    niche_uses = checkpointed(skew_safe_join(uses, niche_tags, ["hashtag"]))
+    niche_uses = staged(skew_safe_join(uses, niche_tags, ["hashtag"]))
     sizes = niche_uses.groupBy("user_id").agg(F.count("*").alias("tags"))
     members = skew_safe_join(niche_uses, sizes.where(f"tags >= {min_shared}"), ["user_id"])
     others = members.selectExpr("hashtag", "user_id AS other_id", "tags AS other_tags")

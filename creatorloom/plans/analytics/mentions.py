@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from creatorloom.functions import text
 from creatorloom.operators import graph
 from creatorloom.operators.joins import skew_safe_join
-from creatorloom.operators.lineage import checkpointed
+from creatorloom.operators.staging import staged
 from creatorloom.operators.rows import explode_entries, latest_per_key
 from creatorloom.plans.platforms import instagram
 from creatorloom.sources.inputs import ENTRY_ORDER, FETCH_ORDER
@@ -21,7 +21,7 @@ def read_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
             post["id"].alias("post_id"), text.mentioned_accounts(post["caption"]).alias("mentions")
         ),
     )
-    return checkpointed(
+    return staged(
         parsed.where("account.username IS NOT NULL").select(
             *FETCH_ORDER,
             F.lower("account.username").alias("account"),
@@ -56,7 +56,7 @@ def mention_pagerank(
     spark: SparkSession, data_dir: str, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
     """Score accounts by their standing in the mention network; the scores add up to 1."""
-    network = checkpointed(edges(read_mentions(spark, data_dir)))
+    network = staged(edges(read_mentions(spark, data_dir)))
     scores = graph.page_rank(network, "posts", iterations, damping)
     mentioners = network.groupBy(F.expr("target AS node")).count()
     return scores.join(mentioners, "node", "left").selectExpr(
@@ -68,7 +68,7 @@ def mention_hops(spark: SparkSession, data_dir: str, origin_followers: int = 1_0
     """How many mentions away each account is from a big creator; null if none leads to it."""
     mentions = read_mentions(spark, data_dir)
     profiles = mentions.selectExpr("account AS node", "followers", *FETCH_ORDER)
-    accounts = checkpointed(latest_per_key(profiles, ["node"], FETCH_ORDER))
+    accounts = staged(latest_per_key(profiles, ["node"], FETCH_ORDER))
     origins = accounts.where(F.col("followers") >= origin_followers)
     return accounts.join(graph.shortest_hops(edges(mentions), origins), "node", "left").selectExpr(
         "node AS account", "hops", "origin AS nearest_origin"

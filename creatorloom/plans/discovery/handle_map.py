@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from creatorloom.functions import text
 from creatorloom.operators import quality
 from creatorloom.operators.joins import skew_safe_join
-from creatorloom.operators.lineage import checkpointed
+from creatorloom.operators.staging import staged
 from creatorloom.operators.rows import earliest_per_key, union_all
 from creatorloom.plans.discovery import matching, roster, search
 from creatorloom.session import JobPool
@@ -42,7 +42,7 @@ def rebuild(
     )
     matches = matching.platform_matches(LOOKUP_PAGES.read(spark, data_dir), hosts)
     with JobPool(spark) as pool:
-        blocks, matches = pool.map(checkpointed, (blocks, matches))
+        blocks, matches = pool.map(staged, (blocks, matches))
 
     sighted = blocks.where("followers IS NOT NULL").drop("label", "followers")
     creators = with_matches(earliest_per_key(sighted, HANDLE_MAP.key, ENTRY_ORDER), matches)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from creatorloom.functions import text
 from creatorloom.operators.joins import skew_safe_join
-from creatorloom.operators.lineage import checkpointed
+from creatorloom.operators.staging import staged
 from creatorloom.operators.rows import latest_per_key
 from creatorloom.plans.learning.models import feature_vector, load_model, save_model
 from creatorloom.plans.platforms import instagram, youtube
@@ -108,7 +108,7 @@ def learned_youtube_match(
         instagram.profiles(instagram.read_usable(spark, data_dir)),
         youtube.channels(YOUTUBE_CHANNEL_RESPONSES.read(spark, data_dir)),
     )
-    pairs = checkpointed(pairs.selectExpr("*", "id % 5 = 0 AS held_out"))
+    pairs = staged(pairs.selectExpr("*", "id % 5 = 0 AS held_out"))
     train(warehouse, pairs.where("NOT held_out AND youtube_confirmed IS NOT NULL"))
     scored = with_scores(warehouse, pairs).select("id", "youtube_confirmed", "held_out", "score")
 

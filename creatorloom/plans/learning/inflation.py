@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creatorloom.functions import times
-from creatorloom.operators.lineage import checkpointed
+from creatorloom.operators.staging import staged
 from creatorloom.plans.analytics.audience import follower_steps
 from creatorloom.plans.platforms import instagram
 from creatorloom.sources.inputs import STORED_POSTS, STORED_USERS
@@ -49,7 +49,7 @@ def engagement_deviations(users: DataFrame, posts: DataFrame) -> DataFrame:
             F.expr("avg(ln(like_count) - ln(1d + comments_count)) AS likes_per_comment"),
         )
     )
-    accounts = checkpointed(
+    accounts = staged(
         users.where("follower_count > 0")
         .join(activity, "user_id")
         .selectExpr(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from creatorloom.functions import text
 from creatorloom.operators.joins import skew_safe_join
-from creatorloom.operators.lineage import checkpointed
+from creatorloom.operators.staging import staged
 from creatorloom.plans.discovery import search
 from creatorloom.settings import HOSTS, MIN_FOLLOWERS, Hosts
 from creatorloom.sources.inputs import SERP_PAGES, STORED_USERS
@@ -99,9 +99,9 @@ def learned_creator_keyword(
     warehouse = Warehouse(spark, warehouse_dir)
     sightings = search.sightings(SERP_PAGES.read(spark, data_dir), min_followers, hosts)
     users = with_known_keywords(STORED_USERS.read(spark, data_dir), sightings)
-    users = checkpointed(users.selectExpr("*", f"{_CODE_POINT_SUM} % 5 = 0 AS held_out"))
+    users = staged(users.selectExpr("*", f"{_CODE_POINT_SUM} % 5 = 0 AS held_out"))
     train(warehouse, users.where("NOT held_out AND known_keyword IS NOT NULL"))
-    predicted = checkpointed(with_predictions(warehouse, users).drop("bio"))
+    predicted = staged(with_predictions(warehouse, users).drop("bio"))
 
     accuracy = predicted.where("held_out").selectExpr("avg(int(predicted_keyword = known_keyword))")
     log.info("Creator keyword: held-out accuracy %s", *accuracy.first())

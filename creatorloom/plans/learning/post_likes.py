@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from creatorloom.functions import text, times
 from creatorloom.operators.joins import skew_safe_join
-from creatorloom.operators.lineage import checkpointed
+from creatorloom.operators.staging import staged
 from creatorloom.plans.learning.models import feature_vector, load_model, save_model
 from creatorloom.sources.inputs import STORED_POSTS, STORED_USERS
 from creatorloom.sources.tables import Table
@@ -26,6 +26,18 @@ ACCOUNT_RECORDS = Table(
     "post_likes_model", "account_records", "user_id string, posts bigint, log_rate_sum double"
 )
 
+# With few posts, an account's record counts less and the rate common to all accounts more.
+FEATURES = (
+    "log_followers",
+    "zeroifnull(log_rate_sum) / (1 + zeroifnull(posts))",
+    "1d / (1 + zeroifnull(posts))",
+    "sin(hour * pi() / 12)",
+    "cos(hour * pi() / 12)",
+    "double(weekday >= 5)",
+    "ln(1 + caption_length)",
+    "ln(1 + hashtags)",
+)
+
 _LOG_RATE = "ln(1d + like_count) - log_followers"
 
 
@@ -64,8 +76,11 @@ def train(warehouse: Warehouse, examples: DataFrame) -> None:
         )
         transaction.marks["model"] = None
         if transaction.rows_written[ACCOUNT_RECORDS.name]:
-            labelled = _with_vector(others).selectExpr("features", "ln(1d + like_count) AS label")
-            save_model(transaction, LinearRegression(solver="normal").fit(checkpointed(labelled)))
+            labelled = others.select(
+                feature_vector(map(F.expr, FEATURES)).alias("features"),
+                F.expr("ln(1d + like_count) AS label"),
+            )
+            save_model(transaction, LinearRegression(solver="normal").fit(labelled))
 
 
 def with_predictions(warehouse: Warehouse, posts: DataFrame) -> DataFrame:
@@ -74,7 +89,9 @@ def with_predictions(warehouse: Warehouse, posts: DataFrame) -> DataFrame:
     if not saved.marks["model"]:
         return posts.withColumn("predicted_likes", F.lit(0.0))
     known = skew_safe_join(posts, saved.read(ACCOUNT_RECORDS), ["user_id"], "left")
-    predicted = load_model(saved, LinearRegressionModel).transform(_with_vector(known))
+    model = load_model(saved, LinearRegressionModel)
+    terms = (F.expr(feature) * float(weight) for feature, weight in zip(FEATURES, model.coefficients))
+    predicted = known.withColumn("prediction", sum(terms, F.lit(model.intercept)))
     likes = f"expm1(least(greatest(nanvl(prediction, 0d), 0d), ln({2**63}d)))"
     return predicted.selectExpr(*posts.columns, f"round({likes}, 2) AS predicted_likes")
 
@@ -90,7 +107,7 @@ def learned_post_likes(
     stored = STORED_POSTS.read(spark, data_dir)
     cutoff = times.shifted(stored.agg(F.max("posted_at")).scalar(), -held_out_period)
     posts = post_features(STORED_USERS.read(spark, data_dir), stored)
-    posts = checkpointed(posts.withColumn("held_out", F.col("posted_at") > cutoff))
+    posts = staged(posts.withColumn("held_out", F.col("posted_at") > cutoff))
     train(warehouse, posts.where("NOT held_out"))
     predicted = with_predictions(warehouse, posts)
 
@@ -100,18 +117,3 @@ def learned_post_likes(
     )
     log.info("Post likes: held-out log error %s, against %s for the best constant", *errors.first())
     return predicted.select("post_id", "like_count", "held_out", "predicted_likes")
-
-
-def _with_vector(posts: DataFrame) -> DataFrame:
-    # With few posts, an account's record counts less and the rate common to all accounts more.
-    features = [
-        "log_followers",
-        "zeroifnull(log_rate_sum) / (1 + zeroifnull(posts))",
-        "1d / (1 + zeroifnull(posts))",
-        "sin(hour * pi() / 12)",
-        "cos(hour * pi() / 12)",
-        "double(weekday >= 5)",
-        "ln(1 + caption_length)",
-        "ln(1 + hashtags)",
-    ]
-    return posts.withColumn("features", feature_vector(map(F.expr, features)))

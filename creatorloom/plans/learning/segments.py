@@ -4,7 +4,7 @@ from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creatorloom.operators.lineage import checkpointed
+from creatorloom.operators.staging import staged
 from creatorloom.plans.learning.models import feature_vector, load_model, save_model
 from creatorloom.sources.inputs import STORED_POSTS, STORED_USERS
 from creatorloom.sources.warehouse import Warehouse
@@ -46,7 +46,7 @@ def learned_creator_segments(
 ) -> DataFrame:
     """Fit and save the segments, and assign every stored creator to one."""
     users, posts = STORED_USERS.read(spark, data_dir), STORED_POSTS.read(spark, data_dir)
-    creators = checkpointed(creator_features(users, posts))
+    creators = staged(creator_features(users, posts))
     if creators.isEmpty():
         return creators.withColumn("segment", F.lit(1))
     warehouse = Warehouse(spark, warehouse_dir)

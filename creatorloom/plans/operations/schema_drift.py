@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from creatorloom.functions.payloads import leaf_paths
 from creatorloom.operators.joins import skew_safe_join
-from creatorloom.operators.lineage import checkpointed
+from creatorloom.operators.staging import staged
 from creatorloom.operators.rows import union_all
 from creatorloom.sources import inputs
 
@@ -23,7 +23,7 @@ def field_coverage(responses: DataFrame) -> DataFrame:
     with_paths = responses.select("source", "seq", "fetched_at", leaf_paths("body").alias("paths"))
     seen = [F.min("first_seen_at").alias("first_seen_at"), F.max("last_seen_at").alias("last_seen_at")]
     # Most responses share their set of paths with many others, so the sets are counted first.
-    shapes = checkpointed(
+    shapes = staged(
         with_paths.distinct()
         .selectExpr("source", "paths", "fetched_at AS first_seen_at", "fetched_at AS last_seen_at")
         .groupBy("source", "paths")

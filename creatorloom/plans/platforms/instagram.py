@@ -17,6 +17,7 @@ from creatorloom.sources.inputs import (
     INSTAGRAM_ACCOUNT_RESPONSES,
     INSTAGRAM_RESPONSES,
 )
+from creatorloom.sources.tables import INSTAGRAM_POSTS, INSTAGRAM_USERS
 
 # How the API says that the caller is being throttled.
 RATE_LIMIT_CODES = (4, 17, 613)
@@ -48,6 +49,9 @@ ALL_POST_FIELDS = tuple(_POST_FIELDS)
 # The posts that a parsed response lists.
 LISTED_POSTS = "account.media.data"
 
+_FETCH_COLUMNS = ("seq", "handle", "fetched_at")
+_IS_USABLE = "status = 'OK'"
+
 
 def parse(responses: DataFrame, post_fields: Sequence[str] = ()) -> DataFrame:
     """One row per delivery: seq, handle, fetched_at, status, error_code and the raw ``account``.
@@ -78,7 +82,7 @@ def parse(responses: DataFrame, post_fields: Sequence[str] = ()) -> DataFrame:
 
 
 def usable(parsed: DataFrame) -> DataFrame:
-    return parsed.where("status = 'OK'")
+    return parsed.where(_IS_USABLE)
 
 
 def read_usable(spark: SparkSession, data_dir: str, post_fields: Sequence[str] = ()) -> DataFrame:
@@ -86,65 +90,75 @@ def read_usable(spark: SparkSession, data_dir: str, post_fields: Sequence[str] =
     return usable(parse(INSTAGRAM_RESPONSES.read(spark, data_dir).where(ANSWERED), post_fields))
 
 
-def account_with(*fields: str) -> Column:
-    """The parsed ``account`` narrowed to some of its fields, for storing less of it."""
-    return F.struct(*(f"account.{name}" for name in fields))
-
-
 def profiles(parsed: DataFrame, hosts: Hosts = HOSTS) -> DataFrame:
     """The cleaned profile in each usable delivery."""
-    bio = text.blank(text.delete("account.biography", "/"), text.MENTION, text.any_of("|#&"))
-    return usable(parsed).select(
-        "seq",
-        "handle",
-        "fetched_at",
-        F.expr("account.id AS user_id"),
-        "account.username",
-        text.delete(text.empty_if_null("account.name"), text.EMOJI).alias("name"),
-        links.url(f"https://www.{hosts.instagram}/{{}}/", "account.username").alias("profile_url"),
-        F.zeroifnull("account.followers_count").alias("follower_count"),
-        text.delete(bio, text.EMOJI).alias("bio"),
-        F.zeroifnull("account.media_count").alias("media_count"),
-        text.without_trailing_slashes("account.profile_picture_url").alias("profile_picture_url"),
-    )
+    return usable(parsed).select(*_FETCH_COLUMNS, *_profile_columns(hosts))
 
 
-def recent_entries(parsed: DataFrame, options: LoadOptions = DEFAULTS) -> DataFrame:
-    """Each usable delivery's raw posts, as ``entry``: the first listed, then only recent ones."""
-    responses = usable(parsed).selectExpr("*", "account.id AS user_id")
-    listed = explode_entries(
-        responses, _first_listed(options), ["seq", "handle", "fetched_at", "user_id"]
+def recent_entries(options: LoadOptions = DEFAULTS) -> Column:
+    """A parsed response's raw posts with ``pos`` and ``posted_at``, as an array.
+
+    It takes the first posts listed and only then keeps the recent ones, so an old pinned post uses
+    up a place.
+    """
+    dated = F.transform(
+        F.slice(LISTED_POSTS, 1, options.posts_per_response),
+        lambda post, index: F.struct(
+            (index + 1).alias("pos"),
+            times.iso_instant(post["timestamp"]).alias("posted_at"),
+            post.alias("post"),
+        ),
+    )
+    return F.filter(
+        dated, lambda entry: times.is_recent(entry["posted_at"], "fetched_at", options.recent_days)
     )
-    dated = listed.select("*", computed_once(times.iso_instant("entry.timestamp")).alias("posted_at"))
-    return dated.where(times.is_recent("posted_at", "fetched_at", options.recent_days))
 
 
-def recent_posts(parsed: DataFrame, options: LoadOptions = DEFAULTS) -> DataFrame:
-    """The ``recent_entries`` as cleaned post rows."""
-    caption = text.delete(text.delete("entry.caption", text.MENTION), text.URL, text.EMOJI)
-    return recent_entries(parsed, options).select(
-        "seq",
-        "pos",
-        "handle",
-        "fetched_at",
-        "user_id",
-        F.expr("entry.id AS post_id"),
-        caption.alias("post_caption"),
-        F.zeroifnull("entry.like_count").alias("like_count"),
-        F.zeroifnull("entry.comments_count").alias("comments_count"),
-        "posted_at",
-        text.without_trailing_slashes("entry.media_url").alias("post_media_url"),
-        F.expr("entry.permalink AS post_permalink"),
+def flatten(parsed: DataFrame, options: LoadOptions = DEFAULTS) -> DataFrame:
+    """Each delivery's status and cleaned profile beside each of its cleaned recent posts.
+
+    A delivery that is unusable or has no recent post keeps one row, whose ``pos`` is null.
+    ``is_first_row`` marks one row of every delivery.
+    """
+    deliveries = parsed.select(
+        *_FETCH_COLUMNS,
+        "status",
+        *_profile_columns(options.hosts),
+        F.when(F.expr(_IS_USABLE), recent_entries(options)).alias("recent"),
     )
+    caption = text.delete(text.delete("entry.post.caption", text.MENTION), text.URL, text.EMOJI)
+    exploded = deliveries.selectExpr("*", "posexplode_outer(recent) AS (index, entry)")
+    return exploded.withColumns(
+        {
+            "is_first_row": F.expr("zeroifnull(index) = 0"),
+            "pos": F.col("entry.pos"),
+            "post_id": F.col("entry.post.id"),
+            "post_caption": caption,
+            "like_count": F.zeroifnull("entry.post.like_count"),
+            "comments_count": F.zeroifnull("entry.post.comments_count"),
+            "posted_at": F.col("entry.posted_at"),
+            "post_media_url": text.without_trailing_slashes("entry.post.media_url"),
+            "post_permalink": F.col("entry.post.permalink"),
+        }
+    ).drop("recent", "index", "entry")
+
+
+def post_rows(flat: DataFrame) -> DataFrame:
+    """The posts among flattened rows."""
+    details = [name for name in INSTAGRAM_POSTS.columns if name != "user_id"]
+    posts = flat.where("pos IS NOT NULL")
+    return posts.selectExpr("seq", "pos", "handle", "fetched_at", "user_id", *details)
+
+
+def user_rows(flat: DataFrame, options: LoadOptions = DEFAULTS) -> DataFrame:
+    """The profiles among flattened rows: by default only those that came with a recent post."""
+    is_wanted = _IS_USABLE if options.keep_profiles_without_posts else "pos IS NOT NULL"
+    users = flat.where(f"is_first_row AND {is_wanted}")
+    return users.selectExpr(*_FETCH_COLUMNS, *INSTAGRAM_USERS.columns)
 
 
 def recent_post_count(options: LoadOptions = DEFAULTS) -> Column:
-    """How many ``recent_posts`` a parsed response gives, without flattening it."""
-
-    def is_recent(post: Column) -> Column:
-        return times.is_recent(times.iso_instant(post["timestamp"]), "fetched_at", options.recent_days)
-
-    return F.zeroifnull(F.array_size(F.filter(_first_listed(options), is_recent)))
+    return F.zeroifnull(F.array_size(recent_entries(options)))
 
 
 def listed_post_count() -> Column:
@@ -197,8 +211,18 @@ def instagram_recent_posts(
     spark: SparkSession, data_dir: str, options: LoadOptions = DEFAULTS
 ) -> DataFrame:
     """The cleaned recent posts of every usable response."""
-    return recent_posts(read_usable(spark, data_dir, ALL_POST_FIELDS), options).distinct()
+    return post_rows(flatten(read_usable(spark, data_dir, ALL_POST_FIELDS), options)).distinct()
 
 
-def _first_listed(options: LoadOptions) -> Column:
-    return F.slice(LISTED_POSTS, 1, options.posts_per_response)
+def _profile_columns(hosts: Hosts) -> list[Column]:
+    bio = text.blank(text.delete("account.biography", "/"), text.MENTION, text.any_of("|#&"))
+    return [
+        F.expr("account.id AS user_id"),
+        F.col("account.username"),
+        text.delete(text.empty_if_null("account.name"), text.EMOJI).alias("name"),
+        links.url(f"https://www.{hosts.instagram}/{{}}/", "account.username").alias("profile_url"),
+        F.zeroifnull("account.followers_count").alias("follower_count"),
+        text.delete(bio, text.EMOJI).alias("bio"),
+        F.zeroifnull("account.media_count").alias("media_count"),
+        text.without_trailing_slashes("account.profile_picture_url").alias("profile_picture_url"),
+    ]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creatorloom.functions import times
-from creatorloom.operators.lineage import checkpointed, staged
+from creatorloom.operators.staging import staged
 from creatorloom.plans.discovery.roster import on_roster
 from creatorloom.plans.platforms import instagram
 from creatorloom.plans.platforms.loading import DEFAULTS, Load, LoadOptions, loading
@@ -49,13 +49,6 @@ def create_tables(transaction: Transaction, data_dir: str) -> None:
     )
 
 
-def incoming_users(parsed: DataFrame, options: LoadOptions = DEFAULTS) -> DataFrame:
-    """The profiles to load: by default only those that came with a recent post."""
-    if not options.keep_profiles_without_posts:
-        parsed = parsed.where(instagram.recent_post_count(options) > 0)
-    return instagram.profiles(parsed, options.hosts)
-
-
 def load(
     warehouse: Warehouse, data_dir: str, roster: DataFrame, options: LoadOptions = DEFAULTS
 ) -> dict[str, int]:
@@ -69,10 +62,9 @@ def load(
         create_tables(run.transaction, data_dir)
         if has_business_account(spark, data_dir):
             responses = inputs.INSTAGRAM_RESPONSES.read(spark, data_dir)
-            parsed = instagram.parse(responses, instagram.ALL_POST_FIELDS)
-            parsed = checkpointed(on_roster(parsed, roster, "instagram"))
-            counting = pool.submit(_skipped_by_status, parsed)
-            _upsert_users_and_posts(run, parsed, options)
+            flat = staged(_flat_roster_rows(responses, roster, options))
+            counting = pool.submit(_skipped_by_status, flat)
+            _upsert_users_and_posts(run, flat, options)
             skipped = counting.result()
             log.info("Responses of roster accounts that were not usable: %s", skipped)
     return run.transaction.rows_written | skipped
@@ -95,18 +87,15 @@ def backfill(
     if not weeks:
         return
     answers = responses.where(F.expr(inputs.ANSWERED) & has_business_account(spark, data_dir))
-    parsed = instagram.usable(instagram.parse(answers, instagram.ALL_POST_FIELDS))
-    parsed = on_roster(parsed, roster, "instagram").withColumn("week_start", week_start)
-    by_week = staged(parsed, partition_by="week_start")
+    flat = _flat_roster_rows(answers, roster, options).withColumn("week_start", week_start)
+    by_week = staged(flat, partition_by="week_start")
 
     for week in weeks:
         with loading(warehouse, AREA) as run:
             transaction = run.transaction
             create_tables(transaction, data_dir)
-            before = [transaction.read(INSTAGRAM_USERS), transaction.read(INSTAGRAM_POSTS)]
-            of_week = by_week.where(F.col("week_start") == week)
-            accepted = _upsert_users_and_posts(run, of_week, options)
-            transaction.upsert(BACKFILL_LOG, _log_row(week, before, accepted))
+            _upsert_users_and_posts(run, by_week.where(F.col("week_start") == week), options)
+            transaction.upsert(BACKFILL_LOG, _log_row(week, run))
             transaction.marks.setdefault("backfilled_weeks", []).append(week.isoformat())
 
 
@@ -146,33 +135,33 @@ def instagram_weekly_backfill(
     return warehouse.read(BACKFILL_LOG)
 
 
-def _upsert_users_and_posts(run: Load, parsed: DataFrame, options: LoadOptions) -> list[DataFrame]:
-    return [
-        run.upsert(INSTAGRAM_USERS, incoming_users(parsed, options)),
-        run.upsert(INSTAGRAM_POSTS, instagram.recent_posts(parsed, options), check_parent=True),
-    ]
+def _flat_roster_rows(responses: DataFrame, roster: DataFrame, options: LoadOptions) -> DataFrame:
+    parsed = instagram.parse(responses, instagram.ALL_POST_FIELDS)
+    return instagram.flatten(on_roster(parsed, roster, "instagram"), options)
+
+
+def _upsert_users_and_posts(run: Load, flat: DataFrame, options: LoadOptions) -> None:
+    run.upsert(INSTAGRAM_USERS, instagram.user_rows(flat, options))
+    run.upsert(INSTAGRAM_POSTS, instagram.post_rows(flat), check_parent=True)
 
 
-def _skipped_by_status(parsed: DataFrame) -> dict[str, int]:
-    unusable = parsed.where("status != 'OK'").groupBy("status").agg(F.count_distinct("seq"))
+def _skipped_by_status(flat: DataFrame) -> dict[str, int]:
+    unusable = flat.where("status != 'OK'").groupBy("status").agg(F.count_distinct("seq"))
     return {f"skipped_{status.lower()}": responses for status, responses in unusable.collect()}
 
 
-def _log_row(week: date, before: list[DataFrame], accepted: list[DataFrame]) -> DataFrame:
+def _log_row(week: date, run: Load) -> DataFrame:
     """Count a week's inserts and updates from the keys before it and the keys that it accepted."""
-    sides = []
-    for table, stored, incoming in zip((INSTAGRAM_USERS, INSTAGRAM_POSTS), before, accepted):
-        old = stored.selectExpr(*table.key, "true AS was_stored")
-        new = incoming.selectExpr(*table.key, "true AS came_in")
-        is_user = F.lit(table is INSTAGRAM_USERS).alias("is_user")
-        sides.append(old.join(new, list(table.key), "full").select(is_user, "was_stored", "came_in"))
-    users, posts = sides
-    return users.unionByName(posts).selectExpr(
+    users = run.keys(INSTAGRAM_USERS).selectExpr("true AS is_user", "user_id AS id", "is_incoming")
+    posts = run.keys(INSTAGRAM_POSTS).selectExpr("false", "post_id", "is_incoming")
+    outcome = "CASE WHEN every(is_incoming) THEN 'insert' WHEN any(is_incoming) THEN 'update' END"
+    keys = users.union(posts).groupBy("is_user", "id").agg(F.expr(outcome).alias("outcome"))
+    return keys.selectExpr(
         f"DATE '{week}' AS week_start",
-        "count_if(is_user AND was_stored IS NULL) AS users_inserted",
-        "count_if(is_user AND was_stored AND came_in) AS users_updated",
-        "count_if(NOT is_user AND was_stored IS NULL) AS posts_inserted",
-        "count_if(NOT is_user AND was_stored AND came_in) AS posts_updated",
+        "count_if(is_user AND outcome = 'insert') AS users_inserted",
+        "count_if(is_user AND outcome = 'update') AS users_updated",
+        "count_if(NOT is_user AND outcome = 'insert') AS posts_inserted",
+        "count_if(NOT is_user AND outcome = 'update') AS posts_updated",
         "count_if(is_user) AS user_rows",
         "count_if(NOT is_user) AS post_rows",
     )

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from creatorloom.functions.expressions import computed_once
 from creatorloom.functions.payloads import json_object
 from creatorloom.operators import quality
-from creatorloom.operators.lineage import checkpointed
-from creatorloom.operators.rows import latest_per_key, union_all
+from creatorloom.operators.staging import staging_scope
+from creatorloom.operators.rows import union_all
 from creatorloom.settings import HOSTS, POSTS_PER_RESPONSE, RECENT_DAYS, TWEETS_PER_RESPONSE, Hosts
 from creatorloom.sources.inputs import ANSWERED
 from creatorloom.sources.tables import Table, quarantine
@@ -46,6 +46,7 @@ class Load:
 
     def __init__(self, transaction: Transaction):
         self.transaction = transaction
+        self._keys: dict[str, DataFrame] = {}
         self._rejects: list[DataFrame] = []
 
     def upsert(
@@ -54,34 +55,35 @@ class Load:
         incoming: DataFrame,
         check_parent: bool = False,
         also_check: Sequence[Table] = (),
-    ) -> DataFrame:
-        """Upsert the latest valid incoming row of each key, and return these rows.
+    ) -> None:
+        """Upsert the latest valid row of each key; parent tables have to come first.
 
-        ``incoming`` has the table's ``versioned_by`` columns and may hold repeated deliveries.
+        ``incoming`` has the table's ``versioned_by`` columns and may hold repeated deliveries. It
+        is read more than once, so it should be staged.
         """
-        parents = self.transaction.read(table.parent[1]) if check_parent else None
+        parents = self.keys(table.parent[1]) if check_parent else None
         checked = quality.with_broken_rule(incoming, table, parents, also_check)
-        # A refused row competes only with its own copies, so one shuffle settles both kinds.
-        refused_row = F.when(F.isnotnull("rule"), F.struct(*table.versioned_by))
-        contenders = checked.withColumn("_refused_row", refused_row)
-        settled = latest_per_key(contenders, [*table.key, "_refused_row"], table.versioned_by)
-        settled = checkpointed(settled.drop("_refused_row"))
-        accepted = settled.where("rule IS NULL")
+        accepted = checked.where("rule IS NULL")
+        stored = self.transaction.read_history(table).selectExpr(*table.key, "false AS is_incoming")
         self.transaction.upsert(table, accepted)
-        self._rejects.append(quality.rejects(settled, table))
-        return accepted
+        self._keys[table.name] = stored.union(accepted.selectExpr(*table.key, "true"))
+        self._rejects.append(quality.rejects(checked, table))
+
+    def keys(self, table: Table) -> DataFrame:
+        """An upserted table's stored and accepted keys, with repeats, told by ``is_incoming``."""
+        return self._keys[table.name]
 
     def write_quarantine(self) -> None:
         """Store the refused rows. They are keyed by their origin, so a rerun adds no copies."""
         if self._rejects:
-            self.transaction.upsert(quarantine(self.transaction.area), union_all(self._rejects))
-            self._rejects = []
+            refused = union_all(self._rejects).distinct()
+            self.transaction.upsert(quarantine(self.transaction.area), refused)
 
 
 @contextmanager
 def loading(warehouse: Warehouse, area: str) -> Iterator[Load]:
     """A load whose tables and quarantine are committed together when the block ends."""
-    with warehouse.transaction(area) as transaction:
+    with staging_scope(), warehouse.transaction(area) as transaction:
         load = Load(transaction)
         yield load
         load.write_quarantine()

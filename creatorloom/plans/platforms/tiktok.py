@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from creatorloom.functions import counts, html, links, text
 from creatorloom.functions.expressions import computed_once
-from creatorloom.operators.lineage import checkpointed
+from creatorloom.operators.staging import staged
 from creatorloom.operators.rows import explode_entries
 from creatorloom.plans.discovery.roster import on_roster
 from creatorloom.plans.platforms.loading import DEFAULTS, LoadOptions, loading
@@ -80,9 +80,9 @@ def load(
     By default a page without own videos, such as a sign-in wall, never overwrites its user.
     """
     pages = parse(TIKTOK_PAGES.read(warehouse.spark, data_dir), options.posts_per_response)
-    pages = checkpointed(on_roster(pages, roster, "tiktok", "username"))
     is_wanted = F.exists("blocks", _is_own_video) | options.keep_profiles_without_posts
     with loading(warehouse, TIKTOK_USERS.area) as run:
+        pages = staged(on_roster(pages, roster, "tiktok", "username"))
         run.upsert(TIKTOK_USERS, profiles(pages.where(is_wanted), options.hosts))
         run.upsert(TIKTOK_POSTS, own_videos(pages), check_parent=True)
     return run.transaction.rows_written

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creatorloom.functions import text, times
-from creatorloom.operators.lineage import checkpointed
+from creatorloom.operators.staging import staged
 from creatorloom.operators.rows import explode_entries
 from creatorloom.plans.discovery.roster import on_roster
 from creatorloom.plans.platforms.loading import DEFAULTS, LoadOptions, loading, readable_replies
@@ -58,8 +58,8 @@ def load(
     table accepts too, so its account is always there.
     """
     rows = tweet_rows(X_RESPONSES.read(warehouse.spark, data_dir), options.tweets_per_response)
-    rows = checkpointed(on_roster(rows, roster, "x"))
     with loading(warehouse, X_ACCOUNTS.area) as run:
+        rows = staged(on_roster(rows, roster, "x"))
         run.upsert(X_ACCOUNTS, rows)
         run.upsert(X_TWEETS, rows.selectExpr("*", "id AS user_id"), also_check=[X_ACCOUNTS])
     return run.transaction.rows_written

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from creatorloom.functions import counts, links, text, times
 from creatorloom.operators.joins import skew_safe_join
-from creatorloom.operators.lineage import checkpointed
+from creatorloom.operators.staging import staged
 from creatorloom.operators.rows import explode_entries, latest_per_key
 from creatorloom.plans.discovery.roster import on_roster
 from creatorloom.plans.platforms.loading import DEFAULTS, LoadOptions, loading, readable_replies
+from creatorloom.session import JobPool
 from creatorloom.sources import inputs
 from creatorloom.sources.tables import YOUTUBE_CHANNELS, YOUTUBE_VIDEOS
 from creatorloom.sources.warehouse import Warehouse
@@ -92,12 +93,17 @@ def video_stats(responses: DataFrame) -> DataFrame:
     return rows.dropna(subset=list(VIDEO_COUNTS))
 
 
+def latest_stats(stats: DataFrame) -> DataFrame:
+    """Each video's counts as last fetched."""
+    return latest_per_key(stats, ["video_id"], inputs.ENTRY_ORDER).drop(*inputs.ENTRY_ORDER)
+
+
 def videos(uploads: DataFrame, loaded_channels: DataFrame, stats: DataFrame) -> DataFrame:
-    """The uploads of loaded channels, each with its video's latest counts, or zeros."""
-    owners = loaded_channels.groupBy("uploads_playlist_id").agg(F.min("channel_id").alias("channel_id"))
-    latest_stats = latest_per_key(stats, ["video_id"], inputs.ENTRY_ORDER).drop(*inputs.ENTRY_ORDER)
+    """The uploads of loaded channels, each with its row of ``latest_stats``, or zeros."""
+    owner = F.min("channel_id").alias("channel_id")
+    owners = loaded_channels.groupBy("uploads_playlist_id").agg(owner)
     owned = skew_safe_join(uploads, owners, ["uploads_playlist_id"])
-    counted = skew_safe_join(owned, latest_stats, ["video_id"], "left")
+    counted = skew_safe_join(owned, stats, ["video_id"], "left")
     stamps = dict.fromkeys(("created_at", "updated_at"), F.col("fetched_at"))
     return counted.withColumns({name: F.zeroifnull(name) for name in VIDEO_COUNTS} | stamps)
 
@@ -107,19 +113,17 @@ def load(
 ) -> dict[str, int]:
     """Upsert channels and videos in one commit, and return the rows upserted per table."""
     spark = warehouse.spark
-    playlists = inputs.YOUTUBE_PLAYLIST_RESPONSES.read(spark, data_dir)
-    uploads = checkpointed(recent_uploads(playlists, options))
-    stats = video_stats(inputs.YOUTUBE_STATS_RESPONSES.read_optional(spark, data_dir))
-
+    uploads = recent_uploads(inputs.YOUTUBE_PLAYLIST_RESPONSES.read(spark, data_dir), options)
+    stats = latest_stats(video_stats(inputs.YOUTUBE_STATS_RESPONSES.read_optional(spark, data_dir)))
     incoming = channels(inputs.YOUTUBE_CHANNEL_RESPONSES.read(spark, data_dir))
     incoming = on_roster(incoming, roster, "youtube", "username").withColumn(
         "profile_url", links.url(f"https://www.{options.hosts.youtube}/@{{}}", "username")
     )
-    if not options.keep_profiles_without_posts:
-        active = uploads.select("uploads_playlist_id").distinct()
-        incoming = skew_safe_join(incoming, active, ["uploads_playlist_id"])
-
-    with loading(warehouse, YOUTUBE_CHANNELS.area) as run:
+    with loading(warehouse, YOUTUBE_CHANNELS.area) as run, JobPool(spark) as pool:
+        uploads, stats, incoming = pool.map(staged, (uploads, stats, incoming))
+        if not options.keep_profiles_without_posts:
+            active = uploads.select("uploads_playlist_id").distinct()
+            incoming = skew_safe_join(incoming, active, ["uploads_playlist_id"])
         run.upsert(YOUTUBE_CHANNELS, incoming)
         run.upsert(YOUTUBE_VIDEOS, videos(uploads, run.transaction.read(YOUTUBE_CHANNELS), stats))
     return run.transaction.rows_written

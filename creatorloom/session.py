@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -16,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -32,10 +35,10 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the folder for intermediate data, and make sure that ``checkpoint()`` can use it.
+    """The folder for intermediate data: ``spark.checkpoint.dir``.
 
-    The folder is ``spark.checkpoint.dir``. Only a local session may leave that unset and gets a
-    temporary folder instead, because executors on other machines could not read one.
+    Only a local session may leave that unset and gets a temporary folder instead, because
+    executors on other machines could not read one.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -43,7 +46,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         root = tempfile.mkdtemp(prefix="creatorloom-")
-    if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root.rstrip("/")
 
@@ -54,11 +56,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 class JobPool(ThreadPoolExecutor):
-    """Runs independent Spark actions side by side, in the job group of the calling thread."""
+    """Runs independent Spark actions side by side, in the caller's job group and context."""
 
     def __init__(self, spark: SparkSession):
         super().__init__(thread_name_prefix="creatorloom")
         self._spark = spark
 
     def submit(self, action: Callable, /, *args, **kwargs) -> Future:
-        return super().submit(inheritable_thread_target(self._spark)(action), *args, **kwargs)
+        in_job_group = inheritable_thread_target(self._spark)(action)
+        return super().submit(copy_context().run, in_job_group, *args, **kwargs)

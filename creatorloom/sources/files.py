@@ -24,6 +24,14 @@ class Location:
         matches = self._files.globStatus(self._path.suffix(f"/{pattern}"))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def remove(self) -> None:
+        """Remove a folder that this run has created."""
+        self._files.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """Like ``remove``, but only when the application ends."""
+        self._files.deleteOnExit(self._path)
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

@@ -16,11 +16,13 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future
 from contextlib import contextmanager
+from itertools import chain
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creatorloom.operators.lineage import RowCounter
+from creatorloom.operators.staging import RowCounter
 from creatorloom.operators.rows import conform, latest_per_key, no_rows, union_all
 from creatorloom.session import JobPool, scratch_folder
 from creatorloom.sources.files import Location
@@ -31,6 +33,15 @@ MAX_FOLDERS = 8
 _VERSION_TYPES = {"fetched_at": "timestamp", "seq": "bigint", "pos": "int"}
 
 
+class Part(NamedTuple):
+    """One folder of a table. ``write`` numbers the table's writes, and is stored in each row."""
+
+    folder: str
+    write: int
+    rows: int
+    has_versions: bool
+
+
 class Warehouse:
     """The tables under ``root``; without one, under a new folder on shared storage.
 
@@ -88,42 +99,44 @@ class Snapshot:
         self.number = number
         commit = json.loads(self._commit_file(number).read_text()) if number else {}
         self.marks: dict = commit.get("marks", {})
-        self._parts: dict[str, list[dict]] = commit.get("tables", {})
+        listed = commit.get("tables", {}).items()
+        self._parts = {name: [Part(*part) for part in parts] for name, parts in listed}
 
     def exists(self, table: Table) -> bool:
         return table.name in self._parts
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows; none if it doesn't exist."""
-        return self._current_rows(table).select(*table.columns)
+        return self._current_rows(table, self._parts_of(table)).selectExpr(*table.columns)
+
+    def read_history(self, table: Table) -> DataFrame:
+        """The current rows and the replaced ones not yet merged away, as a plain scan."""
+        return self._scan(table, self._parts_of(table)).selectExpr(*table.columns)
 
     def live_folders(self) -> list[str]:
-        """The folders in use. All others may be removed once no older run still reads them."""
-        return [f"{self.folder}/{part['folder']}" for parts in self._parts.values() for part in parts]
+        """The table folders in use. Older ones may be removed once nothing reads them any more."""
+        parts = chain.from_iterable(self._parts.values())
+        return [f"{self.folder}/{part.folder}" for part in parts]
 
-    def _current_rows(self, table: Table) -> DataFrame:
-        parts = self._parts.get(table.name)
-        if not parts:
-            return no_rows(self.spark, _stored_schema(table))
-        base = self._scan(table, parts[0])
-        if len(parts) == 1:
+    def _parts_of(self, table: Table) -> list[Part]:
+        return self._parts.get(table.name, [])
+
+    def _current_rows(self, table: Table, parts: list[Part]) -> DataFrame:
+        base = self._scan(table, parts[:1])
+        if len(parts) <= 1:
             return base
-        changes = self._net_changes(table, parts[1:])
-        untouched = base.join(changes.select(*table.key), list(table.key), "left_anti")
+        changes = self._scan(table, parts[1:])
+        untouched = base.join(changes, list(table.key), "left_anti")
+        if len(parts) > 2:
+            changes = latest_per_key(changes, table.key, ["_write"])
         return untouched.unionByName(changes.where("_deleted IS NOT TRUE"))
 
-    def _net_changes(self, table: Table, parts: list[dict]) -> DataFrame:
-        if len(parts) == 1:
-            return self._scan(table, parts[0])
-        numbered = (
-            self._scan(table, part).selectExpr("*", f"{number} AS _part")
-            for number, part in enumerate(parts)
-        )
-        return latest_per_key(union_all(numbered), table.key, ["_part"]).drop("_part")
-
-    def _scan(self, table: Table, part: dict) -> DataFrame:
-        reader = self.spark.read.schema(_stored_schema(table))
-        return reader.parquet(f"{self.folder}/{part['folder']}")
+    def _scan(self, table: Table, parts: list[Part]) -> DataFrame:
+        schema = ", ".join(f"`{name}` {kind}" for name, kind in _stored_columns(table).items())
+        if not parts:
+            return no_rows(self.spark, schema)
+        folders = (f"{self.folder}/{part.folder}" for part in parts)
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def _commit_file(self, number: int) -> Location:
         return Location(self.spark, f"{self.folder}/_commits/{number:010d}.json")
@@ -143,90 +156,89 @@ class Transaction(Snapshot):
         self._writes: dict[str, Future] = {}
         self._initial_state = self._state()
 
-    def read(self, table: Table) -> DataFrame:
-        self._finish(table.name)
-        return super().read(table)
-
     def create_if_absent(self, table: Table, first_rows: Callable[[], DataFrame]) -> None:
         if not self.exists(table):
-            self._start(table, lambda: self._write(table, first_rows()))
+            self._start(table, lambda _: self._write(table, first_rows()))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        self._start(table, lambda: self._counted(table, self._write(table, rows)))
+        self._start(table, lambda _: self._counted(table, self._write(table, rows)))
 
     def upsert(self, table: Table, rows: DataFrame, delete_when: Column | None = None) -> None:
-        """Insert ``rows``, at most one per key, or let them replace the whole stored row.
+        """Insert ``rows`` or let them replace the whole stored row of their key.
 
-        For a versioned table they must carry the ``versioned_by`` columns. A row for which
-        ``delete_when`` holds removes its key instead.
+        In a versioned table the latest version of a key wins, be it incoming or stored. Other
+        tables take at most one row per key, and a row that meets ``delete_when`` removes its key.
         """
-        deleted = F.lit(False) if delete_when is None else delete_when
-        self._start(table, lambda: self._upserted(table, rows.withColumn("_deleted", deleted)))
+        if delete_when is not None:
+            rows = rows.withColumn("_deleted", delete_when)
+        self._start(table, lambda parts: self._upserted(table, parts, rows))
 
     def compact(self, table: Table) -> None:
         """Rewrite the table as a single folder, which any Parquet reader can use."""
-        self._start(table, lambda: self._write(table, self._current_rows(table)))
+        self._start(table, lambda parts: self._write(table, self._current_rows(table, parts)))
 
     def commit(self) -> None:
-        for name in list(self._writes):
-            self._finish(name)
+        self._parts.update({name: write.result() for name, write in self._writes.items()})
         if self._state() != self._initial_state:
             self._commit_file(self.number + 1).create(self._state())
 
-    def _upserted(self, table: Table, rows: DataFrame) -> list[dict]:
+    def _upserted(self, table: Table, parts: list[Part], rows: DataFrame) -> list[Part]:
         if table.versioned_by:
-            rows = rows.withColumn("_version", F.struct(*table.versioned_by))
-        parts = self._parts.get(table.name)
+            rows = self._newest_versions(table, parts, rows)
         if not parts:
-            return self._counted(table, self._write(table, rows.where("_deleted IS NOT TRUE")))
-        if table.versioned_by:
-            stored = self._current_rows(table).selectExpr(*table.key, "_version AS _stored")
-            rows = rows.join(stored, list(table.key), "left")
-            rows = rows.where("_stored IS NULL OR _stored <= _version")
-        parts = self._parts[table.name] = parts + self._counted(table, self._write(table, rows))
-        if len(parts) <= MAX_FOLDERS:
-            return parts
-        base, *changes = parts
-        if 2 * sum(part["rows"] for part in changes) < base["rows"]:
-            return [base, *self._write(table, self._net_changes(table, changes))]
-        return self._write(table, self._current_rows(table))
-
-    def _write(self, table: Table, rows: DataFrame) -> list[dict]:
+            live = rows.where("_deleted IS NOT TRUE") if "_deleted" in rows.columns else rows
+            return self._counted(table, self._write(table, live))
+        write = parts[-1].write + 1
+        base, *changes = parts + self._counted(table, self._write(table, rows, write))
+        if len(changes) < MAX_FOLDERS:
+            return [base, *changes]
+        if 2 * sum(part.rows for part in changes) < base.rows:
+            net_changes = latest_per_key(self._scan(table, changes), table.key, ["_write"])
+            return [base, *self._write(table, net_changes, write)]
+        return self._write(table, self._current_rows(table, [base, *changes]))
+
+    def _newest_versions(self, table: Table, parts: list[Part], rows: DataFrame) -> DataFrame:
+        newest = latest_per_key(rows, table.key, table.versioned_by)
+        newest = newest.withColumn("_version", F.struct(*table.versioned_by))
+        versioned_parts = [part for part in parts if part.has_versions]
+        if not versioned_parts:
+            return newest
+        # Only rows stored since the batch's oldest fetch can be newer, and the scan skips the rest.
+        oldest = rows.agg(F.min("fetched_at")).scalar()
+        rivals = self._scan(table, versioned_parts).where(F.col("_version.fetched_at") >= oldest)
+        same_key = [newest[name] == rivals[name] for name in table.key]
+        return newest.join(rivals, [*same_key, rivals["_version"] > newest["_version"]], "left_anti")
+
+    def _write(self, table: Table, rows: DataFrame, write: int = 0) -> list[Part]:
         """Write a new folder; the result lists it unless it holds no rows."""
         folder = f"{table.name}/{uuid.uuid4().hex}"
-        counter = RowCounter(conform(rows, _stored_columns(table)))
+        counter = RowCounter(conform(rows.withColumn("_write", F.lit(write)), _stored_columns(table)))
         counter.rows.write.parquet(f"{self.folder}/{folder}", partitionBy=table.partition_by)
-        total = counter.total
-        return [{"folder": folder, "rows": total}] if total else []
+        part = Part(folder, write, counter.total, has_versions="_version" in rows.columns)
+        return [part] if part.rows else []
 
-    def _counted(self, table: Table, parts: list[dict]) -> list[dict]:
-        rows = sum(part["rows"] for part in parts)
+    def _counted(self, table: Table, parts: list[Part]) -> list[Part]:
+        rows = sum(part.rows for part in parts)
         self.rows_written[table.name] = self.rows_written.get(table.name, 0) + rows
         return parts
 
-    def _start(self, table: Table, new_parts: Callable[[], list[dict]]) -> None:
-        self._finish(table.name)
-        self._parts.setdefault(table.name, [])
-        self._writes[table.name] = self._pool.submit(new_parts)
+    def _start(self, table: Table, change: Callable[[list[Part]], list[Part]]) -> None:
+        self._parts[table.name] = self._parts_of(table)
+        self._writes[table.name] = self._pool.submit(change, self._parts[table.name])
 
-    def _finish(self, name: str) -> None:
-        if name in self._writes:
-            self._parts[name] = self._writes[name].result()
-            del self._writes[name]
+    def _parts_of(self, table: Table) -> list[Part]:
+        write = self._writes.get(table.name)
+        return write.result() if write else super()._parts_of(table)
 
     def _state(self) -> str:
-        return json.dumps({"tables": self._parts, "marks": self.marks}, indent=2, sort_keys=True)
+        return json.dumps({"tables": self._parts, "marks": self.marks}, sort_keys=True)
 
 
 def _stored_columns(table: Table) -> dict[str, str]:
     columns = table.columns
+    if table.key:
+        columns |= {"_write": "int", "_deleted": "boolean"}
     if table.versioned_by:
         fields = ", ".join(f"{name}: {_VERSION_TYPES[name]}" for name in table.versioned_by)
         columns["_version"] = f"struct<{fields}>"
-    if table.key:
-        columns["_deleted"] = "boolean"
     return columns
-
-
-def _stored_schema(table: Table) -> str:
-    return ", ".join(f"`{name}` {kind}" for name, kind in _stored_columns(table).items())

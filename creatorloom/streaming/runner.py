@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from creatorloom.operators.lineage import checkpointed
+from creatorloom.operators.staging import staged, staging_scope
 from creatorloom.sources.files import Location
 from creatorloom.sources.inputs import InputTable
 from creatorloom.sources.warehouse import Transaction, Warehouse
@@ -42,9 +42,9 @@ class StreamJob:
                 self.prepare(transaction)
 
         def write_batch(changes: DataFrame, batch_id: int) -> None:
-            # Stateful steps save their state only if the batch is computed, even a replayed one.
-            changes = checkpointed(changes)
-            with warehouse.transaction(self.area) as transaction:
+            with staging_scope(), warehouse.transaction(self.area) as transaction:
+                # Stateful steps save their state only if the batch is computed, even on a replay.
+                changes = staged(changes)
                 if batch_id > transaction.marks.get("batch_id", -1):
                     self.apply(transaction, changes)
                     transaction.marks["batch_id"] = batch_id
