@@ -3,7 +3,15 @@
 from creatorloom.plans.analytics import audience, engagement, hashtags, identity, keywords, mentions
 from creatorloom.plans.discovery import handle_map, matching, roster, search
 from creatorloom.plans.learning import channel_match, inflation, niches, post_likes, segments
-from creatorloom.plans.operations import feeds, monitoring, publish, refresh, requests, schema_drift
+from creatorloom.plans.operations import (
+    collection,
+    feeds,
+    monitoring,
+    publish,
+    refresh,
+    requests,
+    schema_drift,
+)
 from creatorloom.plans.platforms import instagram, instagram_load, tiktok, x, youtube
 from creatorloom.streaming import discovery, health, profiles, videos
 
@@ -25,6 +33,7 @@ _JOBS = (
     instagram.instagram_business_accounts,
     instagram.instagram_profile_rows,
     instagram.instagram_recent_posts,
+    instagram.instagram_profile_posts,
     instagram_load.instagram_load_users,
     instagram_load.instagram_load_posts,
     instagram_load.instagram_weekly_backfill,
@@ -53,6 +62,11 @@ _JOBS = (
     monitoring.instagram_load_funnel,
     monitoring.dormant_creators,
     schema_drift.payload_field_coverage,
+    schema_drift.page_element_coverage,
+    collection.instagram_failure_causes,
+    collection.renamed_roster_accounts,
+    collection.youtube_upload_pickup,
+    collection.follower_floor_errors,
     audience.creator_cross_platform_reach,
     audience.profile_change_history,
     audience.follower_growth_daily,

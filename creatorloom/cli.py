@@ -40,7 +40,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         for name, job in JOBS.items():
             print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
     else:
-        arguments.command(spark or build_session(), arguments)
+        arguments.command(spark or build_session(arguments.master), arguments)
 
 
 def _discover(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -161,6 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     def add(name: str, command: Callable, *parents) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=command.__doc__, parents=parents)
         added.add_argument("--warehouse", required=name != "run", help="folder of stored tables")
+        added.add_argument("--master", help="such as 'local[8]'; not needed with spark-submit")
         added.set_defaults(command=command)
         return added
 

@@ -36,8 +36,8 @@ def _first_number(content: Column, pattern: str) -> Column:
 
     Without a run the count is 0. A run that is no number, or too big for 64 bits, gives null.
     """
-    content = text.empty_if_null(content)
-    digits = F.regexp_extract(content, pattern, 1)
+    content = F.concat_ws(";", content, F.lit("0"))
+    number = F.regexp_extract(content, pattern, 1).try_cast("double")
     factor = F.element_at(F.expr(SUFFIX_FACTORS), F.regexp_extract(content, pattern, 2))
-    value = digits.try_cast("double") * factor
-    return F.when(digits == "", 0).when(value < 2.0**63, value.try_cast("bigint"))
+    # The cast lets exactly 2^63 through, as the greatest integer, which no other float becomes.
+    return F.nullif((number * factor).try_cast("bigint"), F.lit(2**63 - 1))

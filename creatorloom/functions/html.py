@@ -102,6 +102,10 @@ def select_first(fragment: ColumnOrName, selector: Selector) -> Column:
     return F.get(select(element, selector, limit=1), 0)
 
 
+def has(fragment: ColumnOrName, selector: Selector) -> Column:
+    return F.rlike(fragment, F.lit(rf"\x00<{selector.pattern}"))
+
+
 def links(fragment: ColumnOrName, selector: Selector = ANCHOR) -> Column:
     """The decoded ``href`` of each selected element that has one, in document order."""
     pattern = rf"\x00<{selector.pattern}{_up_to('href')}{_CAPTURED_VALUE}"

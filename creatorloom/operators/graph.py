@@ -34,7 +34,7 @@ def page_rank(edges: DataFrame, weight: str, iterations: int, damping: float) ->
     """The weighted PageRank ``score`` of each ``node``; dead ends spread theirs over all nodes."""
     moves = staged(_transitions(edges, weight, damping))
     # The first step empties the pool, which gives all nodes their equal starting scores.
-    scores = moves.where("source.id IS NULL").selectExpr("source", "1d AS score").limit(1)
+    scores = moves.where("source.id IS NULL").selectExpr("source", "1d AS score").distinct()
     for step in range(1, iterations + 2):
         scores = (
             skew_safe_join(moves, scores, ["source"])

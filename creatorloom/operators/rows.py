@@ -36,8 +36,9 @@ def top_per_key(
 
 def explode_entries(rows: DataFrame, entries: ColumnOrName, keep: Sequence[str]) -> DataFrame:
     """One row per array element: the ``keep`` columns, ``pos`` counted from 1, and ``entry``."""
-    exploded = rows.select(*keep, F.posexplode(entries).alias("index", "entry"))
-    return exploded.selectExpr(*keep, "index + 1 AS pos", "entry")
+    # For an inner explode Catalyst adds a filter on the array, which would compute it twice more.
+    exploded = rows.select(*keep, F.posexplode_outer(entries).alias("index", "entry"))
+    return exploded.where("index IS NOT NULL").selectExpr(*keep, "index + 1 AS pos", "entry")
 
 
 def conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -51,7 +52,7 @@ def conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
-    return spark.sql(f"SELECT inline(array(CAST(NULL AS struct<{schema}>))) LIMIT 0")
+    return spark.sql(f"SELECT inline(array(CAST(NULL AS struct<{schema}>))) WHERE false")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

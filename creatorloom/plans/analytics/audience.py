@@ -183,11 +183,13 @@ def latest_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
         "x": (x.tweet_rows(inputs.X_RESPONSES.read(spark, data_dir)), "handle", "followers"),
     }
     counts = union_all(
-        rows.selectExpr(f"'{platform}' platform", f"{handle} handle", f"{size} audience", *FETCH_ORDER)
+        rows.selectExpr(
+            f"'{platform}' AS platform", f"{handle} AS handle", f"{size} AS size", *FETCH_ORDER
+        )
         for platform, (rows, handle, size) in sources.items()
     )
-    latest = latest_per_key(counts.where("audience > 0"), ["platform", "handle"], FETCH_ORDER)
-    return latest.drop(*FETCH_ORDER)
+    latest = "max_by(size, IF(size > 0, struct(fetched_at, seq), NULL)) AS audience"
+    return counts.groupBy("platform", "handle").agg(F.expr(latest))
 
 
 def cross_platform_reach(roster_rows: DataFrame, audiences: DataFrame) -> DataFrame:

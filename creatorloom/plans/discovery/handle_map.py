@@ -100,7 +100,7 @@ def keyword_match_coverage(
 ) -> DataFrame:
     """Per keyword: the creators it finds, those only it finds, and how well they match."""
     sightings = search.sightings(SERP_PAGES.read(spark, data_dir), min_followers, hosts)
-    finds = sightings.selectExpr("handle AS instagram_username", "keyword").distinct()
+    finds = staged(sightings.selectExpr("handle AS instagram_username", "keyword").distinct())
     creators = finds.groupBy("instagram_username").agg(F.count("keyword").alias("keywords"))
     matches = matching.platform_matches(LOOKUP_PAGES.read(spark, data_dir), hosts)
     mapped = with_matches(creators, matches).where("rule IS NULL")

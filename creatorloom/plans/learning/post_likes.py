@@ -58,11 +58,8 @@ def post_features(users: DataFrame, posts: DataFrame) -> DataFrame:
 
 
 def train(warehouse: Warehouse, examples: DataFrame) -> None:
-    """Fit and save the model on rows of ``post_features``.
-
-    A count of zero mostly stands for hidden likes, so only positive counts are learned from.
-    """
-    examples = examples.where("like_count > 0")
+    """Fit and save the model on those rows of ``post_features`` that have a like count."""
+    examples = examples.where("like_count >= 0")
     with warehouse.transaction(ACCOUNT_RECORDS.area) as transaction:
         transaction.replace(
             ACCOUNT_RECORDS,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from creatorloom.functions import links, text, times
 from creatorloom.operators.joins import all_combinations, skew_safe_join
 from creatorloom.operators.rows import latest_per_key, union_all
+from creatorloom.operators.staging import staged
 from creatorloom.plans.discovery import matching, roster, search
 from creatorloom.plans.platforms import youtube
 from creatorloom.plans.platforms.loading import DEFAULTS, LoadOptions
@@ -144,16 +145,22 @@ def profile_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_queue(roster_rows: DataFrame, fetches: DataFrame, max_age_days: int = 7) -> DataFrame:
     """The roster accounts without an answer in the ``max_age_days`` up to the newest fetch."""
     account = ["platform", "handle"]
-    now = fetches.agg(F.max("fetched_at")).scalar()
-    answers = fetches.groupBy(*account).agg(F.expr(f"{_LAST_ANSWER} AS last_answered_at"))
+    # One pass leaves a row per failed fetch, and a single one for all answers of an account.
+    outcomes = staged(
+        fetches.groupBy(*account, F.expr(f"IF({ANSWERED}, NULL, seq) AS failed_seq")).agg(
+            F.max("fetched_at").alias("fetched_at")
+        )
+    )
+    answers = outcomes.where("failed_seq IS NULL").selectExpr(*account, "fetched_at last_answered_at")
+    now = outcomes.agg(F.max("fetched_at")).scalar()
     is_fresh = times.is_recent("last_answered_at", now, max_age_days)
     due = roster.accounts(roster_rows).distinct().join(answers, account, "left")
     due = due.where(F.isnull("last_answered_at") | ~is_fresh)
     failures = (
-        skew_safe_join(fetches.where(f"({ANSWERED}) IS NOT TRUE"), answers, account)
+        skew_safe_join(outcomes.where("failed_seq IS NOT NULL"), answers, account, "left")
         .where("last_answered_at IS NULL OR fetched_at > last_answered_at")
         .groupBy(*account)
-        .agg(F.count_distinct("seq").alias("failures"))
+        .agg(F.count("*").alias("failures"))
     )
     reason = """CASE
         WHEN last_answered_at IS NOT NULL THEN 'stale'

@@ -1,12 +1,16 @@
-"""Which fields the APIs really send, including those that no declared schema knows."""
+"""Early warnings that an API's fields or a page's layout have changed."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creatorloom.functions import html, times
+from creatorloom.functions.expressions import computed_once
 from creatorloom.functions.payloads import leaf_paths
 from creatorloom.operators.joins import skew_safe_join
 from creatorloom.operators.staging import staged
 from creatorloom.operators.rows import union_all
+from creatorloom.plans.discovery import search
+from creatorloom.plans.platforms import tiktok
 from creatorloom.sources import inputs
 
 API_RESPONSES = (
@@ -17,6 +21,18 @@ API_RESPONSES = (
     inputs.X_RESPONSES,
 )
 
+# The elements that the jobs rely on. Where one is absent they read a default, without any error.
+PAGE_ELEMENTS = {
+    inputs.SERP_PAGES: {"result": search.RESULT_BLOCK, "follower_label": search.FOLLOWER_LABEL},
+    inputs.TIKTOK_PAGES: {
+        "followers": tiktok.FOLLOWERS,
+        "likes": tiktok.LIKES,
+        "bio": tiktok.BIO,
+        "post": tiktok.POST_BLOCK,
+        "views": tiktok.VIDEO_VIEWS,
+    },
+}
+
 
 def field_coverage(responses: DataFrame) -> DataFrame:
     """Per ``source`` and path: how many readable responses have a value there, and since when."""
@@ -50,3 +66,29 @@ def payload_field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
             for table in API_RESPONSES
         )
     )
+
+
+def element_coverage(pages: DataFrame, elements: dict[str, html.Selector]) -> DataFrame:
+    """Per UTC day and named ``element``: the answered pages, and how many of them have it."""
+    page = computed_once(html.markup("html")).alias("page")
+    return (
+        pages.where(inputs.ANSWERED)
+        .select("seq", times.utc_day("fetched_at").alias("fetch_day"), page)
+        .withColumns({name: html.has("page", selector) for name, selector in elements.items()})
+        .drop("page")
+        .distinct()
+        .unpivot("fetch_day", list(elements), "element", "is_present")
+        .groupBy("fetch_day", "element")
+        .agg(F.count("*").alias("pages"), F.count_if("is_present").alias("pages_with_element"))
+        .selectExpr("*", "pages_with_element / pages AS share")
+    )
+
+
+def page_element_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watch layout drift: the daily share of pages that still have each element the jobs read."""
+    return union_all(
+        element_coverage(table.read(spark, data_dir), elements).selectExpr(
+            f"'{table.name}' AS source", "*"
+        )
+        for table, elements in PAGE_ELEMENTS.items()
+    )

@@ -56,15 +56,16 @@ _IS_USABLE = "status = 'OK'"
 def parse(responses: DataFrame, post_fields: Sequence[str] = ()) -> DataFrame:
     """One row per delivery: seq, handle, fetched_at, status, error_code and the raw ``account``.
 
-    Posts make up most of a body, so only their ``post_fields`` are decoded.
+    ``body_status`` is what the body alone says, whatever the ``http_status``. Posts make up most of
+    a body, so only their ``post_fields`` are decoded.
     """
     account = ", ".join(f"{name}: {kind}" for name, kind in _ACCOUNT_FIELDS.items())
     if post_fields:
         post = ", ".join(f"{name}: {_POST_FIELDS[name]}" for name in post_fields)
         account += f", media: struct<data: array<struct<{post}>>>"
     fields = f"error: struct<code: bigint, message: string>, business_discovery: struct<{account}>"
-    status = f"""CASE
-        WHEN ({ANSWERED}) IS NOT TRUE OR reply IS NULL THEN 'NETWORK_FAIL'
+    body_status = f"""CASE
+        WHEN reply IS NULL THEN 'NETWORK_FAIL'
         WHEN reply.error.code IN {RATE_LIMIT_CODES}
             OR lower(reply.error.message) RLIKE '{"|".join(RATE_LIMIT_PHRASES)}' THEN 'RATE_LIMIT'
         WHEN reply.error IS NOT NULL THEN 'API_ERROR'
@@ -75,7 +76,9 @@ def parse(responses: DataFrame, post_fields: Sequence[str] = ()) -> DataFrame:
         "seq",
         text.normalised("requested_handle").alias("handle"),
         "fetched_at",
-        F.expr(status).alias("status"),
+        F.expr(f"IF({ANSWERED}, {body_status}, 'NETWORK_FAIL') AS status"),
+        "http_status",
+        F.expr(f"{body_status} AS body_status"),
         F.expr("reply.error.code AS error_code"),
         F.expr("reply.business_discovery AS account"),
     )
@@ -194,7 +197,8 @@ def business_accounts(account_responses: DataFrame) -> DataFrame:
 
 def instagram_response_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify every response as usable, rate-limited, failed or not a business account."""
-    return parse(INSTAGRAM_RESPONSES.read(spark, data_dir)).drop("account").distinct()
+    parsed = parse(INSTAGRAM_RESPONSES.read(spark, data_dir))
+    return parsed.select(*_FETCH_COLUMNS, "status", "error_code").distinct()
 
 
 def instagram_business_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,6 +218,15 @@ def instagram_recent_posts(
     return post_rows(flatten(read_usable(spark, data_dir, ALL_POST_FIELDS), options)).distinct()
 
 
+def instagram_profile_posts(
+    spark: SparkSession, data_dir: str, options: LoadOptions = DEFAULTS
+) -> DataFrame:
+    """One wide row per recent post, beside the profile as it was in the same response."""
+    flat = flatten(read_usable(spark, data_dir, ALL_POST_FIELDS), options)
+    columns = INSTAGRAM_USERS.columns | INSTAGRAM_POSTS.columns
+    return flat.where("pos IS NOT NULL").selectExpr("seq", "pos", *columns).distinct()
+
+
 def _profile_columns(hosts: Hosts) -> list[Column]:
     bio = text.blank(text.delete("account.biography", "/"), text.MENTION, text.any_of("|#&"))
     return [

@@ -9,7 +9,8 @@ from contextvars import copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Results depend on none of these; they make jobs cheaper and logs easier to read.
+# Results depend on none of these. Loops and streams run the same plans again and again, so
+# generated code is kept longer, and shared with the sessions that streams clone.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -19,19 +20,34 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For one machine. On a local disk, the default manager of stream checkpoints starts several
+# processes for every file that it writes.
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "8g",
+    "spark.driver.defaultJavaOptions": (
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+    ),
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
     """Start a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("creatorloom")
+    builder = SparkSession.builder.appName("creatorloom").config(map=RECOMMENDED_SETTINGS)
     if master:
         builder = builder.master(master)
-    return builder.config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
+        if master.startswith("local"):
+            builder = builder.config(map=LOCAL_SETTINGS)
+    return builder.config(map=settings or {}).getOrCreate()
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -16,8 +16,13 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def is_folder(self) -> bool:
-        return self._files.getFileStatus(self._path).isDirectory()
+    def file_size(self) -> int | None:
+        """The size in bytes if this is a single file."""
+        is_file = self._files.isFile(self._path)
+        return self._files.getFileStatus(self._path).getLen() if is_file else None
+
+    def count_children(self, pattern: str) -> int:
+        return len(self._files.globStatus(self._path.suffix(f"/{pattern}")) or ())
 
     def last_child(self, pattern: str) -> str | None:
         """The greatest name in this folder that matches a glob, if any."""

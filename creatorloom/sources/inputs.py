@@ -2,7 +2,7 @@
 
 A *landed* table has one row per delivery of a fetch. Rows with the same ``seq`` are copies, and
 ``seq`` follows arrival, not time. Jobs parse first and drop copies afterwards, and only where they
-would be counted, so raw payloads are never shuffled.
+would be counted, so no shuffle by key carries raw payloads.
 """
 
 import logging
@@ -22,19 +22,31 @@ ANSWERED = "http_status = 200"
 FETCH_ORDER = ("fetched_at", "seq")
 ENTRY_ORDER = ("fetched_at", "seq", "pos")
 
+_SMALL_FILE_BYTES = 32 * 2**20
+
 
 @dataclass(frozen=True)
 class InputTable:
-    """A Parquet file or folder called ``<name>.parquet`` inside a data folder."""
+    """A Parquet file or folder called ``<name>.parquet`` inside a data folder.
+
+    A single small file would be read by one task, so if its rows are slow to parse they are spread
+    over all cores first.
+    """
 
     name: str
     schema: str
+    is_slow_to_parse: bool = False
 
     def path(self, data_dir: str) -> str:
         return f"{data_dir}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(self.path(data_dir))
+        rows = spark.read.schema(self.schema).parquet(self.path(data_dir))
+        if self.is_slow_to_parse:
+            size = Location(spark, self.path(data_dir)).file_size()
+            if size is not None and size <= _SMALL_FILE_BYTES:
+                return rows.repartition(spark.sparkContext.defaultParallelism)
+        return rows
 
     def read_optional(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Like ``read``, but a table that doesn't exist has no rows."""
@@ -53,23 +65,27 @@ class InputTable:
         return reader.parquet(self.path(data_dir))
 
 
-def _landed(name: str, request: str, payload: str) -> InputTable:
-    return InputTable(
-        name, f"seq bigint, {request}, fetched_at timestamp, http_status int, {payload} string"
-    )
+def _landed(request: str, payload: str) -> str:
+    return f"seq bigint, {request}, fetched_at timestamp, http_status int, {payload} string"
 
 
-SERP_PAGES = _landed("serp_pages", "keyword string, place string, page_offset int", "html")
-LOOKUP_PAGES = _landed("lookup_pages", "kind string, requested_handle string", "html")
-TIKTOK_PAGES = _landed("tt_profile_pages", "requested_handle string", "html")
-INSTAGRAM_RESPONSES = _landed("ig_responses", "requested_handle string", "body")
-INSTAGRAM_ACCOUNT_RESPONSES = _landed("ig_account_responses", "page_id string", "body")
-YOUTUBE_CHANNEL_RESPONSES = _landed("yt_channel_responses", "requested_handle string", "body")
-YOUTUBE_PLAYLIST_RESPONSES = _landed(
-    "yt_playlist_responses", "requested_handle string, uploads_playlist_id string", "body"
+_HANDLE = "requested_handle string"
+
+SERP_PAGES = InputTable(
+    "serp_pages",
+    _landed("keyword string, place string, page_offset int", "html"),
+    is_slow_to_parse=True,
+)
+LOOKUP_PAGES = InputTable("lookup_pages", _landed(f"kind string, {_HANDLE}", "html"))
+TIKTOK_PAGES = InputTable("tt_profile_pages", _landed(_HANDLE, "html"), is_slow_to_parse=True)
+INSTAGRAM_RESPONSES = InputTable("ig_responses", _landed(_HANDLE, "body"))
+INSTAGRAM_ACCOUNT_RESPONSES = InputTable("ig_account_responses", _landed("page_id string", "body"))
+YOUTUBE_CHANNEL_RESPONSES = InputTable("yt_channel_responses", _landed(_HANDLE, "body"))
+YOUTUBE_PLAYLIST_RESPONSES = InputTable(
+    "yt_playlist_responses", _landed(f"{_HANDLE}, uploads_playlist_id string", "body")
 )
-YOUTUBE_STATS_RESPONSES = _landed("yt_stats_responses", "requested_handle string", "body")
-X_RESPONSES = _landed("x_responses", "requested_handle string", "body")
+YOUTUBE_STATS_RESPONSES = InputTable("yt_stats_responses", _landed(_HANDLE, "body"))
+X_RESPONSES = InputTable("x_responses", _landed(_HANDLE, "body"))
 
 ROSTER = InputTable(
     "handle_roster",

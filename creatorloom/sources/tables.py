@@ -16,8 +16,8 @@ class Table:
     Tables of one ``area`` are committed together. ``schema`` lists flat columns as DDL. A table
     with ``versioned_by`` remembers which fetch supplied each row, and never lets an earlier fetch
     replace it. ``required`` and ``counts`` must not be null, and ``parent`` is a column together
-    with the table whose key it holds. ``written_by`` is the job that the quarantine and run reports
-    name as the table's target.
+    with the table whose key it holds. Files are ordered by ``sort_by``, so that a scan for a range
+    of it skips the rest. ``written_by`` is the job by which the quarantine and reports name it.
     """
 
     area: str
@@ -30,6 +30,7 @@ class Table:
     max_length: dict[str, int] = field(default_factory=dict)
     parent: tuple[str, "Table"] | None = None
     partition_by: str | None = None
+    sort_by: str | None = None
     written_by: str = ""
 
     @property

@@ -212,7 +212,8 @@ class Transaction(Snapshot):
     def _write(self, table: Table, rows: DataFrame, write: int = 0) -> list[Part]:
         """Write a new folder; the result lists it unless it holds no rows."""
         folder = f"{table.name}/{uuid.uuid4().hex}"
-        counter = RowCounter(conform(rows.withColumn("_write", F.lit(write)), _stored_columns(table)))
+        stored = conform(rows.withColumn("_write", F.lit(write)), _stored_columns(table))
+        counter = RowCounter(stored.sortWithinPartitions(table.sort_by) if table.sort_by else stored)
         counter.rows.write.parquet(f"{self.folder}/{folder}", partitionBy=table.partition_by)
         part = Part(folder, write, counter.total, has_versions="_version" in rows.columns)
         return [part] if part.rows else []

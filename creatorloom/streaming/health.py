@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creatorloom.functions import times
+from creatorloom.operators.joins import skew_safe_join
 from creatorloom.plans.platforms import instagram
 from creatorloom.sources.inputs import INSTAGRAM_RESPONSES
 from creatorloom.sources.tables import Table
 from creatorloom.sources.warehouse import Transaction, Warehouse
-from creatorloom.streaming.runner import DEFAULT_BATCHES, StreamJob
+from creatorloom.streaming.runner import DEFAULT_BATCHES, StreamJob, stored_near
 
 HOURLY_HEALTH = Table(
     "fetch_health",
@@ -30,29 +31,28 @@ SESSIONS = Table(
 _IS_FAILURE = f"status IN {instagram.FAILED_STATUSES}"
 
 
-def distinct_fetches(responses: DataFrame) -> DataFrame:
-    """Each fetch once, with its status. On a stream, the state holds every ``seq`` seen."""
-    return instagram.parse(responses).drop("account", "error_code").dropDuplicates(["seq"])
-
-
 def hourly_health() -> StreamJob:
     """Counts fetches per UTC hour and outcome; ``alert`` marks hours in which most of them fail."""
+    outcomes = {status.lower(): f"status = '{status}'" for status in instagram.STATUSES}
+    failures = " + ".join(status.lower() for status in instagram.FAILED_STATUSES)
 
-    def hours(responses: DataFrame) -> DataFrame:
-        return (
-            distinct_fetches(responses)
-            .groupBy(times.utc_hour("fetched_at").alias("hour_start"))
-            .agg(
-                F.count("*").alias("fetches"),
-                *(F.expr(f"count_if(status = '{name}') {name.lower()}") for name in instagram.STATUSES),
-                F.expr(f"2 * count_if({_IS_FAILURE}) > count(*) AS alert"),
-            )
+    def add_to_hours(transaction: Transaction, batch: DataFrame) -> None:
+        fetches = _first_deliveries(transaction, batch).select(
+            times.utc_hour("fetched_at").alias("hour_start"),
+            *(F.expr(f"bigint({test}) AS {name}") for name, test in outcomes.items()),
         )
+        so_far = transaction.read(HOURLY_HEALTH)
+        totals = (
+            fetches.union(so_far.select(*fetches.columns))
+            .groupBy("hour_start")
+            .agg(*(F.sum(name).alias(name) for name in outcomes))
+            .withColumn("fetches", F.expr(" + ".join(outcomes)))
+            .withColumn("alert", F.expr(f"2 * ({failures}) > fetches"))
+        )
+        # The table has one row per hour whatever the traffic, so it is simply rewritten.
+        transaction.replace(HOURLY_HEALTH, totals)
 
-    def store(transaction: Transaction, changed_hours: DataFrame) -> None:
-        transaction.upsert(HOURLY_HEALTH, changed_hours)
-
-    return StreamJob(HOURLY_HEALTH.area, [INSTAGRAM_RESPONSES], hours, store)
+    return StreamJob(HOURLY_HEALTH.area, [INSTAGRAM_RESPONSES], _statuses, add_to_hours)
 
 
 def stream_fetch_health_hourly(
@@ -70,27 +70,29 @@ def stream_fetch_health_hourly(
 def retry_sessions(gap: timedelta = timedelta(minutes=30)) -> StreamJob:
     """Groups each handle's fetches into sessions that pauses of ``gap`` or more separate.
 
-    Sessions can be merged from their summaries alone, so single fetches aren't kept. A batch is
-    first summed up per period of length ``gap``, whose fetches always share a session. That leaves
-    a handle no more rows than the calendar has periods, however often it is fetched.
+    Sessions can be extended and merged from their summaries alone. A batch is first summed up per
+    period of length ``gap``, whose fetches always share a session. That leaves a handle no more
+    rows than the calendar has periods, however often it is fetched.
     """
 
-    def merge_into_sessions(transaction: Transaction, fetches: DataFrame) -> None:
+    def merge_into_sessions(transaction: Transaction, batch: DataFrame) -> None:
+        ending = "struct(fetched_at AS ended_at, seq AS final_seq, status AS final_status)"
         arrived = (
-            fetches.groupBy("handle", times.period_number("fetched_at", gap).alias("period"))
+            _first_deliveries(transaction, batch)
+            .groupBy("handle", times.period_number("fetched_at", gap).alias("period"))
             .agg(
                 F.min("fetched_at").alias("started_at"),
                 F.count("*").alias("attempts"),
                 F.expr(f"count_if({_IS_FAILURE}) AS failures"),
-                F.expr("max(struct(fetched_at ended_at, seq final_seq, status final_status)) ending"),
+                F.expr(f"max({ending}) AS ending"),
             )
             .selectExpr("handle", "started_at", "attempts", "failures", "ending.*", "true AS is_new")
         )
-        stored = transaction.read(SESSIONS).join(arrived.select("handle"), "handle", "left_semi")
+        stored = transaction.read(SESSIONS).join(batch.select("handle"), "handle", "left_semi")
         spans = stored.selectExpr("*", "false AS is_new").unionByName(arrived)
         transaction.upsert(SESSIONS, _changed_sessions(spans, gap), delete_when=F.col("is_absorbed"))
 
-    return StreamJob(SESSIONS.area, [INSTAGRAM_RESPONSES], distinct_fetches, merge_into_sessions)
+    return StreamJob(SESSIONS.area, [INSTAGRAM_RESPONSES], _statuses, merge_into_sessions)
 
 
 def stream_retry_sessions(
@@ -105,6 +107,22 @@ def stream_retry_sessions(
     return warehouse.read(SESSIONS).where("failures > 0").drop("final_seq")
 
 
+def _statuses(responses: DataFrame) -> DataFrame:
+    return instagram.parse(responses).select("seq", "handle", "fetched_at", "status")
+
+
+def _first_deliveries(transaction: Transaction, batch: DataFrame) -> DataFrame:
+    """The batch's fetches that no earlier batch had, once each; they are now noted as seen.
+
+    A copy has the time of its original, however much later it arrives.
+    """
+    schema = "seq bigint, fetched_at timestamp"
+    seen = Table(transaction.area, "seen_fetches", schema, key=("seq",), sort_by="fetched_at")
+    earlier = stored_near(transaction, seen, batch)
+    transaction.upsert(seen, batch.select(*seen.columns).distinct())
+    return skew_safe_join(batch, earlier, ["seq"], "left_anti").distinct()
+
+
 def _changed_sessions(spans: DataFrame, gap: timedelta) -> DataFrame:
     """Merge overlapping or close spans; return the sessions that hold a new span.
 

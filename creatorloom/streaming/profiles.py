@@ -87,7 +87,7 @@ def follower_alerts(min_percent: int = 10) -> StreamJob:
 
     def update_alerts(transaction: Transaction, batch: DataFrame) -> None:
         arrived = batch.distinct()
-        steps = follower_steps(_from_first_arrival(transaction.read(OBSERVATIONS), arrived))
+        steps = follower_steps(_from_first_arrival(transaction.read_history(OBSERVATIONS), arrived))
         # A row without a predecessor is an account's first, or only there as a predecessor itself.
         judged = steps.where("previous_at IS NOT NULL")
         transaction.upsert(ALERTS, judged, delete_when=~F.expr(is_jump))

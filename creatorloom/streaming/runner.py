@@ -1,21 +1,26 @@
 """Running a stream into the warehouse, continuously or over what has landed so far.
 
-No stream uses a watermark, because fetches arrive days late and none may be dropped. Each batch is
-one warehouse commit that also records the batch's number, so a batch that Spark replays after a
-stop is recognised and changes nothing.
+No stream uses a watermark, because fetches arrive days late and none may be dropped. What a stream
+must remember of single fetches therefore never expires, and is kept in warehouse tables rather than
+in the executors' state stores. Each batch is one commit that also records the batch's number, so a
+batch that Spark replays after a stop is recognised and changes nothing.
 """
 
 import math
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from creatorloom.functions import times
 from creatorloom.operators.staging import staged, staging_scope
 from creatorloom.sources.files import Location
 from creatorloom.sources.inputs import InputTable
+from creatorloom.sources.tables import Table
 from creatorloom.sources.warehouse import Transaction, Warehouse
 
 DEFAULT_BATCHES = 3
@@ -73,7 +78,7 @@ class StreamJob:
         streams = []
         for table in self.sources:
             folder = self._as_folder(warehouse, table, data_dir, batches)
-            files = len(table.read(warehouse.spark, folder).inputFiles())
+            files = Location(warehouse.spark, table.path(folder)).count_children("*.parquet")
             streams.append(table.stream(warehouse.spark, folder, math.ceil(files / batches)))
         self.start(warehouse, streams, availableNow=True).awaitTermination()
 
@@ -84,7 +89,7 @@ class StreamJob:
         is committed, so that a restart finds the same files.
         """
         spark = warehouse.spark
-        if Location(spark, table.path(data_dir)).is_folder():
+        if Location(spark, table.path(data_dir)).file_size() is None:
             return data_dir
         with warehouse.transaction(self.area) as transaction:
             copies = transaction.marks.setdefault("split_archives", {})
@@ -94,3 +99,15 @@ class StreamJob:
                 writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / parts))
                 writer.parquet(table.path(f"{transaction.folder}/{copies[table.name]}"))
         return f"{transaction.folder}/{copies[table.name]}"
+
+
+def stored_near(
+    transaction: Transaction, table: Table, batch: DataFrame, margin: timedelta = timedelta()
+) -> DataFrame:
+    """The rows written to ``table``, repeats included, within ``margin`` of the batch's fetches.
+
+    The bounds reach the scan, so a batch reads the last few days and not the whole history.
+    """
+    since = batch.agg(times.shifted(F.min("fetched_at"), -margin)).scalar()
+    until = batch.agg(times.shifted(F.max("fetched_at"), margin)).scalar()
+    return transaction.read_history(table).where(F.col("fetched_at").between(since, until))

@@ -18,7 +18,7 @@ from creatorloom.sources.inputs import (
 )
 from creatorloom.sources.tables import Table
 from creatorloom.sources.warehouse import Transaction, Warehouse
-from creatorloom.streaming.runner import DEFAULT_BATCHES, StreamJob
+from creatorloom.streaming.runner import DEFAULT_BATCHES, StreamJob, stored_near
 
 _ENTRY = ("seq", "pos", "video_id", "fetched_at")
 _ENTRY_SCHEMA = "seq bigint, pos int, video_id string, fetched_at timestamp"
@@ -29,9 +29,14 @@ PAIRED_UPLOADS = Table(
     "paired_uploads",
     f"{_ENTRY_SCHEMA}, stats_seq bigint, {_COUNTS_SCHEMA}",
     key=("seq", "pos"),
+    sort_by="fetched_at",
 )
 SEEN_STATS = Table(
-    "upload_stats", "seen_stats", f"{_ENTRY_SCHEMA}, {_COUNTS_SCHEMA}", key=("seq", "video_id")
+    "upload_stats",
+    "seen_stats",
+    f"{_ENTRY_SCHEMA}, {_COUNTS_SCHEMA}",
+    key=("seq", "video_id"),
+    sort_by="fetched_at",
 )
 
 
@@ -52,29 +57,26 @@ def upload_pairing(
     """Writes each upload at once, and corrects it if a better partner arrives later.
 
     Spark's own outer join of two streams needs a watermark, which would drop late rows. Here both
-    sides are kept in tables, and a batch pairs again only the uploads that it can affect.
+    sides are kept in tables, and a batch pairs again only uploads of its own videos and time.
     """
 
     def both_sides(playlists: DataFrame, statistics: DataFrame) -> DataFrame:
-        uploads = youtube.recent_uploads(playlists, options).selectExpr(*_ENTRY, "true AS is_upload")
-        return union_all([uploads, youtube.video_stats(statistics).selectExpr("*", "false AS is_upload")])
+        uploads = youtube.recent_uploads(playlists, options).selectExpr(*_ENTRY, "true is_upload")
+        stats = youtube.video_stats(statistics).selectExpr("*", "false is_upload")
+        return union_all([uploads, stats])
 
     def pair(transaction: Transaction, batch: DataFrame) -> None:
-        touched = batch.groupBy("video_id").agg(
-            times.shifted(F.min("fetched_at"), -within).alias("since"),
-            F.max("fetched_at").alias("until"),
-        )
-
-        def around_batch(stored: DataFrame, is_upload: bool, margin: timedelta) -> DataFrame:
-            arrived = batch.where(F.col("is_upload") == is_upload).select(*stored.columns)
-            rows = skew_safe_join(stored.unionByName(arrived), touched, ["video_id"])
-            is_near = F.col("fetched_at").between(F.col("since"), times.shifted("until", margin))
-            return rows.where(is_near).select(*stored.columns)
-
-        uploads = around_batch(transaction.read(PAIRED_UPLOADS).select(*_ENTRY), True, timedelta())
-        stats = around_batch(transaction.read(SEEN_STATS), False, within)
-        transaction.upsert(SEEN_STATS, _last_listed(batch.where("NOT is_upload")))
-        transaction.upsert(PAIRED_UPLOADS, pair_with_stats(uploads.distinct(), _last_listed(stats), within))
+        def with_stored(arrived: DataFrame, table: Table, margin: timedelta) -> DataFrame:
+            stored = stored_near(transaction, table, batch, margin).select(*arrived.columns)
+            touched = skew_safe_join(stored, batch.select("video_id").distinct(), ["video_id"])
+            return arrived.unionByName(touched)
+
+        new_uploads = batch.where("is_upload").select(*_ENTRY)
+        new_stats = batch.where("NOT is_upload").drop("is_upload")
+        uploads = with_stored(new_uploads, PAIRED_UPLOADS, within).distinct()
+        stats = _last_listed(with_stored(new_stats, SEEN_STATS, 2 * within))
+        transaction.upsert(SEEN_STATS, _last_listed(new_stats))
+        transaction.upsert(PAIRED_UPLOADS, pair_with_stats(uploads, stats, within))
 
     sources = [YOUTUBE_PLAYLIST_RESPONSES, YOUTUBE_STATS_RESPONSES]
     return StreamJob(PAIRED_UPLOADS.area, sources, both_sides, pair)

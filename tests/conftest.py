@@ -21,9 +21,7 @@ def no_real_database():
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving, to show that results don't depend on the zone."""
     settings = {
-        "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-        "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
     }
     session = build_session("local[*]", settings)

@@ -178,7 +178,7 @@ class AwkwardData(random.Random):
 
         account = {
             "id": self._account_id(handle),
-            "username": self._mostly(handle, handle.title()),
+            "username": self._mostly(handle, handle.title(), self._handle(), "renamed", rate=0.4),
             "name": self._mostly("Name", "", "😀" + "n" * 100, "𝒩" * 100, "n" * 101, rate=0.2),
             "biography": self._mostly("Bio", self._text(), rate=0.4),
             "profile_picture_url": "https://cdn.example/u//",

@@ -474,3 +474,45 @@ def mention_hops(data_dir):
                 frontier += [(hops + 1, origin, edge["target"]) for edge in outgoing.get(account, [])]
     unreached = {"hops": None, "nearest_origin": None}
     return [{"account": account} | nearest.get(account, unreached) for account in followers]
+
+
+def page_element_coverage(data_dir):
+    elements = [
+        (inputs.SERP_PAGES, "result", ("div", "MjjYud")),
+        (inputs.SERP_PAGES, "follower_label", ("div", "byrV5b")),
+        (inputs.TIKTOK_PAGES, "followers", ("strong", None, "followers-count")),
+        (inputs.TIKTOK_PAGES, "likes", ("strong", None, "likes-count")),
+        (inputs.TIKTOK_PAGES, "bio", ("h2", None, "user-bio")),
+        (inputs.TIKTOK_PAGES, "post", ("div", None, "user-post-item")),
+        (inputs.TIKTOK_PAGES, "views", ("strong", None, "video-views")),
+    ]
+    result = []
+    for table, name, selector in elements:
+        found = defaultdict(list)
+        for page in fetches(data_dir, table):
+            found[page["fetched_at"].date()].append(bool(dom.parse(page["html"]).find(*selector)))
+        for day, flags in found.items():
+            counts = {"pages": len(flags), "pages_with_element": sum(flags)}
+            share = {"share": sum(flags) / len(flags)}
+            result.append({"source": table.name, "fetch_day": day, "element": name} | counts | share)
+    return result
+
+
+def follower_floor_errors(data_dir):
+    profiles = sql_rows("instagram_profile_rows", data_dir)
+    profiles.sort(key=lambda row: (row["fetched_at"], row["seq"]))
+    actual = {row["handle"]: row["follower_count"] for row in profiles if row["follower_count"] > 0}
+    labels = defaultdict(list)
+    for row in blocks(data_dir):
+        if row["handle"]:
+            labels[normalise(row["handle"])].append(row["followers"] or 0)
+    return [
+        {
+            "handle": handle,
+            "label_followers": max(counts),
+            "api_followers": actual[handle],
+            "error": "missed" if actual[handle] >= 50_000 else "admitted",
+        }
+        for handle, counts in labels.items()
+        if handle in actual and (max(counts) >= 50_000) != (actual[handle] >= 50_000)
+    ]
