@@ -56,13 +56,14 @@ def shortest_hops(edges: DataFrame, origins: DataFrame) -> DataFrame:
     stays = nodes.selectExpr("target AS node", "target", "0 AS length")
     moves = staged(stays.union(edges.selectExpr("source", "target", "1")))
     reached = origins.selectExpr("node", "0 AS hops", "node AS origin", "true AS is_new")
+    route = F.expr("struct(hops + length AS hops, origin, length > 0 AS is_new)")
     while True:
         for _ in range(STEPS_PER_JOB):
             reached = (
                 skew_safe_join(moves, reached, ["node"])
                 .where("is_new OR length = 0")
                 .groupBy("target")
-                .agg(F.expr("min(struct(hops + length hops, origin, length > 0 is_new)) AS nearest"))
+                .agg(F.min(route).alias("nearest"))
                 .selectExpr("target AS node", "nearest.*")
             )
         frontier = RowCounter(reached, F.col("is_new"))
@@ -84,7 +85,9 @@ def modularity_communities(edges: DataFrame, sweeps: int) -> DataFrame:
     degrees = links.groupBy("chooser").agg(F.count("*").alias("chooser_degree"))
     own_offers = degrees.selectExpr("*", "chooser AS node")
     offers = staged(skew_safe_join(links, degrees, ["chooser"]).unionByName(own_offers))
-    members = offers.where("node = chooser").selectExpr("node", "chooser_degree degree", "node label")
+    members = offers.where("node = chooser").selectExpr(
+        "node", "chooser_degree AS degree", "node AS label"
+    )
     for sweep in range(1, sweeps + 1):
         open_offers = offers.where(f"node = chooser OR pmod(xxhash64(chooser, '{sweep}'), 4) != 0")
         members = _choose_groups(members, open_offers, link_ends)

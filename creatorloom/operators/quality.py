@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creatorloom.operators.joins import skew_safe_join
@@ -23,7 +23,9 @@ def with_broken_rule(
     violations = {
         "null_key": [f"{name} IS NULL" for each in tables for name in each.required],
         "too_long": [
-            f"length({name}) > {limit}" for each in tables for name, limit in each.max_length.items()
+            f"length({name}) > {limit}"
+            for each in tables
+            for name, limit in each.max_length.items()
         ],
         "bad_count": [f"{name} IS NULL" for each in tables for name in each.counts],
         "out_of_range": [
@@ -39,7 +41,8 @@ def with_broken_rule(
         # Few parents are missing, so joining with those spares the rows a shuffle.
         known = parents.selectExpr(f"{parent.key[0]} AS {column}")
         missing = staged(rows.select(column).distinct().join(known, column, "left_anti"))
-        checked = skew_safe_join(rows, missing.selectExpr("*", "true _is_orphan"), [column], "left")
+        flagged = missing.selectExpr("*", "true AS _is_orphan")
+        checked = skew_safe_join(rows, flagged, [column], "left")
         violations["no_parent"] = ["_is_orphan"]
     cases = " ".join(
         f"WHEN {' OR '.join(tests)} THEN '{rule}'" for rule, tests in violations.items() if tests
@@ -53,15 +56,12 @@ def rejects(checked: DataFrame, table: Table) -> DataFrame:
     Rows without a ``pos`` stand for a whole fetch and get 0; rows without a ``seq`` get null.
     """
     present = checked.columns
+    values = F.struct(*(name for name in present if name not in ("seq", "pos", "rule")))
     return checked.where("rule IS NOT NULL").select(
         F.lit(table.written_by).alias("target"),
         F.expr("seq" if "seq" in present else "bigint(NULL)").alias("seq"),
         F.expr("pos" if "pos" in present else "0").alias("pos"),
         "rule",
         F.col(table.key[0]).alias("row_key"),
-        _as_json([name for name in present if name not in ("seq", "pos", "rule")]).alias("row_json"),
+        F.to_json(values, {"ignoreNullFields": "false", "timeZone": "UTC"}).alias("row_json"),
     )
-
-
-def _as_json(columns: Sequence[str]) -> Column:
-    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false", "timeZone": "UTC"})

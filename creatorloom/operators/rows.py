@@ -60,7 +60,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str
+) -> DataFrame:
     others = ", ".join(name for name in rows.columns if name not in keys)
     choice = F.expr(f"{pick}(struct({others}), struct({', '.join(order)})) AS _row")
     chosen = rows.groupBy(*keys).agg(choice)

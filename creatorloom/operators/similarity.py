@@ -55,5 +55,7 @@ def _substring_keys(rows: DataFrame, column: str, lengths: Column) -> DataFrame:
         .selectExpr(*rows.columns, "explode(_lengths) AS _length")
         .where(f"_length <= length({column})")
         .selectExpr("*", f"explode(sequence(1, length({column}) - _length + 1)) AS _start")
-        .selectExpr(*rows.columns, f"{_CONTAINED} AS _slot", f"substr({column}, _start, _length) _text")
+        .selectExpr(
+            *rows.columns, f"{_CONTAINED} AS _slot", f"substr({column}, _start, _length) AS _text"
+        )
     )

@@ -33,7 +33,7 @@ def staged(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 
 @contextmanager
 def staging_scope() -> Iterator[None]:
-    """Remove the tables that the block stages when it ends, so that long runs don't pile them up."""
+    """Remove the block's staged tables when it ends, so that long runs don't pile them up."""
     created: list[Location] = []
     token = _staged_in_scope.set(created)
     try:

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from creatorloom.functions import times
 from creatorloom.operators.joins import skew_safe_join
-from creatorloom.operators.staging import staged
 from creatorloom.operators.ordered import OrderedGroups, as_of_join
 from creatorloom.operators.rows import latest_per_key, union_all
+from creatorloom.operators.staging import staged
 from creatorloom.plans.discovery import roster
 from creatorloom.plans.platforms import instagram, tiktok, x, youtube
 from creatorloom.plans.platforms.loading import DEFAULTS, LoadOptions
@@ -44,7 +44,9 @@ def profile_versions(profiles: DataFrame) -> DataFrame:
         F.expr("min(fetched_at) FILTER (WHERE closes = 1) AS valid_to"),
         F.expr("count_if(closes = 0) AS observations"),
     )
-    return versions.select("user_id", "version_no", "profile.*", "valid_from", "valid_to", "observations")
+    return versions.select(
+        "user_id", "version_no", "profile.*", "valid_from", "valid_to", "observations"
+    )
 
 
 def profile_change_history(
@@ -217,4 +219,5 @@ def cross_platform_reach(roster_rows: DataFrame, audiences: DataFrame) -> DataFr
 
 def creator_cross_platform_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each roster creator's latest audience on every platform, and the total."""
-    return cross_platform_reach(inputs.ROSTER.read(spark, data_dir), latest_audiences(spark, data_dir))
+    roster_rows = inputs.ROSTER.read(spark, data_dir)
+    return cross_platform_reach(roster_rows, latest_audiences(spark, data_dir))

@@ -42,7 +42,7 @@ def latest_posts_per_user(
     recent_days: int = RECENT_DAYS,
     as_of: datetime | None = None,
 ) -> DataFrame:
-    """Each account's newest posts that are recent at ``as_of``, by default the newest post's time."""
+    """Each account's newest posts that are recent at ``as_of``, by default the last post's time."""
     posts = STORED_POSTS.read(spark, data_dir)
     now = posts.agg(F.max("posted_at")).scalar() if as_of is None else F.lit(as_of)
     return newest_posts(posts.where(times.is_recent("posted_at", now, recent_days)), count).select(
@@ -73,7 +73,8 @@ def rank_by_engagement(
 
 def engagement_rate_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all creators above the follower floor by the engagement on their ten newest posts."""
-    return rank_by_engagement(STORED_USERS.read(spark, data_dir), STORED_POSTS.read(spark, data_dir))
+    users, posts = STORED_USERS.read(spark, data_dir), STORED_POSTS.read(spark, data_dir)
+    return rank_by_engagement(users, posts)
 
 
 def tier_benchmarks(users: DataFrame, posts: DataFrame) -> DataFrame:
@@ -124,8 +125,9 @@ def follower_tier_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
 def cadence(posts: DataFrame) -> DataFrame:
     """Per account: its dated posts, the pauses between them, active weeks and longest streak."""
     dated = posts.where("posted_at IS NOT NULL").select("user_id", *_POST_ORDER)
-    steps = OrderedGroups.of(dated, ["user_id"], _POST_ORDER).with_previous("previous_at", "posted_at")
-    gaps = steps.rows.select("user_id", times.elapsed("previous_at", "posted_at", times.HOUR).alias("gap"))
+    in_order = OrderedGroups.of(dated, ["user_id"], _POST_ORDER)
+    steps = in_order.with_previous("previous_at", "posted_at").rows
+    gaps = steps.withColumn("gap", times.elapsed("previous_at", "posted_at", times.HOUR))
     pauses = exact_medians(gaps, ["user_id"], "gap", "median_gap_hours", maximum="max_gap_hours")
 
     # An account has at most one row per calendar week here, so a plain window is safe.
@@ -143,7 +145,12 @@ def cadence(posts: DataFrame) -> DataFrame:
         )
     )
     return activity.join(pauses, "user_id", "left").select(
-        "user_id", "posts", "median_gap_hours", "max_gap_hours", "active_weeks", "longest_streak_weeks"
+        "user_id",
+        "posts",
+        "median_gap_hours",
+        "max_gap_hours",
+        "active_weeks",
+        "longest_streak_weeks",
     )
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from creatorloom.functions import text, times
 from creatorloom.operators.joins import skew_safe_join
-from creatorloom.operators.staging import staged
 from creatorloom.operators.rows import top_per_key
+from creatorloom.operators.staging import staged
 from creatorloom.sources.inputs import STORED_POSTS
 
 
@@ -82,7 +82,7 @@ def look_alikes(
     """Each account's most similar accounts, by the Jaccard index of their niche hashtags.
 
     A hashtag is niche if at most ``niche_users`` accounts use it. That definition also bounds the
-    work: each use of a hashtag meets fewer than ``niche_users`` others, so it is linear in the data.
+    work: each use of a hashtag meets fewer than ``niche_users`` others, whatever the data's size.
     """
     uses = staged(hashtag_uses(posts).select("hashtag", "user_id").distinct())
     niche_tags = uses.groupBy("hashtag").count().where(f"count <= {niche_users}").drop("count")

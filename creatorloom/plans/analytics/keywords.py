@@ -47,4 +47,5 @@ def approx_keyword_reach(
 ) -> DataFrame:
     """Store the weekly summaries, and estimate the distinct accounts at every grain from them."""
     summaries = weekly_summaries(search.profile_blocks(SERP_PAGES.read(spark, data_dir), hosts))
-    return reach_totals(Warehouse(spark, warehouse_dir).publish("keyword_reach_summaries", summaries))
+    stored = Warehouse(spark, warehouse_dir).publish("keyword_reach_summaries", summaries)
+    return reach_totals(stored)

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from creatorloom.functions import text
 from creatorloom.operators import graph
 from creatorloom.operators.joins import skew_safe_join
-from creatorloom.operators.staging import staged
 from creatorloom.operators.rows import explode_entries, latest_per_key
+from creatorloom.operators.staging import staged
 from creatorloom.plans.platforms import instagram
 from creatorloom.sources.inputs import ENTRY_ORDER, FETCH_ORDER
 
@@ -49,7 +49,8 @@ def edges(mentions: DataFrame) -> DataFrame:
 def mention_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mention network, with ``mutual`` set where the mention is returned."""
     same_pair = Window.partitionBy(F.least("source", "target"), F.greatest("source", "target"))
-    return edges(read_mentions(spark, data_dir)).withColumn("mutual", F.count("*").over(same_pair) > 1)
+    is_mutual = F.count("*").over(same_pair) > 1
+    return edges(read_mentions(spark, data_dir)).withColumn("mutual", is_mutual)
 
 
 def mention_pagerank(
@@ -64,7 +65,9 @@ def mention_pagerank(
     )
 
 
-def mention_hops(spark: SparkSession, data_dir: str, origin_followers: int = 1_000_000) -> DataFrame:
+def mention_hops(
+    spark: SparkSession, data_dir: str, origin_followers: int = 1_000_000
+) -> DataFrame:
     """How many mentions away each account is from a big creator; null if none leads to it."""
     mentions = read_mentions(spark, data_dir)
     profiles = mentions.selectExpr("account AS node", "followers", *FETCH_ORDER)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from creatorloom.functions import text
 from creatorloom.operators import quality
 from creatorloom.operators.joins import skew_safe_join
-from creatorloom.operators.staging import staged
 from creatorloom.operators.rows import earliest_per_key, union_all
+from creatorloom.operators.staging import staged
 from creatorloom.plans.discovery import matching, roster, search
 from creatorloom.session import JobPool
 from creatorloom.settings import HOSTS, MIN_FOLLOWERS, Hosts
@@ -73,9 +73,11 @@ def discover_and_match_handles(
 
 def link_changes(old_map: DataFrame, new_map: DataFrame) -> DataFrame:
     """Each link from a creator to an account in either map, as 'added', 'removed' or 'kept'."""
-    both = union_all([old_map.selectExpr("*", "false is_new"), new_map.selectExpr("*", "true is_new")])
+    both = union_all(
+        [old_map.selectExpr("*", "false AS is_new"), new_map.selectExpr("*", "true AS is_new")]
+    )
     creators = both.withColumn("instagram_handle", roster.roster_handle("instagram"))
-    change_kind = "CASE WHEN every(is_new) THEN 'added' WHEN any(is_new) THEN 'kept' ELSE 'removed' END"
+    change_kind = "IF(every(is_new), 'added', IF(any(is_new), 'kept', 'removed'))"
     return (
         roster.accounts(creators, "instagram_handle", "is_new")
         .where("instagram_handle IS NOT NULL")

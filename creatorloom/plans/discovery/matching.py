@@ -81,9 +81,9 @@ def match_x_handles(spark: SparkSession, data_dir: str) -> DataFrame:
 def x_link_handles(spark: SparkSession, data_dir: str, hosts: Hosts = HOSTS) -> DataFrame:
     """The X accounts linked anywhere in search and lookup pages, and how often."""
     pages = union_all(
-        table.read(spark, data_dir).where(ANSWERED).selectExpr(f"'{table.name}' source", "seq", "html")
+        table.read(spark, data_dir).selectExpr("*", f"'{table.name}' AS source")
         for table in (SERP_PAGES, LOOKUP_PAGES)
-    )
+    ).where(ANSWERED)
     names = F.transform(html.links(html.markup("html")), lambda href: links.x_handle(href, hosts.x))
     anchors = pages.select("source", "seq", F.posexplode(names).alias("anchor", "x_username"))
     return (
@@ -95,7 +95,9 @@ def x_link_handles(spark: SparkSession, data_dir: str, hosts: Hosts = HOSTS) ->
 
 
 def _youtube_search_hit(page: Column, handle: Column, hosts: Hosts) -> Column:
-    names = F.transform(html.links(page), lambda href: links.youtube_search_handle(href, hosts.youtube))
+    names = F.transform(
+        html.links(page), lambda href: links.youtube_search_handle(href, hosts.youtube)
+    )
     return first_where(names, lambda name: F.contains(F.lower(name), handle))
 
 

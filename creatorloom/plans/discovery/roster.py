@@ -21,8 +21,12 @@ def roster_handle(platform: str) -> Column:
 
 def accounts(roster: DataFrame, *keep: str) -> DataFrame:
     """One row per name in the roster, repeats included: ``keep``, ``platform`` and ``handle``."""
-    wide = roster.select(*keep, *(roster_handle(platform).alias(platform) for platform in PLATFORMS))
-    return wide.unpivot(list(keep), list(PLATFORMS), "platform", "handle").where("handle IS NOT NULL")
+    handles = (roster_handle(platform).alias(platform) for platform in PLATFORMS)
+    return (
+        roster.select(*keep, *handles)
+        .unpivot(list(keep), list(PLATFORMS), "platform", "handle")
+        .where("handle IS NOT NULL")
+    )
 
 
 def platform_handles(roster: DataFrame, platform: str) -> DataFrame:
@@ -31,7 +35,9 @@ def platform_handles(roster: DataFrame, platform: str) -> DataFrame:
     return handles.where("handle IS NOT NULL").distinct()
 
 
-def on_roster(rows: DataFrame, roster: DataFrame, platform: str, column: str = "handle") -> DataFrame:
+def on_roster(
+    rows: DataFrame, roster: DataFrame, platform: str, column: str = "handle"
+) -> DataFrame:
     """The rows whose ``column`` is one of the roster's handles on ``platform``."""
     # A semi join would be pushed below the parsing of ``rows``, and shuffle raw payloads.
     handles = platform_handles(roster, platform).toDF(column)

@@ -32,7 +32,7 @@ def result_blocks(
 
 
 def profile_blocks(pages: DataFrame, hosts: Hosts = HOSTS) -> DataFrame:
-    """The results that link to a profile, with ``handle`` and ``followers`` (null if unreadable)."""
+    """The results linking to a profile, with ``handle`` and ``followers`` (null if unreadable)."""
     return (
         result_blocks(pages)
         .withColumn("handle", links.instagram_handle("href", hosts.instagram))

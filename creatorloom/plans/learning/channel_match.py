@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from creatorloom.functions import text
 from creatorloom.operators.joins import skew_safe_join
-from creatorloom.operators.staging import staged
 from creatorloom.operators.rows import latest_per_key
+from creatorloom.operators.staging import staged
 from creatorloom.plans.learning.models import feature_vector, load_model, save_model
 from creatorloom.plans.platforms import instagram, youtube
 from creatorloom.sources.inputs import FETCH_ORDER, ROSTER, YOUTUBE_CHANNEL_RESPONSES
@@ -48,7 +48,7 @@ FEATURES = {
 
 
 def match_features(roster: DataFrame, profiles: DataFrame, channels: DataFrame) -> DataFrame:
-    """``id``, ``youtube_confirmed`` and ``features`` of each roster row that names both accounts."""
+    """``id``, ``youtube_confirmed`` and ``features`` of each roster row with both accounts."""
     pairs = roster.dropna(subset=["instagram_username", "youtube_username"]).select(
         "id",
         "youtube_confirmed",
@@ -95,7 +95,8 @@ def with_scores(warehouse: Warehouse, pairs: DataFrame) -> DataFrame:
     if not saved.marks["model"]:
         return pairs.withColumn("score", F.lit(saved.marks["base_rate"]))
     scored = load_model(saved, LogisticRegressionModel).transform(pairs)
-    return scored.select(*pairs.columns, F.round(vector_to_array("probability")[1], 6).alias("score"))
+    score = F.round(vector_to_array("probability")[1], 6)
+    return scored.select(*pairs.columns, score.alias("score"))
 
 
 def learned_youtube_match(
@@ -112,7 +113,8 @@ def learned_youtube_match(
     train(warehouse, pairs.where("NOT held_out AND youtube_confirmed IS NOT NULL"))
     scored = with_scores(warehouse, pairs).select("id", "youtube_confirmed", "held_out", "score")
 
-    tested = scored.where("held_out").selectExpr("score", "double(youtube_confirmed) label").dropna()
+    held_out = scored.where("held_out AND youtube_confirmed IS NOT NULL")
+    tested = held_out.selectExpr("score", "double(youtube_confirmed) AS label")
     area = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(tested)
     log.info("Channel match: held-out area under the ROC curve %.3f", area)
     return scored

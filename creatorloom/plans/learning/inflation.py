@@ -89,7 +89,9 @@ def inflation_scores(users: DataFrame, posts: DataFrame, observations: DataFrame
         .join(sudden_gains(observations), "user_id", "full")
         .join(engagement_deviations(users, posts), "user_id", "left")
     )
-    strongest = ", ".join(f"struct({weight} AS weight, '{name}' AS name)" for name, weight in risks.items())
+    strongest = ", ".join(
+        f"struct({weight} AS weight, '{name}' AS name)" for name, weight in risks.items()
+    )
     return evidence.selectExpr("*", f"greatest({strongest}) AS strongest").selectExpr(
         "user_id",
         "username",

@@ -43,7 +43,9 @@ _LOG_RATE = "ln(1d + like_count) - log_followers"
 
 def post_features(users: DataFrame, posts: DataFrame) -> DataFrame:
     """The dated posts of accounts with followers, with what is known of them beforehand."""
-    audiences = users.where("follower_count > 0").selectExpr("user_id", "ln(follower_count) log_followers")
+    audiences = users.where("follower_count > 0").selectExpr(
+        "user_id", "ln(follower_count) AS log_followers"
+    )
     described = posts.where("posted_at IS NOT NULL").select(
         "post_id",
         "user_id",
@@ -68,7 +70,8 @@ def train(warehouse: Warehouse, examples: DataFrame) -> None:
             ),
         )
         # A post must not see its own likes in its account's record, as no future post can.
-        others = skew_safe_join(examples, transaction.read(ACCOUNT_RECORDS), ["user_id"]).withColumns(
+        records = transaction.read(ACCOUNT_RECORDS)
+        others = skew_safe_join(examples, records, ["user_id"]).withColumns(
             {"posts": F.expr("posts - 1"), "log_rate_sum": F.expr(f"log_rate_sum - ({_LOG_RATE})")}
         )
         transaction.marks["model"] = None
@@ -87,7 +90,9 @@ def with_predictions(warehouse: Warehouse, posts: DataFrame) -> DataFrame:
         return posts.withColumn("predicted_likes", F.lit(0.0))
     known = skew_safe_join(posts, saved.read(ACCOUNT_RECORDS), ["user_id"], "left")
     model = load_model(saved, LinearRegressionModel)
-    terms = (F.expr(feature) * float(weight) for feature, weight in zip(FEATURES, model.coefficients))
+    terms = (
+        F.expr(feature) * float(weight) for feature, weight in zip(FEATURES, model.coefficients)
+    )
     predicted = known.withColumn("prediction", sum(terms, F.lit(model.intercept)))
     likes = f"expm1(least(greatest(nanvl(prediction, 0d), 0d), ln({2**63}d)))"
     return predicted.selectExpr(*posts.columns, f"round({likes}, 2) AS predicted_likes")

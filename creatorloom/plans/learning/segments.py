@@ -20,13 +20,17 @@ def creator_features(users: DataFrame, posts: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(F.expr("ln(1 + avg(like_count)) AS log_likes"), F.expr("ln(count(*)) AS log_posts"))
     )
-    audiences = users.where("follower_count > 0").selectExpr("user_id", "ln(follower_count) log_followers")
+    audiences = users.where("follower_count > 0").selectExpr(
+        "user_id", "ln(follower_count) AS log_followers"
+    )
     return audiences.join(activity, "user_id")
 
 
 def train(warehouse: Warehouse, creators: DataFrame, segments: int = 5, seed: int = 1) -> None:
     """Save each feature's mean and spread, and the k-means centres of the scaled features."""
-    moments = creators.selectExpr(*(f"array(avg({name}), stddev_pop({name})) {name}" for name in FEATURES))
+    moments = creators.selectExpr(
+        *(f"array(avg({name}), stddev_pop({name})) AS {name}" for name in FEATURES)
+    )
     scaling = moments.first().asDict()
     model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.02).fit(_scaled(creators, scaling))
     with warehouse.transaction(AREA) as transaction:

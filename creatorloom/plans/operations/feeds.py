@@ -1,6 +1,7 @@
 """Feeds of loaded posts for downstream consumers."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creatorloom.operators.rows import conform, union_all
 from creatorloom.plans.operations.refresh import load_platforms
@@ -52,13 +53,11 @@ FEED_SOURCES = (
 
 def all_posts(warehouse: Warehouse) -> DataFrame:
     """The stored posts of all platforms in one schema; a measure that a platform lacks is null."""
-    return union_all(
-        conform(
-            warehouse.read(table).withColumnsRenamed(names).selectExpr("*", f"'{table.area}' platform"),
-            FEED_COLUMNS,
-        )
+    renamed = (
+        warehouse.read(table).withColumnsRenamed(names).withColumn("platform", F.lit(table.area))
         for table, names in FEED_SOURCES
     )
+    return union_all(conform(posts, FEED_COLUMNS) for posts in renamed)
 
 
 def unified_post_feed(

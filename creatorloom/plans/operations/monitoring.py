@@ -38,7 +38,8 @@ def audit(users: DataFrame, posts: DataFrame) -> DataFrame:
 
 def stored_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find posts without a user, users without posts and usernames held by several ids."""
-    return audit(inputs.STORED_USERS.read(spark, data_dir), inputs.STORED_POSTS.read(spark, data_dir))
+    users = inputs.STORED_USERS.read(spark, data_dir)
+    return audit(users, inputs.STORED_POSTS.read(spark, data_dir))
 
 
 def load_funnel(
@@ -94,7 +95,9 @@ def dormant_accounts(
 ) -> DataFrame:
     """The Instagram accounts whose latest usable response has no recent post."""
     parsed = instagram.usable(instagram.parse(responses.where(inputs.ANSWERED), ["timestamp"]))
-    post_times = F.transform(instagram.LISTED_POSTS, lambda post: times.iso_instant(post["timestamp"]))
+    post_times = F.transform(
+        instagram.LISTED_POSTS, lambda post: times.iso_instant(post["timestamp"])
+    )
     accounts = parsed.where("account.id IS NOT NULL").select(
         F.expr("account.id AS user_id"),
         "account.username",
@@ -112,7 +115,9 @@ def dormant_accounts(
     )
 
 
-def dormant_creators(spark: SparkSession, data_dir: str, options: LoadOptions = DEFAULTS) -> DataFrame:
+def dormant_creators(
+    spark: SparkSession, data_dir: str, options: LoadOptions = DEFAULTS
+) -> DataFrame:
     """The accounts that the Instagram load skips silently, and whether they are stored."""
     responses = inputs.INSTAGRAM_RESPONSES.read(spark, data_dir)
     return dormant_accounts(responses, inputs.STORED_USERS.read(spark, data_dir), options)

@@ -36,7 +36,9 @@ def search_requests(
 ) -> DataFrame:
     """One request per distinct ``keyword``, ``place`` and offset, and how it fared in ``pages``."""
     request = ["keyword", "place", "page_offset"]
-    wanted = all_combinations(keywords.select("keyword").distinct(), places.select("place").distinct())
+    wanted = all_combinations(
+        keywords.select("keyword").distinct(), places.select("place").distinct()
+    )
     wanted = wanted.withColumn("page_offset", F.explode(F.lit(list(offsets))))
     tried = pages.groupBy(*request).agg(
         F.count_distinct("seq").alias("attempts"), F.expr(f"{_LAST_ANSWER} AS last_ok_at")
@@ -88,12 +90,14 @@ def lookup_requests(handles: DataFrame, pages: DataFrame, hosts: Hosts = HOSTS)
             for kind, template in templates.items()
         )
     )
-    search_failed = f"array_contains(tried, '{matching.YOUTUBE_SEARCH}') AND {matching.YOUTUBE_SEARCH} IS NULL"
+    web_search = matching.YOUTUBE_SEARCH
+    search_failed = f"array_contains(tried, '{web_search}') AND {web_search} IS NULL"
+    pending = "array_contains(answered, kind) IS NOT TRUE AS pending"
     return (
         skew_safe_join(keyed, progress, ["looked_up"], "left")
         .select("*", F.inline(requests))
         .where(f"kind != '{matching.YOUTUBE_FALLBACK}' OR ({search_failed})")
-        .selectExpr("handle", "kind", "url", "array_contains(answered, kind) IS NOT TRUE AS pending")
+        .selectExpr("handle", "kind", "url", pending)
     )
 
 
@@ -128,7 +132,8 @@ def video_stats_request_batches(
     options: LoadOptions = DEFAULTS,
 ) -> DataFrame:
     """Write one statistics request per YouTube playlist."""
-    uploads = youtube.recent_uploads(inputs.YOUTUBE_PLAYLIST_RESPONSES.read(spark, data_dir), options)
+    playlists = inputs.YOUTUBE_PLAYLIST_RESPONSES.read(spark, data_dir)
+    uploads = youtube.recent_uploads(playlists, options)
     return Warehouse(spark, warehouse_dir).publish("stats_requests", stats_requests(uploads))
 
 
@@ -151,7 +156,9 @@ def refresh_queue(roster_rows: DataFrame, fetches: DataFrame, max_age_days: int
             F.max("fetched_at").alias("fetched_at")
         )
     )
-    answers = outcomes.where("failed_seq IS NULL").selectExpr(*account, "fetched_at last_answered_at")
+    answers = outcomes.where("failed_seq IS NULL").selectExpr(
+        *account, "fetched_at AS last_answered_at"
+    )
     now = outcomes.agg(F.max("fetched_at")).scalar()
     is_fresh = times.is_recent("last_answered_at", now, max_age_days)
     due = roster.accounts(roster_rows).distinct().join(answers, account, "left")

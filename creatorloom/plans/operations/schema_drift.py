@@ -7,8 +7,8 @@ from creatorloom.functions import html, times
 from creatorloom.functions.expressions import computed_once
 from creatorloom.functions.payloads import leaf_paths
 from creatorloom.operators.joins import skew_safe_join
-from creatorloom.operators.staging import staged
 from creatorloom.operators.rows import union_all
+from creatorloom.operators.staging import staged
 from creatorloom.plans.discovery import search
 from creatorloom.plans.platforms import tiktok
 from creatorloom.sources import inputs
@@ -37,22 +37,33 @@ PAGE_ELEMENTS = {
 def field_coverage(responses: DataFrame) -> DataFrame:
     """Per ``source`` and path: how many readable responses have a value there, and since when."""
     with_paths = responses.select("source", "seq", "fetched_at", leaf_paths("body").alias("paths"))
-    seen = [F.min("first_seen_at").alias("first_seen_at"), F.max("last_seen_at").alias("last_seen_at")]
     # Most responses share their set of paths with many others, so the sets are counted first.
     shapes = staged(
         with_paths.distinct()
-        .selectExpr("source", "paths", "fetched_at AS first_seen_at", "fetched_at AS last_seen_at")
         .groupBy("source", "paths")
-        .agg(F.count("*").alias("responses"), *seen)
+        .agg(
+            F.count("*").alias("responses"),
+            F.min("fetched_at").alias("first_seen_at"),
+            F.max("fetched_at").alias("last_seen_at"),
+        )
     ).where("paths IS NOT NULL")
     totals = shapes.groupBy("source").agg(F.sum("responses").alias("readable"))
     fields = (
         shapes.withColumn("path", F.explode("paths"))
         .groupBy("source", "path")
-        .agg(F.sum("responses").alias("responses"), *seen)
+        .agg(
+            F.sum("responses").alias("responses"),
+            F.min("first_seen_at").alias("first_seen_at"),
+            F.max("last_seen_at").alias("last_seen_at"),
+        )
     )
     return skew_safe_join(fields, totals, ["source"]).selectExpr(
-        "source", "path", "responses", "responses / readable AS share", "first_seen_at", "last_seen_at"
+        "source",
+        "path",
+        "responses",
+        "responses / readable AS share",
+        "first_seen_at",
+        "last_seen_at",
     )
 
 

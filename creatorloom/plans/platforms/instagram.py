@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from creatorloom.functions import links, text, times
 from creatorloom.functions.expressions import computed_once
 from creatorloom.functions.payloads import json_object
-from creatorloom.operators.rows import explode_entries
 from creatorloom.plans.platforms.loading import DEFAULTS, LoadOptions
 from creatorloom.settings import HOSTS, Hosts
 from creatorloom.sources.inputs import (
@@ -173,14 +172,16 @@ def follower_observations(parsed: DataFrame) -> DataFrame:
     return (
         usable(parsed)
         .where("account.id IS NOT NULL AND account.followers_count > 0")
-        .selectExpr("seq", "account.id user_id", "fetched_at", "account.followers_count followers")
+        .selectExpr(
+            "seq", "account.id AS user_id", "fetched_at", "account.followers_count AS followers"
+        )
     )
 
 
 def business_accounts(account_responses: DataFrame) -> DataFrame:
     """Each of the collector's pages with the business account in its latest usable response."""
     fields = "error: struct<code: bigint>, instagram_business_account: struct<id: string>"
-    replies = account_responses.select("*", computed_once(json_object("body", fields)).alias("reply"))
+    replies = account_responses.withColumn("reply", computed_once(json_object("body", fields)))
     is_usable = F.expr(f"{ANSWERED} AND reply IS NOT NULL AND reply.error IS NULL")
     business_id = text.null_if_empty("reply.instagram_business_account.id")
     pages = replies.groupBy("page_id").agg(

@@ -2,8 +2,8 @@ WITH first_items AS (
     SELECT DISTINCT seq, requested_handle, fetched_at,
         json_extract(CASE WHEN json_valid(body) THEN body END, '$.items[0]') AS item,
         list_transform(
-            json_extract_string(item,
-                ['$.statistics.subscriberCount', '$.statistics.viewCount', '$.statistics.videoCount']),
+            json_extract_string(json_extract(item, '$.statistics'),
+                ['$.subscriberCount', '$.viewCount', '$.videoCount']),
             lambda n: CASE WHEN n IS NULL THEN 0
                 WHEN regexp_full_match(n, $integer) THEN TRY_CAST(n AS BIGINT) END) AS counts
     FROM yt_channel_responses

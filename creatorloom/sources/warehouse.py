@@ -22,8 +22,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creatorloom.operators.rows import conform, latest_per_key, no_rows
 from creatorloom.operators.staging import RowCounter
-from creatorloom.operators.rows import conform, latest_per_key, no_rows, union_all
 from creatorloom.session import JobPool, scratch_folder
 from creatorloom.sources.files import Location
 from creatorloom.sources.tables import Table
@@ -207,13 +207,16 @@ class Transaction(Snapshot):
         oldest = rows.agg(F.min("fetched_at")).scalar()
         rivals = self._scan(table, versioned_parts).where(F.col("_version.fetched_at") >= oldest)
         same_key = [newest[name] == rivals[name] for name in table.key]
-        return newest.join(rivals, [*same_key, rivals["_version"] > newest["_version"]], "left_anti")
+        is_newer = rivals["_version"] > newest["_version"]
+        return newest.join(rivals, [*same_key, is_newer], "left_anti")
 
     def _write(self, table: Table, rows: DataFrame, write: int = 0) -> list[Part]:
         """Write a new folder; the result lists it unless it holds no rows."""
         folder = f"{table.name}/{uuid.uuid4().hex}"
         stored = conform(rows.withColumn("_write", F.lit(write)), _stored_columns(table))
-        counter = RowCounter(stored.sortWithinPartitions(table.sort_by) if table.sort_by else stored)
+        if table.sort_by:
+            stored = stored.sortWithinPartitions(table.sort_by)
+        counter = RowCounter(stored)
         counter.rows.write.parquet(f"{self.folder}/{folder}", partitionBy=table.partition_by)
         part = Part(folder, write, counter.total, has_versions="_version" in rows.columns)
         return [part] if part.rows else []

@@ -86,11 +86,14 @@ def retry_sessions(gap: timedelta = timedelta(minutes=30)) -> StreamJob:
                 F.expr(f"count_if({_IS_FAILURE}) AS failures"),
                 F.expr(f"max({ending}) AS ending"),
             )
-            .selectExpr("handle", "started_at", "attempts", "failures", "ending.*", "true AS is_new")
+            .selectExpr(
+                "handle", "started_at", "attempts", "failures", "ending.*", "true AS is_new"
+            )
         )
         stored = transaction.read(SESSIONS).join(batch.select("handle"), "handle", "left_semi")
         spans = stored.selectExpr("*", "false AS is_new").unionByName(arrived)
-        transaction.upsert(SESSIONS, _changed_sessions(spans, gap), delete_when=F.col("is_absorbed"))
+        changes = _changed_sessions(spans, gap)
+        transaction.upsert(SESSIONS, changes, delete_when=F.col("is_absorbed"))
 
     return StreamJob(SESSIONS.area, [INSTAGRAM_RESPONSES], _statuses, merge_into_sessions)
 

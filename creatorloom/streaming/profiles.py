@@ -51,8 +51,9 @@ def user_upserts(data_dir: str, options: LoadOptions = DEFAULTS) -> StreamJob:
     def upsert(transaction: Transaction, users: DataFrame) -> None:
         spark = transaction.spark
         if instagram_load.has_business_account(spark, data_dir):
+            roster = inputs.ROSTER.read(spark, data_dir)
             run = Load(transaction)
-            run.upsert(LIVE_USERS, on_roster(users, inputs.ROSTER.read(spark, data_dir), "instagram"))
+            run.upsert(LIVE_USERS, on_roster(users, roster, "instagram"))
             run.write_quarantine()
 
     return StreamJob(LIVE_USERS.area, [INSTAGRAM_RESPONSES], incoming_users, upsert, create_table)

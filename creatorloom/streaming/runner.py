@@ -40,7 +40,9 @@ class StreamJob:
     apply: Callable[[Transaction, DataFrame], None]
     prepare: Callable[[Transaction], None] | None = None
 
-    def start(self, warehouse: Warehouse, streams: Sequence[DataFrame], **trigger) -> StreamingQuery:
+    def start(
+        self, warehouse: Warehouse, streams: Sequence[DataFrame], **trigger
+    ) -> StreamingQuery:
         """Start or resume the job on one stream per source; ``trigger`` is passed on to Spark."""
         if self.prepare:
             with warehouse.transaction(self.area) as transaction:
@@ -67,7 +69,9 @@ class StreamJob:
         self, warehouse: Warehouse, data_dir: str, interval: str, files_per_batch: int | None = None
     ) -> StreamingQuery:
         """Keep running, and look for new files in the sources' folders at every ``interval``."""
-        streams = [table.stream(warehouse.spark, data_dir, files_per_batch) for table in self.sources]
+        streams = [
+            table.stream(warehouse.spark, data_dir, files_per_batch) for table in self.sources
+        ]
         return self.start(warehouse, streams, processingTime=interval)
 
     def catch_up(self, warehouse: Warehouse, data_dir: str, batches: int = DEFAULT_BATCHES) -> None:

@@ -41,7 +41,7 @@ SEEN_STATS = Table(
 
 
 def pair_with_stats(uploads: DataFrame, stats: DataFrame, within: timedelta) -> DataFrame:
-    """Give each upload the first counts of its video fetched ``within`` a time after it, or zeros."""
+    """Give each upload its video's first counts fetched ``within`` a time after it, or zeros."""
     paired = as_of_join(uploads, stats, "video_id", "fetched_at", FETCH_ORDER, forward=True)
     is_timely = F.col("observation.fetched_at") <= times.shifted("fetched_at", within)
     return paired.withColumn("partner", F.when(is_timely, F.col("observation"))).selectExpr(
@@ -61,9 +61,9 @@ def upload_pairing(
     """
 
     def both_sides(playlists: DataFrame, statistics: DataFrame) -> DataFrame:
-        uploads = youtube.recent_uploads(playlists, options).selectExpr(*_ENTRY, "true is_upload")
-        stats = youtube.video_stats(statistics).selectExpr("*", "false is_upload")
-        return union_all([uploads, stats])
+        uploads = youtube.recent_uploads(playlists, options)
+        stats = youtube.video_stats(statistics).selectExpr("*", "false AS is_upload")
+        return union_all([uploads.selectExpr(*_ENTRY, "true AS is_upload"), stats])
 
     def pair(transaction: Transaction, batch: DataFrame) -> None:
         def with_stored(arrived: DataFrame, table: Table, margin: timedelta) -> DataFrame:

@@ -13,18 +13,18 @@ from creatorloom.sources import inputs
 START = datetime(2025, 3, 3)
 HOT = "hot.daily"
 HANDLES = [
-    *("anavel", "anavel_tv", "anvael", "anavl", "bo.kiru", "cé_lumo", "dor-ek", "жарко", "ivo"),
-    *("mu%_ta", "pelin2", "pelin3", "l" * 100, "m" * 101, "n" * 151),
+    "anavel", "anavel_tv", "anvael", "anavl", "bo.kiru", "cé_lumo", "dor-ek", "жарко", "ivo",
+    "mu%_ta", "pelin2", "pelin3", "l" * 100, "m" * 101, "n" * 151,
 ]
 WORDS = [
-    *("sola", "Vemil", "ブホヘ", "a/b", "x|y", "&", '"q"', "\xa0 ", "\n", "www", "http", "@"),
-    *("https://l.example/@x#y", "awww!", "ht@x1tp://z", "@é/ñ", "@...", "👍🏾", "👨‍👩‍👧"),
-    *("☀️", "©", "#Tag", "#tag#TAG", "a#b#c", "#é", "#e", "#日本", "#_1", "##", "#½", "#🔥"),
+    "sola", "Vemil", "ブホヘ", "a/b", "x|y", "&", '"q"', "\xa0\u2003", "\n", "www", "http", "@",
+    "https://l.example/@x#y", "awww!", "ht@x1tp://z", "@é/ñ", "@...", "👍🏾", "👨\u200d👩\u200d👧",
+    "☀\ufe0f", "©", "#Tag", "#tag#TAG", "a#b#c", "#é", "#e", "#日本", "#_1", "##", "#½", "#🔥",
 ]
 LABELS = [
-    *("2.5M+ followers", "50K followers", "49,999", "50,000", "8.2m", "10 members", "7\xa0K", "5."),
-    *(".5m", "1.2.3k", "Followers. 3k", "none", "", "9300000000b", "1e6", "3b", "2147483647"),
-    *("2147483648", " <b>61</b> <i>k</i> ", "7&#48;k&nbsp;", "9<!-- x -->0k", "<div>80K</div>!"),
+    "2.5M+ followers", "50K followers", "49,999", "50,000", "8.2m", "10 members", "7\xa0K", "5.",
+    ".5m", "1.2.3k", "Followers. 3k", "none", "", "9300000000b", "1e6", "3b", "2147483647",
+    "2147483648", " <b>61</b> <i>k</i> ", "7&#48;k&nbsp;", "9<!-- x -->0k", "<div>80K</div>!",
 ]
 COUNTS = [0, 1, 7, 90, 100, 110, 49_999, 50_000, 55_000, 499_999, 500_000, 10**6, 2**31 - 1, 2**31]
 QUOTED_COUNTS = [*map(str, COUNTS * 3), "", "n/a", "12.5", "-3", "007", str(2**63)]
@@ -55,7 +55,9 @@ class AwkwardData(random.Random):
             fetched_at = START + timedelta(days=self.choice([0, 1, 6, 7, 8, 14]), minutes=minutes)
             row = {
                 "seq": seq,
-                "requested_handle": self.choice([handle, handle, handle.upper(), f"\xa0{handle}\n"]),
+                "requested_handle": self.choice(
+                    [handle, handle, handle.upper(), f"\xa0{handle}\n"]
+                ),
                 "fetched_at": fetched_at,
                 "http_status": self._mostly(200, None, 400, 429, rate=0.15),
             }
@@ -81,7 +83,9 @@ class AwkwardData(random.Random):
 
     def _time(self, now: datetime) -> str:
         limit = timedelta(days=180)
-        ages = [timedelta(), timedelta(days=1), timedelta(days=7), limit, limit + timedelta(seconds=1)]
+        ages = [
+            timedelta(), timedelta(days=1), timedelta(days=7), limit, limit + timedelta(seconds=1)
+        ]
         instant = now - self.choice(ages)
         return self._mostly(
             f"{instant:%FT%T}Z",
@@ -94,36 +98,46 @@ class AwkwardData(random.Random):
         if isinstance(value, list):
             return [self._mostly(self._with_gaps(item), None, rate=0.02) for item in value]
         if isinstance(value, dict):
-            kept = ((key, self._with_gaps(item)) for key, item in value.items() if self.random() > 0.03)
+            kept = (
+                (key, self._with_gaps(item)) for key, item in value.items() if self.random() > 0.03
+            )
             return {key: self._mostly(item, None, rate=0.03) for key, item in kept}
         return value
 
     def _body(self, document: dict) -> dict:
         document = self._with_gaps(document | self._mostly({}, {"new": [[1], [], {"flag": True}]}))
         body = json.dumps(document, ensure_ascii=self.random() < 0.5, indent=self._mostly(None, 1))
-        damaged = [None, "", body[:-1], body[: len(body) // 2], body * 2, f"[{body}]", "<h1>Down</h1>"]
+        damaged = [
+            None, "", body[:-1], body[: len(body) // 2], body * 2, f"[{body}]", "<h1>Down</h1>"
+        ]
         return {"body": self._mostly(body, f" {body}\n", *damaged)}
 
     def _page(self, parts: list[str]) -> dict:
         hidden = ["<!-- {} -->", "<script>s = '{}';</script>"]
         html = "".join(self._mostly("{}", *hidden).replace("{}", part) for part in parts)
-        return {"html": self._mostly(html, None, "", html[: html.rfind(">", 0, len(html) // 2) + 1])}
+        return {
+            "html": self._mostly(html, None, "", html[: html.rfind(">", 0, len(html) // 2) + 1])
+        }
 
     def _anchor(self, href: str, attributes: str = "") -> str:
         forms = ['<a {1} href="{0}">', "<A HREF='{0}' {1}>", '<a data-href="/x" {1} href = "{0}">']
-        return self._mostly(self.choice(forms), "<a name=r>", "<a href>").format(href, attributes) + "</a>"
+        start_tag = self._mostly(self.choice(forms), "<a name=r>", "<a href>")
+        return start_tag.format(href, attributes) + "</a>"
 
     def _search_page(self, _handle: str, _now: datetime) -> dict:
         def block() -> str:
             href = self._mostly(
                 "https://www.instagram.example/{}/",
-                *("https://instagram.example/{}?hl=en&amp;copy=1", "https://instagram.example/p/{}"),
-                *("/url?q=https://www.instagram.example/{}/", "https://instagram.example/ {}#top"),
-                *("https://x.example/{}", "https://max.example/{}", "https://instagram.example/"),
+                "https://instagram.example/{}?hl=en&amp;copy=1",
+                "https://instagram.example/p/{}",
+                "/url?q=https://www.instagram.example/{}/", "https://instagram.example/ {}#top",
+                "https://x.example/{}", "https://max.example/{}", "https://instagram.example/",
                 rate=0.35,
             ).format(self._mostly(self._handle(), self._handle().title()))
             label = self._mostly(f'<div class="byrV5b sm">{self.choice(LABELS)}</div>', "")
-            classes = self._mostly('"MjjYud"', "MjjYud", "'g MjjYud'", '"MjjYud-ad"', '"mjjyud"', rate=0.3)
+            classes = self._mostly(
+                '"MjjYud"', "MjjYud", "'g MjjYud'", '"MjjYud-ad"', '"mjjyud"', rate=0.3
+            )
             end = self._mostly("</div>", "", rate=0.03)
             return f"<div class={classes}><div>{self._anchor(href)}</div>{label}{end}"
 
@@ -135,7 +149,9 @@ class AwkwardData(random.Random):
 
     def _lookup_page(self, handle: str, _now: datetime) -> dict:
         def part() -> str:
-            name = self.choice([handle, handle.upper(), f"the{handle}", self._handle(), f"{handle} ", ""])
+            name = self.choice(
+                [handle, handle.upper(), f"the{handle}", self._handle(), f"{handle} ", ""]
+            )
             tail = self._mostly("", "/videos", "?lang=en", "/@other", rate=0.3)
             span = self.choice(["@{}", "<b>&#64;@{}</b>", " @{}", "@{}<i>x</i>", "<br>@{}", "{}"])
             return self.choice(
@@ -157,12 +173,16 @@ class AwkwardData(random.Random):
 
         def post() -> str:
             owner = self._mostly(handle, handle.upper(), self._handle())
-            path = self._mostly(f"video/{self.randrange(60)}", "photo/1", "video/x", "video/" + "7" * 101)
+            path = self._mostly(
+                f"video/{self.randrange(60)}", "photo/1", "video/x", "video/" + "7" * 101
+            )
             link = self._anchor(f"https://www.tiktok.example/@{owner}/{path}")
             return f'<div data-e2e="user-post-item"><div>{link}</div>{counter("video-views")}</div>'
 
         bio = self._mostly(f"<h2 data-e2e=user-bio> {self._text()}<b>&lt;3</b> </h2>", "")
-        return self._page([counter("followers-count"), counter("likes-count"), bio, *self._some(post, 13)])
+        return self._page(
+            [counter("followers-count"), counter("likes-count"), bio, *self._some(post, 13)]
+        )
 
     def _instagram_response(self, handle: str, now: datetime) -> dict:
         def post() -> dict:
@@ -207,7 +227,9 @@ class AwkwardData(random.Random):
                     "thumbnails": {"high": {"url": "https://cdn.example/c"}},
                 },
                 "statistics": {name: self.choice(QUOTED_COUNTS) for name in counts},
-                "contentDetails": {"relatedPlaylists": {"uploads": "UU" + self._account_id(handle)}},
+                "contentDetails": {
+                    "relatedPlaylists": {"uploads": "UU" + self._account_id(handle)}
+                },
             }
 
         return self._body({"items": [channel() for _ in range(self._mostly(1, 0, 2))]})
@@ -220,7 +242,9 @@ class AwkwardData(random.Random):
             description = self._mostly(self._text(), "é😀  #" * 17_000, rate=0.01)
             return {
                 "snippet": {"title": self._text(), "description": description},
-                "contentDetails": {"videoId": self._video_id(), "videoPublishedAt": self._time(now)},
+                "contentDetails": {
+                    "videoId": self._video_id(), "videoPublishedAt": self._time(now)
+                },
             }
 
         playlist = {"uploads_playlist_id": "UU" + self._account_id(handle)}
@@ -258,10 +282,12 @@ class AwkwardData(random.Random):
     def _roster_row(self, number: int) -> dict:
         def cell() -> str | None:
             name = self.choice([HOT, *HANDLES])
-            odd = [None, None, "", " ", "@", f"@@{name}", f"　{name.upper()} ", f'"{name}",\nx']
+            odd = [None, None, "", " ", "@", f"@@{name}", f"\u3000{name.upper()} ", f'"{name}",\nx']
             return self._mostly(name, *odd, rate=0.45)
 
-        names = {f"{platform}_username": cell() for platform in ("instagram", "youtube", "tiktok", "x")}
+        names = {
+            f"{platform}_username": cell() for platform in ("instagram", "youtube", "tiktok", "x")
+        }
         return names | {"id": number, "youtube_confirmed": self.choice([True, False, None])}
 
     def _stored_user(self, number: int) -> dict:

@@ -5,12 +5,18 @@ from collections import Counter, defaultdict
 from functools import cache
 
 from creatorloom.functions.text import WHITE_SPACE
+from creatorloom.plain_sql import SQL_FILES
 from creatorloom.sources import inputs
 from tests.support import dom
 from tests.support.tables import pick, read_rows, sql_rows
 
 PLATFORMS = ("instagram", "youtube", "tiktok", "x")
-EMOJI = re.compile("[\U0001f000-\U0001faff☀-➿️‍]")
+EMOJI = re.compile("[\U0001f000-\U0001faff\u2600-\u27bf\ufe0f\u200d]")
+
+
+def expected_rows(job: str, data_dir: str) -> list[dict]:
+    """A job's rows by its plain SQL or, if it has none, by its function in this module."""
+    return sql_rows(job, data_dir) if job in SQL_FILES else globals()[job](data_dir)
 
 
 def normalise(name: str | None, platform: str = "") -> str:
@@ -94,7 +100,12 @@ def profile_link_handles(data_dir):
         return profile_handle(bare) if is_on_host else None
 
     return [
-        {"href": href, "handle": rows[0]["handle"], "clean_handle": strict(href), "blocks": len(rows)}
+        {
+            "href": href,
+            "handle": rows[0]["handle"],
+            "clean_handle": strict(href),
+            "blocks": len(rows),
+        }
         for href, rows in grouped(blocks(data_dir), "href").items()
         if href is not None
     ]
@@ -177,7 +188,9 @@ def match_x_handles(data_dir):
     result = []
     for handle, page in lookups(data_dir, "x_profile").items():
         texts = (span.sole_text() or "" for span in (page.find_all("span") if page else []))
-        shown = next((text.strip(WHITE_SPACE).lstrip("@") for text in texts if text[:1] == "@"), None)
+        shown = next(
+            (text.strip(WHITE_SPACE).lstrip("@") for text in texts if text[:1] == "@"), None
+        )
         same = shown if shown is not None and shown.lower() == handle else None
         result.append({"handle": handle, "shown_handle": shown, "x_username": same})
     return result
@@ -218,7 +231,8 @@ def handle_map_changes(data_dir):
         )
         return {link for link in named if all(link)}
 
-    old, new = links(read_rows(data_dir, inputs.ROSTER)), links(discover_and_match_handles(data_dir))
+    old = links(read_rows(data_dir, inputs.ROSTER))
+    new = links(discover_and_match_handles(data_dir))
     return [
         dict(zip(("instagram_handle", "platform", "handle", "change_kind"), (*link, kind)))
         for kind, found in {"added": new - old, "removed": old - new, "kept": old & new}.items()
@@ -300,7 +314,8 @@ def tiktok_post_blocks(data_dir):
             "video_views": counter_count(block.find("strong", mark="video-views")),
         }
         for fetch in fetches(data_dir, inputs.TIKTOK_PAGES)
-        for pos, block in enumerate(dom.parse(fetch["html"]).find_all("div", mark="user-post-item"), 1)
+        for page in [dom.parse(fetch["html"])]
+        for pos, block in enumerate(page.find_all("div", mark="user-post-item"), 1)
         for url in block.links()[:1]
         if pos <= 10 and f"/@{normalise(fetch['requested_handle'])}/video" in url
     ]
@@ -449,9 +464,12 @@ def mention_pagerank(data_dir):
     for _ in range(20):
         received = Counter()
         for edge in edges:
-            received[edge["target"]] += scores[edge["source"]] * edge["posts"] / totals[edge["source"]]
+            share = edge["posts"] / totals[edge["source"]]
+            received[edge["target"]] += scores[edge["source"]] * share
         spread = 0.15 + 0.85 * sum(scores[account] for account in accounts - set(outgoing))
-        scores = {account: spread / len(accounts) + 0.85 * received[account] for account in accounts}
+        scores = {
+            account: spread / len(accounts) + 0.85 * received[account] for account in accounts
+        }
     return [
         {"account": account, "score": score, "mentioned_by": len(incoming.get(account, []))}
         for account, score in scores.items()
@@ -471,7 +489,9 @@ def mention_hops(data_dir):
         for hops, origin, account in arrivals:
             if account not in nearest:
                 nearest[account] = {"hops": hops, "nearest_origin": origin}
-                frontier += [(hops + 1, origin, edge["target"]) for edge in outgoing.get(account, [])]
+                frontier += [
+                    (hops + 1, origin, edge["target"]) for edge in outgoing.get(account, [])
+                ]
     unreached = {"hops": None, "nearest_origin": None}
     return [{"account": account} | nearest.get(account, unreached) for account in followers]
 
@@ -494,7 +514,9 @@ def page_element_coverage(data_dir):
         for day, flags in found.items():
             counts = {"pages": len(flags), "pages_with_element": sum(flags)}
             share = {"share": sum(flags) / len(flags)}
-            result.append({"source": table.name, "fetch_day": day, "element": name} | counts | share)
+            result.append(
+                {"source": table.name, "fetch_day": day, "element": name} | counts | share
+            )
     return result
 
 

@@ -16,7 +16,9 @@ def test_keyword_reach_is_within_five_percent_at_every_grain(spark, large_sample
     for block in brute_force.blocks(large_sample_dir):
         day, keyword = block["fetched_at"].date(), block["keyword"]
         week = str(day - timedelta(days=day.weekday()))
-        cells = [("keyword_week", keyword, week), ("keyword", keyword, "all"), ("week", "all", week)]
+        cells = [
+            ("keyword_week", keyword, week), ("keyword", keyword, "all"), ("week", "all", week)
+        ]
         for cell in [*cells, ("all", "all", "all")] if block["handle"] else []:
             handles[cell].append(block["handle"].lower())
     rows = keywords.approx_keyword_reach(spark, large_sample_dir).collect()
@@ -33,7 +35,9 @@ def test_like_quantiles_are_within_half_a_percent_in_rank(spark, large_sample_di
         if post["posted_at"] and post["like_count"] is not None:
             likes[post["posted_at"].date().replace(day=1)].append(post["like_count"])
     rows = engagement.approx_like_quantiles(spark, large_sample_dir).collect()
-    assert sorted(row[:2] for row in rows) == [(m, pct) for m in sorted(likes) for pct in (50, 90, 99)]
+    assert sorted(row[:2] for row in rows) == [
+        (m, pct) for m in sorted(likes) for pct in (50, 90, 99)
+    ]
     for month, pct, posts, estimate in rows:
         values = sorted(likes[month])
         places = range(bisect_left(values, estimate) + 1, bisect_right(values, estimate) + 1)
@@ -45,7 +49,9 @@ def test_frequent_hashtags_stand_out_of_a_tail_that_overflows_the_sketches(spark
     uses = 400_000
     tag = """CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 198 = 1 THEN 'above'
         WHEN id % 255 = 2 THEN 'below' ELSE string(id) END"""
-    posts = spark.range(uses).selectExpr(f"'#' || {tag} post_caption", "'1' user_id", "NULL posted_at")
+    posts = spark.range(uses).selectExpr(
+        f"'#' || {tag} post_caption", "'1' user_id", "NULL posted_at"
+    )
     found = {row.hashtag: row for row in hashtags.frequent_hashtags(posts).collect()}
     assert set(found) == {"hot", "above"}
     for hashtag, period in {"hot": 3, "above": 198}.items():

@@ -66,7 +66,7 @@ def test_normalised_trims_all_unicode_white_space(spark):
 
 
 def test_emoji_go_with_their_modifiers(spark):
-    cases = {"a👍🏾b": "ab", "👨‍👩‍👧": "", "🇳🇬☀️": "", "© 日本": "© 日本", None: None}
+    cases = {"a👍🏾b": "ab", "👨\u200d👩\u200d👧": "", "🇳🇬☀\ufe0f": "", "© 日本": "© 日本", None: None}
     check(spark, lambda value: text.delete(value, text.EMOJI), cases)
 
 
@@ -126,15 +126,17 @@ def test_instagram_handles(spark):
 
 
 def test_x_handle_must_end_the_link(spark):
-    unnamed = ["https://x.example/a/", "https://x.example/a?b", "https://x.example/a\n", "xyexample/a"]
+    unnamed = [
+        "https://x.example/a/", "https://x.example/a?b", "https://x.example/a\n", "xyexample/a"
+    ]
     cases = {"https://max.example/A.b_1": "A.b_1"} | dict.fromkeys(unnamed)
     check(spark, lambda href: links.x_handle(href, "x.example"), cases)
 
 
 NOT_ONE_OBJECT = [
-    *('{"a":1} x', '{"a":1}}', '{"a":1}]}', '{"a":1},{"a":2}', '{"a":1}{"a":2}', '[{"a":1}]'),
-    *('{"a":1,"b":"cut', '{"a":1,}', "{'a':1}", '{"a":NaN}', '{"b":tru,"a":1}', '{"b":"\n"}'),
-    *("null", "5", "", "<h1>Down</h1>", None),
+    '{"a":1} x', '{"a":1}}', '{"a":1}]}', '{"a":1},{"a":2}', '{"a":1}{"a":2}', '[{"a":1}]',
+    '{"a":1,"b":"cut', '{"a":1,}', "{'a':1}", '{"a":NaN}', '{"b":tru,"a":1}', '{"b":"\n"}',
+    "null", "5", "", "<h1>Down</h1>", None,
 ]
 
 

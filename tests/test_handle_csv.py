@@ -8,7 +8,9 @@ def imported(spark, path) -> dict[str, int]:
 
 
 def test_first_fields_are_trimmed_and_blank_lines_skipped(spark, tmp_path):
-    lines = ["@Ana,1,more", "", "\xa0bo ", ",2", '"a,b",3', '"say ""hi""\nthere",4', "#tag", "c\\d,5"]
+    lines = [
+        "@Ana,1,more", "", "\xa0bo ", ",2", '"a,b",3', '"say ""hi""\nthere",4', "#tag", "c\\d,5"
+    ]
     (tmp_path / "unix.csv").write_bytes("\n".join(lines).encode())
     (tmp_path / "windows.csv").write_bytes('bo,6\r\n\r\n"x\r\ny",7\r\n"",8\r\n'.encode())
     once = ["@Ana", "a,b", 'say "hi"\nthere', "#tag", "c\\d", "x\r\ny"]

@@ -67,7 +67,8 @@ def test_comments_scripts_and_attribute_values_hold_no_elements(spark):
 
 def test_links(spark):
     cases = {
-        """<a name=r><A HREF=a><a data-href="x" href = ' b '><a href><abbr href=c>""": ["a", " b ", ""],
+        """<a name=r><A HREF=a><a data-href="x" href = ' b '>""": ["a", " b "],
+        "<a href><abbr href=c>": [""],
         '<a href="?a=1&amp;b=2&copy=3&amp;amp;&#x40;">': ["?a=1&b=2&copy=3&amp;@"],
         """<a href="it's"><a href='say "x"'><a href=a"b>""": ["it's", 'say "x"', 'a"b'],
     }
@@ -106,9 +107,24 @@ def test_very_long_pages_are_read_to_the_end(spark):
 
 def test_random_tag_soup_reads_like_the_standard_parser(spark):
     tokens = [
-        *("<div>", "</div>", "</div>", "<div class=box>", "<DIV id=a class='b box'>", "<br>", "<b>"),
-        *("</b>", "<a href='/a?b&amp;c'>", '<a title="x>y" href=z>', "<a>", "</a>", "<!--<div>-->"),
-        *("<script>'</div>'</script>", "text", " ", "&amp;", "&#233;", "1 < 2", "é😀", "'", '"', ">"),
+        "<div>",
+        "</div>",
+        "</div>",
+        "<div class=box>",
+        "<DIV id=a class='b box'>",
+        "<br>",
+        "<b>",
+        "</b>", "<a href='/a?b&amp;c'>", '<a title="x>y" href=z>', "<a>", "</a>", "<!--<div>-->",
+        "<script>'</div>'</script>",
+        "text",
+        " ",
+        "&amp;",
+        "&#233;",
+        "1 < 2",
+        "é😀",
+        "'",
+        '"',
+        ">",
     ]
     chance = random.Random(2)
     pages = ["".join(chance.choices(tokens, k=chance.randrange(40))) for _ in range(1_500)]

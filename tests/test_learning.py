@@ -45,7 +45,9 @@ def test_channel_match_scores_all_rows_without_usable_labels(spark, awkward_dir,
     data_dir = altered(awkward_dir, tmp_path, inputs.ROSTER, lambda _: {"youtube_confirmed": label})
     rows = channel_match.learned_youtube_match(spark, data_dir).collect()
     roster = read_rows(data_dir, inputs.ROSTER)
-    named = [row for row in roster if None not in (row["instagram_username"], row["youtube_username"])]
+    named = [
+        row for row in roster if None not in (row["instagram_username"], row["youtube_username"])
+    ]
     assert len(rows) == len(named)
     assert all(0 <= row.score <= 1 for row in rows)
 
@@ -53,7 +55,9 @@ def test_channel_match_scores_all_rows_without_usable_labels(spark, awkward_dir,
 def test_post_likes_beat_the_best_constant(spark, large_sample_dir):
     rows = post_likes.learned_post_likes(spark, large_sample_dir).collect()
     assert all(math.isfinite(row.predicted_likes) and row.predicted_likes >= 0 for row in rows)
-    tested = [(row.like_count, row.predicted_likes) for row in rows if row.held_out and row.like_count]
+    tested = [
+        (row.like_count, row.predicted_likes) for row in rows if row.held_out and row.like_count
+    ]
     actual, predicted = np.log1p(tested).T
     assert np.sqrt(np.mean((predicted - actual) ** 2)) <= 0.6 * actual.std()
 
@@ -75,7 +79,9 @@ def test_post_likes_ignore_held_out_counts(spark, sample_dir, tmp_path):
 
 def test_niches_are_right_for_most_held_out_users(spark, large_sample_dir):
     rows = niches.learned_creator_keyword(spark, large_sample_dir).collect()
-    lowered = (row | {"handle": row["handle"].lower()} for row in brute_force.sightings(large_sample_dir))
+    lowered = (
+        row | {"handle": row["handle"].lower()} for row in brute_force.sightings(large_sample_dir)
+    )
     sightings = brute_force.grouped(lowered, "handle")
     users = {user["user_id"]: user for user in read_rows(large_sample_dir, inputs.STORED_USERS)}
     assert sorted(row.user_id for row in rows) == sorted(users)
@@ -101,7 +107,9 @@ def test_a_niche_depends_on_the_bio_alone(spark):
 
 @pytest.mark.parametrize("data", ["sample_dir", "large_sample_dir"])
 def test_segments_are_tight_and_new_creators_get_the_nearest(spark, request, tmp_path, data):
-    assigned = segments.learned_creator_segments(spark, request.getfixturevalue(data), str(tmp_path))
+    assigned = segments.learned_creator_segments(
+        spark, request.getfixturevalue(data), str(tmp_path)
+    )
     rows = assigned.collect()
     points, labels = np.array([row[1:4] for row in rows]), np.array([row.segment for row in rows])
     points = (points - points.mean(axis=0)) / points.std(axis=0)

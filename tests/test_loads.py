@@ -73,7 +73,9 @@ def test_nothing_is_loaded_without_a_linked_business_account(spark, awkward_tabl
 
 
 def test_instagram_load_reports_skipped_responses(spark, awkward_dir):
-    report = instagram_load.load(Warehouse(spark), awkward_dir, inputs.ROSTER.read(spark, awkward_dir))
+    report = instagram_load.load(
+        Warehouse(spark), awkward_dir, inputs.ROSTER.read(spark, awkward_dir)
+    )
     accounts = sql_rows("roster_handles", awkward_dir)
     wanted = {row["handle"] for row in accounts if row["platform"] == "instagram"}
     responses = sql_rows("instagram_response_status", awkward_dir)
@@ -137,7 +139,9 @@ def test_refresh_survives_one_platform_failing_and_resumes_with_it(
     assert {warehouse.snapshot(table.area).number for table in tables.CORE_TABLES} == {1}
 
 
-def test_change_feed_loses_nothing_in_a_stop_and_repeats_nothing_after(spark, awkward_dir, tmp_path):
+def test_change_feed_loses_nothing_in_a_stop_and_repeats_nothing_after(
+    spark, awkward_dir, tmp_path
+):
     def run():
         return rows_of(feeds.post_upsert_change_feed(spark, awkward_dir, str(tmp_path)))
 

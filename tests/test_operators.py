@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from creatorloom.operators import graph
 from creatorloom.operators.joins import all_combinations, skew_safe_join
-from creatorloom.operators.ordered import OrderedGroups, as_of_join, exact_medians, with_rank
+from creatorloom.operators.ordered import (
+    OrderedGroups,
+    as_of_join,
+    clamped_near_median,
+    exact_medians,
+    with_rank,
+)
 from creatorloom.operators.rows import conform, earliest_per_key, latest_per_key
 from creatorloom.operators.similarity import similar_names
 from tests.support.brute_force import grouped
@@ -22,7 +28,12 @@ from tests.support.tables import assert_same_rows, final_plan, rows_of
 def readings(spread_spark):
     chance = random.Random(3)
     rows = [
-        (chance.choice("aaaaaabcdefg"), time, chance.randrange(9), chance.choice([None] * 40 + [time]))
+        (
+            chance.choice("aaaaaabcdefg"),
+            time,
+            chance.randrange(9),
+            chance.choice([None] * 40 + [time]),
+        )
         for time in range(150)
     ]
     return spread_spark.createDataFrame(rows, "key string, time int, value bigint, rare int")
@@ -79,6 +90,17 @@ def test_exact_medians(readings, column):
     assert_same_rows(rows_of(exact_medians(readings, ["key"], column, "median")), expected)
 
 
+def test_clamping_leaves_few_values_and_the_same_medians(spread_spark):
+    rows = spread_spark.range(30_001).selectExpr(
+        "CASE WHEN id < 6 THEN 'few' WHEN id < 1006 THEN 'even' ELSE 'odd' END AS key",
+        "double(hash(id)) AS value",
+    )
+    clamped = clamped_near_median(rows, ["key"], "value")
+    assert clamped.distinct().count() < 500
+    expected = rows.groupBy("key").agg(F.median("value").alias("median"))
+    assert_same_rows(rows_of(exact_medians(clamped, ["key"], "value", "median")), rows_of(expected))
+
+
 def test_equal_values_share_a_rank_and_leave_a_gap(readings):
     rows = rows_of(with_rank(readings, "value", "rank"))
     assert len(rows) == readings.count()

@@ -7,7 +7,7 @@ import pytest
 from creatorloom.catalog import JOBS
 from creatorloom.plain_sql import SQL_FILES
 from tests.support import brute_force
-from tests.support.tables import assert_same_rows, rows_of, sql_rows
+from tests.support.tables import assert_same_rows, rows_of
 
 EXACT_JOBS = [name for name in JOBS if name in SQL_FILES or hasattr(brute_force, name)]
 OPEN_JOBS = [name for name in JOBS if name not in EXACT_JOBS]
@@ -40,7 +40,7 @@ def outcomes(request):
 @pytest.mark.parametrize("data", SESSIONS)
 def test_job_returns_the_defined_rows(request, outcomes, job, data):
     data_dir = request.getfixturevalue(data)
-    expected = sql_rows(job, data_dir) if job in SQL_FILES else getattr(brute_force, job)(data_dir)
+    expected = brute_force.expected_rows(job, data_dir)
     assert expected or data == "empty_dir"
     assert_same_rows(outcomes[job, data].result(), expected)
 

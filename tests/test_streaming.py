@@ -6,7 +6,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from creatorloom.catalog import JOBS
-from creatorloom.plain_sql import SQL_FILES
 from creatorloom.sources import inputs
 from creatorloom.sources.warehouse import Warehouse
 from creatorloom.streaming import health
@@ -20,7 +19,9 @@ STREAMED_TABLES = {
     "stream_follower_jumps": [inputs.INSTAGRAM_RESPONSES],
     "stream_fetch_health_hourly": [inputs.INSTAGRAM_RESPONSES],
     "stream_retry_sessions": [inputs.INSTAGRAM_RESPONSES],
-    "stream_youtube_stats_join": [inputs.YOUTUBE_PLAYLIST_RESPONSES, inputs.YOUTUBE_STATS_RESPONSES],
+    "stream_youtube_stats_join": [
+        inputs.YOUTUBE_PLAYLIST_RESPONSES, inputs.YOUTUBE_STATS_RESPONSES
+    ],
 }
 
 
@@ -45,11 +46,13 @@ def test_stream_recovers_from_a_replayed_batch_and_takes_late_rows(
 
     for table, rows in newest_first.items():
         land(data_dir, table, rows[1::2] + rows[len(rows) // 4 :])
-    expected = sql_rows(job, awkward_dir) if job in SQL_FILES else getattr(brute_force, job)(awkward_dir)
+    expected = brute_force.expected_rows(job, awkward_dir)
     assert_same_rows(rows_of(JOBS[job](spark, str(data_dir), warehouse_dir)), expected)
 
 
-def test_an_archived_table_is_streamed_in_several_batches_and_only_once(spark, awkward_dir, tmp_path):
+def test_an_archived_table_is_streamed_in_several_batches_and_only_once(
+    spark, awkward_dir, tmp_path
+):
     with stop_at_commit(3), pytest.raises(StreamingQueryException):
         health.stream_retry_sessions(spark, awkward_dir, str(tmp_path), batches=4)
     sessions = health.stream_retry_sessions(spark, awkward_dir, str(tmp_path), batches=4)

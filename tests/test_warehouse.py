@@ -7,14 +7,18 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from creatorloom.session import checkpoint_root
+from creatorloom.operators.staging import staged, staging_scope
+from creatorloom.session import JobPool, checkpoint_root
 from creatorloom.sources import warehouse as warehouse_module
+from creatorloom.sources.files import Location
 from creatorloom.sources.tables import Table
 from creatorloom.sources.warehouse import Warehouse
 
 NOTES = Table("area", "notes", "id int, note string", key=("id",))
 TAGS = Table("area", "tags", "id int, note string", key=("id",))
-VERSIONED = Table("area", "versioned", NOTES.schema, key=("id",), versioned_by=("fetched_at", "seq"))
+VERSIONED = Table(
+    "area", "versioned", NOTES.schema, key=("id",), versioned_by=("fetched_at", "seq")
+)
 
 
 @pytest.fixture
@@ -91,7 +95,10 @@ def test_many_upserts_are_merged_without_changing_the_rows(warehouse, monkeypatc
     monkeypatch.setattr(warehouse_module, "MAX_FOLDERS", 2)
     chance, expected = random.Random(7), {}
     for step, size in enumerate([40, 4, 4, 4, 30, 4]):
-        batch = {key: chance.choice([f"v{step}"] * 2 + ["gone"]) for key in chance.sample(range(40), size)}
+        batch = {
+            key: chance.choice([f"v{step}"] * 2 + ["gone"])
+            for key in chance.sample(range(40), size)
+        }
         upsert(warehouse, batch)
         expected = {key: note for key, note in (expected | batch).items() if note != "gone"}
         assert content(warehouse) == expected
@@ -111,6 +118,15 @@ def test_scratch_data_goes_to_the_configured_folder(spark):
     assert Warehouse(spark).root.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_staging_scope_removes_its_own_tables_and_no_others(spark):
+    kept = staged(spark.range(3))
+    with staging_scope(), JobPool(spark) as pool:
+        scoped = pool.submit(staged, spark.range(5)).result()
+        assert scoped.count() == 5
+    assert not any(Location(spark, file).exists() for file in scoped.inputFiles())
+    assert kept.count() == 3
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
