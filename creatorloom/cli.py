@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -127,6 +128,7 @@ def _settings_for(function: Callable, arguments: argparse.Namespace) -> dict:
         posts_per_response=arguments.posts_per_response,
         tweets_per_response=arguments.tweets_per_response,
         keep_profiles_without_posts=arguments.keep_profiles_without_posts,
+        fetched_since=arguments.fetched_since,
         hosts=hosts,
     )
     available = vars(options) | {
@@ -141,6 +143,12 @@ def _settings_for(function: Callable, arguments: argparse.Namespace) -> dict:
     return {name: value for name, value in available.items() if name in wanted}
 
 
+def _instant(written: str) -> datetime:
+    """An ISO date or time; without a zone it is UTC."""
+    moment = datetime.fromisoformat(written)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 def _parser() -> argparse.ArgumentParser:
     rules = argparse.ArgumentParser(add_help=False)
     rules.add_argument("--data", required=True, help="folder of the input tables")
@@ -151,6 +159,7 @@ def _parser() -> argparse.ArgumentParser:
     rules.add_argument("--posts-per-response", type=int, default=settings.POSTS_PER_RESPONSE)
     rules.add_argument("--tweets-per-response", type=int, default=settings.TWEETS_PER_RESPONSE)
     rules.add_argument("--keep-profiles-without-posts", action="store_true")
+    rules.add_argument("--fetched-since", type=_instant, help="loads skip older fetches")
     for host in fields(settings.Hosts):
         rules.add_argument(f"--{host.name}-host", default=host.default)
 

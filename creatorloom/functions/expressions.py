@@ -22,6 +22,11 @@ def apply_sql(sql_lambda: str, argument: ColumnOrName) -> Column:
     return F.get(F.call_function("transform", F.array(argument), F.expr(sql_lambda)), 0)
 
 
+def let_sql(name: str, value: str, body: str) -> str:
+    """SQL that evaluates ``value`` once, and then ``body``, in which it is called ``name``."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def computed_once(value: Column) -> Column:
     """Select a costly value so that it is computed once per row.
 

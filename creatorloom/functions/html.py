@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from creatorloom.functions import text
-from creatorloom.functions.expressions import ColumnOrName, apply_sql
+from creatorloom.functions.expressions import ColumnOrName, apply_sql, let_sql
 
 # Patterns spell the single quote \x27, so that they can stand inside SQL string literals.
 _NAME_END = r"(?=[\s/>])"
@@ -59,7 +59,7 @@ class Selector:
         if self.css_class:
             tests["class"] = _listing(self.css_class)
         conditions = (rf"(?={_up_to(name)}\s*+=\s*+(?:{test}))" for name, test in tests.items())
-        return f"(?i:{self.tag}){_NAME_END}{''.join(conditions)}"
+        return _named(self.tag) + "".join(conditions)
 
 
 ANCHOR = Selector("a")
@@ -71,35 +71,23 @@ def markup(page: ColumnOrName) -> Column:
 
 
 def select(fragment: ColumnOrName, selector: Selector, limit: int | None = None) -> Column:
-    """The contents of the selected elements, as an array of fragments in document order.
-
-    The fragment is split at each start and end tag of the selector's name. An element covers one
-    piece, plus two for every start tag met before its end. One left open ends with the fragment.
-    Its own start tag stays in its content, but without the ``<``, so that nothing selects it.
-    """
-    pieces = F.split(fragment, rf"\x00<(?=/?(?i:{selector.tag}){_NAME_END})")
-    selected = f"filter(starts, i -> pieces[i] RLIKE r'^{selector.pattern}')"
-    if limit is not None:
-        selected = f"slice({selected}, 1, {limit})"
-    return apply_sql(
-        f"""pieces -> transform(
-            array(filter(
-                transform(pieces, (piece, i) -> i), i -> i > 0 AND NOT startswith(pieces[i], '/'))),
-            starts -> transform({selected}, i -> chr(0) || concat_ws(
-                chr(0) || '<',
-                slice(pieces, i + 1,
-                    aggregate(starts, 1, (n, j) -> IF(j > i AND j <= i + n, n + 2, n))))))[0]""",
-        pieces,
-    )
+    """The contents of the selected elements, as an array of fragments in document order."""
+    return apply_sql(f"fragment -> {_contents('fragment', selector, limit)}", fragment)
 
 
 def select_first(fragment: ColumnOrName, selector: Selector) -> Column:
     """The content of the first selected element, or null."""
-    # Unless the element has its like inside, it is cut out first and little is left to split.
-    name = f"(?i:{selector.tag}){_NAME_END}"
-    flat_content = rf"(?:[^\x00]++|\x00(?!</?{name}))*+(?=\x00</)"
-    element = F.regexp_extract(fragment, rf"(?s)\x00<{selector.pattern}(?:{flat_content}|.*)", 0)
-    return F.get(select(element, selector, limit=1), 0)
+    # One pattern finds the end of an element, unless the element has its like inside.
+    flat_content = rf"{_until_tag(selector.tag)}(?=\x00</)"
+    found = F.regexp_extract(fragment, rf"(?s)\x00<({selector.pattern}(?:{flat_content}|.*))", 1)
+    nested = _contents("chr(0) || '<' || found", selector, limit=1)
+    return apply_sql(
+        rf"""found -> CASE
+            WHEN found RLIKE r'\x00<{_named(selector.tag)}' THEN get({nested}, 0)
+            WHEN found != '' THEN chr(0) || found
+        END""",
+        found,
+    )
 
 
 def has(fragment: ColumnOrName, selector: Selector) -> Column:
@@ -119,7 +107,8 @@ def first_link(fragment: ColumnOrName) -> Column:
 
 def inner_text(fragment: ColumnOrName, trim_pieces: bool = False) -> Column:
     """All text of a fragment, decoded; optionally with each piece between tags trimmed."""
-    pieces = _decode_each(F.split(fragment, rf"\x00{_TO_TAG_END}"), _TEXT_ENTITY)
+    between_tags = rf"\G(?:\x00{_TO_TAG_END})*+([^\x00]++)"
+    pieces = _decode_each(F.regexp_extract_all(fragment, F.lit(between_tags), 1), _TEXT_ENTITY)
     return F.array_join(F.transform(pieces, text.trimmed) if trim_pieces else pieces, "")
 
 
@@ -128,8 +117,8 @@ def sole_texts(fragment: ColumnOrName, tag: str) -> Column:
 
     The piece may be wrapped in further elements, as in ``<span><b>text</b></span>``.
     """
-    name = f"(?i:{tag}){_NAME_END}"
-    wrapper_starts = rf"(?:\x00<(?!(?i:{_VOID_ELEMENTS}){_NAME_END})\p{{Alpha}}{_TO_TAG_END})*+"
+    name = _named(tag)
+    wrapper_starts = rf"(?:\x00<(?!{_named(_VOID_ELEMENTS)})\p{{Alpha}}{_TO_TAG_END})*+"
     wrapper_ends = rf"(?:\x00</(?!{name}){_TO_TAG_END})*+"
     pattern = (
         rf"\x00<{name}{_TO_TAG_END}{wrapper_starts}([^\x00]++){wrapper_ends}(?:\x00</{name}|\z)"
@@ -137,6 +126,27 @@ def sole_texts(fragment: ColumnOrName, tag: str) -> Column:
     return _decode_each(F.regexp_extract_all(fragment, F.lit(pattern), 1), _TEXT_ENTITY)
 
 
+def _contents(fragment: str, selector: Selector, limit: int | None) -> str:
+    """SQL for the contents of the selected elements.
+
+    The fragment is cut into pieces that each begin at a start or end tag of the selector's name.
+    An element covers one piece, plus two for every start tag met before its end; one left open
+    ends with the fragment. Its own start tag stays, but without the ``<``, so nothing selects it.
+    """
+    piece = rf"\x00<(/?{_named(selector.tag)}{_until_tag(selector.tag)})"
+    starts = "filter(transform(pieces, (piece, i) -> i), i -> NOT startswith(pieces[i], '/'))"
+    selected = f"filter(starts, i -> pieces[i] RLIKE r'^{selector.pattern}')"
+    if limit is not None:
+        selected = f"slice({selected}, 1, {limit})"
+    extent = "aggregate(starts, 1, (n, j) -> IF(j > i AND j <= i + n, n + 2, n))"
+    content = f"chr(0) || concat_ws(chr(0) || '<', slice(pieces, i + 1, {extent}))"
+    return let_sql(
+        "pieces",
+        f"regexp_extract_all({fragment}, r'{piece}', 1)",
+        let_sql("starts", starts, f"transform({selected}, i -> {content})"),
+    )
+
+
 def _decode_each(texts: Column, entity: str) -> Column:
     """Replace the entities in each string of an array by their characters."""
     code_point = r"""CASE
@@ -158,15 +168,22 @@ def _decode_each(texts: Column, entity: str) -> Column:
         array_join(
             transform(
                 regexp_extract_all(written, r'(?s){entity}|.[^&]*+', 0),
-                part -> IF(
-                    startswith(part, '&'),
-                    transform(array({code_point}), code -> {character})[0],
-                    part)),
+                part -> IF(startswith(part, '&'), {let_sql("code", code_point, character)}, part)),
             ''),
         written)"""
     return F.call_function("transform", texts, F.expr(decode))
 
 
+def _named(tag: str) -> str:
+    """Matches a whole tag name, in any case."""
+    return f"(?i:{tag}){_NAME_END}"
+
+
+def _until_tag(tag: str) -> str:
+    """Matches everything up to the next start or end tag of this name."""
+    return rf"(?:[^\x00]++|\x00(?!</?{_named(tag)}))*+"
+
+
 def _up_to(attribute: str) -> str:
     """Matches a tag's attributes up to and including the name ``attribute``."""
     wanted = rf"[\s/]*+(?i:{attribute})(?=[\s/>=])"

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from creatorloom.functions.expressions import ColumnOrName, apply_sql
+from creatorloom.functions.expressions import ColumnOrName, apply_sql, let_sql
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
@@ -21,16 +21,13 @@ def json_object(body: ColumnOrName, fields: str) -> Column:
     """
     envelope = F.concat(F.lit('{"bodies":['), body, F.lit('],"closed":true}'))
     schema = f"bodies array<struct<{fields}>>, closed boolean, _corrupt_record string"
-    return apply_sql(
-        f"""envelope -> transform(
-            array(from_json(envelope, '{schema}', {_STRICT})),
-            parsed -> CASE
-                WHEN parsed.closed AND size(parsed.bodies) = 1
-                    AND (parsed._corrupt_record IS NULL OR try_parse_json(envelope) IS NOT NULL)
-                THEN get(parsed.bodies, 0)
-            END)[0]""",
-        envelope,
-    )
+    whole_object = """CASE
+        WHEN parsed.closed AND size(parsed.bodies) = 1
+            AND (parsed._corrupt_record IS NULL OR try_parse_json(envelope) IS NOT NULL)
+        THEN get(parsed.bodies, 0)
+    END"""
+    parsed = f"from_json(envelope, '{schema}', {_STRICT})"
+    return apply_sql(f"envelope -> {let_sql('parsed', parsed, whole_object)}", envelope)
 
 
 def leaf_paths(body: ColumnOrName) -> Column:

@@ -78,7 +78,7 @@ def mention_hops(
     )
 
 
-def mention_communities(spark: SparkSession, data_dir: str, sweeps: int = 9) -> DataFrame:
+def mention_communities(spark: SparkSession, data_dir: str, sweeps: int = 8) -> DataFrame:
     """Circles of accounts that mostly mention one another, each named after its first member."""
     members = graph.modularity_communities(edges(read_mentions(spark, data_dir)), sweeps)
     circles = members.groupBy("label").agg(

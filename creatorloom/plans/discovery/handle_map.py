@@ -9,7 +9,7 @@ from creatorloom.functions import text
 from creatorloom.operators import quality
 from creatorloom.operators.joins import skew_safe_join
 from creatorloom.operators.rows import earliest_per_key, union_all
-from creatorloom.operators.staging import staged
+from creatorloom.operators.staging import staged, staging_scope
 from creatorloom.plans.discovery import matching, roster, search
 from creatorloom.session import JobPool
 from creatorloom.settings import HOSTS, MIN_FOLLOWERS, Hosts
@@ -27,6 +27,7 @@ def with_matches(creators: DataFrame, matches: DataFrame) -> DataFrame:
     return quality.with_broken_rule(matched, HANDLE_MAP)
 
 
+@staging_scope()
 def rebuild(
     warehouse: Warehouse, data_dir: str, min_followers: int = MIN_FOLLOWERS, hosts: Hosts = HOSTS
 ) -> dict[str, int]:

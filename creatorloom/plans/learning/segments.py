@@ -1,5 +1,7 @@
 """Segments of creators with a similar audience, typical likes and posting volume."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,9 @@ from creatorloom.sources.warehouse import Warehouse
 AREA = "segment_model"
 FEATURES = ("log_followers", "log_likes", "log_posts")
 
+# Equal values can show a spread this small, from floating-point error alone.
+_NEGLIGIBLE_SPREAD = 1e-12
+
 
 def creator_features(users: DataFrame, posts: DataFrame) -> DataFrame:
     """The ``FEATURES`` of each user who has followers and a post with a like count."""
@@ -27,20 +32,30 @@ def creator_features(users: DataFrame, posts: DataFrame) -> DataFrame:
 
 
 def train(warehouse: Warehouse, creators: DataFrame, segments: int = 5, seed: int = 1) -> None:
-    """Save each feature's mean and spread, and the k-means centres of the scaled features."""
-    moments = creators.selectExpr(
-        *(f"array(avg({name}), stddev_pop({name})) AS {name}" for name in FEATURES)
+    """Save the mean and spread of each feature that varies, and the k-means centres.
+
+    If no feature varies there is nothing to fit, and all creators will share one segment.
+    """
+    moments = creators.select(
+        *(F.array(F.avg(name), F.stddev_pop(name)).alias(name) for name in FEATURES)
     )
-    scaling = moments.first().asDict()
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.02).fit(_scaled(creators, scaling))
+    scaling = {
+        name: (mean, spread)
+        for name, (mean, spread) in moments.first().asDict().items()
+        if spread is not None and spread > _NEGLIGIBLE_SPREAD
+    }
     with warehouse.transaction(AREA) as transaction:
-        transaction.marks["scaling"] = scaling
-        save_model(transaction, model)
+        transaction.marks.update(scaling=scaling, model=None)
+        if scaling:
+            k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=0.02)
+            save_model(transaction, k_means.fit(_scaled(creators, scaling)))
 
 
 def with_segments(warehouse: Warehouse, creators: DataFrame) -> DataFrame:
     """Add to rows of ``creator_features`` the ``segment``, from 1, of the nearest saved centre."""
     saved = warehouse.snapshot(AREA)
+    if not saved.marks["model"]:
+        return creators.withColumn("segment", F.lit(1))
     assigned = load_model(saved, KMeansModel).transform(_scaled(creators, saved.marks["scaling"]))
     return assigned.selectExpr(*creators.columns, "prediction + 1 AS segment")
 
@@ -51,16 +66,11 @@ def learned_creator_segments(
     """Fit and save the segments, and assign every stored creator to one."""
     users, posts = STORED_USERS.read(spark, data_dir), STORED_POSTS.read(spark, data_dir)
     creators = staged(creator_features(users, posts))
-    if creators.isEmpty():
-        return creators.withColumn("segment", F.lit(1))
     warehouse = Warehouse(spark, warehouse_dir)
     train(warehouse, creators, segments)
     return with_segments(warehouse, creators)
 
 
-def _scaled(creators: DataFrame, scaling: dict[str, list[float]]) -> DataFrame:
-    scaled = []
-    for name in FEATURES:
-        mean, spread = scaling[name]
-        scaled.append((F.col(name) - mean) / spread if spread > 1e-12 else F.lit(0.0))
+def _scaled(creators: DataFrame, scaling: dict[str, Sequence[float]]) -> DataFrame:
+    scaled = ((F.col(name) - mean) / spread for name, (mean, spread) in sorted(scaling.items()))
     return creators.withColumn("features", feature_vector(scaled))

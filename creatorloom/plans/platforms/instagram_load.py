@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creatorloom.functions import times
-from creatorloom.operators.staging import staged
+from creatorloom.operators.staging import staged, staging_scope
 from creatorloom.plans.discovery.roster import on_roster
 from creatorloom.plans.platforms import instagram
 from creatorloom.plans.platforms.loading import DEFAULTS, Load, LoadOptions, loading
@@ -61,7 +61,7 @@ def load(
     with loading(warehouse, AREA) as run, JobPool(spark) as pool:
         create_tables(run.transaction, data_dir)
         if has_business_account(spark, data_dir):
-            responses = inputs.INSTAGRAM_RESPONSES.read(spark, data_dir)
+            responses = options.in_period(inputs.INSTAGRAM_RESPONSES.read(spark, data_dir))
             flat = staged(_flat_roster_rows(responses, roster, options))
             counting = pool.submit(_skipped_by_status, flat)
             _upsert_users_and_posts(run, flat, options)
@@ -70,6 +70,7 @@ def load(
     return run.transaction.rows_written | skipped
 
 
+@staging_scope()
 def backfill(
     warehouse: Warehouse, data_dir: str, roster: DataFrame, options: LoadOptions = DEFAULTS
 ) -> None:
@@ -81,7 +82,7 @@ def backfill(
     spark = warehouse.spark
     week_start = times.utc_week("fetched_at")
     done = warehouse.snapshot(AREA).marks.get("backfilled_weeks", [])
-    responses = inputs.INSTAGRAM_RESPONSES.read(spark, data_dir)
+    responses = options.in_period(inputs.INSTAGRAM_RESPONSES.read(spark, data_dir))
     responses = responses.where(~week_start.isin([date.fromisoformat(week) for week in done]))
     weeks = sorted(week for (week,) in responses.select(week_start).distinct().collect())
     if not weeks:

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
@@ -22,14 +23,24 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LoadOptions:
-    """What the platform loads take from each response."""
+    """Which responses the platform loads take, and what they take from each.
+
+    With ``fetched_since`` a load skips older fetches in the scan, so that a scheduled run parses
+    only the last days. Runs may overlap, and should by as long as fetches can be late.
+    """
 
     recent_days: int = RECENT_DAYS
     posts_per_response: int = POSTS_PER_RESPONSE
     tweets_per_response: int = TWEETS_PER_RESPONSE
     keep_profiles_without_posts: bool = False
+    fetched_since: datetime | None = None
     hosts: Hosts = HOSTS
 
+    def in_period(self, landed: DataFrame) -> DataFrame:
+        if self.fetched_since is None:
+            return landed
+        return landed.where(landed["fetched_at"] >= self.fetched_since)
+
 
 DEFAULTS = LoadOptions()
 

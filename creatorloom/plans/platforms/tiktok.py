@@ -79,7 +79,8 @@ def load(
 
     By default a page without own videos, such as a sign-in wall, never overwrites its user.
     """
-    pages = parse(TIKTOK_PAGES.read(warehouse.spark, data_dir), options.posts_per_response)
+    landed = options.in_period(TIKTOK_PAGES.read(warehouse.spark, data_dir))
+    pages = parse(landed, options.posts_per_response)
     is_wanted = F.exists("blocks", _is_own_video) | options.keep_profiles_without_posts
     with loading(warehouse, TIKTOK_USERS.area) as run:
         pages = staged(on_roster(pages, roster, "tiktok", "username"))

@@ -57,7 +57,8 @@ def load(
     An account's row holds the last tweet listed. A tweet is taken only from a row that the account
     table accepts too, so its account is always there.
     """
-    rows = tweet_rows(X_RESPONSES.read(warehouse.spark, data_dir), options.tweets_per_response)
+    responses = options.in_period(X_RESPONSES.read(warehouse.spark, data_dir))
+    rows = tweet_rows(responses, options.tweets_per_response)
     with loading(warehouse, X_ACCOUNTS.area) as run:
         rows = staged(on_roster(rows, roster, "x"))
         run.upsert(X_ACCOUNTS, rows)

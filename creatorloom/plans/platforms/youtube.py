@@ -113,9 +113,10 @@ def load(
 ) -> dict[str, int]:
     """Upsert channels and videos in one commit, and return the rows upserted per table."""
     spark = warehouse.spark
-    uploads = recent_uploads(inputs.YOUTUBE_PLAYLIST_RESPONSES.read(spark, data_dir), options)
-    stats = latest_stats(video_stats(inputs.YOUTUBE_STATS_RESPONSES.read_optional(spark, data_dir)))
-    incoming = channels(inputs.YOUTUBE_CHANNEL_RESPONSES.read(spark, data_dir))
+    playlists = options.in_period(inputs.YOUTUBE_PLAYLIST_RESPONSES.read(spark, data_dir))
+    statistics = options.in_period(inputs.YOUTUBE_STATS_RESPONSES.read_optional(spark, data_dir))
+    uploads, stats = recent_uploads(playlists, options), latest_stats(video_stats(statistics))
+    incoming = channels(options.in_period(inputs.YOUTUBE_CHANNEL_RESPONSES.read(spark, data_dir)))
     incoming = on_roster(incoming, roster, "youtube", "username").withColumn(
         "profile_url", links.url(f"https://www.{options.hosts.youtube}/@{{}}", "username")
     )

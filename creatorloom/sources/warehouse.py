@@ -79,11 +79,17 @@ class Warehouse:
     ) -> DataFrame:
         """Replace the stand-alone table ``name`` by ``rows``, and read it back."""
         schema = ", ".join(f"{column} {kind}" for column, kind in rows.dtypes)
-        table = Table(name, name, schema, partition_by=partition_by)
-        with self.transaction(table.area) as transaction:
-            transaction.replace(table, rows)
-            transaction.marks.update(marks or {})
-        return transaction.read(table)
+        with self.transaction(name) as transaction:
+            transaction.marks.update(marks or {}, schema=schema, partition_by=partition_by)
+            transaction.replace(_published_table(transaction), rows)
+        return transaction.read(_published_table(transaction))
+
+    def read_published(self, name: str) -> DataFrame:
+        """The rows last given to ``publish`` under ``name``."""
+        snapshot = self.snapshot(name)
+        if "schema" not in snapshot.marks:
+            raise LookupError(f"{name} has not been published to {self.root}")
+        return snapshot.read(_published_table(snapshot))
 
 
 class Snapshot:
@@ -169,8 +175,7 @@ class Transaction(Snapshot):
         In a versioned table the latest version of a key wins, be it incoming or stored. Other
         tables take at most one row per key, and a row that meets ``delete_when`` removes its key.
         """
-        if delete_when is not None:
-            rows = rows.withColumn("_deleted", delete_when)
+        rows = rows.withColumn("_deleted", F.lit(False) if delete_when is None else delete_when)
         self._start(table, lambda parts: self._upserted(table, parts, rows))
 
     def compact(self, table: Table) -> None:
@@ -186,16 +191,18 @@ class Transaction(Snapshot):
         if table.versioned_by:
             rows = self._newest_versions(table, parts, rows)
         if not parts:
-            live = rows.where("_deleted IS NOT TRUE") if "_deleted" in rows.columns else rows
-            return self._counted(table, self._write(table, live))
+            return self._counted(table, self._write(table, rows.where("_deleted IS NOT TRUE")))
         write = parts[-1].write + 1
-        base, *changes = parts + self._counted(table, self._write(table, rows, write))
-        if len(changes) < MAX_FOLDERS:
-            return [base, *changes]
-        if 2 * sum(part.rows for part in changes) < base.rows:
-            net_changes = latest_per_key(self._scan(table, changes), table.key, ["_write"])
-            return [base, *self._write(table, net_changes, write)]
-        return self._write(table, self._current_rows(table, [base, *changes]))
+        parts = parts + self._counted(table, self._write(table, rows, write))
+        return parts if len(parts) <= MAX_FOLDERS else self._merged(table, parts)
+
+    def _merged(self, table: Table, parts: list[Part]) -> list[Part]:
+        """Merge the changes with each other and, once they are half its size, with the base."""
+        base, *changes = parts
+        if 2 * sum(part.rows for part in changes) >= base.rows:
+            return self._write(table, self._current_rows(table, parts))
+        net_changes = latest_per_key(self._scan(table, changes), table.key, ["_write"])
+        return [base, *self._write(table, net_changes, changes[-1].write)]
 
     def _newest_versions(self, table: Table, parts: list[Part], rows: DataFrame) -> DataFrame:
         newest = latest_per_key(rows, table.key, table.versioned_by)
@@ -238,6 +245,11 @@ class Transaction(Snapshot):
         return json.dumps({"tables": self._parts, "marks": self.marks}, sort_keys=True)
 
 
+def _published_table(snapshot: Snapshot) -> Table:
+    marks = snapshot.marks
+    return Table(snapshot.area, "rows", marks["schema"], partition_by=marks["partition_by"])
+
+
 def _stored_columns(table: Table) -> dict[str, str]:
     columns = table.columns
     if table.key:

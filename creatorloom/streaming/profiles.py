@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from creatorloom.operators.joins import skew_safe_join
 from creatorloom.operators.rows import latest_per_key
+from creatorloom.operators.staging import staged
 from creatorloom.plans.analytics.audience import follower_steps
-from creatorloom.plans.discovery.roster import on_roster
+from creatorloom.plans.discovery.roster import on_roster, roster_handle
 from creatorloom.plans.platforms import instagram, instagram_load
 from creatorloom.plans.platforms.loading import DEFAULTS, Load, LoadOptions
 from creatorloom.sources import inputs
@@ -51,9 +52,12 @@ def user_upserts(data_dir: str, options: LoadOptions = DEFAULTS) -> StreamJob:
     def upsert(transaction: Transaction, users: DataFrame) -> None:
         spark = transaction.spark
         if instagram_load.has_business_account(spark, data_dir):
+            # Narrowed to the batch's handles first, the roster is scanned but not shuffled.
+            is_fetched = roster_handle("instagram") == F.col("handle")
             roster = inputs.ROSTER.read(spark, data_dir)
+            roster = roster.join(users.select("handle").distinct(), is_fetched, "left_semi")
             run = Load(transaction)
-            run.upsert(LIVE_USERS, on_roster(users, roster, "instagram"))
+            run.upsert(LIVE_USERS, staged(on_roster(users, roster, "instagram")))
             run.write_quarantine()
 
     return StreamJob(LIVE_USERS.area, [INSTAGRAM_RESPONSES], incoming_users, upsert, create_table)

@@ -123,6 +123,21 @@ def test_segments_are_tight_and_new_creators_get_the_nearest(spark, request, tmp
     assert segments.with_segments(Warehouse(spark, str(tmp_path)), newcomers).collect() == rows[:10]
 
 
+@pytest.mark.parametrize("creators", [1, 3])
+def test_models_cope_with_creators_who_are_all_alike(spark, tmp_path, creators):
+    users = [{"user_id": str(n), "username": "twin", "follower_count": 70} for n in range(creators)]
+    posts = [
+        {"post_id": f"{month}-{n}", "user_id": str(n), "like_count": 9, "posted_at": posted_at}
+        for n in range(creators)
+        for month, posted_at in {"old": datetime(2025, 1, 1), "new": datetime(2025, 5, 1)}.items()
+    ]
+    data_dir = write_tables(tmp_path, {inputs.STORED_USERS: users, inputs.STORED_POSTS: posts})
+    assigned = segments.learned_creator_segments(spark, data_dir).collect()
+    assert [row.segment for row in assigned] == [1] * creators
+    predicted = post_likes.learned_post_likes(spark, data_dir).collect()
+    assert [row.predicted_likes for row in predicted] == [9] * len(posts)
+
+
 def test_planted_cheats_get_the_highest_inflation_scores(spark):
     # Made-up accounts: all have 100,000 followers and honest engagement, except for three.
     chance, start = random.Random(8), datetime(2025, 6, 1)

@@ -114,6 +114,14 @@ def test_a_compacted_table_is_one_plain_parquet_folder(warehouse):
     assert warehouse.spark.read.parquet(folder).select("id", "note").collect() == [(2, "c")]
 
 
+def test_a_published_table_is_replaced_whole_and_found_by_name(warehouse):
+    with pytest.raises(LookupError):
+        warehouse.read_published("report")
+    for rows in ({1: "a", 2: "b"}, {}, {3: "c"}):
+        warehouse.publish("report", frame(warehouse, rows), partition_by="id")
+        assert dict(warehouse.read_published("report").collect()) == rows
+
+
 def test_scratch_data_goes_to_the_configured_folder(spark):
     assert Warehouse(spark).root.startswith(spark.conf.get("spark.checkpoint.dir"))
 
