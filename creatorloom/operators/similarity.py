@@ -16,19 +16,20 @@ def similar_names(needles: DataFrame, needle: str, names: DataFrame, name: str)
 
     ``match_kind`` is the first of ``MATCH_KINDS`` that applies. Both sides are expanded to keys
     that are equal exactly when one of these holds, so one equi-join returns the matches and nothing
-    else. Names are cut only into substrings of the lengths that needles have.
+    else. Keys are made only for the lengths that occur on the other side.
     """
     partitions = int(needles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Each row grows into many keys, which adaptive execution cannot foresee from its size.
     spread_needles, spread_names = needles.repartition(partitions), names.repartition(partitions)
-    lengths = needles.agg(F.collect_set(F.length(needle))).scalar()
-    needle_keys = _edit_keys(spread_needles, needle, _DELETED).union(
+    needle_lengths = needles.agg(F.collect_set(F.length(needle))).scalar()
+    name_lengths = names.agg(F.collect_set(F.length(name))).scalar()
+    needle_keys = _edit_keys(spread_needles, needle, _DELETED, name_lengths).union(
         spread_needles.selectExpr("*", f"explode(array({_CONTAINED}, {_INSERTED}))", needle)
     )
     name_keys = (
-        _edit_keys(spread_names, name, _INSERTED)
+        _edit_keys(spread_names, name, _INSERTED, needle_lengths)
         .union(spread_names.selectExpr("*", f"{_DELETED}", name))
-        .union(_substring_keys(spread_names, name, lengths))
+        .union(_substring_keys(spread_names, name, needle_lengths))
     )
     # Spark's size estimate ignores the growth too, and must not be trusted with a broadcast.
     pairs = skew_safe_join(name_keys, needle_keys.hint("merge"), ["_slot", "_text"])
@@ -41,11 +42,14 @@ def similar_names(needles: DataFrame, needle: str, names: DataFrame, name: str)
     return pairs.selectExpr(*needles.columns, *names.columns, match_kind).distinct()
 
 
-def _edit_keys(rows: DataFrame, column: str, slot: int) -> DataFrame:
+def _edit_keys(rows: DataFrame, column: str, slot: int, lengths: Column) -> DataFrame:
     """Each way to delete one character of a non-empty text, under its place and under ``slot``."""
-    shortened = f"overlay({column} PLACING '' FROM _place FOR 1)"
-    return rows.selectExpr("*", f"explode(sequence(1, length({column}))) AS _place").selectExpr(
-        *rows.columns, f"explode(array(_place, {slot})) AS _slot", f"{shortened} AS _text"
+    shortened = f"overlay({column} PLACING '' FROM _place FOR 1) AS _text"
+    return (
+        rows.withColumn("_lengths", lengths)
+        .where(f"arrays_overlap(_lengths, array(length({column}), length({column}) - 1))")
+        .selectExpr(*rows.columns, f"explode(sequence(1, length({column}))) AS _place")
+        .selectExpr(*rows.columns, f"explode(array(_place, {slot})) AS _slot", shortened)
     )
 
 

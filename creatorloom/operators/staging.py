@@ -7,8 +7,8 @@ from contextvars import ContextVar
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from creatorloom.files import Location
 from creatorloom.session import scratch_folder
-from creatorloom.sources.files import Location
 
 _staged_in_scope: ContextVar[list[Location] | None] = ContextVar("staged_in_scope", default=None)
 

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creatorloom.functions import text
-from creatorloom.operators import quality
 from creatorloom.operators.joins import skew_safe_join
 from creatorloom.operators.rows import earliest_per_key, union_all
 from creatorloom.operators.staging import staged, staging_scope
 from creatorloom.plans.discovery import matching, roster, search
 from creatorloom.session import JobPool
 from creatorloom.settings import HOSTS, MIN_FOLLOWERS, Hosts
+from creatorloom.sources import quality
 from creatorloom.sources.inputs import ENTRY_ORDER, LOOKUP_PAGES, ROSTER, SERP_PAGES
 from creatorloom.sources.tables import HANDLE_MAP, quarantine
 from creatorloom.sources.warehouse import Warehouse

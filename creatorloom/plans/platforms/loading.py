@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 
 from creatorloom.functions.expressions import computed_once
 from creatorloom.functions.payloads import json_object
-from creatorloom.operators import quality
 from creatorloom.operators.rows import union_all
 from creatorloom.operators.staging import staging_scope
 from creatorloom.settings import HOSTS, POSTS_PER_RESPONSE, RECENT_DAYS, TWEETS_PER_RESPONSE, Hosts
+from creatorloom.sources import quality
 from creatorloom.sources.inputs import ANSWERED
 from creatorloom.sources.tables import Table, quarantine
 from creatorloom.sources.warehouse import Transaction, Warehouse

@@ -10,8 +10,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from creatorloom.files import Location
 from creatorloom.operators.rows import no_rows
-from creatorloom.sources.files import Location
 
 log = logging.getLogger(__name__)
 

@@ -22,10 +22,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creatorloom.files import Location
 from creatorloom.operators.rows import conform, latest_per_key, no_rows
 from creatorloom.operators.staging import RowCounter
 from creatorloom.session import JobPool, scratch_folder
-from creatorloom.sources.files import Location
 from creatorloom.sources.tables import Table
 
 MAX_FOLDERS = 8

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from creatorloom.files import Location
 from creatorloom.functions import times
 from creatorloom.operators.staging import staged, staging_scope
-from creatorloom.sources.files import Location
 from creatorloom.sources.inputs import InputTable
 from creatorloom.sources.tables import Table
 from creatorloom.sources.warehouse import Transaction, Warehouse

@@ -178,6 +178,13 @@ def test_similar_names_finds_exactly_the_matching_pairs(spread_spark):
     assert sorted(map(tuple, pairs.collect())) == sorted(expected)
 
 
+def test_a_whole_page_pasted_as_a_name_is_searched_to_its_end(spark):
+    needles = spark.createDataFrame([("anavel",)], "needle string")
+    names = spark.createDataFrame([("x" * 20_000 + "anavel",), ("y" * 20_000,)], "name string")
+    pairs = similar_names(needles, "needle", names, "name")
+    assert pairs.select("needle", "match_kind").collect() == [("anavel", "partial")]
+
+
 def test_components_of_a_long_shuffled_chain_and_a_star(spark):
     chain = list(range(600))
     random.Random(6).shuffle(chain)

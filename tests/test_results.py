@@ -1,6 +1,8 @@
-"""Every job with an exact result, against its plain SQL or its brute-force version."""
+"""Every job against its plain SQL or brute-force version, and against its documented shape."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -9,6 +11,8 @@ from creatorloom.plain_sql import SQL_FILES
 from tests.support import brute_force
 from tests.support.tables import assert_same_rows, rows_of
 
+GUIDE = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+
 EXACT_JOBS = [name for name in JOBS if name in SQL_FILES or hasattr(brute_force, name)]
 OPEN_JOBS = [name for name in JOBS if name not in EXACT_JOBS]
 
@@ -19,13 +23,24 @@ UNFIXED_COLUMNS = {"discover_and_match_handles": ["created_at"], "load_rejects":
 SESSIONS = {"sample_dir": "spark", "awkward_dir": "spread_spark", "empty_dir": "spark"}
 
 
+def documented(job: str, label: str) -> list[str]:
+    """The entries of the job's list of key columns or columns in the guide."""
+    listed = re.search(rf"### {job}\n.*?- {label}: (.*?)\n(?! )", GUIDE, re.DOTALL)[1]
+    return [entry.strip() for entry in listed.split(",")]
+
+
+def run(spark, job: str, data_dir: str) -> list[dict]:
+    """The job's rows, once its columns and the uniqueness of its key are checked."""
+    result = JOBS[job](spark, data_dir)
+    assert [f"{name} {kind}" for name, kind in result.dtypes] == documented(job, "Columns")
+    rows = rows_of(result.drop(*UNFIXED_COLUMNS.get(job, [])))
+    assert len(brute_force.grouped(rows, *documented(job, "Key"))) == len(rows)
+    return rows
+
+
 @pytest.fixture(scope="module")
 def outcomes(request):
     """Starts the selected tests' jobs side by side, since one small job leaves most cores idle."""
-
-    def run(spark, job, data_dir):
-        return rows_of(JOBS[job](spark, data_dir).drop(*UNFIXED_COLUMNS.get(job, [])))
-
     selected = [item for item in request.session.items if item.module is request.module]
     pool, started = ThreadPoolExecutor(4), {}
     for item in selected:

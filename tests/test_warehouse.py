@@ -5,12 +5,13 @@ from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from creatorloom.files import Location
 from creatorloom.operators.staging import staged, staging_scope
 from creatorloom.session import JobPool, checkpoint_root
 from creatorloom.sources import warehouse as warehouse_module
-from creatorloom.sources.files import Location
 from creatorloom.sources.tables import Table
 from creatorloom.sources.warehouse import Warehouse
 
@@ -83,6 +84,18 @@ def test_a_failed_write_hides_the_other_writes_of_its_transaction(warehouse):
     assert not warehouse.snapshot("area").exists(TAGS)
 
 
+def test_a_retried_task_neither_doubles_rows_nor_counts_them_twice(warehouse):
+    def fail_at_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    rows = warehouse.spark.range(0, 50_000, 1, 2).selectExpr("int(id) AS id", "'a' AS note")
+    with warehouse.transaction("area") as transaction:
+        transaction.upsert(NOTES, rows.mapInArrow(fail_at_first_attempt, NOTES.schema))
+    assert transaction.rows_written[NOTES.name] == warehouse.read(NOTES).count() == 50_000
+
+
 def test_the_slower_of_two_writers_fails(warehouse):
     with pytest.raises(FileExistsError):
         with warehouse.transaction("area") as slower:
