@@ -6,7 +6,6 @@ tell a tag from text that merely looks like one. All other functions take such m
 *fragments*: a whole page, or the content of an element returned by ``select``.
 """
 
-import json
 from dataclasses import dataclass, field
 from html import unescape
 from html.entities import html5
@@ -34,10 +33,13 @@ _MARKUP = f"(?is)<(?:{_SCRIPT}|{_TAG}|{_COMMENT}|{_CUT_OFF_TAG}|{_DECLARATION})"
 # The elements that have no end tag and no content.
 _VOID_ELEMENTS = "area|base|br|col|embed|hr|img|input|link|meta|source|track|wbr"
 
-# Named entities, and the numbers 128 to 159, which HTML reads as Windows-1252.
-_ENTITY_TABLE = json.dumps(
-    html5 | {str(code): unescape(f"&#{code};") for code in range(128, 160)}, separators=(",", ":")
-).replace("'", r"\u0027")
+# Named entities, and the numbers 128 to 159, which HTML reads as Windows-1252. As one string of
+# ' name~character' records they are far smaller in each task than as a map. The string is searched
+# from its end, where the short and common names are.
+_ENTITIES = html5 | {str(code): unescape(f"&#{code};") for code in range(128, 160)}
+_ENTITY_RECORDS = "".join(
+    f" {name}~{_ENTITIES[name]}" for name in sorted(_ENTITIES, key=len, reverse=True)
+)
 _BARE_NAMES = "|".join(sorted((name for name in html5 if ";" not in name), key=len, reverse=True))
 _CLOSED_ENTITY = r"#[0-9]+;?|#[xX]\p{XDigit}+;?|\p{Alnum}+;"
 _TEXT_ENTITY = f"&(?:{_CLOSED_ENTITY}|{_BARE_NAMES})"
@@ -154,12 +156,12 @@ def _decode_each(texts: Column, entity: str) -> Column:
         WHEN part RLIKE r'^&#[xX]0*\p{XDigit}{1,6};?\z' THEN int(conv(btrim(part, '&#xX;'), 16, 10))
         WHEN part RLIKE r'^&#(?:[0-9]|[xX]\p{XDigit})' THEN 0
     END"""
+    records = " || chr(39) || ".join(f"r'{piece}'" for piece in _ENTITY_RECORDS.split("'"))
+    key = "' ' || coalesce(string(code), substr(part, 2)) || '~'"
+    listed = f"substring_index(substring_index({records}, {key}, -1), ' ', 1)"
     character = f"""CASE
-        WHEN code IS NULL OR (code >= 128 AND code < 160) THEN coalesce(
-            try_element_at(
-                from_json(r'{_ENTITY_TABLE}', 'map<string, string>'),
-                coalesce(string(code), substr(part, 2))),
-            part)
+        WHEN code IS NULL OR (code >= 128 AND code < 160)
+            THEN {let_sql("listed", listed, "IF(listed = '', part, listed)")}
         WHEN code = 0 OR code > {0x10FFFF} OR (code >= {0xD800} AND code <= {0xDFFF}) THEN '\ufffd'
         ELSE decode(unhex(lpad(hex(code), 8, '0')), 'UTF-32')
     END"""
@@ -167,7 +169,7 @@ def _decode_each(texts: Column, entity: str) -> Column:
         contains(written, '&'),
         array_join(
             transform(
-                regexp_extract_all(written, r'(?s){entity}|.[^&]*+', 0),
+                regexp_extract_all(written, r'(?s){entity}|&|[^&]++', 0),
                 part -> IF(startswith(part, '&'), {let_sql("code", code_point, character)}, part)),
             ''),
         written)"""

@@ -45,11 +45,11 @@ def empty_if_null(text: ColumnOrName) -> Column:
 
 
 def without_leading_at(text: ColumnOrName) -> Column:
-    return F.ltrim(text, F.lit("@"))
+    return delete(text, "^@+")
 
 
 def without_trailing_slashes(text: ColumnOrName) -> Column:
-    return F.rtrim(text, F.lit("/"))
+    return delete(text, r"/(?<!//)/*+\z")
 
 
 def any_of(characters: str) -> str:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creatorloom.operators.joins import skew_safe_join
+from creatorloom.operators.rows import union_all
 from creatorloom.operators.staging import RowCounter, staged
 
 # Steps that run as one job share a single shuffle of the edges.
@@ -57,6 +58,7 @@ def shortest_hops(edges: DataFrame, origins: DataFrame) -> DataFrame:
     moves = staged(stays.union(edges.selectExpr("source", "target", "1")))
     reached = origins.selectExpr("node", "0 AS hops", "node AS origin", "true AS is_new")
     route = F.expr("struct(hops + length AS hops, origin, length > 0 AS is_new)")
+    settled = []
     while True:
         for _ in range(STEPS_PER_JOB):
             reached = (
@@ -68,8 +70,13 @@ def shortest_hops(edges: DataFrame, origins: DataFrame) -> DataFrame:
             )
         frontier = RowCounter(reached, F.col("is_new"))
         reached = staged(frontier.rows)
+        settled.append(reached.where("NOT is_new"))
         if not frontier.total:
-            return reached.drop("is_new")
+            return union_all(settled).drop("is_new")
+        # Settled nodes leave the search, so a long thin tail doesn't cost passes over all edges.
+        done = settled[-1].selectExpr("node AS target")
+        moves = staged(skew_safe_join(moves, done, ["target"], "left_anti"))
+        reached = reached.where("is_new")
 
 
 def modularity_communities(edges: DataFrame, sweeps: int) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from creatorloom.files import Location
@@ -13,14 +13,17 @@ from creatorloom.session import scratch_folder
 _staged_in_scope: ContextVar[list[Location] | None] = ContextVar("staged_in_scope", default=None)
 
 
-def staged(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def staged(
+    rows: DataFrame, partition_by: str | None = None, session: SparkSession | None = None
+) -> DataFrame:
     """Write ``rows`` to a new scratch table under ``spark.checkpoint.dir``, and read that.
 
     This cuts the lineage like a checkpoint, but later steps read only the columns that they need,
     and Spark chooses joins by the table's measured size instead of an estimate. The table is
-    removed at the end of the enclosing ``staging_scope``, or else of the application.
+    removed at the end of the enclosing ``staging_scope``, or else of the application. It is read
+    in ``session``, by default that of ``rows``.
     """
-    spark = rows.sparkSession
+    spark = session or rows.sparkSession
     folder = scratch_folder(spark, "staged")
     rows.write.parquet(folder, partitionBy=partition_by)
     created, scope = Location(spark, folder), _staged_in_scope.get()

@@ -76,7 +76,7 @@ class Load:
         accepted = checked.where("rule IS NULL")
         stored = self.transaction.read_history(table).selectExpr(*table.key, "false AS is_incoming")
         self.transaction.upsert(table, accepted)
-        self._keys[table.name] = stored.union(accepted.selectExpr(*table.key, "true"))
+        self._keys[table.name] = stored.union(accepted.selectExpr(*table.key, "true").distinct())
         self._rejects.append(quality.rejects(checked, table))
 
     def keys(self, table: Table) -> DataFrame:

@@ -26,6 +26,7 @@ SESSIONS = Table(
     "handle string, started_at timestamp, ended_at timestamp, attempts bigint, failures bigint, "
     "final_status string, final_seq bigint",
     key=("handle", "started_at"),
+    sort_by="ended_at",
 )
 
 _IS_FAILURE = f"status IN {instagram.FAILED_STATUSES}"
@@ -90,7 +91,12 @@ def retry_sessions(gap: timedelta = timedelta(minutes=30)) -> StreamJob:
                 "handle", "started_at", "attempts", "failures", "ending.*", "true AS is_new"
             )
         )
-        stored = transaction.read(SESSIONS).join(batch.select("handle"), "handle", "left_semi")
+        since = batch.agg(times.shifted(F.min("fetched_at"), -gap)).scalar()
+        stored = (
+            transaction.read(SESSIONS)
+            .where(F.col("ended_at") >= since)
+            .join(batch.select("handle").distinct(), "handle", "left_semi")
+        )
         spans = stored.selectExpr("*", "false AS is_new").unionByName(arrived)
         changes = _changed_sessions(spans, gap)
         transaction.upsert(SESSIONS, changes, delete_when=F.col("is_absorbed"))

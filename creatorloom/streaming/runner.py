@@ -51,7 +51,8 @@ class StreamJob:
         def write_batch(changes: DataFrame, batch_id: int) -> None:
             with staging_scope(), warehouse.transaction(self.area) as transaction:
                 # Stateful steps save their state only if the batch is computed, even on a replay.
-                changes = staged(changes)
+                # The stream's own session may have adaptive execution turned off.
+                changes = staged(changes, session=warehouse.spark)
                 if batch_id > transaction.marks.get("batch_id", -1):
                     self.apply(transaction, changes)
                     transaction.marks["batch_id"] = batch_id

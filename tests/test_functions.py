@@ -70,6 +70,11 @@ def test_emoji_go_with_their_modifiers(spark):
     check(spark, lambda value: text.delete(value, text.EMOJI), cases)
 
 
+def test_leading_at_signs_and_trailing_slashes(spark):
+    check(spark, text.without_leading_at, {"@@a@": "a@", "a\n@b": "a\n@b", "@": ""})
+    check(spark, text.without_trailing_slashes, {"a//b///": "a//b", "//": "", "a/\n": "a/\n"})
+
+
 def test_single_line_counts_code_points(spark):
     cases = {" a\xa0\n b ": "a b", "😀😀😀😀😀😀": "😀😀😀😀", None: ""}
     check(spark, lambda value: text.single_line(value, max_length=4), cases)

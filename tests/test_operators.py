@@ -195,11 +195,11 @@ def test_components_of_a_long_shuffled_chain_and_a_star(spark):
 
 
 def test_hops_follow_direction_and_prefer_the_smaller_origin(spark):
-    path = [(node, node + 1) for node in range(3, 12)]
-    edges = edges_of(spark, [(2, 3), (1, 3), (2, 20), (12, 3), (30, 1), *path])
+    path = [(node, node + 1) for node in range(3, 18)]
+    edges = edges_of(spark, [(2, 3), (1, 3), (2, 20), (12, 3), (18, 9), (30, 1), *path])
     origins = spark.createDataFrame([(1,), (2,)], "node bigint")
     reached = {node: tuple(rest) for node, *rest in graph.shortest_hops(edges, origins).collect()}
-    along_path = {node: (node - 2, 1) for node in range(3, 13)}
+    along_path = {node: (node - 2, 1) for node in range(3, 19)}
     assert reached == {1: (0, 1), 2: (0, 2), 20: (1, 2)} | along_path
 
 

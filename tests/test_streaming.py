@@ -9,9 +9,10 @@ from creatorloom.catalog import JOBS
 from creatorloom.sources import inputs
 from creatorloom.sources.warehouse import Warehouse
 from creatorloom.streaming import health
+from creatorloom.streaming.runner import StreamJob
 from tests.support import brute_force
 from tests.support.faults import stop_at_commit
-from tests.support.tables import INPUT_TABLES, assert_same_rows, land, rows_of, sql_rows
+from tests.support.tables import INPUT_TABLES, assert_same_rows, final_plan, land, rows_of, sql_rows
 
 STREAMED_TABLES = {
     "stream_discover_creators": [inputs.SERP_PAGES],
@@ -60,6 +61,18 @@ def test_an_archived_table_is_streamed_in_several_batches_and_only_once(
     assert Warehouse(spark, str(tmp_path)).snapshot(health.SESSIONS.area).marks["batch_id"] == 3
 
 
+@pytest.mark.parametrize("transform", [lambda rows: rows, lambda rows: rows.groupBy("seq").count()])
+def test_batches_are_written_with_adaptive_execution(spark, awkward_dir, transform):
+    plans = []
+
+    def note_plan(_transaction, batch):
+        plans.append(final_plan(batch.groupBy("seq").count()))
+
+    job = StreamJob("probe", [inputs.X_RESPONSES], transform, note_plan)
+    job.catch_up(Warehouse(spark), awkward_dir, batches=1)
+    assert len(plans) == 1 and "AdaptiveSparkPlan" in plans[0]
+
+
 def test_a_running_stream_updates_its_table_as_files_land(spark, awkward_tables, tmp_path):
     responses = awkward_tables[inputs.INSTAGRAM_RESPONSES]
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
