@@ -85,7 +85,7 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Upsert the handle map and all user and post tables into the environment's database."""
+    """Publish the handle map and the user and post tables to the environment's database."""
     publish.publish_warehouse(Warehouse(spark, arguments.warehouse), _database())
 
 

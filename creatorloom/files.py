@@ -21,6 +21,11 @@ class Location:
         is_file = self._files.isFile(self._path)
         return self._files.getFileStatus(self._path).getLen() if is_file else None
 
+    def fingerprint(self) -> str:
+        """Changes when this file is replaced."""
+        status = self._files.getFileStatus(self._path)
+        return f"{status.getLen()}@{status.getModificationTime()}"
+
     def count_children(self, pattern: str) -> int:
         return len(self._files.globStatus(self._path.suffix(f"/{pattern}")) or ())
 

@@ -21,6 +21,7 @@ def similar_names(needles: DataFrame, needle: str, names: DataFrame, name: str)
     partitions = int(needles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Each row grows into many keys, which adaptive execution cannot foresee from its size.
     spread_needles, spread_names = needles.repartition(partitions), names.repartition(partitions)
+    # These sets stay tiny: n different lengths take at least n^2 / 2 characters of input.
     needle_lengths = needles.agg(F.collect_set(F.length(needle))).scalar()
     name_lengths = names.agg(F.collect_set(F.length(name))).scalar()
     needle_keys = _edit_keys(spread_needles, needle, _DELETED, name_lengths).union(

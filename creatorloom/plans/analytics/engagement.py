@@ -44,8 +44,11 @@ def latest_posts_per_user(
 ) -> DataFrame:
     """Each account's newest posts that are recent at ``as_of``, by default the last post's time."""
     posts = STORED_POSTS.read(spark, data_dir)
-    now = posts.agg(F.max("posted_at")).scalar() if as_of is None else F.lit(as_of)
-    return newest_posts(posts.where(times.is_recent("posted_at", now, recent_days)), count).select(
+    if as_of is None:
+        cutoff = posts.agg(times.shifted(F.max("posted_at"), -recent_days * times.DAY)).scalar()
+    else:
+        cutoff = times.shifted(F.lit(as_of), -recent_days * times.DAY)
+    return newest_posts(posts.where(F.col("posted_at") >= cutoff), count).select(
         "post_id", "user_id", "recency_rank", "posted_at", "like_count", "comments_count"
     )
 

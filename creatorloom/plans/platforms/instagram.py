@@ -22,6 +22,9 @@ from creatorloom.sources.tables import INSTAGRAM_POSTS, INSTAGRAM_USERS
 RATE_LIMIT_CODES = (4, 17, 613)
 RATE_LIMIT_PHRASES = ("rate limit", "too many")
 
+# The characters that become spaces in bios.
+BLANKED_IN_BIOS = "|#&"
+
 FAILED_STATUSES = ("RATE_LIMIT", "API_ERROR", "NETWORK_FAIL")
 STATUSES = ("OK", "NOT_BUSINESS", *FAILED_STATUSES)
 
@@ -229,7 +232,9 @@ def instagram_profile_posts(
 
 
 def _profile_columns(hosts: Hosts) -> list[Column]:
-    bio = text.blank(text.delete("account.biography", "/"), text.MENTION, text.any_of("|#&"))
+    # The order matters: a deleted slash joins two words of a mention, and an emoji ends one.
+    bio = text.delete("account.biography", "/")
+    bio = text.blank(bio, text.MENTION, text.any_of(BLANKED_IN_BIOS))
     return [
         F.expr("account.id AS user_id"),
         F.col("account.username"),

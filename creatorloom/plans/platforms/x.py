@@ -13,6 +13,9 @@ from creatorloom.sources.inputs import ROSTER, X_RESPONSES
 from creatorloom.sources.tables import X_ACCOUNTS, X_TWEETS
 from creatorloom.sources.warehouse import Warehouse
 
+# The characters that become spaces in bios and tweets.
+BLANKED_CHARACTERS = '@#"/|'
+
 _FIELDS = """id: string, username: string, description: string, created_at: string,
     verified: boolean, location: string, public_metrics: struct<followers_count: bigint>,
     tweets: array<struct<id: string, text: string, created_at: string,
@@ -98,4 +101,4 @@ def x_load_tweets(
 
 
 def _plain_text(column: str) -> Column:
-    return text.blank(text.delete(column, text.EMOJI), text.any_of('@#"/|'))
+    return text.blank(text.delete(column, text.EMOJI), text.any_of(BLANKED_CHARACTERS))

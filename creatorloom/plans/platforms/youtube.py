@@ -14,6 +14,10 @@ from creatorloom.sources import inputs
 from creatorloom.sources.tables import YOUTUBE_CHANNELS, YOUTUBE_VIDEOS
 from creatorloom.sources.warehouse import Warehouse
 
+# The characters that become spaces in channel descriptions, and in video titles and descriptions.
+BLANKED_IN_CHANNELS = "#|@/"
+BLANKED_IN_VIDEOS = "#|@/&"
+
 # The API sends counts as quoted strings.
 _CHANNEL_FIELDS = """items: array<struct<
     id: string,
@@ -42,7 +46,7 @@ def channels(responses: DataFrame) -> DataFrame:
         "fetched_at",
         F.expr("id AS channel_id"),
         text.single_line("snippet.title").alias("channel_title"),
-        _plain_text("snippet.description", "#|@/").alias("channel_description"),
+        _plain_text("snippet.description", BLANKED_IN_CHANNELS).alias("channel_description"),
         counts.quoted_count("statistics.subscriberCount").alias("subscriber_count"),
         counts.quoted_count("statistics.viewCount").alias("total_view_count"),
         counts.quoted_count("statistics.videoCount").alias("total_video_count"),
@@ -69,8 +73,8 @@ def recent_uploads(responses: DataFrame, options: LoadOptions = DEFAULTS) -> Dat
         "uploads_playlist_id",
         "fetched_at",
         F.col(video_id).alias("video_id"),
-        _plain_text("entry.snippet.title", "#|@/&").alias("video_title"),
-        _plain_text("entry.snippet.description", "#|@/&").alias("video_description"),
+        _plain_text("entry.snippet.title", BLANKED_IN_VIDEOS).alias("video_title"),
+        _plain_text("entry.snippet.description", BLANKED_IN_VIDEOS).alias("video_description"),
         times.zulu_instant("entry.contentDetails.videoPublishedAt").alias("video_published_at"),
         links.url(f"https://www.{options.hosts.youtube}/watch?v={{}}", video_id).alias("video_url"),
     )

@@ -9,8 +9,9 @@ from contextvars import copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Results depend on none of these. Loops and streams run the same plans again and again, so
-# generated code is kept longer, and shared with the sessions that streams clone.
+# Results depend on none of these. Times written as microseconds let scans skip files by time. Loops
+# and streams run the same plans again and again, so generated code is kept longer, and shared with
+# the sessions that streams clone.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -7,7 +7,6 @@ batch that Spark replays after a stop is recognised and changes nothing.
 """
 
 import math
-import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -49,13 +48,16 @@ class StreamJob:
                 self.prepare(transaction)
 
         def write_batch(changes: DataFrame, batch_id: int) -> None:
+            # Batch numbers start again with a new stream checkpoint, but under a new query id.
+            query_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            this_batch = {"query_id": query_id, "batch_id": batch_id}
             with staging_scope(), warehouse.transaction(self.area) as transaction:
                 # Stateful steps save their state only if the batch is computed, even on a replay.
                 # The stream's own session may have adaptive execution turned off.
                 changes = staged(changes, session=warehouse.spark)
-                if batch_id > transaction.marks.get("batch_id", -1):
+                if transaction.marks.get("last_batch") != this_batch:
                     self.apply(transaction, changes)
-                    transaction.marks["batch_id"] = batch_id
+                    transaction.marks["last_batch"] = this_batch
 
         return (
             self.transform(*streams)
@@ -90,20 +92,21 @@ class StreamJob:
     def _as_folder(self, warehouse: Warehouse, table: InputTable, data_dir: str, parts: int) -> str:
         """A data folder in which ``table`` is a folder of files, as a stream needs it.
 
-        A table archived as a single file is split once, in the order of its rows. The copy's place
-        is committed, so that a restart finds the same files.
+        A table archived as a single file is copied to several files, and again whenever that file
+        is replaced. Rows copied twice are just repeated deliveries.
         """
-        spark = warehouse.spark
-        if Location(spark, table.path(data_dir)).file_size() is None:
+        archive = Location(warehouse.spark, table.path(data_dir))
+        if archive.file_size() is None:
             return data_dir
         with warehouse.transaction(self.area) as transaction:
-            copies = transaction.marks.setdefault("split_archives", {})
-            if table.name not in copies:
-                copies[table.name] = f"archives/{uuid.uuid4().hex}"
-                rows = table.read(spark, data_dir)
+            copies = f"{transaction.folder}/archives"
+            copied = transaction.marks.setdefault("copied_archives", {})
+            if copied.get(table.name) != archive.fingerprint():
+                copied[table.name] = archive.fingerprint()
+                rows = table.read(warehouse.spark, data_dir)
                 writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / parts))
-                writer.parquet(table.path(f"{transaction.folder}/{copies[table.name]}"))
-        return f"{transaction.folder}/{copies[table.name]}"
+                writer.parquet(table.path(copies), mode="append")
+        return copies
 
 
 def stored_near(
@@ -113,6 +116,9 @@ def stored_near(
 
     The bounds reach the scan, so a batch reads the last few days and not the whole history.
     """
-    since = batch.agg(times.shifted(F.min("fetched_at"), -margin)).scalar()
-    until = batch.agg(times.shifted(F.max("fetched_at"), margin)).scalar()
+    # As two subqueries the bounds would be merged into one, which Spark no longer pushes down.
+    micros = F.unix_micros("fetched_at")
+    first, last = batch.agg(F.min(micros), F.max(micros)).first()
+    since = times.shifted(F.timestamp_micros(F.lit(first)), -margin)
+    until = times.shifted(F.timestamp_micros(F.lit(last)), margin)
     return transaction.read_history(table).where(F.col("fetched_at").between(since, until))

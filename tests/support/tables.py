@@ -82,7 +82,7 @@ def final_plan(frame: DataFrame) -> str:
     frame.collect()
     with redirect_stdout(StringIO()) as plan:
         frame.explain()
-    return plan.getvalue().split("== Initial Plan ==")[0]
+    return plan.getvalue().split("\n+- == Initial Plan ==")[0]
 
 
 def pick(rows: list[dict], *columns: str) -> list[dict]:

@@ -42,6 +42,10 @@ def test_top_rows_are_picked_before_the_shuffle(plan_of, job):
     assert any(line.endswith("Partial") for line in limits)
 
 
+def test_the_recency_limit_reaches_the_scan(plan_of):
+    assert "GreaterThanOrEqual(posted_at," in plan_of("latest_posts_per_user")
+
+
 @pytest.mark.parametrize("job", ["latest_posts_per_user", "posting_time_performance"])
 def test_captions_are_not_read_where_they_are_not_needed(plan_of, job):
     assert "post_caption" not in plan_of(job)

@@ -7,12 +7,21 @@ from pyspark.errors import StreamingQueryException
 
 from creatorloom.catalog import JOBS
 from creatorloom.sources import inputs
+from creatorloom.sources.tables import Table
 from creatorloom.sources.warehouse import Warehouse
 from creatorloom.streaming import health
-from creatorloom.streaming.runner import StreamJob
+from creatorloom.streaming.runner import StreamJob, stored_near
 from tests.support import brute_force
 from tests.support.faults import stop_at_commit
-from tests.support.tables import INPUT_TABLES, assert_same_rows, final_plan, land, rows_of, sql_rows
+from tests.support.tables import (
+    INPUT_TABLES,
+    assert_same_rows,
+    final_plan,
+    land,
+    rows_of,
+    sql_rows,
+    write_tables,
+)
 
 STREAMED_TABLES = {
     "stream_discover_creators": [inputs.SERP_PAGES],
@@ -58,7 +67,30 @@ def test_an_archived_table_is_streamed_in_several_batches_and_only_once(
         health.stream_retry_sessions(spark, awkward_dir, str(tmp_path), batches=4)
     sessions = health.stream_retry_sessions(spark, awkward_dir, str(tmp_path), batches=4)
     assert_same_rows(rows_of(sessions), sql_rows("stream_retry_sessions", awkward_dir))
-    assert Warehouse(spark, str(tmp_path)).snapshot(health.SESSIONS.area).marks["batch_id"] == 3
+    marks = Warehouse(spark, str(tmp_path)).snapshot(health.SESSIONS.area).marks
+    assert marks["last_batch"]["batch_id"] == 3
+
+
+def test_a_replaced_archive_and_a_lost_checkpoint_neither_lose_nor_double_fetches(
+    spark, awkward_tables, tmp_path
+):
+    responses, root = awkward_tables[inputs.INSTAGRAM_RESPONSES], tmp_path / "warehouse"
+    for size in (40, 90):
+        data_dir = write_tables(tmp_path / "data", {inputs.INSTAGRAM_RESPONSES: responses[:size]})
+        hours = health.stream_fetch_health_hourly(spark, data_dir, str(root), batches=1)
+        assert_same_rows(rows_of(hours), sql_rows("stream_fetch_health_hourly", data_dir))
+        shutil.rmtree(root / health.HOURLY_HEALTH.area / "_stream")
+
+
+def test_the_time_range_of_a_batch_reaches_the_scan_of_stored_rows(spark, awkward_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    fetches = inputs.X_RESPONSES.read(session, awkward_dir)
+    seen = Table("probe", "seen", "seq bigint, fetched_at timestamp")
+    with Warehouse(session).transaction(seen.area) as transaction:
+        transaction.replace(seen, fetches)
+        plan = final_plan(stored_near(transaction, seen, fetches))
+    assert "GreaterThanOrEqual(fetched_at," in plan and "LessThanOrEqual(fetched_at," in plan
 
 
 @pytest.mark.parametrize("transform", [lambda rows: rows, lambda rows: rows.groupBy("seq").count()])
