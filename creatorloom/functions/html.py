@@ -120,7 +120,8 @@ def sole_texts(fragment: ColumnOrName, tag: str) -> Column:
     The piece may be wrapped in further elements, as in ``<span><b>text</b></span>``.
     """
     name = _named(tag)
-    wrapper_starts = rf"(?:\x00<(?!{_named(_VOID_ELEMENTS)})\p{{Alpha}}{_TO_TAG_END})*+"
+    no_wrapper = _named(f"{tag}|{_VOID_ELEMENTS}")
+    wrapper_starts = rf"(?:\x00<(?!{no_wrapper})\p{{Alpha}}{_TO_TAG_END})*+"
     wrapper_ends = rf"(?:\x00</(?!{name}){_TO_TAG_END})*+"
     pattern = (
         rf"\x00<{name}{_TO_TAG_END}{wrapper_starts}([^\x00]++){wrapper_ends}(?:\x00</{name}|\z)"
@@ -165,12 +166,13 @@ def _decode_each(texts: Column, entity: str) -> Column:
         WHEN code = 0 OR code > {0x10FFFF} OR (code >= {0xD800} AND code <= {0xDFFF}) THEN '\ufffd'
         ELSE decode(unhex(lpad(hex(code), 8, '0')), 'UTF-32')
     END"""
+    decoded = let_sql("code", code_point, character)
     decode = f"""written -> IF(
         contains(written, '&'),
         array_join(
             transform(
                 regexp_extract_all(written, r'(?s){entity}|&|[^&]++', 0),
-                part -> IF(startswith(part, '&'), {let_sql("code", code_point, character)}, part)),
+                part -> IF(startswith(part, '&') AND part != '&', {decoded}, part)),
             ''),
         written)"""
     return F.call_function("transform", texts, F.expr(decode))

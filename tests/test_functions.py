@@ -1,5 +1,6 @@
 """Column functions on hand-written edge cases. All texts, the damaged ones too, are made up."""
 
+import json
 import random
 from datetime import date, datetime
 
@@ -152,6 +153,20 @@ def test_json_object_accepts_only_one_whole_object(spark):
     check(spark, lambda body: payloads.json_object(body, "a: bigint, b: string"), cases)
 
 
+def test_json_object_agrees_with_python_on_randomly_damaged_bodies(spark):
+    whole = json.dumps({"a": 12, "list": [{"b": "é\n"}, {"z": [1.5, True, {"y": None}]}]})
+    chance, cases = random.Random(9), {}
+    for _ in range(3_000):
+        place, inserted = chance.randrange(len(whole)), chance.choice(["", *"{}[]\",:\\ 0-e.'\n"])
+        body = whole[:place] + inserted + whole[place + chance.randrange(2) :]
+        try:
+            cases[body] = isinstance(json.loads(body), dict)
+        except ValueError:
+            cases[body] = False
+    fields = "a: bigint, list: array<struct<b: string>>"
+    check(spark, lambda body: payloads.json_object(body, fields).isNotNull(), cases)
+
+
 def test_leaf_paths(spark):
     cases = {
         '{"b":[[1],{"\\u0063":""}],"a":false,"n":null,"e":{},"l":[]}': ["a", "b[].c", "b[][]"],

@@ -91,6 +91,8 @@ def test_sole_texts(spark):
         "<span>a<b>b</b></span><span><br>c</span><span><b></b>d</span><span></span>": [],
         "<span>mixed <span>inner</span></span>": ["inner"],
         "<span><b>left open": ["left open"],
+        "<span>" * 50_000: [],
+        "<span><span>twice wrapped</span></span>": ["twice wrapped"],
     }
     check(spark, lambda page: html.sole_texts(html.markup(page), "span"), cases)
 
