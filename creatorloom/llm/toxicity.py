@@ -1,11 +1,12 @@
 """Toxic passages as maximal scoring segments.
 
-A word's score is its log-odds between toxic and clean examples under a Dirichlet prior (Monroe et
-al., 2008). Words without significant evidence share one small negative score. One linear scan finds
-all maximal segments of a text (Ruzzo and Tompa, 1999). Their chance scores in clean text follow an
-extreme-value law (Karlin and Altschul, 1990), which gives each segment a p-value that allows for
-the text's length. A document's evidence is the surprise of its passages, and a logistic curve turns
-that into a probability. Both are calibrated on examples whose words were scored without them.
+A word's score is the log-odds, its own or its stem's, between toxic and clean examples under a
+Dirichlet prior (Monroe et al., 2008). Words without significant evidence share one small negative
+score. One linear scan finds all maximal segments of a text (Ruzzo and Tompa, 1999). Their chance
+scores in clean text follow an extreme-value law (Karlin and Altschul, 1990), which gives each
+segment a p-value that allows for the text's length. A document's evidence is the surprise of its
+passages, and a logistic curve turns that into a probability. Both are calibrated on examples whose
+words were scored without them.
 """
 
 from collections.abc import Iterator
@@ -31,19 +32,20 @@ from creatorloom.llm.words import LETTERS_AND_DIGITS, Words, split_words
 from creatorloom.operators.joins import skew_safe_join
 from creatorloom.operators.staging import staged, staging_scope
 
-# A word needs these log-odds, and this G statistic (p < 0.001), for a score of its own.
+# A word needs at least these log-odds and this G statistic (p < 0.001) for a score of its own.
 MIN_LOG_ODDS = 1.0
 MIN_G_STATISTIC = 10.83
 # The p-value up to which a segment is a toxic passage.
 SIGNIFICANCE = 0.01
 
+_STEM_CHARS = 5
 _FOLDS = 5
 _SKETCH_HASHES = 5
 _CHUNK_BYTES = 4 * 2**20
 
 
 class Lexicon(NamedTuple):
-    """The words that speak for toxicity, their scores, and the score of every other word."""
+    """The words and ``stem*``s that speak for toxicity, their scores, and that of all others."""
 
     words: pa.Array
     scores: np.ndarray
@@ -53,13 +55,19 @@ class Lexicon(NamedTuple):
 class Calibration(NamedTuple):
     """Clean text has ``rate`` segments per word, whose scores fall off by ``decay``.
 
-    ``intercept`` and ``slope`` give the log-odds of a document from its evidence.
+    ``intercept`` and ``slope`` give the log-odds of a document from its evidence, and ``floor`` is
+    the chance that one without any is toxic all the same.
     """
 
     rate: float = 1e-3
     decay: float = 1.0
     intercept: float = -4.0
     slope: float = 2.0
+    floor: float = 0.0
+
+    def probability(self, evidence: np.ndarray) -> np.ndarray:
+        explained = _logistic(self.intercept + self.slope * evidence) * (evidence > 0)
+        return self.floor + (1 - self.floor) * explained
 
     def surprise(self, scores: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The negative logarithm of the chance that a clean text has a segment this good."""
@@ -94,12 +102,14 @@ def fit_toxicity(
     with staging_scope():
         examples = _examples(documents, labels, id_column, text_column, max_examples)
         words, counts, totals = _word_counts(examples, max_words)
+        lexicon = _lexicon(words, counts.sum(1), totals.sum(0), prior_strength)
+        if not len(lexicon.words):
+            return ToxicityModel(lexicon, Calibration())
         without_fold = [
             _lexicon(words, counts.sum(1) - counts[:, fold], totals.sum(0) - part, prior_strength)
             for fold, part in enumerate(totals)
         ]
-        calibration = _calibrate(examples, without_fold)
-    return ToxicityModel(_lexicon(words, counts.sum(1), totals.sum(0), prior_strength), calibration)
+        return ToxicityModel(lexicon, _calibrate(examples, without_fold))
 
 
 def score_toxicity(
@@ -152,11 +162,24 @@ def _normalised(texts: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN]", " ")
 
 
+def _forms(words: Words) -> tuple[pa.Array, np.ndarray]:
+    """The distinct words and stems, and in two rows the places of each word and of its stem."""
+    coded = words.values.dictionary_encode()
+    whole = coded.dictionary.cast(pa.string())
+    cut = pc.binary_join_element_wise(pc.utf8_slice_codeunits(whole, 0, _STEM_CHARS), "*", "")
+    stems = pc.if_else(pc.greater(pc.utf8_length(whole), _STEM_CHARS), cut, whole)
+    forms = pa.concat_arrays([whole, stems]).cast(pa.binary()).dictionary_encode()
+    places = forms.indices.to_numpy().reshape(2, len(whole))
+    return forms.dictionary, places.take(coded.indices.to_numpy(), axis=1)
+
+
 def _segments(words: Words, lexicon: Lexicon) -> tuple[np.ndarray, ...]:
     """The text, first word, last word and score of every maximal segment."""
-    entries = words.places_in(lexicon.words)
-    places = np.flatnonzero(entries >= 0)
-    scores, bounds = lexicon.scores[entries[places]], places.searchsorted(offsets_of(words.per_text))
+    forms, uses = _forms(words)
+    entries = pc.index_in(forms, value_set=lexicon.words).fill_null(-1).to_numpy()
+    scores = np.maximum(*np.append(lexicon.scores, 0)[entries].take(uses))
+    places = np.flatnonzero(scores)
+    scores, bounds = scores[places], places.searchsorted(offsets_of(words.per_text))
     found = []
     for text in np.flatnonzero(np.diff(bounds)):
         own = slice(bounds[text], bounds[text + 1])
@@ -202,7 +225,7 @@ def _judge(texts: pa.Array, lexicon: Lexicon, calibration: Calibration) -> list:
         log_odds=scores[keep],
         p_value=np.exp(-surprises[keep]),
     )
-    return [_logistic(calibration.intercept + calibration.slope * evidence), passages]
+    return [calibration.probability(evidence), passages]
 
 
 def _examples(
@@ -288,16 +311,16 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Weighted counts by word and ``cell``, which holds fold and class. A null word stands for all."""
     for examples in _example_chunks(batches):
         words = split_words(_normalised(examples["text"]), LETTERS_AND_DIGITS)
-        coded = words.values.dictionary_encode()
-        uses = np.sort(words.texts() << 32 | coded.indices.to_numpy())
+        forms, uses = _forms(words)
+        uses = np.sort(words.texts() << 32 | uses, axis=None)
         texts, entries = np.divmod(uses[run_heads(uses)], 2**32)
         cells = (2 * examples["fold"].to_numpy() + examples["toxic"].to_numpy())[texts]
-        size = 2 * _FOLDS * (len(coded.dictionary) + 1)
+        size = 2 * _FOLDS * (len(forms) + 1)
         sums = np.bincount(2 * _FOLDS * entries + cells, examples["weight"].to_numpy()[texts], size)
         sums = sums.astype(np.float64).reshape(-1, 2 * _FOLDS)
         sums[-1] = sums.sum(axis=0)
         entries, cells = np.nonzero(sums)
-        spelled = pa.concat_arrays([coded.dictionary, pa.nulls(1, pa.binary())]).take(entries)
+        spelled = pa.concat_arrays([forms, pa.nulls(1, pa.binary())]).take(entries)
         yield pa.record_batch(
             {"word": spelled, "cell": cells.astype(np.int8), "weight": sums[entries, cells]}
         )
@@ -313,7 +336,9 @@ def _lexicon(words: pa.Array, counts: np.ndarray, totals: np.ndarray, prior: flo
     scores = np.log(odds[:, 1] / odds[:, 0])
     expected = counts.sum(axis=1, keepdims=True) * shares
     g_statistic = 2 * (counts * np.log((counts + 1e-6) / (expected + 1e-6))).sum(axis=1)
-    keep = (scores >= MIN_LOG_ODDS) & (g_statistic >= MIN_G_STATISTIC)
+    # Among n words that mean nothing, the greatest statistic is about 2 ln n.
+    by_chance = 2 * np.log(len(words) + 1)
+    keep = (scores >= MIN_LOG_ODDS) & (g_statistic >= max(MIN_G_STATISTIC, by_chance))
     clean_rest, toxic_rest = 1 - counts[keep].sum(axis=0) / (totals + 1)
     return Lexicon(words.filter(keep), scores[keep], min(np.log(toxic_rest / clean_rest), -1e-3))
 
@@ -349,8 +374,10 @@ def _calibrate(examples: DataFrame, without_fold: list[Lexicon]) -> Calibration:
     peaks, excess = clean[texts].sum() + 1, clean[texts] @ (scores - MIN_LOG_ODDS)
     law = Calibration(peaks / (clean @ words + 1 / default.rate), peaks / (excess + default.decay))
     evidence = _evidence(texts, law.surprise(scores, words[texts]), len(table))
-    intercept, slope = _fit_logistic(evidence, toxic, weights, np.array(default[2:]))
-    return law._replace(intercept=intercept, slope=max(slope, 0.0))
+    prior, silent = np.array([default.intercept, default.slope]), weights * (evidence == 0)
+    intercept, slope = _fit_logistic(evidence, toxic, weights - silent, prior)
+    floor = silent @ toxic / (silent.sum() + 1)
+    return law._replace(intercept=intercept, slope=max(slope, 0.0), floor=floor)
 
 
 def _fit_logistic(
