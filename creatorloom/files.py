@@ -1,5 +1,6 @@
 """Small control files on any file system that Spark can reach."""
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -26,8 +27,9 @@ class Location:
         status = self._files.getFileStatus(self._path)
         return f"{status.getLen()}@{status.getModificationTime()}"
 
-    def count_children(self, pattern: str) -> int:
-        return len(self._files.globStatus(self._path.suffix(f"/{pattern}")) or ())
+    def total_size(self) -> int:
+        """The bytes of all files at or under this path."""
+        return self._files.getContentSummary(self._path).getLength() if self.exists() else 0
 
     def last_child(self, pattern: str) -> str | None:
         """The greatest name in this folder that matches a glob, if any."""
@@ -50,12 +52,22 @@ class Location:
             stream.close()
 
     def create(self, content: str) -> None:
-        """Create this file whole or not at all. Raises ``FileExistsError`` if it is taken."""
+        """Create this file whole or not at all. Raises ``FileExistsError`` if it is taken.
+
+        Of two writers only one succeeds on a local disk and on HDFS. Object stores have no
+        exclusive rename, so there writers must take turns.
+        """
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
             stream.write(content.encode())
         finally:
             stream.close()
-        if self.exists() or not self._files.rename(draft, self._path):
+        if self._files.getUri().getScheme() == "file":
+            # A local rename replaces its target, whereas a link fails.
+            try:
+                os.link(draft.toUri().getPath(), self._path.toUri().getPath())
+            finally:
+                self._files.delete(draft, False)
+        elif self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(self._path.toString())

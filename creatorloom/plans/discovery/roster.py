@@ -9,6 +9,8 @@ from creatorloom.sources.inputs import ROSTER
 
 PLATFORMS = ("instagram", "youtube", "tiktok", "x")
 
+_BITMAP_WORDS = 2**20
+
 
 def roster_handle(platform: str) -> Column:
     """A roster row's normalised name on ``platform``; null if the cell is null or blank.
@@ -44,6 +46,25 @@ def on_roster(
     return skew_safe_join(rows, handles, [column])
 
 
+def maybe_on_roster(landed: DataFrame, roster: DataFrame, platform: str) -> DataFrame:
+    """Drop most deliveries for handles off the roster, before anybody parses them.
+
+    The roster is broadcast as a bitmap of hashes, in at most ``_BITMAP_WORDS`` words however large
+    it is. A few strangers pass, so ``on_roster`` still has to follow.
+    """
+
+    def place(handle: Column) -> tuple[Column, Column]:
+        hashed = F.xxhash64(handle)
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, 64).cast("int"))
+        return F.pmod(F.shiftright(hashed, 6), _BITMAP_WORDS), bit
+
+    word, bit = place(roster_handle(platform))
+    bitmap = roster.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    word, bit = place(text.normalised("requested_handle"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return landed.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def roster_handles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct accounts that the platform loads work on, and how many rows name each."""
     named = accounts(ROSTER.read(spark, data_dir))

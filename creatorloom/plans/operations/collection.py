@@ -8,7 +8,6 @@ from creatorloom.operators.joins import skew_safe_join
 from creatorloom.operators.rows import latest_per_key
 from creatorloom.plans.discovery import roster, search
 from creatorloom.plans.platforms import instagram, youtube
-from creatorloom.plans.platforms.loading import DEFAULTS, LoadOptions
 from creatorloom.settings import HOSTS, MIN_FOLLOWERS, Hosts
 from creatorloom.sources import inputs
 from creatorloom.sources.inputs import ENTRY_ORDER, FETCH_ORDER
@@ -69,13 +68,17 @@ def renamed_roster_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return renamed_accounts(inputs.ROSTER.read(spark, data_dir), profiles)
 
 
-def upload_pickup(uploads: DataFrame) -> DataFrame:
-    """Per video: when it was first and last listed, and how long after its publication."""
+def upload_pickup(listings: DataFrame) -> DataFrame:
+    """Per video: when it was first and last listed, and how long after its publication.
+
+    The time of publication is the first readable one, or null.
+    """
+    if_dated = F.when(F.isnotnull("video_published_at"), F.struct(*ENTRY_ORDER))
     delay = times.elapsed("video_published_at", "first_seen_at", times.HOUR)
     return (
-        uploads.groupBy("video_id")
+        listings.groupBy("video_id")
         .agg(
-            F.min_by("video_published_at", F.struct(*ENTRY_ORDER)).alias("video_published_at"),
+            F.min_by("video_published_at", if_dated).alias("video_published_at"),
             F.min("fetched_at").alias("first_seen_at"),
             F.max("fetched_at").alias("last_seen_at"),
         )
@@ -83,12 +86,10 @@ def upload_pickup(uploads: DataFrame) -> DataFrame:
     )
 
 
-def youtube_upload_pickup(
-    spark: SparkSession, data_dir: str, options: LoadOptions = DEFAULTS
-) -> DataFrame:
-    """When each video was first seen, which the video table forgets with every update."""
+def youtube_upload_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each listed video was first seen, which the video table forgets with every update."""
     playlists = inputs.YOUTUBE_PLAYLIST_RESPONSES.read(spark, data_dir)
-    return upload_pickup(youtube.recent_uploads(playlists, options))
+    return upload_pickup(youtube.listed_videos(playlists))
 
 
 def floor_errors(

@@ -9,7 +9,7 @@ from creatorloom.plans.platforms import instagram_load
 from creatorloom.plans.platforms.loading import DEFAULTS, LoadOptions
 from creatorloom.sources.inputs import ROSTER, STORED_POSTS
 from creatorloom.sources.tables import INSTAGRAM_POSTS, TIKTOK_POSTS, X_TWEETS, YOUTUBE_VIDEOS
-from creatorloom.sources.warehouse import Warehouse
+from creatorloom.sources.warehouse import Snapshot, Warehouse
 
 FEED_COLUMNS = {
     "platform": "string",
@@ -93,6 +93,21 @@ def post_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def changes_between(earlier: Snapshot, current: Snapshot, first_posts: DataFrame) -> DataFrame:
+    """The ``post_changes`` between two commits; only posts written in between are compared.
+
+    ``first_posts`` are those that the table started with, in case it didn't exist ``earlier``.
+    """
+    written = current.keys_fetched_since(INSTAGRAM_POSTS, earlier).distinct()
+
+    def narrow(posts: DataFrame) -> DataFrame:
+        return posts.join(written, "post_id", "left_semi")
+
+    existed = earlier.exists(INSTAGRAM_POSTS)
+    before = earlier.read(INSTAGRAM_POSTS, narrow) if existed else narrow(first_posts)
+    return post_changes(before, current.read(INSTAGRAM_POSTS, narrow))
+
+
 def post_upsert_change_feed(
     spark: SparkSession,
     data_dir: str,
@@ -107,10 +122,10 @@ def post_upsert_change_feed(
     warehouse = Warehouse(spark, warehouse_dir)
     instagram_load.load(warehouse, data_dir, ROSTER.read(spark, data_dir), options)
     current = warehouse.snapshot(INSTAGRAM_POSTS.area)
-    reported = warehouse.snapshot("post_changes").marks.get("up_to_commit")
-    if reported:
-        before = warehouse.snapshot(INSTAGRAM_POSTS.area, reported).read(INSTAGRAM_POSTS)
-    else:
-        before = STORED_POSTS.read_optional(spark, data_dir)
-    changes = post_changes(before, current.read(INSTAGRAM_POSTS))
+    reported = warehouse.snapshot("post_changes").marks.get("up_to_commit", 0)
+    changes = changes_between(
+        warehouse.snapshot(current.area, reported),
+        current,
+        STORED_POSTS.read_optional(spark, data_dir),
+    )
     return warehouse.publish("post_changes", changes, marks={"up_to_commit": current.number})

@@ -1,20 +1,22 @@
 """The Instagram load: roster accounts' profiles and recent posts into two keyed tables."""
 
 import logging
-from datetime import date
+from datetime import UTC, date, datetime, time, timedelta
+from itertools import dropwhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from creatorloom.functions import times
+from creatorloom.operators.rows import union_all
 from creatorloom.operators.staging import staged, staging_scope
-from creatorloom.plans.discovery.roster import on_roster
+from creatorloom.plans.discovery.roster import maybe_on_roster, on_roster
 from creatorloom.plans.platforms import instagram
 from creatorloom.plans.platforms.loading import DEFAULTS, Load, LoadOptions, loading
 from creatorloom.session import JobPool
 from creatorloom.sources import inputs
 from creatorloom.sources.tables import INSTAGRAM_POSTS, INSTAGRAM_USERS, Table
-from creatorloom.sources.warehouse import Transaction, Warehouse
+from creatorloom.sources.warehouse import Snapshot, Transaction, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +29,10 @@ BACKFILL_LOG = Table(
     "posts_updated bigint, user_rows bigint, post_rows bigint",
     key=("week_start",),
 )
+# The week in which the backfill inserted each user and post, so that weeks can be logged again.
+BACKFILL_INSERTS = Table(
+    AREA, "backfill_inserts", "is_user boolean, id string, week_start date", key=("is_user", "id")
+)
 
 
 def has_business_account(spark: SparkSession, data_dir: str) -> bool:
@@ -64,7 +70,8 @@ def load(
             responses = options.in_period(inputs.INSTAGRAM_RESPONSES.read(spark, data_dir))
             flat = staged(_flat_roster_rows(responses, roster, options))
             counting = pool.submit(_skipped_by_status, flat)
-            _upsert_users_and_posts(run, flat, options)
+            run.upsert(INSTAGRAM_USERS, instagram.user_rows(flat, options))
+            run.upsert(INSTAGRAM_POSTS, instagram.post_rows(flat), run.keys(INSTAGRAM_USERS))
             skipped = counting.result()
             log.info("Responses of roster accounts that were not usable: %s", skipped)
     return run.transaction.rows_written | skipped
@@ -74,30 +81,49 @@ def load(
 def backfill(
     warehouse: Warehouse, data_dir: str, roster: DataFrame, options: LoadOptions = DEFAULTS
 ) -> None:
-    """Load the responses one UTC week at a time, going on after the weeks already committed.
+    """Load the responses one UTC week at a time, from the first week that is new or has changed.
 
-    A week's users, posts, rejects and its row in ``BACKFILL_LOG`` are one commit. The bodies are
-    parsed once, into a table partitioned by week, so each week reads only its own share.
+    A week's users, posts, rejects and its row in ``BACKFILL_LOG`` are one commit, which also notes
+    what had landed for it. If more lands later, that week and those after it are loaded and logged
+    again. The bodies are parsed once, into a table partitioned by week.
     """
     spark = warehouse.spark
     week_start = times.utc_week("fetched_at")
-    done = warehouse.snapshot(AREA).marks.get("backfilled_weeks", [])
-    responses = options.in_period(inputs.INSTAGRAM_RESPONSES.read(spark, data_dir))
-    responses = responses.where(~week_start.isin([date.fromisoformat(week) for week in done]))
-    weeks = sorted(week for (week,) in responses.select(week_start).distinct().collect())
+    responses = inputs.INSTAGRAM_RESPONSES.read(spark, data_dir)
+    if options.fetched_since:
+        day = options.fetched_since.astimezone(UTC).date()
+        responses = _from_day(responses, day - timedelta(days=day.weekday()))
+    is_linked = has_business_account(spark, data_dir)
+    counted = responses.groupBy(week_start).agg(F.count("*"), F.max("seq")).collect()
+    landed = {week.isoformat(): [*figures, is_linked] for week, *figures in sorted(counted)}
+    loaded = warehouse.snapshot(AREA).marks.get("backfilled", {})
+    weeks = list(dropwhile(lambda week: landed[week] == loaded.get(week), landed))
     if not weeks:
         return
-    answers = responses.where(F.expr(inputs.ANSWERED) & has_business_account(spark, data_dir))
-    flat = _flat_roster_rows(answers, roster, options).withColumn("week_start", week_start)
-    by_week = staged(flat, partition_by="week_start")
+    answers = _from_day(responses, date.fromisoformat(weeks[0])).where(inputs.ANSWERED)
+    flat = _flat_roster_rows(answers.where(F.lit(is_linked)), roster, options)
+    by_week = staged(flat.withColumn("week_start", week_start), partition_by="week_start")
 
+    loaded, sizes = {week: loaded[week] for week in loaded if week < weeks[0]}, None
     for week in weeks:
         with loading(warehouse, AREA) as run:
-            transaction = run.transaction
-            create_tables(transaction, data_dir)
-            _upsert_users_and_posts(run, by_week.where(F.col("week_start") == week), options)
-            transaction.upsert(BACKFILL_LOG, _log_row(week, run))
-            transaction.marks.setdefault("backfilled_weeks", []).append(week.isoformat())
+            create_tables(run.transaction, data_dir)
+            sizes = sizes or _sizes_before(run.transaction, week)
+            sizes = _load_week(run, by_week.where(f"week_start = '{week}'"), week, sizes, options)
+            loaded[week] = landed[week]
+            run.transaction.marks["backfilled"] = loaded
+
+
+def keys_present(snapshot: Snapshot, wanted: DataFrame, week: str) -> DataFrame:
+    """Those ``wanted`` keys (``is_user``, ``id``) that the tables held before ``week`` was loaded.
+
+    The stored keys are only scanned; what is shuffled follows the size of the week.
+    """
+    key = list(BACKFILL_INSERTS.key)
+    stored = _keys(snapshot.read_history(INSTAGRAM_USERS), snapshot.read_history(INSTAGRAM_POSTS))
+    entries = union_all([stored, snapshot.read_history(BACKFILL_INSERTS)])
+    dated = entries.join(wanted, key).groupBy(key).agg(F.min("week_start").alias("inserted"))
+    return dated.where(f"inserted IS NULL OR inserted < '{week}'").select(key)
 
 
 def instagram_load_users(
@@ -137,32 +163,61 @@ def instagram_weekly_backfill(
 
 
 def _flat_roster_rows(responses: DataFrame, roster: DataFrame, options: LoadOptions) -> DataFrame:
+    responses = maybe_on_roster(responses, roster, "instagram")
     parsed = instagram.parse(responses, instagram.ALL_POST_FIELDS)
     return instagram.flatten(on_roster(parsed, roster, "instagram"), options)
 
 
-def _upsert_users_and_posts(run: Load, flat: DataFrame, options: LoadOptions) -> None:
-    run.upsert(INSTAGRAM_USERS, instagram.user_rows(flat, options))
-    run.upsert(INSTAGRAM_POSTS, instagram.post_rows(flat), check_parent=True)
-
-
 def _skipped_by_status(flat: DataFrame) -> dict[str, int]:
     unusable = flat.where("status != 'OK'").groupBy("status").agg(F.count_distinct("seq"))
     return {f"skipped_{status.lower()}": responses for status, responses in unusable.collect()}
 
 
-def _log_row(week: date, run: Load) -> DataFrame:
-    """Count a week's inserts and updates from the keys before it and the keys that it accepted."""
-    users = run.keys(INSTAGRAM_USERS).selectExpr("true AS is_user", "user_id AS id", "is_incoming")
-    posts = run.keys(INSTAGRAM_POSTS).selectExpr("false", "post_id", "is_incoming")
-    outcome = "CASE WHEN every(is_incoming) THEN 'insert' WHEN any(is_incoming) THEN 'update' END"
-    keys = users.union(posts).groupBy("is_user", "id").agg(F.expr(outcome).alias("outcome"))
-    return keys.selectExpr(
-        f"DATE '{week}' AS week_start",
-        "count_if(is_user AND outcome = 'insert') AS users_inserted",
-        "count_if(is_user AND outcome = 'update') AS users_updated",
-        "count_if(NOT is_user AND outcome = 'insert') AS posts_inserted",
-        "count_if(NOT is_user AND outcome = 'update') AS posts_updated",
-        "count_if(is_user) AS user_rows",
-        "count_if(NOT is_user) AS post_rows",
+def _from_day(responses: DataFrame, day: date) -> DataFrame:
+    return responses.where(F.col("fetched_at") >= datetime.combine(day, time(), UTC))
+
+
+def _sizes_before(transaction: Transaction, week: str) -> list[int]:
+    """The numbers of users and of posts, without those that ``week`` or a later one inserted."""
+    later = transaction.read(BACKFILL_INSERTS).where(f"week_start >= '{week}'")
+    entries = (
+        later.selectExpr("is_user", "-1 AS change")
+        .union(transaction.read(INSTAGRAM_USERS).selectExpr("true", "1"))
+        .union(transaction.read(INSTAGRAM_POSTS).selectExpr("false", "1"))
+    )
+    sizes = dict(entries.groupBy("is_user").sum("change").collect())
+    return [sizes.get(True, 0), sizes.get(False, 0)]
+
+
+def _load_week(
+    run: Load, flat: DataFrame, week: str, sizes: list[int], options: LoadOptions
+) -> list[int]:
+    """Upsert and log one week, and return the numbers of users and of posts after it."""
+    transaction = run.transaction
+    users, posts = instagram.user_rows(flat, options), instagram.post_rows(flat)
+    present = staged(keys_present(transaction, _keys(users, posts).distinct(), week))
+    new_users = run.upsert(INSTAGRAM_USERS, users)
+    parents = new_users.union(present.where("is_user").select("id"))
+    accepted = _keys(new_users, run.upsert(INSTAGRAM_POSTS, posts, parents))
+
+    counts = Observation()
+    outcomes = accepted.join(present.selectExpr("*", "true AS known"), ["is_user", "id"], "left")
+    outcomes = outcomes.observe(
+        counts,
+        F.expr("count_if(is_user AND known IS NULL) AS users_inserted"),
+        F.expr("count_if(is_user AND known) AS users_updated"),
+        F.expr("count_if(NOT is_user AND known IS NULL) AS posts_inserted"),
+        F.expr("count_if(NOT is_user AND known) AS posts_updated"),
     )
+    inserts = staged(outcomes).where("known IS NULL").withColumn("week_start", F.lit(week))
+    transaction.upsert(BACKFILL_INSERTS, inserts)
+    sizes = [sizes[0] + counts.get["users_inserted"], sizes[1] + counts.get["posts_inserted"]]
+    row = counts.get | {"week_start": week, "user_rows": sizes[0], "post_rows": sizes[1]}
+    literals = (F.lit(value).alias(name) for name, value in row.items())
+    transaction.upsert(BACKFILL_LOG, transaction.spark.range(0, 1, 1, 1).select(*literals))
+    return sizes
+
+
+def _keys(users: DataFrame, posts: DataFrame) -> DataFrame:
+    user_keys = users.selectExpr("true AS is_user", "user_id AS id")
+    return user_keys.union(posts.selectExpr("false", "post_id"))

@@ -63,24 +63,24 @@ class Load:
         self,
         table: Table,
         incoming: DataFrame,
-        check_parent: bool = False,
+        parents: DataFrame | None = None,
         also_check: Sequence[Table] = (),
-    ) -> None:
-        """Upsert the latest valid row of each key; parent tables have to come first.
+    ) -> DataFrame:
+        """Upsert the latest valid row of each key, and return the distinct keys accepted.
 
         ``incoming`` has the table's ``versioned_by`` columns and may hold repeated deliveries. It
-        is read more than once, so it should be staged.
+        is read more than once, so it should be staged. With ``parents``, a row must refer to one.
         """
-        parents = self.keys(table.parent[1]) if check_parent else None
         checked = quality.with_broken_rule(incoming, table, parents, also_check)
         accepted = checked.where("rule IS NULL")
-        stored = self.transaction.read_history(table).selectExpr(*table.key, "false AS is_incoming")
+        keys = accepted.select(*table.key).distinct()
+        self._keys[table.name] = self.transaction.read_history(table).select(*table.key).union(keys)
         self.transaction.upsert(table, accepted)
-        self._keys[table.name] = stored.union(accepted.selectExpr(*table.key, "true").distinct())
         self._rejects.append(quality.rejects(checked, table))
+        return keys
 
     def keys(self, table: Table) -> DataFrame:
-        """An upserted table's stored and accepted keys, with repeats, told by ``is_incoming``."""
+        """An upserted table's stored and accepted keys, with repeats."""
         return self._keys[table.name]
 
     def write_quarantine(self) -> None:

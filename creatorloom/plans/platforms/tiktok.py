@@ -7,7 +7,7 @@ from creatorloom.functions import counts, html, links, text
 from creatorloom.functions.expressions import computed_once
 from creatorloom.operators.rows import explode_entries
 from creatorloom.operators.staging import staged
-from creatorloom.plans.discovery.roster import on_roster
+from creatorloom.plans.discovery.roster import maybe_on_roster, on_roster
 from creatorloom.plans.platforms.loading import DEFAULTS, LoadOptions, loading
 from creatorloom.settings import HOSTS, POSTS_PER_RESPONSE, Hosts
 from creatorloom.sources.inputs import ANSWERED, ROSTER, TIKTOK_PAGES
@@ -80,12 +80,12 @@ def load(
     By default a page without own videos, such as a sign-in wall, never overwrites its user.
     """
     landed = options.in_period(TIKTOK_PAGES.read(warehouse.spark, data_dir))
-    pages = parse(landed, options.posts_per_response)
+    pages = parse(maybe_on_roster(landed, roster, "tiktok"), options.posts_per_response)
     is_wanted = F.exists("blocks", _is_own_video) | options.keep_profiles_without_posts
     with loading(warehouse, TIKTOK_USERS.area) as run:
         pages = staged(on_roster(pages, roster, "tiktok", "username"))
         run.upsert(TIKTOK_USERS, profiles(pages.where(is_wanted), options.hosts))
-        run.upsert(TIKTOK_POSTS, own_videos(pages), check_parent=True)
+        run.upsert(TIKTOK_POSTS, own_videos(pages), run.keys(TIKTOK_USERS))
     return run.transaction.rows_written
 
 

@@ -1,18 +1,20 @@
 """YouTube channel, playlist and statistics responses, and their load into two keyed tables."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creatorloom.functions import counts, links, text, times
 from creatorloom.operators.joins import skew_safe_join
-from creatorloom.operators.rows import explode_entries, latest_per_key
+from creatorloom.operators.rows import explode_entries, latest_per_key, union_all
 from creatorloom.operators.staging import staged
-from creatorloom.plans.discovery.roster import on_roster
+from creatorloom.plans.discovery.roster import maybe_on_roster, on_roster
 from creatorloom.plans.platforms.loading import DEFAULTS, LoadOptions, loading, readable_replies
 from creatorloom.session import JobPool
 from creatorloom.sources import inputs
-from creatorloom.sources.tables import YOUTUBE_CHANNELS, YOUTUBE_VIDEOS
-from creatorloom.sources.warehouse import Warehouse
+from creatorloom.sources.tables import YOUTUBE_CHANNELS, YOUTUBE_VIDEOS, Table
+from creatorloom.sources.warehouse import Snapshot, Warehouse
 
 # The characters that become spaces in channel descriptions, and in video titles and descriptions.
 BLANKED_IN_CHANNELS = "#|@/"
@@ -34,6 +36,33 @@ _STATISTICS_FIELDS = """items: array<struct<
 
 VIDEO_COUNTS = ("video_views", "video_likes", "video_comments")
 
+# A channel, its playlist and a video's statistics are fetched apart, so a scheduled run may get one
+# without the others. These tables keep the latest of each for the runs to come.
+_FETCH = "fetched_at timestamp, seq bigint"
+WAITING_CHANNELS = Table(
+    YOUTUBE_CHANNELS.area,
+    "waiting_channels",
+    f"{YOUTUBE_CHANNELS.schema}, {_FETCH}",
+    key=("channel_id", "uploads_playlist_id", "username"),
+    versioned_by=inputs.FETCH_ORDER,
+)
+LISTED_UPLOADS = Table(
+    YOUTUBE_CHANNELS.area,
+    "listed_uploads",
+    "video_id string, uploads_playlist_id string, video_title string, video_description string, "
+    f"video_published_at timestamp, video_url string, {_FETCH}, pos int",
+    key=("video_id", "uploads_playlist_id"),
+    versioned_by=inputs.ENTRY_ORDER,
+)
+VIDEO_STATS = Table(
+    YOUTUBE_CHANNELS.area,
+    "video_stats",
+    "video_id string, video_views bigint, video_likes bigint, video_comments bigint, "
+    f"{_FETCH}, pos int",
+    key=("video_id",),
+    versioned_by=inputs.ENTRY_ORDER,
+)
+
 
 def channels(responses: DataFrame) -> DataFrame:
     """The first channel of each delivery, if it has all required keys and readable counts."""
@@ -81,6 +110,17 @@ def recent_uploads(responses: DataFrame, options: LoadOptions = DEFAULTS) -> Dat
     return uploads.where(times.is_recent("video_published_at", "fetched_at", options.recent_days))
 
 
+def listed_videos(responses: DataFrame) -> DataFrame:
+    """Every video that each delivery lists, however old; an unreadable time is null."""
+    replies = readable_replies(responses, _PLAYLIST_FIELDS)
+    items = explode_entries(replies, "reply.items.contentDetails", inputs.FETCH_ORDER)
+    return items.where("entry.videoId IS NOT NULL").select(
+        *inputs.ENTRY_ORDER,
+        F.expr("entry.videoId AS video_id"),
+        times.iso_instant("entry.videoPublishedAt").alias("video_published_at"),
+    )
+
+
 def video_stats(responses: DataFrame) -> DataFrame:
     """The counts of every video listed in each delivery, unless one of them is unreadable."""
     replies = readable_replies(responses, _STATISTICS_FIELDS)
@@ -115,22 +155,36 @@ def videos(uploads: DataFrame, loaded_channels: DataFrame, stats: DataFrame) ->
 def load(
     warehouse: Warehouse, data_dir: str, roster: DataFrame, options: LoadOptions = DEFAULTS
 ) -> dict[str, int]:
-    """Upsert channels and videos in one commit, and return the rows upserted per table."""
-    spark = warehouse.spark
-    playlists = options.in_period(inputs.YOUTUBE_PLAYLIST_RESPONSES.read(spark, data_dir))
-    statistics = options.in_period(inputs.YOUTUBE_STATS_RESPONSES.read_optional(spark, data_dir))
-    uploads, stats = recent_uploads(playlists, options), latest_stats(video_stats(statistics))
-    incoming = channels(options.in_period(inputs.YOUTUBE_CHANNEL_RESPONSES.read(spark, data_dir)))
-    incoming = on_roster(incoming, roster, "youtube", "username").withColumn(
-        "profile_url", links.url(f"https://www.{options.hosts.youtube}/@{{}}", "username")
-    )
-    with loading(warehouse, YOUTUBE_CHANNELS.area) as run, JobPool(spark) as pool:
-        uploads, stats, incoming = pool.map(staged, (uploads, stats, incoming))
+    """Upsert channels and videos in one commit, and return the rows upserted per table.
+
+    New fetches meet what earlier runs have seen, so loading them period by period, in any order,
+    gives the same tables as loading them at once.
+    """
+    spark, playlist = warehouse.spark, ["uploads_playlist_id"]
+    before = warehouse.snapshot(YOUTUBE_CHANNELS.area)
+    if before.exists(YOUTUBE_VIDEOS) and not before.exists(VIDEO_STATS):
+        # Stored videos whose statistics weren't kept would lose their counts in a partial run.
+        options = replace(options, fetched_since=None)
+    with loading(warehouse, before.area) as run, JobPool(spark) as pool:
+        profiles, uploads, stats = pool.map(staged, _fetched(spark, data_dir, roster, options))
+        run.transaction.upsert(LISTED_UPLOADS, uploads)
+        run.transaction.upsert(VIDEO_STATS, stats)
+
+        profiles = profiles.unionByName(_stored_like(before, WAITING_CHANNELS, uploads, playlist))
         if not options.keep_profiles_without_posts:
-            active = uploads.select("uploads_playlist_id").distinct()
-            incoming = skew_safe_join(incoming, active, ["uploads_playlist_id"])
-        run.upsert(YOUTUBE_CHANNELS, incoming)
-        run.upsert(YOUTUBE_VIDEOS, videos(uploads, run.transaction.read(YOUTUBE_CHANNELS), stats))
+            listings = uploads.unionByName(_stored_like(before, LISTED_UPLOADS, profiles, playlist))
+            active = listings.select(*playlist).distinct().withColumn("is_active", F.lit(True))
+            marked = skew_safe_join(profiles, active, playlist, "left")
+            run.transaction.upsert(WAITING_CHANNELS, marked.where("is_active IS NULL"))
+            profiles = marked.where("is_active").drop("is_active")
+        run.upsert(YOUTUBE_CHANNELS, profiles)
+
+        with_new_owner = _stored_like(before, LISTED_UPLOADS, profiles, playlist)
+        with_new_counts = _stored_like(before, LISTED_UPLOADS, stats, ["video_id"])
+        uploads = union_all([uploads, with_new_owner, with_new_counts])
+        stats = stats.unionByName(_stored_like(before, VIDEO_STATS, uploads, ["video_id"]))
+        owners = run.transaction.read(YOUTUBE_CHANNELS)
+        run.upsert(YOUTUBE_VIDEOS, videos(uploads, owners, latest_stats(stats)))
     return run.transaction.rows_written
 
 
@@ -176,6 +230,26 @@ def youtube_load_videos(
     return warehouse.read(YOUTUBE_VIDEOS)
 
 
+def _fetched(
+    spark: SparkSession, data_dir: str, roster: DataFrame, options: LoadOptions
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The roster's channels, the recent uploads and the statistics fetched in the load's period."""
+    responses = options.in_period(inputs.YOUTUBE_CHANNEL_RESPONSES.read(spark, data_dir))
+    playlists = options.in_period(inputs.YOUTUBE_PLAYLIST_RESPONSES.read(spark, data_dir))
+    statistics = options.in_period(inputs.YOUTUBE_STATS_RESPONSES.read_optional(spark, data_dir))
+    profiles = channels(maybe_on_roster(responses, roster, "youtube"))
+    profiles = on_roster(profiles, roster, "youtube", "username").withColumn(
+        "profile_url", links.url(f"https://www.{options.hosts.youtube}/@{{}}", "username")
+    )
+    return profiles, recent_uploads(playlists, options), video_stats(statistics)
+
+
+def _stored_like(snapshot: Snapshot, table: Table, rows: DataFrame, on: list[str]) -> DataFrame:
+    """The stored rows that agree with any of ``rows`` in the key columns ``on``."""
+    wanted = rows.select(*on).distinct()
+    return snapshot.read(table, lambda stored: skew_safe_join(stored, wanted, on, "left_semi"))
+
+
 def _plain_text(column: str, blanked_characters: str) -> Column:
     without_emoji = text.delete(text.single_line(column), text.EMOJI)
     return text.blank(without_emoji, text.any_of(blanked_characters))

@@ -15,6 +15,13 @@ TWEETS_PER_RESPONSE = 5
 # Result offsets of the search pages that are requested for each keyword and place.
 SEARCH_OFFSETS = (0, 10, 20, 30)
 
+# What a new installation searches for, and where.
+SEARCH_KEYWORDS = ("comedian", "influencer", "actor", "blogger", "artist", "creator")
+SEARCH_PLACES = ("Nigeria",)
+
+# A stream takes at most this many bytes of files into one batch, however many are waiting.
+STREAM_BATCH_BYTES = 16 * 2**30
+
 
 @dataclass(frozen=True)
 class Hosts:

@@ -22,31 +22,19 @@ ANSWERED = "http_status = 200"
 FETCH_ORDER = ("fetched_at", "seq")
 ENTRY_ORDER = ("fetched_at", "seq", "pos")
 
-_SMALL_FILE_BYTES = 32 * 2**20
-
 
 @dataclass(frozen=True)
 class InputTable:
-    """A Parquet file or folder called ``<name>.parquet`` inside a data folder.
-
-    A single small file would be read by one task, so if its rows are slow to parse they are spread
-    over all cores first.
-    """
+    """A Parquet file or folder called ``<name>.parquet`` inside a data folder."""
 
     name: str
     schema: str
-    is_slow_to_parse: bool = False
 
     def path(self, data_dir: str) -> str:
         return f"{data_dir}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        rows = spark.read.schema(self.schema).parquet(self.path(data_dir))
-        if self.is_slow_to_parse:
-            size = Location(spark, self.path(data_dir)).file_size()
-            if size is not None and size <= _SMALL_FILE_BYTES:
-                return rows.repartition(spark.sparkContext.defaultParallelism)
-        return rows
+        return spark.read.schema(self.schema).parquet(self.path(data_dir), recursiveFileLookup=True)
 
     def read_optional(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Like ``read``, but a table that doesn't exist has no rows."""
@@ -55,14 +43,10 @@ class InputTable:
         log.warning("%s does not exist; going on without it", self.path(data_dir))
         return no_rows(spark, self.schema)
 
-    def stream(
-        self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None
-    ) -> DataFrame:
-        """Follow the table's folder as files land in it."""
-        reader = spark.readStream.schema(self.schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(self.path(data_dir))
+    def stream(self, spark: SparkSession, data_dir: str, bytes_per_batch: int) -> DataFrame:
+        """Follow the table's folder and its subfolders; a batch has at least one whole file."""
+        reader = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", bytes_per_batch)
+        return reader.parquet(self.path(data_dir), recursiveFileLookup=True)
 
 
 def _landed(request: str, payload: str) -> str:
@@ -72,12 +56,10 @@ def _landed(request: str, payload: str) -> str:
 _HANDLE = "requested_handle string"
 
 SERP_PAGES = InputTable(
-    "serp_pages",
-    _landed("keyword string, place string, page_offset int", "html"),
-    is_slow_to_parse=True,
+    "serp_pages", _landed("keyword string, place string, page_offset int", "html")
 )
 LOOKUP_PAGES = InputTable("lookup_pages", _landed(f"kind string, {_HANDLE}", "html"))
-TIKTOK_PAGES = InputTable("tt_profile_pages", _landed(_HANDLE, "html"), is_slow_to_parse=True)
+TIKTOK_PAGES = InputTable("tt_profile_pages", _landed(_HANDLE, "html"))
 INSTAGRAM_RESPONSES = InputTable("ig_responses", _landed(_HANDLE, "body"))
 INSTAGRAM_ACCOUNT_RESPONSES = InputTable("ig_account_responses", _landed("page_id string", "body"))
 YOUTUBE_CHANNEL_RESPONSES = InputTable("yt_channel_responses", _landed(_HANDLE, "body"))
@@ -87,6 +69,18 @@ YOUTUBE_PLAYLIST_RESPONSES = InputTable(
 YOUTUBE_STATS_RESPONSES = InputTable("yt_stats_responses", _landed(_HANDLE, "body"))
 X_RESPONSES = InputTable("x_responses", _landed(_HANDLE, "body"))
 
+LANDED_TABLES = (
+    SERP_PAGES,
+    LOOKUP_PAGES,
+    TIKTOK_PAGES,
+    INSTAGRAM_RESPONSES,
+    INSTAGRAM_ACCOUNT_RESPONSES,
+    YOUTUBE_CHANNEL_RESPONSES,
+    YOUTUBE_PLAYLIST_RESPONSES,
+    YOUTUBE_STATS_RESPONSES,
+    X_RESPONSES,
+)
+
 ROSTER = InputTable(
     "handle_roster",
     "id bigint, instagram_username string, youtube_username string, tiktok_username string, "
@@ -102,3 +96,6 @@ STORED_POSTS = InputTable(
     "post_id string, post_caption string, like_count bigint, comments_count bigint, "
     "posted_at timestamp, post_media_url string, post_permalink string, user_id string",
 )
+AUDIENCE_AUDITS = InputTable(
+    "ig_audience_audits", "audit_id bigint, user_id string, audited_at timestamp, inflated boolean"
+)

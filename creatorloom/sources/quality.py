@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creatorloom.operators.joins import skew_safe_join
-from creatorloom.operators.staging import staged
+from creatorloom.operators.staging import RowCounter, staged
 from creatorloom.sources.tables import Table
 
+_MAX_BROADCAST_KEYS = 100_000
+
 
 def with_broken_rule(
     rows: DataFrame, table: Table, parents: DataFrame | None = None, also: Sequence[Table] = ()
@@ -38,11 +40,7 @@ def with_broken_rule(
     checked = rows
     if parents is not None:
         column, parent = table.parent
-        # Few parents are missing, so joining with those spares the rows a shuffle.
-        known = parents.selectExpr(f"{parent.key[0]} AS {column}")
-        missing = staged(rows.select(column).distinct().join(known, column, "left_anti"))
-        flagged = missing.selectExpr("*", "true AS _is_orphan")
-        checked = skew_safe_join(rows, flagged, [column], "left")
+        checked = _with_orphans(rows, column, parents.selectExpr(f"{parent.key[0]} AS {column}"))
         violations["no_parent"] = ["_is_orphan"]
     cases = " ".join(
         f"WHEN {' OR '.join(tests)} THEN '{rule}'" for rule, tests in violations.items() if tests
@@ -65,3 +63,12 @@ def rejects(checked: DataFrame, table: Table) -> DataFrame:
         F.col(table.key[0]).alias("row_key"),
         F.to_json(values, {"ignoreNullFields": "false", "timeZone": "UTC"}).alias("row_json"),
     )
+
+
+def _with_orphans(rows: DataFrame, column: str, known: DataFrame) -> DataFrame:
+    """Add ``_is_orphan``. Few parents are usually missing, which spares the rows a shuffle."""
+    missing = RowCounter(rows.select(column).distinct().join(known, column, "left_anti"))
+    flagged = staged(missing.rows).selectExpr("*", "true AS _is_orphan")
+    if missing.total <= _MAX_BROADCAST_KEYS:
+        return rows.join(F.broadcast(flagged), column, "left")
+    return staged(skew_safe_join(rows, flagged, [column], "left"))

@@ -30,6 +30,8 @@ from creatorloom.sources.tables import Table
 
 MAX_FOLDERS = 8
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
 _VERSION_TYPES = {"fetched_at": "timestamp", "seq": "bigint", "pos": "int"}
 
 
@@ -111,9 +113,19 @@ class Snapshot:
     def exists(self, table: Table) -> bool:
         return table.name in self._parts
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's current rows; none if it doesn't exist."""
-        return self._current_rows(table, self._parts_of(table)).selectExpr(*table.columns)
+    def read(self, table: Table, narrow: Narrowing = lambda rows: rows) -> DataFrame:
+        """The table's current rows; none if it doesn't exist.
+
+        ``narrow`` picks rows straight from each scan, before replaced ones are set aside. If it
+        picks a row, it must also pick the rows that replace it.
+        """
+        return self._current_rows(table, self._parts_of(table), narrow).selectExpr(*table.columns)
+
+    def keys_fetched_since(self, table: Table, earlier: "Snapshot") -> DataFrame:
+        """The keys of a versioned table that may have changed since ``earlier``, with repeats."""
+        added = [part for part in self._parts_of(table) if part not in earlier._parts_of(table)]
+        rows = self._scan(table, [part for part in added if part.has_versions])
+        return rows.where("_version IS NOT NULL").select(*table.key)
 
     def read_history(self, table: Table) -> DataFrame:
         """The current rows and the replaced ones not yet merged away, as a plain scan."""
@@ -127,11 +139,13 @@ class Snapshot:
     def _parts_of(self, table: Table) -> list[Part]:
         return self._parts.get(table.name, [])
 
-    def _current_rows(self, table: Table, parts: list[Part]) -> DataFrame:
-        base = self._scan(table, parts[:1])
+    def _current_rows(
+        self, table: Table, parts: list[Part], narrow: Narrowing = lambda rows: rows
+    ) -> DataFrame:
+        base = narrow(self._scan(table, parts[:1]))
         if len(parts) <= 1:
             return base
-        changes = self._scan(table, parts[1:])
+        changes = narrow(self._scan(table, parts[1:]))
         untouched = base.join(changes, list(table.key), "left_anti")
         if len(parts) > 2:
             changes = latest_per_key(changes, table.key, ["_write"])
@@ -178,9 +192,9 @@ class Transaction(Snapshot):
         rows = rows.withColumn("_deleted", F.lit(False) if delete_when is None else delete_when)
         self._start(table, lambda parts: self._upserted(table, parts, rows))
 
-    def compact(self, table: Table) -> None:
-        """Rewrite the table as a single folder, which any Parquet reader can use."""
-        self._start(table, lambda parts: self._write(table, self._current_rows(table, parts)))
+    def compact(self, table: Table, keep: Narrowing = lambda rows: rows) -> None:
+        """Rewrite the rows to ``keep`` as a single folder, which any Parquet reader can use."""
+        self._start(table, lambda parts: self._write(table, keep(self._current_rows(table, parts))))
 
     def commit(self) -> None:
         self._parts.update({name: write.result() for name, write in self._writes.items()})

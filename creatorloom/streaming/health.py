@@ -92,10 +92,11 @@ def retry_sessions(gap: timedelta = timedelta(minutes=30)) -> StreamJob:
             )
         )
         since = batch.agg(times.shifted(F.min("fetched_at"), -gap)).scalar()
-        stored = (
-            transaction.read(SESSIONS)
-            .where(F.col("ended_at") >= since)
-            .join(batch.select("handle").distinct(), "handle", "left_semi")
+        handles = batch.select("handle").distinct()
+        # A session only ever ends later, so whatever replaces a row in range is in range too.
+        in_range = F.col("ended_at") >= since
+        stored = transaction.read(
+            SESSIONS, lambda rows: rows.where(in_range).join(handles, "handle", "left_semi")
         )
         spans = stored.selectExpr("*", "false AS is_new").unionByName(arrived)
         changes = _changed_sessions(spans, gap)

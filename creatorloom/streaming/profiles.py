@@ -6,42 +6,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creatorloom.operators.joins import skew_safe_join
-from creatorloom.operators.rows import latest_per_key
+from creatorloom.operators.ordered import OrderedGroups
+from creatorloom.operators.rows import latest_per_key, no_rows, union_all
 from creatorloom.operators.staging import staged
-from creatorloom.plans.analytics.audience import follower_steps
 from creatorloom.plans.discovery.roster import on_roster, roster_handle
 from creatorloom.plans.platforms import instagram, instagram_load
 from creatorloom.plans.platforms.loading import DEFAULTS, Load, LoadOptions
 from creatorloom.sources import inputs
 from creatorloom.sources.inputs import ANSWERED, FETCH_ORDER, INSTAGRAM_RESPONSES
 from creatorloom.sources.tables import INSTAGRAM_USERS, Table
-from creatorloom.sources.warehouse import Transaction, Warehouse
+from creatorloom.sources.warehouse import Snapshot, Transaction, Warehouse
 from creatorloom.streaming.runner import DEFAULT_BATCHES, StreamJob
 
 # The stream has its own area, so it can run beside the batch load.
 LIVE_USERS = replace(INSTAGRAM_USERS, area="instagram_live")
 
-_OBSERVATION = "seq bigint, user_id string, fetched_at timestamp, followers bigint"
-OBSERVATIONS = Table("follower_alerts", "observations", _OBSERVATION, key=("seq",))
-ALERTS = Table(
-    "follower_alerts",
-    "alerts",
-    f"{_OBSERVATION}, previous_at timestamp, previous_followers bigint",
+# Profiles that landed while no page was linked to a business account.
+PENDING_USERS = Table(
+    LIVE_USERS.area,
+    "pending_users",
+    "seq bigint, handle string, fetched_at timestamp, "
+    + LIVE_USERS.schema.replace("media_count int", "media_count bigint"),
     key=("seq",),
 )
 
+_OBSERVATION = "seq bigint, user_id string, fetched_at timestamp, followers bigint"
+_STEP = f"{_OBSERVATION}, previous_at timestamp, previous_followers bigint"
+ALERTS = Table("follower_alerts", "alerts", _STEP, key=("seq",))
+STEPS = Table(
+    ALERTS.area, "steps", f"{_STEP}, previous_seq bigint", key=("seq",), sort_by="fetched_at"
+)
+LAST_OBSERVATIONS = Table(
+    ALERTS.area, "last_observations", _OBSERVATION, key=("user_id",), versioned_by=FETCH_ORDER
+)
+
 
 def user_upserts(data_dir: str, options: LoadOptions = DEFAULTS) -> StreamJob:
     """Applies the user side of the Instagram load to each batch.
 
-    The roster and the linked accounts are read from ``data_dir`` anew for every batch. The table
-    remembers the fetch behind each row, so a late response never undoes a newer one.
+    The roster and the linked accounts are read from ``data_dir`` anew for every batch. While no
+    page is linked, profiles wait in a table; the first batch or start with a link applies them. The
+    user table remembers the fetch behind each row, so a late response never undoes a newer one.
     """
 
-    def create_table(transaction: Transaction) -> None:
+    def prepare(transaction: Transaction) -> None:
         transaction.create_if_absent(
             LIVE_USERS, lambda: inputs.STORED_USERS.read_optional(transaction.spark, data_dir)
         )
+        if transaction.marks.get("has_pending"):
+            upsert(transaction, no_rows(transaction.spark, PENDING_USERS.schema))
 
     def incoming_users(responses: DataFrame) -> DataFrame:
         parsed = instagram.parse(responses.where(ANSWERED), ["timestamp"])
@@ -51,16 +64,22 @@ def user_upserts(data_dir: str, options: LoadOptions = DEFAULTS) -> StreamJob:
 
     def upsert(transaction: Transaction, users: DataFrame) -> None:
         spark = transaction.spark
-        if instagram_load.has_business_account(spark, data_dir):
-            # Narrowed to the batch's handles first, the roster is scanned but not shuffled.
-            is_fetched = roster_handle("instagram") == F.col("handle")
-            roster = inputs.ROSTER.read(spark, data_dir)
-            roster = roster.join(users.select("handle").distinct(), is_fetched, "left_semi")
-            run = Load(transaction)
-            run.upsert(LIVE_USERS, staged(on_roster(users, roster, "instagram")))
-            run.write_quarantine()
-
-    return StreamJob(LIVE_USERS.area, [INSTAGRAM_RESPONSES], incoming_users, upsert, create_table)
+        if not instagram_load.has_business_account(spark, data_dir):
+            transaction.upsert(PENDING_USERS, users.distinct())
+            transaction.marks["has_pending"] = True
+            return
+        if transaction.marks.pop("has_pending", False):
+            users = users.unionByName(transaction.read(PENDING_USERS))
+            transaction.replace(PENDING_USERS, users.limit(0))
+        # Narrowed to the batch's handles first, the roster is scanned but not shuffled.
+        is_fetched = roster_handle("instagram") == F.col("handle")
+        roster = inputs.ROSTER.read(spark, data_dir)
+        roster = roster.join(users.select("handle").distinct(), is_fetched, "left_semi")
+        run = Load(transaction)
+        run.upsert(LIVE_USERS, staged(on_roster(users, roster, "instagram")))
+        run.write_quarantine()
+
+    return StreamJob(LIVE_USERS.area, [INSTAGRAM_RESPONSES], incoming_users, upsert, prepare)
 
 
 def stream_instagram_upsert(
@@ -80,7 +99,8 @@ def follower_alerts(min_percent: int = 10) -> StreamJob:
     """Alerts on observations that differ from the one before by at least ``min_percent``.
 
     A late observation becomes the predecessor of a stored one, whose alert is then added, altered
-    or withdrawn. So all observations are kept, in a table rather than in per-account state.
+    or withdrawn. So all observations are kept, each with its predecessor. A batch reads only those
+    since its own earliest fetch, and each account's last one.
     """
     is_jump = (
         "CAST(abs(followers - previous_followers) AS decimal(20)) * 100"
@@ -92,11 +112,22 @@ def follower_alerts(min_percent: int = 10) -> StreamJob:
 
     def update_alerts(transaction: Transaction, batch: DataFrame) -> None:
         arrived = batch.distinct()
-        steps = follower_steps(_from_first_arrival(transaction.read_history(OBSERVATIONS), arrived))
-        # A row without a predecessor is an account's first, or only there as a predecessor itself.
+        timeline = _from_first_arrival(known_observations(transaction, batch), arrived)
+        steps = (
+            OrderedGroups.of(timeline, ["user_id"], FETCH_ORDER)
+            .with_previous("previous", F.struct("seq", "fetched_at", "followers"))
+            .rows.where("slot IS NOT NULL")
+            .selectExpr(
+                *arrived.columns,
+                "previous.seq AS previous_seq",
+                "previous.fetched_at AS previous_at",
+                "previous.followers AS previous_followers",
+            )
+        )
         judged = steps.where("previous_at IS NOT NULL")
         transaction.upsert(ALERTS, judged, delete_when=~F.expr(is_jump))
-        transaction.upsert(OBSERVATIONS, arrived)
+        transaction.upsert(STEPS, steps)
+        transaction.upsert(LAST_OBSERVATIONS, arrived)
 
     return StreamJob(ALERTS.area, [INSTAGRAM_RESPONSES], observations, update_alerts)
 
@@ -113,10 +144,24 @@ def stream_follower_jumps(
     return warehouse.read(ALERTS)
 
 
+def known_observations(snapshot: Snapshot, batch: DataFrame) -> DataFrame:
+    """The stored observations, with repeats, that may be neighbours of those in a batch."""
+    since = batch.agg(F.min("fetched_at")).scalar()
+    recent = snapshot.read_history(STEPS).where(F.col("fetched_at") >= since)
+    predecessors = recent.where("previous_seq IS NOT NULL").selectExpr(
+        "previous_seq AS seq",
+        "user_id",
+        "previous_at AS fetched_at",
+        "previous_followers AS followers",
+    )
+    last = snapshot.read_history(LAST_OBSERVATIONS)
+    return union_all([last, recent.select(*last.columns), predecessors])
+
+
 def _from_first_arrival(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """Per account in ``arrived``: all observations since its earliest there, and the one before."""
     since = arrived.groupBy("user_id").agg(F.min("fetched_at").alias("since"))
     touched = skew_safe_join(stored.unionByName(arrived), since, ["user_id"])
-    # The earlier observations share one slot, of which only the latest survives.
+    # The earlier observations share the null slot, of which only the latest survives.
     slotted = touched.selectExpr(*stored.columns, "IF(fetched_at < since, NULL, seq) AS slot")
-    return latest_per_key(slotted, ["user_id", "slot"], FETCH_ORDER).drop("slot")
+    return latest_per_key(slotted, ["user_id", "slot"], FETCH_ORDER)

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from creatorloom.files import Location
 from creatorloom.functions import times
 from creatorloom.operators.staging import staged, staging_scope
+from creatorloom.settings import STREAM_BATCH_BYTES
 from creatorloom.sources.inputs import InputTable
 from creatorloom.sources.tables import Table
 from creatorloom.sources.warehouse import Transaction, Warehouse
@@ -44,7 +45,7 @@ class StreamJob:
     ) -> StreamingQuery:
         """Start or resume the job on one stream per source; ``trigger`` is passed on to Spark."""
         if self.prepare:
-            with warehouse.transaction(self.area) as transaction:
+            with staging_scope(), warehouse.transaction(self.area) as transaction:
                 self.prepare(transaction)
 
         def write_batch(changes: DataFrame, batch_id: int) -> None:
@@ -69,44 +70,59 @@ class StreamJob:
         )
 
     def follow(
-        self, warehouse: Warehouse, data_dir: str, interval: str, files_per_batch: int | None = None
+        self,
+        warehouse: Warehouse,
+        data_dir: str,
+        interval: str,
+        bytes_per_batch: int = STREAM_BATCH_BYTES,
     ) -> StreamingQuery:
         """Keep running, and look for new files in the sources' folders at every ``interval``."""
         streams = [
-            table.stream(warehouse.spark, data_dir, files_per_batch) for table in self.sources
+            table.stream(warehouse.spark, data_dir, bytes_per_batch) for table in self.sources
         ]
         return self.start(warehouse, streams, processingTime=interval)
 
-    def catch_up(self, warehouse: Warehouse, data_dir: str, batches: int = DEFAULT_BATCHES) -> None:
+    def catch_up(
+        self,
+        warehouse: Warehouse,
+        data_dir: str,
+        batches: int = DEFAULT_BATCHES,
+        bytes_per_batch: int = STREAM_BATCH_BYTES,
+    ) -> None:
         """Process the files that have landed and aren't processed yet, then stop.
 
-        A batch takes one in ``batches`` of a source's files.
+        A batch takes up to ``bytes_per_batch`` of each source. A source that is a single file is
+        first cut into ``batches`` parts, or into more if they would be larger than that.
         """
-        streams = []
-        for table in self.sources:
-            folder = self._as_folder(warehouse, table, data_dir, batches)
-            files = Location(warehouse.spark, table.path(folder)).count_children("*.parquet")
-            streams.append(table.stream(warehouse.spark, folder, math.ceil(files / batches)))
+        streams = [
+            self._stream(warehouse, table, data_dir, batches, bytes_per_batch)
+            for table in self.sources
+        ]
         self.start(warehouse, streams, availableNow=True).awaitTermination()
 
-    def _as_folder(self, warehouse: Warehouse, table: InputTable, data_dir: str, parts: int) -> str:
-        """A data folder in which ``table`` is a folder of files, as a stream needs it.
+    def _stream(
+        self, warehouse: Warehouse, table: InputTable, data_dir: str, parts: int, max_bytes: int
+    ) -> DataFrame:
+        """Stream a folder as it is, and a single file from copies of its parts.
 
-        A table archived as a single file is copied to several files, and again whenever that file
-        is replaced. Rows copied twice are just repeated deliveries.
+        The file is copied again whenever it is replaced. Rows copied twice are repeated deliveries.
         """
-        archive = Location(warehouse.spark, table.path(data_dir))
-        if archive.file_size() is None:
-            return data_dir
+        spark = warehouse.spark
+        archive = Location(spark, table.path(data_dir))
+        if (size := archive.file_size()) is None:
+            return table.stream(spark, data_dir, max_bytes)
+        parts = max(parts, math.ceil(size / max_bytes))
         with warehouse.transaction(self.area) as transaction:
-            copies = f"{transaction.folder}/archives"
-            copied = transaction.marks.setdefault("copied_archives", {})
-            if copied.get(table.name) != archive.fingerprint():
-                copied[table.name] = archive.fingerprint()
-                rows = table.read(warehouse.spark, data_dir)
+            copies_dir = f"{transaction.folder}/archives"
+            copied = transaction.marks.setdefault("archives", {}).setdefault(table.name, {})
+            if copied.get("fingerprint") != archive.fingerprint():
+                rows, copies = table.read(spark, data_dir), Location(spark, table.path(copies_dir))
+                earlier_bytes = copies.total_size()
                 writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / parts))
-                writer.parquet(table.path(copies), mode="append")
-        return copies
+                writer.parquet(table.path(copies_dir), mode="append")
+                copied["part_bytes"] = math.ceil((copies.total_size() - earlier_bytes) / parts)
+                copied["fingerprint"] = archive.fingerprint()
+        return table.stream(spark, copies_dir, min(copied["part_bytes"], max_bytes))
 
 
 def stored_near(

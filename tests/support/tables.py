@@ -85,6 +85,23 @@ def final_plan(frame: DataFrame) -> str:
     return plan.getvalue().split("\n+- == Initial Plan ==")[0]
 
 
+def rows_through(frame: DataFrame, operator: str, metric: str) -> int:
+    """Run ``frame`` and add up one metric of the operators of this name in its final plan."""
+
+    def total(node) -> int:
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return total(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return total(node.plan())
+        own = node.metrics().apply(metric).value() if name.startswith(operator) else 0
+        children = node.children()
+        return own + sum(total(children.apply(place)) for place in range(children.size()))
+
+    frame.collect()
+    return total(frame._jdf.queryExecution().executedPlan())
+
+
 def pick(rows: list[dict], *columns: str) -> list[dict]:
     return [{column: row[column] for column in columns} for row in rows]
 
