@@ -1,18 +1,23 @@
 """Handle lists kept as CSV files."""
 
 import logging
+import re
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creatorloom.functions import text
 from creatorloom.operators.joins import skew_safe_join
 from creatorloom.operators.rows import no_rows
+from creatorloom.operators.staging import staged
 
 log = logging.getLogger(__name__)
 
 _FILES_NAMED_IN_LOG = 20
+_FILE = "_metadata.file_path"
+_SCHEME = "^[^/]*:/+"
 
 
 def read_handles(spark: SparkSession, path: str) -> DataFrame:
@@ -21,25 +26,23 @@ def read_handles(spark: SparkSession, path: str) -> DataFrame:
     ``path`` is a file, a folder or a glob. Blank lines give nothing, and an empty first field gives
     ''. A file that is absent, damaged or not UTF-8 is logged and left out.
     """
-    tolerant = {"ignoreCorruptFiles": "true", "ignoreMissingFiles": "true"}
     try:
-        lines = spark.read.options(**tolerant).text(path)
+        lines = spark.read.option("ignoreMissingFiles", "true").text(path)
     except AnalysisException as error:
         log.error("Cannot read handles from %s: %s", path, error)
         return no_rows(spark, "handle string")
+    is_readable, undecodable = _read_through(lines)
     # Left to guess the line ending, the reader goes by the first one, even inside quotes, and
     # rewrites the others. With a fixed one, a blank Windows line is a lone carriage return.
     records = (
         spark.read.schema("field string, next_field string")
-        .options(multiLine="true", lineSep="\n", escape='"', **tolerant)
+        .options(multiLine="true", lineSep="\n", escape='"', ignoreMissingFiles="true")
         .csv(path)
+        .where(is_readable)
         .where("field IS DISTINCT FROM chr(13) OR next_field IS NOT NULL")
-        .select("field", "_metadata.file_path")
+        .select("field", _FILE)
     )
-
-    undecodable = lines.where("NOT is_valid_utf8(value)").select("_metadata.file_path").distinct()
-    examples = [row.file_path for row in undecodable.take(_FILES_NAMED_IN_LOG)]
-    if examples:
+    if examples := [row.file_path for row in undecodable.take(_FILES_NAMED_IN_LOG)]:
         log.error("Cannot read handles from files that are not UTF-8, such as %s", examples)
         records = skew_safe_join(records, undecodable, ["file_path"], "left_anti")
     return records.select(text.trimmed(text.empty_if_null("field")).alias("handle"))
@@ -48,3 +51,23 @@ def read_handles(spark: SparkSession, path: str) -> DataFrame:
 def count_handles(spark: SparkSession, path: str) -> DataFrame:
     """Each distinct handle in the files, as written, and the number of ``records`` giving it."""
     return read_handles(spark, path).groupBy("handle").agg(F.count("*").alias("records"))
+
+
+def _read_through(lines: DataFrame) -> tuple[Column, DataFrame]:
+    """A test for the files that can be read to their end, and those of them that aren't UTF-8.
+
+    Told to ignore damaged files, Spark keeps their first part and doesn't say which they are. So
+    the read is allowed to fail, and is repeated without the file that it names.
+    """
+    damaged: list[str] = []
+    while True:
+        is_readable = ~F.regexp_replace(_FILE, _SCHEME, "").isin(damaged)
+        undecodable = lines.where(is_readable).where("NOT is_valid_utf8(value)").select(_FILE)
+        try:
+            return is_readable, staged(undecodable.distinct())
+        except (Py4JJavaError, PySparkException) as error:
+            named = re.search(r"FAILED_READ_FILE.*? reading file (\S+)\.\s", str(error))
+            if not named or (file := re.sub(_SCHEME, "", named[1])) in damaged:
+                raise
+            log.error("Cannot read handles from the damaged file %s", named[1])
+            damaged.append(file)

@@ -1,5 +1,7 @@
 """Importing made-up handle lists."""
 
+import gzip
+
 from creatorloom.sources.handle_csv import count_handles
 
 
@@ -32,3 +34,13 @@ def test_a_file_in_another_encoding_is_left_out_whole(spark, tmp_path, caplog):
     (tmp_path / "latin.csv").write_bytes("ana\ncé\n".encode("latin-1"))
     assert imported(spark, tmp_path) == {"cé": 1}
     assert "latin.csv" in caplog.text
+
+
+def test_files_that_are_cut_off_are_left_out_whole(spark, tmp_path, caplog):
+    packed = gzip.compress("".join(f"handle{number}\n" for number in range(200_000)).encode())
+    (tmp_path / "good.csv.gz").write_bytes(gzip.compress(b"ana\n"))
+    # Both files are damaged on purpose.
+    for name in ("cut.csv.gz", "cut too.csv.gz"):
+        (tmp_path / name).write_bytes(packed[: len(packed) // 2])
+    assert imported(spark, tmp_path) == {"ana": 1}
+    assert "cut.csv.gz" in caplog.text and "too.csv.gz" in caplog.text
