@@ -6,6 +6,7 @@ tell a tag from text that merely looks like one. All other functions take such m
 *fragments*: a whole page, or the content of an element returned by ``select``.
 """
 
+import re
 from dataclasses import dataclass, field
 from html import unescape
 from html.entities import html5
@@ -42,7 +43,9 @@ _ENTITY_RECORDS = "".join(
 )
 _BARE_NAMES = "|".join(sorted((name for name in html5 if ";" not in name), key=len, reverse=True))
 _CLOSED_ENTITY = r"#[0-9]+;?|#[xX]\p{XDigit}+;?|\p{Alnum}+;"
-_TEXT_ENTITY = f"&(?:{_CLOSED_ENTITY}|{_BARE_NAMES})"
+# In text, a name that needs no semicolon ends where it is complete, unless it begins a longer one.
+_LONGER_NAMES = "|".join(name for name in html5 if re.fullmatch(rf"(?:{_BARE_NAMES})\w+;", name))
+_TEXT_ENTITY = f"&(?:{_LONGER_NAMES}|(?:{_BARE_NAMES});?|{_CLOSED_ENTITY})"
 _ATTRIBUTE_ENTITY = rf"&(?:{_CLOSED_ENTITY}|\p{{Alnum}}++(?!=))"
 
 
@@ -133,20 +136,26 @@ def _contents(fragment: str, selector: Selector, limit: int | None) -> str:
     """SQL for the contents of the selected elements.
 
     The fragment is cut into pieces that each begin at a start or end tag of the selector's name.
-    An element covers one piece, plus two for every start tag met before its end; one left open
+    Sorted by depth and then place, a start tag is followed by its own end tag; an element left open
     ends with the fragment. Its own start tag stays, but without the ``<``, so nothing selects it.
+    Pairs of numbers are packed into the halves of one, which sorts faster.
     """
     piece = rf"\x00<(/?{_named(selector.tag)}{_until_tag(selector.tag)})"
-    starts = "filter(transform(pieces, (piece, i) -> i), i -> NOT startswith(pieces[i], '/'))"
-    selected = f"filter(starts, i -> pieces[i] RLIKE r'^{selector.pattern}')"
+    places, is_end = "transform(pieces, (piece, i) -> i)", "startswith(pieces[i], '/')"
+    starts = f"transform(filter({places}, i -> NOT {is_end}), (i, k) -> (2 * k - i) * {2**32} + i)"
+    ends = f"transform(filter({places}, i -> {is_end}), (i, k) -> (i - 2 * k - 1) * {2**32} + i)"
+    extent = "least(get(tags, k + 1) - tag, size(pieces))"
+    spans = f"transform(tags, (tag, k) -> shiftleft(tag, 32) + {extent})"
+    is_selected = f"pieces[int(shiftright(span, 32))] RLIKE r'^{selector.pattern}'"
+    selected = f"sort_array(filter({spans}, span -> {is_selected}))"
     if limit is not None:
         selected = f"slice({selected}, 1, {limit})"
-    extent = "aggregate(starts, 1, (n, j) -> IF(j > i AND j <= i + n, n + 2, n))"
-    content = f"chr(0) || concat_ws(chr(0) || '<', slice(pieces, i + 1, {extent}))"
+    covered = f"slice(pieces, int(shiftright(span, 32)) + 1, int(span % {2**32}))"
+    contents = f"transform({selected}, span -> chr(0) || concat_ws(chr(0) || '<', {covered}))"
     return let_sql(
         "pieces",
         f"regexp_extract_all({fragment}, r'{piece}', 1)",
-        let_sql("starts", starts, f"transform({selected}, i -> {content})"),
+        let_sql("tags", f"sort_array(concat({starts}, {ends}))", contents),
     )
 
 

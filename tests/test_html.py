@@ -107,6 +107,17 @@ def test_very_long_pages_are_read_to_the_end(spark):
     assert evaluate(spark, box_texts, ["".join(filler) + "<div class=box>end"]) == [["end"]]
 
 
+def test_a_page_with_very_many_blocks_is_read_in_one_pass(spark):
+    numbers = [str(number) for number in range(100_000)]
+    page = "".join(f"<div class=box><div>{number}</div></div>" for number in numbers)
+    assert evaluate(spark, box_texts, [page]) == [numbers]
+
+
+def test_an_unknown_entity_falls_back_to_the_name_that_it_starts_with(spark):
+    texts = ["&copy2025;", "&notin; &notit; &not;", "&copysr;&copysr", "&ampere;", "&unknown;"]
+    check(spark, page_text, {written: unescape(written) for written in texts})
+
+
 def test_random_tag_soup_reads_like_the_standard_parser(spark):
     tokens = [
         "<div>",
