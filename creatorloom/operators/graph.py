@@ -4,15 +4,19 @@ Edges have the columns ``source`` and ``target``. No step gathers the neighbours
 are harmless, and the state is staged on shared storage every few steps.
 """
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from creatorloom.operators.joins import skew_safe_join
 from creatorloom.operators.rows import union_all
-from creatorloom.operators.staging import RowCounter, staged
+from creatorloom.operators.staging import Relay, RowCounter, staged
 
 # Steps that run as one job share a single shuffle of the edges.
 STEPS_PER_JOB = 7
+# A node with more outgoing edges than this is split over several tasks.
+HUB_EDGES = 1_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,26 +29,53 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.where("source != target").selectExpr(
         "greatest(source, target) AS node", "least(source, target) AS neighbour"
     )
-    links = staged(links.distinct())
+    relay = Relay()
+    links = relay.staged(links.distinct())
     while not _are_stars(links):
-        links = staged(_small_star(_large_star(links)))
+        links = relay.staged(_small_star(_large_star(links)))
     return links.toDF("node", "component")
 
 
-def page_rank(edges: DataFrame, weight: str, iterations: int, damping: float) -> DataFrame:
-    """The weighted PageRank ``score`` of each ``node``; dead ends spread theirs over all nodes."""
-    moves = staged(_transitions(edges, weight, damping))
-    # The first step empties the pool, which gives all nodes their equal starting scores.
-    scores = moves.where("source.id IS NULL").selectExpr("source", "1d AS score").distinct()
-    for step in range(1, iterations + 2):
-        scores = (
-            skew_safe_join(moves, scores, ["source"])
-            .groupBy(F.expr("target AS source"))
-            .agg(F.expr("sum(score * share) AS score"))
+def page_rank(
+    edges: DataFrame, weight: str, iterations: int, damping: float, hub_edges: int = HUB_EDGES
+) -> DataFrame:
+    """The weighted PageRank ``score`` of each ``node``; dead ends spread theirs over all nodes.
+
+    Each iteration hands all nodes an equal amount, which from then on flows along the edges. So
+    the scores are a weighted sum of where one unit per node has got to after 0, 1, 2... steps. The
+    weights follow from the totals of these waves, and no step has to wait for a total.
+    """
+    ends = edges.selectExpr(f"stack(2, source, double({weight}), target, NULL) AS (node, outgoing)")
+    figures = Observation()
+    nodes = staged(
+        ends.groupBy("node")
+        .agg(F.sum("outgoing").alias("outgoing"), F.count("outgoing").alias("edges"))
+        .observe(figures, F.count_if(F.col("edges") > hub_edges).alias("hubs"))
+    )
+    moves = staged(
+        skew_safe_join(edges.withColumnRenamed("source", "node"), nodes, ["node"]).selectExpr(
+            "node", "target", f"{damping}d * {weight} / outgoing AS share"
         )
-        if step % STEPS_PER_JOB == 0:
-            scores = staged(scores)
-    return scores.where("source.id IS NOT NULL").selectExpr("source.id AS node", "score")
+    )
+    # A plain join reuses the partitioning of the step before, but cannot split a hub.
+    join = skew_safe_join if figures.get["hubs"] else DataFrame.join
+    waves = [nodes.selectExpr("node", "1d AS amount", "0 AS step")]
+    for done in range(0, iterations, STEPS_PER_JOB):
+        wave, steps = waves[-1].where(F.col("step") == done).drop("step"), []
+        for step in range(done + 1, min(done + STEPS_PER_JOB, iterations) + 1):
+            moved = join(moves, wave, ["node"]).groupBy(F.expr("target AS node"))
+            wave = moved.agg(F.expr("sum(amount * share) AS amount"))
+            steps.append(wave.withColumn("step", F.lit(step)))
+        waves.append(staged(union_all(steps).where("node IS NOT NULL")))
+
+    flows = union_all(waves)
+    totals = dict(flows.groupBy("step").sum("amount").collect())
+    handouts: list[float] = []
+    for _ in range(iterations + 1):
+        flowing = sum(amount * totals.get(age, 0) for age, amount in enumerate(handouts, 1))
+        handouts.insert(0, (1 - flowing) / totals.get(0, 1))
+    score = F.sum(F.col("amount") * F.get(F.lit(handouts), "step"))
+    return flows.groupBy("node").agg(score.alias("score"))
 
 
 def shortest_hops(edges: DataFrame, origins: DataFrame) -> DataFrame:
@@ -55,7 +86,8 @@ def shortest_hops(edges: DataFrame, origins: DataFrame) -> DataFrame:
     # A move of length 0 keeps a reached node. Only newly reached ones follow their edges too.
     nodes = edges.select("target").union(origins.select("node")).distinct()
     stays = nodes.selectExpr("target AS node", "target", "0 AS length")
-    moves = staged(stays.union(edges.selectExpr("source", "target", "1")))
+    relay = Relay()
+    moves = relay.staged(stays.union(edges.selectExpr("source", "target", "1")))
     reached = origins.selectExpr("node", "0 AS hops", "node AS origin", "true AS is_new")
     route = F.expr("struct(hops + length AS hops, origin, length > 0 AS is_new)")
     settled = []
@@ -75,16 +107,17 @@ def shortest_hops(edges: DataFrame, origins: DataFrame) -> DataFrame:
             return union_all(settled).drop("is_new")
         # Settled nodes leave the search, so a long thin tail doesn't cost passes over all edges.
         done = settled[-1].selectExpr("node AS target")
-        moves = staged(skew_safe_join(moves, done, ["target"], "left_anti"))
+        moves = relay.staged(skew_safe_join(moves, done, ["target"], "left_anti"))
         reached = reached.where("is_new")
 
 
-def modularity_communities(edges: DataFrame, sweeps: int) -> DataFrame:
+def modularity_communities(edges: DataFrame) -> DataFrame:
     """Group the nodes of the undirected graph: ``node``, its ``degree`` and a group ``label``.
 
     This is the local moving phase of the Louvain method (Blondel et al., 2008): in each sweep a
     node joins the neighbouring group that raises modularity most. All nodes move at once, so a
     quarter of them, chosen by hash, sit out each sweep; else neighbours would swap groups forever.
+    It ends when four more sweeps no longer raise modularity.
     """
     both_ways = "stack(2, source, target, target, source) AS (node, chooser)"
     links = staged(edges.where("source != target").selectExpr(both_ways).distinct())
@@ -95,35 +128,28 @@ def modularity_communities(edges: DataFrame, sweeps: int) -> DataFrame:
     members = offers.where("node = chooser").selectExpr(
         "node", "chooser_degree AS degree", "node AS label"
     )
-    for sweep in range(1, sweeps + 1):
+    relay, best, best_modularity = Relay(keep=3), members, -(link_ends**2)
+    for sweep in count(1):
         open_offers = offers.where(f"node = chooser OR pmod(xxhash64(chooser, '{sweep}'), 4) != 0")
         members = _choose_groups(members, open_offers, link_ends)
-        if sweep % 2 == 0 or sweep == sweeps:
-            members = staged(members)
-    return members
-
-
-def _transitions(edges: DataFrame, weight: str, damping: float) -> DataFrame:
-    """One PageRank iteration as a sparse matrix of ``source``, ``target`` and ``share``.
-
-    Nodes are wrapped in a struct, and the one with a null ``id`` is a pool that holds all score
-    about to be spread evenly. Whatever reaches a node also credits the pool with the part that the
-    node will not pass along edges. So an iteration needs no total, only one join and one sum.
-    """
-    ends = edges.selectExpr(f"stack(2, source, double({weight}), target, 0d) AS (node, outgoing)")
-    nodes = RowCounter(ends.groupBy("node").agg(F.sum("outgoing").alias("outgoing")))
-    totals = staged(nodes.rows)
-    along_edges = skew_safe_join(edges, totals.toDF("source", "outgoing"), ["source"]).selectExpr(
-        "source", "target", f"{damping}d * {weight} / outgoing AS share"
-    )
-    from_pool = totals.selectExpr("NULL", "node", f"1d / {max(nodes.total, 1)}")
-    leaks = totals.selectExpr("node AS target", f"IF(outgoing > 0, 1d - {damping}d, 1d) AS leak")
-    return (
-        skew_safe_join(along_edges.union(from_pool), leaks, ["target"])
-        .selectExpr("source", "stack(2, target, share, NULL, share * leak) AS (target, share)")
-        .groupBy(F.expr("struct(source AS id) AS source"), F.expr("struct(target AS id) AS target"))
-        .agg(F.sum("share").alias("share"))
+        if sweep % 2 == 0:
+            members = relay.staged(members)
+        if sweep % 4 == 0:
+            modularity = _scaled_modularity(members, links, link_ends)
+            if modularity <= best_modularity:
+                return best
+            best, best_modularity = members, modularity
+
+
+def _scaled_modularity(members: DataFrame, links: DataFrame, link_ends: int) -> int:
+    """Modularity times the square of ``link_ends``: an integer, whatever the order of the sums."""
+    choosers = members.selectExpr("node AS chooser", "label AS own")
+    ends = skew_safe_join(skew_safe_join(links, members, ["node"]), choosers, ["chooser"])
+    volumes = members.groupBy("label").agg(F.sum("degree").cast("decimal(18)").alias("volume"))
+    terms = volumes.selectExpr("-sum(volume * volume)").union(
+        ends.selectExpr(f"CAST(count_if(label = own) AS decimal(18)) * {link_ends}")
     )
+    return sum(int(term or 0) for (term,) in terms.collect())
 
 
 def _choose_groups(members: DataFrame, offers: DataFrame, link_ends: int) -> DataFrame:

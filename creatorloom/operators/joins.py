@@ -33,14 +33,16 @@ def all_combinations(left: DataFrame, right: DataFrame) -> DataFrame:
     """Every row of ``left`` beside every row of ``right``, for results that are such a grid.
 
     The grid is cut into tiles, about one per core, and each row goes only to the tiles of its own
-    band. So neither side has to be small, and no work is done beyond the rows returned.
+    band. So neither side has to be small, and no work is done beyond the rows returned. The number
+    of tasks is fixed, since Spark would size the join by its inputs and give it a single one.
     """
     bands = math.isqrt(left.sparkSession.sparkContext.defaultParallelism) + 1
     every_band = F.explode(F.sequence(F.lit(0), F.lit(bands - 1)))
+    tile = ["_left_band", "_right_band"]
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
         band = F.pmod(F.hash(*rows.columns), bands)
-        return rows.select("*", band.alias(own), every_band.alias(other))
+        spread = rows.select("*", band.alias(own), every_band.alias(other))
+        return spread.repartition(bands * bands, *tile)
 
-    tile = ["_left_band", "_right_band"]
     return tiled(left, *tile).join(tiled(right, *reversed(tile)), tile).drop(*tile)

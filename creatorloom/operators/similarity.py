@@ -1,66 +1,78 @@
-"""An exact similarity join of short names that never compares two names that don't match."""
+"""An exact similarity join of names, by an equi-join on hashes of their parts."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creatorloom.functions.expressions import let_sql
 from creatorloom.operators.joins import skew_safe_join
 
 MATCH_KINDS = ("exact", "partial", "one_edit")
 
-# The slot of a join key says what equal keys mean. A positive slot is a replaced character's place.
-_CONTAINED, _INSERTED, _DELETED = 0, -1, -2
+# A longer name is searched for by this many of its first characters, and cut into this many blocks.
+_PARTS = 32
 
 
 def similar_names(needles: DataFrame, needle: str, names: DataFrame, name: str) -> DataFrame:
     """Pair distinct rows where ``name`` equals, contains or is one edit away from ``needle``.
 
-    ``match_kind`` is the first of ``MATCH_KINDS`` that applies. Both sides are expanded to keys
-    that are equal exactly when one of these holds, so one equi-join returns the matches and nothing
-    else. Keys are made only for the lengths that occur on the other side.
+    ``match_kind`` is the first of ``MATCH_KINDS`` that applies. Both sides are expanded to hashes
+    that every matching pair shares: of the needle's start, and of what is left around each block in
+    which the edit may lie. Only hashes are joined, and the few pairs found are then verified, so
+    the work for a name is linear in its length.
     """
     partitions = int(needles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Each row grows into many keys, which adaptive execution cannot foresee from its size.
-    spread_needles, spread_names = needles.repartition(partitions), names.repartition(partitions)
-    # These sets stay tiny: n different lengths take at least n^2 / 2 characters of input.
-    needle_lengths = needles.agg(F.collect_set(F.length(needle))).scalar()
-    name_lengths = names.agg(F.collect_set(F.length(name))).scalar()
-    needle_keys = _edit_keys(spread_needles, needle, _DELETED, name_lengths).union(
-        spread_needles.selectExpr("*", f"explode(array({_CONTAINED}, {_INSERTED}))", needle)
-    )
-    name_keys = (
-        _edit_keys(spread_names, name, _INSERTED, needle_lengths)
-        .union(spread_names.selectExpr("*", f"{_DELETED}", name))
-        .union(_substring_keys(spread_names, name, needle_lengths))
-    )
+    # This set stays tiny: n different lengths take at least n^2 / 2 characters of input.
+    lengths = needles.agg(F.collect_set(F.length(needle))).scalar()
+
+    def keyed(rows: DataFrame, column: str, side: str, keys: str) -> DataFrame:
+        # Each row grows into many keys, which adaptive execution cannot foresee from its size.
+        spread = rows.select(column).where(F.length(column) > 0).repartition(partitions, column)
+        described = spread.distinct().withColumns(
+            {side: F.xxhash64(column), "chars": F.split(column, ""), "lengths": lengths}
+        )
+        return described.selectExpr(side, f"explode_outer(array_distinct({keys})) AS _key")
+
+    start = f"array(xxhash64(slice(chars, 1, {_PARTS})))"
+    needle_keys = keyed(needles, needle, "_needle", f"concat({start}, {_edit_keys('size(chars)')})")
+    near = "filter(lengths, n -> n > 0 AND abs(n - size(chars)) <= 1)"
+    edits = f"flatten(transform({near}, n -> {_edit_keys('n')}))"
+    name_keys = keyed(names, name, "_name", f"concat({_substring_keys()}, {edits})")
     # Spark's size estimate ignores the growth too, and must not be trusted with a broadcast.
-    pairs = skew_safe_join(name_keys, needle_keys.hint("merge"), ["_slot", "_text"])
+    found = skew_safe_join(name_keys, needle_keys.hint("merge"), ["_key"]).drop("_key").distinct()
+
+    pairs = skew_safe_join(found, needles.withColumn("_needle", F.xxhash64(needle)), ["_needle"])
+    pairs = skew_safe_join(pairs, names.withColumn("_name", F.xxhash64(name)), ["_name"])
     exact, partial, one_edit = MATCH_KINDS
     match_kind = f"""CASE
         WHEN {name} = {needle} THEN '{exact}'
         WHEN contains({name}, {needle}) THEN '{partial}'
-        ELSE '{one_edit}'
+        WHEN {_is_one_edit_apart(name, needle)} THEN '{one_edit}'
     END AS match_kind"""
-    return pairs.selectExpr(*needles.columns, *names.columns, match_kind).distinct()
+    judged = pairs.selectExpr(*needles.columns, *names.columns, match_kind)
+    return judged.where("match_kind IS NOT NULL")
 
 
-def _edit_keys(rows: DataFrame, column: str, slot: int, lengths: Column) -> DataFrame:
-    """Each way to delete one character of a non-empty text, under its place and under ``slot``."""
-    shortened = f"overlay({column} PLACING '' FROM _place FOR 1) AS _text"
-    return (
-        rows.withColumn("_lengths", lengths)
-        .where(f"arrays_overlap(_lengths, array(length({column}), length({column}) - 1))")
-        .selectExpr(*rows.columns, f"explode(sequence(1, length({column}))) AS _place")
-        .selectExpr(*rows.columns, f"explode(array(_place, {slot})) AS _slot", shortened)
-    )
+def _edit_keys(length: str) -> str:
+    """SQL for one hash per block of a needle of ``length``: of the ``chars`` around it."""
+    blocks = f"least({length}, {_PARTS})"
+    before = f"int(block * {length} div {blocks})"
+    after = f"int({length} - (block + 1) * {length} div {blocks})"
+    around = f"slice(chars, 1, {before}), slice(chars, size(chars) - {after} + 1, {after})"
+    return f"transform(sequence(0L, {blocks} - 1), block -> xxhash64({length}, block, {around}))"
 
 
-def _substring_keys(rows: DataFrame, column: str, lengths: Column) -> DataFrame:
-    return (
-        rows.withColumn("_lengths", lengths)
-        .selectExpr(*rows.columns, "explode(_lengths) AS _length")
-        .where(f"_length <= length({column})")
-        .selectExpr("*", f"explode(sequence(1, length({column}) - _length + 1)) AS _start")
-        .selectExpr(
-            *rows.columns, f"{_CONTAINED} AS _slot", f"substr({column}, _start, _length) AS _text"
-        )
+def _substring_keys() -> str:
+    """SQL for the hashes of all stretches of ``chars`` that are as long as some needle's start."""
+    widths = f"array_distinct(transform(lengths, n -> least(n, {_PARTS})))"
+    hashes = "transform(sequence(1, size(chars) - w + 1), i -> xxhash64(slice(chars, i, w)))"
+    return f"flatten(transform(filter({widths}, w -> w <= size(chars)), w -> {hashes}))"
+
+
+def _is_one_edit_apart(left: str, right: str) -> str:
+    """SQL that tests whether two different texts agree again right after their first difference."""
+    agreements = f"zip_with(split({left}, ''), split({right}, ''), (a, b) -> a <=> b)"
+    rests_agree = " OR ".join(
+        f"substr({left}, place + {a}) = substr({right}, place + {b})"
+        for a, b in ((1, 1), (1, 0), (0, 1))
     )
+    return let_sql("place", f"int(array_position({agreements}, false))", rests_agree)

@@ -23,15 +23,7 @@ def staged(
     removed at the end of the enclosing ``staging_scope``, or else of the application. It is read
     in ``session``, by default that of ``rows``.
     """
-    spark = session or rows.sparkSession
-    folder = scratch_folder(spark, "staged")
-    rows.write.parquet(folder, partitionBy=partition_by)
-    created, scope = Location(spark, folder), _staged_in_scope.get()
-    if scope is None:
-        created.remove_at_exit()
-    else:
-        scope.append(created)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _write(rows, partition_by, session or rows.sparkSession)[0]
 
 
 @contextmanager
@@ -47,6 +39,21 @@ def staging_scope() -> Iterator[None]:
             table.remove()
 
 
+class Relay:
+    """Stages the successive states of a loop, and removes all but the last ``keep`` of them."""
+
+    def __init__(self, keep: int = 1):
+        self._keep = keep
+        self._tables: list[Location] = []
+
+    def staged(self, rows: DataFrame) -> DataFrame:
+        state, table = _write(rows, None, rows.sparkSession)
+        self._tables.append(table)
+        if len(self._tables) > self._keep:
+            self._tables.pop(0).remove()
+        return state
+
+
 class RowCounter:
     """Counts rows as an action stores them, without a job of its own."""
 
@@ -59,3 +66,16 @@ class RowCounter:
     def total(self) -> int:
         """The count; waits for an action on ``rows`` to finish."""
         return self._observation.get["rows"]
+
+
+def _write(
+    rows: DataFrame, partition_by: str | None, spark: SparkSession
+) -> tuple[DataFrame, Location]:
+    folder = scratch_folder(spark, "staged")
+    rows.write.parquet(folder, partitionBy=partition_by)
+    created, scope = Location(spark, folder), _staged_in_scope.get()
+    if scope is None:
+        created.remove_at_exit()
+    else:
+        scope.append(created)
+    return spark.read.schema(rows.schema).parquet(folder), created

@@ -78,9 +78,9 @@ def mention_hops(
     )
 
 
-def mention_communities(spark: SparkSession, data_dir: str, sweeps: int = 8) -> DataFrame:
+def mention_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Circles of accounts that mostly mention one another, each named after its first member."""
-    members = graph.modularity_communities(edges(read_mentions(spark, data_dir)), sweeps)
+    members = graph.modularity_communities(edges(read_mentions(spark, data_dir)))
     circles = members.groupBy("label").agg(
         F.min("node").alias("community"), F.count("*").alias("community_size")
     )

@@ -9,7 +9,7 @@ import logging
 from datetime import timedelta
 
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from creatorloom.functions import text, times
@@ -111,11 +111,14 @@ def learned_post_likes(
     posts = post_features(STORED_USERS.read(spark, data_dir), stored)
     posts = staged(posts.withColumn("held_out", F.col("posted_at") > cutoff))
     train(warehouse, posts.where("NOT held_out"))
-    predicted = with_predictions(warehouse, posts)
 
-    errors = predicted.where("held_out AND like_count > 0").selectExpr(
-        "sqrt(avg(pow(ln(1d + predicted_likes) - ln(1d + like_count), 2)))",
-        "stddev_pop(ln(1d + like_count))",
+    errors, scored = Observation(), "held_out AND like_count > 0"
+    residual = "ln(1d + predicted_likes) - ln(1d + like_count)"
+    predicted = with_predictions(warehouse, posts).observe(
+        errors,
+        F.expr(f"sqrt(avg(IF({scored}, pow({residual}, 2), NULL))) AS model"),
+        F.expr(f"stddev_pop(IF({scored}, ln(1d + like_count), NULL)) AS constant"),
     )
-    log.info("Post likes: held-out log error %s, against %s for the best constant", *errors.first())
-    return predicted.select("post_id", "like_count", "held_out", "predicted_likes")
+    predicted = staged(predicted.select("post_id", "like_count", "held_out", "predicted_likes"))
+    log.info("Post likes: held-out log error %(model)s; of a constant %(constant)s", errors.get)
+    return predicted

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from creatorloom.files import Location
 from creatorloom.operators import graph
 from creatorloom.operators.joins import all_combinations, skew_safe_join
 from creatorloom.operators.ordered import (
@@ -20,6 +21,7 @@ from creatorloom.operators.ordered import (
 )
 from creatorloom.operators.rows import conform, earliest_per_key, latest_per_key
 from creatorloom.operators.similarity import similar_names
+from creatorloom.operators.staging import Relay
 from tests.support.brute_force import grouped
 from tests.support.tables import assert_same_rows, final_plan, rows_of
 
@@ -145,10 +147,11 @@ def test_hot_join_key_is_split_even_between_aggregates_by_that_key(spark):
     assert "skew=true" in plan_of(skew_safe_join(facts, lookup, ["key"]))
 
 
-def test_all_combinations_needs_no_cross_join(spread_spark):
-    grid = all_combinations(spread_spark.range(7).toDF("a"), spread_spark.range(9).toDF("b"))
-    assert sorted(map(tuple, grid.collect())) == list(product(range(7), range(9)))
-    assert "Cartesian" not in final_plan(grid)
+def test_a_grid_is_complete_and_made_by_many_tasks(spark):
+    grid = all_combinations(*(spark.range(0, 70, 1, 1).toDF(name).distinct() for name in "ab"))
+    rows = rows_of(grid.withColumn("task", F.spark_partition_id()))
+    assert sorted((row["a"], row["b"]) for row in rows) == list(product(range(70), range(70)))
+    assert max(map(len, grouped(rows, "task").values())) < 0.6 * len(rows)
 
 
 def test_similar_names_finds_exactly_the_matching_pairs(spread_spark):
@@ -185,6 +188,42 @@ def test_a_whole_page_pasted_as_a_name_is_searched_to_its_end(spark):
     assert pairs.select("needle", "match_kind").collect() == [("anavel", "partial")]
 
 
+def test_long_names_on_both_sides_are_matched_exactly(spark):
+    long = "".join(random.Random(9).choices("abc😀", k=60_000))
+    variants = {
+        long: "exact",
+        f"{long[:30_000]}{long}x": "partial",
+        f"{long[:777]}x{long[778:]}": "one_edit",
+        f"{long[:777]}x{long[777:]}": "one_edit",
+        long[:-1]: "one_edit",
+        f"{long[:777]}xx{long[779:]}": None,
+    }
+    needles = spark.createDataFrame([(long,)], "needle string")
+    names = spark.createDataFrame(list(zip(variants)), "name string")
+    found = dict(similar_names(needles, "needle", names, "name").drop("needle").collect())
+    assert [found.get(name) for name in variants] == list(variants.values())
+
+
+@pytest.mark.parametrize("hub_edges", [1_000, 2])
+def test_page_rank_is_the_same_whether_hubs_are_split_or_not(spread_spark, hub_edges):
+    pairs, scores = [(0, 1), (0, 2), (0, 3), (1, 0), (2, 1), (4, 0)], [0.2] * 5
+    degrees = [sum(source == node for source, _ in pairs) for node in range(5)]
+    for _ in range(9):
+        moved = [sum(scores[a] / degrees[a] for a, b in pairs if b == node) for node in range(5)]
+        scores = [0.03 + 0.85 * (amount + scores[3] / 5) for amount in moved]
+    ranked = graph.page_rank(edges_of(spread_spark, pairs), "1", 9, 0.85, hub_edges)
+    assert [score for _, score in sorted(ranked.collect())] == pytest.approx(scores)
+
+
+def test_a_loop_keeps_only_its_last_states(spark):
+    relay, state, files = Relay(keep=2), spark.range(3), []
+    for _ in range(4):
+        state = relay.staged(state.selectExpr("id + 1 AS id"))
+        files.append(Location(spark, state.inputFiles()[0]))
+    assert [file.exists() for file in files] == [False, False, True, True]
+    assert sorted(row.id for row in state.collect()) == [4, 5, 6]
+
+
 def test_components_of_a_long_shuffled_chain_and_a_star(spark):
     chain = list(range(600))
     random.Random(6).shuffle(chain)
@@ -206,6 +245,6 @@ def test_hops_follow_direction_and_prefer_the_smaller_origin(spark):
 def test_loosely_linked_cliques_become_communities(spark):
     cliques = [range(start, start + 8) for start in (0, 10, 20)]
     inside = [pair for clique in cliques for pair in product(clique, clique)]
-    members = graph.modularity_communities(edges_of(spark, [*inside, (0, 10), (11, 20)]), sweeps=8)
+    members = graph.modularity_communities(edges_of(spark, [*inside, (0, 10), (11, 20)]))
     found = ([row["node"] for row in rows] for rows in grouped(rows_of(members), "label").values())
     assert sorted(map(sorted, found)) == [list(clique) for clique in cliques]
