@@ -4,12 +4,16 @@ from creatorloom.plans.analytics import audience, engagement, hashtags, identity
 from creatorloom.plans.discovery import handle_map, matching, roster, search
 from creatorloom.plans.learning import channel_match, inflation, niches, post_likes, segments
 from creatorloom.plans.operations import (
+    archive,
     collection,
+    dashboard,
     feeds,
+    keyword_lists,
     monitoring,
     publish,
     refresh,
     requests,
+    retention,
     schema_drift,
 )
 from creatorloom.plans.platforms import instagram, instagram_load, tiktok, x, youtube
@@ -54,6 +58,10 @@ _JOBS = (
     feeds.post_upsert_change_feed,
     feeds.unified_post_feed,
     publish.publish_tables_to_database,
+    dashboard.creator_dashboard_tables,
+    archive.archive_landed_fetches,
+    retention.retire_stored_rows,
+    keyword_lists.keyword_list_discovery,
     requests.search_request_frontier,
     requests.lookup_request_frontier,
     requests.video_stats_request_batches,
@@ -94,6 +102,7 @@ _JOBS = (
     niches.learned_creator_keyword,
     segments.learned_creator_segments,
     inflation.inflated_audience_scores,
+    inflation.inflation_audit_agreement,
     discovery.stream_discover_creators,
     profiles.stream_instagram_upsert,
     profiles.stream_follower_jumps,

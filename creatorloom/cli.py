@@ -13,7 +13,7 @@ from creatorloom import settings
 from creatorloom.catalog import JOBS
 from creatorloom.plans.discovery import handle_map
 from creatorloom.plans.discovery.roster import PLATFORMS
-from creatorloom.plans.operations import publish, refresh
+from creatorloom.plans.operations import dashboard, publish, refresh
 from creatorloom.plans.platforms.loading import LoadOptions
 from creatorloom.session import build_session
 from creatorloom.sources.database import Database
@@ -79,9 +79,17 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job = define(**_settings_for(define, arguments))
     warehouse = Warehouse(spark, arguments.warehouse)
     if arguments.every:
-        job.follow(warehouse, arguments.data, arguments.every).awaitTermination()
+        query = job.follow(warehouse, arguments.data, arguments.every, arguments.batch_bytes)
+        query.awaitTermination()
     else:
-        job.catch_up(warehouse, arguments.data)
+        job.catch_up(warehouse, arguments.data, bytes_per_batch=arguments.batch_bytes)
+
+
+def _dashboard(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Link the loaded accounts to the roster's creators and publish their monthly results."""
+    warehouse = Warehouse(spark, arguments.warehouse)
+    output = Warehouse(spark, arguments.output or arguments.warehouse)
+    dashboard.publish_dashboard(warehouse, ROSTER.read(spark, arguments.data), output)
 
 
 def _publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -137,6 +145,10 @@ def _settings_for(function: Callable, arguments: argparse.Namespace) -> dict:
         "platforms": arguments.platform or PLATFORMS,
         "run_id": arguments.run_id,
         "min_followers": arguments.min_followers,
+        "keywords": arguments.keyword,
+        "places": arguments.place,
+        "archive_dir": arguments.archive,
+        "as_of": arguments.as_of,
         "options": options,
     }
     wanted = inspect.signature(function).parameters
@@ -160,6 +172,10 @@ def _parser() -> argparse.ArgumentParser:
     rules.add_argument("--tweets-per-response", type=int, default=settings.TWEETS_PER_RESPONSE)
     rules.add_argument("--keep-profiles-without-posts", action="store_true")
     rules.add_argument("--fetched-since", type=_instant, help="loads skip older fetches")
+    rules.add_argument("--keyword", action="append", help="a keyword to plan searches for")
+    rules.add_argument("--place", action="append", help="a place to plan searches for")
+    rules.add_argument("--archive", help="folder of the archive of landed fetches")
+    rules.add_argument("--as-of", type=_instant, help="the time from which retention counts back")
     for host in fields(settings.Hosts):
         rules.add_argument(f"--{host.name}-host", default=host.default)
 
@@ -185,6 +201,8 @@ def _parser() -> argparse.ArgumentParser:
     stream = add("stream", _stream, rules)
     stream.add_argument("stream", choices=STREAMS)
     stream.add_argument("--every", help="keep running at an interval such as '1 minute'")
+    stream.add_argument("--batch-bytes", type=int, default=settings.STREAM_BATCH_BYTES)
+    add("dashboard", _dashboard, rules).add_argument("--output", help="default: the warehouse")
     add("publish", _publish)
     add("compact", _compact)
     return parser

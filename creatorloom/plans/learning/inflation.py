@@ -1,18 +1,28 @@
 """Signs that an Instagram account has bought followers or likes.
 
-There are no labels to learn from, so each account is compared with the others. Three things are
-suspicious: a sudden rise in followers, far fewer likes per follower than accounts of its size get,
-and far more likes per comment than they get. The score is a reason to look closer, not a proof.
+Each account is compared with the others. Three things are suspicious: a sudden rise in followers,
+far fewer likes per follower than accounts of its size get, and far more likes per follower or per
+comment. The score is a reason to look closer, not a proof.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creatorloom.functions import times
+from creatorloom.operators.rows import explode_entries, latest_per_key, union_all
 from creatorloom.operators.staging import staged
 from creatorloom.plans.analytics.audience import follower_steps
 from creatorloom.plans.platforms import instagram
-from creatorloom.sources.inputs import STORED_POSTS, STORED_USERS
+from creatorloom.sources.inputs import (
+    AUDIENCE_AUDITS,
+    ENTRY_ORDER,
+    FETCH_ORDER,
+    STORED_POSTS,
+    STORED_USERS,
+)
+
+# The score of an account without evidence: about the share of buyers among audited ones.
+UNKNOWN_SCORE = 0.15
 
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_QUARTILE_RANGE = 1.349
@@ -21,7 +31,10 @@ _MIN_LOG_SPREAD = 0.25
 
 
 def sudden_gains(observations: DataFrame, organic_daily_growth: float = 0.01) -> DataFrame:
-    """Per account: its latest ``followers`` and its largest relative gain beyond organic growth."""
+    """Per account: its latest ``followers`` and its largest relative gain beyond organic growth.
+
+    The gain is null for an account that was observed only once.
+    """
     days = times.elapsed("previous_at", "fetched_at", times.DAY)
     excess = F.expr("followers / previous_followers - 1") - days * organic_daily_growth
     return (
@@ -29,16 +42,16 @@ def sudden_gains(observations: DataFrame, organic_daily_growth: float = 0.01) ->
         .groupBy("user_id")
         .agg(
             F.expr("max_by(followers, struct(fetched_at, seq)) AS followers"),
-            F.greatest(F.max(excess), F.lit(0.0)).alias("largest_jump"),
+            F.max(F.when(excess < 0, 0.0).otherwise(excess)).alias("largest_jump"),
         )
     )
 
 
 def engagement_deviations(users: DataFrame, posts: DataFrame) -> DataFrame:
-    """Robust z-scores of likes per follower and per comment, among accounts of like size.
+    """Robust z-scores of likes per follower, given the account's size, and of likes per comment.
 
-    Accounts are peers if their follower counts have as many digits. Few posts are weak evidence,
-    which pulls a z-score towards 0.
+    Bigger accounts get fewer likes per follower, so that trend is taken out first. Few posts are
+    weak evidence, which pulls a z-score towards 0.
     """
     activity = (
         posts.where("like_count > 0")
@@ -55,34 +68,35 @@ def engagement_deviations(users: DataFrame, posts: DataFrame) -> DataFrame:
         .selectExpr(
             "user_id",
             "posts",
-            "length(string(follower_count)) AS digits",
+            "ln(follower_count) AS size",
             "log_likes - ln(follower_count) AS like_rate",
             "likes_per_comment",
         )
     )
+    slope = "covar_pop(like_rate, size) / (var_pop(size) + 1 / greatest(count(*), 1))"
+    trend = accounts.selectExpr(slope).first()[0] or 0.0
+    accounts = accounts.withColumn("like_rate", F.col("like_rate") - trend * F.col("size"))
     measures = ("like_rate", "likes_per_comment")
-    peers = accounts.groupBy("digits").agg(
-        *(F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(f"{name}_q") for name in measures)
-    )
-    z_scores = (
-        f"""({name} - {name}_q[1]) * posts / (posts + 1)
-            / greatest(({name}_q[2] - {name}_q[0]) / {_NORMAL_QUARTILE_RANGE}, {_MIN_LOG_SPREAD})
-            AS {name}_z"""
-        for name in measures
-    )
-    # A 64-bit count has at most 19 digits, which bounds the rows of the broadcast.
-    return accounts.join(F.broadcast(peers), "digits").selectExpr("user_id", *z_scores)
+    quartiles = accounts.agg(*(F.percentile_approx(name, [0.25, 0.5, 0.75]) for name in measures))
+    z_scores = []
+    for name, found in zip(measures, quartiles.first()):
+        lower, median, upper = found or (0.0, 0.0, 0.0)
+        spread = max((upper - lower) / _NORMAL_QUARTILE_RANGE, _MIN_LOG_SPREAD)
+        z_score = (F.col(name) - median) / spread * F.expr("posts / (posts + 1)")
+        z_scores.append(z_score.alias(f"{name}_z"))
+    return accounts.select("user_id", *z_scores)
 
 
 def inflation_scores(users: DataFrame, posts: DataFrame, observations: DataFrame) -> DataFrame:
     """A ``score`` from 0 to 1 for every stored or observed account, with the evidence behind it.
 
     Each sign is mapped to a risk from 0 to 1, and the score is the chance that at least one holds.
+    An account with neither two follower counts nor a liked post has the sign 'no_evidence'.
     """
     risks = {
         "follower_jump": "zeroifnull(largest_jump) / 0.25",
-        "idle_audience": "greatest(-like_rate_z - 1.5, 0)",
-        "unearned_likes": "greatest(greatest(like_rate_z, likes_per_comment_z) - 2, 0)",
+        "idle_audience": "2 * greatest(-like_rate_z - 1, 0)",
+        "unearned_likes": "greatest(2 * like_rate_z - 2.5, likes_per_comment_z / 4 - 1, 0)",
     }
     evidence = (
         users.select("user_id", "username", "follower_count")
@@ -92,6 +106,11 @@ def inflation_scores(users: DataFrame, posts: DataFrame, observations: DataFrame
     strongest = ", ".join(
         f"struct({weight} AS weight, '{name}' AS name)" for name, weight in risks.items()
     )
+    is_unknown = "coalesce(largest_jump, like_rate_z) IS NULL"
+    main_sign = f"""CASE
+        WHEN {is_unknown} THEN 'no_evidence'
+        WHEN strongest.weight > 0 THEN strongest.name
+    END AS main_sign"""
     return evidence.selectExpr("*", f"greatest({strongest}) AS strongest").selectExpr(
         "user_id",
         "username",
@@ -99,13 +118,73 @@ def inflation_scores(users: DataFrame, posts: DataFrame, observations: DataFrame
         "largest_jump",
         "like_rate_z",
         "likes_per_comment_z",
-        f"1 - exp(-({' + '.join(risks.values())})) AS score",
-        "IF(strongest.weight > 0, strongest.name, NULL) AS main_sign",
+        f"IF({is_unknown}, {UNKNOWN_SCORE}d, 1 - exp(-({' + '.join(risks.values())}))) AS score",
+        main_sign,
     )
 
 
+def known_accounts(
+    users: DataFrame, posts: DataFrame, parsed: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The arguments of ``inflation_scores``: stored users and posts, updated by usable responses.
+
+    A stored follower count is an observation too, taken to be as old as the first response.
+    """
+    profile = ("id AS user_id", "username", "followers_count AS follower_count")
+    fetched = staged(
+        parsed.selectExpr(
+            *FETCH_ORDER, *(f"account.{field}" for field in profile), instagram.LISTED_POSTS
+        ).where("user_id IS NOT NULL")
+    )
+    exported = users.select("user_id", "username", "follower_count").withColumns(
+        {"fetched_at": fetched.agg(F.min("fetched_at")).scalar(), "seq": F.lit(-(2**63))}
+    )
+    profiles = exported.unionByName(fetched.drop("data"))
+    order = F.struct(*FETCH_ORDER)
+    latest_profiles = profiles.groupBy("user_id").agg(
+        F.max_by("username", F.when(F.isnotnull("username"), order)).alias("username"),
+        F.max_by("follower_count", F.struct(F.expr("follower_count > 0"), order)).alias(
+            "follower_count"
+        ),
+    )
+    listed = explode_entries(fetched, "data", ["user_id", *FETCH_ORDER]).selectExpr(
+        "user_id", *ENTRY_ORDER, "entry.id AS post_id", "entry.like_count", "entry.comments_count"
+    )
+    stored = posts.select("post_id", "user_id", "like_count", "comments_count")
+    counted = union_all([stored, listed]).dropna(subset=["post_id", "like_count"])
+    observations = profiles.where("follower_count > 0").selectExpr(
+        "seq", "user_id", "fetched_at", "follower_count AS followers"
+    )
+    return latest_profiles, latest_per_key(counted, ["post_id"], ENTRY_ORDER), observations
+
+
 def inflated_audience_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how likely each Instagram account is to have bought followers or likes."""
-    observations = instagram.follower_observations(instagram.read_usable(spark, data_dir))
+    parsed = instagram.read_usable(spark, data_dir, ["id", "like_count", "comments_count"])
     users, posts = STORED_USERS.read(spark, data_dir), STORED_POSTS.read(spark, data_dir)
-    return inflation_scores(users, posts, observations)
+    return inflation_scores(*known_accounts(users, posts, parsed))
+
+
+def audit_agreement(scores: DataFrame, audits: DataFrame) -> DataFrame:
+    """Per sign and fifth of the score: how many accounts their latest audit found inflated."""
+    decided = audits.where("inflated IS NOT NULL")
+    verdicts = latest_per_key(decided, ["user_id"], ["audited_at", "audit_id"])
+    return (
+        scores.join(verdicts, "user_id", "left")
+        .groupBy(
+            F.expr("coalesce(main_sign, 'none') AS main_sign"),
+            F.expr("least(floor(5 * score), 4) / 5d AS score_from"),
+        )
+        .agg(
+            F.count("*").alias("accounts"),
+            F.count("inflated").alias("audited"),
+            F.count_if("inflated").alias("inflated"),
+        )
+        .selectExpr("*", "try_divide(inflated, audited) AS inflated_share")
+    )
+
+
+def inflation_audit_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold the inflation scores against the audits, to see which signs and scores deserve trust."""
+    scores = inflated_audience_scores(spark, data_dir)
+    return audit_agreement(scores, AUDIENCE_AUDITS.read(spark, data_dir))

@@ -24,9 +24,18 @@ PROFILE_FETCHES = {
     "x": inputs.X_RESPONSES,
 }
 
+SEARCH_REQUEST = ["keyword", "place", "page_offset"]
+
 _LAST_ANSWER = f"max(fetched_at) FILTER (WHERE {ANSWERED})"
 
 
+def listed(spark: SparkSession, column: str, values: Sequence[str]) -> DataFrame:
+    """A configured list as a table of ``column`` and its place ``<column>_no``, counted from 0."""
+    entries = F.posexplode(F.lit(list(values)).cast("array<string>")).alias("number", column)
+    numbered = spark.sql("SELECT 1").select(entries)
+    return numbered.selectExpr(column, f"bigint(number) AS {column}_no")
+
+
 def search_requests(
     keywords: DataFrame,
     places: DataFrame,
@@ -34,19 +43,16 @@ def search_requests(
     offsets: Sequence[int] = SEARCH_OFFSETS,
     hosts: Hosts = HOSTS,
 ) -> DataFrame:
-    """One request per distinct ``keyword``, ``place`` and offset, and how it fared in ``pages``."""
-    request = ["keyword", "place", "page_offset"]
-    wanted = all_combinations(
-        keywords.select("keyword").distinct(), places.select("place").distinct()
-    )
+    """One request per row of ``keywords``, row of ``places`` and offset, and how it has fared."""
+    wanted = all_combinations(keywords, places)
     wanted = wanted.withColumn("page_offset", F.explode(F.lit(list(offsets))))
-    tried = pages.groupBy(*request).agg(
+    tried = pages.groupBy(SEARCH_REQUEST).agg(
         F.count_distinct("seq").alias("attempts"), F.expr(f"{_LAST_ANSWER} AS last_ok_at")
     )
     template = f"https://{hosts.search}/search?q=site:{hosts.instagram}+{{}}+{{}}&start={{}}"
-    return wanted.join(tried, request, "left").select(
-        *request,
-        links.url(template, *request).alias("url"),
+    return wanted.join(tried, SEARCH_REQUEST, "left").select(
+        *wanted.columns,
+        links.url(template, *SEARCH_REQUEST).alias("url"),
         F.zeroifnull("attempts").alias("attempts"),
         "last_ok_at",
         F.isnull("last_ok_at").alias("pending"),
@@ -54,11 +60,20 @@ def search_requests(
 
 
 def search_request_frontier(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, hosts: Hosts = HOSTS
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    hosts: Hosts = HOSTS,
+    keywords: Sequence[str] | None = None,
+    places: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Write the search requests for all keywords and places seen so far."""
-    pages = inputs.SERP_PAGES.read(spark, data_dir)
-    requests = search_requests(pages, pages, pages, hosts=hosts)
+    """Write the search requests for all keywords and places seen so far, and any given."""
+    pages = inputs.SERP_PAGES.read_optional(spark, data_dir)
+    wanted = (
+        pages.select(column).union(listed(spark, column, seeds or ()).select(column)).distinct()
+        for column, seeds in (("keyword", keywords), ("place", places))
+    )
+    requests = search_requests(*wanted, pages, hosts=hosts)
     return Warehouse(spark, warehouse_dir).publish("search_requests", requests)
 
 

@@ -1,16 +1,19 @@
 """Early warnings that an API's fields or a page's layout have changed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creatorloom.functions import html, times
+from creatorloom.functions import html, links, text, times
 from creatorloom.functions.expressions import computed_once
 from creatorloom.functions.payloads import leaf_paths
 from creatorloom.operators.joins import skew_safe_join
 from creatorloom.operators.rows import union_all
 from creatorloom.operators.staging import staged
-from creatorloom.plans.discovery import search
+from creatorloom.plans.discovery import matching, search
 from creatorloom.plans.platforms import tiktok
+from creatorloom.settings import HOSTS, Hosts
 from creatorloom.sources import inputs
 
 API_RESPONSES = (
@@ -21,17 +24,8 @@ API_RESPONSES = (
     inputs.X_RESPONSES,
 )
 
-# The elements that the jobs rely on. Where one is absent they read a default, without any error.
-PAGE_ELEMENTS = {
-    inputs.SERP_PAGES: {"result": search.RESULT_BLOCK, "follower_label": search.FOLLOWER_LABEL},
-    inputs.TIKTOK_PAGES: {
-        "followers": tiktok.FOLLOWERS,
-        "likes": tiktok.LIKES,
-        "bio": tiktok.BIO,
-        "post": tiktok.POST_BLOCK,
-        "views": tiktok.VIDEO_VIEWS,
-    },
-}
+# Tells from a marked-up page whether it has an element.
+PageTest = Callable[[str], Column]
 
 
 def field_coverage(responses: DataFrame) -> DataFrame:
@@ -79,27 +73,73 @@ def payload_field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def element_coverage(pages: DataFrame, elements: dict[str, html.Selector]) -> DataFrame:
-    """Per UTC day and named ``element``: the answered pages, and how many of them have it."""
-    page = computed_once(html.markup("html")).alias("page")
+def page_tests(hosts: Hosts = HOSTS) -> dict[inputs.InputTable, dict[str, PageTest]]:
+    """The elements that the jobs rely on. Where one is absent they read a default, without error.
+
+    The test of a lookup page gives null for pages of the other kinds.
+    """
+
+    def has(selector: html.Selector) -> PageTest:
+        return lambda page: html.has(page, selector)
+
+    def links_to(handle: Callable[[Column], Column]) -> PageTest:
+        return lambda page: F.exists(html.links(page), lambda href: F.length(handle(href)) > 0)
+
+    def shows_handle(page: str) -> Column:
+        return F.exists(html.sole_texts(page, "span"), lambda piece: piece.startswith("@"))
+
+    def on(kind: str, test: PageTest) -> PageTest:
+        return lambda page: F.when(F.col("kind") == kind, test(page).eqNullSafe(True))
+
+    youtube_link = links_to(lambda href: links.youtube_search_handle(href, hosts.youtube))
+    tiktok_link = links_to(lambda href: links.tiktok_handle(href, hosts.tiktok))
+    return {
+        inputs.SERP_PAGES: {
+            "result": has(search.RESULT_BLOCK),
+            "follower_label": has(search.FOLLOWER_LABEL),
+        },
+        inputs.LOOKUP_PAGES: {
+            "youtube_link": on(matching.YOUTUBE_SEARCH, youtube_link),
+            "channel_link": on(matching.YOUTUBE_FALLBACK, has(matching.CHANNEL_LINK)),
+            "channel_path": on(matching.YOUTUBE_FALLBACK, links_to(links.youtube_relative_handle)),
+            "tiktok_link": on(matching.TIKTOK_SEARCH, tiktok_link),
+            "handle_span": on(matching.X_PROFILE, shows_handle),
+        },
+        inputs.TIKTOK_PAGES: {
+            "followers": has(tiktok.FOLLOWERS),
+            "likes": has(tiktok.LIKES),
+            "bio": has(tiktok.BIO),
+            "post": has(tiktok.POST_BLOCK),
+            "views": has(tiktok.VIDEO_VIEWS),
+        },
+    }
+
+
+def element_coverage(pages: DataFrame, tests: dict[str, PageTest]) -> DataFrame:
+    """Per UTC day and ``element``: the answered pages that should have it, and how many do."""
+    page = computed_once(html.markup(text.empty_if_null("html")))
     return (
         pages.where(inputs.ANSWERED)
-        .select("seq", times.utc_day("fetched_at").alias("fetch_day"), page)
-        .withColumns({name: html.has("page", selector) for name, selector in elements.items()})
-        .drop("page")
+        .withColumn("page", page)
+        .select(
+            "seq",
+            times.utc_day("fetched_at").alias("fetch_day"),
+            *(test("page").alias(name) for name, test in tests.items()),
+        )
         .distinct()
-        .unpivot("fetch_day", list(elements), "element", "is_present")
+        .unpivot("fetch_day", list(tests), "element", "is_present")
+        .where("is_present IS NOT NULL")
         .groupBy("fetch_day", "element")
         .agg(F.count("*").alias("pages"), F.count_if("is_present").alias("pages_with_element"))
         .selectExpr("*", "pages_with_element / pages AS share")
     )
 
 
-def page_element_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_element_coverage(spark: SparkSession, data_dir: str, hosts: Hosts = HOSTS) -> DataFrame:
     """Watch layout drift: the daily share of pages that still have each element the jobs read."""
     return union_all(
-        element_coverage(table.read(spark, data_dir), elements).selectExpr(
+        element_coverage(table.read(spark, data_dir), tests).selectExpr(
             f"'{table.name}' AS source", "*"
         )
-        for table, elements in PAGE_ELEMENTS.items()
+        for table, tests in page_tests(hosts).items()
     )

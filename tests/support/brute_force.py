@@ -1,8 +1,10 @@
 """Row-by-row Python versions of the jobs that have no plain SQL. Each takes a data folder."""
 
 import re
+import zlib
 from collections import Counter, defaultdict
 from functools import cache
+from itertools import product
 
 from creatorloom.functions.text import WHITE_SPACE
 from creatorloom.plain_sql import SQL_FILES
@@ -497,20 +499,37 @@ def mention_hops(data_dir):
 
 
 def page_element_coverage(data_dir):
+    def has(*selector):
+        return lambda page: page.find(*selector)
+
+    def links_to(pattern):
+        return lambda page: any(re.match(pattern, href) for href in page.links())
+
+    def shows_handle(page):
+        return any((span.sole_text() or "").startswith("@") for span in page.find_all("span"))
+
+    youtube = links_to(r"(?=https://www\.youtube\.example/@).*@(?!.*@)\s*[^/\s]")
+    tiktok = links_to(r"https://www\.tiktok\.example/@[\w.-]")
     elements = [
-        (inputs.SERP_PAGES, "result", ("div", "MjjYud")),
-        (inputs.SERP_PAGES, "follower_label", ("div", "byrV5b")),
-        (inputs.TIKTOK_PAGES, "followers", ("strong", None, "followers-count")),
-        (inputs.TIKTOK_PAGES, "likes", ("strong", None, "likes-count")),
-        (inputs.TIKTOK_PAGES, "bio", ("h2", None, "user-bio")),
-        (inputs.TIKTOK_PAGES, "post", ("div", None, "user-post-item")),
-        (inputs.TIKTOK_PAGES, "views", ("strong", None, "video-views")),
+        (inputs.SERP_PAGES, None, "result", has("div", "MjjYud")),
+        (inputs.SERP_PAGES, None, "follower_label", has("div", "byrV5b")),
+        (inputs.LOOKUP_PAGES, "yt_search", "youtube_link", youtube),
+        (inputs.LOOKUP_PAGES, "yt_fallback", "channel_link", has("a", "channel-link")),
+        (inputs.LOOKUP_PAGES, "yt_fallback", "channel_path", links_to(r"(?=/@).*/@(?!.*/@)\s*\S")),
+        (inputs.LOOKUP_PAGES, "tt_search", "tiktok_link", tiktok),
+        (inputs.LOOKUP_PAGES, "x_profile", "handle_span", shows_handle),
+        (inputs.TIKTOK_PAGES, None, "followers", has("strong", None, "followers-count")),
+        (inputs.TIKTOK_PAGES, None, "likes", has("strong", None, "likes-count")),
+        (inputs.TIKTOK_PAGES, None, "bio", has("h2", None, "user-bio")),
+        (inputs.TIKTOK_PAGES, None, "post", has("div", None, "user-post-item")),
+        (inputs.TIKTOK_PAGES, None, "views", has("strong", None, "video-views")),
     ]
     result = []
-    for table, name, selector in elements:
+    for table, kind, name, test in elements:
         found = defaultdict(list)
         for page in fetches(data_dir, table):
-            found[page["fetched_at"].date()].append(bool(dom.parse(page["html"]).find(*selector)))
+            if page.get("kind") == kind:
+                found[page["fetched_at"].date()].append(bool(test(dom.parse(page["html"]))))
         for day, flags in found.items():
             counts = {"pages": len(flags), "pages_with_element": sum(flags)}
             share = {"share": sum(flags) / len(flags)}
@@ -538,3 +557,86 @@ def follower_floor_errors(data_dir):
         for handle, counts in labels.items()
         if handle in actual and (max(counts) >= 50_000) != (actual[handle] >= 50_000)
     ]
+
+
+def archive_landed_fetches(data_dir):
+    result = []
+    for table in inputs.LANDED_TABLES:
+        dated = (row | {"day": row["fetched_at"].date()} for row in fetches(data_dir, table, False))
+        for day, rows in grouped(dated, "day").items():
+            payloads = [row.get("html", row.get("body")) for row in rows]
+            encoded = [payload.encode() for payload in payloads if payload is not None]
+            result.append(
+                {
+                    "source": table.name,
+                    "fetch_day": day,
+                    "fetches": len(rows),
+                    "answered": sum(row["http_status"] == 200 for row in rows),
+                    "min_seq": min(row["seq"] for row in rows),
+                    "max_seq": max(row["seq"] for row in rows),
+                    "null_payloads": payloads.count(None),
+                    "payload_bytes": sum(map(len, encoded)),
+                    "payload_checksum": sum(map(zlib.crc32, encoded)),
+                }
+            )
+    return result
+
+
+def keyword_list_discovery(data_dir, keywords=None, places=None):
+    pages, key = read_rows(data_dir, inputs.SERP_PAGES), ("keyword", "place", "page_offset")
+    usual = "comedian influencer actor blogger artist creator".split()
+    keywords = keywords or usual + sorted(page["keyword"] for page in pages)
+    places = places or ["Nigeria", *sorted(page["place"] for page in pages)]
+    answered = grouped(fetches(data_dir, inputs.SERP_PAGES), *key)
+    found, known, result = grouped(sightings(data_dir), *key), set(), []
+    for request in product(dict.fromkeys(keywords), dict.fromkeys(places), (0, 10, 20, 30)):
+        handles = {row["handle"] for row in found.get(request, [])}
+        url = "https://search.example/search?q=site:instagram.example+{}+{}&start={}"
+        figures = {
+            "request_no": len(result) + 1,
+            "url": url.format(*request),
+            "pending": request not in answered,
+            "creators": len(handles),
+            "new_creators": len(handles - known),
+        }
+        result.append(dict(zip(key, request)) | figures)
+        known |= handles
+    return result
+
+
+def creator_dashboard_tables(data_dir):
+    def total(posts, measure):
+        values = [post[measure] for post in posts if post[measure] is not None]
+        return sum(values) if values and abs(sum(values)) < 2**63 else None
+
+    def rank(post):
+        measures = (post[name] for name in ("views", "likes"))
+        return *((value is None, -(value or 0)) for value in measures), post["post_id"]
+
+    loaded = {
+        "instagram": (sql_rows("instagram_load_users", data_dir), "user_id"),
+        "youtube": (sql_rows("youtube_load_channels", data_dir), "channel_id"),
+        "tiktok": (tiktok_load_users(data_dir), "username"),
+        "x": (sql_rows("x_load_accounts", data_dir), "id"),
+    }
+    handles = {
+        (platform, row[key]): normalise(row["username"], platform)
+        for platform, (rows, key) in loaded.items()
+        for row in rows
+    }
+    posts = defaultdict(list)
+    for post in unified_post_feed(data_dir):
+        month = f"{post['published_at']:%Y-%m}" if post["published_at"] else "undated"
+        if handle := handles.get((post["platform"], post["account_id"])):
+            posts[post["platform"], handle].append(post | {"month": month})
+    roster = sorted(read_rows(data_dir, inputs.ROSTER), key=lambda row: row["id"])
+    creators = {normalise(row["instagram_username"]): row for row in roster}
+    return [
+        {"instagram_handle": creator, "platform": platform, "post_month": month, "posts": len(own)}
+        | {measure: total(own, measure) for measure in ("views", "likes", "comments")}
+        | {"top_post_id": min(own, key=rank)["post_id"]}
+        for (creator, row), platform in product(creators.items(), PLATFORMS)
+        for handle in [normalise(row[f"{platform}_username"], platform)]
+        for month, own in grouped(posts[platform, handle], "month").items()
+        if creator
+    ]

@@ -1,5 +1,6 @@
 """Held-out quality of the models, and that held-out data doesn't leak into them."""
 
+import json
 import math
 import random
 from datetime import datetime, timedelta
@@ -164,3 +165,29 @@ def test_planted_cheats_get_the_highest_inflation_scores(spark):
     assert len(scores) == len(users)
     assert all(0 <= row.score <= 1 for row in scores)
     assert {row.user_id: row.main_sign for row in scores if row.score > 0.5} == cheats
+
+
+def test_accounts_known_only_from_responses_are_judged_by_their_fetched_posts(spark, tmp_path):
+    # Made-up accounts of one size: one has a twentieth of the usual likes, and one has no posts.
+    likes = {f"honest{number}": 2_000 + 10 * number for number in range(30)} | {"idle": 100}
+    responses = []
+    for seq, name in enumerate([*likes, "silent"]):
+        posts = [{"id": f"{name}-{n}", "like_count": likes.get(name)} for n in range(12)]
+        account = {"id": name, "username": name, "followers_count": 10**5, "media": {"data": posts}}
+        fetch = {"seq": seq, "requested_handle": name, "fetched_at": datetime(2025, 6, 1)}
+        body = json.dumps({"business_discovery": account})
+        responses.append(fetch | {"http_status": 200, "body": body})
+    data_dir = write_tables(tmp_path, {inputs.INSTAGRAM_RESPONSES: responses})
+    scores = inflation.inflated_audience_scores(spark, data_dir).where("score > 0").collect()
+    assert {row.username: (row.main_sign, row.score > 0.9) for row in scores} == {
+        "idle": ("idle_audience", True),
+        "silent": ("no_evidence", False),
+    }
+
+
+def test_high_inflation_scores_agree_with_the_audits(spark, large_sample_dir):
+    bands = inflation.inflation_audit_agreement(spark, large_sample_dir).collect()
+    high = [band for band in bands if band.score_from >= 0.4]
+    caught = sum(band.inflated for band in high)
+    assert caught >= 0.6 * sum(band.audited for band in high)
+    assert caught >= 0.45 * sum(band.inflated for band in bands)

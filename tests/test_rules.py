@@ -7,6 +7,7 @@ import pytest
 
 from creatorloom.plans.analytics import audience, engagement, hashtags
 from creatorloom.plans.discovery import matching
+from creatorloom.plans.operations import collection, schema_drift
 from creatorloom.plans.platforms import instagram, tiktok, x, youtube
 from creatorloom.sources import inputs, quality, tables
 from tests.support.tables import arrow_table, rows_of, write_tables
@@ -204,3 +205,29 @@ def test_common_hashtags_do_not_make_accounts_alike(spark):
     stored = spark.createDataFrame(arrow_table(inputs.STORED_POSTS, posts))
     pairs = values(hashtags.look_alikes(stored, niche_users=2), "user_id", "similarity")
     assert pairs == [("1", 2 / 3), ("2", 2 / 3)]
+
+
+def test_pickup_covers_the_eleventh_item_an_old_video_and_an_undated_one(landed):
+    dates = [YESTERDAY] * 11 + ["2020-01-01T00:00:00Z", "soon"]
+    items = [
+        {"contentDetails": {"videoId": f"v{number:02}", "videoPublishedAt": published}}
+        for number, published in enumerate(dates, 1)
+    ]
+    listings = youtube.listed_videos(
+        landed(inputs.YOUTUBE_PLAYLIST_RESPONSES, reply({"items": items}))
+    )
+    old_hours = (NOW - datetime(2020, 1, 1)) / timedelta(hours=1)
+    assert values(collection.upload_pickup(listings), "video_id", "pickup_hours")[-3:] == [
+        ("v11", 24.0),
+        ("v12", old_hours),
+        ("v13", None),
+    ]
+
+
+def test_a_changed_lookup_layout_shows_as_a_falling_share(landed):
+    before = {"kind": "x_profile", "html": "<span>@foo</span>", "fetched_at": NOW - timedelta(1)}
+    after = {"kind": "x_profile", "html": "<div>@foo</div>"}
+    pages = landed(inputs.LOOKUP_PAGES, before, after)
+    coverage = schema_drift.element_coverage(pages, schema_drift.page_tests()[inputs.LOOKUP_PAGES])
+    shares = [row[1:] for row in values(coverage, "fetch_day", "element", "share")]
+    assert shares == [("handle_span", 1.0), ("handle_span", 0.0)]
