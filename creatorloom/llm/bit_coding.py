@@ -1,9 +1,13 @@
 """Texts as binary decisions, each with the hashed contexts that may predict it.
 
 A frequent word, or the end of a text, is one symbol. Any other word is an escape, then its bytes
-and a space, so every text has a probability. A symbol is a path through a binary tree, one for
-words and one for bytes. The trees are balanced by frequency, which keeps decisions few, and keep
-symbols in alphabetical order, so that similar words share their first decisions.
+and a space, so every text has a probability. A symbol is a path through a binary tree: one for
+words, and one for the bytes that may follow each byte. The trees are balanced by frequency, which
+keeps decisions few, and keep symbols in alphabetical order, so that similar words share their first
+decisions.
+
+Paths are handled in *steps* of up to four decisions, which cross one block of a tree. A step is 32
+times its block, plus its decisions as bits after a leading 1.
 """
 
 from typing import NamedTuple
@@ -11,39 +15,44 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from creatorloom.llm.arrays import flat_bytes, offsets_of, ranges
+from creatorloom.llm.arrays import flat_bytes, offsets_of, owners, ranges
 from creatorloom.llm.words import Words
 
 CONTEXTS = 3
-GATES = 16
+# A byte's symbol is 256 times the byte before it, plus itself. The words' symbols follow.
+BYTE_SYMBOLS = 256 * 256
+
+LEVELS = 4
+ENDINGS = 2 << LEVELS
+# For each way that a step can end: where it stands after each decision, or 0 after its last.
+WAYPOINTS = np.array(
+    [
+        [ending >> back if back >= 0 else 0 for back in ending.bit_length() - 2 - np.arange(LEVELS)]
+        for ending in range(ENDINGS)
+    ]
+)
+LOG_ODDS_UNIT = np.float32(2**-10)
 
-_BYTES = 256
-_ESCAPE, _END = _BYTES, _BYTES + 1
+_END = BYTE_SYMBOLS + 1
+_CERTAIN = 30
 
 
 class Code(NamedTuple):
     """The paths of all symbols: the bytes, the escape, and then the dictionary with its end first.
 
-    A step of a path is twice its node plus its bit. A node has the chance of a 1 without any
-    context, and the gate that selects the mixer's weights. A symbol's outline is its first and last
-    byte, a context that is seen often enough to be well known.
+    Each step has four 16-bit ``log_odds`` that its decisions go its way, without any context. A
+    symbol's outline is its first and last byte, a context that is soon well known.
     """
 
     steps: np.ndarray
+    log_odds: np.ndarray
     path_starts: np.ndarray
     path_lengths: np.ndarray
-    chances: np.ndarray
-    gates: np.ndarray
     outlines: np.ndarray
 
-    def decisions(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The steps of the symbols' paths, and how many each has."""
-        lengths = self.path_lengths.take(symbols)
-        return self.steps.take(ranges(self.path_starts.take(symbols), lengths)), lengths
-
 
 class Stream(NamedTuple):
-    """The symbols of several texts, how many each text has, and their hashed contexts."""
+    """The symbols of several texts, how many each has, and their contexts as offsets of steps."""
 
     symbols: np.ndarray
     per_text: np.ndarray
@@ -53,45 +62,35 @@ class Stream(NamedTuple):
 def build_code(words: pa.Array, counts: np.ndarray, escapes: int) -> Code:
     """The code for a sorted dictionary. Its words also stand in for the spelling of the others."""
     letters, offsets = flat_bytes(words)
-    byte_counts = np.bincount(letters, minlength=_BYTES)
-    byte_counts[ord(" ")] = len(words)
-    totals = np.append(0, np.cumsum(np.concatenate([byte_counts, [escapes], counts]) + 0.5))
-    symbol_count = len(totals) - 1
-
-    low, high = np.array([0, _BYTES]), np.array([_BYTES, symbol_count])
-    levels, lengths = [], np.zeros(symbol_count, np.int64)
-    while len(low):
-        half = (totals[low] + totals[high]) / 2
-        split = np.searchsorted(totals, half)
-        split -= half - totals[split - 1] < totals[split] - half
-        split = np.clip(split, low + 1, high - 1)
-        levels.append((low, split, high))
-        lengths[ranges(low, high - low)] += 1
-        low, high = np.column_stack([low, split]).ravel(), np.column_stack([split, high]).ravel()
-        low, high = low[high - low > 1], high[high - low > 1]
-
-    starts, first_node = offsets_of(lengths), 0
-    steps, chances, gates = np.empty(starts[-1], np.int32), [], []
+    spelling = np.bincount(_byte_symbols(letters, offsets[1:]), minlength=BYTE_SYMBOLS) + 0.05
+    totals = np.append(0, np.cumsum(np.concatenate([spelling, [escapes + 0.5], counts + 0.5])))
+    levels, depths = _balanced_splits(totals, np.arange(0, BYTE_SYMBOLS + 1, 256))
+
+    lengths = (depths + LEVELS - 1) // LEVELS
+    starts, blocks = offsets_of(lengths), 0
+    steps = np.zeros(starts[-1], np.int32)
+    log_odds = np.full((starts[-1], LEVELS), _CERTAIN / LOG_ODDS_UNIT, np.int16)
     for depth, (low, split, high) in enumerate(levels):
-        below, nodes = ranges(low, high - low), first_node + np.arange(len(low))
-        bits = below >= np.repeat(split, high - low)
-        steps[starts[below] + depth] = 2 * np.repeat(nodes, high - low) + bits
-        chances.append((totals[high] - totals[split]) / (totals[high] - totals[low]))
-        gates.append(np.where(low < _BYTES, min(depth // 2, 3), min(4 + depth // 2, GATES - 1)))
-        first_node += len(low)
+        below, node = ranges(low, high - low), owners(high - low)
+        bits, places = below >= split[node], starts[below] + depth // LEVELS
+        if depth % LEVELS == 0:
+            steps[places], blocks = (blocks + node) * ENDINGS + 1, blocks + len(low)
+        steps[places] += steps[places] % ENDINGS + bits
+        of_one = np.log((totals[high] - totals[split]) / (totals[split] - totals[low]))
+        units = np.rint(np.clip(of_one, -_CERTAIN, _CERTAIN) / LOG_ODDS_UNIT)[node]
+        log_odds[places, depth % LEVELS] = np.where(bits, units, -units)
 
     edged = np.append(letters, 0).astype(np.uint32)
-    of_words = 1 << 16 | edged[offsets[:-1]] << 8 | edged[offsets[1:] - 1]
+    of_words = 1 << 17 | edged[offsets[:-1]] << 8 | edged[offsets[1:] - 1]
     outlines = np.concatenate([np.arange(_END + 1), of_words[1:]]).astype(np.uint32)
-    bounded = np.clip(np.concatenate(chances), 1e-6, 1 - 1e-6).astype(np.float32)
-    return Code(steps, starts[:-1], lengths, bounded, np.concatenate(gates).astype(np.uint8), outlines)
+    return Code(steps, log_odds, starts[:-1].astype(np.int32), lengths, outlines)
 
 
 def to_stream(words: Words, entries: np.ndarray, code: Code) -> Stream:
     """Encode texts, given each word's place in the dictionary or -1.
 
     The contexts of a word are the outline of the symbol before it, that symbol, and the last two
-    symbols. Those of a byte are the last two, three and five symbols.
+    symbols. Those of a byte reach back two, three and five bytes.
     """
     is_rare = entries < 0
     letters, offsets = flat_bytes(words.values.filter(is_rare))
@@ -99,22 +98,46 @@ def to_stream(words: Words, entries: np.ndarray, code: Code) -> Stream:
     sizes[is_rare] = np.diff(offsets) + 2
     before = offsets_of(sizes)
     starts, per_text = before[:-1] + words.texts(), np.diff(before[offsets_of(words.per_text)]) + 1
-    symbols = np.full(per_text.sum(), ord(" "), np.uint32)
+    symbols = np.full(per_text.sum(), _END, np.uint32)
     symbols[starts] = entries + _END
-    symbols[ranges(starts[is_rare] + 1, np.diff(offsets))] = letters
-    symbols[np.cumsum(per_text) - 1] = _END
+    symbols[ranges(starts[is_rare] + 1, np.diff(offsets) + 1)] = _byte_symbols(letters, offsets)
 
     text_starts = offsets_of(per_text)[:-1]
 
-    def extended(history: np.ndarray | int, values: np.ndarray) -> np.ndarray:
-        """The hash of one more symbol of history, as the next symbol of the text sees it."""
-        hashes = np.roll((values + history + 1) * np.uint32(0x9E3779B1), 1)
+    def as_history(values: np.ndarray) -> np.ndarray:
+        """For each symbol, the hash of the value before it in its text."""
+        hashes = np.empty_like(values)
+        np.multiply(values[:-1], np.uint32(0x9E3779B1), out=hashes[1:])
         hashes[text_starts] = 0
-        return hashes ^ (hashes >> 15)
-
-    last = [0]
-    for _ in range(5):
-        last.append(extended(last[-1], symbols))
-    of_words = [extended(0, code.outlines.take(symbols)), last[1], last[2]]
-    contexts = np.where(symbols < _BYTES, [last[2], last[3], last[5]], of_words)
-    return Stream(symbols, per_text, contexts)
+        hashes ^= hashes >> 15
+        return hashes
+
+    one = as_history(symbols)
+    two = as_history(one + symbols)
+    four = as_history(as_history(two + symbols) + symbols)
+    is_byte = symbols < BYTE_SYMBOLS
+    outline = as_history(code.outlines.take(symbols))
+    contexts = np.stack([outline, np.where(is_byte, two, one), np.where(is_byte, four, two)])
+    return Stream(symbols, per_text, contexts.view(np.int32) * ENDINGS)
+
+
+def _byte_symbols(letters: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The symbols that spell words, each with the space that ends it."""
+    spaced = np.insert(letters, offsets, ord(" ")).astype(np.uint32)
+    return spaced[:-1] << 8 | spaced[1:]
+
+
+def _balanced_splits(totals: np.ndarray, tree_starts: np.ndarray) -> tuple[list, np.ndarray]:
+    """Halve ranges of symbols by weight: each level's ranges and splits, and each symbol's depth."""
+    low, high = tree_starts, np.append(tree_starts[1:], len(totals) - 1)
+    levels, depths = [], np.zeros(len(totals) - 1, np.uint8)
+    while len(low):
+        half = (totals[low] + totals[high]) / 2
+        split = np.searchsorted(totals, half)
+        split -= half - totals[split - 1] < totals[split] - half
+        split = np.clip(split, low + 1, high - 1)
+        levels.append((low, split, high))
+        depths[ranges(low, high - low)] += 1
+        low, high = np.column_stack([low, split]).ravel(), np.column_stack([split, high]).ravel()
+        low, high = low[high - low > 1], high[high - low > 1]
+    return levels, depths

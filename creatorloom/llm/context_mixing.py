@@ -17,9 +17,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creatorloom.llm.arrays import chunk_bounds, flat_bytes, offsets_of, owners, ranges, text_chunks
-from creatorloom.llm.bit_coding import CONTEXTS, Code, Stream, build_code, to_stream
+from creatorloom.llm.bit_coding import (
+    CONTEXTS,
+    ENDINGS,
+    LEVELS,
+    WAYPOINTS,
+    Code,
+    Stream,
+    build_code,
+    to_stream,
+)
+from creatorloom.llm.bit_counts import corrections, count_bits, step_weights
 from creatorloom.llm.frames import text_bytes, uniform, with_text_results
-from creatorloom.llm.mixer import Mixer, starting_state
+from creatorloom.llm.mixer import CORRECTION_UNIT, MAX_LANES, Mixer, starting_state
 from creatorloom.llm.unigrams import (
     FREQUENT_PART,
     WordCounts,
@@ -28,18 +38,17 @@ from creatorloom.llm.unigrams import (
     tokenize,
     with_unigram_scores,
 )
+from creatorloom.llm.words import Vocabulary
 
-_CHUNK_BYTES = 2 * 2**20
+_CHUNK_BYTES = 2**20
 _SYMBOLS_AT_ONCE = 2**13
-_SLAB_COUNTERS = 2**15
-_TASKS_PER_SUM = 1024
 _FIRST_BLOCK, _LONGEST_BLOCK = 16, 1024
 _WARM_UP_BLOCK = 512
 _SAMPLE_PARTS = 8
 
 
 class ContextMixingModel(NamedTuple):
-    """Word counts, the code and bit counts built on them, and the mixer's starting state."""
+    """Word counts, the code and the contexts' corrections, and the mixer's starting state."""
 
     word_counts: WordCounts
     code: Code
@@ -51,23 +60,25 @@ class ContextMixingModel(NamedTuple):
 def fit_context_mixing(
     training: DataFrame,
     text_column: str = "text",
-    dictionary_words: int = 2**17,
+    dictionary_words: int = 2**19,
     slot_bits: int = 21,
     warm_up_bytes: int = 2**20,
 ) -> ContextMixingModel:
     """Learn from all texts of ``training``; a null text is empty, and repeated rows count again.
 
-    What is broadcast is bounded by ``dictionary_words`` and by ``2 ** slot_bits`` slots per context.
-    All counts cover all texts. Only the weights from which the mixer starts are fitted on a sample,
-    of whole texts and at most ``warm_up_bytes``. Without any text, all bytes are equally likely.
+    What is broadcast is bounded by ``dictionary_words`` and by ``2 ** slot_bits`` slots per
+    context. All counts cover all texts. Only the weights from which the mixer starts are fitted on
+    a sample, of whole texts and at most ``warm_up_bytes``. Without any text, all bytes are equally
+    likely.
     """
     texts = training.select(text_bytes(text_column).alias("text"))
     counts = count_words(texts, dictionary_words)
     code = build_code(counts.words, counts.counts, counts.tokens - counts.counts.sum())
     shared = training.sparkSession.sparkContext.broadcast((counts.words, tuple(code)))
-    tables = _count_bits(texts, shared, 2**slot_bits)
-    sample = _stream(_sample(texts, counts.tokens, warm_up_bytes), counts.words, code)
-    return ContextMixingModel(counts, code, tables, *_warm_up(sample, code, tables))
+    bits = count_bits(texts, partial(_encode, shared), 2**slot_bits >> LEVELS)
+    shared.destroy()
+    sample = _stream(_sample(texts, counts.tokens, warm_up_bytes), Vocabulary(counts.words), code)
+    return ContextMixingModel(counts, code, _correction_tables(bits), *_warm_up(sample, code, bits))
 
 
 def score_texts(
@@ -97,65 +108,24 @@ def score_texts(
     return scored.withColumn("score", F.col("total_bits") * -np.log10(2))
 
 
-def _stream(texts: pa.Array, dictionary: pa.Array, code: Code) -> Stream:
+def _stream(texts: pa.Array, dictionary: Vocabulary, code: Code) -> Stream:
     words = tokenize(texts)
-    return to_stream(words, words.places_in(dictionary), code)
-
-
-def _count_bits(texts: DataFrame, shared: Broadcast, slots: int) -> np.ndarray:
-    """Add up the tasks' counts slab by slab, in two steps so that no task reads them all."""
-    schema = "slab int, counts binary"
-    slabs = (
-        texts.mapInArrow(partial(_count_in_task, shared, slots), schema)
-        .withColumn("team", F.expr(f"spark_partition_id() div {_TASKS_PER_SUM}"))
-        .groupBy("slab", "team")
-        .applyInArrow(_add_slabs, schema)
-        .groupBy("slab")
-        .applyInArrow(_add_slabs, schema)
-        .toArrow()
-    )
-    tables = np.zeros(CONTEXTS * slots, np.uint32)
-    for slab, packed in zip(slabs["slab"].to_pylist(), slabs["counts"]):
-        counts = _from_planes(packed.as_py()).reshape(-1, 2)
-        scale = 0xFFFF / np.maximum(np.maximum(*counts.T), 0xFFFF)
-        zeros, ones = np.rint(counts.T * scale).astype(np.uint32)
-        tables[slab * _SLAB_COUNTERS // 2 :][: len(counts)] = ones << 16 | zeros
-    return tables.reshape(CONTEXTS, slots)
-
-
-def _count_in_task(
-    shared: Broadcast, slots: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    dictionary, code = shared.value[0], Code(*shared.value[1])
-    counts = np.zeros((CONTEXTS, 2 * slots), np.uint32)
-    for texts in text_chunks((batch["text"] for batch in batches), _CHUNK_BYTES):
-        stream = _stream(texts, dictionary, code)
-        for start in range(0, len(stream.symbols), _SYMBOLS_AT_ONCE):
-            part = slice(start, start + _SYMBOLS_AT_ONCE)
-            steps, lengths = code.decisions(stream.symbols[part])
-            for table, context in zip(counts, stream.contexts[:, part]):
-                counters = (np.repeat(2 * context, lengths) + steps) & (len(table) - 1)
-                np.add.at(table, counters, np.uint32(1))
-    for slab, start in enumerate(range(0, counts.size, _SLAB_COUNTERS)):
-        if (own := counts.ravel()[start : start + _SLAB_COUNTERS]).any():
-            yield pa.record_batch({"slab": np.int32([slab]), "counts": [_to_planes(own)]})
-
-
-def _add_slabs(parts: pa.Table) -> pa.Table:
-    total = sum(_from_planes(part.as_py()) for part in parts["counts"])
-    return pa.table({"slab": parts["slab"][:1], "counts": [_to_planes(total)]})
-
-
-def _to_planes(counts: np.ndarray) -> bytes:
-    """The number of bytes needed, then all lowest bytes, and so on: this compresses well."""
-    width = (int(counts.max()).bit_length() + 7) // 8
-    planes = [(counts >> 8 * plane).astype(np.uint8).tobytes() for plane in range(width)]
-    return bytes([width]) + b"".join(planes)
-
-
-def _from_planes(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(packed, np.uint8, offset=1).reshape(packed[0], -1)
-    return sum(values.astype(np.int64) << 8 * plane for plane, values in enumerate(planes))
+    return to_stream(words, dictionary.places(words.values), code)
+
+
+def _encode(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> tuple[Code, Iterator[Stream]]:
+    dictionary, code = Vocabulary(shared.value[0]), Code(*shared.value[1])
+    chunks = text_chunks((batch["text"] for batch in batches), _CHUNK_BYTES)
+    return code, (_stream(texts, dictionary, code) for texts in chunks)
+
+
+def _correction_tables(counts: np.ndarray) -> np.ndarray:
+    """By context and hashed step, one byte for the correction of each decision."""
+    tables = np.empty((*counts.shape, LEVELS), np.int8)
+    for table, own in zip(tables, counts):
+        units = np.rint(corrections(own, own.take(np.arange(ENDINGS) ^ 1, 1)) / CORRECTION_UNIT)
+        table[:] = np.clip(units, -127, 127).astype(np.int8).take(WAYPOINTS, axis=1)
+    return tables.reshape(CONTEXTS, -1, LEVELS)
 
 
 def _sample(texts: DataFrame, tokens: int, limit: int) -> pa.Array:
@@ -168,42 +138,54 @@ def _sample(texts: DataFrame, tokens: int, limit: int) -> pa.Array:
     return fitting.toArrow().sort_by("text")["text"].combine_chunks()
 
 
-def _warm_up(sample: Stream, code: Code, tables: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+class _LeaveOneOutMixer(Mixer):
+    """Reads the counters themselves, and takes each decision out of those that include it."""
+
+    def _inputs(self, contexts: np.ndarray, places: np.ndarray) -> np.ndarray:
+        counts = self._tables.reshape(CONTEXTS, -1)
+        slots = (contexts + self._code.steps[places]) & (counts.shape[1] - 1)
+        waypoints = WAYPOINTS[slots[0] % ENDINGS].T
+        own = (slots & -ENDINGS | np.arange(CONTEXTS)[:, None] * counts.shape[1])[:, None] + waypoints
+        counted = step_weights(self._code.log_odds[places]) * (waypoints > 0)
+        return corrections(counts.take(own) - counted, counts.take(own ^ 1))
+
+
+def _warm_up(sample: Stream, code: Code, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The state of one lane after it has coded the sample's symbols in mixed order."""
-    mixer = Mixer(code, tables, *starting_state(), lanes=1)
+    mixer = _LeaveOneOutMixer(code, counts, *starting_state(), lanes=1)
     order = np.random.default_rng(0).permutation(len(sample.symbols))
     for start in range(0, len(order), _WARM_UP_BLOCK):
         block = order[start : start + _WARM_UP_BLOCK]
-        lanes = np.zeros_like(block)
-        mixer.code_block(sample.symbols[block], sample.contexts[:, block], lanes, was_counted=True)
+        mixer.code_block(sample.symbols[block], sample.contexts[:, block], np.zeros_like(block))
         mixer.forget(0.2 * (1 - start / len(order)))
     return mixer.weights, mixer.refinement
 
 
 def _score(shared: Broadcast, chunks: Iterator[pa.Array]) -> Iterator[list]:
-    dictionary, counts, fields, state = shared.value
-    code = Code(*fields)
+    frequent, counts, fields, state = shared.value
+    dictionary, code = Vocabulary(frequent), Code(*fields)
     for texts in chunks:
         words = tokenize(texts)
-        entries = words.places_in(dictionary)
+        entries = dictionary.places(words.values)
         bits = _code_lengths(to_stream(words, entries, code), code, state)
         sizes = np.diff(flat_bytes(texts)[1]) + 1
         yield [*frequent_part(words, entries, counts), bits, bits / sizes]
 
 
 def _code_lengths(stream: Stream, code: Code, state: list[np.ndarray]) -> np.ndarray:
-    """The bits of each text. Texts of similar length are coded side by side, in growing blocks."""
+    """The bits of each text. Texts are coded side by side, in blocks that grow up to a limit."""
     nats, starts = np.zeros(len(stream.per_text)), offsets_of(stream.per_text)
     by_length = np.argsort(stream.per_text)
-    widest_blocks = np.minimum(stream.per_text[by_length] // 2, _LONGEST_BLOCK)
-    for first, stop in chunk_bounds(widest_blocks, _SYMBOLS_AT_ONCE // 2, _FIRST_BLOCK):
-        texts = by_length[first:stop]
+    for first in range(0, len(by_length), MAX_LANES):
+        texts = by_length[first : first + MAX_LANES]
         mixer, done = Mixer(code, *state, lanes=len(texts)), 0
         while done < stream.per_text[texts[-1]]:
             block = min(max(done, _FIRST_BLOCK), _LONGEST_BLOCK)
             sizes = np.clip(stream.per_text[texts] - done, 0, block)
-            places, lanes = ranges(starts[texts] + done, sizes), owners(sizes)
-            costs = mixer.code_block(stream.symbols[places], stream.contexts[:, places], lanes)
-            nats[texts] += np.bincount(lanes, costs, len(texts))
+            for start, stop in chunk_bounds(sizes, _SYMBOLS_AT_ONCE, least=0):
+                places = ranges(starts[texts[start:stop]] + done, sizes[start:stop])
+                contexts, lanes = stream.contexts.take(places, axis=1), owners(sizes[start:stop])
+                if len(places):
+                    nats[texts] += mixer.code_block(stream.symbols[places], contexts, lanes + start)
             done += block
     return nats / np.log(2)

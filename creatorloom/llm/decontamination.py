@@ -22,7 +22,7 @@ from creatorloom.llm.arrays import (
     struct_lists,
 )
 from creatorloom.llm.frames import spare_name, text_bytes, with_text_results
-from creatorloom.llm.words import LETTERS_AND_DIGITS, split_words
+from creatorloom.llm.words import LETTERS_AND_DIGITS, Vocabulary, split_words
 from creatorloom.operators.staging import staged
 
 # Word numbers that match nothing: in documents, a word that no item has and the end of a text; in
@@ -122,8 +122,10 @@ def _with_matches(
     shared = rows.sparkSession.sparkContext.broadcast(tuple(_block(items.toArrow(), window)))
 
     def search(shards: Iterator[pa.Array]) -> Iterator[list]:
+        block = _Block(*shared.value)
+        vocabulary = Vocabulary(block.vocabulary)
         for texts in shards:
-            yield _search_shard(texts, _Block(*shared.value), window)
+            yield _search_shard(texts, block, vocabulary, window)
 
     schema = f"n_words long, matches {_MATCHES}"
     return with_text_results(rows, F.col(text), schema, search, shard_bytes)
@@ -145,9 +147,9 @@ def _separated(numbers: np.ndarray, per_text: np.ndarray, separator: int) -> tup
     return np.insert(numbers, offsets, separator), offsets[:-1] + np.arange(len(per_text)) + 1
 
 
-def _search_shard(texts: pa.Array, block: _Block, window: int) -> list:
+def _search_shard(texts: pa.Array, block: _Block, vocabulary: Vocabulary, window: int) -> list:
     split = split_words(texts, LETTERS_AND_DIGITS.lower())
-    places = split.places_in(block.vocabulary)
+    places = vocabulary.places(split.values)
     numbers = np.where(places < 0, _BARRIER, places + _FIRST_WORD)
     words, starts = _separated(numbers, split.per_text, _BARRIER)
     order = suffix_array(words)

@@ -1,96 +1,101 @@
 """Online logistic mixing of bit predictions, for many texts side by side.
 
-Each hashed context turns its counts into a correction of the context-free log-odds. A gate picks
-the weights that mix these, and an adaptive map refines the result (Mahoney, "Adaptive Weighing of
-Context Models for Lossless Data Compression", 2005). A block of symbols is always predicted first
-and learned from afterwards, so the costs are those of a real code.
+Each hashed context predicts a correction of the context-free log-odds. A gate, by the kind of
+symbol and the depth of the decision, picks the weights that mix these, and an adaptive map refines
+the result (Mahoney, "Adaptive Weighing of Context Models for Lossless Data Compression", 2005). A
+block of symbols is always predicted first and learned from afterwards, so the costs are those of a
+real code.
 """
 
 import numpy as np
 
-from creatorloom.llm.arrays import offsets_of
-from creatorloom.llm.bit_coding import CONTEXTS, GATES, Code
+from creatorloom.llm.arrays import offsets_of, owners, run_heads, runs
+from creatorloom.llm.bit_coding import BYTE_SYMBOLS, CONTEXTS, LEVELS, LOG_ODDS_UNIT, Code
 
-MAP_CELLS = 32
+# Corrections are stored in one byte each, as multiples of this.
+CORRECTION_UNIT = np.float32(1 / 16)
 
-# How many observations the context-free chance is worth to each context.
-_PRIOR_COUNT = np.float32(6)
+# Bytes and words each have a gate for each of their first steps.
+_GATED_STEPS = 6
+_GATES, _MAP_CELLS = 2 * _GATED_STEPS, 20
+# Gates are numbered in 16 bits, which sort in linear time.
+MAX_LANES = 2**16 // _GATES
+_TO_TOP_BYTE = np.int32([[24], [16], [8], [0]])
 # How much evidence a text needs to move the weights and the map halfway to what suits it.
-_WEIGHT_INERTIA, _MAP_INERTIA = 15.0, 100.0
+_WEIGHT_INERTIA, _MAP_INERTIA = 10.0, 30.0
 
 
 def starting_state() -> tuple[np.ndarray, np.ndarray]:
     """Weights that trust every context a little, and a map that changes nothing."""
-    return np.full((CONTEXTS, GATES), 0.3, np.float32), np.zeros(MAP_CELLS, np.float32)
+    return np.full((CONTEXTS, LEVELS, _GATES), 0.3, np.float32), np.ones(_MAP_CELLS, np.float32)
 
 
 class Mixer:
     """Independent lanes that start from the same weights and map, and each learn on their own.
 
-    ``tables`` holds for each context and slot the counts of zeros and ones, 16 bits each.
+    ``tables`` has the corrections by context, hashed step and level. All log-odds are those of the
+    way that a decision really went. Mixing is linear and the map scales log-odds by a factor that
+    depends only on their size, so the other way always gets exactly the opposite.
     """
 
     def __init__(
         self, code: Code, tables: np.ndarray, weights: np.ndarray, refinement: np.ndarray, lanes: int
     ):
-        self._code, self._tables = code, tables
+        self._code, self._tables, self._lanes = code, tables, lanes
         self.weights, self.refinement = np.tile(weights, lanes), np.tile(refinement, lanes)
-        self._weight_evidence = np.full(lanes * GATES, _WEIGHT_INERTIA)
-        self._map_evidence = np.full(lanes * MAP_CELLS, _MAP_INERTIA)
+        self._weight_evidence = np.full((LEVELS, lanes * _GATES), _WEIGHT_INERTIA, np.float32)
+        self._map_evidence = np.full(lanes * _MAP_CELLS, _MAP_INERTIA, np.float32)
 
     def code_block(
-        self, symbols: np.ndarray, contexts: np.ndarray, lanes: np.ndarray, was_counted: bool = False
+        self, symbols: np.ndarray, contexts: np.ndarray, lanes: np.ndarray
     ) -> np.ndarray:
-        """The cost of each symbol in nats; then its lane learns from it.
-
-        With ``was_counted``, each decision is first taken out of the counts that include it.
-        """
-        steps, lengths = self._code.decisions(symbols)
-        nodes, bits = (steps >> 1).astype(np.int64), (steps & 1).astype(np.float32)
-        chance_of_one = self._code.chances.take(nodes)
-        chance_of_zero = 1 - chance_of_one
-        lanes = np.repeat(lanes, lengths)
-        gates = lanes * GATES + self._code.gates.take(nodes)
-
-        inputs, mixed = [], np.log(chance_of_one / chance_of_zero)
-        for table, context, weights in zip(self._tables, contexts, self.weights):
-            counts = table.take((np.repeat(context, lengths) + nodes) & (len(table) - 1))
-            zeros, ones = (counts & 0xFFFF).astype(np.float32), (counts >> 16).astype(np.float32)
-            if was_counted:
-                zeros, ones = np.maximum(zeros - 1 + bits, 0), np.maximum(ones - bits, 0)
-            odds = (ones / chance_of_one + _PRIOR_COUNT) / (zeros / chance_of_zero + _PRIOR_COUNT)
-            inputs.append(np.log(odds))
-            mixed += weights.take(gates) * inputs[-1]
-        np.clip(mixed, -15, 15, out=mixed)
-        cells = lanes * MAP_CELLS + (mixed + MAP_CELLS // 2).astype(np.int64)
-        refined = mixed + self.refinement.take(cells)
-        costs = np.log1p(np.exp(refined * (1 - 2 * bits)))
-
-        self._learn_weights(gates, inputs, _logistic(mixed), bits)
-        self._learn_map(cells, _logistic(refined), bits)
-        return np.add.reduceat(costs, offsets_of(lengths)[:-1])
+        """What its symbols cost each lane, in nats; then the lanes learn from them."""
+        owner, places, gates = self._steps_by_gate(symbols, lanes)
+        starts, sizes = runs(run_heads(gates))
+        gates, lanes = gates[starts], gates[starts] // _GATES
+        inputs = self._inputs(contexts.take(owner, axis=1), places)
+        mixed = np.multiply(self._code.log_odds.take(places, axis=0).T, LOG_ODDS_UNIT, order="C")
+        for weights, values in zip(self.weights.take(gates, axis=2), inputs):
+            mixed += np.repeat(weights, sizes, axis=1) * values
+        np.clip(mixed, 1 - _MAP_CELLS, _MAP_CELLS - 1, out=mixed)
+        in_use = slice(lanes[0] * _MAP_CELLS, (lanes[-1] + 1) * _MAP_CELLS)
+        refinement, map_evidence = self.refinement[in_use], self._map_evidence[in_use]
+        cells = np.abs(mixed).astype(np.int32) + np.repeat((lanes - lanes[0]) * _MAP_CELLS, sizes)
+        chances = 1 / (1 + np.exp((-refinement).take(cells, mode="wrap") * mixed))
+
+        # Gradient steps, divided by a bound of the curvature seen so far.
+        misses = 1 - chances
+        variances = chances * misses
+        curvature = variances * np.einsum("cls,cls->ls", inputs, inputs)
+        self._weight_evidence[:, gates] += np.add.reduceat(curvature, starts, axis=1)
+        gradient = np.add.reduceat(np.multiply(inputs, misses, out=inputs), starts, axis=2)
+        self.weights[..., gates] += np.clip(gradient / self._weight_evidence[:, gates], -0.5, 0.5)
+        gradient = np.zeros_like(refinement)
+        np.add.at(gradient, cells.ravel(), (misses * mixed).ravel())
+        np.add.at(map_evidence, cells.ravel(), (variances * mixed * mixed).ravel())
+        np.clip(refinement + gradient / map_evidence, 0.25, 4, out=refinement)
+        costs = np.add.reduceat(np.log(chances), starts, axis=1).sum(axis=0)
+        return -np.bincount(lanes, costs, self._lanes)
 
     def forget(self, share: float) -> None:
         """Discount the evidence so far, so that the weights keep moving."""
         self._weight_evidence -= share * (self._weight_evidence - _WEIGHT_INERTIA)
 
-    def _learn_weights(
-        self, gates: np.ndarray, inputs: list[np.ndarray], chances: np.ndarray, bits: np.ndarray
-    ) -> None:
-        """A gradient step, divided by a bound of the curvature seen so far."""
-        size, errors = len(self._weight_evidence), bits - chances
-        curvature = chances * (1 - chances) * sum(values * values for values in inputs)
-        self._weight_evidence += np.bincount(gates, curvature, size)
-        for weights, values in zip(self.weights, inputs):
-            step = np.bincount(gates, errors * values, size) / self._weight_evidence
-            weights += np.clip(step, -0.5, 0.5)
-
-    def _learn_map(self, cells: np.ndarray, chances: np.ndarray, bits: np.ndarray) -> None:
-        size = len(self._map_evidence)
-        self._map_evidence += np.bincount(cells, chances * (1 - chances), size)
-        step = np.bincount(cells, bits - chances, size) / self._map_evidence
-        self.refinement += np.clip(step, -1, 1)
-
-
-def _logistic(log_odds: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-log_odds))
+    def _steps_by_gate(self, symbols: np.ndarray, lanes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each step's symbol, place in the code and gate, sorted so that long runs share weights."""
+        lengths = self._code.path_lengths.take(symbols)
+        owner = owners(lengths)
+        depths = np.arange(len(owner)) - offsets_of(lengths).take(owner)
+        first_gates = lanes * _GATES + (symbols >= BYTE_SYMBOLS) * _GATED_STEPS
+        gates = first_gates.take(owner) + np.minimum(depths, _GATED_STEPS - 1)
+        order = np.argsort(gates.astype(np.uint16), kind="stable")
+        places = self._code.path_starts.take(symbols).take(owner) + depths
+        return owner.take(order), places.take(order), gates.take(order)
+
+    def _inputs(self, contexts: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The correction that each context predicts, by level and step."""
+        slots = (contexts + self._code.steps.take(places)) & (self._tables.shape[1] - 1)
+        inputs = np.empty((CONTEXTS, LEVELS, len(places)), np.float32)
+        for table, own, values in zip(self._tables.view("<i4")[..., 0], slots, inputs):
+            values[:] = table.take(own, mode="wrap") << _TO_TOP_BYTE >> 24
+        return np.multiply(inputs, CORRECTION_UNIT, out=inputs)

@@ -9,6 +9,8 @@ import pyarrow.compute as pc
 from creatorloom.llm.arrays import binary_column, flat_bytes, offsets_of, owners
 
 _SPACE = ord(" ")
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+_KEY_MASKS = (np.tri(17, 16, -1, np.uint8) * 0xFF).view("<u8")
 _BYTES = [bytes([value]) for value in range(256)]
 
 # Translation tables that turn every byte between words into a space. Their ``lower()`` also turns
@@ -30,9 +32,43 @@ class Words(NamedTuple):
         """For each word, the number of its text."""
         return owners(self.per_text)
 
-    def places_in(self, vocabulary: pa.Array) -> np.ndarray:
-        """For each word, its place in ``vocabulary``, or -1."""
-        return pc.index_in(self.values, value_set=vocabulary).fill_null(-1).to_numpy()
+
+class Vocabulary:
+    """Looks words up exactly, in an index that is built once and not for every batch.
+
+    Short words are compared as two numbers in a chained hash table. Arrow searches the others.
+    """
+
+    def __init__(self, words: pa.Array):
+        keys, is_long = _short_keys(words)
+        self._long_words = words.filter(is_long)
+        self._long_places = np.append(np.flatnonzero(is_long), -1)
+        self._bits = len(words).bit_length() + 1
+        short = np.flatnonzero(~is_long).astype(np.int32)
+        slots = self._slots(keys[short])
+        self._places = short[np.argsort(slots)]
+        self._keys = keys[self._places]
+        self._chains = offsets_of(np.bincount(slots, minlength=1 << self._bits)).astype(np.int32)
+
+    def places(self, words: pa.Array) -> np.ndarray:
+        """For each word, its place in the vocabulary, or -1."""
+        keys, is_long = _short_keys(words)
+        slots, places = self._slots(keys), np.full(len(words), -1, np.int32)
+        waiting, link, end = np.arange(len(words)), self._chains[slots], self._chains[slots + 1]
+        while len(going := np.flatnonzero(link < end)):
+            waiting, link, end = waiting.take(going), link.take(going), end.take(going)
+            differences = self._keys.take(link, axis=0) ^ keys.take(waiting, axis=0)
+            is_equal = (differences[:, 0] | differences[:, 1]) == 0
+            places[waiting] = (self._places.take(link) + 1) * is_equal - 1
+            link, end = link + 1, end * ~is_equal
+        if is_long.any():
+            found = pc.index_in(words.filter(is_long), value_set=self._long_words)
+            places[is_long] = self._long_places[found.fill_null(-1).to_numpy()]
+        return places
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        mixed = (keys[:, 0] ^ keys[:, 0] >> 29) * _ODD + keys[:, 1]
+        return ((mixed ^ mixed >> 32) * _ODD >> (64 - self._bits)).view(np.int64)
 
 
 def split_words(texts: pa.Array, table: bytes) -> Words:
@@ -46,3 +82,13 @@ def split_words(texts: pa.Array, table: bytes) -> Words:
     letters = np.frombuffer(translated.translate(None, b" "), np.uint8)
     values = binary_column(letters, offsets_of(ends - starts))
     return Words(values, np.diff(np.searchsorted(starts, offsets)), starts)
+
+
+def _short_keys(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's first 15 bytes and its length as two numbers, and whether it is longer."""
+    data, offsets = flat_bytes(words)
+    padded, lengths = np.append(data, np.zeros(16, np.uint8)), np.minimum(np.diff(offsets), 16)
+    stretches = np.ndarray((len(data) + 1,), "V16", padded, strides=(1,))
+    keys = stretches[offsets[:-1]].view("<u8").reshape(-1, 2) & _KEY_MASKS.take(lengths, axis=0)
+    keys.view(np.uint8)[:, 15] = lengths
+    return keys, lengths == 16
