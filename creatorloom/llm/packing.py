@@ -6,24 +6,18 @@ in the sequence length.
 """
 
 from collections.abc import Iterator
-from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from creatorloom.llm.arrays import binary_column, offsets_of, owners, ranges, struct_lists
 from creatorloom.llm.frames import spare_name, valid_text, with_text_results
-from creatorloom.llm.words import BETWEEN_SPACES, split_words
+from creatorloom.llm.token_ids import Encoder
 from creatorloom.operators.staging import RowCounter, staged
 
-ID_TYPE = np.dtype("<u4")
-_CACHED_WORDS = 500_000
-_WORDS_AT_ONCE = 256
-
 
 def tokenize_into_pieces(
     documents: DataFrame,
@@ -36,16 +30,19 @@ def tokenize_into_pieces(
     """Turn each document into token ids and ``end_id``, cut only if longer than ``capacity``.
 
     Returns per piece ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids`` as
-    little-endian 32-bit integers. ``tokenizer_file`` is a JSON file of the ``tokenizers`` library on
-    the submitting machine. A null or empty text is one piece that holds ``end_id``. Repeated rows
-    and null ids give pieces like any other, and other columns are ignored.
+    little-endian 32-bit integers. ``tokenizer_file`` is a JSON file of the ``tokenizers`` library
+    on the submitting machine. A null or empty text is one piece that holds ``end_id``. Repeated
+    rows and null ids give pieces like any other, and other columns are ignored.
     """
-    definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_bytes())
+    definition = Path(tokenizer_file).read_bytes()
+    shared = documents.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def cut(chunks: Iterator[pa.Array]) -> Iterator[list]:
-        encoder = _Encoder(Tokenizer.from_buffer(definition.value))
+        # A worker keeps its copy of a broadcast between tasks, and with it the words that it knows.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
         for texts in chunks:
-            ids, sizes = encoder.encode(texts)
+            ids, sizes = shared.value["encoder"].encode(texts)
             yield [_pieces(np.insert(ids, np.cumsum(sizes), end_id), sizes + 1, capacity)]
 
     texts = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
@@ -58,9 +55,9 @@ def pack(pieces: DataFrame, capacity: int = 2048, shard_rows: int = 50_000) -> D
     """Give each row a ``sequence_id`` and an ``offset`` there, going by its ``length``.
 
     Rows are dealt evenly into shards of about ``shard_rows``, which are packed independently; that
-    costs about one part-filled sequence per shard. Only lengths go to the packer. Other columns
-    are kept, except any with the two new names. Ties go by position in the input. A row whose length
-    is null, negative or above ``capacity`` gets nulls, and an empty table gives no rows.
+    costs about one part-filled sequence per shard. Only lengths go to the packer. Other columns are
+    kept, except any with the two new names. Ties go by position in the input. A row whose length is
+    null, negative or above ``capacity`` gets nulls, and an empty table gives no rows.
     """
     key = spare_name(pieces, "_row")
     counter = RowCounter(
@@ -155,50 +152,3 @@ def _pieces(ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.Array:
         length=lengths,
         ids=binary_column(ids, offsets_of(lengths)),
     )
-
-
-class _Encoder:
-    """Tokenizes texts; each distinct word only once, if the tokenizer drops white space."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._encode = partial(tokenizer.encode, add_special_tokens=False)
-        apart = [token for word in ("It's", "b.", "7", "c") for token in self._encode(word).ids]
-        self._drops_spaces = self._encode(" It's  b.\r\n7\t\v\fc ").ids == apart
-        self._forget()
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and how many each has."""
-        if not self._drops_spaces:
-            encoded = [np.array(self._encode(text).ids, ID_TYPE) for text in texts.to_pylist()]
-            return np.concatenate(encoded), np.array([len(ids) for ids in encoded])
-        split = split_words(texts, BETWEEN_SPACES)
-        coded = split.values.dictionary_encode()
-        per_word = self._ids_of(coded.dictionary).take(coded.indices)
-        ends = per_word.offsets.to_numpy()[offsets_of(split.per_text)]
-        return per_word.flatten().to_numpy(), np.diff(ends).astype(np.int64)
-
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
-
-    def _ids_of(self, words: pa.Array) -> pa.Array:
-        if len(self._words) > _CACHED_WORDS:
-            self._forget()
-        known = len(self._words)
-        merged = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = merged.dictionary
-        added = [
-            self._tokenize(self._words[start : start + _WORDS_AT_ONCE].cast(pa.string()))
-            for start in range(known, len(self._words), _WORDS_AT_ONCE)
-        ]
-        self._ids = pa.concat_arrays([self._ids, *added])
-        return self._ids.take(merged.indices[known:])
-
-    def _tokenize(self, words: pa.Array) -> pa.Array:
-        """One call for many words is twice as fast as one each; offsets tell their tokens apart."""
-        strings = words.to_pylist()
-        encoded = self._encode(" ".join(strings))
-        word_starts = offsets_of([len(word) + 1 for word in strings])
-        bounds = np.searchsorted([start for start, _ in encoded.offsets], word_starts)
-        return pa.ListArray.from_arrays(bounds.astype(np.int32), pa.array(encoded.ids, pa.uint32()))
