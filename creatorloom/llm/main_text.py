@@ -23,10 +23,10 @@ from creatorloom.llm.frames import valid_text, with_text_results
 
 # HTML elements by their part in a page.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-CONTAINERS = frozenset("article body center div form html main section".split())
+CONTAINERS = frozenset("article body center div form html main section td".split())
 TEXT_BLOCKS = HEADINGS | frozenset(
     "address blockquote caption dd details dl dt fieldset figcaption figure hgroup li ol p pre "
-    "summary table tbody td tfoot th thead tr ul".split()
+    "summary table tbody tfoot th thead tr ul".split()
 )
 PAGE_FURNITURE = frozenset("aside dialog footer menu nav".split())
 NOT_PROSE = frozenset(
@@ -54,6 +54,8 @@ STATE_WORDS = frozenset("category has no tag with without".split())
 _OVERLONG_NUMBER = re.compile("&#[0-9]{100,};?")
 _MAX_LINK_SHARE = 0.75
 _MIN_REGION_SHARE = 0.5
+_TITLE_BONUS = 8
+_MAX_BYLINE_CHARS = 100
 _MIN_WRAPPED_CHARS = 200
 
 
@@ -141,7 +143,7 @@ class _LineReader(HTMLParser):
         self._open: Counter = Counter()
         self._parts: list[tuple[str, bool, _Element]] = []
         self._elements = self._tags = 0
-        self._follows_break = False
+        self._follows_break = self._has_paragraph = False
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in BLOCKS or (tag == "br" and self._follows_break):
@@ -191,13 +193,16 @@ class _LineReader(HTMLParser):
         is_title = tag == "h1" and parent.article
         if (is_article or is_title) and child.standing < _Standing.FOREIGN:
             child.standing = _Standing.OPEN
+        if tag == "article" and self._open["article"] and self._has_paragraph:
+            # HTML reserves articles that follow inside another for comments and related items.
+            child.standing = _Standing.FOREIGN
         if is_article:
             child.article = self._elements
         if tag in BLOCKS:
             child.block = tag
         if tag in CONTAINERS and not self._open["article"]:
             child.container, child.outer_container = self._elements, parent.container
-            child.style = (parent.container, tag, attrs.get("class"), attrs.get("id"))
+            child.style = (parent.container, tag, attrs.get("class"))
         return child
 
     def _end_line(self) -> None:
@@ -212,6 +217,7 @@ class _LineReader(HTMLParser):
         linked = sum(len(data.strip()) for data, is_link, _ in parts if is_link)
         self.lines.append(_Line(text, max(len(text) - linked, 0), self._tags, home))
         self._tags = 0
+        self._has_paragraph |= home.block == "p" and self._open["article"] > 0
 
 
 def _declared_standing(tag: str, attrs: dict) -> _Standing:
@@ -263,27 +269,32 @@ def _is_link_list(line: _Line) -> bool:
 def _regions(lines: list[_Line], is_dense: np.ndarray) -> np.ndarray:
     """Marks the containers that hold much of the dense text, from their first line to their last.
 
-    Siblings styled like such a container continue it, and headings just before it are its titles.
+    Text under the page's main heading counts several times. A container's siblings of the same
+    class continue it if they have dense text too, and headings just before it are its titles.
     """
     sizes = Counter(line.element.container for line in lines)
-    homes = []
-    for line in lines:
-        element = line.element
-        is_paragraph = element.block == "div" and sizes[element.container] == 1
-        homes.append(element.outer_container if is_paragraph else element.container)
-    votes = Counter()
-    for line, home, dense in zip(lines, homes, is_dense):
-        votes[home] += (line.prose + 1) * int(dense)
-    least = _MIN_REGION_SHARE * max(votes.values())
-    styles = {line.element.container: line.element.style for line in lines}
-    chosen = {styles.get(home, home) for home in votes if votes[home] >= least}
-    extents: dict[int, list[int]] = {}
-    for place, home in enumerate(homes):
-        if styles.get(home, home) in chosen:
-            extents.setdefault(home, [place, place])[1] = place
-    selected = np.zeros(len(lines), bool)
-    for first, last in extents.values():
-        while first and not selected[first - 1] and lines[first - 1].element.block in HEADINGS:
+    regions: dict[int | tuple, list[int]] = {}
+    for place, (_, _, _, element) in enumerate(lines):
+        # A container with one line is a paragraph, and makes a region with its like.
+        is_paragraph = element.block in ("div", "td") and sizes[element.container] == 1
+        regions.setdefault(element.style if is_paragraph else element.container, []).append(place)
+
+    candidates = []
+    for home, places in regions.items():
+        first, style = places[0], lines[places[0]].element.style
+        while first > max(places[0] - 3, 0) and lines[first - 1].element.block in HEADINGS:
             first -= 1
-        selected[first : last + 1] = True
+        has_title = any(lines[place].element.block == "h1" for place in (first, *places))
+        votes = sum(lines[place].prose + 1 for place in places if is_dense[place])
+        body = sum(lines[at].prose for at in places if lines[at].element.block not in HEADINGS)
+        family = style if style and (style[2] or style[1] == "section") else home
+        bonus = _TITLE_BONUS if has_title and body > _MAX_BYLINE_CHARS else 1
+        candidates.append((votes * bonus, family, slice(first, places[-1] + 1)))
+
+    least = _MIN_REGION_SHARE * max(votes for votes, _, _ in candidates)
+    chosen = {family for votes, family, _ in candidates if votes >= least}
+    selected = np.zeros(len(lines), bool)
+    for votes, family, extent in candidates:
+        if votes and family in chosen:
+            selected[extent] = True
     return selected

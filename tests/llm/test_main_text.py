@@ -17,31 +17,37 @@ HEAD = '<head><title>Site</title><style>p{}</style><script>var t="</p>x";</scrip
 LAYOUTS = {
     "semantic": (
         "<p>{}</p>",
-        f"{HEAD}<header><h1>Site</h1></header><nav>{LINKS}</nav><div class=ad>{TALK}</div><main>"
-        f"<article><header><h1>TITLE</h1><p>By nobody</p></header>BODY<footer>Tags</footer></article>"
-        f"<section id=comments><article><p>{TALK}</p></article></section></main>"
-        f"<aside><p>{TALK}</p></aside><footer>{TALK}</footer>",
+        f"""{HEAD}<header><h1>Site</h1></header><nav>{LINKS}</nav><div class=ad>{TALK}</div><main>
+        <article><header><h1>TITLE</h1><p>By nobody</p></header>BODY<footer>Tags</footer></article>
+        <section id=comments><article><p>{TALK}</p></article></section></main>
+        <aside><p>{TALK}</p></aside><footer>{TALK}</footer>""",
     ),
     "unclosed": ("<P><b>{}<br>", f"<nav>{LINKS}</nav><article><h1>TITLE</h1>BODY</article>{TALK}"),
     "classes": (
         "<div class=para>\n  {}\n</div>",
-        f'<body class="sidebar"><div id="cookieBanner">{TALK}</div><div class="page has-sidebar">'
-        f'<div class="story"><h2>TITLE</h2>BODY<form><p>{TALK}</p></form></div>'
-        f'<div class="sidebar"><p>{TALK}</p></div><div class="comment-list"><p>{TALK}</p></div></div>',
+        f"""<body class="sidebar"><div id="cookieBanner">{TALK}</div><div class="page has-sidebar">
+        <div class="story"><h2>TITLE</h2>BODY<form><p>{TALK}</p></form></div>
+        <div class="sidebar"><p>{TALK}</p></div><div class="comment-list"><p>{TALK}</p></div>""",
     ),
     "no hints": (
         "<p>{}</p>",
-        f"<div class=a>{LINKS}<span>Log in</span></div><div class=b><h1>TITLE</h1><div>BODY</div></div>"
-        f"<div class=c>{LINKS}<p><i>2025</i> <b>Site</b></p></div>",
+        f"""<div class=a>{LINKS}<span>Log in</span></div><div class=b><h1>TITLE</h1><div>BODY</div>
+        </div><div class=c>{LINKS}<p><i>2025</i> <b>Site</b></p></div>""",
     ),
+    "bare divs": (
+        "<p>{}</p>",
+        f"""<div><p>{TALK}</p></div><div>{LINKS}</div><div><h1>TITLE</h1>BODY</div>
+        <div><div><b>Somebody</b><p>{TALK}</p></div></div><div>{TALK}</div>""",
+    ),
+    "flat": ("<p>{}</p>", f"<div>{TALK}</div>{LINKS}<h1>TITLE</h1>BODY<div>{TALK}</div>"),
     "table": (
         "{}<br> <br>",
-        f"<table><tr><td>{LINKS}<td><h1>TITLE</h1>BODY<tr><td>{LINKS}</table>",
+        f"<table><tr><td>{LINKS}<td><h1>TITLE</h1>BODY<td>{TALK}<tr><td>{LINKS}</table>",
     ),
     "one big form": ("<p>{}</p>", f"<form><div>{LINKS}</div><div><h1>TITLE</h1>BODY</div></form>"),
     "interrupted": (
-        "<section><p>{}<button>Share</button></p></section><div class=advert>Buy</div><!-- <p>x -->",
-        f"<article><h1>TITLE</h1>BODY{LINKS}<p hidden>{TALK}</p></article>",
+        "<section><p>{}<button>Share</button></section><div class=advert>Buy</div><!-- <p>x -->",
+        f"<article><h1>TITLE</h1>BODY{LINKS}<p hidden>{TALK}<article>{TALK}</article></article>",
     ),
 }
 
@@ -58,6 +64,11 @@ def test_the_article_comes_back_exactly(layout):
         assert extracted == "\n".join(["A title", *blocks])
 
 
+def test_a_title_block_does_not_outweigh_the_body_that_follows_it():
+    page = f"<div><h1>{TALK[:60]}</h1><p>{TALK[:40]}</p></div><div><p>{TALK}</p><p>End</p></div>"
+    assert main_text(page).endswith(f"{TALK.strip()}\nEnd")
+
+
 @pytest.mark.parametrize(
     "page, text",
     [
