@@ -125,14 +125,14 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
-    return packing_plan(read_table(spark, data_dir, "documents"))
+    return packing.pack(token_pieces(read_table(spark, data_dir, "documents")).drop("ids"))
 
 
-def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Packed pieces with a checksum of their ids. The folder defaults to ``$TOKENIZER_DIR``."""
+def token_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pieces with their ids and a checksum of them. The folder defaults to ``$TOKENIZER_DIR``."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = packing.tokenize_into_pieces(documents, tokenizer_file)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
