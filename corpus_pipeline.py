@@ -9,7 +9,7 @@ empty table, null values, repeated rows and further columns of any name.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creatorloom.llm import decontamination, jobs, language, pii, simhash
+from creatorloom.llm import decontamination, jobs, language, packing, pii, simhash
 from creatorloom.llm.frames import spare_name
 from creatorloom.operators.staging import staged
 
@@ -41,8 +41,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's tokens in sequences; a null text is only its end token."""
-    return jobs.packing_plan(docs)
+    """Place every document's token ids in sequences; a null text is only its end token."""
+    return packing.pack(jobs.token_pieces(docs))
 
 
 STAGES = [
@@ -55,7 +55,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``; returns the packed pieces."""
+    """Apply all stages to the folder's ``documents``; returns the packed pieces with their ids."""
     docs = jobs.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
