@@ -3,6 +3,7 @@
 import ipaddress
 import re
 from collections.abc import Iterator, Mapping
+from itertools import dropwhile
 from typing import NamedTuple
 
 FEMALE, MALE = "female", "male"
@@ -26,8 +27,12 @@ GIVEN_NAMES = {
         MALE,
     ),
 }
-# Titles before a name.
-TITLES = "Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra".split()
+# Titles before a name, and the gender that they show.
+TITLES = {
+    **dict.fromkeys("Frau Madame Miss Mme Mrs Ms Señora Sra".split(), FEMALE),
+    **dict.fromkeys("Herr Monsieur Mr Señor Sr".split(), MALE),
+    **dict.fromkeys("Dr Prof".split()),
+}
 # Names of settings whose value is a secret, and the prefixes of well-known access keys.
 SECRET_SETTINGS = "api[_-]?key|access[_-]?key|passwd|password|pwd|secret|token"
 KEY_PREFIXES = "AKIA|ASIA|gh[pousr]_|sk-|sk_live_|xox[abp]-"
@@ -46,6 +51,7 @@ _PATTERNS = (
     ("ipv4", r"(?<![\w.])([0-9]{1,3}(?:\.[0-9]{1,3}){3})(?!\w|\.[0-9])"),
     ("ipv6", r"(?<![\w:])([0-9A-Fa-f]{4}(?::[0-9A-Fa-f]{0,4}){1,6}:[0-9A-Fa-f]{1,4})(?![\w:])"),
 )
+_MAX_NAME_PARTS = 3
 _WORD = r"[^\W\d_]+(?:['-][^\W\d_]{2,})*"
 
 
@@ -73,9 +79,9 @@ class Detector:
     """Finds entities by pattern and checksum, and people by a title or a known given name."""
 
     def __init__(self, given_names: Mapping[str, str]):
-        self._genders = dict(given_names)
+        self._openers = TITLES | dict(given_names)
         self._patterns = [(kind, re.compile(pattern)) for kind, pattern in _PATTERNS]
-        names = [*given_names, *map(str.upper, given_names), *TITLES]
+        names = [*self._openers, *map(str.upper, self._openers)]
         self.name_hint = "|".join(map(re.escape, names))
         self.pattern_hint = f"[0-9@]|(?i:{SECRET_SETTINGS})|{KEY_PREFIXES}"
         self._is_suspect = re.compile(f"[0-9@=:]|{KEY_PREFIXES}").search
@@ -102,24 +108,36 @@ class Detector:
     def _people(self, text: str) -> Iterator[Mention]:
         """Once a word is known as part of a name, it is one wherever the text capitalises it."""
         words = [match for match in re.finditer(_WORD, text) if match[0][0].isupper()]
-        names: set[str] = set()
-        lead_end, gaps = None, ()
-        for match in words:
-            word, start = match[0].title(), match.start()
-            is_led = lead_end is not None and text[lead_end:start] in gaps
-            if word in TITLES or (is_led and len(word) == 1):
-                lead_end, gaps = match.end(), (" ", ". ")
-            elif word in self._genders:
-                names.add(word)
-                lead_end, gaps = match.end(), (" ",)
-            else:
-                names |= {word} if is_led else set()
-                # After a title, an unknown word may be a given name that a surname follows.
-                lead_end, gaps = match.end() if is_led and len(gaps) > 1 else None, (" ",)
+        kinds: dict[str, str] = {}
+        for phrase in _capitalised_phrases(text, words):
+            kinds = self._name_parts(phrase) | kinds
         for match in words:
-            if (word := match[0].title()) in names:
-                kind = f"{self._genders[word]}_name" if word in self._genders else "surname"
-                yield Mention(*match.span(), kind, word)
+            if kind := kinds.get(match[0].title()):
+                yield Mention(*match.span(), kind, match[0].title())
+
+    def _name_parts(self, phrase: list[str]) -> dict[str, str]:
+        """The kind of each word from the phrase's first title or known given name on."""
+        person = list(dropwhile(lambda word: word not in self._openers, phrase))
+        gender = next(filter(None, map(self._openers.get, person)), None)
+        parts = [word for word in person if word not in TITLES and len(word) > 1][:_MAX_NAME_PARTS]
+        genders = dict.fromkeys(parts[:-1], gender) | dict.fromkeys(parts[-1:])
+        return {
+            word: f"{own}_name" if (own := self._openers.get(word, presumed)) else "surname"
+            for word, presumed in genders.items()
+        }
+
+
+def _capitalised_phrases(text: str, words: list[re.Match]) -> Iterator[list[str]]:
+    """Runs of words that only a space separates, or the dot after a title or an initial."""
+    phrase, end = [], 0
+    for match in words:
+        is_abbreviated = phrase and (phrase[-1] in TITLES or len(phrase[-1]) == 1)
+        if text[end : match.start()] not in ((" ", ". ") if is_abbreviated else (" ",)):
+            yield phrase
+            phrase = []
+        phrase.append(match[0].title())
+        end = match.end()
+    yield phrase
 
 
 def _checked_value(kind: str, written: str) -> str | None:

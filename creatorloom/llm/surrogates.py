@@ -34,7 +34,7 @@ class Inventor:
     """Derives stand-ins from a secret key, so that only its holder can test a guess."""
 
     def __init__(self, key: bytes, given_names: Mapping[str, str]):
-        self._key = key
+        self._key, self._given_names = key, dict(given_names)
         self._listed: dict[tuple[str, str], list[str]] = {}
         for name, gender in sorted(given_names.items()):
             self._listed.setdefault((script_of(name[0]), gender), []).append(name)
@@ -48,7 +48,7 @@ class Inventor:
             return _invented_name(value, ending, dice, attempt)
         if kind.endswith("_name"):
             script, gender = script_of(value[0]), kind.removesuffix("_name")
-            if attempt < _ATTEMPTS_FROM_LIST:
+            if attempt < _ATTEMPTS_FROM_LIST and self._given_names.get(value) == gender:
                 return dice.pick(self._listed[script, gender])
             endings = NAME_ENDINGS.get(script, {}).get(gender, [""])
             return _invented_name(value, dice.pick(endings), dice, attempt)
@@ -68,7 +68,8 @@ def written_like(original: str, kind: str, stand_in: str) -> str:
     """A stand-in with the separators and the case of one mention."""
     if kind in ("card", "iban", "phone", "ssn"):
         chars = iter(stand_in)
-        return "".join(next(chars) if char.isalnum() else char for char in original) + "".join(chars)
+        poured = [next(chars) if char.isalnum() else char for char in original]
+        return "".join([*poured, *chars])
     return stand_in.upper() if original.isupper() and kind != "secret" else stand_in
 
 

@@ -76,6 +76,13 @@ def test_names_keep_gender_and_script(spark):
         assert script == "LATIN" or new_surname[-2:] == surname[-2:]
 
 
+def test_a_title_reveals_an_unknown_name_and_its_gender():
+    text = "Ask Mrs. Zelda Q. Quux or Prof. Dr. Blorp. Later Zelda left. Nobody else did."
+    found = [(mention.value, mention.kind) for mention in Detector(GIVEN_NAMES).mentions(text)]
+    zelda = ("Zelda", "female_name")
+    assert found == [zelda, ("Quux", "surname"), ("Blorp", "surname"), zelda]
+
+
 def test_surrogates_stay_distinct_and_unreal_where_they_collide(spread_spark):
     addresses = [".".join(str(number)) for number in range(1111, 1800)]
     originals = addresses + list(GIVEN_NAMES)
