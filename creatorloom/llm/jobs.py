@@ -1,8 +1,9 @@
 """The operators applied to a data folder, with the settings used in production.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, toxic),
-``benchmark`` (item_id, text), ``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url, html).
-Jobs that learn hold some documents out, by a checksum of their id, so that they can be evaluated.
+``benchmark`` (item_id, text), ``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url,
+html). Jobs that learn hold some documents out, by a checksum of their id, so that they can be
+evaluated.
 """
 
 import logging
@@ -110,7 +111,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document stand in benchmark items, and a digest of those items' ids."""
+    """How many words of each document stand in benchmark items, and a digest of their ids."""
     tables = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return decontamination.find_benchmark_passages(*tables).selectExpr(
         "doc_id",
@@ -146,3 +147,17 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
         F.size("passages").alias("n_passages"),
     )
+
+
+JOBS = (
+    page_texts,
+    document_languages,
+    simhash_components,
+    embedding_components,
+    repeated_passages,
+    benchmark_contamination,
+    pseudonymised_texts,
+    toxicity_scores,
+    language_model_scores,
+    packed_pieces,
+)
