@@ -47,8 +47,8 @@ def with_text_results(
 ) -> DataFrame:
     """Add the columns of ``schema``, replacing any of the same name.
 
-    ``compute`` gets a task's texts in chunks of about ``chunk_bytes``, and yields for each chunk one
-    array or list per column. Only the text leaves the JVM, and nothing is shuffled.
+    ``compute`` gets a task's texts in chunks of about ``chunk_bytes``, and yields for each chunk
+    one array or list per column. Only the text leaves the JVM, and nothing is shuffled.
     """
     result_type = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result_type))

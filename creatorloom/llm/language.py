@@ -91,7 +91,7 @@ def identify_languages(
             if not languages:
                 yield [[UNDETERMINED] * len(texts), np.zeros(len(texts))]
                 continue
-            outputs = np.concatenate([part.times(weights) for part in _spectra(texts, longest_gram)])
+            outputs = np.vstack([part.times(weights) for part in _spectra(texts, longest_gram)])
             support = np.maximum(outputs, 1e-9)
             has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
             winners = np.where(has_letter, np.take(languages, outputs.argmax(axis=1)), UNDETERMINED)

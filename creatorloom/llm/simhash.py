@@ -1,9 +1,9 @@
 """Near-duplicate documents by SimHash, searched with a hierarchical index in Gray order.
 
-Two fingerprints that differ in at most ``d`` bits agree on one of ``d + 1`` blocks, so each distinct
-fingerprint is shuffled once per block, and the index is built where it lands. There fingerprints
-are sorted by Gray rank, which makes neighbours share many bits. Each upper node keeps the bits
-that all fingerprints below it share, and the search drops two whole groups as soon as the
+Two fingerprints that differ in at most ``d`` bits agree on one of ``d + 1`` blocks, so each
+distinct fingerprint is shuffled once per block, and the index is built where it lands. There
+fingerprints are sorted by Gray rank, which makes neighbours share many bits. Each upper node keeps
+the bits that all fingerprints below it share, and the search drops two whole groups as soon as the
 differences in those bits add up to more than ``d`` (Tang et al., "Efficient Processing of
 Hamming-Distance-Based Similarity-Search Queries Over MapReduce", 2015). No link is missed.
 """

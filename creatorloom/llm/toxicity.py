@@ -136,9 +136,9 @@ def score_toxicity(
 def maximal_segments(places: list[int], scores: list[float], background: float) -> list[tuple]:
     """All maximal segments as ``(first, last, score)``, in linear time.
 
-    The positive ``scores`` stand at ascending ``places``, and all other places score ``background``.
-    Each open segment has the running totals before and after it, and points to the nearest earlier
-    one that starts lower, so that no search passes a segment twice.
+    The positive ``scores`` stand at ascending ``places``, and all other places score
+    ``background``. Each open segment has the running totals before and after it, and points to the
+    nearest earlier one that starts lower, so that no search passes a segment twice.
     """
     segments: list[tuple] = []
     total, previous = 0.0, -1
@@ -308,7 +308,7 @@ def _word_counts(examples: DataFrame, limit: int) -> tuple[pa.Array, np.ndarray,
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Weighted counts by word and ``cell``, which holds fold and class. A null word stands for all."""
+    """Weighted counts by word and ``cell`` (fold and class). Null stands for all words."""
     for examples in _example_chunks(batches):
         words = split_words(_normalised(examples["text"]), LETTERS_AND_DIGITS)
         forms, uses = _forms(words)
@@ -356,7 +356,8 @@ def _calibrate(examples: DataFrame, without_fold: list[Lexicon]) -> Calibration:
                 described = own.select(["id", "toxic", "weight"]).append_column(
                     "words", pa.array(words.per_text)
                 )
-                yield described.append_column("segments", struct_lists(rows, len(own), score=scores))
+                segments = struct_lists(rows, len(own), score=scores)
+                yield described.append_column("segments", segments)
 
     columns = "toxic int, weight double, words long, segments array<struct<score:double>>"
     schema = f"id {examples.schema['id'].dataType.simpleString()}, {columns}"

@@ -63,7 +63,8 @@ def test_the_index_finds_exactly_the_close_pairs_of_each_cell(max_distance):
     cells = np.sort(rng.integers(0, 3, 777))
     codes = codes[np.lexsort((simhash.gray_rank(codes), cells))]
     batches = simhash._close_pairs(simhash._index(codes, cells), max_distance)
-    is_close = (np.bitwise_count(codes[:, None] ^ codes) <= max_distance) & (cells[:, None] == cells)
+    distances = np.bitwise_count(codes[:, None] ^ codes)
+    is_close = (distances <= max_distance) & (cells[:, None] == cells)
     assert {pair for batch in batches for pair in zip(*batch)} == set(
         zip(*np.nonzero(np.triu(is_close)))
     )
