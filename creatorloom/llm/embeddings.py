@@ -1,9 +1,10 @@
 """Near-duplicate vectors by random-hyperplane hashing (Charikar, 2002).
 
-In each of several tables a vector's bucket is given by the sides of a few random hyperplanes that
-it lies on. Vectors that share a bucket are compared by their exact cosine, and the links found are
-joined into connected components. Equal vectors are searched once, and pairs never leave the task
-that finds them: it hands on a count and one link per vector.
+A vector's *sketch* tells on which side of 512 random hyperplanes it lies, and each of several
+tables buckets it by a few of these signs. Only sketches are shuffled for all tables. The vectors
+follow into just those buckets where their sketch has met a close one, and there the exact cosine
+decides. The links are then joined into connected components. Equal vectors are searched once, and
+pairs never leave the task that finds them: it hands on a count and one link per vector.
 """
 
 import math
@@ -12,10 +13,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creatorloom.llm.arrays import runs
+from creatorloom.llm.arrays import binary_column, flat_bytes, runs
 from creatorloom.llm.linking import Forest, dealt_into_cells, whole_cells, with_component_ids
 from creatorloom.operators.joins import skew_safe_join
 from creatorloom.operators.staging import RowCounter, staged
@@ -23,6 +24,7 @@ from creatorloom.operators.staging import RowCounter, staged
 _HAS_DIRECTION = (
     "forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf')) AND exists(vector, x -> x != 0)"
 )
+_SIGNS = 512
 _ROWS_AT_ONCE = 128
 _LEAST_BITS = 8
 
@@ -41,7 +43,7 @@ def embedding_groups(
 
     Returns for each input row ``vec_id``, ``n_links`` (other rows linked directly) and
     ``component_id`` (the least id reachable). No pair below the threshold is linked. Tables get as
-    many hyperplanes as leave about ``bucket_rows`` vectors per bucket, and there are as many tables
+    many signs as leave about ``bucket_rows`` vectors per bucket, and there are as many tables
     as find a pair right at the threshold with probability ``recall``, whatever the table's size.
     Closer pairs are found more surely.
 
@@ -56,17 +58,15 @@ def embedding_groups(
         F.col(id_column).alias("vec_id"), F.col(vector_column).alias("vector")
     ).withColumn("digest", F.expr(digest))
     usable = rows.where("digest IS NOT NULL")
-    distinct = RowCounter(
-        usable.groupBy("digest")
-        .agg(
-            F.first("vector").alias("vector"),
-            F.min("vec_id").alias("first_id"),
-            F.count("*").alias("copies"),
-        )
-        .withColumn("node", F.monotonically_increasing_id())
+    distinct = usable.groupBy("digest").agg(
+        F.first("vector").alias("vector"),
+        F.min("vec_id").alias("first_id"),
+        F.count("*").alias("copies"),
     )
-    nodes = staged(distinct.rows)
-    search = _Search.planned(distinct.total / bucket_rows, threshold, recall, seed)
+    added = {"node": F.monotonically_increasing_id(), "sketch": _sketch("vector", seed)}
+    counter = RowCounter(distinct.withColumns(added))
+    nodes = staged(counter.rows)
+    search = _Search.planned(counter.total / bucket_rows, threshold, recall, seed)
     found = staged(_neighbours(nodes, search, tile_rows))
 
     partners = found.groupBy(F.col("source").alias("node")).agg(F.sum("partners").alias("partners"))
@@ -82,89 +82,112 @@ def embedding_groups(
 
 @dataclass(frozen=True)
 class _Search:
-    """The hash tables, and the search inside their buckets."""
+    """The signs that each table uses, and the two searches inside the buckets."""
 
-    bits: int
-    tables: int
+    tables: np.ndarray
+    max_differing_signs: int
     threshold: float
-    seed: int
 
     @classmethod
     def planned(cls, buckets: float, threshold: float, recall: float, seed: int) -> "_Search":
+        """Of the misses allowed at the threshold, a tenth is left to the test on sketches."""
         bits = max(_LEAST_BITS, math.ceil(math.log2(max(buckets, 1))))
-        collision = (1 - math.acos(threshold) / math.pi) ** bits
-        return cls(bits, math.ceil(math.log1p(-recall) / math.log1p(-collision)), threshold, seed)
-
-    def buckets(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        """Each vector's bucket in every table; the low part of a bucket is its table."""
-        planes: dict[int, np.ndarray] = {}
-        for vectors in batches:
-            buckets = np.zeros((len(vectors), self.tables), np.int64)
-            for places, directions in _directions(vectors):
-                buckets[places] = self._signatures(directions, self.tables, planes)
-            buckets = buckets * self.tables + np.arange(self.tables)
-            offsets = np.arange(len(vectors) + 1, dtype=np.int32) * self.tables
-            yield pa.ListArray.from_arrays(offsets, buckets.ravel())
-
-    def compare(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        flip, differing = math.acos(threshold) / math.pi, np.arange(_SIGNS + 1)
+        ways = np.array([math.comb(_SIGNS, count) for count in differing], np.float64)
+        chances = ways * flip**differing * (1 - flip) ** (_SIGNS - differing)
+        most = int(np.searchsorted(np.cumsum(chances), 1 - 0.1 * (1 - recall)))
+        missed, tables = chances[: most + 1], 0
+        while not tables or missed.sum() > 0.9 * (1 - recall):
+            missed, tables = missed * (1 - (1 - differing[: most + 1] / _SIGNS) ** bits), tables + 1
+        chosen = np.random.default_rng([seed, 1]).integers(_SIGNS, size=(tables, bits))
+        return cls(chosen, most, threshold)
+
+    def buckets(self, sketches: pa.Array) -> pa.Array:
+        """Each sketch's bucket in every table; the low part of a bucket is its table."""
+        count = len(self.tables)
+        buckets = self._signatures(_signs(sketches), count).T * count + np.arange(count)
+        offsets = np.arange(len(sketches) + 1, dtype=np.int32) * count
+        return pa.ListArray.from_arrays(offsets, buckets.ravel())
+
+    def shortlist(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The entries whose sketch meets a close one."""
+        least_agreement = _SIGNS - 2 * self.max_differing_signs
+        for rows, heads in whole_cells(batches):
+            is_listed = np.zeros(len(rows), bool)
+            for start, size in zip(*runs(heads)):
+                cell = rows[start : start + size]
+                points = _signs(cell["sketch"]).astype(np.float32) * 2 - 1
+                for left, right in self._new_pairs(cell, points, least_agreement):
+                    is_listed[start + left] = is_listed[start + right] = True
+            yield from rows.select(["node", "bucket"]).filter(is_listed).to_batches()
+
+    def verify(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each vector with partners in a cell: their number, and a link to their group."""
-        planes: dict[int, np.ndarray] = {}
         for rows, heads in whole_cells(batches):
-            nodes, copies, sides, buckets = (
-                rows[name].to_numpy() for name in ("node", "copies", "side", "bucket")
-            )
-            vectors = rows["vector"].combine_chunks()
+            nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
             forest, partners = Forest(len(rows)), np.zeros(len(rows), np.int64)
             for start, size in zip(*runs(heads)):
-                table = buckets[start] % self.tables
-                for places, directions in _directions(vectors[start : start + size]):
-                    places = places + start
-                    for left, right in self._new_pairs(directions, sides[places], table, planes):
-                        left, right = places[left], places[right]
+                cell = rows[start : start + size]
+                for places, points in _directions(cell["vector"].combine_chunks()):
+                    for left, right in self._new_pairs(cell.take(places), points, self.threshold):
+                        left, right = start + places[left], start + places[right]
                         np.add.at(partners, left, copies[right])
                         np.add.at(partners, right, copies[left])
                         forest.link(left, right)
             found = {"source": nodes, "target": nodes[forest.roots], "partners": partners}
             yield pa.record_batch(found).filter(partners > 0)
 
-    def _new_pairs(
-        self, directions: np.ndarray, sides: np.ndarray, table: int, planes: dict
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The close pairs of a cell that meet in no earlier table, so that each counts once."""
-        earlier = None
-        for start in range(0, len(directions) - 1, _ROWS_AT_ONCE):
-            cosines = directions[start : start + _ROWS_AT_ONCE] @ directions[start:].T
-            left, right = np.add(np.nonzero(cosines >= self.threshold), start)
+    def _new_pairs(self, cell: pa.Table, points: np.ndarray, least: float) -> Iterator[tuple]:
+        """The pairs with a dot product of ``least`` or more that meet in no earlier table."""
+        sides, earlier = cell["side"].to_numpy(), None
+        for start in range(0, len(points) - 1, _ROWS_AT_ONCE):
+            products = points[start : start + _ROWS_AT_ONCE] @ points[start:].T
+            left, right = np.add(np.nonzero(products >= least), start)
             is_ours = (left < right) & (sides[left] == -sides[right])
             if not is_ours.any():
                 continue
             if earlier is None:
-                earlier = self._signatures(directions, table, planes).T
+                table = cell["bucket"][0].as_py() % len(self.tables)
+                earlier = self._signatures(_signs(cell["sketch"]), table)
             left, right = left[is_ours], right[is_ours]
             for signature in earlier:
                 is_new = signature[left] != signature[right]
                 left, right = left[is_new], right[is_new]
             yield left, right
 
-    def _signatures(self, directions: np.ndarray, tables: int, planes: dict) -> np.ndarray:
-        """The sign bits of each vector in the first ``tables`` tables."""
-        count, dimensions = directions.shape
-        if dimensions not in planes:
-            shape = (self.tables * self.bits, dimensions)
-            planes[dimensions] = np.random.default_rng(self.seed).standard_normal(shape)
-        signs = directions @ planes[dimensions][: tables * self.bits].T > 0
-        return signs.reshape(count, tables, self.bits) @ (1 << np.arange(self.bits))
+    def _signatures(self, signs: np.ndarray, tables: int) -> np.ndarray:
+        """For each of the first ``tables``, its signs of each sketch as one number."""
+        place_values = 1 << np.arange(self.tables.shape[1])
+        return np.array([signs[:, chosen] @ place_values for chosen in self.tables[:tables]])
+
+
+def _sketch(vector: str, seed: int) -> Column:
+    @F.arrow_udf("binary")
+    def sketches(vectors: pa.Array) -> pa.Array:
+        packed = np.zeros((len(vectors), _SIGNS // 8), np.uint8)
+        for places, directions in _directions(vectors):
+            planes = np.random.default_rng(seed).standard_normal((directions.shape[1], _SIGNS))
+            packed[places] = np.packbits(directions @ planes > 0, axis=1)
+        return binary_column(packed.ravel(), np.arange(len(vectors) + 1) * packed.shape[1])
+
+    return sketches(vector)
 
 
 def _neighbours(nodes: DataFrame, search: _Search, tile_rows: int) -> DataFrame:
     @F.arrow_udf("array<long>")
-    def buckets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return search.buckets(batches)
+    def buckets(sketches: pa.Array) -> pa.Array:
+        return search.buckets(sketches)
 
-    hashed = nodes.withColumn("buckets", buckets.asNondeterministic()("vector"))
-    entries = hashed.select("node", "copies", "vector", F.explode("buckets").alias("bucket"))
+    hashed = nodes.select("node", "sketch", buckets.asNondeterministic()("sketch").alias("buckets"))
+    entries = hashed.select("node", "sketch", F.explode("buckets").alias("bucket"))
     cells = dealt_into_cells(entries, tile_rows)
-    return cells.mapInArrow(search.compare, "source long, target long, partners long")
+    shortlist = staged(cells.mapInArrow(search.shortlist, "node long, bucket long").distinct())
+    cells = dealt_into_cells(nodes.drop("digest", "first_id").join(shortlist, "node"), tile_rows)
+    return cells.mapInArrow(search.verify, "source long, target long, partners long")
+
+
+def _signs(sketches: pa.Array) -> np.ndarray:
+    return np.unpackbits(flat_bytes(sketches)[0]).reshape(-1, _SIGNS)
 
 
 def _directions(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
