@@ -32,20 +32,24 @@ WAYPOINTS = np.array(
     ]
 )
 LOG_ODDS_UNIT = np.float32(2**-10)
+# Rarities are whole numbers, so that their sums are exact in any order. This is an ordinary one.
+USUAL_RARITY = 16
 
 _END = BYTE_SYMBOLS + 1
-_CERTAIN = 30
+_CERTAIN, _MAX_RARITY = 30, 2**10
 
 
 class Code(NamedTuple):
     """The paths of all symbols: the bytes, the escape, and then the dictionary with its end first.
 
-    Each step has four 16-bit ``log_odds`` that its decisions go its way, without any context. A
-    symbol's outline is its first and last byte, a context that is soon well known.
+    Each step has four 16-bit ``log_odds`` that its decisions go its way, without any context. Its
+    rarity is its chance by coin tosses over its own. A symbol's outline is its first and last byte,
+    a context that is soon well known.
     """
 
     steps: np.ndarray
     log_odds: np.ndarray
+    rarities: np.ndarray
     path_starts: np.ndarray
     path_lengths: np.ndarray
     outlines: np.ndarray
@@ -68,7 +72,7 @@ def build_code(words: pa.Array, counts: np.ndarray, escapes: int) -> Code:
 
     lengths = (depths + LEVELS - 1) // LEVELS
     starts, blocks = offsets_of(lengths), 0
-    steps = np.zeros(starts[-1], np.int32)
+    steps, rarities = np.zeros(starts[-1], np.int32), np.full(starts[-1], USUAL_RARITY, np.float32)
     log_odds = np.full((starts[-1], LEVELS), _CERTAIN / LOG_ODDS_UNIT, np.int16)
     for depth, (low, split, high) in enumerate(levels):
         below, node = ranges(low, high - low), owners(high - low)
@@ -77,13 +81,15 @@ def build_code(words: pa.Array, counts: np.ndarray, escapes: int) -> Code:
             steps[places], blocks = (blocks + node) * ENDINGS + 1, blocks + len(low)
         steps[places] += steps[places] % ENDINGS + bits
         of_one = np.log((totals[high] - totals[split]) / (totals[split] - totals[low]))
-        units = np.rint(np.clip(of_one, -_CERTAIN, _CERTAIN) / LOG_ODDS_UNIT)[node]
-        log_odds[places, depth % LEVELS] = np.where(bits, units, -units)
+        its_way = np.clip(of_one, -_CERTAIN, _CERTAIN)[node] * (2 * bits - 1)
+        log_odds[places, depth % LEVELS] = np.rint(its_way / LOG_ODDS_UNIT)
+        rarities[places] *= (1 + np.exp(-its_way)) / 2
+    rarities = np.rint(np.minimum(rarities, _MAX_RARITY)).astype(np.uint16)
 
     edged = np.append(letters, 0).astype(np.uint32)
     of_words = 1 << 17 | edged[offsets[:-1]] << 8 | edged[offsets[1:] - 1]
     outlines = np.concatenate([np.arange(_END + 1), of_words[1:]]).astype(np.uint32)
-    return Code(steps, log_odds, starts[:-1].astype(np.int32), lengths, outlines)
+    return Code(steps, log_odds, rarities, starts[:-1].astype(np.int32), lengths, outlines)
 
 
 def to_stream(words: Words, entries: np.ndarray, code: Code) -> Stream:
@@ -128,7 +134,7 @@ def _byte_symbols(letters: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _balanced_splits(totals: np.ndarray, tree_starts: np.ndarray) -> tuple[list, np.ndarray]:
-    """Halve ranges of symbols by weight: each level's ranges and splits, and each symbol's depth."""
+    """Halve ranges of symbols by weight: each level's splits, and each symbol's depth."""
     low, high = tree_starts, np.append(tree_starts[1:], len(totals) - 1)
     levels, depths = [], np.zeros(len(totals) - 1, np.uint8)
     while len(low):

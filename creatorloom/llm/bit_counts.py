@@ -15,12 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creatorloom.llm.arrays import owners, ranges
-from creatorloom.llm.bit_coding import CONTEXTS, ENDINGS, LEVELS, LOG_ODDS_UNIT, Code, Stream
+from creatorloom.llm.bit_coding import CONTEXTS, ENDINGS, LEVELS, USUAL_RARITY, Code, Stream
 
-# Weights are whole multiples of a fraction of one, so that their sums are exact in any order.
-_ONE, _HEAVIEST = 16, 2**10
-# How many observations the context-free chance is worth on each side of a decision.
-_PRIOR_COUNT = 3
+# What the context-free chance is worth on each side of a decision.
+_PRIOR_COUNT = 3 * USUAL_RARITY
 
 _SYMBOLS_AT_ONCE = 2**14
 _SLAB_COUNTERS = 2**15
@@ -43,30 +41,22 @@ def count_bits(texts: DataFrame, encode: Encoder, buckets: int) -> np.ndarray:
     return _joined(slabs.toArrow(), buckets)
 
 
-def step_weights(log_odds: np.ndarray) -> np.ndarray:
-    """What one occurrence adds to a step's counter: its chance by coin tosses over its own."""
-    chances = 1 / (1 + np.exp(log_odds.T * -LOG_ODDS_UNIT, order="C"))
-    ratios = np.where(chances < 1, 0.5 / chances, 1).prod(axis=0)
-    return np.rint(np.minimum(_ONE * ratios, _HEAVIEST)).astype(np.uint16)
-
-
 def corrections(own: np.ndarray, other: np.ndarray) -> np.ndarray:
     """The change of a decision's log-odds that the counters of its two sides speak for."""
-    return np.log(own + _ONE * _PRIOR_COUNT) - np.log(other + _ONE * _PRIOR_COUNT)
+    return np.log(own + _PRIOR_COUNT) - np.log(other + _PRIOR_COUNT)
 
 
 def _count_in_task(
     encode: Encoder, buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     code, streams = encode(batches)
-    weights, total = step_weights(code.log_odds), 0
-    counts = np.zeros((CONTEXTS, buckets * ENDINGS), np.uint32)
+    counts, total = np.zeros((CONTEXTS, buckets * ENDINGS), np.uint32), 0
     for stream in streams:
         for start in range(0, len(stream.symbols), _SYMBOLS_AT_ONCE):
             symbols = stream.symbols[start : start + _SYMBOLS_AT_ONCE].astype(np.int64)
             lengths = code.path_lengths.take(symbols)
             places, owner = ranges(code.path_starts.take(symbols), lengths), owners(lengths)
-            steps, added = code.steps.take(places), weights.take(places).astype(np.uint32)
+            steps, added = code.steps.take(places), code.rarities.take(places).astype(np.uint32)
             for table, contexts in zip(counts, stream.contexts[:, start:]):
                 np.add.at(table, (contexts.take(owner) + steps) & (len(table) - 1), added)
             # The counters are handed on before any of them could overflow.

@@ -27,7 +27,7 @@ from creatorloom.llm.bit_coding import (
     build_code,
     to_stream,
 )
-from creatorloom.llm.bit_counts import corrections, count_bits, step_weights
+from creatorloom.llm.bit_counts import corrections, count_bits
 from creatorloom.llm.frames import text_bytes, uniform, with_text_results
 from creatorloom.llm.mixer import CORRECTION_UNIT, MAX_LANES, Mixer, starting_state
 from creatorloom.llm.unigrams import (
@@ -74,10 +74,11 @@ def fit_context_mixing(
     texts = training.select(text_bytes(text_column).alias("text"))
     counts = count_words(texts, dictionary_words)
     code = build_code(counts.words, counts.counts, counts.tokens - counts.counts.sum())
-    shared = training.sparkSession.sparkContext.broadcast((counts.words, tuple(code)))
+    dictionary = Vocabulary.of(counts.words)
+    shared = training.sparkSession.sparkContext.broadcast((tuple(dictionary), tuple(code)))
     bits = count_bits(texts, partial(_encode, shared), 2**slot_bits >> LEVELS)
     shared.destroy()
-    sample = _stream(_sample(texts, counts.tokens, warm_up_bytes), Vocabulary(counts.words), code)
+    sample = _stream(_sample(texts, counts.tokens, warm_up_bytes), dictionary, code)
     return ContextMixingModel(counts, code, _correction_tables(bits), *_warm_up(sample, code, bits))
 
 
@@ -98,7 +99,7 @@ def score_texts(
     """
     counts, code, *state = model
     shared = documents.sparkSession.sparkContext.broadcast(
-        (counts.words, counts.counts, tuple(code), state)
+        (tuple(Vocabulary.of(counts.words)), counts.counts, tuple(code), state)
     )
     texts = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     schema = f"{FREQUENT_PART}, total_bits double, bits_per_byte double"
@@ -114,18 +115,15 @@ def _stream(texts: pa.Array, dictionary: Vocabulary, code: Code) -> Stream:
 
 
 def _encode(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> tuple[Code, Iterator[Stream]]:
-    dictionary, code = Vocabulary(shared.value[0]), Code(*shared.value[1])
+    dictionary, code = Vocabulary(*shared.value[0]), Code(*shared.value[1])
     chunks = text_chunks((batch["text"] for batch in batches), _CHUNK_BYTES)
     return code, (_stream(texts, dictionary, code) for texts in chunks)
 
 
 def _correction_tables(counts: np.ndarray) -> np.ndarray:
-    """By context and hashed step, one byte for the correction of each decision."""
-    tables = np.empty((*counts.shape, LEVELS), np.int8)
-    for table, own in zip(tables, counts):
-        units = np.rint(corrections(own, own.take(np.arange(ENDINGS) ^ 1, 1)) / CORRECTION_UNIT)
-        table[:] = np.clip(units, -127, 127).astype(np.int8).take(WAYPOINTS, axis=1)
-    return tables.reshape(CONTEXTS, -1, LEVELS)
+    """By context, bucket and node, one byte for the correction of the log-odds of a 1."""
+    units = (np.rint(corrections(own[:, 1::2], own[:, ::2]) / CORRECTION_UNIT) for own in counts)
+    return np.stack([np.clip(table, -127, 127).astype(np.int8) for table in units])
 
 
 def _sample(texts: DataFrame, tokens: int, limit: int) -> pa.Array:
@@ -145,8 +143,9 @@ class _LeaveOneOutMixer(Mixer):
         counts = self._tables.reshape(CONTEXTS, -1)
         slots = (contexts + self._code.steps[places]) & (counts.shape[1] - 1)
         waypoints = WAYPOINTS[slots[0] % ENDINGS].T
-        own = (slots & -ENDINGS | np.arange(CONTEXTS)[:, None] * counts.shape[1])[:, None] + waypoints
-        counted = step_weights(self._code.log_odds[places]) * (waypoints > 0)
+        buckets = slots & -ENDINGS | np.arange(CONTEXTS)[:, None] * counts.shape[1]
+        own = buckets[:, None] + waypoints
+        counted = self._code.rarities[places] * (waypoints > 0)
         return corrections(counts.take(own) - counted, counts.take(own ^ 1))
 
 
@@ -157,13 +156,12 @@ def _warm_up(sample: Stream, code: Code, counts: np.ndarray) -> tuple[np.ndarray
     for start in range(0, len(order), _WARM_UP_BLOCK):
         block = order[start : start + _WARM_UP_BLOCK]
         mixer.code_block(sample.symbols[block], sample.contexts[:, block], np.zeros_like(block))
-        mixer.forget(0.2 * (1 - start / len(order)))
     return mixer.weights, mixer.refinement
 
 
 def _score(shared: Broadcast, chunks: Iterator[pa.Array]) -> Iterator[list]:
     frequent, counts, fields, state = shared.value
-    dictionary, code = Vocabulary(frequent), Code(*fields)
+    dictionary, code = Vocabulary(*frequent), Code(*fields)
     for texts in chunks:
         words = tokenize(texts)
         entries = dictionary.places(words.values)

@@ -123,7 +123,7 @@ def _with_matches(
 
     def search(shards: Iterator[pa.Array]) -> Iterator[list]:
         block = _Block(*shared.value)
-        vocabulary = Vocabulary(block.vocabulary)
+        vocabulary = Vocabulary.of(block.vocabulary)
         for texts in shards:
             yield _search_shard(texts, block, vocabulary, window)
 

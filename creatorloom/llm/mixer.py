@@ -10,7 +10,15 @@ real code.
 import numpy as np
 
 from creatorloom.llm.arrays import offsets_of, owners, run_heads, runs
-from creatorloom.llm.bit_coding import BYTE_SYMBOLS, CONTEXTS, LEVELS, LOG_ODDS_UNIT, Code
+from creatorloom.llm.bit_coding import (
+    BYTE_SYMBOLS,
+    CONTEXTS,
+    ENDINGS,
+    LEVELS,
+    LOG_ODDS_UNIT,
+    WAYPOINTS,
+    Code,
+)
 
 # Corrections are stored in one byte each, as multiples of this.
 CORRECTION_UNIT = np.float32(1 / 16)
@@ -20,9 +28,11 @@ _GATED_STEPS = 6
 _GATES, _MAP_CELLS = 2 * _GATED_STEPS, 20
 # Gates are numbered in 16 bits, which sort in linear time.
 MAX_LANES = 2**16 // _GATES
-_TO_TOP_BYTE = np.int32([[24], [16], [8], [0]])
-# How much evidence a text needs to move the weights and the map halfway to what suits it.
-_WEIGHT_INERTIA, _MAP_INERTIA = 10.0, 30.0
+# By level and ending of a step: the node of the decision, and which way it went there.
+_NODES = np.ascontiguousarray(WAYPOINTS.T >> 1)
+_SIGNED_UNITS = np.where(WAYPOINTS.T & 1, CORRECTION_UNIT, -CORRECTION_UNIT).copy()
+# Learning follows AdaGrad: a step is the rate times the gradient over the root of all its squares.
+_WEIGHT_RATE, _MAP_RATE, _FIRST_SQUARES = 0.2, 0.1, 10
 
 
 def starting_state() -> tuple[np.ndarray, np.ndarray]:
@@ -33,18 +43,23 @@ def starting_state() -> tuple[np.ndarray, np.ndarray]:
 class Mixer:
     """Independent lanes that start from the same weights and map, and each learn on their own.
 
-    ``tables`` has the corrections by context, hashed step and level. All log-odds are those of the
+    ``tables`` has the corrections by context, bucket and node. All log-odds are those of the
     way that a decision really went. Mixing is linear and the map scales log-odds by a factor that
     depends only on their size, so the other way always gets exactly the opposite.
     """
 
     def __init__(
-        self, code: Code, tables: np.ndarray, weights: np.ndarray, refinement: np.ndarray, lanes: int
+        self,
+        code: Code,
+        tables: np.ndarray,
+        weights: np.ndarray,
+        refinement: np.ndarray,
+        lanes: int,
     ):
         self._code, self._tables, self._lanes = code, tables, lanes
         self.weights, self.refinement = np.tile(weights, lanes), np.tile(refinement, lanes)
-        self._weight_evidence = np.full((LEVELS, lanes * _GATES), _WEIGHT_INERTIA, np.float32)
-        self._map_evidence = np.full(lanes * _MAP_CELLS, _MAP_INERTIA, np.float32)
+        self._weight_squares = np.full_like(self.weights, _FIRST_SQUARES)
+        self._map_squares = np.full_like(self.refinement, _FIRST_SQUARES)
 
     def code_block(
         self, symbols: np.ndarray, contexts: np.ndarray, lanes: np.ndarray
@@ -59,30 +74,23 @@ class Mixer:
             mixed += np.repeat(weights, sizes, axis=1) * values
         np.clip(mixed, 1 - _MAP_CELLS, _MAP_CELLS - 1, out=mixed)
         in_use = slice(lanes[0] * _MAP_CELLS, (lanes[-1] + 1) * _MAP_CELLS)
-        refinement, map_evidence = self.refinement[in_use], self._map_evidence[in_use]
+        refinement, map_squares = self.refinement[in_use], self._map_squares[in_use]
         cells = np.abs(mixed).astype(np.int32) + np.repeat((lanes - lanes[0]) * _MAP_CELLS, sizes)
         chances = 1 / (1 + np.exp((-refinement).take(cells, mode="wrap") * mixed))
 
-        # Gradient steps, divided by a bound of the curvature seen so far.
         misses = 1 - chances
-        variances = chances * misses
-        curvature = variances * np.einsum("cls,cls->ls", inputs, inputs)
-        self._weight_evidence[:, gates] += np.add.reduceat(curvature, starts, axis=1)
         gradient = np.add.reduceat(np.multiply(inputs, misses, out=inputs), starts, axis=2)
-        self.weights[..., gates] += np.clip(gradient / self._weight_evidence[:, gates], -0.5, 0.5)
-        gradient = np.zeros_like(refinement)
+        squares = self._weight_squares[..., gates] = self._weight_squares[..., gates] + gradient**2
+        self.weights[..., gates] += _WEIGHT_RATE * gradient / np.sqrt(squares)
+        gradient = np.zeros(len(refinement), np.float32)
         np.add.at(gradient, cells.ravel(), (misses * mixed).ravel())
-        np.add.at(map_evidence, cells.ravel(), (variances * mixed * mixed).ravel())
-        np.clip(refinement + gradient / map_evidence, 0.25, 4, out=refinement)
-        costs = np.add.reduceat(np.log(chances), starts, axis=1).sum(axis=0)
+        map_squares += gradient**2
+        np.clip(refinement + _MAP_RATE * gradient / np.sqrt(map_squares), 0.25, 4, out=refinement)
+        costs = np.add.reduceat(np.log(chances).sum(axis=0), starts)
         return -np.bincount(lanes, costs, self._lanes)
 
-    def forget(self, share: float) -> None:
-        """Discount the evidence so far, so that the weights keep moving."""
-        self._weight_evidence -= share * (self._weight_evidence - _WEIGHT_INERTIA)
-
     def _steps_by_gate(self, symbols: np.ndarray, lanes: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Each step's symbol, place in the code and gate, sorted so that long runs share weights."""
+        """Each step's symbol, place in the code and gate, sorted so that runs share weights."""
         lengths = self._code.path_lengths.take(symbols)
         owner = owners(lengths)
         depths = np.arange(len(owner)) - offsets_of(lengths).take(owner)
@@ -94,8 +102,11 @@ class Mixer:
 
     def _inputs(self, contexts: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The correction that each context predicts, by level and step."""
-        slots = (contexts + self._code.steps.take(places)) & (self._tables.shape[1] - 1)
+        steps = self._code.steps.take(places)
+        buckets = (contexts + steps) // ENDINGS & (self._tables.shape[1] - 1)
+        endings = (steps & (ENDINGS - 1)).astype(np.int64)
+        nodes = _NODES.take(endings, axis=1) + np.arange(len(places)) * self._tables.shape[2]
         inputs = np.empty((CONTEXTS, LEVELS, len(places)), np.float32)
-        for table, own, values in zip(self._tables.view("<i4")[..., 0], slots, inputs):
-            values[:] = table.take(own, mode="wrap") << _TO_TOP_BYTE >> 24
-        return np.multiply(inputs, CORRECTION_UNIT, out=inputs)
+        for table, own, values in zip(self._tables, buckets, inputs):
+            values[:] = table.take(own, axis=0).take(nodes, mode="wrap")
+        return np.multiply(inputs, _SIGNED_UNITS.take(endings, axis=1), out=inputs)

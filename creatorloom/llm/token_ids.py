@@ -55,14 +55,14 @@ class Encoder:
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
-        self._index, self._indexed = Vocabulary(self._words), 0
+        self._index, self._indexed = Vocabulary.of(self._words), 0
 
     def _remembered(self, words: pa.Array) -> pa.Array:
         """The ids of each word. Only new words are tokenized, and from time to time indexed."""
         if len(self._words) > _CACHED_WORDS:
             self._forget()
         if len(self._words) > 1.25 * self._indexed:
-            self._index, self._indexed = Vocabulary(self._words), len(self._words)
+            self._index, self._indexed = Vocabulary.of(self._words), len(self._words)
         places, recent = self._index.places(words), self._words[self._indexed :]
         merged = pa.concat_arrays([recent, words.filter(places < 0)]).dictionary_encode()
         places[places < 0] = self._indexed + merged.indices[len(recent) :].to_numpy()

@@ -69,18 +69,18 @@ def count_words(texts: DataFrame, max_frequent: int) -> WordCounts:
 def frequent_part(words: Words, entries: np.ndarray, counts: np.ndarray) -> list:
     """The columns of ``FREQUENT_PART``, given each word's place among the frequent ones or -1."""
     owner, is_rare, text_count = words.texts(), entries < 0, len(words.per_text)
-    log_counts = np.append(np.log10(counts + SMOOTHING), 0)
+    log_counts = np.log10(counts.take(entries) + SMOOTHING) * ~is_rare
     rare = np.bincount(owner[is_rare], minlength=text_count)
     return [
         words.per_text + 1,
         words.per_text - rare + (counts[0] > 0),
-        np.bincount(owner, log_counts[entries], text_count) + log_counts[0],
+        np.bincount(owner, log_counts, text_count) + np.log10(counts[0] + SMOOTHING),
         pa.ListArray.from_arrays(offsets_of(rare).astype(np.int32), words.values.filter(is_rare)),
     ]
 
 
 def with_unigram_scores(parts: DataFrame, counts: WordCounts) -> DataFrame:
-    """Complete ``FREQUENT_PART`` to ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``."""
+    """Add the rare words to ``FREQUENT_PART``, giving ``n_known`` and ``base_score``."""
     parts = staged(parts.withColumn("number", F.monotonically_increasing_id()))
     uses = parts.select("number", F.explode("rare").alias("word"))
     found = (

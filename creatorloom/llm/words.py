@@ -33,43 +33,44 @@ class Words(NamedTuple):
         return owners(self.per_text)
 
 
-class Vocabulary:
+class Vocabulary(NamedTuple):
     """Looks words up exactly, in an index that is built once and not for every batch.
 
     Short words are compared as two numbers in a chained hash table. Arrow searches the others.
     """
 
-    def __init__(self, words: pa.Array):
+    chains: np.ndarray
+    keys: np.ndarray
+    short_places: np.ndarray
+    long_words: pa.Array
+    long_places: np.ndarray
+
+    @classmethod
+    def of(cls, words: pa.Array) -> "Vocabulary":
         keys, is_long = _short_keys(words)
-        self._long_words = words.filter(is_long)
-        self._long_places = np.append(np.flatnonzero(is_long), -1)
-        self._bits = len(words).bit_length() + 1
-        short = np.flatnonzero(~is_long).astype(np.int32)
-        slots = self._slots(keys[short])
-        self._places = short[np.argsort(slots)]
-        self._keys = keys[self._places]
-        self._chains = offsets_of(np.bincount(slots, minlength=1 << self._bits)).astype(np.int32)
+        short, size = np.flatnonzero(~is_long).astype(np.int32), 2 << len(words).bit_length()
+        slots = _slots(keys[short], size)
+        short = short[np.argsort(slots)]
+        chains = offsets_of(np.bincount(slots, minlength=size)).astype(np.int32)
+        long_places = np.append(np.flatnonzero(is_long), -1)
+        return cls(chains, keys[short], short, words.filter(is_long), long_places)
 
     def places(self, words: pa.Array) -> np.ndarray:
         """For each word, its place in the vocabulary, or -1."""
         keys, is_long = _short_keys(words)
-        slots, places = self._slots(keys), np.full(len(words), -1, np.int32)
-        waiting, link, end = np.arange(len(words)), self._chains[slots], self._chains[slots + 1]
+        slots, places = _slots(keys, len(self.chains) - 1), np.full(len(words), -1, np.int32)
+        waiting, link, end = np.arange(len(words)), self.chains[slots], self.chains[slots + 1]
         while len(going := np.flatnonzero(link < end)):
             waiting, link, end = waiting.take(going), link.take(going), end.take(going)
-            differences = self._keys.take(link, axis=0) ^ keys.take(waiting, axis=0)
+            differences = self.keys.take(link, axis=0) ^ keys.take(waiting, axis=0)
             is_equal = (differences[:, 0] | differences[:, 1]) == 0
-            places[waiting] = (self._places.take(link) + 1) * is_equal - 1
+            places[waiting] = (self.short_places.take(link) + 1) * is_equal - 1
             link, end = link + 1, end * ~is_equal
         if is_long.any():
-            found = pc.index_in(words.filter(is_long), value_set=self._long_words)
-            places[is_long] = self._long_places[found.fill_null(-1).to_numpy()]
+            found = pc.index_in(words.filter(is_long), value_set=self.long_words)
+            places[is_long] = self.long_places[found.fill_null(-1).to_numpy()]
         return places
 
-    def _slots(self, keys: np.ndarray) -> np.ndarray:
-        mixed = (keys[:, 0] ^ keys[:, 0] >> 29) * _ODD + keys[:, 1]
-        return ((mixed ^ mixed >> 32) * _ODD >> (64 - self._bits)).view(np.int64)
-
 
 def split_words(texts: pa.Array, table: bytes) -> Words:
     """The runs of bytes that ``table`` doesn't turn into spaces, as translated by it."""
@@ -92,3 +93,9 @@ def _short_keys(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     keys = stretches[offsets[:-1]].view("<u8").reshape(-1, 2) & _KEY_MASKS.take(lengths, axis=0)
     keys.view(np.uint8)[:, 15] = lengths
     return keys, lengths == 16
+
+
+def _slots(keys: np.ndarray, size: int) -> np.ndarray:
+    """Hashes below ``size``, which is a power of two."""
+    mixed = (keys[:, 0] ^ keys[:, 0] >> 29) * _ODD + keys[:, 1]
+    return ((mixed ^ mixed >> 32) * _ODD >> (65 - size.bit_length())).view(np.int64)

@@ -26,5 +26,6 @@ def test_words_are_split_within_each_text(texts):
 @settings(deadline=None, database=None)
 @given(st.lists(WORDS, unique=True), st.lists(WORDS))
 def test_a_vocabulary_finds_exactly_its_own_words(known, others):
-    found = Vocabulary(pa.array(known, pa.binary())).places(pa.array(others + known, pa.binary()))
+    vocabulary = Vocabulary.of(pa.array(known, pa.binary()))
+    found = vocabulary.places(pa.array(others + known, pa.binary()))
     assert found.tolist() == [known.index(w) if w in known else -1 for w in others + known]
