@@ -8,7 +8,9 @@ would be counted, so no shuffle by key carries raw payloads.
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from creatorloom.files import Location
 from creatorloom.operators.rows import no_rows
@@ -34,7 +36,7 @@ class InputTable:
         return f"{data_dir}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(self.path(data_dir), recursiveFileLookup=True)
+        return self._scan(spark, spark.read, data_dir)
 
     def read_optional(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Like ``read``, but a table that doesn't exist has no rows."""
@@ -45,8 +47,17 @@ class InputTable:
 
     def stream(self, spark: SparkSession, data_dir: str, bytes_per_batch: int) -> DataFrame:
         """Follow the table's folder and its subfolders; a batch has at least one whole file."""
-        reader = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", bytes_per_batch)
-        return reader.parquet(self.path(data_dir), recursiveFileLookup=True)
+        reader = spark.readStream.option("maxBytesPerTrigger", bytes_per_batch)
+        return self._scan(spark, reader, data_dir)
+
+    def _scan(
+        self, spark: SparkSession, reader: DataFrameReader | DataStreamReader, data_dir: str
+    ) -> DataFrame:
+        """Folders named ``column=value`` may supply columns; any others are just searched."""
+        path = self.path(data_dir)
+        is_partitioned = Location(spark, path).last_child("*=*") is not None
+        rows = reader.schema(self.schema).parquet(path, recursiveFileLookup=not is_partitioned)
+        return rows.select(StructType.fromDDL(self.schema).names) if is_partitioned else rows
 
 
 def _landed(request: str, payload: str) -> str:

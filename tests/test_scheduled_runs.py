@@ -109,14 +109,16 @@ def test_a_stream_applies_what_landed_while_no_page_was_linked(
     assert Warehouse(spark, root).read(profiles.PENDING_USERS).isEmpty()
 
 
+@pytest.mark.parametrize("layout", ["day=2025-03-0{}", "2025/03/0{}"])
 def test_folders_by_date_are_streamed_in_bounded_batches(
-    spark, awkward_tables, awkward_dir, tmp_path
+    spark, awkward_tables, awkward_dir, tmp_path, layout
 ):
     table, root = inputs.INSTAGRAM_RESPONSES, str(tmp_path / "warehouse")
     for day in range(4):
-        folder = Path(table.path(str(tmp_path)), f"day=2025-03-0{day + 1}")
+        folder = Path(table.path(str(tmp_path)), layout.format(day + 1))
         folder.mkdir(parents=True)
         pq.write_table(arrow_table(table, awkward_tables[table][day::4]), folder / "part.parquet")
+    assert table.read(spark, str(tmp_path)).count() == len(awkward_tables[table])
     command = ["stream", "health", "--data", str(tmp_path), "--warehouse", root]
     main([*command, "--batch-bytes", "1000"], spark)
     written = Warehouse(spark, root).snapshot(health.HOURLY_HEALTH.area)
