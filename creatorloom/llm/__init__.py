@@ -1,7 +1,7 @@
 """Operators that turn collected text into training data for language models.
 
 Nothing else in the library depends on this package. Its task code travels with each job, so
-executors need NumPy, PyArrow, xxhash and tokenizers, but no installed copy of the package.
+executors need NumPy, PyArrow, xxhash, zstandard and tokenizers, but no copy of the package.
 """
 
 import sys

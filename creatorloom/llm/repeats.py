@@ -20,9 +20,11 @@ Between shards and buckets, values travel as packed arrays, one row per sender a
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -192,13 +194,14 @@ class _Steps:
 
     def sort_shard(self, documents: pa.Table, shared: pa.Table) -> pa.Table:
         shard = _Shard(documents)
-        suffixes, buckets = self._possible_repeats(shard, shared)
-        ids = shard.ids_at(suffixes)
-        first = first_equal_suffixes(shard.data, suffixes, self.window)
-        is_first = suffixes[first] == suffixes
-
-        settled = suffixes[~is_first]
-        leaders = np.where(ids[first] < ids, _NO_LEADER, suffixes[first])[~is_first]
+        suffixes, buckets, recurs_here = self._possible_repeats(shard, shared)
+        local = suffixes[recurs_here]
+        ids, first = shard.ids_at(local), first_equal_suffixes(shard.data, local, self.window)
+        is_later, is_first = local[first] != local, ~recurs_here
+        is_first[recurs_here] = ~is_later
+
+        settled = local[is_later]
+        leaders = np.where(ids[first] < ids, _NO_LEADER, local[first])[is_later]
         distances = np.where(leaders == _NO_LEADER, 0, settled - leaders)
         heads, lengths = _consecutive(settled, distances)
         verdicts = _packed(
@@ -211,7 +214,8 @@ class _Steps:
         settled = received.filter(received["text"].is_null()).drop_columns(["owner", "text"])
         pieces = received.filter(received["text"].is_valid())
         starts, lengths, ids = (_unpacked(pieces, name) for name in ("start", "length", "owner"))
-        data, offsets = flat_bytes(pieces["text"])[0], offsets_of(lengths + self.window - 1)
+        text = b"".join(map(zstandard.ZstdDecompressor().decompress, pieces["text"].to_pylist()))
+        data, offsets = np.frombuffer(text, np.uint8), offsets_of(lengths + self.window - 1)
         by_id = np.argsort(ids).astype(np.int32)
         piece = np.repeat(by_id, lengths[by_id])
         suffixes = ranges(offsets[by_id], lengths[by_id]).astype(np.int32)
@@ -274,8 +278,8 @@ class _Steps:
         table[2] %= (self.shards // _SHARDS_PER_ANCHOR_BUCKET + 1) << 32
         return table
 
-    def _possible_repeats(self, shard: _Shard, shared: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """The suffixes whose anchor occurs more than once, and the buckets that they belong in."""
+    def _possible_repeats(self, shard: _Shard, shared: pa.Table) -> tuple[np.ndarray, ...]:
+        """The suffixes whose anchor recurs, their buckets, and whether it recurs in this shard."""
         known = _per_value(shared, "bucket", "anchor") << 32 | _unpacked(shared, "anchor")
         table = self._anchored_runs(shard)
         starts, lengths, anchors = table[:, _is_among(table[2], known)]
@@ -285,7 +289,8 @@ class _Steps:
         if is_crowded.any():
             contents = _hashes(shard.data, suffixes[is_crowded], self.window)
             buckets[is_crowded] = scramble(contents) % self.shards
-        return suffixes, buckets
+        _, kind, counts = np.unique(anchors, return_inverse=True, return_counts=True)
+        return suffixes, buckets, np.repeat(counts[kind] > 1, lengths)
 
     def _pieces(self, shard: _Shard, suffixes: np.ndarray, buckets: np.ndarray) -> pa.Table:
         """Neighbouring suffixes bound for one bucket, as the text that their windows cover."""
@@ -297,7 +302,9 @@ class _Steps:
         text = b"".join([data[at : at + size] for at, size in zip(starts.tolist(), sizes.tolist())])
         bounds = offsets_of(sizes)[offsets_of(runs(run_heads(buckets))[1])]
         pieces = _packed(shard.number, buckets, start=starts, length=lengths, owner=ids)
-        return pieces.append_column("text", binary_column(np.frombuffer(text, np.uint8), bounds))
+        compress = zstandard.ZstdCompressor(level=1).compress
+        parcels = [compress(text[start:stop]) for start, stop in pairwise(bounds)]
+        return pieces.append_column("text", pa.array(parcels, pa.binary()))
 
 
 def _apply(step: Callable, groups: GroupedData, schema: str) -> DataFrame:
