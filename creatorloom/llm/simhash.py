@@ -79,11 +79,12 @@ def drop_near_duplicates(
     own_key = F.struct(
         F.col(id_column).alias("doc_id"), F.xxhash64(text_bytes(text_column)).alias("text_hash")
     )
+    # With exactly the same type on both sides, the window and the join share one shuffle.
     return (
-        documents.withColumn(key, own_key)
+        documents.withColumn(key, own_key.cast(keepers.schema[key].dataType))
         .withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(key)))
         .where(F.col(place) == 1)
-        .join(keepers, key, "left_semi")
+        .join(keepers, key)
         .drop(key, place)
     )
 
