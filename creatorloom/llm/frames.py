@@ -59,6 +59,8 @@ def with_text_results(
                 pa.array(values, field.type) for values, field in zip(columns, fields, strict=True)
             ]
             yield pa.StructArray.from_arrays(arrays, fields=fields)
+        # Workers are reused, and Arrow would keep this task's peak for the ones to come.
+        pa.default_memory_pool().release_unused()
 
     # Without this mark, Spark would run the function again for a filter on its result.
     once = F.arrow_udf(results, result_type).asNondeterministic()
