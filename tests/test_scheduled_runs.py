@@ -56,9 +56,16 @@ def test_youtube_fetches_of_one_kind_complete_those_of_earlier_runs(
     assert_tables_as_after_one_load(warehouse, "youtube", awkward_dir)
 
 
+@pytest.fixture(scope="module")
+def backfilled_once(spark, awkward_dir) -> Warehouse:
+    warehouse = Warehouse(spark)
+    instagram_load.backfill(warehouse, awkward_dir, inputs.ROSTER.read(spark, awkward_dir))
+    return warehouse
+
+
 @pytest.mark.parametrize("missing", ["from mid-week on", "late rows of all weeks", "the link"])
 def test_a_second_backfill_takes_in_what_landed_in_committed_weeks(
-    spark, awkward_tables, awkward_dir, tmp_path, missing
+    spark, awkward_tables, awkward_dir, tmp_path, backfilled_once, missing
 ):
     responses = sorted(awkward_tables[inputs.INSTAGRAM_RESPONSES], key=lambda r: r["fetched_at"])
     early = {
@@ -66,15 +73,11 @@ def test_a_second_backfill_takes_in_what_landed_in_committed_weeks(
         "late rows of all weeks": {inputs.INSTAGRAM_RESPONSES: responses[1::3]},
         "the link": {inputs.INSTAGRAM_ACCOUNT_RESPONSES: []},
     }[missing]
-    twice, once = Warehouse(spark), Warehouse(spark)
-    for warehouse, data_dir in (
-        (twice, write_tables(tmp_path, awkward_tables | early)),
-        (twice, awkward_dir),
-        (once, awkward_dir),
-    ):
-        instagram_load.backfill(warehouse, data_dir, inputs.ROSTER.read(spark, awkward_dir))
+    twice = Warehouse(spark)
+    for data_dir in (write_tables(tmp_path, awkward_tables | early), awkward_dir):
+        instagram_load.backfill(twice, data_dir, inputs.ROSTER.read(spark, awkward_dir))
     for table in (instagram_load.BACKFILL_LOG, tables.INSTAGRAM_USERS, tables.INSTAGRAM_POSTS):
-        assert_same_rows(rows_of(twice.read(table)), rows_of(once.read(table)))
+        assert_same_rows(rows_of(twice.read(table)), rows_of(backfilled_once.read(table)))
 
 
 def test_untouched_stored_posts_are_not_shuffled_for_the_feed_or_the_backfill_log(spark):
@@ -217,7 +220,8 @@ def test_an_empty_installation_plans_its_first_requests(spark, tmp_path, job):
 
 
 def test_configured_lists_decide_the_order_and_scope_of_discovery(spark, sample_dir, tmp_path):
-    lists = {"keywords": ["artist", "new", "actor", "artist"], "places": ["Nigeria"]}
+    place = brute_force.sightings(sample_dir)[0]["place"]
+    lists = {"keywords": ["artist", "new", "actor", "artist"], "places": ["Nowhere", place]}
     result = keyword_lists.keyword_list_discovery(spark, sample_dir, str(tmp_path), **lists)
     expected = brute_force.keyword_list_discovery(sample_dir, **lists)
     assert_same_rows(rows_of(result), expected)
