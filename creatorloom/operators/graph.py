@@ -50,32 +50,44 @@ def page_rank(
     nodes = staged(
         ends.groupBy("node")
         .agg(F.sum("outgoing").alias("outgoing"), F.count("outgoing").alias("edges"))
-        .observe(figures, F.count_if(F.col("edges") > hub_edges).alias("hubs"))
+        .observe(
+            figures, F.expr("count(*) AS nodes"), F.expr(f"count_if(edges > {hub_edges}) AS hubs")
+        )
     )
+    # A move without a share takes a node's earlier waves along to the next step.
     moves = staged(
-        skew_safe_join(edges.withColumnRenamed("source", "node"), nodes, ["node"]).selectExpr(
-            "node", "target", f"{damping}d * {weight} / outgoing AS share"
-        )
+        skew_safe_join(edges.withColumnRenamed("source", "node"), nodes, ["node"])
+        .selectExpr("node", "target", f"{damping}d * {weight} / outgoing AS share")
+        .union(nodes.selectExpr("node", "node", "NULL"))
     )
     # A plain join reuses the partitioning of the step before, but cannot split a hub.
     join = skew_safe_join if figures.get["hubs"] else DataFrame.join
-    waves = [nodes.selectExpr("node", "1d AS amount", "0 AS step")]
+    start = nodes.selectExpr("node", "1d AS wave_0")
+    tables, totals = [(start, {"wave_0": 0})], []
     for done in range(0, iterations, STEPS_PER_JOB):
-        wave, steps = waves[-1].where(F.col("step") == done).drop("step"), []
-        for step in range(done + 1, min(done + STEPS_PER_JOB, iterations) + 1):
-            moved = join(moves, wave, ["node"]).groupBy(F.expr("target AS node"))
-            wave = moved.agg(F.expr("sum(amount * share) AS amount"))
-            steps.append(wave.withColumn("step", F.lit(step)))
-        waves.append(staged(union_all(steps).where("node IS NOT NULL")))
-
-    flows = union_all(waves)
-    totals = dict(flows.groupBy("step").sum("amount").collect())
+        state, ages = start, {}
+        for step in range(1, min(STEPS_PER_JOB, iterations - done) + 1):
+            sums = [f"sum(IF(share IS NULL, {wave}, NULL)) AS {wave}" for wave in ages]
+            sums.append(f"coalesce(sum(wave_{step - 1} * share), 0d) AS wave_{step}")
+            moved = join(moves, state, ["node"]).groupBy(F.expr("target AS node"))
+            state, ages[f"wave_{step}"] = moved.agg(*map(F.expr, sums)), done + step
+        summed = Observation()
+        state = staged(state.observe(summed, *(F.sum(wave).alias(wave) for wave in ages)))
+        tables.append((state, ages))
+        totals += [summed.get[wave] or 0.0 for wave in ages]
+        start = state.selectExpr("node", f"wave_{len(ages)} AS wave_0")
+
     handouts: list[float] = []
     for _ in range(iterations + 1):
-        flowing = sum(amount * totals.get(age, 0) for age, amount in enumerate(handouts, 1))
-        handouts.insert(0, (1 - flowing) / totals.get(0, 1))
-    score = F.sum(F.col("amount") * F.get(F.lit(handouts), "step"))
-    return flows.groupBy("node").agg(score.alias("score"))
+        flowing = sum(amount * total for amount, total in zip(handouts, totals))
+        handouts.insert(0, (1 - flowing) / max(figures.get["nodes"], 1))
+
+    def weighted(waves: DataFrame, ages: dict[str, int]) -> DataFrame:
+        terms = (f"{handouts[age]}d * {wave}" for wave, age in ages.items())
+        return waves.selectExpr("node", f"{' + '.join(terms)} AS score")
+
+    parts = union_all(weighted(*table) for table in tables)
+    return parts.groupBy("node").agg(F.sum("score").alias("score"))
 
 
 def shortest_hops(edges: DataFrame, origins: DataFrame) -> DataFrame:

@@ -246,6 +246,8 @@ def _fetched(
 
 def _stored_like(snapshot: Snapshot, table: Table, rows: DataFrame, on: list[str]) -> DataFrame:
     """The stored rows that agree with any of ``rows`` in the key columns ``on``."""
+    if not snapshot.exists(table):
+        return snapshot.read(table)
     wanted = rows.select(*on).distinct()
     return snapshot.read(table, lambda stored: skew_safe_join(stored, wanted, on, "left_semi"))
 

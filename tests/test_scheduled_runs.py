@@ -220,8 +220,8 @@ def test_an_empty_installation_plans_its_first_requests(spark, tmp_path, job):
 
 
 def test_configured_lists_decide_the_order_and_scope_of_discovery(spark, sample_dir, tmp_path):
-    place = brute_force.sightings(sample_dir)[0]["place"]
-    lists = {"keywords": ["artist", "new", "actor", "artist"], "places": ["Nowhere", place]}
+    seen = brute_force.sightings(sample_dir)[0]
+    lists = {"keywords": ["new", seen["keyword"], "new"], "places": ["Nowhere", seen["place"]]}
     result = keyword_lists.keyword_list_discovery(spark, sample_dir, str(tmp_path), **lists)
     expected = brute_force.keyword_list_discovery(sample_dir, **lists)
     assert_same_rows(rows_of(result), expected)
