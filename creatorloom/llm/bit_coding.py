@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from creatorloom.llm.arrays import flat_bytes, offsets_of, owners, ranges
+from creatorloom.llm.arrays import flat_bytes, offsets_of, owners, ranges, scramble
 from creatorloom.llm.words import Words
 
 CONTEXTS = 3
@@ -56,7 +56,7 @@ class Code(NamedTuple):
 
 
 class Stream(NamedTuple):
-    """The symbols of several texts, how many each has, and their contexts as offsets of steps."""
+    """The symbols of several texts, how many each has, and the 64-bit hashes of their contexts."""
 
     symbols: np.ndarray
     per_text: np.ndarray
@@ -112,10 +112,9 @@ def to_stream(words: Words, entries: np.ndarray, code: Code) -> Stream:
 
     def as_history(values: np.ndarray) -> np.ndarray:
         """For each symbol, the hash of the value before it in its text."""
-        hashes = np.empty_like(values)
-        np.multiply(values[:-1], np.uint32(0x9E3779B1), out=hashes[1:])
+        hashes = np.empty(len(values), np.uint64)
+        hashes[1:] = scramble(values[:-1] + np.uint64(0x9E3779B97F4A7C15))
         hashes[text_starts] = 0
-        hashes ^= hashes >> 15
         return hashes
 
     one = as_history(symbols)
@@ -124,7 +123,7 @@ def to_stream(words: Words, entries: np.ndarray, code: Code) -> Stream:
     is_byte = symbols < BYTE_SYMBOLS
     outline = as_history(code.outlines.take(symbols))
     contexts = np.stack([outline, np.where(is_byte, two, one), np.where(is_byte, four, two)])
-    return Stream(symbols, per_text, contexts.view(np.int32) * ENDINGS)
+    return Stream(symbols, per_text, contexts + np.arange(CONTEXTS, dtype=np.uint64)[:, None])
 
 
 def _byte_symbols(letters: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -1,100 +1,205 @@
-"""Counting a corpus's binary decisions under each hashed context.
+"""Exact counts of the symbols that follow each context, and what they say about binary decisions.
 
-A context and a block of the tree share a bucket of counters with others. A step counts the more,
-the less likely it is without context. So the counters on both sides of a decision grow alike unless
-the context tells something, whoever shares the bucket, and their ratio is its correction of the
+The counts lie in a table keyed by the context's whole 64-bit hash. It is cut into shards, whose
+number grows with the corpus, and is never collected. A chunk of texts sends its distinct pairs of
+context and symbol to their shards, packed into one row for each, and gets their corrections back.
+
+A step counts the more, the less likely it is without context. So the counts on both sides of a
+decision grow alike unless the context tells something, and their ratio is its correction of the
 odds.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creatorloom.llm.arrays import owners, ranges
-from creatorloom.llm.bit_coding import CONTEXTS, ENDINGS, LEVELS, USUAL_RARITY, Code, Stream
+from creatorloom.llm.arrays import (
+    binary_column,
+    flat_bytes,
+    in_company,
+    offsets_of,
+    ranges,
+    run_heads,
+    runs,
+)
+from creatorloom.llm.bit_coding import ENDINGS, LEVELS, USUAL_RARITY, WAYPOINTS, Code, Stream
+from creatorloom.llm.mixer import CORRECTION_UNIT
+from creatorloom.operators.joins import skew_safe_join
+from creatorloom.operators.staging import staged
+
+COUNTS = "shard long, contexts binary, symbols binary, counts binary"
+QUESTIONS = "shard long, contexts binary, symbols binary, pairs long, chunk long"
 
 # What the context-free chance is worth on each side of a decision.
 _PRIOR_COUNT = 3 * USUAL_RARITY
+_IS_DECIDED = WAYPOINTS > 0
+_ROW_PAIRS = 2**13
+_MERGE_BYTES = 2**25
+_TYPES = {"contexts": np.uint64, "symbols": np.uint32, "counts": np.int64}
+
+
+class ContextCounts(NamedTuple):
+    """A table of ``COUNTS``, its number of shards, and about how many pairs a task takes on."""
+
+    table: DataFrame
+    shards: int
+    shard_pairs: int
+
+
+def count_rows(stream: Stream, shards: int) -> pa.RecordBatch:
+    """The ``COUNTS`` of one chunk."""
+    contexts, symbols, places = _stream_pairs(stream)
+    numbers, offsets = _by_shard(contexts, shards)
+    return _packed(numbers, offsets, contexts, symbols, np.bincount(places))
 
-_SYMBOLS_AT_ONCE = 2**14
-_SLAB_COUNTERS = 2**15
-_TASKS_PER_SUM = 1024
 
-Encoder = Callable[[Iterator[pa.RecordBatch]], tuple[Code, Iterator[Stream]]]
+def sum_counts(rows: DataFrame) -> DataFrame:
+    """The ``COUNTS`` of all chunks, with each pair once."""
+    return staged(rows.groupBy("shard").applyInArrow(_sum_shard, COUNTS))
 
 
-def count_bits(texts: DataFrame, encode: Encoder, buckets: int) -> np.ndarray:
-    """The counters by context, bucket and waypoint. Two stages of sums keep each task small."""
-    schema = "slab int, counts binary"
-    slabs = (
-        texts.mapInArrow(partial(_count_in_task, encode, buckets), schema)
-        .withColumn("team", F.expr(f"spark_partition_id() div {_TASKS_PER_SUM}"))
-        .groupBy("slab", "team")
-        .applyInArrow(_add_slabs, schema)
-        .groupBy("slab")
-        .applyInArrow(_add_slabs, schema)
+def question_rows(stream: Stream, shards: int, chunk: int) -> pa.Table:
+    """The ``QUESTIONS`` of one chunk."""
+    contexts, symbols, _ = _stream_pairs(stream)
+    numbers, offsets = _by_shard(contexts, shards)
+    rows = pa.table(_packed(numbers, offsets, contexts, symbols))
+    rows = rows.append_column("pairs", pa.array(np.diff(offsets)))
+    return rows.append_column("chunk", pa.array(np.full(len(rows), chunk)))
+
+
+def answer(
+    questions: DataFrame, counts: ContextCounts, code: Broadcast, left_out: int
+) -> DataFrame:
+    """The ``corrections`` for each row of ``QUESTIONS``, with its ``chunk`` and ``shard``.
+
+    A shard that is asked much, such as that of a very common word, is copied to several tasks.
+    """
+    questions = staged(questions)
+    needed = F.ceil(F.sum("pairs") / counts.shard_pairs)
+    copies = staged(questions.groupBy("shard").agg(F.least(needed, F.count("*")).alias("copies")))
+    asked = skew_safe_join(questions, copies, ["shard"]).selectExpr(
+        "shard", "chunk % copies AS copy", "contexts", "symbols", "pairs", "chunk"
     )
-    return _joined(slabs.toArrow(), buckets)
-
-
-def corrections(own: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """The change of a decision's log-odds that the counters of its two sides speak for."""
-    return np.log(own + _PRIOR_COUNT) - np.log(other + _PRIOR_COUNT)
-
-
-def _count_in_task(
-    encode: Encoder, buckets: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    code, streams = encode(batches)
-    counts, total = np.zeros((CONTEXTS, buckets * ENDINGS), np.uint32), 0
-    for stream in streams:
-        for start in range(0, len(stream.symbols), _SYMBOLS_AT_ONCE):
-            symbols = stream.symbols[start : start + _SYMBOLS_AT_ONCE].astype(np.int64)
-            lengths = code.path_lengths.take(symbols)
-            places, owner = ranges(code.path_starts.take(symbols), lengths), owners(lengths)
-            steps, added = code.steps.take(places), code.rarities.take(places).astype(np.uint32)
-            for table, contexts in zip(counts, stream.contexts[:, start:]):
-                np.add.at(table, (contexts.take(owner) + steps) & (len(table) - 1), added)
-            # The counters are handed on before any of them could overflow.
-            if (total := total + int(added.sum())) > 2**31:
-                yield from _slabs(counts.ravel())
-                counts[:], total = 0, 0
-    yield from _slabs(counts.ravel()) if total else ()
-
-
-def _slabs(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for slab, start in enumerate(range(0, len(counts), _SLAB_COUNTERS)):
-        if (own := counts[start : start + _SLAB_COUNTERS]).any():
-            yield pa.record_batch({"slab": np.int32([slab]), "counts": [_to_planes(own)]})
-
-
-def _add_slabs(parts: pa.Table) -> pa.Table:
-    total = sum(_from_planes(part.as_py()) for part in parts["counts"])
-    return pa.table({"slab": parts["slab"][:1], "counts": [_to_planes(total)]})
-
-
-def _joined(slabs: pa.Table, buckets: int) -> np.ndarray:
-    """A step was counted only where it ends; now it also counts at its earlier waypoints."""
-    counts = np.zeros((CONTEXTS, buckets, ENDINGS), np.float32)
-    for slab, packed in zip(slabs["slab"].to_pylist(), slabs["counts"]):
-        counts.ravel()[slab * _SLAB_COUNTERS :][:_SLAB_COUNTERS] = _from_planes(packed.as_py())
-    for first in 2 ** np.arange(LEVELS - 1, 0, -1):
-        below = counts[..., 2 * first : 4 * first]
-        counts[..., first : 2 * first] += below[..., ::2] + below[..., 1::2]
-    return counts
-
-
-def _to_planes(counts: np.ndarray) -> bytes:
-    """The number of bytes needed, then all lowest bytes, and so on: this compresses well."""
-    width = (int(counts.max()).bit_length() + 7) // 8
-    planes = [(counts >> 8 * plane).astype(np.uint8).tobytes() for plane in range(width)]
-    return bytes([width]) + b"".join(planes)
-
-
-def _from_planes(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(packed, np.uint8, offset=1).reshape(packed[0], -1)
-    return sum(values.astype(np.int64) << 8 * plane for plane, values in enumerate(planes))
+    known = counts.table.join(copies, "shard").selectExpr(
+        "shard", "explode(sequence(0L, copies - 1)) AS copy", *_TYPES
+    )
+
+    def answer_shard(own: pa.Table, counted: pa.Table) -> pa.Table:
+        table, starts, lengths = look_up(*_unpacked(own), counted, Code(*code.value), left_out)
+        offsets = LEVELS * offsets_of(lengths)[offsets_of(own["pairs"].to_numpy())]
+        packed = binary_column(table.take(ranges(starts, lengths), axis=0).ravel(), offsets)
+        return own.select(["chunk", "shard"]).append_column("corrections", packed)
+
+    both = asked.groupBy("shard", "copy").cogroup(known.groupBy("shard", "copy"))
+    return both.applyInArrow(answer_shard, "chunk long, shard long, corrections binary")
+
+
+def read_answers(stream: Stream, answers: pa.Table, code: Code) -> tuple[np.ndarray, np.ndarray]:
+    """A chunk's corrections by step and level, and where they start by context and symbol."""
+    _, symbols, places = _stream_pairs(stream)
+    starts = offsets_of(code.path_lengths.take(symbols).astype(np.int64))
+    table = flat_bytes(answers.sort_by("shard")["corrections"])[0].view(np.int8)
+    return table.reshape(starts[-1], LEVELS), starts.take(places).reshape(stream.contexts.shape)
+
+
+def look_up(
+    contexts: np.ndarray, symbols: np.ndarray, counted: pa.Table, code: Code, left_out: int = 0
+) -> tuple[np.ndarray, ...]:
+    """Corrections by step and level, and the start and number of each given pair's steps.
+
+    ``counted`` has the ``COUNTS`` of these contexts. Each pair is judged as if it had occurred
+    ``left_out`` times less.
+    """
+    *known, counts = _unpacked(counted)
+    asked = len(symbols)
+    contexts, symbols, places = _distinct(*map(np.append, (contexts, symbols), known))
+    totals = np.bincount(places[asked:], counts, len(symbols))
+    lengths = code.path_lengths.take(symbols).astype(np.int64)
+    starts, paths = offsets_of(lengths), code.path_starts.take(symbols)
+    ranks, table = np.cumsum(run_heads(contexts)) << 32, np.empty((starts[-1], LEVELS), np.int8)
+    for depth in range(lengths.max(initial=0)):
+        going = np.flatnonzero(lengths > depth)
+        steps = paths.take(going) + depth
+        keys = ranks.take(going) | code.steps.take(steps)
+        heads, sizes = runs(run_heads(keys))
+        seen, rarities = np.add.reduceat(totals.take(going), heads), code.rarities[steps[heads]]
+        found = _corrections(keys[heads], seen * rarities, left_out * rarities)
+        rows = table.view(f"V{LEVELS}")[:, 0]
+        rows[starts.take(going) + depth] = np.repeat(found.view(rows.dtype), sizes)
+    return table, starts.take(places[:asked]), lengths.take(places[:asked])
+
+
+def _corrections(keys: np.ndarray, counts: np.ndarray, left_out: np.ndarray) -> np.ndarray:
+    """For distinct steps in the order of their symbols, the change of each decision's log-odds."""
+    found = np.repeat(_in_units(counts - left_out, 0), LEVELS).reshape(-1, LEVELS)
+    # Only steps that cross the same block in the same context have anything on their other side.
+    rivals = np.flatnonzero(in_company(run_heads(keys & -ENDINGS)))
+    blocks, endings = keys[rivals] & -ENDINGS, keys[rivals] & (ENDINGS - 1)
+    counts, left_out = counts[rivals], left_out[rivals]
+    for level in range(LEVELS if len(rivals) else 0):
+        sides = blocks | WAYPOINTS[:, level].take(endings)
+        heads, sizes = runs(run_heads(sides))
+        sides, own, other = sides[heads], np.add.reduceat(counts, heads), np.zeros(len(heads))
+        left = np.flatnonzero(sides[:-1] ^ 1 == sides[1:])
+        other[left], other[left + 1] = own[left + 1], own[left]
+        found[rivals, level] = _in_units(np.repeat(own, sizes) - left_out, np.repeat(other, sizes))
+    return found * _IS_DECIDED.take(keys & (ENDINGS - 1), axis=0)
+
+
+def _in_units(own: np.ndarray, other: np.ndarray | int) -> np.ndarray:
+    change = np.log(own + _PRIOR_COUNT) - np.log(other + _PRIOR_COUNT)
+    return np.clip(np.rint(change / CORRECTION_UNIT), -127, 127).astype(np.int8)
+
+
+def _sum_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums as the rows arrive, so that a common context needs no more room than its pairs."""
+    parts, waiting = [], 0
+    for batch in batches:
+        if waiting > _MERGE_BYTES:
+            parts, waiting = [_summed(parts)], 0
+        parts.append(batch)
+        waiting += batch.nbytes
+    yield _summed(parts)
+
+
+def _summed(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    contexts, symbols, counts = map(np.concatenate, zip(*map(_unpacked, parts)))
+    contexts, symbols, places = _distinct(contexts, symbols)
+    offsets = np.append(np.arange(0, len(symbols), _ROW_PAIRS), len(symbols))
+    numbers = np.full(len(offsets) - 1, parts[0]["shard"][0].as_py())
+    totals = np.bincount(places, counts).astype(np.int64)
+    return _packed(numbers, offsets, contexts, symbols, totals)
+
+
+def _stream_pairs(stream: Stream) -> tuple[np.ndarray, ...]:
+    return _distinct(stream.contexts.ravel(), np.tile(stream.symbols, len(stream.contexts)))
+
+
+def _distinct(contexts: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The contexts and symbols of the distinct pairs in order, and each given pair's place."""
+    contexts, ranks = np.unique(contexts, return_inverse=True)
+    pairs, places = np.unique(ranks << 32 | symbols, return_inverse=True)
+    return contexts.take(pairs >> 32), pairs.astype(np.uint32), places
+
+
+def _by_shard(contexts: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shards of sorted contexts, which are ranges of hashes, and the offsets of each."""
+    numbers = ((contexts >> 32) * np.uint64(shards) >> 32).astype(np.int64)
+    starts = np.flatnonzero(run_heads(numbers))
+    return numbers[starts], np.append(starts, len(contexts))
+
+
+def _packed(shards: np.ndarray, offsets: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    packed = {name: binary_column(values, offsets) for name, values in zip(_TYPES, columns)}
+    return pa.record_batch({"shard": shards, **packed})
+
+
+def _unpacked(rows: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
+    names = [name for name in _TYPES if name in rows.schema.names]
+    return [flat_bytes(rows[name])[0].view(_TYPES[name]) for name in names]

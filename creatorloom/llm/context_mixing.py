@@ -1,35 +1,37 @@
 """A language model that scores texts by how well context mixing would compress them.
 
-Training counts every word, and then every binary decision under each hashed context, over all
+Training counts every word, and then every symbol under each of its contexts, over all
 training texts. Counts are sums, so they don't depend on how the corpus is partitioned. The mixer
 learns online: it starts every text from the same weights and adapts to that text alone, so a score
 doesn't depend on its neighbours either.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from creatorloom.llm.arrays import chunk_bounds, flat_bytes, offsets_of, owners, ranges, text_chunks
-from creatorloom.llm.bit_coding import (
-    CONTEXTS,
-    ENDINGS,
-    LEVELS,
-    WAYPOINTS,
-    Code,
-    Stream,
-    build_code,
-    to_stream,
+from creatorloom.llm.bit_coding import CONTEXTS, Code, Stream, build_code, to_stream
+from creatorloom.llm.bit_counts import (
+    COUNTS,
+    QUESTIONS,
+    ContextCounts,
+    answer,
+    count_rows,
+    question_rows,
+    read_answers,
+    sum_counts,
 )
-from creatorloom.llm.bit_counts import corrections, count_bits
-from creatorloom.llm.frames import text_bytes, uniform, with_text_results
-from creatorloom.llm.mixer import CORRECTION_UNIT, MAX_LANES, Mixer, starting_state
+from creatorloom.llm.frames import text_bytes, uniform
+from creatorloom.llm.mixer import MAX_LANES, Mixer, starting_state
 from creatorloom.llm.unigrams import (
     FREQUENT_PART,
     WordCounts,
@@ -39,6 +41,7 @@ from creatorloom.llm.unigrams import (
     with_unigram_scores,
 )
 from creatorloom.llm.words import Vocabulary
+from creatorloom.operators.staging import staged, staging_scope
 
 _CHUNK_BYTES = 2**20
 _SYMBOLS_AT_ONCE = 2**13
@@ -48,38 +51,60 @@ _SAMPLE_PARTS = 8
 
 
 class ContextMixingModel(NamedTuple):
-    """Word counts, the code and the contexts' corrections, and the mixer's starting state."""
+    """Word counts, the code and the contexts' counts, and the mixer's starting state."""
 
     word_counts: WordCounts
     code: Code
-    tables: np.ndarray
+    context_counts: ContextCounts
     weights: np.ndarray
     refinement: np.ndarray
 
 
+class _Shared(NamedTuple):
+    """The bounded part of a model, which every task has."""
+
+    dictionary: Broadcast
+    word_counts: Broadcast
+    code: Broadcast
+
+    @classmethod
+    def of(cls, spark: SparkSession, counts: WordCounts, code: Code) -> "_Shared":
+        parts = tuple(Vocabulary.of(counts.words)), counts.counts, tuple(code)
+        return cls(*map(spark.sparkContext.broadcast, parts))
+
+    def stream(self, texts: pa.Array) -> Stream:
+        return _stream(texts, Vocabulary(*self.dictionary.value), Code(*self.code.value))
+
+
 def fit_context_mixing(
     training: DataFrame,
     text_column: str = "text",
     dictionary_words: int = 2**19,
-    slot_bits: int = 21,
+    *,
+    shard_pairs: int = 2**20,
     warm_up_bytes: int = 2**20,
 ) -> ContextMixingModel:
     """Learn from all texts of ``training``; a null text is empty, and repeated rows count again.
 
-    What is broadcast is bounded by ``dictionary_words`` and by ``2 ** slot_bits`` slots per
-    context. All counts cover all texts. Only the weights from which the mixer starts are fitted on
-    a sample, of whole texts and at most ``warm_up_bytes``. Without any text, all bytes are equally
-    likely.
+    What is broadcast is bounded by ``dictionary_words``; other words are counted and scored byte by
+    byte. Every context keeps its own counts, in a table that grows with the corpus. A task handles
+    about ``shard_pairs`` of them at once, which changes no score.
+    Only the weights from which the mixer starts are fitted on a sample, of whole texts and at most
+    ``warm_up_bytes``. Without any text, all bytes are equally likely.
     """
     texts = training.select(text_bytes(text_column).alias("text"))
     counts = count_words(texts, dictionary_words)
     code = build_code(counts.words, counts.counts, counts.tokens - counts.counts.sum())
-    dictionary = Vocabulary.of(counts.words)
-    shared = training.sparkSession.sparkContext.broadcast((tuple(dictionary), tuple(code)))
-    bits = count_bits(texts, partial(_encode, shared), 2**slot_bits >> LEVELS)
-    shared.destroy()
-    sample = _stream(_sample(texts, counts.tokens, warm_up_bytes), dictionary, code)
-    return ContextMixingModel(counts, code, _correction_tables(bits), *_warm_up(sample, code, bits))
+    shared = _Shared.of(training.sparkSession, counts, code)
+    spelled = counts.rare.agg(F.sum((F.length("word") + 1) * F.col("count"))).first()[0] or 0
+    shards = CONTEXTS * (counts.tokens + spelled) // shard_pairs + 1
+    table = sum_counts(texts.mapInArrow(partial(_count, shared, shards), COUNTS))
+    contexts = ContextCounts(table, shards, shard_pairs)
+    with staging_scope():
+        state = _warm_up(_sample(texts, counts.tokens, warm_up_bytes), shared, contexts)
+    for broadcast in shared:
+        broadcast.destroy()
+    return ContextMixingModel(counts, code, contexts, *state)
 
 
 def score_texts(
@@ -97,14 +122,20 @@ def score_texts(
     A null text is empty and has only its end. Long texts are read whole. Equal texts get equal
     scores, whatever their ids; other columns are ignored, and an empty table gives no rows.
     """
-    counts, code, *state = model
-    shared = documents.sparkSession.sparkContext.broadcast(
-        (tuple(Vocabulary.of(counts.words)), counts.counts, tuple(code), state)
+    counts, code, contexts, *state = model
+    shared = _Shared.of(documents.sparkSession, counts, code)
+    texts = documents.select(
+        F.col(id_column).alias("doc_id"),
+        text_bytes(text_column).alias("text"),
+        F.monotonically_increasing_id().alias("row"),
     )
-    texts = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    schema = f"{FREQUENT_PART}, total_bits double, bits_per_byte double"
-    score = partial(_score, shared)
-    parts = with_text_results(texts, text_bytes("text"), schema, score, _CHUNK_BYTES).drop("text")
+    texts = staged(texts)
+    schema = StructType.fromDDL(
+        f"row long, {FREQUENT_PART}, total_bits double, bits_per_byte double"
+    )
+    score = partial(_score, shared, state, to_arrow_schema(schema))
+    parts = _map_chunks(_in_chunks(texts.drop("doc_id"), "row"), shared, contexts, score, schema)
+    parts = texts.drop("text").join(parts, "row").drop("row")
     scored = with_unigram_scores(parts, counts)
     return scored.withColumn("score", F.col("total_bits") * -np.log10(2))
 
@@ -114,63 +145,88 @@ def _stream(texts: pa.Array, dictionary: Vocabulary, code: Code) -> Stream:
     return to_stream(words, dictionary.places(words.values), code)
 
 
-def _encode(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> tuple[Code, Iterator[Stream]]:
-    dictionary, code = Vocabulary(*shared.value[0]), Code(*shared.value[1])
-    chunks = text_chunks((batch["text"] for batch in batches), _CHUNK_BYTES)
-    return code, (_stream(texts, dictionary, code) for texts in chunks)
+def _count(
+    shared: _Shared, shards: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for texts in text_chunks((batch["text"] for batch in batches), _CHUNK_BYTES):
+        yield count_rows(shared.stream(texts), shards)
+
+
+def _in_chunks(texts: DataFrame, key: str) -> DataFrame:
+    """Add a ``chunk`` by the hash of ``key``, so that each has about ``_CHUNK_BYTES`` of text."""
+    size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
+    return texts.withColumn("chunk", F.pmod(F.xxhash64(key), F.lit(size // _CHUNK_BYTES + 1)))
+
+
+def _map_chunks(
+    texts: DataFrame,
+    shared: _Shared,
+    counts: ContextCounts,
+    compute: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType | str,
+    left_out: int = 0,
+) -> DataFrame:
+    """Give ``compute`` each chunk's rows and the shards' answers. ``texts`` is read twice."""
+    shards = counts.shards
 
+    def ask(rows: pa.Table) -> pa.Table:
+        return question_rows(shared.stream(rows["text"]), shards, rows["chunk"][0].as_py())
 
-def _correction_tables(counts: np.ndarray) -> np.ndarray:
-    """By context, bucket and node, one byte for the correction of the log-odds of a 1."""
-    units = (np.rint(corrections(own[:, 1::2], own[:, ::2]) / CORRECTION_UNIT) for own in counts)
-    return np.stack([np.clip(table, -127, 127).astype(np.int8) for table in units])
+    questions = texts.groupBy("chunk").applyInArrow(ask, QUESTIONS)
+    answers = answer(questions, counts, shared.code, left_out)
+    both = texts.groupBy("chunk").cogroup(answers.groupBy("chunk"))
+    return both.applyInArrow(lambda rows, found: compute(rows, found), schema)
 
 
-def _sample(texts: DataFrame, tokens: int, limit: int) -> pa.Array:
+def _sample(texts: DataFrame, tokens: int, limit: int) -> DataFrame:
     """Distinct whole texts of at most ``limit`` bytes in all, chosen by hash."""
     size, draw = F.octet_length("text") + 1, uniform("text")
     share = limit // _SAMPLE_PARTS
     drawn = texts.where((draw < limit / (5 * tokens + 1)) & (size <= share)).distinct()
     part = Window.partitionBy(F.pmod(F.hash("text"), F.lit(_SAMPLE_PARTS))).orderBy(draw)
     fitting = drawn.withColumn("filled", F.sum(size).over(part)).where(F.col("filled") <= share)
-    return fitting.toArrow().sort_by("text")["text"].combine_chunks()
-
-
-class _LeaveOneOutMixer(Mixer):
-    """Reads the counters themselves, and takes each decision out of those that include it."""
-
-    def _inputs(self, contexts: np.ndarray, places: np.ndarray) -> np.ndarray:
-        counts = self._tables.reshape(CONTEXTS, -1)
-        slots = (contexts + self._code.steps[places]) & (counts.shape[1] - 1)
-        waypoints = WAYPOINTS[slots[0] % ENDINGS].T
-        buckets = slots & -ENDINGS | np.arange(CONTEXTS)[:, None] * counts.shape[1]
-        own = buckets[:, None] + waypoints
-        counted = self._code.rarities[places] * (waypoints > 0)
-        return corrections(counts.take(own) - counted, counts.take(own ^ 1))
-
-
-def _warm_up(sample: Stream, code: Code, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The state of one lane after it has coded the sample's symbols in mixed order."""
-    mixer = _LeaveOneOutMixer(code, counts, *starting_state(), lanes=1)
-    order = np.random.default_rng(0).permutation(len(sample.symbols))
+    return fitting.select("text")
+
+
+def _warm_up(texts: DataFrame, shared: _Shared, counts: ContextCounts) -> tuple[np.ndarray, ...]:
+    """The mixer's state after ``texts``, with each decision taken out of its own counts."""
+    chunks = staged(texts).withColumn("chunk", F.lit(0).cast("long"))
+    learn, schema = partial(_learn, shared), "state array<float>"
+    weights, refinement = starting_state()
+    if not (found := _map_chunks(chunks, shared, counts, learn, schema, left_out=1).collect()):
+        return weights, refinement
+    state = np.float32(found[0].state)
+    return state[: weights.size].reshape(weights.shape), state[weights.size :]
+
+
+def _learn(shared: _Shared, rows: pa.Table, answers: pa.Table) -> pa.Table:
+    """The state of one lane after it has coded a chunk's symbols in mixed order."""
+    stream, code = shared.stream(rows.sort_by("text")["text"]), Code(*shared.code.value)
+    corrections, firsts = read_answers(stream, answers, code)
+    mixer = Mixer(code, corrections, *starting_state(), lanes=1)
+    order = np.random.default_rng(0).permutation(len(stream.symbols))
     for start in range(0, len(order), _WARM_UP_BLOCK):
         block = order[start : start + _WARM_UP_BLOCK]
-        mixer.code_block(sample.symbols[block], sample.contexts[:, block], np.zeros_like(block))
-    return mixer.weights, mixer.refinement
-
-
-def _score(shared: Broadcast, chunks: Iterator[pa.Array]) -> Iterator[list]:
-    frequent, counts, fields, state = shared.value
-    dictionary, code = Vocabulary(*frequent), Code(*fields)
-    for texts in chunks:
-        words = tokenize(texts)
-        entries = dictionary.places(words.values)
-        bits = _code_lengths(to_stream(words, entries, code), code, state)
-        sizes = np.diff(flat_bytes(texts)[1]) + 1
-        yield [*frequent_part(words, entries, counts), bits, bits / sizes]
-
-
-def _code_lengths(stream: Stream, code: Code, state: list[np.ndarray]) -> np.ndarray:
+        mixer.code_block(stream.symbols[block], firsts[:, block], np.zeros_like(block))
+    return pa.table({"state": [np.append(mixer.weights, mixer.refinement)]})
+
+
+def _score(
+    shared: _Shared, state: list[np.ndarray], schema: pa.Schema, rows: pa.Table, answers: pa.Table
+) -> pa.Table:
+    code, words = Code(*shared.code.value), tokenize(rows["text"])
+    entries = Vocabulary(*shared.dictionary.value).places(words.values)
+    stream = to_stream(words, entries, code)
+    corrections, firsts = read_answers(stream, answers, code)
+    bits = _code_lengths(stream, firsts, code, [corrections, *state])
+    sizes = np.diff(flat_bytes(rows["text"])[1]) + 1
+    frequent = frequent_part(words, entries, shared.word_counts.value)
+    return pa.table([rows["row"], *frequent, bits, bits / sizes], schema.names).cast(schema)
+
+
+def _code_lengths(
+    stream: Stream, firsts: np.ndarray, code: Code, state: list[np.ndarray]
+) -> np.ndarray:
     """The bits of each text. Texts are coded side by side, in blocks that grow up to a limit."""
     nats, starts = np.zeros(len(stream.per_text)), offsets_of(stream.per_text)
     by_length = np.argsort(stream.per_text)
@@ -182,8 +238,8 @@ def _code_lengths(stream: Stream, code: Code, state: list[np.ndarray]) -> np.nda
             sizes = np.clip(stream.per_text[texts] - done, 0, block)
             for start, stop in chunk_bounds(sizes, _SYMBOLS_AT_ONCE, least=0):
                 places = ranges(starts[texts[start:stop]] + done, sizes[start:stop])
-                contexts, lanes = stream.contexts.take(places, axis=1), owners(sizes[start:stop])
+                rows, lanes = firsts.take(places, axis=1), owners(sizes[start:stop])
                 if len(places):
-                    nats[texts] += mixer.code_block(stream.symbols[places], contexts, lanes + start)
+                    nats[texts] += mixer.code_block(stream.symbols[places], rows, lanes + start)
             done += block
     return nats / np.log(2)

@@ -10,15 +10,7 @@ real code.
 import numpy as np
 
 from creatorloom.llm.arrays import offsets_of, owners, run_heads, runs
-from creatorloom.llm.bit_coding import (
-    BYTE_SYMBOLS,
-    CONTEXTS,
-    ENDINGS,
-    LEVELS,
-    LOG_ODDS_UNIT,
-    WAYPOINTS,
-    Code,
-)
+from creatorloom.llm.bit_coding import BYTE_SYMBOLS, CONTEXTS, LEVELS, LOG_ODDS_UNIT, Code
 
 # Corrections are stored in one byte each, as multiples of this.
 CORRECTION_UNIT = np.float32(1 / 16)
@@ -28,9 +20,6 @@ _GATED_STEPS = 6
 _GATES, _MAP_CELLS = 2 * _GATED_STEPS, 20
 # Gates are numbered in 16 bits, which sort in linear time.
 MAX_LANES = 2**16 // _GATES
-# By level and ending of a step: the node of the decision, and which way it went there.
-_NODES = np.ascontiguousarray(WAYPOINTS.T >> 1)
-_SIGNED_UNITS = np.where(WAYPOINTS.T & 1, CORRECTION_UNIT, -CORRECTION_UNIT).copy()
 # Learning follows AdaGrad: a step is the rate times the gradient over the root of all its squares.
 _WEIGHT_RATE, _MAP_RATE, _FIRST_SQUARES = 0.2, 0.1, 10
 
@@ -43,32 +32,36 @@ def starting_state() -> tuple[np.ndarray, np.ndarray]:
 class Mixer:
     """Independent lanes that start from the same weights and map, and each learn on their own.
 
-    ``tables`` has the corrections by context, bucket and node. All log-odds are those of the
-    way that a decision really went. Mixing is linear and the map scales log-odds by a factor that
-    depends only on their size, so the other way always gets exactly the opposite.
+    ``corrections`` has a row of levels for each step, and a symbol's steps under one context follow
+    each other. All log-odds are those of the way that a decision really went. Mixing is linear and
+    the map scales log-odds by a factor that depends only on their size, so the other way always
+    gets exactly the opposite.
     """
 
     def __init__(
         self,
         code: Code,
-        tables: np.ndarray,
+        corrections: np.ndarray,
         weights: np.ndarray,
         refinement: np.ndarray,
         lanes: int,
     ):
-        self._code, self._tables, self._lanes = code, tables, lanes
+        self._code, self._corrections, self._lanes = code, corrections, lanes
         self.weights, self.refinement = np.tile(weights, lanes), np.tile(refinement, lanes)
         self._weight_squares = np.full_like(self.weights, _FIRST_SQUARES)
         self._map_squares = np.full_like(self.refinement, _FIRST_SQUARES)
 
-    def code_block(
-        self, symbols: np.ndarray, contexts: np.ndarray, lanes: np.ndarray
-    ) -> np.ndarray:
-        """What its symbols cost each lane, in nats; then the lanes learn from them."""
-        owner, places, gates = self._steps_by_gate(symbols, lanes)
+    def code_block(self, symbols: np.ndarray, rows: np.ndarray, lanes: np.ndarray) -> np.ndarray:
+        """What its symbols cost each lane, in nats; then the lanes learn from them.
+
+        ``rows`` gives, by context and symbol, the first row of the corrections.
+        """
+        owner, depths, gates = self._steps_by_gate(symbols, lanes)
+        places = self._code.path_starts.take(symbols).take(owner) + depths
         starts, sizes = runs(run_heads(gates))
         gates, lanes = gates[starts], gates[starts] // _GATES
-        inputs = self._inputs(contexts.take(owner, axis=1), places)
+        units = self._corrections.take(rows.take(owner, axis=1) + depths, axis=0)
+        inputs = np.multiply(units.transpose(0, 2, 1), CORRECTION_UNIT, order="C")
         mixed = np.multiply(self._code.log_odds.take(places, axis=0).T, LOG_ODDS_UNIT, order="C")
         for weights, values in zip(self.weights.take(gates, axis=2), inputs):
             mixed += np.repeat(weights, sizes, axis=1) * values
@@ -90,23 +83,11 @@ class Mixer:
         return -np.bincount(lanes, costs, self._lanes)
 
     def _steps_by_gate(self, symbols: np.ndarray, lanes: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Each step's symbol, place in the code and gate, sorted so that runs share weights."""
+        """Each step's symbol, depth and gate, sorted so that runs share weights."""
         lengths = self._code.path_lengths.take(symbols)
         owner = owners(lengths)
         depths = np.arange(len(owner)) - offsets_of(lengths).take(owner)
         first_gates = lanes * _GATES + (symbols >= BYTE_SYMBOLS) * _GATED_STEPS
         gates = first_gates.take(owner) + np.minimum(depths, _GATED_STEPS - 1)
         order = np.argsort(gates.astype(np.uint16), kind="stable")
-        places = self._code.path_starts.take(symbols).take(owner) + depths
-        return owner.take(order), places.take(order), gates.take(order)
-
-    def _inputs(self, contexts: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """The correction that each context predicts, by level and step."""
-        steps = self._code.steps.take(places)
-        buckets = (contexts + steps) // ENDINGS & (self._tables.shape[1] - 1)
-        endings = (steps & (ENDINGS - 1)).astype(np.int64)
-        nodes = _NODES.take(endings, axis=1) + np.arange(len(places)) * self._tables.shape[2]
-        inputs = np.empty((CONTEXTS, LEVELS, len(places)), np.float32)
-        for table, own, values in zip(self._tables, buckets, inputs):
-            values[:] = table.take(own, axis=0).take(nodes, mode="wrap")
-        return np.multiply(inputs, _SIGNED_UNITS.take(endings, axis=1), out=inputs)
+        return owner.take(order), depths.take(order), gates.take(order)
