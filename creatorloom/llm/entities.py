@@ -51,7 +51,6 @@ _PATTERNS = (
     ("ipv4", r"(?<![\w.])([0-9]{1,3}(?:\.[0-9]{1,3}){3})(?!\w|\.[0-9])"),
     ("ipv6", r"(?<![\w:])([0-9A-Fa-f]{4}(?::[0-9A-Fa-f]{0,4}){1,6}:[0-9A-Fa-f]{1,4})(?![\w:])"),
 )
-_MAX_NAME_PARTS = 3
 _WORD = r"[^\W\d_]+(?:['-][^\W\d_]{2,})*"
 
 
@@ -110,16 +109,32 @@ class Detector:
         words = [match for match in re.finditer(_WORD, text) if match[0][0].isupper()]
         kinds: dict[str, str] = {}
         for phrase in _capitalised_phrases(text, words):
-            kinds = self._name_parts(phrase) | kinds
+            for person in self._persons(phrase):
+                for word, kind in self._name_parts(person).items():
+                    kinds.setdefault(word, kind)
         for match in words:
             if kind := kinds.get(match[0].title()):
                 yield Mention(*match.span(), kind, match[0].title())
 
-    def _name_parts(self, phrase: list[str]) -> dict[str, str]:
-        """The kind of each word from the phrase's first title or known given name on."""
-        person = list(dropwhile(lambda word: word not in self._openers, phrase))
+    def _persons(self, phrase: list[str]) -> Iterator[list[str]]:
+        """All words from the phrase's first title or known given name on, person by person.
+
+        The next person starts at a title after a name, or at a known given name after a full name.
+        """
+        person, parts = [], 0
+        for word in dropwhile(lambda word: word not in self._openers, phrase):
+            is_full = parts > 1 and person[-1] not in self._openers
+            if (parts and word in TITLES) or (is_full and word in self._openers):
+                yield person
+                person, parts = [], 0
+            person.append(word)
+            parts += word not in TITLES and len(word) > 1
+        yield person
+
+    def _name_parts(self, person: list[str]) -> dict[str, str]:
+        """The kind of each word of one person's name."""
         gender = next(filter(None, map(self._openers.get, person)), None)
-        parts = [word for word in person if word not in TITLES and len(word) > 1][:_MAX_NAME_PARTS]
+        parts = [word for word in person if word not in TITLES and len(word) > 1]
         genders = dict.fromkeys(parts[:-1], gender) | dict.fromkeys(parts[-1:])
         return {
             word: f"{own}_name" if (own := self._openers.get(word, presumed)) else "surname"

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from creatorloom.llm.entities import GIVEN_NAMES, Detector, iban_sum, luhn_sum
+from creatorloom.llm.entities import GIVEN_NAMES, TITLES, Detector, iban_sum, luhn_sum
 from creatorloom.llm.pii import replace_personal_data
 from creatorloom.llm.surrogates import NAME_ENDINGS, Inventor, script_of
 from tests.llm.prose import bag, documents, odd_rows
@@ -83,6 +83,21 @@ def test_a_title_reveals_an_unknown_name_and_its_gender():
     assert found == [zelda, ("Quux", "surname"), ("Blorp", "surname"), zelda]
 
 
+@pytest.mark.parametrize(
+    "text, kinds",
+    [
+        ("Juan Carlos García López", "male_name male_name male_name surname"),
+        ("Emma Keller Peter Stone", "female_name surname male_name surname"),
+        ("MARIA KELLER MET PETER STONE", "female_name female_name surname male_name surname"),
+        ("Mr Blorp Mrs Zelda Quux Dr Frob", "surname female_name surname surname"),
+    ],
+)
+def test_a_run_of_capitalised_words_is_searched_to_its_end(text, kinds):
+    found = [(mention.value, mention.kind) for mention in Detector(GIVEN_NAMES).mentions(text)]
+    names = [word for word in text.title().split() if word not in TITLES]
+    assert found == list(zip(names, kinds.split(), strict=True))
+
+
 def test_surrogates_stay_distinct_and_unreal_where_they_collide(spread_spark):
     addresses = [".".join(str(number)) for number in range(1111, 1800)]
     originals = addresses + list(GIVEN_NAMES)
