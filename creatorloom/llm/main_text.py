@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from enum import IntEnum
 from html.parser import HTMLParser
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -133,6 +134,17 @@ class _Line(NamedTuple):
     element: _Element
 
 
+class _Region(NamedTuple):
+    """The lines of one container. ``votes`` is its dense text, and ``extent`` takes in titles."""
+
+    places: list[int]
+    extent: slice
+    family: int | tuple
+    votes: int
+    bonus: int
+    has_title: bool
+
+
 class _LineReader(HTMLParser):
     """Gathers parser events into lines, keeping only the stack of open elements."""
 
@@ -270,7 +282,8 @@ def _regions(lines: list[_Line], is_dense: np.ndarray) -> np.ndarray:
     """Marks the containers that hold much of the dense text, from their first line to their last.
 
     Text under the page's main heading counts several times. A container's siblings of the same
-    class continue it if they have dense text too, and headings just before it are its titles.
+    class continue it if they have dense text too, and headings just before it are its titles. From
+    there the article spreads over its dense neighbours, however small they are beside it.
     """
     sizes = Counter(line.element.container for line in lines)
     regions: dict[int | tuple, list[int]] = {}
@@ -289,12 +302,48 @@ def _regions(lines: list[_Line], is_dense: np.ndarray) -> np.ndarray:
         body = sum(lines[at].prose for at in places if lines[at].element.block not in HEADINGS)
         family = style if style and (style[2] or style[1] == "section") else home
         bonus = _TITLE_BONUS if has_title and body > _MAX_BYLINE_CHARS else 1
-        candidates.append((votes * bonus, family, slice(first, places[-1] + 1)))
-
-    least = _MIN_REGION_SHARE * max(votes for votes, _, _ in candidates)
-    chosen = {family for votes, family, _ in candidates if votes >= least}
+        # Links nearby can smooth a title and its lead down to sparse lines.
+        if votes or bonus > 1:
+            extent = slice(first, places[-1] + 1)
+            candidates.append(_Region(places, extent, family, votes, bonus, has_title))
+
+    least = _MIN_REGION_SHARE * max((own.votes * own.bonus for own in candidates), default=0)
+    families = {own.family for own in candidates if own.votes * own.bonus >= least}
+    chosen = [own.family in families for own in candidates]
+    for order in (range(len(candidates)), reversed(range(len(candidates)))):
+        edge = None
+        for number in order:
+            region = candidates[number]
+            if edge and _encloses(edge, region):
+                continue
+            chosen[number] |= edge is not None and _continues(lines, edge, region)
+            edge = region if chosen[number] else None
     selected = np.zeros(len(lines), bool)
-    for votes, family, extent in candidates:
-        if votes and family in chosen:
-            selected[extent] = True
+    for region in compress(candidates, chosen):
+        selected[region.extent] = True
     return selected
+
+
+def _encloses(outer: _Region, inner: _Region) -> bool:
+    return outer.extent.start <= inner.extent.start and inner.extent.stop <= outer.extent.stop
+
+
+def _continues(lines: list[_Line], edge: _Region, region: _Region) -> bool:
+    """Whether the dense ``region`` next to the article's ``edge`` belongs to the article too.
+
+    It doesn't if it comes before the main heading, or is a smaller text beyond a menu. Nor does it
+    if it opens with a loose label, as a comment does, or is one loose line in a box or column.
+    """
+    earlier, later = sorted((edge, region), key=lambda own: own.places[0])
+    if edge is later and edge.has_title and not region.has_title:
+        return False
+    between = lines[earlier.extent.stop : later.extent.start]
+    is_apart = any(_is_link_list(own) and own.element.standing == _Standing.OPEN for own in between)
+    if is_apart and region.votes < edge.votes:
+        return False
+    opening, beside = lines[region.places[0]], lines[edge.places[0]].element
+    if opening.element.block not in CONTAINERS or region.extent.start < region.places[0]:
+        return True
+    is_sibling = opening.element.outer_container == beside.outer_container
+    is_in_flow = len(region.places) > 1 or (is_sibling and opening.element.block != "td")
+    return is_in_flow and opening.prose > _MAX_BYLINE_CHARS

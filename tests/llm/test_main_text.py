@@ -69,6 +69,17 @@ def test_a_title_block_does_not_outweigh_the_body_that_follows_it():
     assert main_text(page).endswith(f"{TALK.strip()}\nEnd")
 
 
+@pytest.mark.parametrize("paragraphs", [1, 3, 10, 40])
+@pytest.mark.parametrize("between", ["", f"<div class=share>{LINKS}</div>", "<div class=wrap>"])
+def test_lead_body_and_ending_in_different_containers_are_all_kept(paragraphs, between):
+    rng = random.Random(paragraphs)
+    lead, *body, ending = (prose(rng, 45, "bb") for _ in range(paragraphs + 2))
+    page = f"""<div class=intro><p>{TALK}</p></div><div class=top><h1>A title</h1><p>{lead}</div>
+        {between}<div class=story><p>{"<p>".join(body)}</div><div class=last><p>{ending}</div>
+        <div>{LINKS}</div><div class=bottom><p>{TALK[:140]}</p></div>"""
+    assert main_text(page) == "\n".join(["A title", lead, *body, ending])
+
+
 @pytest.mark.parametrize(
     "page, text",
     [
