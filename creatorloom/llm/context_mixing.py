@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -30,7 +30,7 @@ from creatorloom.llm.bit_counts import (
     read_answers,
     sum_counts,
 )
-from creatorloom.llm.frames import text_bytes, uniform
+from creatorloom.llm.frames import text_bytes
 from creatorloom.llm.mixer import MAX_LANES, Mixer, starting_state
 from creatorloom.llm.unigrams import (
     FREQUENT_PART,
@@ -47,7 +47,8 @@ _CHUNK_BYTES = 2**20
 _SYMBOLS_AT_ONCE = 2**13
 _FIRST_BLOCK, _LONGEST_BLOCK = 16, 1024
 _WARM_UP_BLOCK = 512
-_SAMPLE_PARTS = 8
+# States are averaged as whole multiples of this, so that their sums are exact in any order.
+_STATE_UNIT = 2**-20
 
 
 class ContextMixingModel(NamedTuple):
@@ -82,15 +83,14 @@ def fit_context_mixing(
     dictionary_words: int = 2**19,
     *,
     shard_pairs: int = 2**20,
-    warm_up_bytes: int = 2**20,
 ) -> ContextMixingModel:
     """Learn from all texts of ``training``; a null text is empty, and repeated rows count again.
 
     What is broadcast is bounded by ``dictionary_words``; other words are counted and scored byte by
     byte. Every context keeps its own counts, in a table that grows with the corpus. A task handles
-    about ``shard_pairs`` of them at once, which changes no score.
-    Only the weights from which the mixer starts are fitted on a sample, of whole texts and at most
-    ``warm_up_bytes``. Without any text, all bytes are equally likely.
+    about ``shard_pairs`` of them at once, which changes no score. The weights from which the mixer
+    starts are fitted on all distinct texts, of any length. Without any text, all bytes are equally
+    likely.
     """
     texts = training.select(text_bytes(text_column).alias("text"))
     counts = count_words(texts, dictionary_words)
@@ -101,7 +101,7 @@ def fit_context_mixing(
     table = sum_counts(texts.mapInArrow(partial(_count, shared, shards), COUNTS))
     contexts = ContextCounts(table, shards, shard_pairs)
     with staging_scope():
-        state = _warm_up(_sample(texts, counts.tokens, warm_up_bytes), shared, contexts)
+        state = _warm_up(texts.distinct(), shared, contexts)
     for broadcast in shared:
         broadcast.destroy()
     return ContextMixingModel(counts, code, contexts, *state)
@@ -178,24 +178,24 @@ def _map_chunks(
     return both.applyInArrow(lambda rows, found: compute(rows, found), schema)
 
 
-def _sample(texts: DataFrame, tokens: int, limit: int) -> DataFrame:
-    """Distinct whole texts of at most ``limit`` bytes in all, chosen by hash."""
-    size, draw = F.octet_length("text") + 1, uniform("text")
-    share = limit // _SAMPLE_PARTS
-    drawn = texts.where((draw < limit / (5 * tokens + 1)) & (size <= share)).distinct()
-    part = Window.partitionBy(F.pmod(F.hash("text"), F.lit(_SAMPLE_PARTS))).orderBy(draw)
-    fitting = drawn.withColumn("filled", F.sum(size).over(part)).where(F.col("filled") <= share)
-    return fitting.select("text")
-
-
 def _warm_up(texts: DataFrame, shared: _Shared, counts: ContextCounts) -> tuple[np.ndarray, ...]:
-    """The mixer's state after ``texts``, with each decision taken out of its own counts."""
-    chunks = staged(texts).withColumn("chunk", F.lit(0).cast("long"))
-    learn, schema = partial(_learn, shared), "state array<float>"
+    """The mean of the states that the chunks teach, weighted by their symbols.
+
+    Each decision is taken out of its own counts, so that contexts are trusted as on unseen text.
+    """
+    chunks, learn = _in_chunks(staged(texts), "text"), partial(_learn, shared)
+    schema = "symbols long, state array<long>"
+    means = (
+        _map_chunks(chunks, shared, counts, learn, schema, left_out=1)
+        .selectExpr("cast(symbols AS decimal(12)) AS symbols", "posexplode(state)")
+        .groupBy("pos")
+        .agg(F.expr("double(sum(col * symbols)) / double(sum(symbols))"))
+        .collect()
+    )
     weights, refinement = starting_state()
-    if not (found := _map_chunks(chunks, shared, counts, learn, schema, left_out=1).collect()):
+    if not means:
         return weights, refinement
-    state = np.float32(found[0].state)
+    state = np.float32([mean * _STATE_UNIT for _, mean in sorted(means)])
     return state[: weights.size].reshape(weights.shape), state[weights.size :]
 
 
@@ -208,7 +208,8 @@ def _learn(shared: _Shared, rows: pa.Table, answers: pa.Table) -> pa.Table:
     for start in range(0, len(order), _WARM_UP_BLOCK):
         block = order[start : start + _WARM_UP_BLOCK]
         mixer.code_block(stream.symbols[block], firsts[:, block], np.zeros_like(block))
-    return pa.table({"state": [np.append(mixer.weights, mixer.refinement)]})
+    state = np.rint(np.append(mixer.weights, mixer.refinement) / _STATE_UNIT).astype(np.int64)
+    return pa.table({"symbols": [len(order)], "state": [state]})
 
 
 def _score(
