@@ -1,18 +1,21 @@
 """The operators applied to a data folder, with the settings used in production.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, toxic),
-``benchmark`` (item_id, text), ``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url,
-html). Jobs that learn hold some documents out, by a checksum of their id, so that they can be
-evaluated.
+``benchmark`` (item_id, text), ``embeddings`` (vec_id, embedding, label) and ``pages`` (page_id,
+url, html). Jobs that learn from labels or texts hold some documents out, by a checksum of their id,
+so that they can be evaluated.
 """
 
+import hashlib
 import logging
 import os
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creatorloom.llm import (
+    clustering,
     context_mixing,
     decontamination,
     embeddings,
@@ -20,10 +23,14 @@ from creatorloom.llm import (
     main_text,
     packing,
     pii,
+    quality,
     repeats,
     simhash,
+    text_measures,
     toxicity,
+    vector_codes,
 )
+from creatorloom.operators.staging import staged
 
 log = logging.getLogger(__name__)
 
@@ -149,11 +156,68 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector as a code of 16 bytes, with its error and that of all vectors of its label."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    codebooks = vector_codes.fit_codebooks(vectors)
+    encoded = staged(vector_codes.encode_vectors(vectors, codebooks).drop("embedding"))
+    return vector_codes.with_group_errors(encoded, "label", "label_error").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(_digest(codebooks.entries)).alias("codebooks_sha256"),
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is worth keeping, by the weighed votes of the quality rules."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    measured = staged(text_measures.measure_texts(documents).drop("text"))
+    return quality.judge_quality(measured, quality.fit_quality(measured)).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "quality",
+        F.array_join("objections", ",").alias("objections"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of 16 clusters each vector belongs to, and how tight the clusters are."""
+    found = clustering.cluster_vectors(read_table(spark, data_dir, "embeddings"), dimensions=64)
+    inertias = clustering.cluster_inertias(found)
+
+    def of_cluster(values: list) -> Column:
+        return F.get(F.lit([str(value) for value in values]).cast("array<string>"), "cluster")
+
+    return found.assignments.select(
+        "vec_id",
+        "cluster",
+        "distance",
+        of_cluster(inertias).try_cast("long").alias("cluster_inertia"),
+        F.lit(str(sum(inertias))).try_cast("long").alias("inertia"),
+        of_cluster([_digest(centroid) for centroid in found.centroids]).alias("centroid_sha256"),
+    )
+
+
+def _digest(integers: np.ndarray) -> str:
+    return hashlib.sha256(",".join(map(str, integers.ravel().tolist())).encode()).hexdigest()
+
+
 JOBS = (
     page_texts,
     document_languages,
+    document_quality,
     simhash_components,
     embedding_components,
+    embedding_clusters,
+    compressed_embeddings,
     repeated_passages,
     benchmark_contamination,
     pseudonymised_texts,
