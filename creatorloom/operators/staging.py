@@ -26,6 +26,15 @@ def staged(
     return _write(rows, partition_by, session or rows.sparkSession)[0]
 
 
+def staged_with(
+    rows: DataFrame, session: SparkSession | None = None, **figures: Column
+) -> tuple[DataFrame, dict]:
+    """Like ``staged``, and the values of some aggregates, observed on the way at no extra job."""
+    observation = Observation()
+    observed = rows.observe(observation, *(value.alias(name) for name, value in figures.items()))
+    return staged(observed, session=session), observation.get
+
+
 @contextmanager
 def staging_scope() -> Iterator[None]:
     """Remove the block's staged tables when it ends, so that long runs don't pile them up."""
