@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from creatorloom.functions import html, links, text
 from creatorloom.functions.expressions import first_where
+from creatorloom.operators.bloom import reduce_chosen
 from creatorloom.operators.rows import union_all
+from creatorloom.operators.staging import staged_with
 from creatorloom.settings import HOSTS, Hosts
 from creatorloom.sources.inputs import ANSWERED, LOOKUP_PAGES, SERP_PAGES
 
@@ -34,19 +36,27 @@ X_USERNAME = f"CASE WHEN lower({X_PROFILE}) = handle THEN {X_PROFILE} END AS x_u
 def names_found(pages: DataFrame, kinds: Sequence[str], hosts: Hosts = HOSTS) -> DataFrame:
     """One row per looked-up ``handle``, with a column per kind: the name on its latest answer.
 
-    Each page is reduced to one name before the shuffle, and all kinds share one aggregation.
+    The latest answers are chosen from the narrow columns alone. Only they, and the few others that
+    pass a Bloom filter, are parsed, and each is reduced to one name before the shuffle.
     """
-    page, handle = html.markup("html"), F.col("handle")
-    name = F.coalesce(
-        *(F.when(F.col("kind") == kind, _READERS[kind](page, handle, hosts)) for kind in kinds)
+    pages = pages.where(F.col("kind").isin(*kinds))
+    page, handle = html.markup("html"), text.normalised("requested_handle").alias("handle")
+    latest_answer = F.expr(f"max_by(seq, IF({ANSWERED}, struct(fetched_at, seq), NULL)) AS seq")
+    lookups, figures = staged_with(
+        pages.groupBy(handle, "kind").agg(latest_answer), answered=F.count("seq")
     )
-    names = (
-        pages.where(F.col("kind").isin(*kinds))
-        .withColumn("handle", text.normalised("requested_handle"))
-        .withColumn("name", F.when(F.expr(ANSWERED), name))
-    )
-    latest = "max_by(name, IF(kind = '{0}' AND {1}, struct(fetched_at, seq), NULL)) AS {0}"
-    return names.groupBy("handle").agg(*(F.expr(latest.format(kind, ANSWERED)) for kind in kinds))
+
+    def read_names(answers: DataFrame) -> DataFrame:
+        own, kind = F.col("handle"), F.col("kind")
+        names = (F.when(kind == each, _READERS[each](page, own, hosts)) for each in kinds)
+        named = answers.select("*", handle).withColumn("name", F.coalesce(*names))
+        return named.select("handle", "kind", "fetched_at", "seq", "name")
+
+    chosen = lookups.select("seq").dropna()
+    names = reduce_chosen(pages.where(ANSWERED), chosen, figures["answered"], read_names)
+    latest = "max_by(name, struct(fetched_at, seq)) FILTER (WHERE kind = '{0}') AS {0}"
+    entries = union_all([names, lookups.where("seq IS NULL").select("handle")])
+    return entries.groupBy("handle").agg(*(F.expr(latest.format(kind)) for kind in kinds))
 
 
 def platform_matches(pages: DataFrame, hosts: Hosts = HOSTS) -> DataFrame:

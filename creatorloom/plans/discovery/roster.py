@@ -4,13 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creatorloom.functions import text
+from creatorloom.operators.bloom import probably_in
 from creatorloom.operators.joins import skew_safe_join
 from creatorloom.sources.inputs import ROSTER
 
 PLATFORMS = ("instagram", "youtube", "tiktok", "x")
 
-_BITMAP_WORDS = 2**20
-
 
 def roster_handle(platform: str) -> Column:
     """A roster row's normalised name on ``platform``; null if the cell is null or blank.
@@ -31,10 +30,21 @@ def accounts(roster: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def roster_cells(roster: DataFrame, platform: str) -> DataFrame:
+    """The ``handle``s of one platform, repeats included."""
+    return roster.select(roster_handle(platform).alias("handle")).where("handle IS NOT NULL")
+
+
 def platform_handles(roster: DataFrame, platform: str) -> DataFrame:
     """The distinct ``handle``s of one platform."""
-    handles = roster.select(roster_handle(platform).alias("handle"))
-    return handles.where("handle IS NOT NULL").distinct()
+    return roster_cells(roster, platform).distinct()
+
+
+def roster_digest(roster: DataFrame, platform: str) -> tuple[int, str]:
+    """The number of a platform's ``roster_cells``, and a text that changes when they do."""
+    figures = "count(*)", "sum(CAST(xxhash64(handle) AS decimal(19)))"
+    count, checksum = roster_cells(roster, platform).selectExpr(*figures).first()
+    return count, f"{count}:{checksum}"
 
 
 def on_roster(
@@ -46,23 +56,18 @@ def on_roster(
     return skew_safe_join(rows, handles, [column])
 
 
-def maybe_on_roster(landed: DataFrame, roster: DataFrame, platform: str) -> DataFrame:
-    """Drop most deliveries for handles off the roster, before anybody parses them.
+def maybe_among(landed: DataFrame, handles: DataFrame, count: int) -> DataFrame:
+    """The deliveries for any of at most ``count`` handles, and a few others."""
+    return probably_in(landed, text.normalised("requested_handle"), handles, count)
 
-    The roster is broadcast as a bitmap of hashes, in at most ``_BITMAP_WORDS`` words however large
-    it is. A few strangers pass, so ``on_roster`` still has to follow.
-    """
 
-    def place(handle: Column) -> tuple[Column, Column]:
-        hashed = F.xxhash64(handle)
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, 64).cast("int"))
-        return F.pmod(F.shiftright(hashed, 6), _BITMAP_WORDS), bit
+def maybe_on_roster(landed: DataFrame, roster: DataFrame, platform: str) -> DataFrame:
+    """Drop nearly all deliveries for handles off the roster, before anybody parses them.
 
-    word, bit = place(roster_handle(platform))
-    bitmap = roster.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    word, bit = place(text.normalised("requested_handle"))
-    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    return landed.join(F.broadcast(bitmap), is_set, "left_semi")
+    Some strangers pass the Bloom filter, so ``on_roster`` still has to follow.
+    """
+    handles = roster_cells(roster, platform)
+    return maybe_among(landed, handles, handles.count())
 
 
 def roster_handles(spark: SparkSession, data_dir: str) -> DataFrame:
