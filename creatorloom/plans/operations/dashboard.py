@@ -12,9 +12,8 @@ from creatorloom.plans.discovery.roster import accounts, roster_handle
 from creatorloom.plans.operations.feeds import all_posts
 from creatorloom.plans.operations.refresh import load_platforms
 from creatorloom.plans.platforms.loading import DEFAULTS, LoadOptions
-from creatorloom.sources import tables
 from creatorloom.sources.inputs import ROSTER
-from creatorloom.sources.tables import Table
+from creatorloom.sources.tables import ACCOUNT_TABLES, Table
 from creatorloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -33,12 +32,6 @@ MONTHLY_RESULTS = Table(
 )
 UNOWNED_POSTS = Table(AREA, "unowned_posts", "platform string, post_id string, account_id string")
 
-_ACCOUNT_TABLES = (
-    tables.INSTAGRAM_USERS,
-    tables.YOUTUBE_CHANNELS,
-    tables.TIKTOK_USERS,
-    tables.X_ACCOUNTS,
-)
 _ACCOUNT = ["platform", "account_id"]
 _MEASURES = ("views", "likes", "comments")
 
@@ -53,7 +46,7 @@ def loaded_accounts(warehouse: Warehouse) -> DataFrame:
             F.col(table.key[0]).alias("account_id"),
             roster_handle(table.area).alias("handle"),
         )
-        for table in _ACCOUNT_TABLES
+        for table in ACCOUNT_TABLES
     )
 
 

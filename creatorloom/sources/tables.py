@@ -17,7 +17,8 @@ class Table:
     with ``versioned_by`` remembers which fetch supplied each row, and never lets an earlier fetch
     replace it. ``required`` and ``counts`` must not be null, and ``parent`` is a column together
     with the table whose key it holds. Files are ordered by ``sort_by``, so that a scan for a range
-    of it skips the rest. ``written_by`` is the job by which the quarantine and reports name it.
+    of it skips the rest. Or they are buckets by the key columns ``bucket_by``, by which rows can
+    then be looked up. ``written_by`` is the job by which the quarantine and reports name it.
     """
 
     area: str
@@ -31,6 +32,7 @@ class Table:
     parent: tuple[str, "Table"] | None = None
     partition_by: str | None = None
     sort_by: str | None = None
+    bucket_by: tuple[str, ...] = ()
     written_by: str = ""
 
     @property
@@ -70,6 +72,7 @@ INSTAGRAM_USERS = Table(
     "instagram_users",
     STORED_USERS.schema,
     key=("user_id",),
+    bucket_by=("user_id",),
     versioned_by=FETCH_ORDER,
     required=("user_id", "username"),
     max_length={"username": 100, "name": 100},
@@ -80,6 +83,7 @@ INSTAGRAM_POSTS = Table(
     "instagram_posts",
     STORED_POSTS.schema,
     key=("post_id",),
+    bucket_by=("post_id",),
     versioned_by=ENTRY_ORDER,
     required=("post_id", "user_id"),
     parent=("user_id", INSTAGRAM_USERS),
@@ -91,6 +95,7 @@ TIKTOK_USERS = Table(
     "tiktok_users",
     "username string, profile_url string, followers bigint, total_likes bigint, bio string",
     key=("username",),
+    bucket_by=("username",),
     versioned_by=FETCH_ORDER,
     required=("username",),
     counts=("followers", "total_likes"),
@@ -102,6 +107,7 @@ TIKTOK_POSTS = Table(
     "tiktok_posts",
     "username string, video_id string, video_url string, video_views int",
     key=("video_id",),
+    bucket_by=("video_id",),
     versioned_by=ENTRY_ORDER,
     required=("username", "video_id"),
     counts=("video_views",),
@@ -118,6 +124,7 @@ YOUTUBE_CHANNELS = Table(
     "uploads_playlist_id string, channel_created_at timestamp, profile_url string, "
     "thumbnail_url string",
     key=("channel_id",),
+    bucket_by=("channel_id",),
     versioned_by=FETCH_ORDER,
     required=("channel_id", "username"),
     max_length={"channel_id": 100, "username": 100, "uploads_playlist_id": 100},
@@ -130,6 +137,7 @@ YOUTUBE_VIDEOS = Table(
     "video_published_at timestamp, video_url string, video_views bigint, video_likes bigint, "
     "video_comments bigint, created_at timestamp, updated_at timestamp",
     key=("video_id",),
+    bucket_by=("video_id",),
     versioned_by=ENTRY_ORDER,
     required=("video_id",),
     max_length={"video_id": 100},
@@ -144,6 +152,7 @@ X_ACCOUNTS = Table(
     "profile_image_url string, followers int, is_verified boolean, published_at timestamp, "
     "text string, likes int, retweets int, comments_count int",
     key=("id",),
+    bucket_by=("id",),
     versioned_by=ENTRY_ORDER,
     required=("id",),
     counts=("likes", "retweets", "comments_count"),
@@ -156,12 +165,15 @@ X_TWEETS = Table(
     "tweet_id string, user_id string, published_at timestamp, text string, likes int, "
     "retweets int, comments_count int",
     key=("tweet_id",),
+    bucket_by=("tweet_id",),
     versioned_by=ENTRY_ORDER,
     required=("tweet_id", "user_id"),
     parent=("user_id", X_ACCOUNTS),
     written_by="x_load_tweets",
 )
 
+ACCOUNT_TABLES = (INSTAGRAM_USERS, YOUTUBE_CHANNELS, TIKTOK_USERS, X_ACCOUNTS)
+
 # Parents come before their children.
 CORE_TABLES = (
     HANDLE_MAP,

@@ -9,13 +9,18 @@ file that lists the current folders of each table in an area::
 So readers see all of a transaction or none of it, and a stopped run leaves nothing to repair. An
 upsert writes only the incoming rows, which hide the older rows of their keys on reading; its cost
 follows the batch, not the table. Such folders are merged once there are many.
+
+The folders of large keyed tables are bucketed. The changes are then sent to the buckets of the
+first folder, the *base*, which no read or upsert shuffles, and a lookup opens only the buckets of
+its keys.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from concurrent.futures import Future
 from contextlib import contextmanager
+from copy import copy
 from itertools import chain
 from typing import NamedTuple
 
@@ -23,9 +28,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creatorloom.files import Location
-from creatorloom.operators.rows import conform, latest_per_key, no_rows
+from creatorloom.operators.rows import conform, latest_per_key, no_rows, union_all
 from creatorloom.operators.staging import RowCounter
 from creatorloom.session import JobPool, scratch_folder
+from creatorloom.sources.buckets import (
+    Keys,
+    bucket_count,
+    in_buckets,
+    read_bucketed,
+    touched_buckets,
+    write_bucketed,
+)
 from creatorloom.sources.tables import Table
 
 MAX_FOLDERS = 8
@@ -42,6 +55,7 @@ class Part(NamedTuple):
     write: int
     rows: int
     has_versions: bool
+    buckets: int = 0
 
 
 class Warehouse:
@@ -113,6 +127,10 @@ class Snapshot:
     def exists(self, table: Table) -> bool:
         return table.name in self._parts
 
+    def has_rows(self, table: Table) -> bool:
+        """Whether anything was written to the table, even if it has been deleted since."""
+        return bool(self._parts_of(table))
+
     def read(self, table: Table, narrow: Narrowing = lambda rows: rows) -> DataFrame:
         """The table's current rows; none if it doesn't exist.
 
@@ -121,6 +139,32 @@ class Snapshot:
         """
         return self._current_rows(table, self._parts_of(table), narrow).selectExpr(*table.columns)
 
+    def lookup(self, table: Table, keys: Keys) -> DataFrame:
+        """The current rows whose ``bucket_by`` columns are among ``keys``, of the same types."""
+        parts = self._parts_of(table) if self.exists(table) and keys.count else []
+        if not parts:
+            return no_rows(self.spark, table.schema)
+        on = list(table.bucket_by)
+        if [kind for _, kind in keys.rows.dtypes] != [table.columns[name] for name in on]:
+            raise TypeError(f"Keys of types {keys.rows.dtypes} don't hash like {table.name}'s {on}")
+        wanted = keys.rows.toDF(*on)
+        found = self._current_rows(
+            table, parts, lambda rows: rows.join(wanted, on, "left_semi"), keys.buckets
+        )
+        return found.selectExpr(*table.columns)
+
+    def newest_versions(self, table: Table, rows: DataFrame, *per: str) -> DataFrame:
+        """The rows that an upsert would write: each key's latest, unless a later one is stored.
+
+        With ``per``, that is settled for several batches at once. They can then be upserted without
+        another look at the table, provided that this is done in the order of their versions.
+        """
+        return self._newest_versions(table, self._parts_of(table), rows, per)[0]
+
+    def origins(self, table: Table) -> DataFrame:
+        """A versioned table's keys, each with the ``seq`` of the fetch that supplied its row."""
+        return self._current_rows(table, self._parts_of(table)).select(*table.key, "_version.seq")
+
     def keys_fetched_since(self, table: Table, earlier: "Snapshot") -> DataFrame:
         """The keys of a versioned table that may have changed since ``earlier``, with repeats."""
         added = [part for part in self._parts_of(table) if part not in earlier._parts_of(table)]
@@ -140,23 +184,70 @@ class Snapshot:
         return self._parts.get(table.name, [])
 
     def _current_rows(
-        self, table: Table, parts: list[Part], narrow: Narrowing = lambda rows: rows
+        self,
+        table: Table,
+        parts: list[Part],
+        narrow: Narrowing = lambda rows: rows,
+        buckets: Collection[int] | None = None,
     ) -> DataFrame:
-        base = narrow(self._scan(table, parts[:1]))
+        base = narrow(self._scan_base(table, parts, buckets))
         if len(parts) <= 1:
             return base
-        changes = narrow(self._scan(table, parts[1:]))
+        changes = narrow(self._scan(table, parts[1:], buckets))
         untouched = base.join(changes, list(table.key), "left_anti")
         if len(parts) > 2:
             changes = latest_per_key(changes, table.key, ["_write"])
         return untouched.unionByName(changes.where("_deleted IS NOT TRUE"))
 
-    def _scan(self, table: Table, parts: list[Part]) -> DataFrame:
-        schema = ", ".join(f"`{name}` {kind}" for name, kind in _stored_columns(table).items())
+    def _newest_versions(
+        self, table: Table, parts: list[Part], rows: DataFrame, per: tuple[str, ...] = ()
+    ) -> tuple[DataFrame, int | None]:
+        """The rows to write with their ``_version``, and a bound on their number if one came up."""
+        newest = latest_per_key(rows, table.key + per, table.versioned_by)
+        newest = newest.withColumn("_version", F.struct(*table.versioned_by))
+        if not any(part.has_versions for part in parts):
+            return newest, None
+        size, oldest, buckets = rows.agg(
+            F.count("*"),
+            F.min(F.unix_micros("fetched_at")),
+            touched_buckets(table.bucket_by or table.key),
+        ).first()
+        compared = dict.fromkeys(table.key, "=") | {"_version": "<"}
+        is_older = " AND ".join(f"{name} {sign} _rival_{name}" for name, sign in compared.items())
+
+        def unless_outdated(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+            # Only rows fetched since the batch's oldest can be newer, and the scan skips the rest.
+            rivals = stored.where(F.col("_version.fetched_at") >= F.timestamp_micros(F.lit(oldest)))
+            rivals = rivals.selectExpr(*(f"{name} AS _rival_{name}" for name in compared))
+            return incoming.join(rivals, F.expr(is_older), "left_anti")
+
+        base, *changes = parts
+        if base.has_versions:
+            if base.buckets and table.bucket_by == table.key:
+                newest = newest.repartition(base.buckets, *table.key)
+            newest = unless_outdated(newest, self._scan_base(table, parts, buckets))
+        return unless_outdated(newest, self._scan(table, changes, buckets)), size
+
+    def _scan_base(
+        self, table: Table, parts: list[Part], buckets: Collection[int] | None
+    ) -> DataFrame:
+        """The first of ``parts``, in such a way that Spark knows its partitioning."""
+        if not parts or not parts[0].buckets:
+            return self._scan(table, parts[:1])
+        folder, count = f"{self.folder}/{parts[0].folder}", parts[0].buckets
+        scan = read_bucketed(self.spark, folder, _stored_schema(table), table.bucket_by, count)
+        return in_buckets(scan, buckets, count)
+
+    def _scan(
+        self, table: Table, parts: list[Part], buckets: Collection[int] | None = None
+    ) -> DataFrame:
         if not parts:
-            return no_rows(self.spark, schema)
-        folders = (f"{self.folder}/{part.folder}" for part in parts)
-        return self.spark.read.schema(schema).parquet(*folders)
+            return no_rows(self.spark, _stored_schema(table))
+        reader, scans = self.spark.read.schema(_stored_schema(table)), []
+        for count in sorted({part.buckets for part in parts}):
+            folders = (f"{self.folder}/{part.folder}" for part in parts if part.buckets == count)
+            scans.append(in_buckets(reader.parquet(*folders), buckets, count))
+        return union_all(scans)
 
     def _commit_file(self, number: int) -> Location:
         return Location(self.spark, f"{self.folder}/_commits/{number:010d}.json")
@@ -176,70 +267,99 @@ class Transaction(Snapshot):
         self._writes: dict[str, Future] = {}
         self._initial_state = self._state()
 
+    def so_far(self) -> Snapshot:
+        """The tables with the writes begun so far, and without those to come."""
+        view = copy(self)
+        view._parts, view._writes = dict(self._parts), dict(self._writes)
+        return view
+
     def create_if_absent(self, table: Table, first_rows: Callable[[], DataFrame]) -> None:
         if not self.exists(table):
             self._start(table, lambda _: self._write(table, first_rows()))
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        self._start(table, lambda _: self._counted(table, self._write(table, rows)))
+    def replace(self, table: Table, rows: DataFrame, size: int | None = None) -> None:
+        self._start(table, lambda _: self._counted(table, self._write(table, rows, size)))
 
-    def upsert(self, table: Table, rows: DataFrame, delete_when: Column | None = None) -> None:
+    def upsert(
+        self,
+        table: Table,
+        rows: DataFrame,
+        delete_when: Column | None = None,
+        size: int | None = None,
+    ) -> None:
         """Insert ``rows`` or let them replace the whole stored row of their key.
 
         In a versioned table the latest version of a key wins, be it incoming or stored. Other
         tables take at most one row per key, and a row that meets ``delete_when`` removes its key.
+        A rough upper ``size`` spares a bucketed table the job of counting the rows.
         """
         rows = rows.withColumn("_deleted", F.lit(False) if delete_when is None else delete_when)
-        self._start(table, lambda parts: self._upserted(table, parts, rows))
+        self._start(table, lambda parts: self._upserted(table, parts, rows, size))
 
     def compact(self, table: Table, keep: Narrowing = lambda rows: rows) -> None:
         """Rewrite the rows to ``keep`` as a single folder, which any Parquet reader can use."""
-        self._start(table, lambda parts: self._write(table, keep(self._current_rows(table, parts))))
+        self._start(table, lambda parts: self._rewritten(table, parts, keep))
 
-    def commit(self) -> None:
+    def wait(self) -> None:
+        """Wait for the writes begun so far."""
         self._parts.update({name: write.result() for name, write in self._writes.items()})
+
+    def commit(self) -> None:
+        self.wait()
         if self._state() != self._initial_state:
             self._commit_file(self.number + 1).create(self._state())
 
-    def _upserted(self, table: Table, parts: list[Part], rows: DataFrame) -> list[Part]:
-        if table.versioned_by:
-            rows = self._newest_versions(table, parts, rows)
+    def _upserted(
+        self, table: Table, parts: list[Part], rows: DataFrame, size: int | None
+    ) -> list[Part]:
+        counted = rows
+        if table.versioned_by and "_version" not in rows.columns:
+            rows, bound = self._newest_versions(table, parts, rows)
+            size = size if bound is None else bound
+        if table.bucket_by and size is None:
+            size = counted.count()
+        if size == 0:
+            return parts + self._counted(table, [])
         if not parts:
-            return self._counted(table, self._write(table, rows.where("_deleted IS NOT TRUE")))
-        write = parts[-1].write + 1
-        parts = parts + self._counted(table, self._write(table, rows, write))
+            first = self._write(table, rows.where("_deleted IS NOT TRUE"), size)
+            return self._counted(table, first)
+        parts = parts + self._counted(table, self._write(table, rows, size, parts[-1].write + 1))
+        # The changes meet the base in its buckets, which mustn't get much more than their share.
+        needed = bucket_count(sum(part.rows for part in parts))
+        if table.bucket_by and needed > 2 * parts[0].buckets:
+            return self._rewritten(table, parts)
         return parts if len(parts) <= MAX_FOLDERS else self._merged(table, parts)
 
     def _merged(self, table: Table, parts: list[Part]) -> list[Part]:
         """Merge the changes with each other and, once they are half its size, with the base."""
         base, *changes = parts
-        if 2 * sum(part.rows for part in changes) >= base.rows:
-            return self._write(table, self._current_rows(table, parts))
+        size = sum(part.rows for part in changes)
+        if 2 * size >= base.rows:
+            return self._rewritten(table, parts)
         net_changes = latest_per_key(self._scan(table, changes), table.key, ["_write"])
-        return [base, *self._write(table, net_changes, changes[-1].write)]
-
-    def _newest_versions(self, table: Table, parts: list[Part], rows: DataFrame) -> DataFrame:
-        newest = latest_per_key(rows, table.key, table.versioned_by)
-        newest = newest.withColumn("_version", F.struct(*table.versioned_by))
-        versioned_parts = [part for part in parts if part.has_versions]
-        if not versioned_parts:
-            return newest
-        # Only rows stored since the batch's oldest fetch can be newer, and the scan skips the rest.
-        oldest = rows.agg(F.min("fetched_at")).scalar()
-        rivals = self._scan(table, versioned_parts).where(F.col("_version.fetched_at") >= oldest)
-        same_key = [newest[name] == rivals[name] for name in table.key]
-        is_newer = rivals["_version"] > newest["_version"]
-        return newest.join(rivals, [*same_key, is_newer], "left_anti")
-
-    def _write(self, table: Table, rows: DataFrame, write: int = 0) -> list[Part]:
-        """Write a new folder; the result lists it unless it holds no rows."""
-        folder = f"{table.name}/{uuid.uuid4().hex}"
+        return [base, *self._write(table, net_changes, size, changes[-1].write)]
+
+    def _rewritten(
+        self, table: Table, parts: list[Part], keep: Narrowing = lambda rows: rows
+    ) -> list[Part]:
+        size = sum(part.rows for part in parts)
+        return self._write(table, keep(self._current_rows(table, parts)), size)
+
+    def _write(
+        self, table: Table, rows: DataFrame, size: int | None = None, write: int = 0
+    ) -> list[Part]:
+        """Write a new folder for at most about ``size`` rows; it is listed unless it has none."""
+        folder, buckets = f"{table.name}/{uuid.uuid4().hex}", 0
         stored = conform(rows.withColumn("_write", F.lit(write)), _stored_columns(table))
-        if table.sort_by:
-            stored = stored.sortWithinPartitions(table.sort_by)
-        counter = RowCounter(stored)
-        counter.rows.write.parquet(f"{self.folder}/{folder}", partitionBy=table.partition_by)
-        part = Part(folder, write, counter.total, has_versions="_version" in rows.columns)
+        if table.bucket_by:
+            buckets = bucket_count(rows.count() if size is None else size)
+            counter = RowCounter(_by_bucket(stored, table, buckets))
+            write_bucketed(counter.rows, f"{self.folder}/{folder}", table.bucket_by, buckets)
+        else:
+            in_order = stored.sortWithinPartitions(table.sort_by) if table.sort_by else stored
+            counter = RowCounter(in_order)
+            counter.rows.write.parquet(f"{self.folder}/{folder}", partitionBy=table.partition_by)
+        part = Part(folder, write, counter.total, "_version" in rows.columns, buckets)
         return [part] if part.rows else []
 
     def _counted(self, table: Table, parts: list[Part]) -> list[Part]:
@@ -264,6 +384,17 @@ def _published_table(snapshot: Snapshot) -> Table:
     return Table(snapshot.area, "rows", marks["schema"], partition_by=marks["partition_by"])
 
 
+def _by_bucket(rows: DataFrame, table: Table, count: int) -> DataFrame:
+    """One task per bucket. A part of a key may be hot, so then Spark may split large buckets."""
+    if table.bucket_by == table.key:
+        return rows.repartition(count, *table.key)
+    return rows.hint("rebalance", count, *map(F.col, table.bucket_by))
+
+
+def _stored_schema(table: Table) -> str:
+    return ", ".join(f"`{name}` {kind}" for name, kind in _stored_columns(table).items())
+
+
 def _stored_columns(table: Table) -> dict[str, str]:
     columns = table.columns
     if table.key:

@@ -15,6 +15,7 @@ KNOWN_CREATORS = Table(
     "known_creators",
     "handle string, first_seen_at timestamp, keyword string, place string, followers bigint",
     key=("handle",),
+    bucket_by=("handle",),
 )
 
 
