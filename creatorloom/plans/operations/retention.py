@@ -12,6 +12,7 @@ from creatorloom.operators.rows import union_all
 from creatorloom.operators.staging import staged, staging_scope
 from creatorloom.plans.discovery.roster import maybe_on_roster, on_roster
 from creatorloom.plans.platforms import instagram, instagram_load
+from creatorloom.plans.platforms.arrivals import forget_absent_handles
 from creatorloom.settings import RECENT_DAYS
 from creatorloom.sources import inputs
 from creatorloom.sources.tables import INSTAGRAM_POSTS, INSTAGRAM_USERS, Table
@@ -20,11 +21,9 @@ from creatorloom.sources.warehouse import Snapshot, Warehouse
 log = logging.getLogger(__name__)
 
 AREA = INSTAGRAM_USERS.area
-RETIRED_USERS = Table(
-    AREA, "retired_users", f"{INSTAGRAM_USERS.schema}, reason string", key=INSTAGRAM_USERS.key
-)
-RETIRED_POSTS = Table(
-    AREA, "retired_posts", f"{INSTAGRAM_POSTS.schema}, reason string", key=INSTAGRAM_POSTS.key
+RETIRED_USERS, RETIRED_POSTS = (
+    Table(AREA, name, f"{live.schema}, reason string", key=live.key, bucket_by=live.key)
+    for name, live in (("retired_users", INSTAGRAM_USERS), ("retired_posts", INSTAGRAM_POSTS))
 )
 
 
@@ -43,7 +42,10 @@ def user_verdicts(users: DataFrame, profiles: DataFrame, roster: DataFrame) -> D
 
 @staging_scope()
 def retire(warehouse: Warehouse, data_dir: str, as_of: Column, max_age_days: int) -> None:
-    """Move users off the roster, and old or orphaned posts, to the retired tables in one commit."""
+    """Move users off the roster, and old or orphaned posts, to the retired tables in one commit.
+
+    A retired row that a load has brought back, and that may stay now, leaves the retired tables.
+    """
     spark = warehouse.spark
     roster = inputs.ROSTER.read(spark, data_dir)
     answers = inputs.INSTAGRAM_RESPONSES.read(spark, data_dir).where(inputs.ANSWERED)
@@ -63,11 +65,16 @@ def retire(warehouse: Warehouse, data_dir: str, as_of: Column, max_age_days: int
                 joined = skew_safe_join(rows, verdicts, ["user_id"], "left")
                 return joined.withColumn("reason", reason)
 
-            transaction.upsert(retired, judged(transaction.read(live)).where("reason IS NOT NULL"))
+            rows = transaction.read(live)
+            leaving = judged(rows).where("reason IS NOT NULL")
+            returned = rows.join(transaction.read(retired), list(live.key), "left_semi")
+            staying = judged(returned).where("reason IS NULL")
+            transaction.upsert(retired, leaving.unionByName(staying), F.isnull("reason"))
             transaction.compact(live, lambda rows: judged(rows).where("reason IS NULL"))
 
         move(INSTAGRAM_USERS, RETIRED_USERS, user_reason)
         move(INSTAGRAM_POSTS, RETIRED_POSTS, post_reason)
+        forget_absent_handles(transaction, roster)
         authors = transaction.read(INSTAGRAM_POSTS).select("user_id").distinct()
         if not authors.join(transaction.read(INSTAGRAM_USERS), "user_id", "left_anti").isEmpty():
             raise RuntimeError("A kept post would lack its user; nothing was retired")

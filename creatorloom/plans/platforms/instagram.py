@@ -100,6 +100,14 @@ def profiles(parsed: DataFrame, hosts: Hosts = HOSTS) -> DataFrame:
     return usable(parsed).select(*_FETCH_COLUMNS, *_profile_columns(hosts))
 
 
+def offered_profiles(responses: DataFrame, options: LoadOptions = DEFAULTS) -> DataFrame:
+    """The profiles that a load takes, without the cost of decoding the posts beside them."""
+    parsed = parse(responses.where(ANSWERED), ["timestamp"])
+    if not options.keep_profiles_without_posts:
+        parsed = parsed.where(recent_post_count(options) > 0)
+    return profiles(parsed, options.hosts)
+
+
 def recent_entries(options: LoadOptions = DEFAULTS) -> Column:
     """A parsed response's raw posts with ``pos`` and ``posted_at``, as an array.
 

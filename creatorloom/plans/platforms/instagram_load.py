@@ -3,19 +3,22 @@
 import logging
 from datetime import UTC, date, datetime, time, timedelta
 from itertools import dropwhile
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creatorloom.functions import times
+from creatorloom.operators.joins import skew_safe_join
 from creatorloom.operators.rows import union_all
 from creatorloom.operators.staging import staged, staging_scope
 from creatorloom.plans.discovery.roster import maybe_on_roster, on_roster
 from creatorloom.plans.platforms import instagram
-from creatorloom.plans.platforms.loading import DEFAULTS, Load, LoadOptions, loading
+from creatorloom.plans.platforms.loading import DEFAULTS, LoadOptions, loading
 from creatorloom.session import JobPool
-from creatorloom.sources import inputs
-from creatorloom.sources.tables import INSTAGRAM_POSTS, INSTAGRAM_USERS, Table
+from creatorloom.sources import inputs, quality
+from creatorloom.sources.buckets import Keys
+from creatorloom.sources.tables import INSTAGRAM_POSTS, INSTAGRAM_USERS, Table, quarantine
 from creatorloom.sources.warehouse import Snapshot, Transaction, Warehouse
 
 log = logging.getLogger(__name__)
@@ -31,9 +34,37 @@ BACKFILL_LOG = Table(
 )
 # The week in which the backfill inserted each user and post, so that weeks can be logged again.
 BACKFILL_INSERTS = Table(
-    AREA, "backfill_inserts", "is_user boolean, id string, week_start date", key=("is_user", "id")
+    AREA,
+    "backfill_inserts",
+    "is_user boolean, id string, week_start date",
+    key=("is_user", "id"),
+    bucket_by=("is_user", "id"),
 )
 
+# What the log counts, by whether a key is a user's and whether it is inserted.
+_LOGGED_OUTCOMES = {
+    "users_inserted": (True, True),
+    "users_updated": (True, False),
+    "posts_inserted": (False, True),
+    "posts_updated": (False, False),
+}
+
+
+class WeeklyPlan(NamedTuple):
+    """For all weeks of a backfill: the rows for each table, staged by week, and the log's rows."""
+
+    writes: list[tuple[Table, DataFrame]]
+    log_rows: dict[str, dict]
+
+    def apply(self, transaction: Transaction, week: str) -> None:
+        logged = self.log_rows[week]
+        size = sum(logged[name] for name in _LOGGED_OUTCOMES)
+        for table, rows in self.writes:
+            own = rows.where(f"week_start = '{week}'")
+            transaction.upsert(table, own, size=size if table.bucket_by else None)
+        literals = (F.lit(value).alias(name) for name, value in logged.items())
+        transaction.upsert(BACKFILL_LOG, transaction.spark.range(0, 1, 1, 1).select(*literals))
+
 
 def has_business_account(spark: SparkSession, data_dir: str) -> bool:
     """Whether any of the collector's pages is linked. Without that, nothing may be loaded."""
@@ -62,16 +93,15 @@ def load(
 
     Returns the rows upserted per table and, as ``skipped_<status>``, the unusable responses.
     """
-    spark = warehouse.spark
     skipped = {}
-    with loading(warehouse, AREA) as run, JobPool(spark) as pool:
+    with loading(warehouse, AREA, data_dir, options) as run:
         create_tables(run.transaction, data_dir)
-        if has_business_account(spark, data_dir):
-            responses = options.in_period(inputs.INSTAGRAM_RESPONSES.read(spark, data_dir))
-            flat = staged(_flat_roster_rows(responses, roster, options))
-            counting = pool.submit(_skipped_by_status, flat)
-            run.upsert(INSTAGRAM_USERS, instagram.user_rows(flat, options))
-            run.upsert(INSTAGRAM_POSTS, instagram.post_rows(flat), run.keys(INSTAGRAM_USERS))
+        if has_business_account(warehouse.spark, data_dir):
+            responses = run.landed(inputs.INSTAGRAM_RESPONSES, roster)
+            flat = run.stage(_flat_roster_rows(responses, roster, options))
+            counting = run.pool.submit(_skipped_by_status, flat)
+            users = instagram.user_rows(flat, options)
+            run.upsert_with_parents(INSTAGRAM_POSTS, instagram.post_rows(flat), users)
             skipped = counting.result()
             log.info("Responses of roster accounts that were not usable: %s", skipped)
     return run.transaction.rows_written | skipped
@@ -85,7 +115,7 @@ def backfill(
 
     A week's users, posts, rejects and its row in ``BACKFILL_LOG`` are one commit, which also notes
     what had landed for it. If more lands later, that week and those after it are loaded and logged
-    again. The bodies are parsed once, into a table partitioned by week.
+    again. The bodies are parsed and the stored keys looked up once, for all weeks together.
     """
     spark = warehouse.spark
     week_start = times.utc_week("fetched_at")
@@ -101,29 +131,26 @@ def backfill(
     if not weeks:
         return
     answers = _from_day(responses, date.fromisoformat(weeks[0])).where(inputs.ANSWERED)
-    flat = _flat_roster_rows(answers.where(F.lit(is_linked)), roster, options)
-    by_week = staged(flat.withColumn("week_start", week_start), partition_by="week_start")
+    answers = maybe_on_roster(answers.where(F.lit(is_linked)), roster, "instagram")
 
-    loaded, sizes = {week: loaded[week] for week in loaded if week < weeks[0]}, None
+    loaded, plan = {week: loaded[week] for week in loaded if week < weeks[0]}, None
     for week in weeks:
-        with loading(warehouse, AREA) as run:
-            create_tables(run.transaction, data_dir)
-            sizes = sizes or _sizes_before(run.transaction, week)
-            sizes = _load_week(run, by_week.where(f"week_start = '{week}'"), week, sizes, options)
+        with warehouse.transaction(AREA) as transaction:
+            if plan is None:
+                create_tables(transaction, data_dir)
+                flat = staged(_flat_roster_rows(answers, roster, options))
+                plan = _plan_weeks(transaction, flat, weeks, options)
+            plan.apply(transaction, week)
             loaded[week] = landed[week]
-            run.transaction.marks["backfilled"] = loaded
+            transaction.marks["backfilled"] = loaded
+        log.info("Rows upserted for the week of %s: %s", week, transaction.rows_written)
 
 
 def keys_present(snapshot: Snapshot, wanted: DataFrame, week: str) -> DataFrame:
-    """Those ``wanted`` keys (``is_user``, ``id``) that the tables held before ``week`` was loaded.
-
-    The stored keys are only scanned; what is shuffled follows the size of the week.
-    """
-    key = list(BACKFILL_INSERTS.key)
-    stored = _keys(snapshot.read_history(INSTAGRAM_USERS), snapshot.read_history(INSTAGRAM_POSTS))
-    entries = union_all([stored, snapshot.read_history(BACKFILL_INSERTS)])
-    dated = entries.join(wanted, key).groupBy(key).agg(F.min("week_start").alias("inserted"))
-    return dated.where(f"inserted IS NULL OR inserted < '{week}'").select(key)
+    """Those ``wanted`` keys (``is_user``, ``id``) that were stored before ``week`` was loaded."""
+    users = snapshot.lookup(INSTAGRAM_USERS, Keys(wanted.where("is_user").select("id")))
+    posts = snapshot.lookup(INSTAGRAM_POSTS, Keys(wanted.where("NOT is_user").select("id")))
+    return _keys(users, posts).join(_inserted_from(snapshot, week), ["is_user", "id"], "left_anti")
 
 
 def instagram_load_users(
@@ -163,7 +190,6 @@ def instagram_weekly_backfill(
 
 
 def _flat_roster_rows(responses: DataFrame, roster: DataFrame, options: LoadOptions) -> DataFrame:
-    responses = maybe_on_roster(responses, roster, "instagram")
     parsed = instagram.parse(responses, instagram.ALL_POST_FIELDS)
     return instagram.flatten(on_roster(parsed, roster, "instagram"), options)
 
@@ -177,47 +203,82 @@ def _from_day(responses: DataFrame, day: date) -> DataFrame:
     return responses.where(F.col("fetched_at") >= datetime.combine(day, time(), UTC))
 
 
-def _sizes_before(transaction: Transaction, week: str) -> list[int]:
+def _inserted_from(snapshot: Snapshot, week: str) -> DataFrame:
+    return snapshot.read(BACKFILL_INSERTS).where(f"week_start >= '{week}'")
+
+
+def _sizes_before(snapshot: Snapshot, week: str) -> list[int]:
     """The numbers of users and of posts, without those that ``week`` or a later one inserted."""
-    later = transaction.read(BACKFILL_INSERTS).where(f"week_start >= '{week}'")
     entries = (
-        later.selectExpr("is_user", "-1 AS change")
-        .union(transaction.read(INSTAGRAM_USERS).selectExpr("true", "1"))
-        .union(transaction.read(INSTAGRAM_POSTS).selectExpr("false", "1"))
+        _inserted_from(snapshot, week)
+        .selectExpr("is_user", "-1 AS change")
+        .union(snapshot.read(INSTAGRAM_USERS).selectExpr("true", "1"))
+        .union(snapshot.read(INSTAGRAM_POSTS).selectExpr("false", "1"))
     )
     sizes = dict(entries.groupBy("is_user").sum("change").collect())
     return [sizes.get(True, 0), sizes.get(False, 0)]
 
 
-def _load_week(
-    run: Load, flat: DataFrame, week: str, sizes: list[int], options: LoadOptions
-) -> list[int]:
-    """Upsert and log one week, and return the numbers of users and of posts after it."""
-    transaction = run.transaction
+def _plan_weeks(
+    snapshot: Snapshot, flat: DataFrame, weeks: list[str], options: LoadOptions
+) -> WeeklyPlan:
+    """Work out what loading ``weeks`` one after the other writes and logs."""
     users, posts = instagram.user_rows(flat, options), instagram.post_rows(flat)
-    present = staged(keys_present(transaction, _keys(users, posts).distinct(), week))
-    new_users = run.upsert(INSTAGRAM_USERS, users)
-    parents = new_users.union(present.where("is_user").select("id"))
-    accepted = _keys(new_users, run.upsert(INSTAGRAM_POSTS, posts, parents))
-
-    counts = Observation()
-    outcomes = accepted.join(present.selectExpr("*", "true AS known"), ["is_user", "id"], "left")
-    outcomes = outcomes.observe(
-        counts,
-        F.expr("count_if(is_user AND known IS NULL) AS users_inserted"),
-        F.expr("count_if(is_user AND known) AS users_updated"),
-        F.expr("count_if(NOT is_user AND known IS NULL) AS posts_inserted"),
-        F.expr("count_if(NOT is_user AND known) AS posts_updated"),
+    with JobPool(snapshot.spark) as pool:
+        sizes = pool.submit(_sizes_before, snapshot, weeks[0])
+        present = staged(keys_present(snapshot, _keys(users, posts), weeks[0]))
+        users, posts = _checked_by_week(users, posts, present)
+        checked = ((INSTAGRAM_USERS, users), (INSTAGRAM_POSTS, posts))
+        refused = union_all(quality.rejects(rows, table, "week_start") for table, rows in checked)
+        users, posts = users.where("rule IS NULL"), posts.where("rule IS NULL")
+        planned = (
+            snapshot.newest_versions(INSTAGRAM_USERS, users, "week_start"),
+            snapshot.newest_versions(INSTAGRAM_POSTS, posts, "week_start"),
+            refused.distinct(),
+            _outcomes(_keys(users, posts, "week_start"), present),
+        )
+        *rows, outcomes = pool.map(lambda own: staged(own, partition_by="week_start"), planned)
+    tables = INSTAGRAM_USERS, INSTAGRAM_POSTS, quarantine(AREA), BACKFILL_INSERTS
+    writes = list(zip(tables, [*rows, outcomes.where("is_insert")]))
+    return WeeklyPlan(writes, _log_rows(outcomes, weeks, *sizes.result()))
+
+
+def _checked_by_week(
+    users: DataFrame, posts: DataFrame, present: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Add ``rule`` and ``week_start``. A post's user must be there by the end of its own week."""
+    users, posts = (
+        quality.with_broken_rule(rows, table).withColumn("week_start", times.utc_week("fetched_at"))
+        for rows, table in ((users, INSTAGRAM_USERS), (posts, INSTAGRAM_POSTS))
     )
-    inserts = staged(outcomes).where("known IS NULL").withColumn("week_start", F.lit(week))
-    transaction.upsert(BACKFILL_INSERTS, inserts)
-    sizes = [sizes[0] + counts.get["users_inserted"], sizes[1] + counts.get["posts_inserted"]]
-    row = counts.get | {"week_start": week, "user_rows": sizes[0], "post_rows": sizes[1]}
-    literals = (F.lit(value).alias(name) for name, value in row.items())
-    transaction.upsert(BACKFILL_LOG, transaction.spark.range(0, 1, 1, 1).select(*literals))
-    return sizes
-
-
-def _keys(users: DataFrame, posts: DataFrame) -> DataFrame:
-    user_keys = users.selectExpr("true AS is_user", "user_id AS id")
-    return user_keys.union(posts.selectExpr("false", "post_id"))
+    stored = present.where("is_user").selectExpr("id", "DATE '0001-01-01'")
+    arrivals = users.where("rule IS NULL").select("user_id", "week_start").union(stored)
+    known_since = arrivals.groupBy("user_id").agg(F.min("week_start").alias("known_since"))
+    rule = F.expr("coalesce(rule, IF(known_since <= week_start, NULL, 'no_parent'))")
+    posts = skew_safe_join(posts, known_since, ["user_id"], "left").withColumn("rule", rule)
+    return users, staged(posts.drop("known_since"))
+
+
+def _outcomes(accepted: DataFrame, present: DataFrame) -> DataFrame:
+    """Each accepted key once per week, and whether that week inserts it."""
+    key = ["is_user", "id"]
+    weeks = union_all([accepted, present]).distinct()
+    # A key that was present comes first with its null week, and then no week inserts it.
+    is_first = F.row_number().over(Window.partitionBy(key).orderBy("week_start")) == 1
+    return weeks.withColumn("is_insert", is_first).where("week_start IS NOT NULL")
+
+
+def _log_rows(outcomes: DataFrame, weeks: list[str], users: int, posts: int) -> dict[str, dict]:
+    """The rows of ``BACKFILL_LOG``, starting from the given numbers of users and posts."""
+    counted = outcomes.groupBy(F.expr("string(week_start)"), "is_user", "is_insert").count()
+    counts, rows = {row[:3]: row[3] for row in counted.collect()}, {}
+    for week in weeks:
+        row = {name: counts.get((week, *outcome), 0) for name, outcome in _LOGGED_OUTCOMES.items()}
+        users, posts = users + row["users_inserted"], posts + row["posts_inserted"]
+        rows[week] = row | {"week_start": week, "user_rows": users, "post_rows": posts}
+    return rows
+
+
+def _keys(users: DataFrame, posts: DataFrame, *keep: str) -> DataFrame:
+    user_keys = users.selectExpr("true AS is_user", "user_id AS id", *keep)
+    return user_keys.union(posts.selectExpr("false", "post_id", *keep))

@@ -1,20 +1,26 @@
-"""The steps that all platform loads share: check, quarantine, pick the latest, upsert."""
+"""The steps that all platform loads share: read what is new, check, quarantine, upsert."""
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from creatorloom.functions.expressions import computed_once
 from creatorloom.functions.payloads import json_object
+from creatorloom.operators.joins import skew_safe_join
 from creatorloom.operators.rows import union_all
-from creatorloom.operators.staging import staging_scope
+from creatorloom.operators.staging import staged_with, staging_scope
+from creatorloom.plans.discovery.roster import maybe_on_roster
+from creatorloom.plans.platforms.arrivals import Arrivals
+from creatorloom.session import JobPool
 from creatorloom.settings import HOSTS, POSTS_PER_RESPONSE, RECENT_DAYS, TWEETS_PER_RESPONSE, Hosts
 from creatorloom.sources import quality
-from creatorloom.sources.inputs import ANSWERED
+from creatorloom.sources.inputs import ANSWERED, InputTable
 from creatorloom.sources.tables import Table, quarantine
 from creatorloom.sources.warehouse import Transaction, Warehouse
 
@@ -25,8 +31,9 @@ log = logging.getLogger(__name__)
 class LoadOptions:
     """Which responses the platform loads take, and what they take from each.
 
-    With ``fetched_since`` a load skips older fetches in the scan, so that a scheduled run parses
-    only the last days. Runs may overlap, and should by as long as fetches can be late.
+    A load takes what has landed since the last one, however long ago it was fetched. With
+    ``from_start`` it takes everything again, as is needed after old files were restored. With
+    ``fetched_since`` it takes all fetches since that time instead, and leaves its cursors alone.
     """
 
     recent_days: int = RECENT_DAYS
@@ -35,11 +42,12 @@ class LoadOptions:
     keep_profiles_without_posts: bool = False
     fetched_since: datetime | None = None
     hosts: Hosts = HOSTS
+    from_start: bool = False
 
-    def in_period(self, landed: DataFrame) -> DataFrame:
-        if self.fetched_since is None:
-            return landed
-        return landed.where(landed["fetched_at"] >= self.fetched_since)
+    @property
+    def rules(self) -> str:
+        """The options that decide which rows a response gives."""
+        return repr(replace(self, fetched_since=None, from_start=False))
 
 
 DEFAULTS = LoadOptions()
@@ -56,45 +64,91 @@ class Load:
 
     def __init__(self, transaction: Transaction):
         self.transaction = transaction
-        self._keys: dict[str, DataFrame] = {}
+        self._sizes: list[int] = []
         self._rejects: list[DataFrame] = []
 
-    def upsert(
-        self,
-        table: Table,
-        incoming: DataFrame,
-        parents: DataFrame | None = None,
-        also_check: Sequence[Table] = (),
-    ) -> DataFrame:
-        """Upsert the latest valid row of each key, and return the distinct keys accepted.
+    def stage(self, rows: DataFrame, entries: int = 1) -> DataFrame:
+        """Stage rows that each give a table up to ``entries``; that sizes the folders written."""
+        rows, figures = staged_with(rows, count=F.count("*"))
+        self._sizes.append(figures["count"] * max(entries, 1))
+        return rows
+
+    def remember(self, table: Table, rows: DataFrame) -> None:
+        """Upsert rows as they are."""
+        self.transaction.upsert(table, rows, size=sum(self._sizes) if self._sizes else None)
+
+    def upsert(self, table: Table, incoming: DataFrame, **checks) -> DataFrame:
+        """Upsert the latest valid row of each key, and return the keys accepted.
 
         ``incoming`` has the table's ``versioned_by`` columns and may hold repeated deliveries. It
-        is read more than once, so it should be staged. With ``parents``, a row must refer to one.
+        is read more than once, so it should be staged. ``checks`` go to ``with_broken_rule``.
         """
-        checked = quality.with_broken_rule(incoming, table, parents, also_check)
+        checked = quality.with_broken_rule(incoming, table, **checks)
         accepted = checked.where("rule IS NULL")
-        keys = accepted.select(*table.key).distinct()
-        self._keys[table.name] = self.transaction.read_history(table).select(*table.key).union(keys)
-        self.transaction.upsert(table, accepted)
+        self.remember(table, accepted)
         self._rejects.append(quality.rejects(checked, table))
-        return keys
+        return accepted.select(*table.key).distinct()
 
-    def keys(self, table: Table) -> DataFrame:
-        """An upserted table's stored and accepted keys, with repeats."""
-        return self._keys[table.name]
+    def upsert_with_parents(self, table: Table, rows: DataFrame, parent_rows: DataFrame) -> None:
+        """Upsert into the parent of ``table`` and then into that, where a row needs its parent.
+
+        Rows that earlier runs refused for lack of one leave the quarantine when it arrives.
+        """
+        column, parent = table.parent
+        before, refused = self.transaction.so_far(), quarantine(table.area)
+        arrived = self.upsert(parent, parent_rows)
+        if before.has_rows(refused):
+            waiting = quality.orphans(before.read(refused), table, rows.schema)
+            waiting = waiting.withColumn(column, F.col("row")[column])
+            adopted = self.stage(skew_safe_join(waiting, arrived.toDF(column), [column]))
+            self._rejects.append(adopted.select(*refused.key))
+            rows = rows.unionByName(adopted.select("row.*"))
+        self.upsert(table, rows, parents=arrived, stored_parents=partial(before.lookup, parent))
 
     def write_quarantine(self) -> None:
         """Store the refused rows. They are keyed by their origin, so a rerun adds no copies."""
         if self._rejects:
             refused = union_all(self._rejects).distinct()
-            self.transaction.upsert(quarantine(self.transaction.area), refused)
+            self.transaction.upsert(quarantine(self.transaction.area), refused, F.isnull("rule"))
+
+
+class PlatformLoad(Load):
+    """A load that reads the landed tables of a data folder, as far as it hasn't yet."""
+
+    def __init__(
+        self, transaction: Transaction, pool: JobPool, data_dir: str, options: LoadOptions
+    ):
+        super().__init__(transaction)
+        self.pool = pool
+        self.arrivals = Arrivals(transaction, pool, data_dir, options.rules, options.from_start)
+        self._data_dir, self._since = data_dir, options.fetched_since
+
+    def landed(
+        self, source: InputTable, roster: DataFrame | None = None, is_optional: bool = False
+    ) -> DataFrame:
+        """The deliveries to load. Given a roster, few of them are for handles that it lacks."""
+        read = source.read_optional if is_optional else source.read
+        rows = read(self.transaction.spark, self._data_dir)
+        if self._since is not None:
+            rows = rows.where(F.col("fetched_at") >= self._since)
+            return rows if roster is None else maybe_on_roster(rows, roster, self.transaction.area)
+        if roster is None:
+            return self.arrivals.unread(source, rows)
+        return self.arrivals.unread_of_roster(source, rows, roster)
 
 
 @contextmanager
-def loading(warehouse: Warehouse, area: str) -> Iterator[Load]:
-    """A load whose tables and quarantine are committed together when the block ends."""
-    with staging_scope(), warehouse.transaction(area) as transaction:
-        load = Load(transaction)
+def loading(
+    warehouse: Warehouse, platform: str, data_dir: str, options: LoadOptions
+) -> Iterator[PlatformLoad]:
+    """A load whose tables, quarantine and cursors are committed together when the block ends."""
+    with (
+        staging_scope(),
+        warehouse.transaction(platform) as transaction,
+        JobPool(warehouse.spark) as pool,
+    ):
+        load = PlatformLoad(transaction, pool, data_dir, options)
         yield load
         load.write_quarantine()
-    log.info("Rows upserted for %s: %s", area, transaction.rows_written)
+        load.arrivals.advance()
+    log.info("Rows upserted for %s: %s", platform, transaction.rows_written)

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from creatorloom.functions import counts, html, links, text
 from creatorloom.functions.expressions import computed_once
 from creatorloom.operators.rows import explode_entries
-from creatorloom.operators.staging import staged
-from creatorloom.plans.discovery.roster import maybe_on_roster, on_roster
+from creatorloom.plans.discovery.roster import on_roster
 from creatorloom.plans.platforms.loading import DEFAULTS, LoadOptions, loading
 from creatorloom.settings import HOSTS, POSTS_PER_RESPONSE, Hosts
 from creatorloom.sources.inputs import ANSWERED, ROSTER, TIKTOK_PAGES
@@ -72,20 +71,21 @@ def own_videos(parsed: DataFrame) -> DataFrame:
     )
 
 
+def offered_profiles(parsed: DataFrame, options: LoadOptions = DEFAULTS) -> DataFrame:
+    """By default a page without own videos, such as a sign-in wall, never overwrites its user."""
+    is_wanted = F.exists("blocks", _is_own_video) | options.keep_profiles_without_posts
+    return profiles(parsed.where(is_wanted), options.hosts)
+
+
 def load(
     warehouse: Warehouse, data_dir: str, roster: DataFrame, options: LoadOptions = DEFAULTS
 ) -> dict[str, int]:
-    """Upsert users and posts in one commit, and return the rows upserted per table.
-
-    By default a page without own videos, such as a sign-in wall, never overwrites its user.
-    """
-    landed = options.in_period(TIKTOK_PAGES.read(warehouse.spark, data_dir))
-    pages = parse(maybe_on_roster(landed, roster, "tiktok"), options.posts_per_response)
-    is_wanted = F.exists("blocks", _is_own_video) | options.keep_profiles_without_posts
-    with loading(warehouse, TIKTOK_USERS.area) as run:
-        pages = staged(on_roster(pages, roster, "tiktok", "username"))
-        run.upsert(TIKTOK_USERS, profiles(pages.where(is_wanted), options.hosts))
-        run.upsert(TIKTOK_POSTS, own_videos(pages), run.keys(TIKTOK_USERS))
+    """Upsert users and posts in one commit, and return the rows upserted per table."""
+    with loading(warehouse, TIKTOK_USERS.area, data_dir, options) as run:
+        pages = parse(run.landed(TIKTOK_PAGES, roster), options.posts_per_response)
+        pages = on_roster(pages, roster, "tiktok", "username")
+        pages = run.stage(pages, entries=options.posts_per_response)
+        run.upsert_with_parents(TIKTOK_POSTS, own_videos(pages), offered_profiles(pages, options))
     return run.transaction.rows_written
 
 

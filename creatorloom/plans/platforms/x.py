@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from creatorloom.functions import text, times
 from creatorloom.operators.rows import explode_entries
-from creatorloom.operators.staging import staged
-from creatorloom.plans.discovery.roster import maybe_on_roster, on_roster
+from creatorloom.plans.discovery.roster import on_roster
 from creatorloom.plans.platforms.loading import DEFAULTS, LoadOptions, loading, readable_replies
 from creatorloom.settings import TWEETS_PER_RESPONSE
 from creatorloom.sources.inputs import ROSTER, X_RESPONSES
@@ -60,12 +59,11 @@ def load(
     An account's row holds the last tweet listed. A tweet is taken only from a row that the account
     table accepts too, so its account is always there.
     """
-    responses = options.in_period(X_RESPONSES.read(warehouse.spark, data_dir))
-    rows = tweet_rows(maybe_on_roster(responses, roster, "x"), options.tweets_per_response)
-    with loading(warehouse, X_ACCOUNTS.area) as run:
-        rows = staged(on_roster(rows, roster, "x"))
+    with loading(warehouse, X_ACCOUNTS.area, data_dir, options) as run:
+        rows = tweet_rows(run.landed(X_RESPONSES, roster), options.tweets_per_response)
+        rows = run.stage(on_roster(rows, roster, "x"))
         run.upsert(X_ACCOUNTS, rows)
-        run.upsert(X_TWEETS, rows.selectExpr("*", "id AS user_id"), also_check=[X_ACCOUNTS])
+        run.upsert(X_TWEETS, rows.selectExpr("*", "id AS user_id"), also=[X_ACCOUNTS])
     return run.transaction.rows_written
 
 

@@ -1,6 +1,8 @@
 """YouTube channel, playlist and statistics responses, and their load into two keyed tables."""
 
+from collections.abc import Sequence
 from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +10,16 @@ from pyspark.sql import functions as F
 from creatorloom.functions import counts, links, text, times
 from creatorloom.operators.joins import skew_safe_join
 from creatorloom.operators.rows import explode_entries, latest_per_key, union_all
-from creatorloom.operators.staging import staged
-from creatorloom.plans.discovery.roster import maybe_on_roster, on_roster
-from creatorloom.plans.platforms.loading import DEFAULTS, LoadOptions, loading, readable_replies
-from creatorloom.session import JobPool
+from creatorloom.plans.discovery.roster import on_roster
+from creatorloom.plans.platforms.loading import (
+    DEFAULTS,
+    LoadOptions,
+    PlatformLoad,
+    loading,
+    readable_replies,
+)
 from creatorloom.sources import inputs
+from creatorloom.sources.buckets import Keys
 from creatorloom.sources.tables import YOUTUBE_CHANNELS, YOUTUBE_VIDEOS, Table
 from creatorloom.sources.warehouse import Snapshot, Warehouse
 
@@ -37,21 +44,32 @@ _STATISTICS_FIELDS = """items: array<struct<
 VIDEO_COUNTS = ("video_views", "video_likes", "video_comments")
 
 # A channel, its playlist and a video's statistics are fetched apart, so a scheduled run may get one
-# without the others. These tables keep the latest of each for the runs to come.
+# without the others. These tables keep the latest of each for the runs to come, bucketed by what
+# those look for: a playlist's channels and videos, and a video's listings and counts.
 _FETCH = "fetched_at timestamp, seq bigint"
-WAITING_CHANNELS = Table(
+_PLAYLIST = "uploads_playlist_id"
+SEEN_CHANNELS = Table(
     YOUTUBE_CHANNELS.area,
-    "waiting_channels",
-    f"{YOUTUBE_CHANNELS.schema}, {_FETCH}",
-    key=("channel_id", "uploads_playlist_id", "username"),
+    "seen_channels",
+    f"{YOUTUBE_CHANNELS.schema}, {_FETCH}, is_waiting boolean",
+    key=(_PLAYLIST, "channel_id", "username"),
+    bucket_by=(_PLAYLIST,),
     versioned_by=inputs.FETCH_ORDER,
 )
+PLAYLIST_VIDEOS = Table(
+    YOUTUBE_CHANNELS.area,
+    "playlist_videos",
+    f"{_PLAYLIST} string, video_id string",
+    key=(_PLAYLIST, "video_id"),
+    bucket_by=(_PLAYLIST,),
+)
 LISTED_UPLOADS = Table(
     YOUTUBE_CHANNELS.area,
     "listed_uploads",
-    "video_id string, uploads_playlist_id string, video_title string, video_description string, "
+    f"video_id string, {_PLAYLIST} string, video_title string, video_description string, "
     f"video_published_at timestamp, video_url string, {_FETCH}, pos int",
-    key=("video_id", "uploads_playlist_id"),
+    key=("video_id", _PLAYLIST),
+    bucket_by=("video_id",),
     versioned_by=inputs.ENTRY_ORDER,
 )
 VIDEO_STATS = Table(
@@ -60,10 +78,20 @@ VIDEO_STATS = Table(
     "video_id string, video_views bigint, video_likes bigint, video_comments bigint, "
     f"{_FETCH}, pos int",
     key=("video_id",),
+    bucket_by=("video_id",),
     versioned_by=inputs.ENTRY_ORDER,
 )
 
 
+class Fetched(NamedTuple):
+    """Rows of the three kinds of response, and channels that no longer wait for an upload."""
+
+    profiles: DataFrame
+    uploads: DataFrame
+    stats: DataFrame
+    loaded: tuple[DataFrame, ...] = ()
+
+
 def channels(responses: DataFrame) -> DataFrame:
     """The first channel of each delivery, if it has all required keys and readable counts."""
     first_items = readable_replies(responses, _CHANNEL_FIELDS).selectExpr(
@@ -157,34 +185,32 @@ def load(
 ) -> dict[str, int]:
     """Upsert channels and videos in one commit, and return the rows upserted per table.
 
-    New fetches meet what earlier runs have seen, so loading them period by period, in any order,
-    gives the same tables as loading them at once.
+    New fetches meet what earlier runs have seen. So as long as channels keep their playlists,
+    loading them bit by bit, in any order, gives the same tables as loading them at once. A channel
+    without a recent upload waits until one arrives.
     """
-    spark, playlist = warehouse.spark, ["uploads_playlist_id"]
     before = warehouse.snapshot(YOUTUBE_CHANNELS.area)
-    if before.exists(YOUTUBE_VIDEOS) and not before.exists(VIDEO_STATS):
-        # Stored videos whose statistics weren't kept would lose their counts in a partial run.
-        options = replace(options, fetched_since=None)
-    with loading(warehouse, before.area) as run, JobPool(spark) as pool:
-        profiles, uploads, stats = pool.map(staged, _fetched(spark, data_dir, roster, options))
-        run.transaction.upsert(LISTED_UPLOADS, uploads)
-        run.transaction.upsert(VIDEO_STATS, stats)
-
-        profiles = profiles.unionByName(_stored_like(before, WAITING_CHANNELS, uploads, playlist))
-        if not options.keep_profiles_without_posts:
-            listings = uploads.unionByName(_stored_like(before, LISTED_UPLOADS, profiles, playlist))
-            active = listings.select(*playlist).distinct().withColumn("is_active", F.lit(True))
-            marked = skew_safe_join(profiles, active, playlist, "left")
-            run.transaction.upsert(WAITING_CHANNELS, marked.where("is_active IS NULL"))
-            profiles = marked.where("is_active").drop("is_active")
-        run.upsert(YOUTUBE_CHANNELS, profiles)
-
-        with_new_owner = _stored_like(before, LISTED_UPLOADS, profiles, playlist)
-        with_new_counts = _stored_like(before, LISTED_UPLOADS, stats, ["video_id"])
-        uploads = union_all([uploads, with_new_owner, with_new_counts])
-        stats = stats.unionByName(_stored_like(before, VIDEO_STATS, uploads, ["video_id"]))
-        owners = run.transaction.read(YOUTUBE_CHANNELS)
-        run.upsert(YOUTUBE_VIDEOS, videos(uploads, owners, latest_stats(stats)))
+    if before.exists(YOUTUBE_VIDEOS) and not before.exists(PLAYLIST_VIDEOS):
+        # Stored videos whose sources weren't kept would lose their counts in a partial run.
+        options = replace(options, fetched_since=None, from_start=True)
+    with loading(warehouse, before.area, data_dir, options) as run:
+        rows = _fetched(run, roster, options)
+        run.remember(LISTED_UPLOADS, rows.uploads)
+        run.remember(PLAYLIST_VIDEOS, rows.uploads.select(*PLAYLIST_VIDEOS.key).distinct())
+        run.remember(VIDEO_STATS, rows.stats)
+        if before.exists(PLAYLIST_VIDEOS):
+            rows = _with_remembered(run, before, rows)
+
+        active = _column(_PLAYLIST, rows.uploads, *rows.loaded).distinct()
+        active = active.withColumn("is_active", F.lit(True))
+        marked = skew_safe_join(rows.profiles, active, [_PLAYLIST], "left")
+        is_waiting = F.isnull("is_active") & (not options.keep_profiles_without_posts)
+        run.upsert(YOUTUBE_CHANNELS, marked.where(~is_waiting).drop("is_active"))
+        run.remember(SEEN_CHANNELS, marked.withColumn("is_waiting", is_waiting))
+
+        claimants = Keys(_column("channel_id", rows.profiles, *rows.loaded))
+        owners = run.transaction.lookup(YOUTUBE_CHANNELS, claimants)
+        run.upsert(YOUTUBE_VIDEOS, videos(rows.uploads, owners, latest_stats(rows.stats)))
     return run.transaction.rows_written
 
 
@@ -230,26 +256,49 @@ def youtube_load_videos(
     return warehouse.read(YOUTUBE_VIDEOS)
 
 
-def _fetched(
-    spark: SparkSession, data_dir: str, roster: DataFrame, options: LoadOptions
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The roster's channels, the recent uploads and the statistics fetched in the load's period."""
-    responses = options.in_period(inputs.YOUTUBE_CHANNEL_RESPONSES.read(spark, data_dir))
-    playlists = options.in_period(inputs.YOUTUBE_PLAYLIST_RESPONSES.read(spark, data_dir))
-    statistics = options.in_period(inputs.YOUTUBE_STATS_RESPONSES.read_optional(spark, data_dir))
-    profiles = channels(maybe_on_roster(responses, roster, "youtube"))
-    profiles = on_roster(profiles, roster, "youtube", "username").withColumn(
-        "profile_url", links.url(f"https://www.{options.hosts.youtube}/@{{}}", "username")
-    )
-    return profiles, recent_uploads(playlists, options), video_stats(statistics)
+def _fetched(run: PlatformLoad, roster: DataFrame, options: LoadOptions) -> Fetched:
+    """The roster's channels, the recent uploads and the statistics that this run takes, staged."""
+
+    def profiles() -> DataFrame:
+        found = channels(run.landed(inputs.YOUTUBE_CHANNEL_RESPONSES, roster))
+        url = links.url(f"https://www.{options.hosts.youtube}/@{{}}", "username")
+        return on_roster(found, roster, "youtube", "username").withColumn("profile_url", url)
+
+    def uploads() -> DataFrame:
+        return recent_uploads(run.landed(inputs.YOUTUBE_PLAYLIST_RESPONSES), options)
+
+    def stats() -> DataFrame:
+        return video_stats(run.landed(inputs.YOUTUBE_STATS_RESPONSES, is_optional=True))
+
+    return Fetched(*run.pool.map(lambda parse: run.stage(parse()), (profiles, uploads, stats)))
+
+
+def _with_remembered(run: PlatformLoad, before: Snapshot, new: Fetched) -> Fetched:
+    """Add the remembered rows that the new ones bear on. Each table is looked into once.
+
+    A channel that is loaded already and is merely fetched again brings in none of its old videos.
+    """
+
+    def recall(table: Table, keys: Keys, columns: Sequence[str] = ("*",)) -> DataFrame:
+        found = before.lookup(table, keys).select(*columns)
+        return run.stage(found) if keys.count else found
+
+    claim = ["channel_id", _PLAYLIST]
+    stored = recall(YOUTUBE_CHANNELS, Keys(new.profiles.select("channel_id")), claim)
+    new_claims = new.profiles.select(claim).distinct().join(stored, claim, "left_anti")
+    claimed = before.lookup(PLAYLIST_VIDEOS, Keys(new_claims.select(_PLAYLIST)))
+
+    touched = Keys(_column("video_id", new.uploads, new.stats, claimed))
+    uploads = new.uploads.unionByName(recall(LISTED_UPLOADS, touched))
+    stats = run.pool.submit(recall, VIDEO_STATS, touched)
+    seen = recall(SEEN_CHANNELS, Keys(uploads.select(_PLAYLIST)))
+    profiles = new.profiles.unionByName(seen.where("is_waiting").drop("is_waiting"))
+    loaded = stored, seen.where("NOT is_waiting")
+    return Fetched(profiles, uploads, new.stats.unionByName(stats.result()), loaded)
 
 
-def _stored_like(snapshot: Snapshot, table: Table, rows: DataFrame, on: list[str]) -> DataFrame:
-    """The stored rows that agree with any of ``rows`` in the key columns ``on``."""
-    if not snapshot.exists(table):
-        return snapshot.read(table)
-    wanted = rows.select(*on).distinct()
-    return snapshot.read(table, lambda stored: skew_safe_join(stored, wanted, on, "left_semi"))
+def _column(name: str, *frames: DataFrame) -> DataFrame:
+    return union_all(frame.select(name) for frame in frames)
 
 
 def _plain_text(column: str, blanked_characters: str) -> Column:

@@ -47,7 +47,8 @@ class InputTable:
 
     def stream(self, spark: SparkSession, data_dir: str, bytes_per_batch: int) -> DataFrame:
         """Follow the table's folder and its subfolders; a batch has at least one whole file."""
-        reader = spark.readStream.option("maxBytesPerTrigger", bytes_per_batch)
+        # By default Spark skips files a week older than the newest, such as a restored backlog.
+        reader = spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="999999d")
         return self._scan(spark, reader, data_dir)
 
     def _scan(
@@ -92,6 +93,14 @@ LANDED_TABLES = (
     X_RESPONSES,
 )
 
+# Where each platform's profiles land.
+PROFILE_SOURCES = {
+    "instagram": INSTAGRAM_RESPONSES,
+    "youtube": YOUTUBE_CHANNEL_RESPONSES,
+    "tiktok": TIKTOK_PAGES,
+    "x": X_RESPONSES,
+}
+
 ROSTER = InputTable(
     "handle_roster",
     "id bigint, instagram_username string, youtube_username string, tiktok_username string, "

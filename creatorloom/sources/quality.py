@@ -1,25 +1,38 @@
 """Checking rows against a table's constraints, so that a bad row doesn't fail its batch."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from creatorloom.operators.joins import skew_safe_join
-from creatorloom.operators.staging import RowCounter, staged
+from creatorloom.operators.staging import staged
+from creatorloom.sources.buckets import Keys
 from creatorloom.sources.tables import Table
 
 _MAX_BROADCAST_KEYS = 100_000
+_ORIGIN = ("seq", "pos")
+_JSON_OPTIONS = {
+    "ignoreNullFields": "false",
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
 
 
 def with_broken_rule(
-    rows: DataFrame, table: Table, parents: DataFrame | None = None, also: Sequence[Table] = ()
+    rows: DataFrame,
+    table: Table,
+    parents: DataFrame | None = None,
+    also: Sequence[Table] = (),
+    stored_parents: Callable[[Keys], DataFrame] | None = None,
 ) -> DataFrame:
     """Add ``rule``: the first constraint that a row breaks, or null if it may be stored.
 
     In order: ``null_key``, ``too_long``, ``bad_count``, ``out_of_range`` (too big for a 32-bit
-    column) and, if the keys of the parent table are given, ``no_parent``. Rows that carry the
-    columns of several tables can be held to the constraints of those in ``also`` as well.
+    column) and, if the keys of the parent table are given, ``no_parent``. Only keys that aren't
+    among these ``parents`` are passed on to ``stored_parents``. Rows that carry the columns of
+    several tables can be held to the constraints of those in ``also`` as well.
     """
     tables = [table, *also]
     violations = {
@@ -39,8 +52,7 @@ def with_broken_rule(
     }
     checked = rows
     if parents is not None:
-        column, parent = table.parent
-        checked = _with_orphans(rows, column, parents.selectExpr(f"{parent.key[0]} AS {column}"))
+        checked = _with_orphans(rows, table, parents, stored_parents)
         violations["no_parent"] = ["_is_orphan"]
     cases = " ".join(
         f"WHEN {' OR '.join(tests)} THEN '{rule}'" for rule, tests in violations.items() if tests
@@ -48,27 +60,45 @@ def with_broken_rule(
     return checked.selectExpr(*rows.columns, f"CASE {cases} END AS rule")
 
 
-def rejects(checked: DataFrame, table: Table) -> DataFrame:
-    """Quarantine records for the checked rows that break a rule.
+def rejects(checked: DataFrame, table: Table, *keep: str) -> DataFrame:
+    """Quarantine records for the checked rows that break a rule, and the columns to ``keep``.
 
     Rows without a ``pos`` stand for a whole fetch and get 0; rows without a ``seq`` get null.
     """
     present = checked.columns
-    values = F.struct(*(name for name in present if name not in ("seq", "pos", "rule")))
+    values = F.struct(*(name for name in present if name not in (*_ORIGIN, "rule", *keep)))
     return checked.where("rule IS NOT NULL").select(
         F.lit(table.written_by).alias("target"),
         F.expr("seq" if "seq" in present else "bigint(NULL)").alias("seq"),
         F.expr("pos" if "pos" in present else "0").alias("pos"),
         "rule",
         F.col(table.key[0]).alias("row_key"),
-        F.to_json(values, {"ignoreNullFields": "false", "timeZone": "UTC"}).alias("row_json"),
+        F.to_json(values, _JSON_OPTIONS).alias("row_json"),
+        *keep,
     )
 
 
-def _with_orphans(rows: DataFrame, column: str, known: DataFrame) -> DataFrame:
+def orphans(quarantined: DataFrame, table: Table, schema: StructType) -> DataFrame:
+    """The quarantined rows that only lacked their parent, each restored as ``row``."""
+    own = quarantined.where(f"target = '{table.written_by}' AND rule = 'no_parent'")
+    row = F.from_json("row_json", schema)
+    for name in _ORIGIN:
+        row = row.withField(name, F.col(name))
+    return own.withColumn("row", row)
+
+
+def _with_orphans(
+    rows: DataFrame, table: Table, parents: DataFrame, stored: Callable[[Keys], DataFrame] | None
+) -> DataFrame:
     """Add ``_is_orphan``. Few parents are usually missing, which spares the rows a shuffle."""
-    missing = RowCounter(rows.select(column).distinct().join(known, column, "left_anti"))
-    flagged = staged(missing.rows).selectExpr("*", "true AS _is_orphan")
-    if missing.total <= _MAX_BROADCAST_KEYS:
+    column, parent = table.parent
+
+    def without(keys: DataFrame, known: DataFrame) -> DataFrame:
+        return keys.join(known.selectExpr(f"{parent.key[0]} AS {column}"), column, "left_anti")
+
+    missing = Keys(without(rows.select(column).distinct(), parents))
+    absent = without(missing.rows, stored(missing)) if stored else missing.rows
+    flagged = absent.selectExpr("*", "true AS _is_orphan")
+    if missing.count <= _MAX_BROADCAST_KEYS:
         return rows.join(F.broadcast(flagged), column, "left")
     return staged(skew_safe_join(rows, flagged, [column], "left"))

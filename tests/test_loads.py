@@ -14,6 +14,7 @@ from creatorloom.sources.warehouse import Transaction, Warehouse
 from tests.support import brute_force
 from tests.support.faults import Stopped, stop_at_commit
 from tests.support.tables import assert_same_rows, read_rows, rows_of, sql_rows, write_tables
+from tests.support.work import work_done
 
 
 def test_a_new_handle_map_replaces_the_old_one_only_when_it_is_complete(
@@ -114,6 +115,12 @@ def test_backfill_goes_on_with_the_first_uncommitted_week(spark, awkward_dir, tm
     assert_same_rows(rows_of(users), sql_rows("instagram_load_users", awkward_dir))
 
 
+def test_a_week_of_the_backfill_costs_only_the_jobs_that_write_it(spark, sample_dir):
+    with work_done(spark) as work:
+        weeks = instagram_load.instagram_weekly_backfill(spark, sample_dir)
+    assert work.jobs <= 50 + 8 * weeks.count()
+
+
 def test_refresh_survives_one_platform_failing_and_resumes_with_it(
     spark, awkward_dir, tmp_path, monkeypatch
 ):
