@@ -1,5 +1,6 @@
 """The health of Instagram collection while it runs."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -7,10 +8,12 @@ from pyspark.sql import functions as F
 
 from creatorloom.functions import times
 from creatorloom.operators.joins import skew_safe_join
+from creatorloom.operators.staging import staged_with
 from creatorloom.plans.platforms import instagram
 from creatorloom.sources.inputs import INSTAGRAM_RESPONSES
 from creatorloom.sources.tables import Table
 from creatorloom.sources.warehouse import Transaction, Warehouse
+from creatorloom.streaming.history import Funnel
 from creatorloom.streaming.runner import DEFAULT_BATCHES, StreamJob, stored_near
 
 HOURLY_HEALTH = Table(
@@ -38,7 +41,7 @@ def hourly_health() -> StreamJob:
     failures = " + ".join(status.lower() for status in instagram.FAILED_STATUSES)
 
     def add_to_hours(transaction: Transaction, batch: DataFrame) -> None:
-        fetches = _first_deliveries(transaction, batch).select(
+        fetches = batch.select(
             times.utc_hour("fetched_at").alias("hour_start"),
             *(F.expr(f"bigint({test}) AS {name}") for name, test in outcomes.items()),
         )
@@ -53,7 +56,7 @@ def hourly_health() -> StreamJob:
         # The table has one row per hour whatever the traffic, so it is simply rewritten.
         transaction.replace(HOURLY_HEALTH, totals)
 
-    return StreamJob(HOURLY_HEALTH.area, [INSTAGRAM_RESPONSES], _statuses, add_to_hours)
+    return _on_new_fetches(HOURLY_HEALTH.area, add_to_hours)
 
 
 def stream_fetch_health_hourly(
@@ -79,8 +82,7 @@ def retry_sessions(gap: timedelta = timedelta(minutes=30)) -> StreamJob:
     def merge_into_sessions(transaction: Transaction, batch: DataFrame) -> None:
         ending = "struct(fetched_at AS ended_at, seq AS final_seq, status AS final_status)"
         arrived = (
-            _first_deliveries(transaction, batch)
-            .groupBy("handle", times.period_number("fetched_at", gap).alias("period"))
+            batch.groupBy("handle", times.period_number("fetched_at", gap).alias("period"))
             .agg(
                 F.min("fetched_at").alias("started_at"),
                 F.count("*").alias("attempts"),
@@ -102,7 +104,7 @@ def retry_sessions(gap: timedelta = timedelta(minutes=30)) -> StreamJob:
         changes = _changed_sessions(spans, gap)
         transaction.upsert(SESSIONS, changes, delete_when=F.col("is_absorbed"))
 
-    return StreamJob(SESSIONS.area, [INSTAGRAM_RESPONSES], _statuses, merge_into_sessions)
+    return _on_new_fetches(SESSIONS.area, merge_into_sessions)
 
 
 def stream_retry_sessions(
@@ -121,16 +123,22 @@ def _statuses(responses: DataFrame) -> DataFrame:
     return instagram.parse(responses).select("seq", "handle", "fetched_at", "status")
 
 
-def _first_deliveries(transaction: Transaction, batch: DataFrame) -> DataFrame:
-    """The batch's fetches that no earlier batch had, once each; they are now noted as seen.
+def _on_new_fetches(area: str, apply: Callable[[Transaction, DataFrame], None]) -> StreamJob:
+    """A job that gives ``apply`` the status of each fetch once, answered or not.
 
     A copy has the time of its original, however much later it arrives.
     """
     schema = "seq bigint, fetched_at timestamp"
-    seen = Table(transaction.area, "seen_fetches", schema, key=("seq",), sort_by="fetched_at")
-    earlier = stored_near(transaction, seen, batch)
-    transaction.upsert(seen, batch.select(*seen.columns).distinct())
-    return skew_safe_join(batch, earlier, ["seq"], "left_anti").distinct()
+    seen = Table(area, "seen_fetches", schema, key=("seq",), sort_by="fetched_at")
+
+    def apply_once(transaction: Transaction, batch: DataFrame) -> Funnel:
+        unseen = skew_safe_join(batch, stored_near(transaction, seen, batch), ["seq"], "left_anti")
+        fetches, funnel = staged_with(unseen.distinct(), repeated=F.count("*"))
+        transaction.upsert(seen, fetches)
+        apply(transaction, fetches)
+        return funnel
+
+    return StreamJob(area, [INSTAGRAM_RESPONSES], _statuses, apply_once, takes="true")
 
 
 def _changed_sessions(spans: DataFrame, gap: timedelta) -> DataFrame:

@@ -1,6 +1,7 @@
 """Instagram profiles as they land: the current user table, and alerts on follower jumps."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,14 +9,15 @@ from pyspark.sql import functions as F
 from creatorloom.operators.joins import skew_safe_join
 from creatorloom.operators.ordered import OrderedGroups
 from creatorloom.operators.rows import latest_per_key, no_rows, union_all
-from creatorloom.operators.staging import staged
+from creatorloom.operators.staging import staged_with
 from creatorloom.plans.discovery.roster import on_roster, roster_handle
 from creatorloom.plans.platforms import instagram, instagram_load
 from creatorloom.plans.platforms.loading import DEFAULTS, Load, LoadOptions
-from creatorloom.sources import inputs
+from creatorloom.sources import inputs, quality
 from creatorloom.sources.inputs import ANSWERED, FETCH_ORDER, INSTAGRAM_RESPONSES
 from creatorloom.sources.tables import INSTAGRAM_USERS, Table
 from creatorloom.sources.warehouse import Snapshot, Transaction, Warehouse
+from creatorloom.streaming.history import Funnel, batch_history, outcome_totals
 from creatorloom.streaming.runner import DEFAULT_BATCHES, StreamJob
 
 # The stream has its own area, so it can run beside the batch load.
@@ -56,30 +58,34 @@ def user_upserts(data_dir: str, options: LoadOptions = DEFAULTS) -> StreamJob:
         if transaction.marks.get("has_pending"):
             upsert(transaction, no_rows(transaction.spark, PENDING_USERS.schema))
 
-    def incoming_users(responses: DataFrame) -> DataFrame:
-        parsed = instagram.parse(responses.where(ANSWERED), ["timestamp"])
-        if not options.keep_profiles_without_posts:
-            parsed = parsed.where(instagram.recent_post_count(options) > 0)
-        return instagram.profiles(parsed, options.hosts)
-
-    def upsert(transaction: Transaction, users: DataFrame) -> None:
+    def upsert(transaction: Transaction, users: DataFrame) -> Funnel:
         spark = transaction.spark
         if not instagram_load.has_business_account(spark, data_dir):
             transaction.upsert(PENDING_USERS, users.distinct())
             transaction.marks["has_pending"] = True
-            return
+            return {"waiting": 0}
+        users = users.withColumn("is_new", F.lit(True))
         if transaction.marks.pop("has_pending", False):
-            users = users.unionByName(transaction.read(PENDING_USERS))
+            users = union_all([users, transaction.read(PENDING_USERS)])
             transaction.replace(PENDING_USERS, users.limit(0))
         # Narrowed to the batch's handles first, the roster is scanned but not shuffled.
         is_fetched = roster_handle("instagram") == F.col("handle")
         roster = inputs.ROSTER.read(spark, data_dir)
         roster = roster.join(users.select("handle").distinct(), is_fetched, "left_semi")
+        checked, funnel = staged_with(
+            quality.with_broken_rule(on_roster(users, roster, "instagram"), LIVE_USERS),
+            off_roster=F.count("is_new"),
+            quarantined=F.expr("count_if(is_new AND rule IS NULL)"),
+        )
         run = Load(transaction)
-        run.upsert(LIVE_USERS, staged(on_roster(users, roster, "instagram")))
+        run.upsert(LIVE_USERS, checked.drop("is_new", "rule"))
         run.write_quarantine()
+        return funnel
 
-    return StreamJob(LIVE_USERS.area, [INSTAGRAM_RESPONSES], incoming_users, upsert, prepare)
+    profiles = partial(instagram.offered_profiles, options=options)
+    return StreamJob(
+        LIVE_USERS.area, [INSTAGRAM_RESPONSES], profiles, upsert, prepare, row_per_delivery=True
+    )
 
 
 def stream_instagram_upsert(
@@ -95,6 +101,19 @@ def stream_instagram_upsert(
     return warehouse.read(LIVE_USERS)
 
 
+def stream_delivery_outcomes(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    batches: int = DEFAULT_BATCHES,
+    options: LoadOptions = DEFAULTS,
+) -> DataFrame:
+    """Catch the user stream up, and return from its history what became of all deliveries."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    user_upserts(data_dir, options).catch_up(warehouse, data_dir, batches)
+    return outcome_totals(warehouse.read(batch_history(LIVE_USERS.area)))
+
+
 def follower_alerts(min_percent: int = 10) -> StreamJob:
     """Alerts on observations that differ from the one before by at least ``min_percent``.
 

@@ -2,8 +2,8 @@
 
 No stream uses a watermark, because fetches arrive days late and none may be dropped. What a stream
 must remember of single fetches therefore never expires, and is kept in warehouse tables rather than
-in the executors' state stores. Each batch is one commit that also records the batch's number, so a
-batch that Spark replays after a stop is recognised and changes nothing.
+in the executors' state stores. Each batch is one commit that also records the batch's number and
+its counts, so a batch that Spark replays after a stop is recognised and changes nothing.
 """
 
 import math
@@ -11,17 +11,19 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from creatorloom.files import Location
 from creatorloom.functions import times
-from creatorloom.operators.staging import staged, staging_scope
+from creatorloom.operators.rows import union_all
+from creatorloom.operators.staging import staged_with, staging_scope
 from creatorloom.settings import STREAM_BATCH_BYTES
-from creatorloom.sources.inputs import InputTable
+from creatorloom.sources.inputs import ANSWERED, InputTable
 from creatorloom.sources.tables import Table
 from creatorloom.sources.warehouse import Transaction, Warehouse
+from creatorloom.streaming.history import Funnel, record_batch
 
 DEFAULT_BATCHES = 3
 
@@ -32,13 +34,19 @@ class StreamJob:
 
     ``transform`` turns the streams of ``sources`` into one stream of changes, and ``apply`` writes
     a batch of these. ``prepare`` sets up the area's tables before the first batch.
+
+    The rest serves the history of batches. The job ``takes`` the deliveries that meet a condition.
+    If it makes a ``row_per_delivery``, one without a row was unusable; otherwise all that are taken
+    count as loaded, however few entries they list. ``apply`` may return its own refusals.
     """
 
     area: str
     sources: Sequence[InputTable]
     transform: Callable[..., DataFrame]
-    apply: Callable[[Transaction, DataFrame], None]
+    apply: Callable[[Transaction, DataFrame], Funnel | None]
     prepare: Callable[[Transaction], None] | None = None
+    takes: str = ANSWERED
+    row_per_delivery: bool = False
 
     def start(
         self, warehouse: Warehouse, streams: Sequence[DataFrame], **trigger
@@ -48,20 +56,24 @@ class StreamJob:
             with staging_scope(), warehouse.transaction(self.area) as transaction:
                 self.prepare(transaction)
 
-        def write_batch(changes: DataFrame, batch_id: int) -> None:
+        def write_batch(rows: DataFrame, batch_id: int) -> None:
             # Batch numbers start again with a new stream checkpoint, but under a new query id.
             query_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             this_batch = {"query_id": query_id, "batch_id": batch_id}
             with staging_scope(), warehouse.transaction(self.area) as transaction:
                 # Stateful steps save their state only if the batch is computed, even on a replay.
                 # The stream's own session may have adaptive execution turned off.
-                changes = staged(changes, session=warehouse.spark)
+                changes, read, funnel = self._stage(rows, warehouse.spark)
                 if transaction.marks.get("last_batch") != this_batch:
-                    self.apply(transaction, changes)
+                    funnel |= self.apply(transaction, changes) or {}
+                    record_batch(transaction, this_batch, read, funnel)
                     transaction.marks["last_batch"] = this_batch
 
+        # Spark reports metrics observed on the stream itself only after the batch's commit. So each
+        # delivery sends a one-column row along with the changes, to be counted inside the batch.
+        tallies = (stream.selectExpr(f"({self.takes}) IS TRUE AS _is_taken") for stream in streams)
         return (
-            self.transform(*streams)
+            union_all([self.transform(*streams), *tallies])
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{warehouse.root}/{self.area}/_stream")
             .foreachBatch(write_batch)
@@ -91,8 +103,8 @@ class StreamJob:
     ) -> None:
         """Process the files that have landed and aren't processed yet, then stop.
 
-        A batch takes up to ``bytes_per_batch`` of each source. A source that is a single file is
-        first cut into ``batches`` parts, or into more if they would be larger than that.
+        Each source is taken in about ``batches`` parts, or in more if they would be larger than
+        ``bytes_per_batch``. A part of a folder consists of whole files.
         """
         streams = [
             self._stream(warehouse, table, data_dir, batches, bytes_per_batch)
@@ -100,6 +112,19 @@ class StreamJob:
         ]
         self.start(warehouse, streams, availableNow=True).awaitTermination()
 
+    def _stage(self, rows: DataFrame, spark: SparkSession) -> tuple[DataFrame, int, dict]:
+        """A batch's changes, the number of deliveries read, and how many of them got this far."""
+        rows, counts = staged_with(
+            rows,
+            spark,
+            read=F.count("_is_taken"),
+            taken=F.count_if("_is_taken"),
+            changes=F.count_if(F.isnull("_is_taken")),
+        )
+        usable = counts["changes" if self.row_per_delivery else "taken"]
+        funnel = {"unanswered": counts["taken"], "unusable": usable}
+        return rows.where("_is_taken IS NULL").drop("_is_taken"), counts["read"], funnel
+
     def _stream(
         self, warehouse: Warehouse, table: InputTable, data_dir: str, parts: int, max_bytes: int
     ) -> DataFrame:
@@ -110,7 +135,8 @@ class StreamJob:
         spark = warehouse.spark
         archive = Location(spark, table.path(data_dir))
         if (size := archive.file_size()) is None:
-            return table.stream(spark, data_dir, max_bytes)
+            part_bytes = math.ceil(archive.total_size() / parts)
+            return table.stream(spark, data_dir, min(part_bytes or max_bytes, max_bytes))
         parts = max(parts, math.ceil(size / max_bytes))
         with warehouse.transaction(self.area) as transaction:
             copies_dir = f"{transaction.folder}/archives"

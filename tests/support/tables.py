@@ -1,6 +1,8 @@
 """Writing small input tables, and comparing results as plain Python rows."""
 
 import math
+import os
+import time
 from collections.abc import Callable, Iterable
 from contextlib import redirect_stdout
 from datetime import UTC, datetime
@@ -41,12 +43,13 @@ def write_tables(folder: Path, rows_by_table: dict[InputTable, list[dict]]) -> s
     return str(folder)
 
 
-def land(folder: Path, table: InputTable, rows: list[dict]) -> None:
+def land(folder: Path, table: InputTable, rows: list[dict], days_old: int = 0) -> None:
     """Add one file to a table that is a folder."""
     table_folder = Path(table.path(str(folder)))
     table_folder.mkdir(parents=True, exist_ok=True)
     hidden = table_folder / ".arriving"
     pq.write_table(arrow_table(table, rows), hidden)
+    os.utime(hidden, (time.time() - days_old * 86_400,) * 2)
     hidden.rename(table_folder / f"delivery-{len(list(table_folder.iterdir()))}.parquet")
 
 

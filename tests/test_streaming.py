@@ -1,6 +1,8 @@
 """Streams give the batch result whatever the arrival order, and across stops."""
 
+import os
 import shutil
+from itertools import pairwise
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,6 +12,7 @@ from creatorloom.sources import inputs
 from creatorloom.sources.tables import Table
 from creatorloom.sources.warehouse import Warehouse
 from creatorloom.streaming import health
+from creatorloom.streaming.history import REFUSALS, batch_history
 from creatorloom.streaming.runner import StreamJob, stored_near
 from tests.support import brute_force
 from tests.support.faults import stop_at_commit
@@ -54,11 +57,21 @@ def test_stream_recovers_from_a_replayed_batch_and_takes_late_rows(
     with stop_at_commit(first_batch, after=True), pytest.raises(StreamingQueryException):
         JOBS[job](spark, str(data_dir), warehouse_dir)
 
+    # A backlog that is moved in keeps the age of its files.
     for table, rows in newest_first.items():
-        land(data_dir, table, rows[1::2] + rows[len(rows) // 4 :])
+        land(data_dir, table, rows[1::2] + rows[len(rows) // 4 :], days_old=30)
     expected = brute_force.expected_rows(job, awkward_dir)
     assert_same_rows(rows_of(JOBS[job](spark, str(data_dir), warehouse_dir)), expected)
 
+    (area,) = os.listdir(warehouse_dir)
+    batches = sorted(Warehouse(spark, warehouse_dir).read(batch_history(area)).collect())
+    landed = sum(table.read(spark, str(data_dir)).count() for table in newest_first)
+    first = sum(len(rows[: len(rows) // 2 : 2]) for rows in newest_first.values())
+    assert [(row.batch_id, row.rows_read) for row in batches] == [(0, first), (1, landed - first)]
+    for row in batches:
+        assert row.rows_refused == sum(row[refusal] for refusal in REFUSALS)
+        assert row.rows_loaded == row.rows_read - row.rows_refused > 0 < row.rows_written
+
 
 def test_an_archived_table_is_streamed_in_several_batches_and_only_once(
     spark, awkward_dir, tmp_path
@@ -71,6 +84,19 @@ def test_an_archived_table_is_streamed_in_several_batches_and_only_once(
     assert marks["last_batch"]["batch_id"] == 3
 
 
+def test_a_small_folder_is_streamed_in_several_batches_that_count_their_repeats(
+    spark, awkward_tables, tmp_path
+):
+    responses, warehouse = awkward_tables[inputs.INSTAGRAM_RESPONSES], Warehouse(spark)
+    for start in (0, 40, 80):
+        land(tmp_path, inputs.INSTAGRAM_RESPONSES, responses[start : start + 60], 100 - start)
+    health.hourly_health().catch_up(warehouse, str(tmp_path), batches=3)
+    batches = sorted(warehouse.read(batch_history(health.HOURLY_HEALTH.area)).collect())
+    known = [len({row["seq"] for row in responses[:stop]}) for stop in (0, 60, 100, 140)]
+    new = [after - before for before, after in pairwise(known)]
+    assert [(row.rows_loaded, row.repeated) for row in batches] == [(own, 60 - own) for own in new]
+
+
 def test_a_replaced_archive_and_a_lost_checkpoint_neither_lose_nor_double_fetches(
     spark, awkward_tables, tmp_path
 ):
