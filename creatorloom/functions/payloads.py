@@ -1,8 +1,5 @@
 """Strict parsing of landed JSON bodies."""
 
-import json
-
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,40 +25,3 @@ def json_object(body: ColumnOrName, fields: str) -> Column:
     END"""
     parsed = f"from_json(envelope, '{schema}', {_STRICT})"
     return apply_sql(f"envelope -> {let_sql('parsed', parsed, whole_object)}", envelope)
-
-
-def leaf_paths(body: ColumnOrName) -> Column:
-    """The sorted paths, like 'items[].snippet.title', of a JSON object's scalar values.
-
-    Null unless ``body`` is one whole JSON object. No schema can describe unknown fields of any
-    depth, so this alone runs in Python. Its helpers are nested to be shipped along with it.
-    """
-
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
-
-    def paths_in(document: dict) -> list[str]:
-        found, pending = set(), list(document.items())
-        while pending:
-            path, value = pending.pop()
-            if isinstance(value, dict):
-                pending += [(f"{path}.{key}", child) for key, child in value.items()]
-            elif isinstance(value, list):
-                pending += [(f"{path}[]", child) for child in value]
-            elif value is not None:
-                found.add(path)
-        return sorted(found)
-
-    @F.arrow_udf("array<string>")
-    def paths(bodies: pa.Array) -> pa.Array:
-        decoder = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=refuse)
-        results = []
-        for text in bodies.to_pylist():
-            try:
-                document = decoder.decode(text or "")
-            except (ValueError, RecursionError):
-                document = None
-            results.append(paths_in(document) if isinstance(document, dict) else None)
-        return pa.array(results, pa.list_(pa.string()))
-
-    return paths(body)

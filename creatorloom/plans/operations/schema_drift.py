@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from creatorloom.functions import html, links, text, times
 from creatorloom.functions.expressions import computed_once
-from creatorloom.functions.payloads import leaf_paths
 from creatorloom.operators.joins import skew_safe_join
+from creatorloom.operators.json_paths import leaf_paths
 from creatorloom.operators.rows import union_all
 from creatorloom.operators.staging import staged
 from creatorloom.plans.discovery import matching, search
@@ -30,27 +30,27 @@ PageTest = Callable[[str], Column]
 
 def field_coverage(responses: DataFrame) -> DataFrame:
     """Per ``source`` and path: how many readable responses have a value there, and since when."""
-    with_paths = responses.select("source", "seq", "fetched_at", leaf_paths("body").alias("paths"))
-    # Most responses share their set of paths with many others, so the sets are counted first.
-    shapes = staged(
-        with_paths.distinct()
-        .groupBy("source", "paths")
-        .agg(
-            F.count("*").alias("responses"),
-            F.min("fetched_at").alias("first_seen_at"),
-            F.max("fetched_at").alias("last_seen_at"),
-        )
-    ).where("paths IS NOT NULL")
-    totals = shapes.groupBy("source").agg(F.sum("responses").alias("readable"))
-    fields = (
-        shapes.withColumn("path", F.explode("paths"))
+    # A response is one bit in a word for 64 numbers, so its copies and repeated paths count once.
+    marked = responses.selectExpr(
+        "source",
+        "shiftright(seq, 6) AS word",
+        "shiftleft(1L, int(seq & 63)) AS bits",
+        "fetched_at AS first_seen_at",
+        "fetched_at AS last_seen_at",
+        "body",
+    )
+    merges = {"bits": "bit_or", "first_seen_at": "min", "last_seen_at": "max"}
+    paths = staged(
+        leaf_paths(marked, "body", merges)
         .groupBy("source", "path")
         .agg(
-            F.sum("responses").alias("responses"),
+            F.sum(F.bit_count("bits")).alias("responses"),
             F.min("first_seen_at").alias("first_seen_at"),
             F.max("last_seen_at").alias("last_seen_at"),
         )
     )
+    fields = paths.where("path IS NOT NULL")
+    totals = paths.where("path IS NULL").selectExpr("source", "responses AS readable")
     return skew_safe_join(fields, totals, ["source"]).selectExpr(
         "source",
         "path",

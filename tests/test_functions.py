@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from creatorloom.functions import counts, links, payloads, text, times
+from creatorloom.operators import json_paths
 from tests.support import brute_force
 from tests.support.tables import evaluate
 
@@ -171,6 +172,15 @@ def test_leaf_paths(spark):
     cases = {
         '{"b":[[1],{"\\u0063":""}],"a":false,"n":null,"e":{},"l":[]}': ["a", "b[].c", "b[][]"],
         '{"k":' * 60 + "1" + "}" * 60: [".".join("k" * 60)],
+        '{"k":' * 8 + '[null,{},"[]"]' + "}" * 8: [".".join("k" * 8) + "[]"],
+        '{"k":' * 8 + "null" + "}" * 8: [],
+        '{"a":1,"a" :2,"b":{"1:c":"\\":","":1e999,"d":1e-999}}': ["a", "b.", "b.1:c", "b.d"],
         "{}": [],
     }
-    check(spark, payloads.leaf_paths, cases | dict.fromkeys(NOT_ONE_OBJECT))
+    cases |= dict.fromkeys(NOT_ONE_OBJECT)
+    bodies = spark.createDataFrame(enumerate(cases), "case int, body string").coalesce(1)
+    found = json_paths.leaf_paths(bodies.selectExpr("*", "1 AS one"), "body", {"one": "max"})
+    paths = dict(found.groupBy("case").agg({"path": "collect_list"}).collect())
+    assert {case: sorted(own) for case, own in paths.items()} == {
+        case: own for case, own in enumerate(cases.values()) if own is not None
+    }
