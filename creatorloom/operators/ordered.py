@@ -9,7 +9,7 @@ the rest of its group (the last row before it, a sum) is handed over through a s
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from creatorloom.functions.expressions import ColumnOrName
@@ -41,6 +41,14 @@ class OrderedGroups:
     def rows(self) -> DataFrame:
         return self.sliced.drop(_SLICE)
 
+    def staged(self) -> "OrderedGroups":
+        """Keep the columns added so far, which further steps would otherwise compute again."""
+        return replace(self, sliced=staged(self.sliced))
+
+    def with_columns(self, **columns: Column) -> "OrderedGroups":
+        """Add values that depend only on their own row."""
+        return replace(self, sliced=self.sliced.withColumns(columns))
+
     def with_previous(self, name: str, value: ColumnOrName) -> "OrderedGroups":
         """Add the last non-null ``value`` among the group's earlier rows."""
         position = F.when(F.isnotnull(value), F.struct(*self.order))

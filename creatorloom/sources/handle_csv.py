@@ -1,51 +1,76 @@
-"""Handle lists kept as CSV files."""
+"""Handle lists kept as CSV files.
+
+A quoted field may hold line breaks, so Spark's CSV reader gives each file to one task. Here files
+are read as lines instead, by as many tasks as their size calls for. Whether a line ends inside
+quotes depends only on whether it starts there, and these steps are chained afterwards. Only files
+that do have such a line need that.
+
+All files are read once, with errors ignored. One is accepted if all its bytes came through.
+"""
 
 import logging
-import re
+from collections.abc import Iterator
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from creatorloom.functions import text
 from creatorloom.operators.joins import skew_safe_join
-from creatorloom.operators.rows import no_rows
-from creatorloom.operators.staging import staged
+from creatorloom.operators.ordered import OrderedGroups
+from creatorloom.operators.rows import no_rows, union_all
+from creatorloom.operators.staging import staged, staged_with
 
 log = logging.getLogger(__name__)
 
-_FILES_NAMED_IN_LOG = 20
-_FILE = "_metadata.file_path"
-_SCHEME = "^[^/]*:/+"
+# A record of several lines that is longer than this comes from a stray quote.
+MAX_RECORD_BYTES = 2**20
+
+# The endings of compressed files, and their codecs.
+CODECS = {"gz": "gzip", "deflate": "gzip", "bz2": "bz2", "zst": "zstd"}
+
+_FILES_NAMED_IN_LOG = 100
+_BYTE_ORDER_MARK_BYTES = 3
+
+# A quote opens a field only at its start, and is doubled inside it.
+_INSIDE_QUOTES = '(?:[^"]++|"")*+'
+_FIELD = f'(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+'
+_LEAVES_QUOTE_OPEN = rf'^(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z'
+_FIRST_FIELD = f'^(?:"({_INSIDE_QUOTES})")?([^,]*+)'
 
 
 def read_handles(spark: SparkSession, path: str) -> DataFrame:
     """The trimmed first field, as ``handle``, of every record in headerless UTF-8 CSV files.
 
     ``path`` is a file, a folder or a glob. Blank lines give nothing, and an empty first field gives
-    ''. A file that is absent, damaged or not UTF-8 is logged and left out.
+    ''. A file that is absent, damaged or not UTF-8, or has a quote that isn't closed, is logged and
+    left out whole.
     """
     try:
-        lines = spark.read.option("ignoreMissingFiles", "true").text(path)
+        lines, sizes = read_lines(spark, path), _file_sizes(spark, path)
     except AnalysisException as error:
         log.error("Cannot read handles from %s: %s", path, error)
         return no_rows(spark, "handle string")
-    is_readable, undecodable = _read_through(lines)
-    # Left to guess the line ending, the reader goes by the first one, even inside quotes, and
-    # rewrites the others. With a fixed one, a blank Windows line is a lone carriage return.
-    records = (
-        spark.read.schema("field string, next_field string")
-        .options(multiLine="true", lineSep="\n", escape='"', ignoreMissingFiles="true")
-        .csv(path)
-        .where(is_readable)
-        .where("field IS DISTINCT FROM chr(13) OR next_field IS NOT NULL")
-        .select("field", _FILE)
+    lines = staged(lines)
+    files, figures = staged_with(
+        _file_verdicts(lines, sizes),
+        faulty=F.count("fault"),
+        with_breaks=F.count_if(F.isnull("fault") & F.col("has_breaks")),
     )
-    if examples := [row.file_path for row in undecodable.take(_FILES_NAMED_IN_LOG)]:
-        log.error("Cannot read handles from files that are not UTF-8, such as %s", examples)
-        records = skew_safe_join(records, undecodable, ["file_path"], "left_anti")
-    return records.select(text.trimmed(text.empty_if_null("field")).alias("handle"))
+    if figures["faulty"]:
+        _log_faults(files)
+
+    def lines_of(condition: str) -> DataFrame:
+        chosen = files.where(f"fault IS NULL AND {condition}").select("file")
+        return skew_safe_join(lines, chosen, ["file"])
+
+    records = lines_of("NOT has_breaks").select("value")
+    if figures["with_breaks"]:
+        records = records.union(_joined_lines(lines_of("has_breaks")))
+    quoted, plain = (F.regexp_extract("value", _FIRST_FIELD, group) for group in (1, 2))
+    field = F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), plain)
+    return records.where(~F.col("value").isin("", "\r")).select(text.trimmed(field).alias("handle"))
 
 
 def count_handles(spark: SparkSession, path: str) -> DataFrame:
@@ -53,21 +78,106 @@ def count_handles(spark: SparkSession, path: str) -> DataFrame:
     return read_handles(spark, path).groupBy("handle").agg(F.count("*").alias("records"))
 
 
-def _read_through(lines: DataFrame) -> tuple[Column, DataFrame]:
-    """A test for the files that can be read to their end, and those of them that aren't UTF-8.
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``file``'s lines, in the order of ``split`` and ``line``, as far as it can be read."""
+    return (
+        _tolerant_reader(spark)
+        .text(path, lineSep="\n")
+        .select(
+            F.expr("_metadata.file_path AS file"),
+            F.expr("_metadata.file_block_start AS split"),
+            F.monotonically_increasing_id().alias("line"),
+            "value",
+            F.col("value").rlike(_LEAVES_QUOTE_OPEN).alias("opens"),
+        )
+    )
+
+
+def _tolerant_reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.options(ignoreMissingFiles="true", ignoreCorruptFiles="true")
+
+
+def _file_sizes(spark: SparkSession, path: str) -> DataFrame:
+    """How many bytes of text each file should give; null for a compressed one that is damaged."""
+    codecs = CODECS
+
+    # Nested, so that it is shipped with the job.
+    @F.arrow_udf("bigint")
+    def unpacked_size(endings: pa.Array, contents: pa.Array) -> pa.Array:
+        def sizes() -> Iterator[int | None]:
+            for ending, content in zip(endings.to_pylist(), contents):
+                try:
+                    with pa.input_stream(content.as_buffer(), codecs[ending]) as stream:
+                        yield sum(map(len, iter(lambda: stream.read(2**20), b"")))
+                except OSError:
+                    yield None
 
-    Told to ignore damaged files, Spark keeps their first part and doesn't say which they are. So
-    the read is allowed to fail, and is repeated without the file that it names.
+        return pa.array(list(sizes()), pa.int64())
+
+    listed = _tolerant_reader(spark).format("binaryFile").load(path)
+    ending = F.substring_index("_metadata.file_name", ".", -1)
+    file, is_packed = F.expr("_metadata.file_path AS file"), ending.isin(*CODECS)
+    plain = listed.where(~is_packed).select(file, F.col("length").alias("size"))
+    return plain.union(listed.where(is_packed).select(file, unpacked_size(ending, "content")))
+
+
+def _file_verdicts(lines: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Per file: its ``fault``, if any, and whether a quoted field ``has_breaks``."""
+    fault = f"""CASE
+        WHEN max(size) IS NULL THEN 'damaged'
+        WHEN zeroifnull(sum(octet_length(value) + 1)) + {_BYTE_ORDER_MARK_BYTES} < max(size)
+            THEN 'damaged'
+        WHEN NOT every(is_valid_utf8(value)) THEN 'not UTF-8'
+    END AS fault"""
+    figures = F.expr(fault), F.expr("any(opens) AS has_breaks")
+    return union_all([lines, sizes]).groupBy("file").agg(*figures)
+
+
+def _joined_lines(lines: DataFrame) -> DataFrame:
+    """The records, as ``value``, of files in which some span several lines."""
+    placed = _with_records(lines)
+    is_whole = "NOT starts_inside AND NOT ends_inside"
+    pieces = placed.where(f"NOT ({is_whole})")
+    is_unclosed = f"every(ends_inside) OR sum(octet_length(value) + 1) > {MAX_RECORD_BYTES}"
+    faulty = pieces.groupBy("file", "record").agg(F.expr(f"{is_unclosed} AS is_unclosed"))
+    faulty = faulty.where("is_unclosed").selectExpr("file", "'unclosed quote' AS fault").distinct()
+    faulty, figures = staged_with(faulty, count=F.count("*"))
+    if figures["count"]:
+        _log_faults(faulty)
+        placed = skew_safe_join(placed, faulty, ["file"], "left_anti")
+    in_order = F.sort_array(F.collect_list(F.struct("split", "line", "value")))["value"]
+    pieces = placed.where(f"NOT ({is_whole})").groupBy("file", "record")
+    joined = pieces.agg(F.array_join(in_order, "\n").alias("value"))
+    return placed.where(is_whole).select("value").union(joined.select("value"))
+
+
+def _with_records(lines: DataFrame) -> DataFrame:
+    """Add whether each line ``starts_inside`` and ``ends_inside`` quotes, and its ``record``.
+
+    A line keeps the state, flips it, or sets it whatever it was. So the state before a line follows
+    from the last line that set it, and from the number of flips since then.
     """
-    damaged: list[str] = []
-    while True:
-        is_readable = ~F.regexp_replace(_FILE, _SCHEME, "").isin(damaged)
-        undecodable = lines.where(is_readable).where("NOT is_valid_utf8(value)").select(_FILE)
-        try:
-            return is_readable, staged(undecodable.distinct())
-        except (Py4JJavaError, PySparkException) as error:
-            named = re.search(r"FAILED_READ_FILE.*? reading file (\S+)\.\s", str(error))
-            if not named or (file := re.sub(_SCHEME, "", named[1])) in damaged:
-                raise
-            log.error("Cannot read handles from the damaged file %s", named[1])
-            damaged.append(file)
+    stays_open = F.concat(F.lit('"'), "value").rlike(_LEAVES_QUOTE_OPEN)
+    steps = lines.withColumn("stays_open", stays_open)
+    steps = steps.selectExpr("*", "bigint(opens AND NOT stays_open) AS flip")
+    states = (
+        OrderedGroups.of(steps, ["file"], ["split", "line"])
+        .with_running_sum("flips", "flip")
+        .with_previous("last_set", F.expr("IF(opens = stays_open, flips + int(opens), NULL)"))
+        .with_columns(starts_inside=F.expr("(zeroifnull(last_set) + flips - flip) % 2 = 1"))
+        .staged()
+    )
+    own_start = F.expr("IF(starts_inside, NULL, struct(split, line))")
+    started = states.with_previous("record", own_start).rows
+    return staged(
+        started.select(
+            *("file", "split", "line", "value", "starts_inside"),
+            F.expr("IF(starts_inside, stays_open, opens) AS ends_inside"),
+            F.coalesce(own_start, "record").alias("record"),
+        )
+    )
+
+
+def _log_faults(files: DataFrame) -> None:
+    for row in files.where("fault IS NOT NULL").take(_FILES_NAMED_IN_LOG):
+        log.error("Cannot read handles from %s: %s", row.file, row.fault)

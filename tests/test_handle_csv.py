@@ -1,8 +1,15 @@
 """Importing made-up handle lists."""
 
+import bz2
+import csv
 import gzip
+import io
+import random
+from collections import Counter
 
-from creatorloom.sources.handle_csv import count_handles
+from creatorloom.functions.text import WHITE_SPACE
+from creatorloom.sources.handle_csv import count_handles, read_lines
+from tests.support.work import work_done
 
 
 def imported(spark, path) -> dict[str, int]:
@@ -44,3 +51,41 @@ def test_files_that_are_cut_off_are_left_out_whole(spark, tmp_path, caplog):
         (tmp_path / name).write_bytes(packed[: len(packed) // 2])
     assert imported(spark, tmp_path) == {"ana": 1}
     assert "cut.csv.gz" in caplog.text and "too.csv.gz" in caplog.text
+
+
+def test_a_large_file_is_read_by_several_tasks_wherever_its_quotes_fall(spark, tmp_path):
+    chance = random.Random(5)
+    pieces = ["a", "é", " ", ",", ",", '"', '"', '""', "\n", "\n", "\r\n"]
+    content = "".join(chance.choices(pieces, k=60_000)) + 'z"\n'
+    (tmp_path / "large.csv").write_bytes(("\ufeff" + content).encode())
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    assert read_lines(session, str(tmp_path)).rdd.getNumPartitions() > 10
+    records = csv.reader(io.StringIO(content, newline=""))
+    expected = Counter(record[0].strip(WHITE_SPACE) for record in records if record)
+    assert imported(session, tmp_path) == expected
+
+
+def test_fifty_damaged_files_cost_no_more_jobs_than_one(spark, tmp_path, caplog):
+    packed, jobs = gzip.compress(b"lost\n" * 1000), []
+    (tmp_path / "joined.csv.gz").write_bytes(gzip.compress(b"ana\n") + gzip.compress(b"bo"))
+    (tmp_path / "good.csv.bz2").write_bytes(bz2.compress(b"bo\n"))
+    (tmp_path / "empty.csv").touch()
+    for damaged in (1, 50):
+        # These files are damaged on purpose.
+        for number in range(damaged):
+            (tmp_path / f"cut{number}.csv.gz").write_bytes(packed[: -1 - number % 30])
+        with work_done(spark) as work:
+            assert imported(spark, tmp_path) == {"ana": 1, "bo": 2}
+        jobs.append(work.jobs)
+    assert jobs[1] <= jobs[0]
+    assert "cut49.csv.gz" in caplog.text and "empty.csv" not in caplog.text
+
+
+def test_a_file_with_a_quote_that_is_not_closed_is_left_out_whole(spark, tmp_path, caplog):
+    (tmp_path / "good.csv").write_text('"a\nb",1\n5" tall,2\n')
+    (tmp_path / "open.csv").write_text('bo\n"cy\ndi\n')
+    (tmp_path / "stray.csv").write_text('"' + "handle\n" * 200_000 + '"\n')
+    assert imported(spark, tmp_path) == {"a\nb": 1, '5" tall': 1}
+    assert "open.csv" in caplog.text and "stray.csv" in caplog.text
