@@ -1,16 +1,26 @@
 """All runnable jobs by name. Each takes ``(spark, data_dir)`` and returns a DataFrame."""
 
-from creatorloom.plans.analytics import audience, engagement, hashtags, identity, keywords, mentions
+from creatorloom.plans.analytics import (
+    audience,
+    engagement,
+    hashtags,
+    identity,
+    keywords,
+    mentions,
+    search_index,
+)
 from creatorloom.plans.discovery import handle_map, matching, roster, search
 from creatorloom.plans.learning import channel_match, inflation, niches, post_likes, segments
 from creatorloom.plans.operations import (
     archive,
     collection,
+    contacts,
     dashboard,
     feeds,
     keyword_lists,
     monitoring,
     publish,
+    reconciliation,
     refresh,
     requests,
     retention,
@@ -59,6 +69,9 @@ _JOBS = (
     feeds.unified_post_feed,
     publish.publish_tables_to_database,
     dashboard.creator_dashboard_tables,
+    contacts.creator_contact_directory,
+    search_index.creator_search_index,
+    reconciliation.reconcile_roster_loads,
     archive.archive_landed_fetches,
     retention.retire_stored_rows,
     keyword_lists.keyword_list_discovery,
@@ -105,6 +118,7 @@ _JOBS = (
     inflation.inflation_audit_agreement,
     discovery.stream_discover_creators,
     profiles.stream_instagram_upsert,
+    profiles.stream_delivery_outcomes,
     profiles.stream_follower_jumps,
     health.stream_fetch_health_hourly,
     health.stream_retry_sessions,

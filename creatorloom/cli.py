@@ -11,15 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creatorloom import settings
 from creatorloom.catalog import JOBS
+from creatorloom.plans.analytics import search_index
 from creatorloom.plans.discovery import handle_map
 from creatorloom.plans.discovery.roster import PLATFORMS
-from creatorloom.plans.operations import dashboard, publish, refresh
+from creatorloom.plans.operations import dashboard, publish, reconciliation, refresh
 from creatorloom.plans.platforms.loading import LoadOptions
 from creatorloom.session import build_session
 from creatorloom.sources.database import Database
 from creatorloom.sources.handle_csv import read_handles
 from creatorloom.sources.inputs import ROSTER
-from creatorloom.sources.tables import CORE_TABLES, HANDLE_MAP
+from creatorloom.sources.tables import CORE_TABLES, HANDLE_MAP, INSTAGRAM_POSTS, INSTAGRAM_USERS
 from creatorloom.sources.warehouse import Warehouse
 from creatorloom.streaming import discovery, health, profiles, videos
 
@@ -92,6 +93,33 @@ def _dashboard(spark: SparkSession, arguments: argparse.Namespace) -> None:
     dashboard.publish_dashboard(warehouse, ROSTER.read(spark, arguments.data), output)
 
 
+def _reconcile(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Trace the roster's accounts into the warehouse; fail if accepted ones are missing there."""
+    warehouse = Warehouse(spark, arguments.warehouse)
+    written = reconciliation.reconcile(
+        warehouse,
+        roster=_roster(warehouse, arguments),
+        output=Warehouse(spark, arguments.output or arguments.warehouse),
+        **_settings_for(reconciliation.reconcile, arguments),
+    )
+    if written[reconciliation.MISSING_ACCOUNTS.name]:
+        raise SystemExit("Some accepted accounts are missing from the warehouse.")
+
+
+def _index(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Replace the search index of the warehouse's Instagram creators."""
+    stored = Warehouse(spark, arguments.warehouse).snapshot(INSTAGRAM_USERS.area)
+    index = Warehouse(spark, arguments.output or arguments.warehouse)
+    search_index.build_index(index, stored.read(INSTAGRAM_USERS), stored.read(INSTAGRAM_POSTS))
+
+
+def _search(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Print the creators that fit a search text best, from the index alone."""
+    index = Warehouse(spark, arguments.warehouse)
+    for hit in search_index.search(index, arguments.words, arguments.limit).collect():
+        print(f"{hit.user_id}\t{hit.score:.3f}\t{' '.join(hit.terms)}")
+
+
 def _publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Publish the handle map and the user and post tables to the environment's database."""
     publish.publish_warehouse(Warehouse(spark, arguments.warehouse), _database())
@@ -138,6 +166,7 @@ def _settings_for(function: Callable, arguments: argparse.Namespace) -> dict:
         keep_profiles_without_posts=arguments.keep_profiles_without_posts,
         fetched_since=arguments.fetched_since,
         hosts=hosts,
+        from_start=arguments.from_start,
     )
     available = vars(options) | {
         "data_dir": arguments.data,
@@ -171,7 +200,9 @@ def _parser() -> argparse.ArgumentParser:
     rules.add_argument("--posts-per-response", type=int, default=settings.POSTS_PER_RESPONSE)
     rules.add_argument("--tweets-per-response", type=int, default=settings.TWEETS_PER_RESPONSE)
     rules.add_argument("--keep-profiles-without-posts", action="store_true")
-    rules.add_argument("--fetched-since", type=_instant, help="loads skip older fetches")
+    period = rules.add_mutually_exclusive_group()
+    period.add_argument("--fetched-since", type=_instant, help="load all fetches since this time")
+    period.add_argument("--from-start", action="store_true", help="load all fetches again")
     rules.add_argument("--keyword", action="append", help="a keyword to plan searches for")
     rules.add_argument("--place", action="append", help="a place to plan searches for")
     rules.add_argument("--archive", help="folder of the archive of landed fetches")
@@ -179,6 +210,13 @@ def _parser() -> argparse.ArgumentParser:
     for host in fields(settings.Hosts):
         rules.add_argument(f"--{host.name}-host", default=host.default)
 
+    roster = argparse.ArgumentParser(add_help=False)
+    source = roster.add_mutually_exclusive_group()
+    source.add_argument("--roster", choices=("data", "warehouse", "database"), default="data")
+    source.add_argument("--handles-csv", help="take the accounts from CSV files instead")
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--output", help="default: the warehouse")
+
     parser = argparse.ArgumentParser(prog="creatorloom")
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("list", help="List the jobs that 'run' knows.").set_defaults(command=None)
@@ -191,9 +229,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     add("discover", _discover, rules)
-    source = add("load", _load, rules).add_mutually_exclusive_group()
-    source.add_argument("--roster", choices=("data", "warehouse", "database"), default="data")
-    source.add_argument("--handles-csv", help="take the accounts from CSV files instead")
+    add("load", _load, rules, roster)
     add("refresh", _refresh, rules)
     run = add("run", _run, rules)
     run.add_argument("job", choices=JOBS, metavar="job")
@@ -202,7 +238,12 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("stream", choices=STREAMS)
     stream.add_argument("--every", help="keep running at an interval such as '1 minute'")
     stream.add_argument("--batch-bytes", type=int, default=settings.STREAM_BATCH_BYTES)
-    add("dashboard", _dashboard, rules).add_argument("--output", help="default: the warehouse")
+    add("dashboard", _dashboard, rules, output)
+    add("reconcile", _reconcile, rules, roster, output)
+    add("index", _index, output)
+    search = add("search", _search)
+    search.add_argument("words")
+    search.add_argument("--limit", type=int, default=20)
     add("publish", _publish)
     add("compact", _compact)
     return parser

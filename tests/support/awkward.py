@@ -30,6 +30,20 @@ COUNTS = [0, 1, 7, 90, 100, 110, 49_999, 50_000, 55_000, 499_999, 500_000, 10**6
 QUOTED_COUNTS = [*map(str, COUNTS * 3), "", "n/a", "12.5", "-3", "007", str(2**63)]
 
 
+def _bios_with_contacts() -> list[dict]:
+    """The last responses of some X accounts; they have no tweets."""
+    return [
+        {
+            "seq": 1_000 + number,
+            "requested_handle": handle,
+            "fetched_at": START + timedelta(days=15),
+            "http_status": 200,
+            "body": json.dumps({"description": f"{handle}@Mail.example. WWW.l.example/{handle}?"}),
+        }
+        for number, handle in enumerate(HANDLES[4:10])
+    ]
+
+
 class AwkwardData(random.Random):
     def tables(self) -> dict[inputs.InputTable, list[dict]]:
         return {
@@ -41,7 +55,7 @@ class AwkwardData(random.Random):
             inputs.YOUTUBE_CHANNEL_RESPONSES: self._landed(120, self._channel_response),
             inputs.YOUTUBE_PLAYLIST_RESPONSES: self._landed(70, self._playlist_response),
             inputs.YOUTUBE_STATS_RESPONSES: self._landed(120, self._stats_response),
-            inputs.X_RESPONSES: self._landed(70, self._x_response),
+            inputs.X_RESPONSES: self._landed(70, self._x_response) + _bios_with_contacts(),
             inputs.ROSTER: [self._roster_row(number) for number in self.sample(range(-5, 99), 22)],
             inputs.STORED_USERS: [self._stored_user(number) for number in range(4, 24)],
             inputs.STORED_POSTS: [self._stored_post(number) for number in range(60, 460)],

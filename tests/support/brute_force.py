@@ -1,5 +1,6 @@
 """Row-by-row Python versions of the jobs that have no plain SQL. Each takes a data folder."""
 
+import json
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -640,3 +641,77 @@ def creator_dashboard_tables(data_dir):
         for month, own in grouped(posts[platform, handle], "month").items()
         if creator
     ]
+
+
+def _raw_bio(platform: str, fetch: dict) -> str | None:
+    if platform == "tiktok":
+        element = dom.parse(fetch["html"]).find("h2", mark="user-bio")
+        return element.text() if element else None
+    paths = {
+        "instagram": ("business_discovery", "biography"),
+        "youtube": ("items", 0, "snippet", "description"),
+        "x": ("description",),
+    }
+    try:
+        value = json.loads(fetch["body"])
+        for step in paths[platform]:
+            value = value[step]
+    except (ValueError, TypeError, LookupError):
+        return None
+    return value
+
+
+def bio_contacts(bio: str) -> dict[str, str]:
+    found = {}
+    for run in re.findall(r"[-\w.~:/?#@&=%+]+", bio):
+        candidate = run.rstrip(".:?")
+        user, _, domain = candidate.partition("@")
+        labels = [re.fullmatch(r"[-\w]+", label) for label in domain.split(".")]
+        if candidate[:-1].lower().startswith(("http://", "https://", "www.")):
+            found[candidate] = "link"
+        elif re.fullmatch(r"[-\w.%+]+", user) and len(labels) > 1 and all(labels):
+            found[candidate.lower()] = "email"
+    return found
+
+
+def creator_contact_directory(data_dir):
+    latest = {
+        (platform, normalise(fetch["requested_handle"])): (bio, fetch["fetched_at"])
+        for platform, table in inputs.PROFILE_SOURCES.items()
+        for fetch in fetches(data_dir, table)
+        if (bio := _raw_bio(platform, fetch)) is not None
+    }
+    return [
+        account | {"contact": contact, "kind": kind, "seen_at": seen_at}
+        for account in pick(sql_rows("roster_handles", data_dir), "platform", "handle")
+        for bio, seen_at in [latest.get(tuple(account.values()), ("", None))]
+        for contact, kind in bio_contacts(bio).items()
+    ]
+
+
+def reconcile_roster_loads(data_dir):
+    incoming = {
+        "instagram": (sql_rows("instagram_incoming_users", data_dir), "user_id"),
+        "youtube": (sql_rows("youtube_incoming_channels", data_dir), "channel_id"),
+        "tiktok": (_tiktok_incoming(data_dir)[0], "username"),
+        "x": (sql_rows("x_incoming_rows", data_dir), "id"),
+    }
+    posts = Counter((post["platform"], post["account_id"]) for post in unified_post_feed(data_dir))
+    figures = defaultdict(Counter)
+    for platform, (rows, key) in incoming.items():
+        by_fetch, suppliers = grouped(rows, "seq"), {}
+        for fetch in fetches(data_dir, inputs.PROFILE_SOURCES[platform], answered_only=False):
+            own = figures[platform, normalise(fetch["requested_handle"])]
+            accepted = {row[key] for row in by_fetch.get(fetch["seq"], []) if not row["rule"]}
+            own.update(fetches=1, answered=int(fetch["http_status"] == 200))
+            own.update(incoming=int(fetch["seq"] in by_fetch), accepted=len(accepted))
+            suppliers |= dict.fromkeys(accepted, own)
+        for account, own in suppliers.items():
+            own.update(accounts=1, posts=posts[platform, account])
+    stages = "fetches answered incoming accepted accounts posts".split()
+    outcomes = "never_fetched never_answered skipped quarantined superseded loaded".split()
+    return [
+        account | dict(zip(stages, counts)) | {"outcome": outcomes[[*counts[:5], 0].index(0)]}
+        for account in pick(sql_rows("roster_handles", data_dir), "platform", "handle")
+        for counts in [[figures[tuple(account.values())][stage] for stage in stages]]
+    ]
