@@ -48,6 +48,18 @@ def staging_scope() -> Iterator[None]:
             table.remove()
 
 
+@contextmanager
+def scratch_table(spark: SparkSession) -> Iterator[str]:
+    """A new folder for the block to write, which then lives as long as a staged table."""
+    folder = scratch_folder(spark, "staged")
+    yield folder
+    created, scope = Location(spark, folder), _staged_in_scope.get()
+    if scope is None:
+        created.remove_at_exit()
+    else:
+        scope.append(created)
+
+
 class Relay:
     """Stages the successive states of a loop, and removes all but the last ``keep`` of them."""
 
@@ -80,11 +92,6 @@ class RowCounter:
 def _write(
     rows: DataFrame, partition_by: str | None, spark: SparkSession
 ) -> tuple[DataFrame, Location]:
-    folder = scratch_folder(spark, "staged")
-    rows.write.parquet(folder, partitionBy=partition_by)
-    created, scope = Location(spark, folder), _staged_in_scope.get()
-    if scope is None:
-        created.remove_at_exit()
-    else:
-        scope.append(created)
-    return spark.read.schema(rows.schema).parquet(folder), created
+    with scratch_table(spark) as folder:
+        rows.write.parquet(folder, partitionBy=partition_by)
+    return spark.read.schema(rows.schema).parquet(folder), Location(spark, folder)
