@@ -10,11 +10,16 @@ from pyspark.sql import functions as F
 from creatorloom.files import Location
 from creatorloom.session import scratch_folder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _staged_in_scope: ContextVar[list[Location] | None] = ContextVar("staged_in_scope", default=None)
 
 
 def staged(
-    rows: DataFrame, partition_by: str | None = None, session: SparkSession | None = None
+    rows: DataFrame,
+    partition_by: str | None = None,
+    session: SparkSession | None = None,
+    compression: str | None = None,
 ) -> DataFrame:
     """Write ``rows`` to a new scratch table under ``spark.checkpoint.dir``, and read that.
 
@@ -23,7 +28,7 @@ def staged(
     removed at the end of the enclosing ``staging_scope``, or else of the application. It is read
     in ``session``, by default that of ``rows``.
     """
-    return _write(rows, partition_by, session or rows.sparkSession)[0]
+    return _write(rows, partition_by, session or rows.sparkSession, compression)[0]
 
 
 def staged_with(
@@ -60,6 +65,20 @@ def scratch_table(spark: SparkSession) -> Iterator[str]:
         scope.append(created)
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have each action of the block remove its shuffle files as it ends.
+
+    Otherwise they wait for the driver's next garbage collection, and a loop piles them up.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 class Relay:
     """Stages the successive states of a loop, and removes all but the last ``keep`` of them."""
 
@@ -90,8 +109,8 @@ class RowCounter:
 
 
 def _write(
-    rows: DataFrame, partition_by: str | None, spark: SparkSession
+    rows: DataFrame, partition_by: str | None, spark: SparkSession, compression: str | None = None
 ) -> tuple[DataFrame, Location]:
     with scratch_table(spark) as folder:
-        rows.write.parquet(folder, partitionBy=partition_by)
+        rows.write.parquet(folder, partitionBy=partition_by, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder), Location(spark, folder)

@@ -2,8 +2,9 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -34,3 +35,13 @@ def work_done(spark: SparkSession) -> Iterator[Work]:
         work.rows_read += stage.inputRecords()
         work.rows_shuffled += stage.shuffleWriteRecords()
         work.bytes_shuffled += stage.shuffleWriteBytes()
+
+
+def shuffle_bytes_on_disk(spark: SparkSession) -> int:
+    """The size of a local session's shuffle files, some of which Spark may be removing."""
+    disks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+    total = 0
+    for file in (file for disk in disks for file in Path(disk.getPath()).glob("*/shuffle_*.data")):
+        with suppress(FileNotFoundError):
+            total += file.stat().st_size
+    return total
