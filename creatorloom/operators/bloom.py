@@ -23,8 +23,8 @@ BITS_PER_KEY = 12
 # No larger filter is broadcast. This one holds 44 million keys.
 MAX_FILTER_BYTES = 64 * 2**20
 
-_WORDS = [f"_word{lane}" for lane in range(8)]
-_BITS = [f"shiftleft(1L, int(shiftright(_hash, {6 * lane}) & 63))" for lane in range(len(_WORDS))]
+_HASH, _BLOCK, _WORDS = "_bloom_hash", "_bloom_block", [f"_bloom_word{lane}" for lane in range(8)]
+_BITS = [f"shiftleft(1L, int(shiftright({_HASH}, {6 * lane}) & 63))" for lane in range(len(_WORDS))]
 
 
 def capacity() -> int:
@@ -38,18 +38,26 @@ def probably_in(rows: DataFrame, key: Column, keys: DataFrame, count: int) -> Da
     The filter is sized for ``count`` keys, of the same type as ``key``. If they exceed its
     ``capacity``, nothing is broadcast and all rows pass.
     """
+    return split_by_filter(rows, key, keys, count)[0]
+
+
+def split_by_filter(
+    rows: DataFrame, key: Column, keys: DataFrame, count: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``probably_in``, and all others, whose keys are surely not among ``keys``."""
     if count > capacity():
         log.warning("%d keys are too many for a broadcast filter; going on without one", count)
-        return rows
-    block = f"pmod(xxhash64(_hash), {math.ceil(count * BITS_PER_KEY / 64 / len(_WORDS)) or 1})"
+        return rows, rows.limit(0)
+    block = f"pmod(xxhash64({_HASH}), {math.ceil(count * BITS_PER_KEY / 64 / len(_WORDS)) or 1})"
     words = (F.expr(f"bit_or({bit}) AS {word}") for word, bit in zip(_WORDS, _BITS))
-    hashes = keys.select(F.xxhash64(*keys.columns).alias("_hash"))
-    blocks = hashes.groupBy(F.expr(f"{block} AS _block")).agg(*words)
-    tests = [f"{block} = _block", *(f"({word} & {bit}) != 0" for word, bit in zip(_WORDS, _BITS))]
+    hashes = keys.select(F.xxhash64(*keys.columns).alias(_HASH))
+    blocks = F.broadcast(hashes.groupBy(F.expr(f"{block} AS {_BLOCK}")).agg(*words))
+    tests = (f"({word} & {bit}) != 0" for word, bit in zip(_WORDS, _BITS))
+    passes = F.expr(" AND ".join([f"{block} = {_BLOCK}", *tests]))
     # A semi join would be pushed below the projection, and hash the key again for every test.
-    hashed = rows.withColumn("_hash", F.xxhash64(key))
-    passed = hashed.join(F.broadcast(blocks), F.expr(" AND ".join(tests)))
-    return passed.drop("_hash", "_block", *_WORDS)
+    hashed = rows.withColumn(_HASH, F.xxhash64(key))
+    passed, others = (hashed.join(blocks, passes, how) for how in ("inner", "left_anti"))
+    return passed.drop(_HASH, _BLOCK, *_WORDS), others.drop(_HASH)
 
 
 def reduce_chosen(
