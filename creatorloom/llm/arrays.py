@@ -44,6 +44,39 @@ def in_company(heads: np.ndarray) -> np.ndarray:
     return ~(heads & np.roll(heads, -1))
 
 
+def sorted_with_order(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Natural numbers of 64 bits in stable order, and where each stood before.
+
+    This is a radix sort whose digits leave room for a position beside them. That allows plain
+    sorts, which are several times faster than ``np.argsort``; mostly one is enough.
+    """
+    position_bits = len(values).bit_length()
+    digits = values.view(np.uint64) << position_bits
+    digits |= np.arange(len(values), dtype=np.uint32)
+    digits.sort()
+    order = (digits & 2**position_bits - 1).view(np.int64)
+    if int(values.max(initial=0)) >> 64 - position_bits == 0:
+        return np.right_shift(digits, position_bits, out=digits).view(values.dtype), order
+    order = order.take(sorted_with_order(values.take(order) >> 64 - position_bits)[1])
+    return values.take(order), order
+
+
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of some natural numbers in order, and each value's place among them."""
+    values, order = sorted_with_order(values)
+    heads, places = run_heads(values), np.empty(len(values), np.int32)
+    places[order] = np.cumsum(heads.view(np.uint8), dtype=np.int32)
+    return values.compress(heads), np.subtract(places, 1, out=places)
+
+
+def summed_by_value(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of some natural numbers in order, and the sum of the counts of each."""
+    values, order = sorted_with_order(values)
+    lasts = np.flatnonzero(np.roll(run_heads(values), -1))
+    sums = np.cumsum(counts.take(order), dtype=counts.dtype).take(lasts)
+    return values.take(lasts), np.diff(sums, prepend=sums.dtype.type(0))
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Spread integers evenly over 64 bits, with the finaliser of SplitMix64."""
     values = values.astype(np.uint64)
@@ -91,7 +124,11 @@ def chunk_bounds(lengths: np.ndarray, limit: int, least: int) -> Iterator[tuple[
 
 
 def text_chunks(batches: Iterable[pa.Array], chunk_bytes: int) -> Iterator[pa.Array]:
-    """Whole texts in chunks of at most ``chunk_bytes``; a longer text is a chunk of its own."""
-    for texts in batches:
+    """Whole texts in chunks of at most ``chunk_bytes``; a longer text is a chunk of its own.
+
+    The texts may also be the first field of structs.
+    """
+    for rows in batches:
+        texts = rows.field(0) if isinstance(rows, pa.StructArray) else rows
         for start, stop in chunk_bounds(np.diff(flat_bytes(texts)[1]), chunk_bytes, least=1):
-            yield texts[start:stop]
+            yield rows[start:stop]

@@ -1,148 +1,143 @@
-"""Texts as binary decisions, each with the hashed contexts that may predict it.
+"""Texts as bytes of a word code, and the hashed contexts that may predict each byte.
 
-A frequent word, or the end of a text, is one symbol. Any other word is an escape, then its bytes
-and a space, so every text has a probability. A symbol is a path through a binary tree: one for
-words, and one for the bytes that may follow each byte. The trees are balanced by frequency, which
-keeps decisions few, and keep symbols in alphabetical order, so that similar words share their first
-decisions.
-
-Paths are handled in *steps* of up to four decisions, which cross one block of a tree. A step is 32
-times its block, plus its decisions as bits after a leading 1.
+A word that training saw at least twice is written as its number, seven bits to a byte; frequent
+words have small numbers. Any other word is the number 0, then its own bytes and a space, so every
+text has a code. The rule is the same for any size of vocabulary. A text ends with the empty word.
 """
 
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-
-from creatorloom.llm.arrays import flat_bytes, offsets_of, owners, ranges, scramble
-from creatorloom.llm.words import Words
-
-CONTEXTS = 3
-# A byte's symbol is 256 times the byte before it, plus itself. The words' symbols follow.
-BYTE_SYMBOLS = 256 * 256
-
-LEVELS = 4
-ENDINGS = 2 << LEVELS
-# For each way that a step can end: where it stands after each decision, or 0 after its last.
-WAYPOINTS = np.array(
-    [
-        [ending >> back if back >= 0 else 0 for back in ending.bit_length() - 2 - np.arange(LEVELS)]
-        for ending in range(ENDINGS)
-    ]
-)
-LOG_ODDS_UNIT = np.float32(2**-10)
-# Rarities are whole numbers, so that their sums are exact in any order. This is an ordinary one.
-USUAL_RARITY = 16
-
-_END = BYTE_SYMBOLS + 1
-_CERTAIN, _MAX_RARITY = 30, 2**10
-
-
-class Code(NamedTuple):
-    """The paths of all symbols: the bytes, the escape, and then the dictionary with its end first.
-
-    Each step has four 16-bit ``log_odds`` that its decisions go its way, without any context. Its
-    rarity is its chance by coin tosses over its own. A symbol's outline is its first and last byte,
-    a context that is soon well known.
-    """
 
-    steps: np.ndarray
-    log_odds: np.ndarray
-    rarities: np.ndarray
-    path_starts: np.ndarray
-    path_lengths: np.ndarray
-    outlines: np.ndarray
+from creatorloom.llm.arrays import distinct, offsets_of, owners, ranges, scramble
 
+MIN_NUMBERED_COUNT = 2
+# Kinds of bytes: the first of a word, the rest of its number, and those that spell it out.
+FIRST, LATER, SPELLED = range(3)
+# How many bytes each context of a spelled byte reaches back within its word.
+SPELLING_ORDERS = (1, 3, 5)
+# The top bits of a context times this factor are its hash.
+HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
-class Stream(NamedTuple):
-    """The symbols of several texts, how many each has, and the 64-bit hashes of their contexts."""
+_MORE_FOLLOWS = 0x80
+_BYTE_MASKS = np.uint64(256 ** np.arange(8) - 1)
 
-    symbols: np.ndarray
-    per_text: np.ndarray
-    contexts: np.ndarray
 
+class Strings(NamedTuple):
+    """Byte strings laid end to end."""
+
+    data: np.ndarray
+    lengths: np.ndarray
+
+    def places(self) -> np.ndarray:
+        """For each byte, its place in its string."""
+        return ranges(np.zeros(len(self.lengths), np.int64), self.lengths)
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit tabulation hash of each string; it doesn't depend on the other strings."""
+        terms = scramble((self.places() + 1) << 8 | self.data)
+        sums = np.append(np.uint64(0), np.cumsum(terms))
+        return scramble(np.diff(sums[offsets_of(self.lengths)]) + np.uint64(1))
+
+    def take(self, chosen: np.ndarray) -> "Strings":
+        lengths = self.lengths[chosen]
+        return Strings(self.data[ranges(offsets_of(self.lengths)[chosen], lengths)], lengths)
 
-def build_code(words: pa.Array, counts: np.ndarray, escapes: int) -> Code:
-    """The code for a sorted dictionary. Its words also stand in for the spelling of the others."""
-    letters, offsets = flat_bytes(words)
-    spelling = np.bincount(_byte_symbols(letters, offsets[1:]), minlength=BYTE_SYMBOLS) + 0.05
-    totals = np.append(0, np.cumsum(np.concatenate([spelling, [escapes + 0.5], counts + 0.5])))
-    levels, depths = _balanced_splits(totals, np.arange(0, BYTE_SYMBOLS + 1, 256))
-
-    lengths = (depths + LEVELS - 1) // LEVELS
-    starts, blocks = offsets_of(lengths), 0
-    steps, rarities = np.zeros(starts[-1], np.int32), np.full(starts[-1], USUAL_RARITY, np.float32)
-    log_odds = np.full((starts[-1], LEVELS), _CERTAIN / LOG_ODDS_UNIT, np.int16)
-    for depth, (low, split, high) in enumerate(levels):
-        below, node = ranges(low, high - low), owners(high - low)
-        bits, places = below >= split[node], starts[below] + depth // LEVELS
-        if depth % LEVELS == 0:
-            steps[places], blocks = (blocks + node) * ENDINGS + 1, blocks + len(low)
-        steps[places] += steps[places] % ENDINGS + bits
-        of_one = np.log((totals[high] - totals[split]) / (totals[split] - totals[low]))
-        its_way = np.clip(of_one, -_CERTAIN, _CERTAIN)[node] * (2 * bits - 1)
-        log_odds[places, depth % LEVELS] = np.rint(its_way / LOG_ODDS_UNIT)
-        rarities[places] *= (1 + np.exp(-its_way)) / 2
-    rarities = np.rint(np.minimum(rarities, _MAX_RARITY)).astype(np.uint16)
-
-    edged = np.append(letters, 0).astype(np.uint32)
-    of_words = 1 << 17 | edged[offsets[:-1]] << 8 | edged[offsets[1:] - 1]
-    outlines = np.concatenate([np.arange(_END + 1), of_words[1:]]).astype(np.uint32)
-    return Code(steps, log_odds, rarities, starts[:-1].astype(np.int32), lengths, outlines)
-
-
-def to_stream(words: Words, entries: np.ndarray, code: Code) -> Stream:
-    """Encode texts, given each word's place in the dictionary or -1.
-
-    The contexts of a word are the outline of the symbol before it, that symbol, and the last two
-    symbols. Those of a byte reach back two, three and five bytes.
+
+def word_codes(words: Strings, numbers: np.ndarray) -> Strings:
+    """The code of each word, given its number or 0."""
+    digits = np.searchsorted(128 ** np.arange(1, 9), numbers, "right") + 1
+    lengths = digits + (words.lengths + 1) * (numbers == 0)
+    starts, data = offsets_of(lengths)[:-1], np.full(lengths.sum(), ord(" "), np.uint8)
+    for from_end in range(digits.max(initial=0)):
+        going = np.flatnonzero(digits > from_end)
+        digit = numbers[going] >> 7 * from_end & 127
+        data[(starts + digits)[going] - 1 - from_end] = digit | _MORE_FOLLOWS * (from_end > 0)
+    spelled = np.flatnonzero(numbers == 0)
+    data[ranges(starts[spelled] + 1, words.lengths[spelled])] = words.take(spelled).data
+    return Strings(data, lengths)
+
+
+class Situations(NamedTuple):
+    """The code bytes of each distinct pair of a context word and a word, pair after pair.
+
+    Each has the 64-bit hash of its context and its number of uses. ``firsts`` tells for each token
+    where the bytes of its pair start, unless they are simply those of the codes.
     """
-    is_rare = entries < 0
-    letters, offsets = flat_bytes(words.values.filter(is_rare))
-    sizes = np.ones(len(entries), np.int64)
-    sizes[is_rare] = np.diff(offsets) + 2
-    before = offsets_of(sizes)
-    starts, per_text = before[:-1] + words.texts(), np.diff(before[offsets_of(words.per_text)]) + 1
-    symbols = np.full(per_text.sum(), _END, np.uint32)
-    symbols[starts] = entries + _END
-    symbols[ranges(starts[is_rare] + 1, np.diff(offsets) + 1)] = _byte_symbols(letters, offsets)
-
-    text_starts = offsets_of(per_text)[:-1]
-
-    def as_history(values: np.ndarray) -> np.ndarray:
-        """For each symbol, the hash of the value before it in its text."""
-        hashes = np.empty(len(values), np.uint64)
-        hashes[1:] = scramble(values[:-1] + np.uint64(0x9E3779B97F4A7C15))
-        hashes[text_starts] = 0
-        return hashes
-
-    one = as_history(symbols)
-    two = as_history(one + symbols)
-    four = as_history(as_history(two + symbols) + symbols)
-    is_byte = symbols < BYTE_SYMBOLS
-    outline = as_history(code.outlines.take(symbols))
-    contexts = np.stack([outline, np.where(is_byte, two, one), np.where(is_byte, four, two)])
-    return Stream(symbols, per_text, contexts + np.arange(CONTEXTS, dtype=np.uint64)[:, None])
-
-
-def _byte_symbols(letters: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The symbols that spell words, each with the space that ends it."""
-    spaced = np.insert(letters, offsets, ord(" ")).astype(np.uint32)
-    return spaced[:-1] << 8 | spaced[1:]
-
-
-def _balanced_splits(totals: np.ndarray, tree_starts: np.ndarray) -> tuple[list, np.ndarray]:
-    """Halve ranges of symbols by weight: each level's splits, and each symbol's depth."""
-    low, high = tree_starts, np.append(tree_starts[1:], len(totals) - 1)
-    levels, depths = [], np.zeros(len(totals) - 1, np.uint8)
-    while len(low):
-        half = (totals[low] + totals[high]) / 2
-        split = np.searchsorted(totals, half)
-        split -= half - totals[split - 1] < totals[split] - half
-        split = np.clip(split, low + 1, high - 1)
-        levels.append((low, split, high))
-        depths[ranges(low, high - low)] += 1
-        low, high = np.column_stack([low, split]).ravel(), np.column_stack([split, high]).ravel()
-        low, high = low[high - low > 1], high[high - low > 1]
-    return levels, depths
+
+    contexts: np.ndarray
+    symbols: np.ndarray
+    uses: np.ndarray
+    firsts: np.ndarray | None
+
+
+class Stream:
+    """The code of several texts. ``tokens`` are places in ``codes``, more frequent words first."""
+
+    def __init__(self, codes: Strings, tokens: np.ndarray, tokens_per_text: np.ndarray):
+        self._codes, self._tokens, self._tokens_per_text = codes, tokens, tokens_per_text
+        self._starts, self._hashes = offsets_of(codes.lengths), np.insert(codes.hashes(), 0, 0)
+        places = codes.places()
+        is_spelled = np.repeat(codes.data[places == 0] == 0, codes.lengths)
+        self._kinds = np.where(places == 0, FIRST, LATER + is_spelled).astype(np.uint8)
+        # The bytes before each byte of a code, as a number with the nearest one lowest.
+        padded = np.append(np.zeros(8, np.uint8), codes.data)
+        earlier = np.ndarray(len(places), ">u8", padded, strides=(1,))
+        self._history = earlier & _BYTE_MASKS.take(np.minimum(places, len(_BYTE_MASKS) - 1))
+
+    def situations(self, number: int) -> Situations:
+        """The symbols under one of their three contexts, from general to specific.
+
+        For a byte of a word's number, these are the bytes of that number so far: alone, with the
+        most frequent word so far in the text, which tells its language, and with the word before.
+        """
+        is_numbered = self._kinds != SPELLED
+        own = self._history & _BYTE_MASKS[[-1, -1, SPELLING_ORDERS[number]]].take(self._kinds)
+        own.view(np.uint8)[7::8] = self._kinds + 4 * number
+        if number == 0:
+            uses = np.repeat(np.bincount(self._tokens).astype(np.int32), self._codes.lengths)
+            return Situations(own * HASH_FACTOR, self._codes.data, uses, None)
+
+        before = np.roll(self._most_frequent_so_far() if number == 1 else self._tokens, 1) + 1
+        before[offsets_of(self._tokens_per_text)[:-1]] = 0
+        word_bits = len(self._hashes).bit_length()
+        pairs, pair_of = distinct(before << word_bits | self._tokens)
+        words = pairs & 2**word_bits - 1
+        lengths = self._codes.lengths.take(words)
+        owner, offsets = owners(lengths), offsets_of(lengths)
+        sources = (self._starts.take(words) - offsets[:-1]).take(owner)
+        sources += np.arange(len(owner), dtype=np.int32)
+        contexts = self._hashes.take(pairs >> word_bits).take(owner)
+        contexts *= is_numbered.take(sources)
+        contexts += own.take(sources)
+        contexts *= HASH_FACTOR
+        uses = np.bincount(pair_of).astype(np.int32).take(owner)
+        return Situations(contexts, self._codes.data.take(sources), uses, offsets.take(pair_of))
+
+    def in_text_order(self, values: np.ndarray, firsts: np.ndarray | None = None) -> np.ndarray:
+        """A value for each symbol of the texts, from those of situations or else of the codes."""
+        if firsts is None:
+            return values.take(self._layout[1])
+        sources = (firsts - self._starts.take(self._tokens)).take(self._layout[0])
+        return values.take(np.add(sources, self._layout[1], out=sources))
+
+    def symbols(self) -> np.ndarray:
+        return self.in_text_order(self._codes.data)
+
+    def kinds(self) -> np.ndarray:
+        return self.in_text_order(self._kinds)
+
+    def symbols_per_text(self) -> np.ndarray:
+        return np.diff(np.searchsorted(self._layout[0], offsets_of(self._tokens_per_text)))
+
+    @cached_property
+    def _layout(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each symbol of the texts, its token and its place in the codes."""
+        sizes = self._codes.lengths.take(self._tokens)
+        return owners(sizes), ranges(self._starts.take(self._tokens), sizes)
+
+    def _most_frequent_so_far(self) -> np.ndarray:
+        # Each text is moved below all earlier ones, so that the minimum starts anew.
+        shifts = owners(self._tokens_per_text) * len(self._codes.lengths)
+        return np.minimum.accumulate(self._tokens - shifts) + shifts

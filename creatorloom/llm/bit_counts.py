@@ -1,205 +1,155 @@
-"""Exact counts of the symbols that follow each context, and what they say about binary decisions.
+"""What the training texts say about each bit of a byte in a hashed context.
 
-The counts lie in a table keyed by the context's whole 64-bit hash. It is cut into shards, whose
-number grows with the corpus, and is never collected. A chunk of texts sends its distinct pairs of
-context and symbol to their shards, packed into one row for each, and gets their corrections back.
-
-A step counts the more, the less likely it is without context. So the counts on both sides of a
-decision grow alike unless the context tells something, and their ratio is its correction of the
-odds.
+Bytes are counted under the key of their context's hash and their value. The hash has as many bits
+as the corpus needs, so the share of contexts that collide stays the same at any size. The counts of
+a bit's two values, given the bits before it, are summed up in a *state* of one byte: exactly while
+they are small, and otherwise as their ratio and their order of magnitude.
 """
 
-from collections.abc import Iterator
-from functools import partial
-from typing import NamedTuple
-
 import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from creatorloom.llm.arrays import (
-    binary_column,
-    flat_bytes,
-    in_company,
+    chunk_bounds,
+    distinct,
     offsets_of,
-    ranges,
+    owners,
     run_heads,
-    runs,
+    sorted_with_order,
+    summed_by_value,
 )
-from creatorloom.llm.bit_coding import ENDINGS, LEVELS, USUAL_RARITY, WAYPOINTS, Code, Stream
-from creatorloom.llm.mixer import CORRECTION_UNIT
-from creatorloom.operators.joins import skew_safe_join
-from creatorloom.operators.staging import staged
-
-COUNTS = "shard long, contexts binary, symbols binary, counts binary"
-QUESTIONS = "shard long, contexts binary, symbols binary, pairs long, chunk long"
-
-# What the context-free chance is worth on each side of a decision.
-_PRIOR_COUNT = 3 * USUAL_RARITY
-_IS_DECIDED = WAYPOINTS > 0
-_ROW_PAIRS = 2**13
-_MERGE_BYTES = 2**25
-_TYPES = {"contexts": np.uint64, "symbols": np.uint32, "counts": np.int64}
-
-
-class ContextCounts(NamedTuple):
-    """A table of ``COUNTS``, its number of shards, and about how many pairs a task takes on."""
-
-    table: DataFrame
-    shards: int
-    shard_pairs: int
-
-
-def count_rows(stream: Stream, shards: int) -> pa.RecordBatch:
-    """The ``COUNTS`` of one chunk."""
-    contexts, symbols, places = _stream_pairs(stream)
-    numbers, offsets = _by_shard(contexts, shards)
-    return _packed(numbers, offsets, contexts, symbols, np.bincount(places))
-
-
-def sum_counts(rows: DataFrame) -> DataFrame:
-    """The ``COUNTS`` of all chunks, with each pair once."""
-    return staged(rows.groupBy("shard").applyInArrow(_sum_shard, COUNTS))
+from creatorloom.llm.bit_coding import SPELLING_ORDERS, Stream
+from creatorloom.llm.tallies import NEIGHBOUR_BITS
+
+# There are at least 2**4 hashes for each symbol of the corpus.
+SPARE_HASH_BITS = 4
+MAX_EXACT_TOTAL = 10
+# Larger totals fall into bands with these upper ends, and stand for these typical totals. Their
+# log-odds, with the smoothing added to both counts, are rounded to multiples of the band's step.
+BAND_ENDS, BAND_TOTALS, BAND_STEPS = (32, 256), (18, 90, 2000), (0.75, 0.4, 0.25)
+MAX_STEPS, RATIO_SMOOTHING = 31, 0.1
+# A guess that there is none, beside the 256 ways in which a guess can differ from a byte.
+NO_GUESS = 256
+
+_STEPS = np.arange(-MAX_STEPS, MAX_STEPS + 1)
+_EXACT = [(own, total) for total in range(MAX_EXACT_TOTAL + 1) for own in range(total + 1)]
+_ROUNDED = [
+    (total / (1 + np.exp(-ratio)), total)
+    for total, step in zip(BAND_TOTALS, BAND_STEPS)
+    for ratio in step * _STEPS
+]
+# By state: how often the bit had the value that it has here, and how often it was seen at all.
+STATE_OWN, STATE_TOTAL = np.transpose(_EXACT + _ROUNDED)
+
+# By the byte of a bit and the state of the bit before: the state of the bit.
+_NEXT_STATE = np.repeat(np.arange(256, dtype=np.uint8), 256).reshape(256, 256)
+_NEXT_STATE[:, : len(_EXACT)] = [own * (own + 3) // 2 for own, _ in _EXACT] - np.c_[:256]
+_CONTEXTS_AT_ONCE, _SYMBOLS_AT_ONCE = 2**13, 2**15
+
+
+def key_bits(symbols: int) -> int:
+    """The width of the keys for a corpus of so many symbols."""
+    return min(symbols.bit_length() + SPARE_HASH_BITS + NEIGHBOUR_BITS, 63)
+
+
+def count_keys(stream: Stream, bits: int, is_training: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of a stream in order, and what it adds to their training counts."""
+    keys, uses, _ = _keyed_situations(stream, bits, is_training)
+    return summed_by_value(keys, np.concatenate(uses) * is_training)
+
+
+class StreamKeys:
+    """Which of the keys of ``count_keys`` each symbol of a stream has, under each context."""
+
+    def __init__(self, stream: Stream, bits: int, is_training: bool):
+        keys, uses, self._firsts = _keyed_situations(stream, bits, is_training)
+        keys, places = distinct(keys)
+        self._stream, self._starts_context = stream, run_heads(keys >> NEIGHBOUR_BITS)
+        self._places = np.split(places, np.cumsum([len(own) for own in uses[:-1]]))
+
+    def by_symbol(self, answers: np.ndarray) -> list[np.ndarray]:
+        """For each context, the answer to the key of each symbol of the texts."""
+        by_situation = (answers.take(places) for places in self._places)
+        return list(map(self._stream.in_text_order, by_situation, self._firsts))
+
+    def guesses(self) -> np.ndarray:
+        """How each symbol differs from the last one of its text in its most specific context."""
+        ranks = np.cumsum(self._starts_context.view(np.uint8), dtype=np.uint32)
+        contexts = self._stream.in_text_order(ranks.take(self._places[-1]), self._firsts[-1])
+        symbols, per_text = self._stream.symbols(), self._stream.symbols_per_text()
+        offsets, parts = offsets_of(per_text), []
+        for first, end in chunk_bounds(per_text, _SYMBOLS_AT_ONCE, least=1):
+            own = slice(offsets[first], offsets[end])
+            parts.append(_guesses(contexts[own], symbols[own], per_text[first:end]))
+        return np.concatenate(parts)
+
+
+def bit_states(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each of a shard's sorted keys, a byte for each bit of its symbol, as one integer.
+
+    The byte is the bit's state. But after an exact state the next total is known, and the byte
+    only tells how often the bit had the other value. For a key of training texts, the occurrence in
+    question is left out of the counts.
+    """
+    starts = np.flatnonzero(run_heads(keys >> np.uint64(NEIGHBOUR_BITS)))
+    cuts = starts[_CONTEXTS_AT_ONCE::_CONTEXTS_AT_ONCE]
+    parts = map(_states_of_contexts, np.split(keys, cuts), np.split(counts, cuts))
+    return np.concatenate(list(parts)).view("<u8").ravel()
 
 
-def question_rows(stream: Stream, shards: int, chunk: int) -> pa.Table:
-    """The ``QUESTIONS`` of one chunk."""
-    contexts, symbols, _ = _stream_pairs(stream)
-    numbers, offsets = _by_shard(contexts, shards)
-    rows = pa.table(_packed(numbers, offsets, contexts, symbols))
-    rows = rows.append_column("pairs", pa.array(np.diff(offsets)))
-    return rows.append_column("chunk", pa.array(np.full(len(rows), chunk)))
+def full_states(answers: np.ndarray) -> np.ndarray:
+    """Turn all bytes of ``bit_states`` into states, in place."""
+    states = answers.view(np.uint8).reshape(-1, 8)
+    for bit in range(1, 8):
+        states[:, bit] = _NEXT_STATE.take(states[:, bit - 1 : bit + 1].view("<u2")[:, 0])
+    return answers
 
 
-def answer(
-    questions: DataFrame, counts: ContextCounts, code: Broadcast, left_out: int
-) -> DataFrame:
-    """The ``corrections`` for each row of ``QUESTIONS``, with its ``chunk`` and ``shard``.
+def _keyed_situations(stream: Stream, bits: int, is_training: bool) -> tuple:
+    """The keys of all situations, and their ``uses`` and ``firsts`` by context.
 
-    A shard that is asked much, such as that of a very common word, is copied to several tasks.
-    """
-    questions = staged(questions)
-    needed = F.ceil(F.sum("pairs") / counts.shard_pairs)
-    copies = staged(questions.groupBy("shard").agg(F.least(needed, F.count("*")).alias("copies")))
-    asked = skew_safe_join(questions, copies, ["shard"]).selectExpr(
-        "shard", "chunk % copies AS copy", "contexts", "symbols", "pairs", "chunk"
-    )
-    known = counts.table.join(copies, "shard").selectExpr(
-        "shard", "explode(sequence(0L, copies - 1)) AS copy", *_TYPES
-    )
-
-    def answer_shard(own: pa.Table, counted: pa.Table) -> pa.Table:
-        table, starts, lengths = look_up(*_unpacked(own), counted, Code(*code.value), left_out)
-        offsets = LEVELS * offsets_of(lengths)[offsets_of(own["pairs"].to_numpy())]
-        packed = binary_column(table.take(ranges(starts, lengths), axis=0).ravel(), offsets)
-        return own.select(["chunk", "shard"]).append_column("corrections", packed)
-
-    both = asked.groupBy("shard", "copy").cogroup(known.groupBy("shard", "copy"))
-    return both.applyInArrow(answer_shard, "chunk long, shard long, corrections binary")
-
-
-def read_answers(stream: Stream, answers: pa.Table, code: Code) -> tuple[np.ndarray, np.ndarray]:
-    """A chunk's corrections by step and level, and where they start by context and symbol."""
-    _, symbols, places = _stream_pairs(stream)
-    starts = offsets_of(code.path_lengths.take(symbols).astype(np.int64))
-    table = flat_bytes(answers.sort_by("shard")["corrections"])[0].view(np.int8)
-    return table.reshape(starts[-1], LEVELS), starts.take(places).reshape(stream.contexts.shape)
-
-
-def look_up(
-    contexts: np.ndarray, symbols: np.ndarray, counted: pa.Table, code: Code, left_out: int = 0
-) -> tuple[np.ndarray, ...]:
-    """Corrections by step and level, and the start and number of each given pair's steps.
-
-    ``counted`` has the ``COUNTS`` of these contexts. Each pair is judged as if it had occurred
-    ``left_out`` times less.
+    A key is the top of the context's hash, the symbol, and one bit that marks training texts.
     """
-    *known, counts = _unpacked(counted)
-    asked = len(symbols)
-    contexts, symbols, places = _distinct(*map(np.append, (contexts, symbols), known))
-    totals = np.bincount(places[asked:], counts, len(symbols))
-    lengths = code.path_lengths.take(symbols).astype(np.int64)
-    starts, paths = offsets_of(lengths), code.path_starts.take(symbols)
-    ranks, table = np.cumsum(run_heads(contexts)) << 32, np.empty((starts[-1], LEVELS), np.int8)
-    for depth in range(lengths.max(initial=0)):
-        going = np.flatnonzero(lengths > depth)
-        steps = paths.take(going) + depth
-        keys = ranks.take(going) | code.steps.take(steps)
-        heads, sizes = runs(run_heads(keys))
-        seen, rarities = np.add.reduceat(totals.take(going), heads), code.rarities[steps[heads]]
-        found = _corrections(keys[heads], seen * rarities, left_out * rarities)
-        rows = table.view(f"V{LEVELS}")[:, 0]
-        rows[starts.take(going) + depth] = np.repeat(found.view(rows.dtype), sizes)
-    return table, starts.take(places[:asked]), lengths.take(places[:asked])
-
-
-def _corrections(keys: np.ndarray, counts: np.ndarray, left_out: np.ndarray) -> np.ndarray:
-    """For distinct steps in the order of their symbols, the change of each decision's log-odds."""
-    found = np.repeat(_in_units(counts - left_out, 0), LEVELS).reshape(-1, LEVELS)
-    # Only steps that cross the same block in the same context have anything on their other side.
-    rivals = np.flatnonzero(in_company(run_heads(keys & -ENDINGS)))
-    blocks, endings = keys[rivals] & -ENDINGS, keys[rivals] & (ENDINGS - 1)
-    counts, left_out = counts[rivals], left_out[rivals]
-    for level in range(LEVELS if len(rivals) else 0):
-        sides = blocks | WAYPOINTS[:, level].take(endings)
-        heads, sizes = runs(run_heads(sides))
-        sides, own, other = sides[heads], np.add.reduceat(counts, heads), np.zeros(len(heads))
-        left = np.flatnonzero(sides[:-1] ^ 1 == sides[1:])
-        other[left], other[left + 1] = own[left + 1], own[left]
-        found[rivals, level] = _in_units(np.repeat(own, sizes) - left_out, np.repeat(other, sizes))
-    return found * _IS_DECIDED.take(keys & (ENDINGS - 1), axis=0)
-
-
-def _in_units(own: np.ndarray, other: np.ndarray | int) -> np.ndarray:
-    change = np.log(own + _PRIOR_COUNT) - np.log(other + _PRIOR_COUNT)
-    return np.clip(np.rint(change / CORRECTION_UNIT), -127, 127).astype(np.int8)
-
-
-def _sum_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums as the rows arrive, so that a common context needs no more room than its pairs."""
-    parts, waiting = [], 0
-    for batch in batches:
-        if waiting > _MERGE_BYTES:
-            parts, waiting = [_summed(parts)], 0
-        parts.append(batch)
-        waiting += batch.nbytes
-    yield _summed(parts)
-
-
-def _summed(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-    contexts, symbols, counts = map(np.concatenate, zip(*map(_unpacked, parts)))
-    contexts, symbols, places = _distinct(contexts, symbols)
-    offsets = np.append(np.arange(0, len(symbols), _ROW_PAIRS), len(symbols))
-    numbers = np.full(len(offsets) - 1, parts[0]["shard"][0].as_py())
-    totals = np.bincount(places, counts).astype(np.int64)
-    return _packed(numbers, offsets, contexts, symbols, totals)
-
-
-def _stream_pairs(stream: Stream) -> tuple[np.ndarray, ...]:
-    return _distinct(stream.contexts.ravel(), np.tile(stream.symbols, len(stream.contexts)))
-
-
-def _distinct(contexts: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The contexts and symbols of the distinct pairs in order, and each given pair's place."""
-    contexts, ranks = np.unique(contexts, return_inverse=True)
-    pairs, places = np.unique(ranks << 32 | symbols, return_inverse=True)
-    return contexts.take(pairs >> 32), pairs.astype(np.uint32), places
-
-
-def _by_shard(contexts: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The shards of sorted contexts, which are ranges of hashes, and the offsets of each."""
-    numbers = ((contexts >> 32) * np.uint64(shards) >> 32).astype(np.int64)
-    starts = np.flatnonzero(run_heads(numbers))
-    return numbers[starts], np.append(starts, len(contexts))
-
-
-def _packed(shards: np.ndarray, offsets: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
-    packed = {name: binary_column(values, offsets) for name, values in zip(_TYPES, columns)}
-    return pa.record_batch({"shard": shards, **packed})
-
-
-def _unpacked(rows: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
-    names = [name for name in _TYPES if name in rows.schema.names]
-    return [flat_bytes(rows[name])[0].view(_TYPES[name]) for name in names]
+    contexts, symbols, uses, firsts = zip(*map(stream.situations, range(len(SPELLING_ORDERS))))
+    keys = np.concatenate(contexts)
+    keys >>= 64 - bits + NEIGHBOUR_BITS
+    keys <<= NEIGHBOUR_BITS
+    keys |= np.concatenate(symbols, dtype=np.uint16) << 1 | is_training
+    return keys, uses, firsts
+
+
+def _guesses(contexts: np.ndarray, symbols: np.ndarray, per_text: np.ndarray) -> np.ndarray:
+    contexts, order = sorted_with_order(owners(per_text) << 32 | contexts)
+    followers, differences = symbols.take(order), np.empty(len(order), np.uint16)
+    is_first = run_heads(contexts) * np.uint16(NO_GUESS)
+    differences[order] = np.maximum(is_first, followers ^ np.roll(followers, 1))
+    return differences
+
+
+def _states_of_contexts(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    sums, left_out = offsets_of(counts), (keys & np.uint64(1)).view(np.int64)
+    changes = np.full(len(keys) + 1, 2**NEIGHBOUR_BITS, np.uint16)
+    changes[1:-1] = np.minimum(keys[1:] ^ keys[:-1], 2**NEIGHBOUR_BITS)
+
+    def seen(known_bits: int) -> np.ndarray:
+        """How often each key's context was followed by the first bits of its symbol."""
+        bounds = np.flatnonzero(changes >= 2 ** (NEIGHBOUR_BITS - known_bits))
+        return np.repeat(np.diff(sums.take(bounds)), np.diff(bounds)) - left_out
+
+    states, total = np.empty((len(keys), 8), np.uint8), seen(0)
+    in_full = np.arange(len(keys))
+    for bit in range(8):
+        own = seen(bit + 1)
+        column, large = (total - own).astype(np.uint8), total.take(in_full)
+        column[in_full] = _states(own.take(in_full), large)
+        states[:, bit], total, in_full = column, own, in_full[large > MAX_EXACT_TOTAL]
+    return states
+
+
+def _states(own: np.ndarray, total: np.ndarray) -> np.ndarray:
+    small = total.astype(np.uint8)
+    exact = small * (small + 1) // 2 + own.astype(np.uint8)
+    bands = sum((total > end).view(np.uint8) for end in BAND_ENDS)
+    ratios = np.log((own + RATIO_SMOOTHING) / (total - own + RATIO_SMOOTHING))
+    steps = np.clip(np.rint(ratios / np.take(BAND_STEPS, bands)), -MAX_STEPS, MAX_STEPS) + MAX_STEPS
+    rounded = len(_EXACT) + bands * len(_STEPS) + steps.astype(np.uint8)
+    return np.where(total > MAX_EXACT_TOTAL, rounded, exact)

@@ -1,246 +1,93 @@
 """A language model that scores texts by how well context mixing would compress them.
 
-Training counts every word, and then every symbol under each of its contexts, over all
-training texts. Counts are sums, so they don't depend on how the corpus is partitioned. The mixer
-learns online: it starts every text from the same weights and adapts to that text alone, so a score
-doesn't depend on its neighbours either.
+Words are counted and given a code of bytes (``unigrams``, ``bit_coding``). Each byte of that code is
+counted under three hashed contexts (``bit_counts``). A mixer then reads every text bit by bit and
+learns which of their predictions to trust (``mixer``). Both kinds of counts cover all training
+texts, and both are gathered and handed out in one exchange each (``tallies``).
 """
 
-from collections.abc import Callable, Iterator
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from creatorloom.llm.arrays import chunk_bounds, flat_bytes, offsets_of, owners, ranges, text_chunks
-from creatorloom.llm.bit_coding import CONTEXTS, Code, Stream, build_code, to_stream
-from creatorloom.llm.bit_counts import (
-    COUNTS,
-    QUESTIONS,
-    ContextCounts,
-    answer,
-    count_rows,
-    question_rows,
-    read_answers,
-    sum_counts,
-)
+from creatorloom.llm.bit_coding import Stream
+from creatorloom.llm.bit_counts import StreamKeys, bit_states, count_keys, full_states, key_bits
 from creatorloom.llm.frames import text_bytes
-from creatorloom.llm.mixer import MAX_LANES, Mixer, starting_state
-from creatorloom.llm.unigrams import (
-    FREQUENT_PART,
-    WordCounts,
-    count_words,
-    frequent_part,
-    tokenize,
-    with_unigram_scores,
-)
-from creatorloom.llm.words import Vocabulary
-from creatorloom.operators.staging import staged, staging_scope
-
-_CHUNK_BYTES = 2**20
-_SYMBOLS_AT_ONCE = 2**13
-_FIRST_BLOCK, _LONGEST_BLOCK = 16, 1024
-_WARM_UP_BLOCK = 512
-# States are averaged as whole multiples of this, so that their sums are exact in any order.
-_STATE_UNIT = 2**-20
-
-
-class ContextMixingModel(NamedTuple):
-    """Word counts, the code and the contexts' counts, and the mixer's starting state."""
-
-    word_counts: WordCounts
-    code: Code
-    context_counts: ContextCounts
-    weights: np.ndarray
-    refinement: np.ndarray
-
-
-class _Shared(NamedTuple):
-    """The bounded part of a model, which every task has."""
-
-    dictionary: Broadcast
-    word_counts: Broadcast
-    code: Broadcast
-
-    @classmethod
-    def of(cls, spark: SparkSession, counts: WordCounts, code: Code) -> "_Shared":
-        parts = tuple(Vocabulary.of(counts.words)), counts.counts, tuple(code)
-        return cls(*map(spark.sparkContext.broadcast, parts))
-
-    def stream(self, texts: pa.Array) -> Stream:
-        return _stream(texts, Vocabulary(*self.dictionary.value), Code(*self.code.value))
-
-
-def fit_context_mixing(
-    training: DataFrame,
-    text_column: str = "text",
-    dictionary_words: int = 2**19,
-    *,
-    shard_pairs: int = 2**20,
-) -> ContextMixingModel:
-    """Learn from all texts of ``training``; a null text is empty, and repeated rows count again.
-
-    What is broadcast is bounded by ``dictionary_words``; other words are counted and scored byte by
-    byte. Every context keeps its own counts, in a table that grows with the corpus. A task handles
-    about ``shard_pairs`` of them at once, which changes no score. The weights from which the mixer
-    starts are fitted on all distinct texts, of any length. Without any text, all bytes are equally
-    likely.
-    """
-    texts = training.select(text_bytes(text_column).alias("text"))
-    counts = count_words(texts, dictionary_words)
-    code = build_code(counts.words, counts.counts, counts.tokens - counts.counts.sum())
-    shared = _Shared.of(training.sparkSession, counts, code)
-    spelled = counts.rare.agg(F.sum((F.length("word") + 1) * F.col("count"))).first()[0] or 0
-    shards = CONTEXTS * (counts.tokens + spelled) // shard_pairs + 1
-    table = sum_counts(texts.mapInArrow(partial(_count, shared, shards), COUNTS))
-    contexts = ContextCounts(table, shards, shard_pairs)
-    with staging_scope():
-        state = _warm_up(texts.distinct(), shared, contexts)
-    for broadcast in shared:
-        broadcast.destroy()
-    return ContextMixingModel(counts, code, contexts, *state)
+from creatorloom.llm.mixer import code_lengths
+from creatorloom.llm.tallies import Route, tally_and_answer
+from creatorloom.llm.unigrams import code_corpus, read_chunk
+
+_BY_TEXT = {"n_bytes": "long", "n_tokens": "long", "n_known": "long", "log_counts": "double"}
 
 
 def score_texts(
     documents: DataFrame,
-    model: ContextMixingModel,
+    learn_from: Column,
     id_column: str = "doc_id",
     text_column: str = "text",
+    *,
+    chunk_bytes: int = 2**22,
+    max_fan: int = 256,
 ) -> DataFrame:
-    """Score the words of each text, with A-Z lowered, and its end.
+    """Learn from the rows for which ``learn_from`` is true, and score all rows.
+
+    What is scored are a text's words, with A-Z lowered, and its end. To judge a corpus by trusted
+    texts, pass the union of both. A training text is scored with each byte left out of its own
+    counts. It still profits from its own repeats and copies, so only scores of the other texts are
+    a clean test of the model.
 
     Returns for each input row ``doc_id``; ``score``, the log10 probability; the same as
     ``total_bits`` and ``bits_per_byte`` (the end counts as a byte); and for comparison the smoothed
     unigram ``base_score`` with ``n_tokens``, ``n_known`` and ``train_tokens``.
 
-    A null text is empty and has only its end. Long texts are read whole. Equal texts get equal
-    scores, whatever their ids; other columns are ignored, and an empty table gives no rows.
+    A null text is empty and has only its end; a null ``learn_from`` is false. Long texts are read
+    whole, and repeated rows count again. Equal texts tie if both or neither are learned from,
+    whatever their ids and partitions. Other columns are ignored, and an empty table gives no rows.
+
+    A task works on about ``chunk_bytes`` of text at a time, and sends counts to at most ``max_fan``
+    others. Neither bounds what is counted.
     """
-    counts, code, contexts, *state = model
-    shared = _Shared.of(documents.sparkSession, counts, code)
     texts = documents.select(
         F.col(id_column).alias("doc_id"),
         text_bytes(text_column).alias("text"),
-        F.monotonically_increasing_id().alias("row"),
+        F.coalesce(learn_from, F.lit(False)).alias("is_training"),
     )
-    texts = staged(texts)
-    schema = StructType.fromDDL(
-        f"row long, {FREQUENT_PART}, total_bits double, bits_per_byte double"
+    corpus = code_corpus(texts, chunk_bytes, max_fan)
+    bits = key_bits(corpus.symbols)
+    route = Route.to(2 * corpus.symbols // chunk_bytes + 1, bits, max_fan)
+    schema = StructType.fromDDL(", ".join([*map(" ".join, _BY_TEXT.items()), "total_bits double"]))
+    schema = schema.add("doc_id", texts.schema["doc_id"].dataType)
+    scored = tally_and_answer(
+        corpus.chunks, route, partial(_count, bits), _answer, partial(_score, bits), schema
+    )
+    return scored.select(
+        "doc_id",
+        "n_tokens",
+        "n_known",
+        F.lit(corpus.train_tokens).cast("long").alias("train_tokens"),
+        (F.col("log_counts") - F.col("n_tokens") * corpus.log_total).alias("base_score"),
+        (F.col("total_bits") * -np.log10(2)).alias("score"),
+        "total_bits",
+        (F.col("total_bits") / (F.col("n_bytes") + 1)).alias("bits_per_byte"),
     )
-    score = partial(_score, shared, state, to_arrow_schema(schema))
-    parts = _map_chunks(_in_chunks(texts.drop("doc_id"), "row"), shared, contexts, score, schema)
-    parts = texts.drop("text").join(parts, "row").drop("row")
-    scored = with_unigram_scores(parts, counts)
-    return scored.withColumn("score", F.col("total_bits") * -np.log10(2))
-
-
-def _stream(texts: pa.Array, dictionary: Vocabulary, code: Code) -> Stream:
-    words = tokenize(texts)
-    return to_stream(words, dictionary.places(words.values), code)
-
-
-def _count(
-    shared: _Shared, shards: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for texts in text_chunks((batch["text"] for batch in batches), _CHUNK_BYTES):
-        yield count_rows(shared.stream(texts), shards)
-
-
-def _in_chunks(texts: DataFrame, key: str) -> DataFrame:
-    """Add a ``chunk`` by the hash of ``key``, so that each has about ``_CHUNK_BYTES`` of text."""
-    size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-    return texts.withColumn("chunk", F.pmod(F.xxhash64(key), F.lit(size // _CHUNK_BYTES + 1)))
-
 
-def _map_chunks(
-    texts: DataFrame,
-    shared: _Shared,
-    counts: ContextCounts,
-    compute: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: StructType | str,
-    left_out: int = 0,
-) -> DataFrame:
-    """Give ``compute`` each chunk's rows and the shards' answers. ``texts`` is read twice."""
-    shards = counts.shards
 
-    def ask(rows: pa.Table) -> pa.Table:
-        return question_rows(shared.stream(rows["text"]), shards, rows["chunk"][0].as_py())
+def _count(bits: int, chunk: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return count_keys(Stream(*read_chunk(chunk)), bits, chunk["is_training"][0].as_py())
 
-    questions = texts.groupBy("chunk").applyInArrow(ask, QUESTIONS)
-    answers = answer(questions, counts, shared.code, left_out)
-    both = texts.groupBy("chunk").cogroup(answers.groupBy("chunk"))
-    return both.applyInArrow(lambda rows, found: compute(rows, found), schema)
 
+def _answer(_: int, keys: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    return [bit_states(keys, counts)]
 
-def _warm_up(texts: DataFrame, shared: _Shared, counts: ContextCounts) -> tuple[np.ndarray, ...]:
-    """The mean of the states that the chunks teach, weighted by their symbols.
 
-    Each decision is taken out of its own counts, so that contexts are trusted as on unseen text.
-    """
-    chunks, learn = _in_chunks(staged(texts), "text"), partial(_learn, shared)
-    schema = "symbols long, state array<long>"
-    means = (
-        _map_chunks(chunks, shared, counts, learn, schema, left_out=1)
-        .selectExpr("cast(symbols AS decimal(12)) AS symbols", "posexplode(state)")
-        .groupBy("pos")
-        .agg(F.expr("double(sum(col * symbols)) / double(sum(symbols))"))
-        .collect()
-    )
-    weights, refinement = starting_state()
-    if not means:
-        return weights, refinement
-    state = np.float32([mean * _STATE_UNIT for _, mean in sorted(means)])
-    return state[: weights.size].reshape(weights.shape), state[weights.size :]
-
-
-def _learn(shared: _Shared, rows: pa.Table, answers: pa.Table) -> pa.Table:
-    """The state of one lane after it has coded a chunk's symbols in mixed order."""
-    stream, code = shared.stream(rows.sort_by("text")["text"]), Code(*shared.code.value)
-    corrections, firsts = read_answers(stream, answers, code)
-    mixer = Mixer(code, corrections, *starting_state(), lanes=1)
-    order = np.random.default_rng(0).permutation(len(stream.symbols))
-    for start in range(0, len(order), _WARM_UP_BLOCK):
-        block = order[start : start + _WARM_UP_BLOCK]
-        mixer.code_block(stream.symbols[block], firsts[:, block], np.zeros_like(block))
-    state = np.rint(np.append(mixer.weights, mixer.refinement) / _STATE_UNIT).astype(np.int64)
-    return pa.table({"symbols": [len(order)], "state": [state]})
-
-
-def _score(
-    shared: _Shared, state: list[np.ndarray], schema: pa.Schema, rows: pa.Table, answers: pa.Table
-) -> pa.Table:
-    code, words = Code(*shared.code.value), tokenize(rows["text"])
-    entries = Vocabulary(*shared.dictionary.value).places(words.values)
-    stream = to_stream(words, entries, code)
-    corrections, firsts = read_answers(stream, answers, code)
-    bits = _code_lengths(stream, firsts, code, [corrections, *state])
-    sizes = np.diff(flat_bytes(rows["text"])[1]) + 1
-    frequent = frequent_part(words, entries, shared.word_counts.value)
-    return pa.table([rows["row"], *frequent, bits, bits / sizes], schema.names).cast(schema)
-
-
-def _code_lengths(
-    stream: Stream, firsts: np.ndarray, code: Code, state: list[np.ndarray]
-) -> np.ndarray:
-    """The bits of each text. Texts are coded side by side, in blocks that grow up to a limit."""
-    nats, starts = np.zeros(len(stream.per_text)), offsets_of(stream.per_text)
-    by_length = np.argsort(stream.per_text)
-    for first in range(0, len(by_length), MAX_LANES):
-        texts = by_length[first : first + MAX_LANES]
-        mixer, done = Mixer(code, *state, lanes=len(texts)), 0
-        while done < stream.per_text[texts[-1]]:
-            block = min(max(done, _FIRST_BLOCK), _LONGEST_BLOCK)
-            sizes = np.clip(stream.per_text[texts] - done, 0, block)
-            for start, stop in chunk_bounds(sizes, _SYMBOLS_AT_ONCE, least=0):
-                places = ranges(starts[texts[start:stop]] + done, sizes[start:stop])
-                rows, lanes = firsts.take(places, axis=1), owners(sizes[start:stop])
-                if len(places):
-                    nats[texts] += mixer.code_block(stream.symbols[places], rows, lanes + start)
-            done += block
-    return nats / np.log(2)
+def _score(bits: int, chunk: pa.Table, answers: list[np.ndarray]) -> pa.Table:
+    stream = Stream(*read_chunk(chunk))
+    keys = StreamKeys(stream, bits, chunk["is_training"][0].as_py())
+    guesses, states = keys.guesses(), keys.by_symbol(full_states(answers[0]))
+    total_bits = code_lengths(states, guesses, stream.kinds(), stream.symbols_per_text())
+    columns = {name: chunk[name][0].values for name in _BY_TEXT}
+    return pa.table({**columns, "total_bits": total_bits, "doc_id": chunk["doc_ids"][0].values})

@@ -58,8 +58,7 @@ def surrogate_key() -> bytes:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability under context mixing, beside a unigram baseline."""
     documents, held_out = read_table(spark, data_dir, "documents"), is_held_out(10)
-    model = context_mixing.fit_context_mixing(documents.where(~held_out))
-    return context_mixing.score_texts(documents, model).select(
+    return context_mixing.score_texts(documents, learn_from=~held_out).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

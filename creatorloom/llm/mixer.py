@@ -1,93 +1,129 @@
 """Online logistic mixing of bit predictions, for many texts side by side.
 
-Each hashed context predicts a correction of the context-free log-odds. A gate, by the kind of
-symbol and the depth of the decision, picks the weights that mix these, and an adaptive map refines
-the result (Mahoney, "Adaptive Weighing of Context Models for Lossless Data Compression", 2005). A
-block of symbols is always predicted first and learned from afterwards, so the costs are those of a
-real code.
+Each hashed context predicts a bit from its counts, with the prediction of the next more general
+context as their prior. One more predictor expects what followed the same context earlier in the
+text. A gate picks the weights that mix their log-odds, and an adaptive map refines the result
+(Mahoney, "Adaptive Weighing of Context Models for Lossless Data Compression", 2005).
+
+Every text starts from the same weights and learns from itself alone. A block of symbols is always
+predicted first and learned from afterwards, so the costs are those of a real code.
 """
 
-import numpy as np
+from collections.abc import Sequence
+from itertools import starmap
 
-from creatorloom.llm.arrays import offsets_of, owners, run_heads, runs
-from creatorloom.llm.bit_coding import BYTE_SYMBOLS, CONTEXTS, LEVELS, LOG_ODDS_UNIT, Code
+import numpy as np
 
-# Corrections are stored in one byte each, as multiples of this.
-CORRECTION_UNIT = np.float32(1 / 16)
+from creatorloom.llm.arrays import chunk_bounds, offsets_of, owners, ranges
+from creatorloom.llm.bit_counts import NO_GUESS, STATE_OWN, STATE_TOTAL
 
-# Bytes and words each have a gate for each of their first steps.
-_GATED_STEPS = 6
-_GATES, _MAP_CELLS = 2 * _GATED_STEPS, 20
-# Gates are numbered in 16 bits, which sort in linear time.
-MAX_LANES = 2**16 // _GATES
+# How many observations the prior of each context is worth.
+PRIOR_COUNTS = (0.5, 1, 2)
+# A context's log-odds are rounded to at most 127 of these units.
+LOG_ODDS_UNIT = 1 / 13
+# The gate is the kind of the symbol, or the last one after so many symbols were guessed right.
+REPEAT_GATE, REPEAT_RUN = 3, 4
+# By gate: the weights of the most general context's log-odds, of what the two others add to them,
+# and of the guess.
+STARTING_WEIGHTS = ((1, 1, 0.5, 0.1), (1, 1, 0.5, 0.1), (1, 1, 0.7, 0.1), (0.5, 0.5, 0.3, 3))
+# The refinement map is a weighted sum of the mixed log-odds, cut off at each of these knots.
+MAP_KNOTS, STARTING_MAP = (1, 3, 12), (0, 0, 1)
 # Learning follows AdaGrad: a step is the rate times the gradient over the root of all its squares.
-_WEIGHT_RATE, _MAP_RATE, _FIRST_SQUARES = 0.2, 0.1, 10
+WEIGHT_RATE, MAP_RATE, FIRST_SQUARES = 0.3, 0.05, 30
+# A block is as long as the text before it, within these bounds.
+BLOCK_BOUNDS = (32, 512)
+
+_SYMBOLS_AT_ONCE = 2**13
+
+
+def _estimates(prior_count: float) -> np.ndarray:
+    """A context's log-odds by the byte of its prior's log-odds and by its state."""
+    priors = 1 / (1 + np.exp(np.c_[:256].astype(np.int8) * -LOG_ODDS_UNIT))
+    own = STATE_OWN + prior_count * priors
+    units = np.log(own / (STATE_TOTAL + prior_count - own)) / LOG_ODDS_UNIT
+    return np.clip(np.rint(units), -127, 127).astype(np.int8)
+
+
+_ESTIMATES = [_estimates(count) for count in PRIOR_COUNTS]
+# By difference from the guess and by bit: 1 while the guess holds, -1 where it fails, and then 0.
+_PREFIXES = np.c_[: NO_GUESS + 1] >> np.arange(7, -1, -1)
+_VOTES = np.rint(np.select([_PREFIXES == 0, _PREFIXES == 1], [1, -1]) / LOG_ODDS_UNIT).astype("i1")
 
 
-def starting_state() -> tuple[np.ndarray, np.ndarray]:
-    """Weights that trust every context a little, and a map that changes nothing."""
-    return np.full((CONTEXTS, LEVELS, _GATES), 0.3, np.float32), np.ones(_MAP_CELLS, np.float32)
+def code_lengths(
+    states: Sequence[np.ndarray], guesses: np.ndarray, kinds: np.ndarray, per_text: np.ndarray
+) -> np.ndarray:
+    """The bits of each text, given its symbols' states by context, their guesses and kinds."""
+    is_repeating = guesses != NO_GUESS
+    for back in range(1, REPEAT_RUN + 1):
+        is_repeating &= np.roll(guesses, back) == 0
+    gates = np.maximum(is_repeating * np.uint8(REPEAT_GATE), kinds)
 
+    # Each text has a lane. Longer texts come first, so those that go on are always the first lanes.
+    texts = np.argsort(-per_text)
+    starts, lengths = offsets_of(per_text)[texts], per_text[texts]
+    mixer = _Layer(STARTING_WEIGHTS, len(texts), WEIGHT_RATE)
+    refinement = _Layer([STARTING_MAP], len(texts), MAP_RATE)
+    nats, done = np.zeros(len(texts)), 0
+    while len(lengths := lengths[lengths > done]):
+        block = int(np.clip(done, *BLOCK_BOUNDS))
+        sizes = np.minimum(lengths - done, block)
+        for lanes in starmap(slice, chunk_bounds(sizes, _SYMBOLS_AT_ONCE, least=1)):
+            places, lane_of = ranges(starts[lanes] + done, sizes[lanes]), owners(sizes[lanes])
+            gate_of = lane_of * len(STARTING_WEIGHTS) + gates.take(places)
+            inputs = _inputs([own.take(places) for own in states], guesses.take(places))
+            pieces = _cut_at_knots(mixer.predict(lanes, gate_of, inputs))
+            odds_against = np.exp(-refinement.predict(lanes, lane_of, pieces))
+            inverse_chances = 1 + odds_against
+            nats[texts[lanes]] += np.bincount(lane_of, np.log(inverse_chances).sum(axis=0))
+            misses = np.divide(odds_against, inverse_chances, out=odds_against)
+            mixer.learn(lanes, gate_of, inputs, misses)
+            refinement.learn(lanes, lane_of, pieces, misses)
+        done += block
+    return nats / np.log(2)
 
-class Mixer:
-    """Independent lanes that start from the same weights and map, and each learn on their own.
 
-    ``corrections`` has a row of levels for each step, and a symbol's steps under one context follow
-    each other. All log-odds are those of the way that a decision really went. Mixing is linear and
-    the map scales log-odds by a factor that depends only on their size, so the other way always
-    gets exactly the opposite.
+def _inputs(states: list[np.ndarray], guesses: np.ndarray) -> np.ndarray:
+    """By predictor, bit and symbol, log-odds in favour of the value that the bit really has."""
+    units, prior = np.empty((len(states) + 1, len(guesses), 8), np.int8), np.int8(0)
+    for estimates, own, found in zip(_ESTIMATES, states, units):
+        cells = prior.view(np.uint8) * np.uint16(len(STATE_OWN)) + own.view("u1").reshape(-1, 8)
+        prior = estimates.take(cells, out=found, mode="clip")
+    _VOTES.take(guesses, axis=0, out=units[-1], mode="clip")
+    inputs = units.transpose(0, 2, 1).astype(np.float32, order="C")
+    inputs *= LOG_ODDS_UNIT
+    for specific in range(len(states) - 1, 0, -1):
+        inputs[specific] -= inputs[specific - 1]
+    return inputs
+
+
+def _cut_at_knots(log_odds: np.ndarray) -> np.ndarray:
+    pieces = np.empty((len(MAP_KNOTS), *log_odds.shape), np.float32)
+    for knot, piece in zip(MAP_KNOTS, pieces):
+        np.clip(log_odds, -knot, knot, out=piece)
+    return pieces
+
+
+class _Layer:
+    """Weighted sums of log-odds, with a set of weights for each lane and gate.
+
+    Sums and cuts keep the symmetry of log-odds: the other value of a bit would get exactly the
+    opposite, so the two chances add up to 1.
     """
 
-    def __init__(
-        self,
-        code: Code,
-        corrections: np.ndarray,
-        weights: np.ndarray,
-        refinement: np.ndarray,
-        lanes: int,
-    ):
-        self._code, self._corrections, self._lanes = code, corrections, lanes
-        self.weights, self.refinement = np.tile(weights, lanes), np.tile(refinement, lanes)
-        self._weight_squares = np.full_like(self.weights, _FIRST_SQUARES)
-        self._map_squares = np.full_like(self.refinement, _FIRST_SQUARES)
-
-    def code_block(self, symbols: np.ndarray, rows: np.ndarray, lanes: np.ndarray) -> np.ndarray:
-        """What its symbols cost each lane, in nats; then the lanes learn from them.
-
-        ``rows`` gives, by context and symbol, the first row of the corrections.
-        """
-        owner, depths, gates = self._steps_by_gate(symbols, lanes)
-        places = self._code.path_starts.take(symbols).take(owner) + depths
-        starts, sizes = runs(run_heads(gates))
-        gates, lanes = gates[starts], gates[starts] // _GATES
-        units = self._corrections.take(rows.take(owner, axis=1) + depths, axis=0)
-        inputs = np.multiply(units.transpose(0, 2, 1), CORRECTION_UNIT, order="C")
-        mixed = np.multiply(self._code.log_odds.take(places, axis=0).T, LOG_ODDS_UNIT, order="C")
-        for weights, values in zip(self.weights.take(gates, axis=2), inputs):
-            mixed += np.repeat(weights, sizes, axis=1) * values
-        np.clip(mixed, 1 - _MAP_CELLS, _MAP_CELLS - 1, out=mixed)
-        in_use = slice(lanes[0] * _MAP_CELLS, (lanes[-1] + 1) * _MAP_CELLS)
-        refinement, map_squares = self.refinement[in_use], self._map_squares[in_use]
-        cells = np.abs(mixed).astype(np.int32) + np.repeat((lanes - lanes[0]) * _MAP_CELLS, sizes)
-        chances = 1 / (1 + np.exp((-refinement).take(cells, mode="wrap") * mixed))
-
-        misses = 1 - chances
-        gradient = np.add.reduceat(np.multiply(inputs, misses, out=inputs), starts, axis=2)
-        squares = self._weight_squares[..., gates] = self._weight_squares[..., gates] + gradient**2
-        self.weights[..., gates] += _WEIGHT_RATE * gradient / np.sqrt(squares)
-        gradient = np.zeros(len(refinement), np.float32)
-        np.add.at(gradient, cells.ravel(), (misses * mixed).ravel())
-        map_squares += gradient**2
-        np.clip(refinement + _MAP_RATE * gradient / np.sqrt(map_squares), 0.25, 4, out=refinement)
-        costs = np.add.reduceat(np.log(chances).sum(axis=0), starts)
-        return -np.bincount(lanes, costs, self._lanes)
-
-    def _steps_by_gate(self, symbols: np.ndarray, lanes: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Each step's symbol, depth and gate, sorted so that runs share weights."""
-        lengths = self._code.path_lengths.take(symbols)
-        owner = owners(lengths)
-        depths = np.arange(len(owner)) - offsets_of(lengths).take(owner)
-        first_gates = lanes * _GATES + (symbols >= BYTE_SYMBOLS) * _GATED_STEPS
-        gates = first_gates.take(owner) + np.minimum(depths, _GATED_STEPS - 1)
-        order = np.argsort(gates.astype(np.uint16), kind="stable")
-        return owner.take(order), depths.take(order), gates.take(order)
+    def __init__(self, by_gate: Sequence[Sequence[float]], lanes: int, rate: float):
+        self._weights = np.tile(np.float32(by_gate).T[:, None], (1, lanes, 1))
+        self._squares, self._rate = np.full_like(self._weights, FIRST_SQUARES), rate
+
+    def predict(self, lanes: slice, sets: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+        """The sums by bit and symbol. ``sets`` numbers each symbol's weights within ``lanes``."""
+        weights = self._weights[:, lanes].reshape(len(inputs), -1).take(sets, axis=1)
+        return np.einsum("pbs,ps->bs", inputs, weights)
+
+    def learn(self, lanes: slice, sets: np.ndarray, inputs: np.ndarray, misses: np.ndarray) -> None:
+        weights, squares = self._weights[:, lanes], self._squares[:, lanes]
+        by_symbol = np.einsum("pbs,bs->ps", inputs, misses)
+        sums = [np.bincount(sets, own, weights[0].size) for own in by_symbol]
+        gradient = np.reshape(sums, weights.shape)
+        squares += gradient**2
+        weights += self._rate * gradient / np.sqrt(squares)

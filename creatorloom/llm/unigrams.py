@@ -1,114 +1,168 @@
-"""Exact word counts of a corpus, and the plain unigram score that they give a text.
+"""Counting all words of a corpus, which gives each text its word code and a plain unigram score.
 
-Tokens are the words between ASCII white space, with A-Z lowered, and then one end of text. Only a
-bounded list of frequent words is broadcast. The rare ones, whose number grows with the corpus, are
-looked up by a join, and being rare they make no hot key.
+Tokens are the words between ASCII white space, with A-Z lowered, and then the empty word for the
+end of the text. Texts are split once, and then travel in chunks: a row with the distinct words of a
+few megabytes of text, and the tokens as places among them. Words are counted under a 63-bit hash.
+No part of the vocabulary is collected or broadcast.
 """
 
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from creatorloom.llm.arrays import offsets_of, text_chunks
-from creatorloom.llm.words import BETWEEN_SPACES, Words, split_words
-from creatorloom.operators.joins import skew_safe_join
-from creatorloom.operators.staging import staged
+from creatorloom.llm.arrays import chunk_bounds, distinct, flat_bytes, offsets_of
+from creatorloom.llm.bit_coding import MIN_NUMBERED_COUNT, Strings, word_codes
+from creatorloom.llm.integer_packs import pack, unpack
+from creatorloom.llm.tallies import Chunks, Route, tally_and_answer
+from creatorloom.llm.words import BETWEEN_SPACES, split_words
 
 SMOOTHING = 0.1
-# No word is empty, so the empty one stands for the end of a text.
-END = b""
-FREQUENT_PART = "n_tokens long, n_known long, log_counts double, rare array<binary>"
-
-_MAX_FREQUENT_BYTES = 64
-_MIN_FREQUENT_COUNT = 2
-
-
-class WordCounts(NamedTuple):
-    """The frequent ``words`` in byte order, ``END`` first, with their ``counts``; and the rest."""
-
-    words: pa.Array
-    counts: np.ndarray
-    rare: DataFrame
-    tokens: int
-    distinct: int
-
-
-def tokenize(texts: pa.Array) -> Words:
-    return split_words(texts, BETWEEN_SPACES.lower())
-
-
-def count_words(texts: DataFrame, max_frequent: int) -> WordCounts:
-    """Count all tokens of the binary column ``text``; at most ``max_frequent`` are collected."""
-    table = staged(
-        texts.select("text")
-        .mapInArrow(_count_in_task, "word binary, count long")
-        .groupBy("word")
-        .agg(F.sum("count").alias("count"))
+WORD_BITS = 63
+
+_SPLIT = "is_training boolean, n_bytes array<long>, n_tokens array<long>, packed binary"
+_CODED = (
+    f"{_SPLIT}, chunk long, n_known array<long>, log_counts array<double>, symbols long,"
+    " word_shares double"
+)
+# An empty text counts as this many bytes, which bounds the texts of a chunk.
+_LEAST_TEXT_BYTES = 64
+
+
+class CodedCorpus(NamedTuple):
+    """Staged chunks of coded texts, their symbols, and the number of all and of distinct tokens
+    in training texts.
+    """
+
+    chunks: Chunks
+    symbols: int
+    train_tokens: int
+    train_words: int
+
+    @property
+    def log_total(self) -> float:
+        """What a token's smoothed count is divided by, as a decimal logarithm."""
+        return float(np.log10(self.train_tokens + SMOOTHING * (self.train_words + 1)))
+
+
+def code_corpus(texts: DataFrame, chunk_bytes: int, max_fan: int) -> CodedCorpus:
+    """Code the rows of ``doc_id``, binary ``text`` and ``is_training``.
+
+    A chunk has lists with a value for each text: ``doc_ids``, ``n_bytes``, ``n_tokens``, ``n_known``
+    and ``log_counts``, the sum of the decimal logarithms of its tokens' smoothed counts.
+    """
+
+    def with_ids(columns: str) -> StructType:
+        return StructType.fromDDL(columns).add("doc_ids", ArrayType(texts.schema[0].dataType))
+
+    size = texts.agg(F.sum(F.greatest(F.octet_length("text"), F.lit(_LEAST_TEXT_BYTES)))).first()[0]
+    buckets = (size or 0) // chunk_bytes + 1
+    tokens = F.expr("aggregate(n_tokens, 0L, (sum, own) -> sum + own)")
+    split = Chunks.stage(
+        texts.mapInArrow(partial(_split_chunks, chunk_bytes), with_ids(_SPLIT)).withColumn(
+            "chunk", F.monotonically_increasing_id()
+        ),
+        buckets,
+        _total(tokens, "tokens"),
+        _total(F.when(F.col("is_training"), tokens), "train_tokens"),
     )
-    # Words go by bands of similar counts, of which there are at most a thousand.
-    is_short = F.length("word").between(1, _MAX_FREQUENT_BYTES)
-    may_be_frequent = is_short & (F.col("count") >= _MIN_FREQUENT_COUNT)
-    band = F.when(may_be_frequent, F.ceil(16 * F.log2("count"))).otherwise(0)
-    bands = sorted(table.groupBy(band).agg(F.count("*"), F.sum("count")).collect(), reverse=True)
-    numbers, distinct, tokens = np.array(bands, np.int64).reshape(-1, 3).T
-    last_rare = int(numbers[np.cumsum(distinct) > max_frequent].max(initial=0))
-    is_frequent = (band > last_rare) | (F.col("word") == END)
-
-    frequent = table.where(is_frequent).toArrow().sort_by("word")
-    if not len(frequent):
-        frequent = pa.table({"word": [END], "count": [0]})
-    words, counts = frequent["word"].combine_chunks(), frequent["count"].to_numpy()
-    rare = table.where(~is_frequent)
-    return WordCounts(words, counts, rare, int(tokens.sum()), int(distinct.sum()))
-
-
-def frequent_part(words: Words, entries: np.ndarray, counts: np.ndarray) -> list:
-    """The columns of ``FREQUENT_PART``, given each word's place among the frequent ones or -1."""
-    owner, is_rare, text_count = words.texts(), entries < 0, len(words.per_text)
-    log_counts = np.log10(counts.take(entries) + SMOOTHING) * ~is_rare
-    rare = np.bincount(owner[is_rare], minlength=text_count)
-    return [
-        words.per_text + 1,
-        words.per_text - rare + (counts[0] > 0),
-        np.bincount(owner, log_counts, text_count) + np.log10(counts[0] + SMOOTHING),
-        pa.ListArray.from_arrays(offsets_of(rare).astype(np.int32), words.values.filter(is_rare)),
-    ]
-
-
-def with_unigram_scores(parts: DataFrame, counts: WordCounts) -> DataFrame:
-    """Add the rare words to ``FREQUENT_PART``, giving ``n_known`` and ``base_score``."""
-    parts = staged(parts.withColumn("number", F.monotonically_increasing_id()))
-    uses = parts.select("number", F.explode("rare").alias("word"))
-    found = (
-        skew_safe_join(uses, counts.rare, ["word"])
-        .groupBy("number")
-        .agg(
-            F.count("*").alias("known"),
-            F.sum(F.log10(F.col("count") / SMOOTHING + 1)).alias("gain"),
-        )
+    route = Route.to(split.figures["tokens"] // chunk_bytes + 1, WORD_BITS, max_fan)
+    number, schema = partial(_number_words, route.shards), with_ids(_CODED)
+    coded = Chunks.stage(
+        tally_and_answer(split, route, _count_words, number, _code_chunk, schema),
+        buckets,
+        _total(F.col("symbols"), "symbols"),
+        _total(F.col("word_shares"), "words"),
     )
-    log_total = np.log10(counts.tokens + SMOOTHING * (counts.distinct + 1))
-    as_if_unknown = F.col("log_counts") + F.size("rare") * np.log10(SMOOTHING)
-    completed = {
-        "n_known": F.col("n_known") + F.col("known"),
-        "train_tokens": F.lit(counts.tokens).cast("long"),
-        "base_score": F.col("log_counts") + F.col("gain") - F.col("n_tokens") * log_total,
+    split.folder.remove()
+    figures = split.figures | coded.figures
+    return CodedCorpus(coded, figures["symbols"], figures["train_tokens"], round(figures["words"]))
+
+
+def read_chunk(chunk: pa.Table) -> tuple[Strings, np.ndarray, np.ndarray]:
+    """A chunk's distinct words or their codes, its tokens, and how many of these each text has."""
+    data, lengths, tokens = unpack(chunk["packed"][0].as_py())
+    strings = Strings(data.astype(np.uint8), lengths.view(np.int64))
+    return strings, tokens.view(np.int64), chunk["n_tokens"][0].values.to_numpy()
+
+
+def _total(values: Column, name: str) -> Column:
+    return F.coalesce(F.sum(values), F.lit(0)).alias(name)
+
+
+def _split_chunks(chunk_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Chunks of whole texts, each with training texts only or with none."""
+    waiting: dict[bool, list[pa.RecordBatch]] = {True: [], False: []}
+    for batch in batches:
+        flags = batch["is_training"].to_numpy(zero_copy_only=False)
+        for is_training, earlier in waiting.items():
+            rows = pa.Table.from_batches([*earlier, batch.filter(flags == is_training)])
+            sizes = pc.binary_length(rows["text"]).to_numpy()
+            full = list(chunk_bounds(sizes, chunk_bytes, _LEAST_TEXT_BYTES))[:-1]
+            yield from (_split(rows[start:stop]) for start, stop in full)
+            waiting[is_training] = rows[full[-1][1] if full else 0 :].to_batches()
+    for rest in waiting.values():
+        if sum(map(len, rest)):
+            yield _split(pa.Table.from_batches(rest))
+    pa.default_memory_pool().release_unused()
+
+
+def _split(rows: pa.Table) -> pa.RecordBatch:
+    words = split_words(rows["text"], BETWEEN_SPACES.lower())
+    encoded = words.values.dictionary_encode()
+    data, offsets = flat_bytes(encoded.dictionary)
+    # The empty word comes first.
+    tokens = np.insert(encoded.indices.to_numpy() + 1, np.cumsum(words.per_text), 0)
+    columns = {
+        "is_training": rows["is_training"][:1].combine_chunks(),
+        "n_bytes": [pc.binary_length(rows["text"]).to_numpy().astype(np.int64)],
+        "n_tokens": [words.per_text + 1],
+        "packed": [pack(data, np.diff(offsets, prepend=0), tokens)],
+        "doc_ids": pa.ListArray.from_arrays([0, len(rows)], rows["doc_id"].combine_chunks()),
     }
-    return (
-        parts.withColumn("log_counts", as_if_unknown)
-        .drop("rare")
-        .join(found, "number", "left")
-        .fillna(0, ["known", "gain"])
-        .withColumns(completed)
-        .drop("number", "log_counts", "known", "gain")
-    )
-
-
-def _count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for texts in text_chunks((batch["text"] for batch in batches), 4 * 2**20):
-        yield pa.record_batch(tokenize(texts).values.value_counts().flatten(), ["word", "count"])
-        yield pa.record_batch({"word": [END], "count": [len(texts)]})
+    return pa.record_batch(columns)
+
+
+def _own_counts(words: Strings, tokens: np.ndarray, is_training: bool) -> tuple[np.ndarray, ...]:
+    """The sorted keys of a chunk's words, what it adds to their counts, and each word's key."""
+    keys, places = distinct(words.hashes() >> np.uint64(64 - WORD_BITS))
+    return keys, np.bincount(places.take(tokens), minlength=len(keys)) * is_training, places
+
+
+def _count_words(chunk: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    words, tokens, _ = read_chunk(chunk)
+    return _own_counts(words, tokens, chunk["is_training"][0].as_py())[:2]
+
+
+def _number_words(shards: int, shard: int, _: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """Each word's count and number. Shards number their words by falling count, and take turns."""
+    ranks = np.empty(len(counts), np.int64)
+    ranks[np.argsort(-counts, kind="stable")] = np.arange(len(counts))
+    return [counts, (ranks * shards + shard + 1) * (counts >= MIN_NUMBERED_COUNT)]
+
+
+def _code_chunk(chunk: pa.Table, answers: list[np.ndarray]) -> pa.Table:
+    words, tokens, per_text = read_chunk(chunk)
+    _, own, places = _own_counts(words, tokens, chunk["is_training"][0].as_py())
+    counts, numbers = (column.view(np.int64).take(places) for column in answers)
+    order, starts = np.lexsort([places, -counts]), offsets_of(per_text)[:-1]
+    counts, tokens = counts[order], np.argsort(order).take(tokens)
+    codes = word_codes(words.take(order), numbers[order])
+    columns = {
+        **{name: chunk[name] for name in ("is_training", "n_bytes", "n_tokens")},
+        "packed": [pack(*codes, tokens)],
+        "chunk": chunk["chunk"],
+        "n_known": [np.add.reduceat((counts > 0).take(tokens), starts, dtype=np.int64)],
+        "log_counts": [np.add.reduceat(np.log10(counts + SMOOTHING).take(tokens), starts)],
+        "symbols": [codes.lengths.take(tokens).sum()],
+        # The shares that all chunks have in a word's count add up to 1.
+        "word_shares": [np.sum(own / np.maximum(answers[0], 1))],
+        "doc_ids": chunk["doc_ids"],
+    }
+    return pa.table(columns)
