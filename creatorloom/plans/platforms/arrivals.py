@@ -4,15 +4,23 @@
 commit as its tables, and the next one starts after it. It doesn't matter when a fetch was made,
 and the bound reaches the scan, which skips the files that earlier runs have read.
 
+Files needn't appear in that order, as when several collectors upload at once or a backlog is
+restored. So the cursor also names a list of the files that were there. Rows of other files that lie
+behind it are loaded too, unless they only repeat a delivery.
+
 Earlier runs passed over the accounts that weren't on their roster. So the handles that the cursor
 stands for are kept too, and a handle that joins the roster gets its earlier fetches loaded.
 """
 
+import hashlib
+import re
+import uuid
 from concurrent.futures import Future
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creatorloom.files import Location
 from creatorloom.functions import text
 from creatorloom.operators.staging import staged_with
 from creatorloom.plans.discovery.roster import (
@@ -26,6 +34,10 @@ from creatorloom.sources.inputs import InputTable
 from creatorloom.sources.tables import Table
 from creatorloom.sources.warehouse import Transaction
 
+# Spark writes the same path with different numbers of slashes after its scheme.
+_SCHEME = "^[^:/]+:/+"
+_FILE_ID_CHARS = 16
+
 
 def covered_handles(platform: str) -> Table:
     """The handles whose fetches up to the platform's cursor have been loaded."""
@@ -57,17 +69,25 @@ class Arrivals:
         self._reached: dict[str, Future] = {}
 
     def unread(self, source: InputTable, landed: DataFrame) -> DataFrame:
-        """The deliveries among ``landed``, a scan of ``source``, that came after its cursor."""
-        cursor = self._cursor(source)
-        rows = landed if cursor["seq"] is None else landed.where(f"seq > {cursor['seq']}")
+        """The deliveries among ``landed``, a scan of ``source``, that no load has seen."""
+        cursor, files = self._cursor(source), set(map(_file_id, landed.inputFiles()))
+        rows, stragglers = landed, None
+        if cursor["seq"] is not None:
+            rows = landed.where(f"seq > {cursor['seq']}")
+        if cursor["files"] is not None:
+            new_files = files - set(self._file_list(cursor["files"]).read_text().split())
+            stragglers = _stragglers(landed.where(f"seq <= {cursor['seq']}"), new_files)
 
         def reached() -> dict:
             # A scan keeps its list of files, so this sees nothing that the load doesn't.
-            last = rows.agg(F.max("seq")).first()[0]
-            return cursor if last is None else cursor | {"seq": last}
+            last, name = rows.agg(F.max("seq")).first()[0], uuid.uuid4().hex
+            if last is None and stragglers is None:
+                return cursor
+            self._file_list(name).create("\n".join(sorted(files)))
+            return cursor | {"seq": cursor["seq"] if last is None else last, "files": name}
 
         self._reached[source.name] = self._pool.submit(reached)
-        return rows
+        return rows if stragglers is None else rows.unionByName(stragglers)
 
     def unread_of_roster(
         self, source: InputTable, landed: DataFrame, roster: DataFrame
@@ -92,9 +112,33 @@ class Arrivals:
             self._transaction.marks.setdefault("cursors", {})[name] = cursor.result()
 
     def _cursor(self, source: InputTable) -> dict:
-        start = {"path": source.path(self._data_dir), "rules": self._rules, "seq": None}
+        start = {"path": source.path(self._data_dir), "rules": self._rules}
         noted = self._cursors.get(source.name, start)
-        return noted if noted | {"seq": None} == start else start
+        return {"seq": None, "files": None} | (noted if noted | start == noted else start)
+
+    def _file_list(self, name: str) -> Location:
+        return Location(self._transaction.spark, f"{self._transaction.folder}/_files/{name}")
+
+
+def _file_id(path: str) -> str:
+    return hashlib.sha256(re.sub(_SCHEME, "", path).encode()).hexdigest()[:_FILE_ID_CHARS]
+
+
+def _is_in_files(file_ids: set[str]) -> Column:
+    path = f"regexp_replace(_metadata.file_path, '{_SCHEME}', '')"
+    return F.expr(f"left(sha2({path}, 256), {_FILE_ID_CHARS}) IN ({str(sorted(file_ids))[1:-1]})")
+
+
+def _stragglers(behind: DataFrame, new_files: set[str]) -> DataFrame | None:
+    """The deliveries in new files that no older file has. Of those, only recent numbers are read."""
+    if not new_files:
+        return None
+    is_new = _is_in_files(new_files)
+    first = behind.where(is_new).agg(F.min("seq")).first()[0]
+    if first is None:
+        return None
+    delivered = behind.where(~is_new).where(f"seq >= {first}").select("seq")
+    return behind.where(is_new).join(delivered, "seq", "left_anti")
 
 
 def _fetches_of(landed: DataFrame, handles: DataFrame) -> DataFrame:

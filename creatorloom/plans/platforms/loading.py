@@ -32,7 +32,7 @@ class LoadOptions:
     """Which responses the platform loads take, and what they take from each.
 
     A load takes what has landed since the last one, however long ago it was fetched. With
-    ``from_start`` it takes everything again, as is needed after old files were restored. With
+    ``from_start`` it takes everything again, as is needed after files were mended in place. With
     ``fetched_since`` it takes all fetches since that time instead, and leaves its cursors alone.
     """
 
