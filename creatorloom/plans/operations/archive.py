@@ -8,12 +8,14 @@ import logging
 import secrets
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creatorloom.files import Location
 from creatorloom.functions import times
+from creatorloom.operators.bloom import probably_in
 from creatorloom.operators.rows import union_all
+from creatorloom.operators.staging import staged_with, staging_scope
 from creatorloom.sources.inputs import ANSWERED, LANDED_TABLES
 from creatorloom.sources.tables import Table
 from creatorloom.sources.warehouse import Warehouse
@@ -58,6 +60,28 @@ def manifest(fetches: DataFrame) -> DataFrame:
     )
 
 
+def missing_fetches(landed: DataFrame, filed: DataFrame) -> DataFrame:
+    """One delivery of each fetch that isn't filed, grouped by day and run.
+
+    They are chosen from the keys alone. Only their payloads, and a few that pass a Bloom filter,
+    are shuffled, and only once: their keys go along, and each lets the next row through.
+    """
+    key = [*MANIFEST.key, "seq"]
+    absent = landed.select(key).join(filed, key, "left_anti")
+    wanted, figures = staged_with(absent, count=F.count("*"))
+    likely = probably_in(landed, F.xxhash64(*key), wanted.select(F.xxhash64(*key)), figures["count"])
+    keys_first = Window.partitionBy(*key, "run").orderBy(F.desc("is_key"))
+    return (
+        union_all([likely, wanted.withColumn("is_key", F.lit(True))])
+        .withColumn("run", F.expr(f"seq div {_FETCHES_PER_RUN}"))
+        .repartition(*MANIFEST.key, "run")
+        .withColumn("follows_key", F.lag("is_key").over(keys_first))
+        .where("follows_key AND is_key IS NULL")
+        .select(landed.columns)
+    )
+
+
+@staging_scope()
 def file_fetches(archive: Warehouse, landed: DataFrame) -> None:
     """Add the missing ``deliveries``, verify all of them, and update the manifest of their days.
 
@@ -76,13 +100,7 @@ def file_fetches(archive: Warehouse, landed: DataFrame) -> None:
         stored = archive.spark.read.schema(landed.schema).parquet(folder)
         return stored.where(F.col("fetch_day").isin([date.fromisoformat(day) for day in days]))
 
-    missing = (
-        landed.join(filed().select(key), key, "left_anti")
-        .withColumn("run", F.expr(f"seq div {_FETCHES_PER_RUN}"))
-        .repartition(*MANIFEST.key, "run")
-        .dropDuplicates([*key, "run"])
-        .drop("run")
-    )
+    missing = missing_fetches(landed, filed())
     # Under its own attempt number, this write can't commit what a killed one left half done.
     writer = missing.write.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
     writer.parquet(folder, mode="append", partitionBy=list(MANIFEST.key))

@@ -25,6 +25,7 @@ from tests.support.tables import (
     sql_rows,
     write_tables,
 )
+from tests.support.work import work_done
 
 YOUTUBE_SOURCES = (
     inputs.YOUTUBE_CHANNEL_RESPONSES,
@@ -168,6 +169,17 @@ def test_the_archive_is_the_same_after_split_stopped_and_repeated_runs(
         assert_same_rows(rows_of(own), expected)
 
 
+@pytest.mark.parametrize("filed_count", [0, 1_900])
+def test_the_archive_shuffles_only_missing_payloads_and_these_once(spread_spark, filed_count):
+    noise = F.expr("concat_ws('', transform(sequence(1, 16), n -> sha2(concat(seq, ':', n), 512)))")
+    columns = "'x' AS source", "DATE '2025-06-01' AS fetch_day", "id % 2000 AS seq"
+    landed = spread_spark.range(2_010).selectExpr(*columns).withColumn("body", noise)
+    with work_done(spread_spark) as work:
+        missing = archive.missing_fetches(landed, landed.where(f"seq < {filed_count}")).collect()
+    assert sorted(row.seq for row in missing) == list(range(filed_count, 2_000))
+    assert work.bytes_shuffled < 1.2 * sum(len(row.body) for row in missing) + 100_000
+
+
 def test_the_archive_notices_a_fetch_that_differs_from_the_one_filed(spark, tmp_path):
     def run(body: str):
         fetch = {"seq": 1, "fetched_at": datetime(2025, 6, 1), "body": body}
