@@ -1,72 +1,39 @@
 """The main text of web pages, by tag ratios (Weninger et al., "CETR", 2010).
 
-The standard library's parser streams a page's events, which are gathered into lines, one per block.
-Each line's ratio of text to tags is smoothed with a Gaussian, and two-means clustering sets the
-threshold between dense and sparse lines. Dense lines then select whole regions, so that headings
-and short paragraphs stay with the text around them. Text that the markup itself declares to be
-something else, such as a menu or a comment, counts as markup.
+Every visible line of a page (``page_lines``) has a ratio of text to tags. These are smoothed with a
+Gaussian, so that headings and short paragraphs take on the density of the text around them.
+Two-means clustering then sets the threshold between dense and sparse lines, and the dense ones are
+the article. Names and places (``page_layout``) weigh a line's density, but never decide alone.
 """
 
-import re
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
-from enum import IntEnum
-from html.parser import HTMLParser
-from itertools import compress
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from creatorloom.llm.frames import valid_text, with_text_results
+from creatorloom.llm.page_layout import Layout, lay_out
+from creatorloom.llm.page_lines import Line, read_page
 
-# HTML elements by their part in a page.
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-CONTAINERS = frozenset("article body center div form html main section td".split())
-TEXT_BLOCKS = HEADINGS | frozenset(
-    "address blockquote caption dd details dl dt fieldset figcaption figure hgroup li ol p pre "
-    "summary table tbody tfoot th thead tr ul".split()
-)
-PAGE_FURNITURE = frozenset("aside dialog footer menu nav".split())
-NOT_PROSE = frozenset(
-    "audio button canvas iframe label noscript object script select style svg template textarea "
-    "title video".split()
-)
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-BLOCKS = CONTAINERS | TEXT_BLOCKS | PAGE_FURNITURE | {"header", "hr"}
+# For smoothing, lines are wrapped into rows of this width, and a box border takes so many rows.
+ROW_CHARS, BORDER_ROWS = 80, 10
+# More text per tag than this says no more about a line.
+MAX_RATIO = 150
 
-# Words in classes, ids and roles that name something other than the article.
-FOREIGN_WORDS = frozenset(
-    "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog modal newsletter notice "
-    "pagination popup promo recommended related replies share signup social sponsor sponsored "
-    "subscribe".split()
-)
-# Such words that also occur on wrappers around the article.
-LAYOUT_WORDS = frozenset(
-    "footer header masthead menu nav navbar navigation sidebar toolbar widget".split()
-)
-# Words that make a class describe the page instead of its element, as in "has-sidebar".
-STATE_WORDS = frozenset("category has no tag with without".split())
+_CLUSTERING_ROUNDS = 10
 
-# A numeric character reference beyond Unicode; the parser fails on those of thousands of digits.
-_OVERLONG_NUMBER = re.compile("&#[0-9]{100,};?")
-_MAX_LINK_SHARE = 0.75
-_MIN_REGION_SHARE = 0.5
-_TITLE_BONUS = 8
-_MAX_BYLINE_CHARS = 100
-_MIN_WRAPPED_CHARS = 200
 
-
-def extract_main_text(pages: DataFrame, html_column: str = "html", sigma: float = 1.0) -> DataFrame:
+def extract_main_text(pages: DataFrame, html_column: str = "html", sigma: float = 5.0) -> DataFrame:
     """Add each page's article as ``text``, in place of any column of that name.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are
-    joined in page order by line feeds. ``sigma`` is the width of the smoothing, in lines. Null or
-    empty HTML, and a page without an article, give an empty text. Pages of any length or depth are
-    read whole, unclosed elements are tolerated, and repeated rows get equal texts.
+    joined in page order by line feeds. ``sigma`` is the width of the smoothing, in rows. A line
+    that ties with the threshold is kept, and of two equally good articles the first.
+
+    Null or empty HTML, and a page without an article, give an empty text. Pages of any length or
+    depth are read whole, and unclosed elements are tolerated. Repeated rows get equal texts, and an
+    empty table gives no rows.
     """
 
     def extract(chunks: Iterator[pa.Array]) -> Iterator[list]:
@@ -76,19 +43,26 @@ def extract_main_text(pages: DataFrame, html_column: str = "html", sigma: float
     return with_text_results(pages, valid_text(html_column), "text string", extract, 2**20)
 
 
-def main_text(html: str, sigma: float = 1.0) -> str:
+def main_text(html: str, sigma: float = 5.0) -> str:
     """The article of one page."""
-    reader = _LineReader()
-    reader.feed(_OVERLONG_NUMBER.sub("\ufffd", html))
-    reader.close()
-    lines = reader.lines
-    eligible = _eligible(lines)
-    if not any(eligible):
+    page = read_page(html)
+    if not page.lines:
         return ""
-    ratios = np.array([(line.prose + 1) / max(line.tags, 1) for line in lines]) * eligible
-    density = gaussian_smooth(np.log1p(ratios), sigma)
-    selected = _regions(lines, (density >= two_means_threshold(density)) & eligible) & eligible
-    return "\n".join(line.text for line, is_selected in zip(lines, selected) if is_selected)
+    layout = lay_out(page)
+    density = line_densities(page.lines, layout.borders, sigma)
+    threshold = two_means_threshold(density, np.array([n.prose + 1 for n in page.lines]), layout)
+    is_dense = density * layout.weights >= threshold
+    return "\n".join(line.text for line, is_kept in zip(page.lines, is_dense) if is_kept)
+
+
+def line_densities(lines: list[Line], borders: np.ndarray, sigma: float) -> np.ndarray:
+    """The logarithm of the smoothed ratio of unlinked text to tags, in the middle of each line."""
+    ratios = np.minimum([(line.prose + 1) / line.tags for line in lines], MAX_RATIO)
+    heights = np.array([len(line.text) // ROW_CHARS + 1 for line in lines])
+    stretches = np.column_stack([borders * BORDER_ROWS, heights]).ravel()
+    rows = np.repeat(np.column_stack([np.zeros(len(lines)), ratios]), stretches)
+    middles = np.cumsum(stretches)[1::2] - 1 - heights // 2
+    return np.log1p(gaussian_smooth(rows, sigma)[middles] / gaussian_smooth(rows > 0, sigma)[middles])
 
 
 def gaussian_smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -97,253 +71,16 @@ def gaussian_smooth(values: np.ndarray, sigma: float) -> np.ndarray:
     return np.convolve(values, kernel / kernel.sum())[radius:-radius]
 
 
-def two_means_threshold(values: np.ndarray) -> float:
-    """The border of two clusters. One stays at zero, so a page of only text is all in the other."""
-    threshold = 0.0
-    while (border := values[values >= threshold].mean() / 2) > threshold:
-        threshold = border
-    return threshold
-
-
-class _Standing(IntEnum):
-    """How surely the markup says that an element is no part of the article."""
-
-    OPEN = 0
-    FORM = 1
-    LAYOUT = 2
-    FOREIGN = 3
-
-
-@dataclass(eq=False)
-class _Element:
-    """An element, with what it inherits. Containers and articles are known by their numbers."""
-
-    tag: str
-    standing: _Standing
-    block: str
-    container: int
-    outer_container: int
-    article: int
-    style: tuple
-
-
-class _Line(NamedTuple):
-    text: str
-    prose: int
-    tags: int
-    element: _Element
-
-
-class _Region(NamedTuple):
-    """The lines of one container. ``votes`` is its dense text, and ``extent`` takes in titles."""
-
-    places: list[int]
-    extent: slice
-    family: int | tuple
-    votes: int
-    bonus: int
-    has_title: bool
-
-
-class _LineReader(HTMLParser):
-    """Gathers parser events into lines, keeping only the stack of open elements."""
-
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.lines: list[_Line] = []
-        self._stack = [_Element("", _Standing.OPEN, "", 0, 0, 0, ())]
-        self._open: Counter = Counter()
-        self._parts: list[tuple[str, bool, _Element]] = []
-        self._elements = self._tags = 0
-        self._follows_break = self._has_paragraph = False
-
-    def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag in BLOCKS or (tag == "br" and self._follows_break):
-            self._end_line()
-            block = self._stack[-1].block
-            if tag != "br" and (block == "p" or block == tag in ("dd", "dt", "li", "td", "th")):
-                self._close(block)
-        self._tags += 1
-        if tag == "br":
-            self.handle_data(" ")
-            self._follows_break = True
-        elif tag not in VOID:
-            self._stack.append(self._child(tag, dict(attrs)))
-            self._open[tag] += 1
-
-    def handle_endtag(self, tag: str) -> None:
-        self._tags += 1
-        if tag in BLOCKS:
-            self._end_line()
-        if self._open[tag]:
-            self._close(tag)
-
-    def handle_data(self, data: str) -> None:
-        self._parts.append((data, self._open["a"] > 0, self._stack[-1]))
-        self._follows_break &= data.isspace()
-
-    def parse_marked_section(self, position: int, report: int = 1) -> int:
-        """Browsers read ``<![...>`` as a comment, whereas the parser fails on unknown kinds."""
-        return self.parse_bogus_comment(position)
+def two_means_threshold(density: np.ndarray, sizes: np.ndarray, layout: Layout) -> float:
+    """The border of two clusters. One stays at zero, so a page of only text is all in the other.
 
-    def close(self) -> None:
-        super().close()
-        self._end_line()
-
-    def _close(self, tag: str) -> None:
-        closed = None
-        while closed != tag:
-            closed = self._stack.pop().tag
-            self._open[closed] -= 1
-
-    def _child(self, tag: str, attrs: dict) -> _Element:
-        self._elements += 1
-        parent = self._stack[-1]
-        child = _Element(**vars(parent) | {"tag": tag})
-        is_article = tag in ("article", "main") or attrs.get("role") == "main"
-        child.standing = max(parent.standing, _declared_standing(tag, attrs))
-        is_title = tag == "h1" and parent.article
-        if (is_article or is_title) and child.standing < _Standing.FOREIGN:
-            child.standing = _Standing.OPEN
-        if tag == "article" and self._open["article"] and self._has_paragraph:
-            # HTML reserves articles that follow inside another for comments and related items.
-            child.standing = _Standing.FOREIGN
-        if is_article:
-            child.article = self._elements
-        if tag in BLOCKS:
-            child.block = tag
-        if tag in CONTAINERS and not self._open["article"]:
-            child.container, child.outer_container = self._elements, parent.container
-            child.style = (parent.container, tag, attrs.get("class"))
-        return child
-
-    def _end_line(self) -> None:
-        """Inline parts of worse standing than the rest, such as a button, leave the line."""
-        parts, self._parts = self._parts, []
-        worded = [element for data, _, element in parts if data.strip()]
-        if not worded:
-            return
-        home = min(worded, key=lambda element: element.standing)
-        parts = [part for part in parts if part[2].standing <= home.standing]
-        text = " ".join("".join(data for data, _, _ in parts).split())
-        linked = sum(len(data.strip()) for data, is_link, _ in parts if is_link)
-        self.lines.append(_Line(text, max(len(text) - linked, 0), self._tags, home))
-        self._tags = 0
-        self._has_paragraph |= home.block == "p" and self._open["article"] > 0
-
-
-def _declared_standing(tag: str, attrs: dict) -> _Standing:
-    if tag in PAGE_FURNITURE or tag in NOT_PROSE:
-        return _Standing.FOREIGN
-    words = {tag}
-    if attrs and tag not in ("html", "body"):
-        is_hidden = re.search(r"display:\s*none|visibility:\s*hidden", attrs.get("style") or "")
-        if is_hidden or "hidden" in attrs or attrs.get("aria-hidden") == "true":
-            return _Standing.FOREIGN
-        # The id of a heading usually repeats its words.
-        keys = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
-        for name in " ".join(attrs.get(key) or "" for key in keys).split():
-            parts = {part.lower() for part in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)}
-            words |= set() if parts & STATE_WORDS else parts
-    if words & FOREIGN_WORDS:
-        return _Standing.FOREIGN
-    if words & LAYOUT_WORDS:
-        return _Standing.LAYOUT
-    return _Standing.FORM if tag == "form" else _Standing.OPEN
-
-
-def _eligible(lines: list[_Line]) -> list[bool]:
-    """The lines that may be part of the article, going by markup alone.
-
-    A form or layout element that holds nearly all text is a wrapper, not furniture. Declared
-    articles shut out the rest of the page, unless they are mere teasers.
+    That one starts from the core, and its centre is the mean density of its lines' text. A line
+    joins it by its weighted density.
     """
-    prose = Counter()
-    for line in lines:
-        prose[line.element.standing] += line.prose
-    is_wrapped = prose[_Standing.FORM] > max(_MIN_WRAPPED_CHARS, 20 * prose[_Standing.OPEN])
-    allowed = _Standing.FORM if is_wrapped else _Standing.OPEN
-    fits = [line.element.standing <= allowed and not _is_link_list(line) for line in lines]
-    fitting = [line for line, fit in zip(lines, fits) if fit]
-    declared = [line for line in fitting if line.element.article]
-    has_title = any(line.element.block == "h1" for line in declared)
-    if has_title or 3 * sum(line.prose for line in declared) > sum(line.prose for line in fitting):
-        return [fit and line.element.article > 0 for line, fit in zip(lines, fits)]
-    return fits
-
-
-def _is_link_list(line: _Line) -> bool:
-    is_prose_block = line.element.block == "p" or line.element.block in HEADINGS
-    is_linked = line.prose < (1 - _MAX_LINK_SHARE) * len(line.text)
-    return is_linked and not (is_prose_block and line.element.article)
-
-
-def _regions(lines: list[_Line], is_dense: np.ndarray) -> np.ndarray:
-    """Marks the containers that hold much of the dense text, from their first line to their last.
-
-    Text under the page's main heading counts several times. A container's siblings of the same
-    class continue it if they have dense text too, and headings just before it are its titles. From
-    there the article spreads over its dense neighbours, however small they are beside it.
-    """
-    sizes = Counter(line.element.container for line in lines)
-    regions: dict[int | tuple, list[int]] = {}
-    for place, (_, _, _, element) in enumerate(lines):
-        # A container with one line is a paragraph, and makes a region with its like.
-        is_paragraph = element.block in ("div", "td") and sizes[element.container] == 1
-        regions.setdefault(element.style if is_paragraph else element.container, []).append(place)
-
-    candidates = []
-    for home, places in regions.items():
-        first, style = places[0], lines[places[0]].element.style
-        while first > max(places[0] - 3, 0) and lines[first - 1].element.block in HEADINGS:
-            first -= 1
-        has_title = any(lines[place].element.block == "h1" for place in (first, *places))
-        votes = sum(lines[place].prose + 1 for place in places if is_dense[place])
-        body = sum(lines[at].prose for at in places if lines[at].element.block not in HEADINGS)
-        family = style if style and (style[2] or style[1] == "section") else home
-        bonus = _TITLE_BONUS if has_title and body > _MAX_BYLINE_CHARS else 1
-        # Links nearby can smooth a title and its lead down to sparse lines.
-        if votes or bonus > 1:
-            extent = slice(first, places[-1] + 1)
-            candidates.append(_Region(places, extent, family, votes, bonus, has_title))
-
-    least = _MIN_REGION_SHARE * max((own.votes * own.bonus for own in candidates), default=0)
-    families = {own.family for own in candidates if own.votes * own.bonus >= least}
-    chosen = [own.family in families for own in candidates]
-    for order in (range(len(candidates)), reversed(range(len(candidates)))):
-        edge = None
-        for number in order:
-            region = candidates[number]
-            if edge and _encloses(edge, region):
-                continue
-            chosen[number] |= edge is not None and _continues(lines, edge, region)
-            edge = region if chosen[number] else None
-    selected = np.zeros(len(lines), bool)
-    for region in compress(candidates, chosen):
-        selected[region.extent] = True
-    return selected
-
-
-def _encloses(outer: _Region, inner: _Region) -> bool:
-    return outer.extent.start <= inner.extent.start and inner.extent.stop <= outer.extent.stop
-
-
-def _continues(lines: list[_Line], edge: _Region, region: _Region) -> bool:
-    """Whether the dense ``region`` next to the article's ``edge`` belongs to the article too.
-
-    It doesn't if it comes before the main heading, or is a smaller text beyond a menu. Nor does it
-    if it opens with a loose label, as a comment does, or is one loose line in a box or column.
-    """
-    earlier, later = sorted((edge, region), key=lambda own: own.places[0])
-    if edge is later and edge.has_title and not region.has_title:
-        return False
-    between = lines[earlier.extent.stop : later.extent.start]
-    is_apart = any(_is_link_list(own) and own.element.standing == _Standing.OPEN for own in between)
-    if is_apart and region.votes < edge.votes:
-        return False
-    opening, beside = lines[region.places[0]], lines[edge.places[0]].element
-    if opening.element.block not in CONTAINERS or region.extent.start < region.places[0]:
-        return True
-    is_sibling = opening.element.outer_container == beside.outer_container
-    is_in_flow = len(region.places) > 1 or (is_sibling and opening.element.block != "td")
-    return is_in_flow and opening.prose > _MAX_BYLINE_CHARS
+    members, threshold = layout.core, None
+    for _ in range(_CLUSTERING_ROUNDS):
+        previous, threshold = threshold, density[members] @ sizes[members] / sizes[members].sum() / 2
+        members = np.flatnonzero(density * layout.weights >= threshold)
+        if threshold == previous or not len(members):
+            break
+    return threshold

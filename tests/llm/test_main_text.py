@@ -1,12 +1,15 @@
 """Articles are put into made-up page layouts and must come out exactly."""
 
 import html
+import math
 import random
 
 import numpy as np
 import pytest
 
 from creatorloom.llm.main_text import extract_main_text, gaussian_smooth, main_text
+from creatorloom.llm.page_layout import lay_out
+from creatorloom.llm.page_lines import read_page
 from tests.llm.prose import bag, prose
 
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(8)) + "</ul>"
@@ -52,16 +55,120 @@ LAYOUTS = {
 }
 
 
+def filled(layout: str, seed: int) -> tuple[str, str]:
+    """A page and its article."""
+    (paragraph, page), rng = LAYOUTS[layout], random.Random(seed)
+    sizes = [rng.choice([1, 3, 30, 90, 900]) for _ in range(rng.randrange(8))] + [60]
+    blocks = [f"{prose(rng, size, 'bb')} <&>" for size in rng.sample(sizes, len(sizes))]
+    body = "".join(paragraph.format(html.escape(block)) for block in blocks)
+    return page.replace("TITLE", "A title").replace("BODY", body), "\n".join(["A title", *blocks])
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_comes_back_exactly(layout):
-    paragraph, page = LAYOUTS[layout]
     for seed in range(40):
-        rng = random.Random(seed)
-        sizes = [rng.choice([1, 3, 30, 90, 900]) for _ in range(rng.randrange(8))] + [60]
-        blocks = [f"{prose(rng, size, 'bb')} <&>" for size in rng.sample(sizes, len(sizes))]
-        body = "".join(paragraph.format(html.escape(block)) for block in blocks)
-        extracted = main_text(page.replace("TITLE", "A title").replace("BODY", body))
-        assert extracted == "\n".join(["A title", *blocks])
+        page, article = filled(layout, seed)
+        assert main_text(page) == article
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_without_the_threshold_every_visible_line_stays(layout, monkeypatch):
+    monkeypatch.setattr("creatorloom.llm.main_text.two_means_threshold", lambda *_: 0)
+    page, article = filled(layout, 0)
+    assert main_text(page) == "\n".join(line.text for line in read_page(page).lines) != article
+
+
+def plain_selection(source: str, sigma: float = 5) -> str:
+    page = read_page(source)
+    weights, borders, members = lay_out(page)
+    rows, middles, density = [], [], []
+    for line, crossed in zip(page.lines, borders):
+        height = len(line.text) // 80 + 1
+        rows += [None] * 10 * crossed + [min((line.prose + 1) / line.tags, 150)] * height
+        middles.append(len(rows) - 1 - height // 2)
+    for middle in middles:
+        near = [(at - middle, own) for at, own in enumerate(rows) if own and abs(at - middle) <= 16]
+        shares = [(math.exp(-((apart / sigma) ** 2) / 2), own) for apart, own in near]
+        density.append(math.log1p(sum(w * own for w, own in shares) / sum(w for w, _ in shares)))
+    for _ in range(10):
+        sizes = {at: page.lines[at].prose + 1 for at in members}
+        centre = sum(density[at] * size for at, size in sizes.items()) / sum(sizes.values())
+        points = [own * weight for own, weight in zip(density, weights)]
+        members = [at for at, own in enumerate(points) if abs(own - centre) <= abs(own - 0)]
+    return "\n".join(page.lines[at].text for at in members)
+
+
+def test_a_plain_version_selects_the_same_lines():
+    rng, pages = random.Random(0), [filled(name, seed)[0] for name in LAYOUTS for seed in range(5)]
+    for _ in range(200):
+        words = (prose(rng, rng.choice([1, 4, 15, 60])) for _ in range(rng.randint(1, 12)))
+        lines = (own.replace(" ", rng.choice([" ", " <i></i>"])) for own in words)
+        pages.append("".join(f"<div class=c{rng.randrange(4)}><p>{own}</div>" for own in lines))
+    assert list(map(main_text, pages)) == list(map(plain_selection, pages))
+
+
+def test_ratios_alone_tell_prose_from_markup_and_smoothing_keeps_short_lines():
+    rng = random.Random(1)
+    first, second = prose(rng, 80), prose(rng, 80)
+    chips = "".join(f"<span><b>{word}</b></span> " for word in prose(rng, 40).split())
+    page = f"""<div class=a><p>{chips}</div><div class=b><p>{first} {first}</div>
+        <div class=c><p>Short.<p>{second}</div><div class=d><p>{chips}</div>"""
+    assert set(lay_out(read_page(page)).weights) == {1, 3}
+    assert main_text(page) == f"{first} {first}\nShort.\n{second}"
+    assert main_text(page, sigma=0.1) == f"{first} {first}\n{second}"
+
+
+@pytest.mark.parametrize("title", ["<h1>A title</h1>", "<h3>A title</h3>", ""])
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        'div class="content-sidebar-wrap"',
+        'div class="widget Blog"',
+        'div class="page ads-enabled"',
+        'div id="sponsored"',
+        'article class="post comments-open"',
+        'article class="post topic-social-media"',
+    ],
+)
+def test_no_name_of_a_wrapper_loses_the_article(wrapper, title):
+    blocks = [prose(random.Random(seed), 50) for seed in range(3)]
+    page = f"""<nav>{LINKS}</nav><{wrapper}>{title}<p>{"<p>".join(blocks)}</{wrapper.split()[0]}>
+        <footer>{TALK}</footer>"""
+    assert main_text(page) == "\n".join(["A title"] * bool(title) + blocks)
+
+
+@pytest.mark.parametrize("box", ["article", "div"])
+def test_the_lead_in_a_header_and_a_section_on_related_work_stay(box):
+    lead, body, related = (prose(random.Random(size), size) for size in (20, 150, 40))
+    page = f"""<nav>{LINKS}</nav><{box}><header><h1>A title</h1><p>By nobody</p><p>{lead}</p>
+        </header><p>{body}</p><section id="related-work"><h2>Related work</h2><p>{related}</p>
+        </section><div class="related-posts"><p>{TALK}</p></div></{box}>"""
+    assert main_text(page) == "\n".join(["A title", lead, body, "Related work", related])
+
+
+@pytest.mark.parametrize(
+    "comments",
+    [
+        "<div><h2>3 Comments</h2>{0}{0}{0}</div>",
+        "<h2>Leave a reply</h2><div>{0}</div>",
+        "<div><h4>Kim</h4>{0}</div><div><h4>Alex</h4>{0}</div>",
+        "<div class=x><h2>What our readers think</h2>{0}</div>",
+    ],
+)
+def test_comments_under_a_heading_go_without_a_telling_class(comments):
+    body = prose(random.Random(2), 70)
+    page = f"<div><h1>A title</h1><p>{body}</p></div>{comments.format(f'<p>{TALK}</p>')}"
+    assert main_text(page) == f"A title\n{body}"
+
+
+def test_long_lists_tables_and_code_inside_the_article_stay():
+    body, cells = prose(random.Random(3), 150), [str(number) for number in range(100, 300)]
+    parts = f"""<ul><li>{"<li>".join(cells)}</ul><table><tr><td>{"<td>".join(cells)}</table>
+        <pre>x = 1 <span class=comment># one</span></pre>"""
+    for box in ("article", "div"):
+        page = f"<nav>{LINKS}</nav><{box}><h1>A title</h1><p>{body}</p>{parts}<p>End</{box}>"
+        expected = ["A title", body, *cells, *cells, "x = 1 # one", "End"]
+        assert main_text(page) == "\n".join(expected)
 
 
 def test_a_title_block_does_not_outweigh_the_body_that_follows_it():
