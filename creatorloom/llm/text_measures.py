@@ -1,49 +1,63 @@
 """Counts that describe the form of a text, from SQL functions alone.
 
 Everything is worked out inside the text's own row, so nothing is shuffled. Repeated windows are
-found by sorting them, which keeps the cost of a text of n words at n log n.
+found by sorting, which keeps the cost of a text of n words at n log n. The first sort is of plain
+numbers, each a window's hash and its place; only windows that share a hash are compared as text.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creatorloom.functions.expressions import apply_sql, computed_once, let_sql
+from creatorloom.functions.expressions import computed_once, let_sql
 from creatorloom.llm.frames import spare_name, valid_text
 
 # The characters between words, and those that may end a sentence or close a quotation after it.
 _SPACES = r"\x20\x09-\x0D"
-_SENTENCE_ENDS = r".!?…。！？।؟\x22\x27”’»)"
+_SENTENCE_ENDS = r""".!?…。！？।؟"\'”’»)"""
 
 
-def _characters(kind: str) -> str:
-    """SQL for the number of the text's characters in a class."""
-    return f"length(regexp_replace(text, r'[^{kind}]+', ''))"
+def _marks(kind: str) -> str:
+    """SQL for the number of the text's marks in a class of characters."""
+    return f"length(regexp_replace(marks, r'[^{kind}]+', ''))"
 
 
-_WINDOWS = """sort_array(transform(
+# A text's words, its lines that have a word, and its marks: capitals, digits and punctuation.
+_PARTS = {
+    "words": r"array_remove(split(regexp_replace(text, r'[\t-\r]', ' '), ' '), '')",
+    "lines": rf"filter(split(text, '\n'), line -> line RLIKE r'[^{_SPACES}]')",
+    "marks": r"regexp_replace(text, r'[a-z ]++|[\t-\r\p{Ll}\p{Lo}\p{Lm}\p{Lt}\p{M}]++', '')",
+}
+_BY_HASH = """sort_array(transform(
     slice(words, 3, size(words)),
-    (third, at) -> struct(concat_ws(' ', words[at], words[at + 1], third) AS phrase, at AS at)))"""
+    (third, at) -> shiftleft(xxhash64(words[at], words[at + 1], third), 32) | at))"""
+_SUSPECTS = f"""transform(
+    filter(by_hash, (own, rank) ->
+        shiftright(own ^ get(by_hash, rank - 1), 32) = 0
+        OR shiftright(own ^ get(by_hash, rank + 1), 32) = 0),
+    own -> int(own & {2**32 - 1}))"""
+_WINDOWS = f"""sort_array(transform({_SUSPECTS}, at ->
+    struct(concat_ws(' ', words[at], words[at + 1], words[at + 2]) AS phrase, at AS at)))"""
 _REPEATED_WORDS = """size(array_distinct(flatten(transform(
     filter(windows, (window, rank) ->
         window.phrase IN (get(windows, rank - 1).phrase, get(windows, rank + 1).phrase)),
     window -> array(window.at, window.at + 1, window.at + 2)))))"""
 
-# Each measure in terms of the text, its words, and those of its lines that have a word.
 MEASURES = {
     "n_words": "size(words)",
-    "word_chars": "length(concat_ws('', words))",
-    "n_symbols": _characters(r"#*$%\&|<>"),
+    "word_chars": "word_chars",
+    "n_symbols": _marks(r"#*$%\&|<>"),
     "n_dup_lines": "size(lines) - size(array_distinct(lines))",
     "n_repeat_words": let_sql("windows", _WINDOWS, _REPEATED_WORDS),
     "n_lines": "size(lines)",
-    "n_ended_lines": rf"regexp_count(text, r'[{_SENTENCE_ENDS}][\x20\t\r]*+(?:\n|\z)')",
-    "n_letters": _characters(r"\p{L}\p{M}"),
-    "n_capitals": _characters(r"\p{Lu}"),
-    "n_exclamations": _characters("!"),
-    "n_broken": _characters(r"\x00-\x08\x0E-\x1F�"),
-    "n_letterless_words": (
-        rf"regexp_count(concat(' ', text), r'[{_SPACES}][^{_SPACES}\p{{L}}]++(?![^{_SPACES}])')"
+    "n_ended_lines": (
+        r"size(filter(lines, line ->"
+        rf" contains('{_SENTENCE_ENDS}', right(rtrim(' \t\r', line), 1))))"
     ),
+    "n_letters": "word_chars - length(marks) + " + _marks(r"\p{Lu}"),
+    "n_capitals": _marks(r"\p{Lu}"),
+    "n_exclamations": _marks("!"),
+    "n_broken": _marks(r"\x00-\x08\x0E-\x1F\x{FFFD}"),
+    "n_letterless_words": r"regexp_count(spaced, r' [^ \p{L}]++(?![^ ])')",
     "text_hash": "xxhash64(text)",
 }
 
@@ -59,10 +73,15 @@ def measure_texts(documents: DataFrame, text_column: str = "text") -> DataFrame:
     read whole, repeated rows get equal measures, and an empty table gives no rows.
     """
     measures = ", ".join(f"bigint({sql}) AS {name}" for name, sql in MEASURES.items())
-    words = f"regexp_extract_all(text, r'[^{_SPACES}]+', 0)"
-    lines = rf"filter(split(text, '\n'), line -> line RLIKE r'[^{_SPACES}]')"
-    body = let_sql("words", words, let_sql("lines", lines, f"struct({measures})"))
     result = spare_name(documents, "_result")
-    measured = computed_once(apply_sql(f"text -> {body}", valid_text(text_column)))
-    added = {name: F.col(result)[name] for name in MEASURES}
-    return documents.withColumn(result, measured).withColumns(added).drop(result)
+    # Each step's columns are used several times by the next, so Spark computes them once.
+    return (
+        documents.select(F.struct("*").alias("row"), valid_text(text_column).alias("text"))
+        .withColumns({name: F.expr(sql) for name, sql in _PARTS.items()})
+        .withColumns({"by_hash": F.expr(_BY_HASH), "spaced": F.expr("concat_ws(' ', '', words)")})
+        .withColumn("word_chars", F.length("spaced") - F.size("words"))
+        .select("row", computed_once(F.expr(f"struct({measures})")).alias("measures"))
+        .select("row.*", F.col("measures").alias(result))
+        .withColumns({name: F.col(result)[name] for name in MEASURES})
+        .drop(result)
+    )

@@ -56,6 +56,12 @@ def test_measures_equal_plain_counting(spark):
     assert bag(found) == bag((id_, *plain_measures(text)) for id_, text in rows)
 
 
+def test_windows_that_only_share_a_hash_are_no_repeats(spark):
+    # Among so many different windows, about ten pairs have the same 32-bit hash.
+    text = " ".join(map(str, range(300_000))) + " 7 8 9"
+    assert measure_texts(documents(spark, [(1, text)])).first().n_repeat_words == 6
+
+
 def test_the_further_measures_of_one_text(spark):
     text = "Élan, 12 -- vital!\r\nsays “so” \n\nno end \x01\n3.5"
     row = measure_texts(documents(spark, [(1, text)])).first()
@@ -67,7 +73,9 @@ def test_the_further_measures_of_one_text(spark):
 def test_measuring_and_judging_need_neither_python_nor_a_shuffle(spark, sample_dir):
     measured = measure_texts(spark.read.parquet(f"{sample_dir}/documents.parquet"))
     plan = final_plan(judge_quality(measured, fit_quality(measured.limit(0))).where("kept"))
-    assert not re.search("Python|Arrow|Pandas|Exchange", plan) and plan.count("sort_array") == 1
+    assert not re.search("Python|Arrow|Pandas|Exchange", plan)
+    # A text is split once, and sorted once by hashes and once by phrases.
+    assert (plan.count("array_remove"), plan.count("sort_array")) == (1, 2)
 
 
 def plain_fit(patterns: Counter, prior: QualityModel, rounds: int) -> list[tuple]:
