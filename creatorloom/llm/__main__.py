@@ -1,11 +1,12 @@
 """The command line: ``python -m creatorloom.llm JOB --data FOLDER --output FOLDER``."""
 
 import argparse
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from creatorloom.llm.jobs import JOBS
+from creatorloom.llm.jobs import JOBS, KEY_VARIABLE, pseudonymised_texts
 from creatorloom.session import build_session
 
 
@@ -18,7 +19,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         command.add_argument("--output", required=True, help="a new folder for the result")
         command.add_argument("--master", help="such as 'local[8]'; not needed with spark-submit")
         command.set_defaults(job=job)
+    commands.choices[pseudonymised_texts.__name__].add_argument(
+        "--public-key", action="store_true", help=f"for trials: go on without {KEY_VARIABLE}"
+    )
     arguments = parser.parse_args(argv)
+    has_secret = bool(os.environ.get(KEY_VARIABLE))
+    if arguments.job is pseudonymised_texts and not (has_secret or arguments.public_key):
+        parser.error(f"set {KEY_VARIABLE} to a secret, or pass --public-key for a trial")
     spark = spark or build_session(arguments.master)
     arguments.job(spark, arguments.data).write.parquet(arguments.output)
 

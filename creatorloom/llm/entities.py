@@ -1,42 +1,15 @@
-"""Finding personal data and secrets in a text."""
+"""Finding the personal data and secrets that have a pattern, and often a checksum."""
 
 import ipaddress
 import re
-from collections.abc import Iterator, Mapping
-from itertools import dropwhile
+from collections.abc import Iterator
 from typing import NamedTuple
 
-FEMALE, MALE = "female", "male"
-
-# Common given names in Latin, Cyrillic and Greek script that are no everyday words.
-GIVEN_NAMES = {
-    **dict.fromkeys(
-        "Alice Amelia Anna Barbara Camille Carmen Charlotte Claire Elena Elizabeth Emily Emma "
-        "Fatima Hannah Isabel Jane Jennifer Jessica Julia Laura Linda Lucía Maria Marie Mary "
-        "Olivia Patricia Priya Sarah Sofia Sophie Susan Ursula "
-        "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна "
-        "Γεωργία Ελένη Κατερίνα Μαρία Σοφία".split(),
-        FEMALE,
-    ),
-    **dict.fromkeys(
-        "Ahmed Andrew Antonio Carlos Charles Daniel David François George Hans Henry Jacques James "
-        "Javier John José Joseph Juan Klaus Luis Matthew Michael Miguel Mohammed Oliver Paul Peter "
-        "Pierre Richard Robert Stefan Thomas William "
-        "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Сергей "
-        "Γιάννης Γιώργος Δημήτρης Κώστας Νίκος".split(),
-        MALE,
-    ),
-}
-# Titles before a name, and the gender that they show.
-TITLES = {
-    **dict.fromkeys("Frau Madame Miss Mme Mrs Ms Señora Sra".split(), FEMALE),
-    **dict.fromkeys("Herr Monsieur Mr Señor Sr".split(), MALE),
-    **dict.fromkeys("Dr Prof".split()),
-}
 # Names of settings whose value is a secret, and the prefixes of well-known access keys.
 SECRET_SETTINGS = "api[_-]?key|access[_-]?key|passwd|password|pwd|secret|token"
 KEY_PREFIXES = "AKIA|ASIA|gh[pousr]_|sk-|sk_live_|xox[abp]-"
 
+_LOCAL_NUMBER = r"[0-9]{3,4}[ -]?[0-9]{3,4})(?![\w-])"
 # Each pattern's only group is the part to replace. Of overlapping matches the earlier kind wins.
 _PATTERNS = (
     ("secret", rf"""(?i:{SECRET_SETTINGS})["']?[ \t]*[=:][ \t]*["']?([^\s"',;]{{5,}}[^\s"',;.])"""),
@@ -48,10 +21,17 @@ _PATTERNS = (
     ("ssn", r"(?<![\w-])([0-9]{3}-[0-9]{2}-[0-9]{4})(?![\w-])"),
     ("phone", r"(?<!\w)((?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4})\b"),
     ("phone", r"(?<!\w)\+(?:[0-9]{1,3}[ .-]|[17]|[0-9]{2})(\(?[0-9](?:\)?[ .-]?[0-9]){6,12})\b"),
+    ("phone", r"(?<![\w./-])((?:\(0[1-9][0-9]{0,3}\) ?|0[1-9][0-9]{0,3}[ /-])" + _LOCAL_NUMBER),
+    ("phone", r"(?<![\w./-])(0[1-9](?:[ .][0-9]{2}){4})(?![\w:]|\.[0-9])"),
     ("ipv4", r"(?<![\w.])([0-9]{1,3}(?:\.[0-9]{1,3}){3})(?!\w|\.[0-9])"),
     ("ipv6", r"(?<![\w:])([0-9A-Fa-f]{4}(?::[0-9A-Fa-f]{0,4}){1,6}:[0-9A-Fa-f]{1,4})(?![\w:])"),
 )
-_WORD = r"[^\W\d_]+(?:['-][^\W\d_]{2,})*"
+# For Arrow, which rules out most texts without any match much faster.
+PATTERN_HINT = f"[0-9@]|(?i:{SECRET_SETTINGS})|{KEY_PREFIXES}"
+
+_COMPILED = [(kind, re.compile(pattern)) for kind, pattern in _PATTERNS]
+_SUSPECT_LINE = re.compile(f"[0-9@=:]|{KEY_PREFIXES}")
+_MIN_IBAN_CHARS, _MIN_NATIONAL_DIGITS = 15, 9
 
 
 class Mention(NamedTuple):
@@ -74,85 +54,28 @@ def iban_sum(account: str) -> int:
     return int("".join(str(int(char, 36)) for char in account[4:] + account[:4])) % 97
 
 
-class Detector:
-    """Finds entities by pattern and checksum, and people by a title or a known given name."""
-
-    def __init__(self, given_names: Mapping[str, str]):
-        self._openers = TITLES | dict(given_names)
-        self._patterns = [(kind, re.compile(pattern)) for kind, pattern in _PATTERNS]
-        names = [*self._openers, *map(str.upper, self._openers)]
-        self.name_hint = "|".join(map(re.escape, names))
-        self.pattern_hint = f"[0-9@]|(?i:{SECRET_SETTINGS})|{KEY_PREFIXES}"
-        self._is_suspect = re.compile(f"[0-9@=:]|{KEY_PREFIXES}").search
-
-    def mentions(self, text: str, may_have_names: bool = True) -> list[Mention]:
-        """The entities of a text in order, without overlaps."""
-        found = [*self._patterned(text), *(self._people(text) if may_have_names else ())]
-        is_taken, chosen = bytearray(len(text)), []
-        for mention in found:
-            if is_taken.find(1, mention.start, mention.end) < 0:
-                is_taken[mention.start : mention.end] = b"\1" * (mention.end - mention.start)
-                chosen.append(mention)
-        return sorted(chosen)
-
-    def _patterned(self, text: str) -> Iterator[Mention]:
-        offset = 0
-        for line in text.split("\n"):
-            for kind, pattern in self._patterns if self._is_suspect(line) else ():
-                for match in pattern.finditer(line):
-                    if value := _checked_value(kind, match[1]):
-                        yield Mention(offset + match.start(1), offset + match.end(1), kind, value)
-            offset += len(line) + 1
-
-    def _people(self, text: str) -> Iterator[Mention]:
-        """Once a word is known as part of a name, it is one wherever the text capitalises it."""
-        words = [match for match in re.finditer(_WORD, text) if match[0][0].isupper()]
-        kinds: dict[str, str] = {}
-        for phrase in _capitalised_phrases(text, words):
-            for person in self._persons(phrase):
-                for word, kind in self._name_parts(person).items():
-                    kinds.setdefault(word, kind)
-        for match in words:
-            if kind := kinds.get(match[0].title()):
-                yield Mention(*match.span(), kind, match[0].title())
-
-    def _persons(self, phrase: list[str]) -> Iterator[list[str]]:
-        """All words from the phrase's first title or known given name on, person by person.
-
-        The next person starts at a title after a name, or at a known given name after a full name.
-        """
-        person, parts = [], 0
-        for word in dropwhile(lambda word: word not in self._openers, phrase):
-            is_full = parts > 1 and person[-1] not in self._openers
-            if (parts and word in TITLES) or (is_full and word in self._openers):
-                yield person
-                person, parts = [], 0
-            person.append(word)
-            parts += word not in TITLES and len(word) > 1
-        yield person
-
-    def _name_parts(self, person: list[str]) -> dict[str, str]:
-        """The kind of each word of one person's name."""
-        gender = next(filter(None, map(self._openers.get, person)), None)
-        parts = [word for word in person if word not in TITLES and len(word) > 1]
-        genders = dict.fromkeys(parts[:-1], gender) | dict.fromkeys(parts[-1:])
-        return {
-            word: f"{own}_name" if (own := self._openers.get(word, presumed)) else "surname"
-            for word, presumed in genders.items()
-        }
-
-
-def _capitalised_phrases(text: str, words: list[re.Match]) -> Iterator[list[str]]:
-    """Runs of words that only a space separates, or the dot after a title or an initial."""
-    phrase, end = [], 0
-    for match in words:
-        is_abbreviated = phrase and (phrase[-1] in TITLES or len(phrase[-1]) == 1)
-        if text[end : match.start()] not in ((" ", ". ") if is_abbreviated else (" ",)):
-            yield phrase
-            phrase = []
-        phrase.append(match[0].title())
-        end = match.end()
-    yield phrase
+def patterned_mentions(text: str) -> list[Mention]:
+    """The entities of a text in order, without overlaps."""
+    is_taken, chosen = bytearray(len(text)), []
+    for mention in _matches(text):
+        if is_taken.find(1, mention.start, mention.end) < 0:
+            is_taken[mention.start : mention.end] = b"\1" * (mention.end - mention.start)
+            chosen.append(mention)
+    return sorted(chosen)
+
+
+def _matches(text: str) -> Iterator[Mention]:
+    offset = 0
+    for line in text.split("\n"):
+        for kind, pattern in _COMPILED if _SUSPECT_LINE.search(line) else ():
+            for match in pattern.finditer(line):
+                start, written = offset + match.start(1), match[1]
+                # An account's pattern also takes in short words in capitals that follow it.
+                while kind == "iban" and " " in written and not _checked_value(kind, written):
+                    written = written.rpartition(" ")[0]
+                if value := _checked_value(kind, written):
+                    yield Mention(start, start + len(written), kind, value)
+        offset += len(line) + 1
 
 
 def _checked_value(kind: str, written: str) -> str | None:
@@ -162,7 +85,9 @@ def _checked_value(kind: str, written: str) -> str | None:
         # Sixteen digits count even with a typing error, since they still give most of a card away.
         return bare if len(bare) == 16 or luhn_sum(bare) == 0 else None
     if kind == "iban":
-        return bare if iban_sum(bare) == 1 else None
+        return bare if len(bare) >= _MIN_IBAN_CHARS and iban_sum(bare) == 1 else None
+    if kind == "phone" and bare.startswith("0") and len(bare) < _MIN_NATIONAL_DIGITS:
+        return None
     if kind in ("ipv4", "ipv6"):
         try:
             ipaddress.ip_address(written)

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from creatorloom.llm.arrays import text_chunks
 
@@ -42,13 +42,25 @@ def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
     return rows.where(uniform(key) < share).orderBy(uniform(key), key).limit(limit)
 
 
+def in_batches(compute: Callable, result_type: str) -> Callable[..., Column]:
+    """A function of single values as one of columns, which Spark calls once per Arrow batch."""
+    spark_type = DataType.fromDDL(result_type)
+    arrow_type = to_arrow_type(spark_type)
+
+    def of_batch(*columns: pa.Array) -> pa.Array:
+        return pa.array(list(map(compute, *(own.to_pylist() for own in columns))), arrow_type)
+
+    return F.arrow_udf(of_batch, spark_type)
+
+
 def with_text_results(
     rows: DataFrame, text: Column, schema: str, compute: TextFunction, chunk_bytes: int
 ) -> DataFrame:
     """Add the columns of ``schema``, replacing any of the same name.
 
     ``compute`` gets a task's texts in chunks of about ``chunk_bytes``, and yields for each chunk
-    one array or list per column. Only the text leaves the JVM, and nothing is shuffled.
+    one array or list per column. Only ``text`` leaves the JVM, and nothing is shuffled. To pass
+    more than the text, make it the first field of a struct.
     """
     result_type = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result_type))

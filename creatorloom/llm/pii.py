@@ -3,9 +3,11 @@
 Every distinct entity of the corpus proposes a surrogate. A proposal is refused if it equals any
 real entity or another entity's surrogate, and the refused ones propose again. So mentions of one
 entity stay alike in all documents, different entities stay different, and no surrogate reveals a
-value that the corpus holds elsewhere. Only documents with entities are ever shuffled.
+value that the corpus holds elsewhere. Each text is searched once, and only those with findings are
+ever shuffled.
 """
 
+import re
 from collections.abc import Iterator, Mapping
 from itertools import count
 
@@ -14,14 +16,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creatorloom.llm.entities import GIVEN_NAMES, Detector
-from creatorloom.llm.frames import valid_text, with_text_results
+from creatorloom.llm.entities import PATTERN_HINT, patterned_mentions
+from creatorloom.llm.frames import in_batches, valid_text, with_text_results
+from creatorloom.llm.names import CAPITALISED, GIVEN_NAMES, NameReader
+from creatorloom.llm.people import names_by_phrase
 from creatorloom.llm.surrogates import Inventor, written_like
 from creatorloom.operators.joins import skew_safe_join
 from creatorloom.operators.staging import RowCounter, staged
 
-_MENTIONS = "array<struct<start:long, end:long, kind:string, value:string>>"
+_FINDINGS = (
+    "mentions array<struct<start:long, end:long, kind:string, value:string>>,"
+    " phrases array<struct<phrase:string, uses:long, initial:long, led:long>>"
+)
 _REPLACED = "array<struct<start:long, length:long, kind:string>>"
+_NAME_PART = re.compile(r"[^-'’]+")
 
 
 def replace_personal_data(
@@ -34,69 +42,55 @@ def replace_personal_data(
     """Rewrite the texts, and list in ``report_column`` where each surrogate stands and its kind.
 
     Found are e-mail addresses, phone, card, bank account and social security numbers, IP addresses,
-    passwords and access keys, and people who have a title or one of the ``given_names``, which
-    maps capitalised names to "female" or "male". Places count characters of the new text from 0.
+    passwords, access keys and people. A person is known by a title, by one of the ``given_names``
+    (a map to "female" or "male"), or by adjacent capitalised words that the corpus doesn't mostly
+    write in lower case. Once a text has named someone, each part of the name is replaced wherever
+    that text capitalises it. Places count characters of the new text from 0.
 
     Null and empty texts, and those without entities, stay as they are. Long texts are read whole,
     repeated rows stay and get equal texts, and all columns are kept but one named like the report.
-    Rows may change their order, and an empty table gives no rows.
+    Of entities that tie for a surrogate, the first by kind and value gets it. Rows may change their
+    order, and an empty table gives no rows.
     """
-    inventor = Inventor(key, given_names)
-    wrapped = documents.select(F.struct("*").alias("row"), F.col(text_column).alias("text"))
-    marked = find_personal_data(wrapped, given_names=given_names)
-    touched = staged(
-        marked.where("size(mentions) > 0").select(
-            "row", "mentions", F.monotonically_increasing_id().alias("number")
-        )
-    )
-    mentions = touched.select("number", F.inline("mentions"))
-    vault = assign_surrogates(mentions, inventor)
-    edits = (
-        skew_safe_join(mentions, vault, ["kind", "value"])
+    reader, text = NameReader(given_names), f"row.{text_column}"
+    marked = _with_findings(documents.select(F.struct("*").alias("row")), valid_text(text), reader)
+    is_suspect = F.expr("int(size(mentions) + size(phrases) > 0)")
+    marked = marked.withColumns({"number": F.monotonically_increasing_id(), "suspect": is_suspect})
+    marked = staged(marked, compression="zstd")
+    suspects = marked.where("suspect = 1")
+
+    uses = suspects.select("number", F.inline("phrases"))
+    texts = marked.select(valid_text(text).alias("text"))
+    names = names_by_phrase(uses.drop("number"), texts, reader)
+    named = skew_safe_join(uses, names, ["phrase"]).select("number", "kind", "value")
+    mentions = suspects.select("number", F.inline("mentions")).select(named.columns)
+    entities = mentions.select("kind", "value").union(names.select("kind", "value"))
+    vault = assign_surrogates(entities, Inventor(key, given_names))
+    stand_ins = (
+        skew_safe_join(mentions.union(named), vault, ["kind", "value"])
         .groupBy("number")
-        .agg(F.expr("sort_array(collect_list(struct(start, end, kind, surrogate))) AS edits"))
+        .agg(F.expr("collect_set(struct(kind, value, surrogate)) AS stand_ins"))
     )
-    rewrite = F.udf(_rewrite, f"text string, replaced {_REPLACED}", useArrow=True)
-    rewritten = touched.join(edits, "number").select(
-        "row", rewrite(valid_text(f"row.{text_column}"), "edits").alias("new")
+    rewrite = in_batches(_rewrite, f"text string, replaced {_REPLACED}")
+    rewritten = suspects.join(stand_ins, "number", "left").select(
+        "row", rewrite(valid_text(text), "mentions", "stand_ins").alias("new")
     )
-    unchanged = marked.where("size(mentions) = 0")
 
-    def unwrapped(rows: DataFrame, text: str, report: Column) -> DataFrame:
-        row = F.col("row").withField(text_column, F.col(text)).withField(report_column, report)
+    def unwrapped(rows: DataFrame, new_text: Column, report: Column) -> DataFrame:
+        row = F.col("row").withField(text_column, new_text).withField(report_column, report)
         return rows.select(row.alias("row")).select("row.*")
 
-    return unwrapped(unchanged, "text", F.array().cast(_REPLACED)).union(
-        unwrapped(rewritten, "new.text", F.col("new.replaced"))
+    return unwrapped(marked.where("suspect = 0"), F.col(text), F.array().cast(_REPLACED)).union(
+        unwrapped(rewritten, F.coalesce("new.text", text), F.col("new.replaced"))
     )
 
 
-def find_personal_data(
-    documents: DataFrame, text_column: str = "text", given_names: Mapping[str, str] = GIVEN_NAMES
-) -> DataFrame:
-    """Add the ``mentions`` of each text: ``start``, ``end``, ``kind`` and standard ``value``."""
-    detector = Detector(given_names)
-
-    def detect(chunks: Iterator[pa.Array]) -> Iterator[list]:
-        for texts in chunks:
-            names = pc.match_substring_regex(texts, detector.name_hint).to_pylist()
-            patterns = pc.match_substring_regex(texts, detector.pattern_hint).to_pylist()
-            found = [
-                detector.mentions(text.as_py(), has_name) if has_name or has_pattern else []
-                for text, has_name, has_pattern in zip(texts, names, patterns)
-            ]
-            yield [found]
-
-    schema = f"mentions {_MENTIONS}"
-    return with_text_results(documents, valid_text(text_column), schema, detect, 4 * 2**20)
-
-
 def assign_surrogates(mentions: DataFrame, inventor: Inventor) -> DataFrame:
     """One ``surrogate`` per ``kind`` and ``value``, unlike all values and all other surrogates.
 
     If nearly all values of a format are in use, the last surrogates are a little longer.
     """
-    propose = F.udf(inventor.propose, "string", useArrow=True).asNondeterministic()
+    propose = in_batches(inventor.propose, "string").asNondeterministic()
     waiting = mentions.select("kind", "value").distinct()
     taken = waiting.selectExpr("kind", "value", "value AS surrogate")
     by_claim = Window.partitionBy("surrogate").orderBy("is_proposal", "kind", "value")
@@ -116,9 +110,44 @@ def assign_surrogates(mentions: DataFrame, inventor: Inventor) -> DataFrame:
         waiting, taken = outcome.where("is_refused").select("kind", "value"), taken.union(granted)
 
 
-def _rewrite(text: str, edits: list) -> tuple[str, list[tuple]]:
+def _with_findings(rows: DataFrame, text: Column, reader: NameReader) -> DataFrame:
+    """Add each text's patterned ``mentions``, and the ``phrases`` in which it may name people."""
+
+    def search(chunks: Iterator[pa.Array]) -> Iterator[list]:
+        searches = {PATTERN_HINT: patterned_mentions, reader.hint: reader.phrases}
+        for texts in chunks:
+            hints = (pc.match_substring_regex(texts, hint).to_pylist() for hint in searches)
+            yield [
+                [find(own.as_py()) if is_hinted else [] for own, is_hinted in zip(texts, hinted)]
+                for find, hinted in zip(searches.values(), hints)
+            ]
+
+    return with_text_results(rows, text, _FINDINGS, search, 4 * 2**20)
+
+
+def _edits(text: str, mentions: list[dict], stand_ins: list[dict]) -> Iterator[tuple]:
+    """The start, end, kind and surrogate of all mentions, and of the names between them."""
+    surrogates = {(own["kind"], own["value"]): own["surrogate"] for own in stand_ins}
+    names = {value: (kind, new) for (kind, value), new in surrogates.items() if "name" in kind}
+
+    def names_between(start: int, end: int) -> Iterator[tuple]:
+        for word in CAPITALISED.finditer(text, start, end) if names else ():
+            parts = [word] if word[0].title() in names else _NAME_PART.finditer(text, *word.span())
+            yield from ((*n.span(), *names[n[0].title()]) for n in parts if n[0].title() in names)
+
+    read = 0
+    for start, end, kind, value in map(dict.values, mentions):
+        yield from names_between(read, start)
+        yield start, end, kind, surrogates[kind, value]
+        read = end
+    yield from names_between(read, len(text))
+
+
+def _rewrite(text: str, mentions: list[dict], stand_ins: list[dict] | None) -> tuple:
+    if not stand_ins:
+        return None, []
     parts, replaced, read, written = [], [], 0, 0
-    for start, end, kind, surrogate in edits:
+    for start, end, kind, surrogate in _edits(text, mentions, stand_ins):
         stand_in = written_like(text[start:end], kind, surrogate)
         parts += [text[read:start], stand_in]
         replaced.append((written + start - read, len(stand_in), kind))

@@ -6,7 +6,8 @@ import string
 import unicodedata
 from collections.abc import Mapping, Sequence
 
-from creatorloom.llm.entities import FEMALE, MALE, iban_sum, luhn_sum
+from creatorloom.llm.entities import iban_sum, luhn_sum
+from creatorloom.llm.names import FEMALE, MALE, SURNAME
 
 # By script: the consonants and vowels of invented names.
 SOUNDS = {
@@ -43,7 +44,7 @@ class Inventor:
         """A stand-in in standard form. Each ``attempt`` gives another, until one is free."""
         dice = _Dice(self._key, f"{kind}\0{value}\0{attempt}")
         growth = max(0, attempt - _ATTEMPTS_IN_FORMAT + 1)
-        if kind == "surname":
+        if kind == SURNAME:
             ending = next((end for end in GENDERED_ENDINGS if value.endswith(end)), "")
             return _invented_name(value, ending, dice, attempt)
         if kind.endswith("_name"):

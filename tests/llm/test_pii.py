@@ -1,14 +1,19 @@
 """Surrogates for personal data. All people, numbers and credentials here are made up."""
 
 import ipaddress
+import random
 import re
 
 import pytest
 
-from creatorloom.llm.entities import GIVEN_NAMES, TITLES, Detector, iban_sum, luhn_sum
+from creatorloom.llm.__main__ import main
+from creatorloom.llm.entities import iban_sum, luhn_sum, patterned_mentions
+from creatorloom.llm.jobs import KEY_VARIABLE
+from creatorloom.llm.names import GIVEN_NAMES, NameReader
 from creatorloom.llm.pii import replace_personal_data
 from creatorloom.llm.surrogates import NAME_ENDINGS, Inventor, script_of
-from tests.llm.prose import bag, documents, odd_rows
+from tests.llm.prose import bag, documents, odd_rows, prose
+from tests.support.tables import final_plan
 
 KEY = b"made up for the test"
 # Each entity with the text before it.
@@ -16,6 +21,8 @@ ENTITIES = [
     ("email", "to ", "kim.lee58@mail2.example.com"),
     ("phone", "+1 ", "(316) 555-2121"),
     ("phone", "+44 ", "20 7946 0958"),
+    ("phone", "call ", "020 7946 0958"),
+    ("phone", "au ", "01 23 45 67 89"),
     ("card", "é ", "4111 1111 1111 1111"),
     ("card", "", "2428694969355626"),
     ("ssn", "", "078-05-1120"),
@@ -37,6 +44,21 @@ def stand_ins(row) -> list[str]:
     return [row.text[part.start : part.start + part.length] for part in row.replaced]
 
 
+def people_in(text: str) -> list[tuple]:
+    """The names that a text gives away without any help from a corpus."""
+    reader = NameReader(GIVEN_NAMES)
+    found = (reader.people(own.phrase, {}, own.led > 0) for own in reader.phrases(text))
+    return [part for people in found for person in people for part in person.items()]
+
+
+def masked(row) -> str:
+    """A text with an underscore for each surrogate."""
+    text = row.text
+    for part in reversed(row.replaced):
+        text = f"{text[: part.start]}_{text[part.start + part.length :]}"
+    return text
+
+
 def shape(text: str) -> str:
     return re.sub("[0-9]", "9", re.sub("[a-z]", "a", re.sub("[A-Z]", "A", text)))
 
@@ -76,11 +98,11 @@ def test_names_keep_gender_and_script(spark):
         assert script == "LATIN" or new_surname[-2:] == surname[-2:]
 
 
-def test_a_title_reveals_an_unknown_name_and_its_gender():
+def test_a_title_reveals_an_unknown_name_and_its_gender(spark):
     text = "Ask Mrs. Zelda Q. Quux or Prof. Dr. Blorp. Later Zelda left. Nobody else did."
-    found = [(mention.value, mention.kind) for mention in Detector(GIVEN_NAMES).mentions(text)]
-    zelda = ("Zelda", "female_name")
-    assert found == [zelda, ("Quux", "surname"), ("Blorp", "surname"), zelda]
+    [row] = rewritten(spark, [text])
+    assert masked(row) == "Ask Mrs. _ Q. _ or Prof. Dr. _. Later _ left. Nobody else did."
+    assert [part.kind for part in row.replaced] == "female_name surname surname female_name".split()
 
 
 @pytest.mark.parametrize(
@@ -88,14 +110,71 @@ def test_a_title_reveals_an_unknown_name_and_its_gender():
     [
         ("Juan Carlos García López", "male_name male_name male_name surname"),
         ("Emma Keller Peter Stone", "female_name surname male_name surname"),
-        ("MARIA KELLER MET PETER STONE", "female_name female_name surname male_name surname"),
-        ("Mr Blorp Mrs Zelda Quux Dr Frob", "surname female_name surname surname"),
+        ("MARIA KELLER MET PETER STONE", "female_name surname - male_name surname"),
+        ("Mr Blorp Mrs Zelda Quux Dr Frob", "- surname - female_name surname - surname"),
+        ("Contact Chinedu Okafor", "- given_name surname"),
     ],
 )
 def test_a_run_of_capitalised_words_is_searched_to_its_end(text, kinds):
-    found = [(mention.value, mention.kind) for mention in Detector(GIVEN_NAMES).mentions(text)]
-    names = [word for word in text.title().split() if word not in TITLES]
-    assert found == list(zip(names, kinds.split(), strict=True))
+    parts = zip(text.title().split(), kinds.split(), strict=True)
+    assert people_in(text) == [(word, kind) for word, kind in parts if kind != "-"]
+
+
+def test_names_are_found_whole_and_ordinary_words_stay(spread_spark):
+    expected = {
+        "Mrs. Zelda Quux": "Mrs. _ _",
+        "Dr. Zelda Quux": "Dr. _ _",
+        "Zelda Quux": "_ _",
+        "WHAT ZELDA QUUX DID": "WHAT _ _ DID",
+        "Maria de la Cruz met Omar al-Rashid and Sean O'Brien.": "_ de la _ met _ al-_ and _ _.",
+        "Chinedu Okafor wrote to Wei Zhang (wei.zhang@example.org).": "_ _ wrote to _ _ (_).",
+        "PETER STONE SAID THE PLAN IS GOOD. The plan failed.": (
+            "_ _ SAID THE PLAN IS GOOD. The plan failed."
+        ),
+        "Ms. Rose Brown likes a brown rose, and brown, brown rose after rose.": (
+            "Ms. _ _ likes a brown rose, and brown, brown rose after rose."
+        ),
+        "Rose Brown Wins Prize": "_ _ Wins Prize",
+        "Whoever wins, wins a prize. What a prize!": "Whoever wins, wins a prize. What a prize!",
+        "Emma Keller's plan, a Keller-led one": "_ _'s plan, a _-led one",
+        "BE68 5390 0754 7034 BIC X": "_ BIC X",
+    }
+    rows = rewritten(spread_spark, list(expected))
+    assert list(map(masked, rows)) == list(expected.values())
+    assert len({" ".join(stand_ins(row)).title() for row in rows[:4]}) == 1
+    assert {row.replaced[0].kind for row in rows[:4]} == {"female_name"}
+
+
+def test_precision_and_recall_on_planted_names_that_no_list_has(spark):
+    rng = random.Random(5)
+    people = [f"{prose(rng, 2, 'bb')}".replace(" ", "a ").title() + "o" for _ in range(150)]
+
+    def sentence() -> tuple[str, str]:
+        words, person = prose(rng, 12).split(), rng.choice(people)
+        style = rng.choices([str.capitalize, str.title, str.upper], [18, 1, 1])[0]
+        words = style(" ".join(words)).split()
+        words.insert(rng.randrange(12), "{}" if rng.random() < 0.1 else "and")
+        form = " ".join(words) + "."
+        return form.format(person.upper() if style is str.upper else person), form.format("_ _")
+
+    texts, truths = zip(*(map(" ".join, zip(*(sentence() for _ in range(20)))) for _ in range(500)))
+    found = " ".join(map(masked, rewritten(spark, texts))).split()
+    marks = [(a[0] == "_", b[0] == "_") for a, b in zip(found, " ".join(truths).split(), strict=True)]
+    hits = marks.count((True, True))
+    precision, recall = (hits / sum(side) for side in zip(*marks))
+    assert precision > 0.97 and recall > 0.97
+
+
+def test_texts_are_searched_only_once(spark):
+    result = replace_personal_data(documents(spark, [(1, "kim@example.org"), (2, "no")]), KEY)
+    assert "results(" not in final_plan(result)
+
+
+def test_the_command_line_refuses_to_fall_back_on_the_public_key(monkeypatch, capsys):
+    monkeypatch.delenv(KEY_VARIABLE, raising=False)
+    with pytest.raises(SystemExit):
+        main(["pseudonymised_texts", "--data", "unread", "--output", "unwritten"])
+    assert "--public-key" in capsys.readouterr().err
 
 
 def test_surrogates_stay_distinct_and_unreal_where_they_collide(spread_spark):
@@ -123,10 +202,11 @@ def test_surrogates_depend_on_the_key_alone(spark, spread_spark):
         "On 2025-06-20 at 12:30:45 it cost 1,299.00, up +3.5 points; see 999.1.1.1 and 1.2.3.4.5",
         "Pi is 3.1415926535897932 and the order is 1234567890123. A token of thanks: @someone",
         "Annals of Drama in Maryland",
+        "From Los Angeles to Stanford University, in Hong Kong on 01.02.25 10:30 or 01-02-2025",
     ],
 )
 def test_ordinary_text_has_no_entities(text):
-    assert Detector(GIVEN_NAMES).mentions(text) == []
+    assert patterned_mentions(text) == people_in(text) == []
 
 
 def test_odd_rows_stay_as_they_are(spark):
