@@ -69,7 +69,8 @@ def missing_fetches(landed: DataFrame, filed: DataFrame) -> DataFrame:
     key = [*MANIFEST.key, "seq"]
     absent = landed.select(key).join(filed, key, "left_anti")
     wanted, figures = staged_with(absent, count=F.count("*"))
-    likely = probably_in(landed, F.xxhash64(*key), wanted.select(F.xxhash64(*key)), figures["count"])
+    whole_key = F.xxhash64(*key).alias("whole_key")
+    likely = probably_in(landed, whole_key, wanted.select(whole_key), figures["count"])
     keys_first = Window.partitionBy(*key, "run").orderBy(F.desc("is_key"))
     return (
         union_all([likely, wanted.withColumn("is_key", F.lit(True))])

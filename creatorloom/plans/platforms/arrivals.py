@@ -130,7 +130,7 @@ def _is_in_files(file_ids: set[str]) -> Column:
 
 
 def _stragglers(behind: DataFrame, new_files: set[str]) -> DataFrame | None:
-    """The deliveries in new files that no older file has. Of those, only recent numbers are read."""
+    """The deliveries that only new files have. Of the old files, just recent numbers are read."""
     if not new_files:
         return None
     is_new = _is_in_files(new_files)
