@@ -9,14 +9,15 @@ passages, and a logistic curve turns that into a probability. Both are calibrate
 words were scored without them.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creatorloom.llm.arrays import (
@@ -27,29 +28,47 @@ from creatorloom.llm.arrays import (
     scramble,
     struct_lists,
 )
-from creatorloom.llm.frames import bounded_sample, valid_text, with_text_results
+from creatorloom.llm.frames import bounded_sample, spare_name, valid_text, with_text_results
 from creatorloom.llm.words import LETTERS_AND_DIGITS, Words, split_words
 from creatorloom.operators.joins import skew_safe_join
-from creatorloom.operators.staging import staged, staging_scope
+from creatorloom.operators.staging import staged, staged_with
 
 # A word needs at least these log-odds and this G statistic (p < 0.001) for a score of its own.
 MIN_LOG_ODDS = 1.0
 MIN_G_STATISTIC = 10.83
+# All other words share a score of at most this, so that a passage can't span any distance.
+MAX_BACKGROUND = -1e-3
 # The p-value up to which a segment is a toxic passage.
 SIGNIFICANCE = 0.01
+# The examples fall into folds. View number n leaves fold n out, and the last view has all examples.
+FOLDS = WHOLE_VIEW = 5
 
 _STEM_CHARS = 5
-_FOLDS = 5
 _SKETCH_HASHES = 5
 _CHUNK_BYTES = 4 * 2**20
 
 
 class Lexicon(NamedTuple):
-    """The words and ``stem*``s that speak for toxicity, their scores, and that of all others."""
+    """The words and ``stem*``s that speak for toxicity, and by view the score of all others.
 
-    words: pa.Array
+    ``terms`` is a table of each ``word`` and its ``scores`` by view, 0 where it isn't significant.
+    It is broadcast only if it was measured to be small, and else joined to the texts.
+    """
+
+    terms: DataFrame
+    backgrounds: np.ndarray
+    is_small: bool
+
+
+class _Scan(NamedTuple):
+    """Normalised texts, their words, and the text, words and score of each maximal segment."""
+
+    texts: pa.Array
+    words: Words
+    rows: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
     scores: np.ndarray
-    background: float
 
 
 class Calibration(NamedTuple):
@@ -87,29 +106,22 @@ def fit_toxicity(
     id_column: str = "doc_id",
     text_column: str = "text",
     max_examples: int = 200_000,
-    max_words: int = 100_000,
     prior_strength: float = 1.0,
+    max_broadcast_bytes: int = 16 * 2**20,
 ) -> ToxicityModel:
     """Fit on the documents of at most ``max_examples`` rows of ``labels`` (id and ``toxic``).
 
-    The model keeps the ``max_words`` most telling words. The prior gives each word
-    ``prior_strength`` occurrences, divided between the classes by their size. Near copies share the
-    weight of one example, or a much-copied insult would taint all its words.
+    The model keeps every significant word that occurs in more than one toxic example. If these take
+    more than ``max_broadcast_bytes``, they are joined to the texts, with the same results. The
+    prior gives each word ``prior_strength`` occurrences, divided between the classes by their size.
+    Near copies share the weight of one example, or a much-copied insult would taint all its words.
 
     Null labels and ids teach nothing, a null text is empty, and of an id's conflicting labels the
-    toxic one counts. Without examples of both classes no word is toxic.
+    toxic one counts. Without examples of both classes, as in an empty table, no word is toxic.
     """
-    with staging_scope():
-        examples = _examples(documents, labels, id_column, text_column, max_examples)
-        words, counts, totals = _word_counts(examples, max_words)
-        lexicon = _lexicon(words, counts.sum(1), totals.sum(0), prior_strength)
-        if not len(lexicon.words):
-            return ToxicityModel(lexicon, Calibration())
-        without_fold = [
-            _lexicon(words, counts.sum(1) - counts[:, fold], totals.sum(0) - part, prior_strength)
-            for fold, part in enumerate(totals)
-        ]
-        return ToxicityModel(lexicon, _calibrate(examples, without_fold))
+    examples = weighted_examples(documents, labels, id_column, text_column, max_examples)
+    lexicon = _lexicon(examples, prior_strength, max_broadcast_bytes)
+    return ToxicityModel(lexicon, _calibrate(examples, lexicon))
 
 
 def score_toxicity(
@@ -118,19 +130,14 @@ def score_toxicity(
     """Add ``score`` (0 to 1) and the significant ``passages``, in place of columns of these names.
 
     A passage has a ``start`` (from 0) and ``length`` in characters, its ``log_odds`` and its
-    ``p_value``. Null and empty texts get the lowest score and no passage. Long texts are read
-    whole, and repeated rows get equal results.
+    ``p_value``; if lengthening it would only tie, it stays short. Null and empty texts get the
+    lowest score and no passage. Long texts are read whole, repeated rows get equal results, and an
+    empty table gives no rows.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(tuple(model.lexicon))
-    calibration = model.calibration
-
-    def score(chunks: Iterator[pa.Array]) -> Iterator[list]:
-        for texts in chunks:
-            yield _judge(texts, Lexicon(*shared.value), calibration)
-
     passage = "struct<start:long, length:long, log_odds:double, p_value:double>"
-    schema = f"score double, passages array<{passage}>"
-    return with_text_results(documents, valid_text(text_column), schema, score, _CHUNK_BYTES)
+    schema, judge = f"score double, passages array<{passage}>", partial(_judge, model.calibration)
+    text, view = valid_text(text_column), F.lit(WHOLE_VIEW)
+    return _with_scan(documents, text, view, model.lexicon, schema, judge)
 
 
 def maximal_segments(places: list[int], scores: list[float], background: float) -> list[tuple]:
@@ -173,23 +180,79 @@ def _forms(words: Words) -> tuple[pa.Array, np.ndarray]:
     return forms.dictionary, places.take(coded.indices.to_numpy(), axis=1)
 
 
-def _segments(words: Words, lexicon: Lexicon) -> tuple[np.ndarray, ...]:
-    """The text, first word, last word and score of every maximal segment."""
+def _distinct_forms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The words and stems of some texts, and each distinct pair of a text and one of these."""
+    words = split_words(_normalised(texts), LETTERS_AND_DIGITS)
+    forms, uses = _forms(words)
+    uses = np.sort(words.texts() << 32 | uses, axis=None)
+    return forms, *np.divmod(uses[run_heads(uses)], 2**32)
+
+
+def _with_scan(
+    rows: DataFrame,
+    text: Column,
+    view: Column,
+    lexicon: Lexicon,
+    schema: str,
+    describe: Callable[[_Scan], list],
+) -> DataFrame:
+    """Add the columns that ``describe`` makes of the segments that each text has in its view."""
+    fields, backgrounds = [text.alias("text"), view.alias("view")], lexicon.backgrounds
+    own_terms, shared = spare_name(rows, "_terms"), None
+    if lexicon.is_small:
+        shared = rows.sparkSession.sparkContext.broadcast(
+            lexicon.terms.select(F.struct("*")).toArrow().column(0).combine_chunks()
+        )
+    else:
+        rows = _with_own_terms(rows, text, lexicon.terms, own_terms)
+        fields.append(F.col(own_terms).alias("terms"))
+
+    def compute(chunks: Iterator[pa.StructArray]) -> Iterator[list]:
+        for chunk in chunks:
+            terms = shared.value if shared else chunk.field("terms").flatten()
+            views = chunk.field("view").to_numpy()
+            yield describe(_scan(chunk.field("text"), views, terms, backgrounds))
+
+    return with_text_results(rows, F.struct(*fields), schema, compute, _CHUNK_BYTES).drop(own_terms)
+
+
+def _with_own_terms(rows: DataFrame, text: Column, terms: DataFrame, name: str) -> DataFrame:
+    """Add the list of the terms that occur in each text, or null."""
+
+    def list_forms(chunks: Iterator[pa.Array]) -> Iterator[list]:
+        for texts in chunks:
+            forms, owner, entries = _distinct_forms(texts)
+            yield [struct_lists(owner, len(texts), word=forms.take(entries))]
+
+    number = spare_name(rows, "_number")
+    rows = staged(rows.withColumn(number, F.monotonically_increasing_id()))
+    schema = "forms array<struct<word:binary>>"
+    listed = with_text_results(rows, text, schema, list_forms, _CHUNK_BYTES)
+    found = skew_safe_join(listed.select(number, F.inline("forms")), terms, ["word"])
+    by_text = found.groupBy(number).agg(F.collect_list(F.struct(*terms.columns)).alias(name))
+    return rows.join(by_text, number, "left").drop(number)
+
+
+def _scan(texts: pa.Array, views: np.ndarray, terms: pa.Array, backgrounds: np.ndarray) -> _Scan:
+    texts = _normalised(texts)
+    words = split_words(texts, LETTERS_AND_DIGITS)
     forms, uses = _forms(words)
-    entries = pc.index_in(forms, value_set=lexicon.words).fill_null(-1).to_numpy()
-    scores = np.maximum(*np.append(lexicon.scores, 0)[entries].take(uses))
-    places = np.flatnonzero(scores)
-    scores, bounds = scores[places], places.searchsorted(offsets_of(words.per_text))
-    found = []
+    entries = pc.index_in(forms, terms.field("word")).fill_null(-1).to_numpy().take(uses)
+    by_view = np.append(terms.field("scores").flatten(), np.zeros(len(backgrounds)))
+    places, offsets = np.flatnonzero(np.maximum(*entries) >= 0), offsets_of(words.per_text)
+    own_views = views[offsets.searchsorted(places, "right") - 1]
+    scores = by_view.reshape(-1, len(backgrounds))[entries[:, places], own_views].max(axis=0)
+    places, scores = places[scores > 0], scores[scores > 0]
+    bounds, found = places.searchsorted(offsets), []
     for text in np.flatnonzero(np.diff(bounds)):
         own = slice(bounds[text], bounds[text + 1])
         offset = places[own][0]
         scanned = maximal_segments(
-            (places[own] - offset).tolist(), scores[own].tolist(), lexicon.background
+            (places[own] - offset).tolist(), scores[own].tolist(), backgrounds[views[text]]
         )
         found += [(text, first + offset, last + offset, score) for first, last, score in scanned]
     table = np.array(found).reshape(-1, 4).T
-    return *table[:3].astype(np.int64), table[3]
+    return _Scan(texts, words, *table[:3].astype(np.int64), table[3])
 
 
 def _evidence(texts: np.ndarray, surprises: np.ndarray, text_count: int) -> np.ndarray:
@@ -204,10 +267,8 @@ def _logistic(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
-def _judge(texts: pa.Array, lexicon: Lexicon, calibration: Calibration) -> list:
-    texts = _normalised(texts)
-    words = split_words(texts, LETTERS_AND_DIGITS)
-    rows, first, last, scores = _segments(words, lexicon)
+def _judge(calibration: Calibration, scan: _Scan) -> list:
+    texts, words, rows, first, last, scores = scan
     surprises = calibration.surprise(scores, words.per_text[rows])
     evidence = _evidence(rows, surprises, len(texts))
 
@@ -228,7 +289,7 @@ def _judge(texts: pa.Array, lexicon: Lexicon, calibration: Calibration) -> list:
     return [calibration.probability(evidence), passages]
 
 
-def _examples(
+def weighted_examples(
     documents: DataFrame, labels: DataFrame, id_column: str, text_column: str, limit: int
 ) -> DataFrame:
     """Labelled texts with a ``weight`` and a ``fold``; near copies mostly share their fold."""
@@ -253,7 +314,7 @@ def _examples(
         .agg((1 / F.median("count")).alias("weight"))
     )
     return sketched.join(F.broadcast(staged(weights)), "id").selectExpr(
-        "id", "text", "toxic", "weight", f"pmod(sketch[0], {_FOLDS}) AS fold"
+        "id", "text", "toxic", "weight", f"pmod(sketch[0], {FOLDS}) AS fold"
     )
 
 
@@ -281,43 +342,14 @@ def _example_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield batch[start:stop]
 
 
-def _word_counts(examples: DataFrame, limit: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The words that lean most towards toxic texts, and counts by word, fold and class.
-
-    A word counts once per text. The counts of all words together follow, by fold and class.
-    """
-    cells = [f"sum(IF(cell = {cell}, weight, 0))" for cell in range(2 * _FOLDS)]
-    counted = staged(
-        examples.mapInArrow(_count_words, "word binary, cell byte, weight double")
-        .groupBy("word")
-        .agg(
-            F.expr(f"array({', '.join(cells)}) AS counts"),
-            F.expr("sum(weight * (cell % 2)) AS toxic"),
-            F.expr("sum(weight) AS total"),
-        )
-        .where("word IS NULL OR toxic > 1")
-    )
-    overall = counted.where("word IS NULL").first()
-    totals = np.array(overall.counts if overall else [0.0] * len(cells)).reshape(_FOLDS, 2)
-    toxic_share = totals[:, 1].sum() / max(totals.sum(), 1)
-    lean = (F.col("toxic") - toxic_share * F.col("total")) / F.sqrt("total")
-    leaning = counted.where(F.col("word").isNotNull()).where(lean > 0)
-    top = leaning.orderBy(lean.desc(), "word").limit(limit).select("word", "counts").toArrow()
-    counts = pc.list_flatten(top["counts"]).to_numpy().reshape(-1, _FOLDS, 2)
-    return top["word"].combine_chunks(), counts, totals
-
-
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Weighted counts by word and ``cell`` (fold and class). Null stands for all words."""
+    """Weighted counts, once per text, by word and ``cell`` (fold and class). Null is all words."""
     for examples in _example_chunks(batches):
-        words = split_words(_normalised(examples["text"]), LETTERS_AND_DIGITS)
-        forms, uses = _forms(words)
-        uses = np.sort(words.texts() << 32 | uses, axis=None)
-        texts, entries = np.divmod(uses[run_heads(uses)], 2**32)
+        forms, texts, entries = _distinct_forms(examples["text"])
         cells = (2 * examples["fold"].to_numpy() + examples["toxic"].to_numpy())[texts]
-        size = 2 * _FOLDS * (len(forms) + 1)
-        sums = np.bincount(2 * _FOLDS * entries + cells, examples["weight"].to_numpy()[texts], size)
-        sums = sums.astype(np.float64).reshape(-1, 2 * _FOLDS)
+        size = 2 * FOLDS * (len(forms) + 1)
+        sums = np.bincount(2 * FOLDS * entries + cells, examples["weight"].to_numpy()[texts], size)
+        sums = sums.astype(np.float64).reshape(-1, 2 * FOLDS)
         sums[-1] = sums.sum(axis=0)
         entries, cells = np.nonzero(sums)
         spelled = pa.concat_arrays([forms, pa.nulls(1, pa.binary())]).take(entries)
@@ -326,52 +358,85 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _lexicon(words: pa.Array, counts: np.ndarray, totals: np.ndarray, prior: float) -> Lexicon:
-    """Score words from their clean and toxic counts."""
-    if totals.min() < 1:
-        return Lexicon(words[:0], np.zeros(0), -1.0)
-    shares = totals / totals.sum()
-    posterior = counts + prior * shares
-    odds = posterior / (totals + 2 * prior * shares - posterior)
-    scores = np.log(odds[:, 1] / odds[:, 0])
-    expected = counts.sum(axis=1, keepdims=True) * shares
-    g_statistic = 2 * (counts * np.log((counts + 1e-6) / (expected + 1e-6))).sum(axis=1)
+def _tested_words(examples: DataFrame, prior: float) -> DataFrame:
+    """By view, the words that lean towards toxic texts, with their ``score`` and statistic ``g``.
+
+    ``clean`` and ``toxic`` are a word's counts, and ``all_clean`` and ``all_toxic`` those of all.
+    """
+    views = ", ".join(
+        f"struct(sum(IF(cell % 2 = 0 AND cell != {2 * view}, weight, 0)) AS clean,"
+        f" sum(IF(cell % 2 = 1 AND cell != {2 * view + 1}, weight, 0)) AS toxic)"
+        for view in range(FOLDS + 1)
+    )
+    counted, figures = staged_with(
+        examples.mapInArrow(_count_words, "word binary, cell byte, weight double")
+        .groupBy("word")
+        .agg(F.expr(f"array({views}) AS counts"))
+        .where(f"word IS NULL OR counts[{WHOLE_VIEW}].toxic > 1"),
+        totals=F.max(F.when(F.isnull("word"), F.to_json("counts"))),
+    )
+    totals = F.from_json(F.lit(figures["totals"] or "[]"), counted.schema["counts"].dataType)
+    of_view = {f"all_{name}": F.get(totals, "view")[name] for name in ("clean", "toxic")}
+    rows = (
+        counted.where("word IS NOT NULL")
+        .select("word", F.posexplode("counts").alias("view", "own"))
+        .select("word", "view", "own.*")
+        .withColumns(of_view)
+        .where("toxic > 1 AND all_clean >= 1 AND toxic * all_clean > clean * all_toxic")
+    )
+
+    def log_odds(own: str) -> str:
+        believed = f"{prior}D * all_{own} / (all_clean + all_toxic)"
+        return f"ln(({own} + {believed}) / (all_{own} - {own} + {believed}))"
+
+    def deviance(own: str) -> str:
+        expected = f"(clean + toxic) * all_{own} / (all_clean + all_toxic)"
+        return f"IF({own} > 0, 2 * {own} * ln({own} / ({expected})), 0)"
+
+    score, g = f"{log_odds('toxic')} - {log_odds('clean')}", map(deviance, ("clean", "toxic"))
+    return rows.selectExpr("*", f"{score} AS score", f"{' + '.join(g)} AS g")
+
+
+def _lexicon(examples: DataFrame, prior: float, max_broadcast_bytes: int) -> Lexicon:
+    tested = _tested_words(examples, prior)
+    candidates = dict(tested.groupBy("view").count().collect())
     # Among n words that mean nothing, the greatest statistic is about 2 ln n.
-    by_chance = 2 * np.log(len(words) + 1)
-    keep = (scores >= MIN_LOG_ODDS) & (g_statistic >= max(MIN_G_STATISTIC, by_chance))
-    clean_rest, toxic_rest = 1 - counts[keep].sum(axis=0) / (totals + 1)
-    return Lexicon(words.filter(keep), scores[keep], min(np.log(toxic_rest / clean_rest), -1e-3))
+    by_chance = 2 * np.log1p([candidates.get(view, 0) for view in range(FOLDS + 1)])
+    least_g = F.lit(np.maximum(by_chance, MIN_G_STATISTIC).tolist())[F.col("view")]
+    significant = tested.where((F.col("score") >= MIN_LOG_ODDS) & (F.col("g") >= least_g))
+
+    rest = (f"ln(1 - sum({own} / (all_{own} + 1)))" for own in ("toxic", "clean"))
+    backgrounds = np.full(FOLDS + 1, MAX_BACKGROUND)
+    for view, log_odds in significant.groupBy("view").agg(F.expr(" - ".join(rest))).collect():
+        backgrounds[view] = min(log_odds, MAX_BACKGROUND)
+    scores = ", ".join(f"max(IF(view = {view}, score, 0))" for view in range(FOLDS + 1))
+    terms, figures = staged_with(
+        significant.groupBy("word").agg(F.expr(f"array({scores}) AS scores")),
+        size=F.sum(F.length("word") + 8 * F.size("scores") + 8),
+    )
+    return Lexicon(terms, backgrounds, (figures["size"] or 0) <= max_broadcast_bytes)
 
 
-def _calibrate(examples: DataFrame, without_fold: list[Lexicon]) -> Calibration:
+def _calibrate(examples: DataFrame, lexicon: Lexicon) -> Calibration:
     """Fit the law of chance segments by peaks over a threshold, then the logistic curve."""
-    shared = examples.sparkSession.sparkContext.broadcast([tuple(own) for own in without_fold])
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _example_chunks(batches):
-            for fold, lexicon in enumerate(shared.value):
-                own = chunk.filter(pc.equal(chunk["fold"], fold))
-                words = split_words(_normalised(own["text"]), LETTERS_AND_DIGITS)
-                rows, _, _, scores = _segments(words, Lexicon(*lexicon))
-                described = own.select(["id", "toxic", "weight"]).append_column(
-                    "words", pa.array(words.per_text)
-                )
-                segments = struct_lists(rows, len(own), score=scores)
-                yield described.append_column("segments", segments)
-
-    columns = "toxic int, weight double, words long, segments array<struct<score:double>>"
-    schema = f"id {examples.schema['id'].dataType.simpleString()}, {columns}"
+
+    def describe(scan: _Scan) -> list:
+        return [scan.words.per_text, struct_lists(scan.rows, len(scan.texts), score=scan.scores)]
+
+    schema = "words long, segments array<struct<score:double>>"
+    scanned = _with_scan(examples, F.col("text"), F.col("fold"), lexicon, schema, describe)
     # One row per sampled label, however many documents share its id.
     one_each = F.max(F.struct("toxic", "weight", "words", "segments")).alias("example")
-    scanned = examples.mapInArrow(scan, schema).groupBy("id").agg(one_each)
-    table = scanned.select("example.*").toArrow()
+    table = scanned.groupBy("id").agg(one_each).select("example.*").toArrow()
     toxic, weights, words = (table[name].to_numpy() for name in ("toxic", "weight", "words"))
     segments = table["segments"].combine_chunks()
     texts = pc.list_parent_indices(segments).to_numpy()
     scores = segments.flatten().field("score").to_numpy()
 
-    # The defaults count as one observed segment.
     default, clean = Calibration(), weights * (1 - toxic)
+    if not len(scores):
+        return default
+    # The defaults count as one observed segment.
     peaks, excess = clean[texts].sum() + 1, clean[texts] @ (scores - MIN_LOG_ODDS)
     law = Calibration(peaks / (clean @ words + 1 / default.rate), peaks / (excess + default.decay))
     evidence = _evidence(texts, law.surprise(scores, words[texts]), len(table))

@@ -1,6 +1,8 @@
-"""Toxic passages on held-out texts, and the segment scan against its definition."""
+"""Toxic passages on held-out texts, and scan, log-odds and scores against plain versions."""
 
+import math
 import random
+from collections import Counter
 
 import pytest
 
@@ -32,6 +34,99 @@ def fit(spark, rows, **options):
     return toxicity.fit_toxicity(table, table, **options)
 
 
+def known_words(model, view: int = toxicity.WHOLE_VIEW) -> dict[str, float]:
+    terms = model.lexicon.terms.collect()
+    return {word.decode(): scores[view] for word, scores in terms if scores[view]}
+
+
+def forms(word: str) -> set[str]:
+    return {word, f"{word[:5]}*" if len(word) > 5 else word}
+
+
+def plain_lexicon(rows: list) -> tuple[dict[str, float], float]:
+    clean, toxic = counts = Counter(), Counter()
+    for row in rows:
+        own = set().union(*map(forms, row.text.split()))
+        counts[row.toxic].update(dict.fromkeys(own, row.weight))
+    totals, scores = [clean.total(), toxic.total()], {}
+    shares = [total / sum(totals) for total in totals]
+    tested = [w for w, count in toxic.items() if count > max(1, (count + clean[w]) * shares[1])]
+    for word in tested:
+        seen = list(zip((clean[word], toxic[word]), totals, shares))
+        odds = [(own + share) / (total - own + share) for own, total, share in seen]
+        both = clean[word] + toxic[word]
+        g = 2 * sum(own * math.log(own / both / share) for own, _, share in seen if own)
+        if odds[1] / odds[0] >= math.e and g >= max(10.83, 2 * math.log(len(tested) + 1)):
+            scores[word] = math.log(odds[1] / odds[0])
+    rest = [1 - sum(own[word] for word in scores) / (own.total() + 1) for own in counts]
+    return scores, min(math.log(rest[1] / rest[0]), -0.001)
+
+
+def plain_segments(text: str, scores: dict[str, float], background: float) -> list[float]:
+    by_place = [max(scores.get(form, 0) for form in forms(word)) for word in text.split()]
+    hits = {place: score for place, score in enumerate(by_place) if score}
+    found = toxicity.maximal_segments(list(hits), list(hits.values()), background)
+    return [score for _, _, score in found]
+
+
+def test_log_odds_calibration_and_scores_equal_plain_versions(spark):
+    # Some labels are wrong, so that clean texts have segments and toxic ones lack them.
+    rows = [(id_, text, toxic ^ (id_ % 25 == 0)) for id_, text, toxic in examples(4, 600)]
+    table, model = documents(spark, rows, ", toxic int"), fit(spark, rows)
+    sample = toxicity.weighted_examples(table, table, "doc_id", "text", 600).collect()
+    views = [plain_lexicon([row for row in sample if row.fold != view]) for view in range(6)]
+    for view, (scores, background) in enumerate(views):
+        assert known_words(model, view) == pytest.approx(scores)
+        assert model.lexicon.backgrounds[view] == pytest.approx(background)
+
+    clean = [row for row in sample if not row.toxic]
+    peaks = [(r.weight, score) for r in clean for score in plain_segments(r.text, *views[r.fold])]
+    count = sum(weight for weight, _ in peaks) + 1
+    rate = count / (sum(row.weight * len(row.text.split()) for row in clean) + 1000)
+    decay = count / (sum(weight * (score - 1) for weight, score in peaks) + 1)
+
+    def evidence(text: str, view: int) -> float:
+        scores, words = plain_segments(text, *views[view]), len(text.split())
+        p_values = [-math.expm1(-rate * words * math.exp(-decay * (own - 1))) for own in scores]
+        passages = [own for own in p_values if own <= 0.01] or [min(p_values, default=1)]
+        return math.log1p(-sum(map(math.log, passages)))
+
+    _, _, intercept, slope, floor = model.calibration
+    points = [(row.weight, evidence(row.text, row.fold), row.toxic) for row in sample]
+    silent = [(weight, toxic) for weight, x, toxic in points if not x]
+    assert model.calibration[:2] == pytest.approx((rate, decay)) and count > 2
+    toxic_anyway = sum(w * y for w, y in silent) / (sum(w for w, _ in silent) + 1)
+    assert 0 < floor == pytest.approx(toxic_anyway)
+
+    def curve(x: float) -> float:
+        return 1 / (1 + math.exp(-intercept - slope * x)) if x else 0
+
+    # At the best fit, the pull of the examples equals that of the prior.
+    pulls = [sum(w * (y - curve(x)) * x**power for w, x, y in points if x) for power in (0, 1)]
+    assert pulls == pytest.approx([0.1 * (intercept + 4), 0.1 * (slope - 2)], abs=1e-6)
+    others = documents(spark, examples(5, 100), ", toxic int")
+    for row in toxicity.score_toxicity(others, model).collect():
+        assert row.score == pytest.approx(floor + (1 - floor) * curve(evidence(row.text, 5)))
+
+
+def test_a_huge_lexicon_is_kept_whole(spark):
+    rng, insults = random.Random(6), [f"{number:05x}" for number in range(101_000)]
+    harmless = [f"z{number:04x}" for number in range(20_000)]
+    rows = [(id_, " ".join(rng.sample(insults, len(insults))), 1) for id_ in range(14)]
+    rows += [(id_, " ".join(rng.sample(harmless, len(harmless))), 0) for id_ in range(14, 114)]
+    assert set(known_words(fit(spark, rows))) == set(insults)
+
+
+def test_joining_the_lexicon_gives_the_same_as_broadcasting_it(spread_spark):
+    models = [fit(spread_spark, examples(1, 300), max_broadcast_bytes=size) for size in (0, 2**20)]
+    assert [model.lexicon.is_small for model in models] == [False, True]
+    assert models[0].calibration == pytest.approx(models[1].calibration)
+    models[1] = models[0]._replace(lexicon=models[0].lexicon._replace(is_small=True))
+    table = documents(spread_spark, [*(row[:2] for row in examples(2, 60)), *odd_rows()])
+    joined, broadcast = (toxicity.score_toxicity(table, model).collect() for model in models)
+    assert bag(joined) == bag(broadcast) and sum(row.score >= 0.3 for row in joined) == 10
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(0)
@@ -47,8 +142,8 @@ def test_held_out_texts_are_told_apart(spark, model):
 
 
 def test_a_much_copied_text_does_not_taint_its_other_words(model):
-    strong = model.lexicon.words.filter(model.lexicon.scores > 4).to_pylist()
-    assert {word.decode() for word in strong} == {*INSULTS, *(f"{word[:5]}*" for word in INSULTS)}
+    strong = {word for word, score in known_words(model).items() if score > 4}
+    assert strong == {*INSULTS, *(f"{word[:5]}*" for word in INSULTS)}
 
 
 def test_every_passage_is_found_at_its_characters(spark, model):
@@ -87,7 +182,7 @@ def test_odd_rows(spark, model):
 
 
 def test_the_bound_on_examples_holds(spark):
-    assert len(fit(spark, examples(1, 600), max_examples=4).lexicon.words) == 0
+    assert not known_words(fit(spark, examples(1, 600), max_examples=4))
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "grobnik", 1)], [(1, None, 0), (2, "", 1)]])
