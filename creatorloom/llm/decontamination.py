@@ -1,19 +1,23 @@
 """Finding benchmark passages in training documents with suffix arrays.
 
-Each task sorts the suffixes of its own shards of the corpus, over words. Every benchmark suffix is
-looked up in each of these arrays by binary search, and the hits are joined into the longest
-verbatim matches with their places on both sides. The corpus is never shuffled.
+Each task sorts the suffixes of its own shards of the corpus, over words, once. Every benchmark
+suffix is looked up in each of these arrays by binary search, unless the shard provably lacks one of
+its groups of four words. The hits are joined into the longest verbatim matches with their places on
+both sides. The corpus is neither shuffled nor copied.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creatorloom.llm.arrays import (
+    chunk_bounds,
     in_company,
     offsets_of,
     owners,
@@ -23,12 +27,18 @@ from creatorloom.llm.arrays import (
 )
 from creatorloom.llm.frames import spare_name, text_bytes, with_text_results
 from creatorloom.llm.words import LETTERS_AND_DIGITS, Vocabulary, split_words
+from creatorloom.operators.joins import skew_safe_join
+from creatorloom.operators.rows import union_all
 from creatorloom.operators.staging import staged
 
 # Word numbers that match nothing: in documents, a word that no item has and the end of a text; in
 # the benchmark, the end of an item.
 _BARRIER, _ITEM_END, _FIRST_WORD = 0, 1, 2
 
+# A shard's groups of so many words are marked in a table with about 32 places for each.
+_GROUP_WORDS, _SPARE_BITS = 4, 5
+_ODD = np.uint32(0x9E3779B1)
+
 _MATCHES = "array<struct<start:long, length:long, item_id:string, item_start:long>>"
 
 
@@ -40,6 +50,7 @@ def find_benchmark_passages(
     words_per_hit: int = 20,
     shard_bytes: int = 4 * 2**20,
     block_bytes: int = 4 * 2**20,
+    pass_bytes: int = 128 * 2**20,
 ) -> DataFrame:
     """Mark the words of each document that stand verbatim in ``benchmark`` (``item_id``, ``text``).
 
@@ -49,29 +60,40 @@ def find_benchmark_passages(
     ``item_id``, ``item_start``, in words from 0); ``n_hit``, the words that they cover; the sorted
     ``item_ids``; and ``contaminated``, if at least one word in ``words_per_hit`` is hit.
 
-    The benchmark is measured, and broadcast in blocks of about ``block_bytes``; each block costs
-    one pass over the corpus. Null and empty texts have no words and match nothing; long texts are
-    read whole. Repeated documents get equal results, and a repeated item counts once. An item with
-    a null id hits words but isn't among ``item_ids``. Either table may be empty.
+    The benchmark is broadcast, and searched in blocks of about ``block_bytes``. It is measured
+    first: beyond ``pass_bytes`` it is cut into parts of about that size, each of which costs one
+    more reading of the corpus, and their matches are joined to the texts.
+
+    Null and empty texts have no words and match nothing; long texts are read whole. Repeated
+    documents get equal results, a repeated item counts once, and items that tie are all listed. An
+    item with a null id hits words but isn't among ``item_ids``. Either table may be empty.
     """
     items = benchmark.select(F.col("item_id").cast("string"), text_bytes("text").alias("text"))
-    blocks = (items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0) // block_bytes + 1
-    text, earlier = spare_name(documents, "_text"), spare_name(documents, "_earlier")
-    marked = documents.withColumns(
-        {text: text_bytes(text_column), earlier: F.array().cast(_MATCHES)}
-    )
-    for block in range(blocks):
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        marked = staged(marked) if block else marked
-        marked = _with_matches(marked, text, chosen.distinct(), window, shard_bytes)
-        marked = marked.withColumn(earlier, F.concat(earlier, "matches"))
-    hits = F.col("n_hit")
+    passes = (items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0) // pass_bytes + 1
+    text = text_bytes(text_column)
+
+    def searched(rows: DataFrame, number: int) -> DataFrame:
+        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
+        part = _numbered(chosen.distinct().toArrow(), window, block_bytes)
+        return _with_matches(rows, text, part, shard_bytes)
+
+    if passes == 1:
+        marked = searched(documents, 0)
+    else:
+        key, further = spare_name(documents, "_key"), spare_name(documents, "_further")
+        keyed = documents.withColumn(key, F.unhex(F.sha2(text, 256)))
+        found = (searched(keyed, number).select(key, "matches") for number in range(1, passes))
+        hits = union_all(staged(own.where("size(matches) > 0").distinct()) for own in found)
+        by_text = hits.groupBy(key).agg(F.flatten(F.collect_list("matches")).alias(further))
+        marked = searched(skew_safe_join(keyed, staged(by_text), [key], "left"), 0)
+        all_matches = F.coalesce(F.concat("matches", further), "matches")
+        marked = marked.withColumn("matches", all_matches).drop(key, further)
+    hit = F.col("n_hit")
     return (
-        marked.withColumn("matches", F.sort_array(earlier))
-        .drop(text, earlier)
+        marked.withColumn("matches", F.sort_array("matches"))
         .withColumn("n_hit", _covered_words("matches"))
         .withColumn("item_ids", F.sort_array(F.array_compact(F.array_distinct("matches.item_id"))))
-        .withColumn("contaminated", (hits > 0) & (hits * words_per_hit >= F.col("n_words")))
+        .withColumn("contaminated", (hit > 0) & (hit * words_per_hit >= F.col("n_words")))
     )
 
 
@@ -105,40 +127,53 @@ def suffix_array(words: np.ndarray) -> np.ndarray:
     return order
 
 
-class _Block(NamedTuple):
-    """Benchmark items as word numbers, and the suffixes of theirs that start a window."""
+class _Items(NamedTuple):
+    """Benchmark items as word numbers, with the hash of the group of words at each place.
+
+    An item starts at ``starts``, and has so many ``windows`` of so many words (``widths``). The
+    ``blocks`` are ranges of items.
+    """
 
     ids: pa.Array
     vocabulary: pa.Array
     words: np.ndarray
+    groups: np.ndarray
     starts: np.ndarray
-    suffixes: np.ndarray
+    windows: np.ndarray
     widths: np.ndarray
+    blocks: list[slice]
+    window: int
 
 
-def _with_matches(
-    rows: DataFrame, text: str, items: DataFrame, window: int, shard_bytes: int
-) -> DataFrame:
-    shared = rows.sparkSession.sparkContext.broadcast(tuple(_block(items.toArrow(), window)))
+def _with_matches(rows: DataFrame, text: Column, part: _Items, shard_bytes: int) -> DataFrame:
+    shared = rows.sparkSession.sparkContext.broadcast(tuple(part))
 
     def search(shards: Iterator[pa.Array]) -> Iterator[list]:
-        block = _Block(*shared.value)
-        vocabulary = Vocabulary.of(block.vocabulary)
+        items = _Items(*shared.value)
+        vocabulary = Vocabulary.of(items.vocabulary)
         for texts in shards:
-            yield _search_shard(texts, block, vocabulary, window)
+            yield _search_shard(texts, items, vocabulary)
 
-    schema = f"n_words long, matches {_MATCHES}"
-    return with_text_results(rows, F.col(text), schema, search, shard_bytes)
+    return with_text_results(rows, text, f"n_words long, matches {_MATCHES}", search, shard_bytes)
 
 
-def _block(items: pa.Table, window: int) -> _Block:
-    split = split_words(items["text"], LETTERS_AND_DIGITS.lower())
-    coded = split.values.dictionary_encode()
-    words, starts = _separated(coded.indices.to_numpy() + _FIRST_WORD, split.per_text, _ITEM_END)
-    widths = np.minimum(split.per_text, window)
-    windows = np.where(widths > 0, split.per_text - widths + 1, 0)
-    ids, suffixes = items["item_id"].combine_chunks(), ranges(starts, windows)
-    return _Block(ids, coded.dictionary, words, starts, suffixes, np.repeat(widths, windows))
+def _numbered(items: pa.Table, window: int, block_bytes: int) -> _Items:
+    sizes = pc.binary_length(items["text"]).to_numpy()
+    blocks = [slice(*own) for own in chunk_bounds(sizes, block_bytes, least=1)] or [slice(0, 0)]
+    split = (split_words(items["text"][block], LETTERS_AND_DIGITS.lower()) for block in blocks)
+    values, counts = zip(*((words.values, words.per_text) for words in split))
+    coded, counts = pa.concat_arrays(values).dictionary_encode(), np.concatenate(counts)
+    words, starts = _separated(coded.indices.to_numpy() + _FIRST_WORD, counts, _ITEM_END)
+    widths = np.minimum(counts, window)
+    windows = np.where(widths > 0, counts - widths + 1, 0)
+    ids, groups = items["item_id"].combine_chunks(), _group_hashes(words)
+    return _Items(ids, coded.dictionary, words, groups, starts, windows, widths, blocks, window)
+
+
+def _group_hashes(words: np.ndarray) -> np.ndarray:
+    padded = np.append(words.astype(np.uint32), np.zeros(_GROUP_WORDS, np.uint32))
+    shifted = (padded[ahead : ahead + len(words)] for ahead in range(_GROUP_WORDS))
+    return reduce(lambda hashes, word: ((hashes ^ hashes >> 15) + word) * _ODD, shifted, 0)
 
 
 def _separated(numbers: np.ndarray, per_text: np.ndarray, separator: int) -> tuple:
@@ -147,49 +182,66 @@ def _separated(numbers: np.ndarray, per_text: np.ndarray, separator: int) -> tup
     return np.insert(numbers, offsets, separator), offsets[:-1] + np.arange(len(per_text)) + 1
 
 
-def _search_shard(texts: pa.Array, block: _Block, vocabulary: Vocabulary, window: int) -> list:
+def _search_shard(texts: pa.Array, items: _Items, vocabulary: Vocabulary) -> list:
     split = split_words(texts, LETTERS_AND_DIGITS.lower())
     places = vocabulary.places(split.values)
     numbers = np.where(places < 0, _BARRIER, places + _FIRST_WORD)
     words, starts = _separated(numbers, split.per_text, _BARRIER)
-    order = suffix_array(words)
-    low, high = _occurrences(words, order, block)
+    order, bits = suffix_array(words), min(len(words).bit_length() + _SPARE_BITS, 28)
+    has_group = np.zeros(2**bits, bool)
+    has_group[_group_hashes(words).take(order) >> 32 - bits] = True
+    candidates = (_possible_windows(items, block, has_group) for block in items.blocks)
+    matches = np.hstack([_longest_matches(words, order, items, *own) for own in candidates])
 
-    short = np.flatnonzero((block.widths < window) & (low < high))
-    counts = (high - low)[short]
-    whole_items = [
-        order[ranges(low[short], counts)],
-        np.repeat(block.suffixes[short], counts),
-        np.repeat(block.widths[short], counts),
-    ]
-    full = np.flatnonzero((block.widths == window) & (low < high))
-    hits = (words, order, block.words, block.suffixes[full], low[full], high[full])
-    (first, in_item), (last, _) = _match_ends(*hits, beside=-1), _match_ends(*hits, beside=window)
-    matches = np.concatenate([whole_items, [first, in_item, last - first + window]], axis=1)
-
-    in_shard, in_block, lengths = matches[:, np.argsort(matches[0])]
+    in_shard, in_items, lengths = matches[:, np.argsort(matches[0])]
     rows = np.searchsorted(starts, in_shard, "right") - 1
-    items = np.searchsorted(block.starts, in_block, "right") - 1
+    sources = np.searchsorted(items.starts, in_items, "right") - 1
     listed = struct_lists(
         rows,
         len(texts),
         start=in_shard - starts[rows],
         length=lengths,
-        item_id=block.ids.take(items),
-        item_start=in_block - block.starts[items],
+        item_id=items.ids.take(sources),
+        item_start=in_items - items.starts[sources],
     )
     return [split.per_text, listed]
 
 
-def _occurrences(words: np.ndarray, order: np.ndarray, block: _Block) -> tuple:
-    """For each benchmark suffix, the range of the suffix array that starts with its window."""
-    low, high = np.zeros_like(block.suffixes), np.full_like(block.suffixes, len(order))
-    for depth in range(block.widths.max(initial=0)):
-        alive = np.flatnonzero((low < high) & (depth < block.widths))
-        wanted, ahead = block.words[block.suffixes[alive] + depth], words[depth:]
+def _possible_windows(items: _Items, block: slice, has_group: np.ndarray) -> tuple:
+    """The starts and widths of a block's windows, but for those with a group that a shard lacks."""
+    suffixes = ranges(items.starts[block], items.windows[block])
+    widths = np.repeat(items.widths[block], items.windows[block])
+    for ahead in range(0, items.window - _GROUP_WORDS + 1, _GROUP_WORDS):
+        hashes = items.groups.take(suffixes + ahead, mode="clip")
+        is_there = has_group.take(hashes >> 33 - len(has_group).bit_length())
+        possible = np.flatnonzero(is_there | (widths < ahead + _GROUP_WORDS))
+        suffixes, widths = suffixes.take(possible), widths.take(possible)
+    return suffixes, widths
+
+
+def _longest_matches(
+    words: np.ndarray, order: np.ndarray, items: _Items, suffixes: np.ndarray, widths: np.ndarray
+) -> np.ndarray:
+    """In three rows: where each match starts in the shard and in the items, and its length."""
+    low, high = np.zeros_like(suffixes), np.full_like(suffixes, len(order))
+    for depth in range(widths.max(initial=0)):
+        alive = np.flatnonzero((low < high) & (depth < widths))
+        wanted, ahead = items.words[suffixes[alive] + depth], words[depth:]
         low[alive] = _first_at_least(ahead, order, wanted, low[alive], high[alive])
         high[alive] = _first_at_least(ahead, order, wanted + 1, low[alive], high[alive])
-    return low, high
+
+    short = np.flatnonzero((widths < items.window) & (low < high))
+    counts = (high - low)[short]
+    whole_items = [
+        order[ranges(low[short], counts)],
+        np.repeat(suffixes[short], counts),
+        np.repeat(widths[short], counts),
+    ]
+    full = np.flatnonzero((widths == items.window) & (low < high))
+    hits = (words, order, items.words, suffixes[full], low[full], high[full])
+    first, in_item = _match_ends(*hits, beside=-1)
+    last, _ = _match_ends(*hits, beside=items.window)
+    return np.concatenate([whole_items, [first, in_item, last - first + items.window]], axis=1)
 
 
 def _first_at_least(

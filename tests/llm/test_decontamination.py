@@ -7,7 +7,9 @@ import numpy as np
 import pytest
 
 from creatorloom.llm.decontamination import drop_contaminated, find_benchmark_passages, suffix_array
+from creatorloom.operators.staging import staged
 from tests.llm.prose import bag, documents, odd_rows, prose
+from tests.support.work import work_done
 
 
 def words_of(text: str | None) -> list[str]:
@@ -42,8 +44,12 @@ def marks(table) -> list[tuple]:
     ]
 
 
-@pytest.mark.parametrize("window, shard_bytes, block_bytes", [(13, 2**22, 2**22), (5, 700, 600)])
-def test_matches_are_exact_however_the_work_is_split(spark, window, shard_bytes, block_bytes):
+@pytest.mark.parametrize(
+    "window, sizes",
+    [(13, {}), (5, {"shard_bytes": 700, "block_bytes": 100}), (3, {"pass_bytes": 500})],
+    ids=["one block", "many shards and blocks", "several passes"],
+)
+def test_matches_are_exact_however_the_work_is_split(spark, window, sizes):
     rng = random.Random(window)
 
     def babble(words: int) -> str:
@@ -56,11 +62,24 @@ def test_matches_are_exact_however_the_work_is_split(spark, window, shard_bytes,
         part = "_, ".join(text.split()[rng.randrange(3) :]).upper()
         corpus.append(f"{prose(rng, rng.choice([0, 5, 300]), 'bb')}.{part}\n{prose(rng, 2)}")
     rows = list(enumerate(corpus))
-    options = {"window": window, "shard_bytes": shard_bytes, "block_bytes": block_bytes}
+    options = {"window": window, **sizes}
     found = find_benchmark_passages(documents(spark, rows), benchmark(spark, items), **options)
     assert bag(marks(found)) == bag((id_, *plain_marks(text, items, window)) for id_, text in rows)
 
 
+def test_eight_blocks_read_the_corpus_once_like_a_single_one(spark):
+    rng = random.Random(2)
+    items = [(id_, prose(rng, 40)) for id_ in range(8)]
+    rows = [(id_, f"{prose(rng, 50)} {items[id_ % 8][1] * (id_ % 3)}") for id_ in range(500)]
+    table, results = staged(documents(spark, rows)), []
+    for size in (2**22, 1):
+        with work_done(spark) as work:
+            found = find_benchmark_passages(table, benchmark(spark, items), block_bytes=size)
+            results.append(bag(marks(found)))
+        assert work.rows_read == len(rows) and work.rows_shuffled < 50
+    assert results[0] == results[1] and sum(row[-1] for row in results[0]) == 333
+
+
 def test_one_word_in_twenty_contaminates_and_the_rest_stays_as_it_was(spark):
     rows = [(1, "secret" + " filler" * 19), (2, "secret" + " filler" * 20), (3, None)]
     table = documents(spark, rows)
