@@ -3,9 +3,12 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the
 last return the columns that they were given. Results pass between stages as Parquet tables under
 ``spark.checkpoint.dir``, so a lost executor never repeats an earlier stage. Every stage accepts an
-empty table, null values, repeated rows and further columns of any name.
+empty table, null values, repeated rows and further columns of any name, and reads very long texts
+whole.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,27 +16,46 @@ from creatorloom.llm import decontamination, jobs, language, packing, pii, simha
 from creatorloom.llm.frames import spare_name
 from creatorloom.operators.staging import staged
 
+log = logging.getLogger(__name__)
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are in none of the corpus's languages clearly.
 
-    The languages are learned from ``lang``. If that is null throughout, no text can be accepted.
+    A language needs half of a text's score, however long the text, so a tie of two is just enough.
+    The languages are learned from ``lang``. If that is null throughout, nothing can be judged: the
+    stage warns, and keeps every text that has a letter.
     """
-    return language.keep_identified(docs, language.fit_languages(docs))
+    model = language.fit_languages(docs)
+    if not model.languages:
+        log.warning("No document has both a language and a letter, so none is judged by language")
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return language.keep_identified(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the least id, of each group of copies and near copies."""
+    """Keep one row, with the least id, of each group of copies and near copies.
+
+    Rows that tie on their id go by their text's hash. Null and empty texts are copies of each
+    other, and a very long text's fingerprint covers all of it.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more stands in the benchmark. Null texts stay."""
+    """Drop documents of which a twentieth or more stands in the benchmark.
+
+    Exactly a twentieth is enough. Null and empty texts stay; very long ones are searched whole.
+    """
     return decontamination.drop_contaminated(docs, jobs.read_table(spark, sf_dir, "benchmark"))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put in surrogates, and correct ``n_chars`` of the texts that change. All rows stay."""
+    """Put in surrogates, and correct ``n_chars`` of the texts that change.
+
+    All rows stay, null and empty texts as they are, and very long ones are searched to their end.
+    Entities that tie for a surrogate are given different ones.
+    """
     report = spare_name(docs, "_replaced")
     replaced = pii.replace_personal_data(docs, jobs.surrogate_key(), report_column=report)
     length = F.when(F.size(report) > 0, F.length("text")).otherwise(F.col("n_chars"))
@@ -41,7 +63,11 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's token ids in sequences; a null text is only its end token."""
+    """Place every document's token ids in sequences.
+
+    A null or empty text is only its end token, and a very long one is cut into pieces that are all
+    kept. Where pieces or sequences tie in size, either choice packs equally well.
+    """
     return packing.pack(jobs.token_pieces(docs))
 
 

@@ -52,7 +52,8 @@ def fit_languages(
     """Fit on at most ``texts_per_language`` distinct whole texts of each language, chosen by hash.
 
     The ``landmarks`` are shared equally by the languages. Rows with a null language, or a text that
-    is null or has no letter, teach nothing; without others the model knows no language.
+    is null or has no letter, teach nothing; without others the model knows no language. More than
+    ``MAX_LANGUAGES`` languages raise a ``ValueError``, since the model is broadcast.
     """
     labelled = examples.select(
         valid_text(text_column).alias("text"), F.col(language_column).cast("string").alias("lang")
@@ -81,7 +82,8 @@ def identify_languages(
 
     The score is the winner's share of all positive regression outputs; of tied languages the first
     by name wins. A text that is null or has no letter is ``und`` with score 0, and so is every text
-    if the model knows no language. Long texts are read whole, and repeated rows get equal results.
+    if the model knows no language. Long texts are read whole, repeated rows get equal results, and
+    an empty table gives no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tuple(model))
 

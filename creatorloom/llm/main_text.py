@@ -62,7 +62,8 @@ def line_densities(lines: list[Line], borders: np.ndarray, sigma: float) -> np.n
     stretches = np.column_stack([borders * BORDER_ROWS, heights]).ravel()
     rows = np.repeat(np.column_stack([np.zeros(len(lines)), ratios]), stretches)
     middles = np.cumsum(stretches)[1::2] - 1 - heights // 2
-    return np.log1p(gaussian_smooth(rows, sigma)[middles] / gaussian_smooth(rows > 0, sigma)[middles])
+    sums, shares = (gaussian_smooth(values, sigma)[middles] for values in (rows, rows > 0))
+    return np.log1p(sums / shares)
 
 
 def gaussian_smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -79,7 +80,7 @@ def two_means_threshold(density: np.ndarray, sizes: np.ndarray, layout: Layout)
     """
     members, threshold = layout.core, None
     for _ in range(_CLUSTERING_ROUNDS):
-        previous, threshold = threshold, density[members] @ sizes[members] / sizes[members].sum() / 2
+        previous, threshold = threshold, np.average(density[members], weights=sizes[members]) / 2
         members = np.flatnonzero(density * layout.weights >= threshold)
         if threshold == previous or not len(members):
             break

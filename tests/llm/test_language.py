@@ -72,3 +72,9 @@ def test_empty_tables(spark, model):
     blank = language.fit_languages(empty)
     found = language.identify_languages(documents(spark, [(1, "words")]), blank)
     assert bag(found.select("lang_pred", "score")) == [("und", 0.0)]
+
+
+def test_too_many_languages_are_refused(spark):
+    rows = [(number, "word", str(number)) for number in range(language.MAX_LANGUAGES + 1)]
+    with pytest.raises(ValueError, match="more than 512"):
+        language.fit_languages(documents(spark, rows, ", lang string"))
