@@ -6,6 +6,8 @@ a bit's two values, given the bits before it, are summed up in a *state* of one
 they are small, and otherwise as their ratio and their order of magnitude.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from creatorloom.llm.arrays import (
@@ -43,6 +45,8 @@ STATE_OWN, STATE_TOTAL = np.transpose(_EXACT + _ROUNDED)
 # By the byte of a bit and the state of the bit before: the state of the bit.
 _NEXT_STATE = np.repeat(np.arange(256, dtype=np.uint8), 256).reshape(256, 256)
 _NEXT_STATE[:, : len(_EXACT)] = [own * (own + 3) // 2 for own, _ in _EXACT] - np.c_[:256]
+# The first bit of the symbol in a key.
+_TOP_BIT = 2 ** (NEIGHBOUR_BITS - 1)
 _CONTEXTS_AT_ONCE, _SYMBOLS_AT_ONCE = 2**13, 2**15
 
 
@@ -62,8 +66,7 @@ class StreamKeys:
 
     def __init__(self, stream: Stream, bits: int, is_training: bool):
         keys, uses, self._firsts = _keyed_situations(stream, bits, is_training)
-        keys, places = distinct(keys)
-        self._stream, self._starts_context = stream, run_heads(keys >> NEIGHBOUR_BITS)
+        self._stream, (self.keys, places) = stream, distinct(keys)
         self._places = np.split(places, np.cumsum([len(own) for own in uses[:-1]]))
 
     def by_symbol(self, answers: np.ndarray) -> list[np.ndarray]:
@@ -73,7 +76,7 @@ class StreamKeys:
 
     def guesses(self) -> np.ndarray:
         """How each symbol differs from the last one of its text in its most specific context."""
-        ranks = np.cumsum(self._starts_context.view(np.uint8), dtype=np.uint32)
+        ranks = np.cumsum(run_heads(self.keys >> NEIGHBOUR_BITS).view(np.uint8), dtype=np.uint32)
         contexts = self._stream.in_text_order(ranks.take(self._places[-1]), self._firsts[-1])
         symbols, per_text = self._stream.symbols(), self._stream.symbols_per_text()
         offsets, parts = offsets_of(per_text), []
@@ -96,14 +99,44 @@ def bit_states(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.concatenate(list(parts)).view("<u8").ravel()
 
 
+def without_repeats(keys: np.ndarray, answers: list[np.ndarray]) -> list[np.ndarray]:
+    """By bit, the bytes of ``bit_states`` but for those that the key before has given already."""
+    planes = answers[0].view(np.uint8).reshape(-1, 8).T.copy()
+    return list(map(np.compress, _is_news(keys), planes))
+
+
+def with_repeats(keys: np.ndarray, by_bit: list[np.ndarray]) -> list[np.ndarray]:
+    """Undo ``without_repeats``."""
+    flips = np.zeros(len(keys), "<u8")
+    columns = flips.view(np.uint8).reshape(-1, 8).T
+    for column, plane, is_news in zip(columns, by_bit, _is_news(keys)):
+        column[np.flatnonzero(is_news)] = plane ^ np.insert(plane[:-1], 0, 0)
+    return [np.bitwise_xor.accumulate(flips, out=flips)]
+
+
 def full_states(answers: np.ndarray) -> np.ndarray:
     """Turn all bytes of ``bit_states`` into states, in place."""
-    states = answers.view(np.uint8).reshape(-1, 8)
-    for bit in range(1, 8):
-        states[:, bit] = _NEXT_STATE.take(states[:, bit - 1 : bit + 1].view("<u2")[:, 0])
+    for start in range(0, len(answers), _SYMBOLS_AT_ONCE):
+        states = answers[start : start + _SYMBOLS_AT_ONCE].view(np.uint8).reshape(-1, 8)
+        for bit in range(1, 8):
+            states[:, bit] = _NEXT_STATE.take(states[:, bit - 1 : bit + 1].view("<u2")[:, 0])
     return answers
 
 
+def _is_news(keys: np.ndarray) -> Iterator[np.ndarray]:
+    """By bit, the keys that differ from the one before in context, bits so far or training mark."""
+    changes = _changes(keys)
+    changes |= (changes & 1) * np.uint16(_TOP_BIT)
+    return (changes >= _TOP_BIT >> bit for bit in range(8))
+
+
+def _changes(keys: np.ndarray) -> np.ndarray:
+    """The bits in which each key differs from the one before; a new context is one more bit."""
+    changes = np.full(len(keys), 2 * _TOP_BIT, np.uint16)
+    changes[1:] = np.minimum(keys[1:] ^ keys[:-1], 2 * _TOP_BIT)
+    return changes
+
+
 def _keyed_situations(stream: Stream, bits: int, is_training: bool) -> tuple:
     """The keys of all situations, and their ``uses`` and ``firsts`` by context.
 
@@ -127,12 +160,11 @@ def _guesses(contexts: np.ndarray, symbols: np.ndarray, per_text: np.ndarray) ->
 
 def _states_of_contexts(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     sums, left_out = offsets_of(counts), (keys & np.uint64(1)).view(np.int64)
-    changes = np.full(len(keys) + 1, 2**NEIGHBOUR_BITS, np.uint16)
-    changes[1:-1] = np.minimum(keys[1:] ^ keys[:-1], 2**NEIGHBOUR_BITS)
+    changes = np.append(_changes(keys), np.uint16(2 * _TOP_BIT))
 
     def seen(known_bits: int) -> np.ndarray:
         """How often each key's context was followed by the first bits of its symbol."""
-        bounds = np.flatnonzero(changes >= 2 ** (NEIGHBOUR_BITS - known_bits))
+        bounds = np.flatnonzero(changes >= 2 * _TOP_BIT >> known_bits)
         return np.repeat(np.diff(sums.take(bounds)), np.diff(bounds)) - left_out
 
     states, total = np.empty((len(keys), 8), np.uint8), seen(0)

@@ -1,9 +1,9 @@
 """A language model that scores texts by how well context mixing would compress them.
 
-Words are counted and given a code of bytes (``unigrams``, ``bit_coding``). Each byte of that code is
-counted under three hashed contexts (``bit_counts``). A mixer then reads every text bit by bit and
-learns which of their predictions to trust (``mixer``). Both kinds of counts cover all training
-texts, and both are gathered and handed out in one exchange each (``tallies``).
+Words are counted and given a code of bytes (``unigrams``, ``bit_coding``). Each byte of that code
+is counted under three hashed contexts (``bit_counts``). A mixer then reads every text bit by bit
+and learns which of their predictions to trust (``mixer``). Both kinds of counts cover all training
+texts, and each is gathered and handed out in one exchange (``tallies``).
 """
 
 from functools import partial
@@ -15,11 +15,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from creatorloom.llm.bit_coding import Stream
-from creatorloom.llm.bit_counts import StreamKeys, bit_states, count_keys, full_states, key_bits
+from creatorloom.llm.bit_counts import (
+    StreamKeys,
+    bit_states,
+    count_keys,
+    full_states,
+    key_bits,
+    with_repeats,
+    without_repeats,
+)
 from creatorloom.llm.frames import text_bytes
 from creatorloom.llm.mixer import code_lengths
-from creatorloom.llm.tallies import Route, tally_and_answer
+from creatorloom.llm.tallies import Route, Shorthand, tally_and_answer
 from creatorloom.llm.unigrams import code_corpus, read_chunk
+from creatorloom.operators.staging import freeing_shuffles
 
 _BY_TEXT = {"n_bytes": "long", "n_tokens": "long", "n_known": "long", "log_counts": "double"}
 
@@ -56,14 +65,15 @@ def score_texts(
         text_bytes(text_column).alias("text"),
         F.coalesce(learn_from, F.lit(False)).alias("is_training"),
     )
-    corpus = code_corpus(texts, chunk_bytes, max_fan)
+    with freeing_shuffles(documents.sparkSession):
+        corpus = code_corpus(texts, chunk_bytes, max_fan)
     bits = key_bits(corpus.symbols)
     route = Route.to(2 * corpus.symbols // chunk_bytes + 1, bits, max_fan)
     schema = StructType.fromDDL(", ".join([*map(" ".join, _BY_TEXT.items()), "total_bits double"]))
     schema = schema.add("doc_id", texts.schema["doc_id"].dataType)
-    scored = tally_and_answer(
-        corpus.chunks, route, partial(_count, bits), _answer, partial(_score, bits), schema
-    )
+    steps = partial(_count, bits), _answer, partial(_score, bits)
+    shorthand = Shorthand(without_repeats, with_repeats)
+    scored = tally_and_answer(corpus.chunks, route, *steps, schema, shorthand)
     return scored.select(
         "doc_id",
         "n_tokens",
@@ -87,7 +97,7 @@ def _answer(_: int, keys: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
 def _score(bits: int, chunk: pa.Table, answers: list[np.ndarray]) -> pa.Table:
     stream = Stream(*read_chunk(chunk))
     keys = StreamKeys(stream, bits, chunk["is_training"][0].as_py())
-    guesses, states = keys.guesses(), keys.by_symbol(full_states(answers[0]))
+    guesses, states = keys.guesses(), keys.by_symbol(full_states(*with_repeats(keys.keys, answers)))
     total_bits = code_lengths(states, guesses, stream.kinds(), stream.symbols_per_text())
     columns = {name: chunk[name][0].values for name in _BY_TEXT}
     return pa.table({**columns, "total_bits": total_bits, "doc_id": chunk["doc_ids"][0].values})

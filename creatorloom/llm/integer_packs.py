@@ -27,15 +27,15 @@ def pack(*arrays: np.ndarray) -> bytes:
 
 
 def unpack(packed: bytes) -> list[np.ndarray]:
-    """The packed arrays, each as unsigned 64-bit integers."""
+    """The packed arrays, each in the smallest unsigned type that holds its values."""
     data = np.frombuffer(zstandard.decompress(packed), np.uint8)
     header_end = 4 + 8 * int(data[:4].view("<u4")[0])
     lengths, widths = data[4:header_end].view("<u4").reshape(2, -1).tolist()
     starts = accumulate(map(int.__mul__, lengths, widths), initial=header_end)
     arrays = []
     for start, length, width in zip(starts, lengths, widths):
-        values = np.zeros((length, 8), np.uint8)
+        values = np.zeros((length, 1 << max(width - 1, 0).bit_length()), np.uint8)
         for place, plane in enumerate(data[start : start + length * width].reshape(width, length)):
             values[:, place] = plane
-        arrays.append(values.view("<u8").ravel())
+        arrays.append(values.view(f"<u{values.shape[1]}").ravel())
     return arrays

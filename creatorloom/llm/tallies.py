@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Observation
 from pyspark.sql.types import StructType
 
 from creatorloom.files import Location
-from creatorloom.llm.arrays import distinct, offsets_of, run_heads, runs, scramble
+from creatorloom.llm.arrays import distinct, run_heads, runs, scramble
 from creatorloom.llm.integer_packs import pack, unpack
 from creatorloom.operators.staging import scratch_table
 from creatorloom.sources.buckets import MAX_BUCKETS, read_bucketed, write_bucketed
@@ -38,6 +38,16 @@ Answer = Callable[[int, np.ndarray, np.ndarray], list[np.ndarray]]
 Use = Callable[[pa.Table, list[np.ndarray]], pa.Table]
 
 
+class Shorthand(NamedTuple):
+    """How to leave out of the answers to sorted keys what the asker can restore from the keys."""
+
+    write: Callable[[np.ndarray, list[np.ndarray]], list[np.ndarray]]
+    read: Callable[[np.ndarray, list[np.ndarray]], list[np.ndarray]]
+
+
+IN_FULL = Shorthand(lambda _, answers: answers, lambda _, answers: answers)
+
+
 class Chunks(NamedTuple):
     """A staged table with the key ``chunk``, in buckets so that only answers move to meet it."""
 
@@ -97,9 +107,15 @@ class Route(NamedTuple):
 
 
 def tally_and_answer(
-    chunks: Chunks, route: Route, ask: Ask, answer: Answer, use: Use, schema: StructType
+    chunks: Chunks,
+    route: Route,
+    ask: Ask,
+    answer: Answer,
+    use: Use,
+    schema: StructType,
+    shorthand: Shorthand = IN_FULL,
 ) -> DataFrame:
-    """The rows that ``use`` makes of each chunk and the answers to its keys."""
+    """The rows that ``use`` makes of each chunk and its answers, which it gets in ``shorthand``."""
 
     def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,17 +128,19 @@ def tally_and_answer(
     def use_replies(chunk: pa.Table, replies: pa.Table) -> pa.Table:
         return use(chunk, _in_key_order(replies))
 
-    replies = _replies(chunks.rows.mapInArrow(ask_all, _MESSAGES), route, 1, answer)
+    replies = _replies(chunks.rows.mapInArrow(ask_all, _MESSAGES), route, 1, answer, shorthand)
     by_chunk = replies.repartition(chunks.buckets, "receiver").groupBy("receiver")
     return chunks.rows.groupBy("chunk").cogroup(by_chunk).applyInArrow(use_replies, schema)
 
 
-def _replies(messages: DataFrame, route: Route, hop: int, answer: Answer) -> DataFrame:
+def _replies(
+    messages: DataFrame, route: Route, hop: int, answer: Answer, shorthand: Shorthand
+) -> DataFrame:
     """One reply to each message of a hop."""
 
     def at_shard(received: pa.Table) -> pa.Table:
         inbox = _Inbox(received)
-        return inbox.replies(answer(inbox.receiver, inbox.keys, inbox.totals))
+        return inbox.replies(answer(inbox.receiver, inbox.keys, inbox.totals), shorthand)
 
     def pass_on(received: pa.Table) -> pa.Table:
         inbox = _Inbox(received)
@@ -130,12 +148,14 @@ def _replies(messages: DataFrame, route: Route, hop: int, answer: Answer) -> Dat
         return route.send(hop + 1, inbox.receiver, wider_group, inbox.keys, inbox.totals)
 
     def hand_back(received: pa.Table, replies: pa.Table) -> pa.Table:
-        return _Inbox(received).replies(_in_key_order(replies))
+        inbox = _Inbox(received)
+        return inbox.replies(shorthand.read(inbox.keys, _in_key_order(replies)), shorthand)
 
     receivers = route.grouped(messages, "receiver")
     if hop == route.hops:
         return receivers.applyInArrow(at_shard, _MESSAGES)
-    replies = _replies(receivers.applyInArrow(pass_on, _MESSAGES), route, hop + 1, answer)
+    passed_on = receivers.applyInArrow(pass_on, _MESSAGES)
+    replies = _replies(passed_on, route, hop + 1, answer, shorthand)
     return receivers.cogroup(route.grouped(replies, "receiver")).applyInArrow(hand_back, _MESSAGES)
 
 
@@ -147,17 +167,19 @@ class _Inbox:
         keys, counts = [], []
         for load in messages["load"]:
             first, gaps, own_counts = unpack(load.as_py())
-            keys.append(np.cumsum(np.append(first, gaps)))
+            keys.append(np.cumsum(np.append(first, gaps), dtype=np.uint64))
             counts.append(own_counts)
-        self._offsets = offsets_of(np.array([len(own) for own in keys]))
-        self.keys, self._places = distinct(np.concatenate(keys))
+        self.keys, places = distinct(np.concatenate(keys))
         self.totals = np.zeros(len(self.keys), np.int64)
-        np.add.at(self.totals, self._places, np.concatenate(counts).view(np.int64))
+        np.add.at(self.totals, places, np.concatenate(counts, dtype=np.int64))
+        self._asked, self._places = keys, np.split(places, np.cumsum([len(own) for own in keys]))
 
-    def replies(self, answers: list[np.ndarray]) -> pa.Table:
+    def replies(self, answers: list[np.ndarray], shorthand: Shorthand) -> pa.Table:
         """For each sender, the answers to its own keys."""
-        asked = np.split(self._places, self._offsets[1:-1])
-        loads = [pack(*(column.take(places) for column in answers)) for places in asked]
+        loads = [
+            pack(*shorthand.write(keys, [column.take(places) for column in answers]))
+            for keys, places in zip(self._asked, self._places)
+        ]
         senders = [self.receiver] * len(loads)
         return pa.table([senders, self._senders, loads], schema=_MESSAGE_FIELDS)
 

@@ -54,8 +54,8 @@ class CodedCorpus(NamedTuple):
 def code_corpus(texts: DataFrame, chunk_bytes: int, max_fan: int) -> CodedCorpus:
     """Code the rows of ``doc_id``, binary ``text`` and ``is_training``.
 
-    A chunk has lists with a value for each text: ``doc_ids``, ``n_bytes``, ``n_tokens``, ``n_known``
-    and ``log_counts``, the sum of the decimal logarithms of its tokens' smoothed counts.
+    A chunk lists for its texts the ``doc_ids``, ``n_bytes``, ``n_tokens``, ``n_known`` and
+    ``log_counts``, for each the sum of the decimal logarithms of its tokens' smoothed counts.
     """
 
     def with_ids(columns: str) -> StructType:
@@ -88,8 +88,8 @@ def code_corpus(texts: DataFrame, chunk_bytes: int, max_fan: int) -> CodedCorpus
 def read_chunk(chunk: pa.Table) -> tuple[Strings, np.ndarray, np.ndarray]:
     """A chunk's distinct words or their codes, its tokens, and how many of these each text has."""
     data, lengths, tokens = unpack(chunk["packed"][0].as_py())
-    strings = Strings(data.astype(np.uint8), lengths.view(np.int64))
-    return strings, tokens.view(np.int64), chunk["n_tokens"][0].values.to_numpy()
+    strings = Strings(data, lengths.astype(np.int64))
+    return strings, tokens.astype(np.int64), chunk["n_tokens"][0].values.to_numpy()
 
 
 def _total(values: Column, name: str) -> Column:
@@ -150,7 +150,7 @@ def _number_words(shards: int, shard: int, _: np.ndarray, counts: np.ndarray) ->
 def _code_chunk(chunk: pa.Table, answers: list[np.ndarray]) -> pa.Table:
     words, tokens, per_text = read_chunk(chunk)
     _, own, places = _own_counts(words, tokens, chunk["is_training"][0].as_py())
-    counts, numbers = (column.view(np.int64).take(places) for column in answers)
+    counts, numbers = (column.astype(np.int64).take(places) for column in answers)
     order, starts = np.lexsort([places, -counts]), offsets_of(per_text)[:-1]
     counts, tokens = counts[order], np.argsort(order).take(tokens)
     codes = word_codes(words.take(order), numbers[order])
