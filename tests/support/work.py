@@ -6,6 +6,7 @@ from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from pathlib import Path
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -31,7 +32,13 @@ def work_done(spark: SparkSession) -> Iterator[Work]:
     jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(group)]
     work.jobs = len(jobs)
     for number in {stage for job in jobs for stage in job.stageIds}:
-        stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+        try:
+            stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+        except Py4JJavaError as error:
+            # In a long session Spark soon forgets skipped stages, which did no work.
+            if "No stage with id" in str(error):
+                continue
+            raise
         work.rows_read += stage.inputRecords()
         work.rows_shuffled += stage.shuffleWriteRecords()
         work.bytes_shuffled += stage.shuffleWriteBytes()
