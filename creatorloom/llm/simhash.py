@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from creatorloom.llm.frames import spare_name, text_bytes, with_text_results
 from creatorloom.llm.linking import Forest, dealt_into_cells, whole_cells, with_component_ids
+from creatorloom.operators.bloom import split_by_filter
 from creatorloom.operators.joins import skew_safe_join
-from creatorloom.operators.staging import staged
+from creatorloom.operators.staging import staged, staged_with
 
 HASH_SEED = 42
 _SHINGLES_AT_ONCE = 2**15
@@ -70,21 +71,29 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row, with all its columns, of each group of ``simhash_groups``.
 
-    It is one with the group's least id; a null id comes last. Of repeated rows one stays.
+    It is one with the group's least id; a null id comes last. Of repeated rows one stays. Rows
+    that are alone in their group aren't shuffled, but for a few that a Bloom filter mistakes.
     """
-    groups = simhash_groups(documents, id_column, text_column, **search)
+    groups = staged(simhash_groups(documents, id_column, text_column, **search))
     key, place = spare_name(documents, "_key"), spare_name(documents, "_place")
     first = "min(struct(doc_id IS NULL, struct(doc_id, text_hash) AS row)).row"
-    keepers = groups.groupBy("component").agg(F.expr(first).alias(key)).select(key)
+    keepers = staged(
+        groups.groupBy("component").agg(F.expr(first).alias(key), F.count("*").alias("members"))
+    )
+    rivals, figures = staged_with(
+        skew_safe_join(groups, keepers.where("members > 1"), ["component"]).select("doc_id"),
+        count=F.count("*"),
+    )
+    contested, alone = split_by_filter(documents, F.col(id_column), rivals, figures["count"])
     own_key = F.struct(
         F.col(id_column).alias("doc_id"), F.xxhash64(text_bytes(text_column)).alias("text_hash")
     )
     # With exactly the same type on both sides, the window and the join share one shuffle.
-    return (
-        documents.withColumn(key, own_key.cast(keepers.schema[key].dataType))
+    return alone.union(
+        contested.withColumn(key, own_key.cast(keepers.schema[key].dataType))
         .withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(key)))
         .where(F.col(place) == 1)
-        .join(keepers, key)
+        .join(keepers.select(key), key)
         .drop(key, place)
     )
 
