@@ -1,10 +1,11 @@
 """Near-duplicate vectors by random-hyperplane hashing (Charikar, 2002).
 
 A vector's *sketch* tells on which side of 512 random hyperplanes it lies, and each of several
-tables buckets it by a few of these signs. Only sketches are shuffled for all tables. The vectors
-follow into just those buckets where their sketch has met a close one, and there the exact cosine
-decides. The links are then joined into connected components. Equal vectors are searched once, and
-pairs never leave the task that finds them: it hands on a count and one link per vector.
+tables buckets it by a few of these signs. Only sketches are shuffled for all tables, and that in
+waves of a few tables, so the scratch space doesn't grow with their number. The vectors follow into
+just those buckets where their sketch has met a close one, and there the exact cosine decides. The
+links are then joined into connected components. Equal vectors are searched once, and pairs never
+leave the task that finds them: it hands on a count and one link per vector.
 """
 
 import math
@@ -16,17 +17,28 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creatorloom.llm.arrays import binary_column, flat_bytes, runs
-from creatorloom.llm.linking import Forest, dealt_into_cells, whole_cells, with_component_ids
+from creatorloom.llm.arrays import binary_column, flat_bytes, in_company, runs
+from creatorloom.llm.linking import (
+    Forest,
+    crowded_buckets,
+    dealt_into_cells,
+    whole_cells,
+    with_component_ids,
+)
 from creatorloom.operators.joins import skew_safe_join
-from creatorloom.operators.staging import RowCounter, staged
+from creatorloom.operators.rows import union_all
+from creatorloom.operators.staging import freeing_shuffles, staged, staged_with
 
 _HAS_DIRECTION = (
     "forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf')) AND exists(vector, x -> x != 0)"
 )
+_SHORTLIST = "node long, bucket long"
 _SIGNS = 512
 _ROWS_AT_ONCE = 128
 _LEAST_BITS = 8
+# A wave has one table for so many components of a vector, and shuffles about twice their bytes.
+_COMPONENTS_PER_TABLE, _LEAST_WAVE_TABLES = 10, 6
+_LEAST_TILE_ROWS = 64
 
 
 def embedding_groups(
@@ -64,10 +76,13 @@ def embedding_groups(
         F.count("*").alias("copies"),
     )
     added = {"node": F.monotonically_increasing_id(), "sketch": _sketch("vector", seed)}
-    counter = RowCounter(distinct.withColumns(added))
-    nodes = staged(counter.rows)
-    search = _Search.planned(counter.total / bucket_rows, threshold, recall, seed)
-    found = staged(_neighbours(nodes, search, tile_rows))
+    with freeing_shuffles(vectors.sparkSession):
+        nodes, figures = staged_with(
+            distinct.withColumns(added), count=F.count("*"), width=F.mean(F.size("vector"))
+        )
+        search = _Search.planned(figures["count"] / bucket_rows, threshold, recall, seed)
+        wave_tables = max(int(figures["width"] or 0) // _COMPONENTS_PER_TABLE, _LEAST_WAVE_TABLES)
+        found = staged(_neighbours(nodes, search, tile_rows, wave_tables))
 
     partners = found.groupBy(F.col("source").alias("node")).agg(F.sum("partners").alias("partners"))
     described = (
@@ -102,17 +117,23 @@ class _Search:
         chosen = np.random.default_rng([seed, 1]).integers(_SIGNS, size=(tables, bits))
         return cls(chosen, most, threshold)
 
-    def buckets(self, sketches: pa.Array) -> pa.Array:
-        """Each sketch's bucket in every table; the low part of a bucket is its table."""
-        count = len(self.tables)
-        buckets = self._signatures(_signs(sketches), count).T * count + np.arange(count)
-        offsets = np.arange(len(sketches) + 1, dtype=np.int32) * count
-        return pa.ListArray.from_arrays(offsets, buckets.ravel())
+    def entries(self, nodes: DataFrame, tables: range) -> DataFrame:
+        """Each sketch with its ``bucket`` in some tables; the low part of a bucket is its table."""
+
+        @F.arrow_udf("array<long>")
+        def buckets(sketches: pa.Array) -> pa.Array:
+            numbers = self._signatures(_signs(sketches), tables).T * len(self.tables) + tables
+            offsets = np.arange(len(sketches) + 1, dtype=np.int32) * len(tables)
+            return pa.ListArray.from_arrays(offsets, numbers.ravel())
+
+        hashed = nodes.withColumn("buckets", buckets.asNondeterministic()("sketch"))
+        return hashed.select("node", "sketch", F.explode("buckets").alias("bucket"))
 
     def shortlist(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The entries whose sketch meets a close one."""
         least_agreement = _SIGNS - 2 * self.max_differing_signs
         for rows, heads in whole_cells(batches):
+            rows, heads = rows.filter(in_company(heads)), heads[in_company(heads)]
             is_listed = np.zeros(len(rows), bool)
             for start, size in zip(*runs(heads)):
                 cell = rows[start : start + size]
@@ -148,17 +169,17 @@ class _Search:
                 continue
             if earlier is None:
                 table = cell["bucket"][0].as_py() % len(self.tables)
-                earlier = self._signatures(_signs(cell["sketch"]), table)
+                earlier = self._signatures(_signs(cell["sketch"]), range(table))
             left, right = left[is_ours], right[is_ours]
             for signature in earlier:
                 is_new = signature[left] != signature[right]
                 left, right = left[is_new], right[is_new]
             yield left, right
 
-    def _signatures(self, signs: np.ndarray, tables: int) -> np.ndarray:
-        """For each of the first ``tables``, its signs of each sketch as one number."""
+    def _signatures(self, signs: np.ndarray, tables: range) -> np.ndarray:
+        """For each of some tables, its signs of each sketch as one number."""
         place_values = 1 << np.arange(self.tables.shape[1])
-        return np.array([signs[:, chosen] @ place_values for chosen in self.tables[:tables]])
+        return np.array([signs[:, chosen] @ place_values for chosen in self.tables[tables]])
 
 
 def _sketch(vector: str, seed: int) -> Column:
@@ -173,16 +194,21 @@ def _sketch(vector: str, seed: int) -> Column:
     return sketches(vector)
 
 
-def _neighbours(nodes: DataFrame, search: _Search, tile_rows: int) -> DataFrame:
-    @F.arrow_udf("array<long>")
-    def buckets(sketches: pa.Array) -> pa.Array:
-        return search.buckets(sketches)
-
-    hashed = nodes.select("node", "sketch", buckets.asNondeterministic()("sketch").alias("buckets"))
-    entries = hashed.select("node", "sketch", F.explode("buckets").alias("bucket"))
-    cells = dealt_into_cells(entries, tile_rows)
-    shortlist = staged(cells.mapInArrow(search.shortlist, "node long, bucket long").distinct())
-    cells = dealt_into_cells(nodes.drop("digest", "first_id").join(shortlist, "node"), tile_rows)
+def _neighbours(nodes: DataFrame, search: _Search, tile_rows: int, wave_tables: int) -> DataFrame:
+    sketches, tables = nodes.select("node", "sketch"), range(len(search.tables))
+    crowded = crowded_buckets(search.entries(sketches, tables), tile_rows)
+    shortlists, listed = [], 0
+    for first in tables[::wave_tables]:
+        entries = search.entries(sketches, tables[first : first + wave_tables])
+        close = dealt_into_cells(entries, crowded).mapInArrow(search.shortlist, _SHORTLIST)
+        shortlist, figures = staged_with(close, count=F.count("*"))
+        shortlists, listed = [*shortlists, shortlist], listed + figures["count"]
+
+    # The work on a cell grows with the square of its rows, so none gets more than a task's share.
+    share = listed // int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shortlist = staged(union_all(shortlists).distinct())
+    crowded = crowded_buckets(shortlist, min(max(share, _LEAST_TILE_ROWS), tile_rows))
+    cells = dealt_into_cells(nodes.drop("digest", "first_id").join(shortlist, "node"), crowded)
     return cells.mapInArrow(search.verify, "source long, target long, partners long")
 
 

@@ -13,15 +13,19 @@ from creatorloom.operators.joins import skew_safe_join
 from creatorloom.operators.staging import staged
 
 
-def dealt_into_cells(entries: DataFrame, tile_rows: int) -> DataFrame:
+def crowded_buckets(entries: DataFrame, tile_rows: int) -> DataFrame:
+    """Each ``bucket`` with more than ``tile_rows`` entries, and its number of such ``tiles``."""
+    tiles = F.ceil(F.count("*") / tile_rows).alias("tiles")
+    return staged(entries.groupBy("bucket").agg(tiles).where("tiles > 1"))
+
+
+def dealt_into_cells(entries: DataFrame, crowded: DataFrame) -> DataFrame:
     """Shuffle entries so that any two of a ``bucket`` meet in a ``cell`` of bounded size.
 
-    An ordinary bucket is one cell. A crowded one is cut by ``node`` into tiles of about
-    ``tile_rows``, and each pair of tiles becomes a cell, so no pair of entries is lost and no task
-    gets the whole bucket. ``side`` tells the tiles of a cell apart; it is 0 if there is only one.
+    An ordinary bucket is one cell. A ``crowded`` one is cut into tiles by ``node``, and each pair
+    of tiles becomes a cell, so no pair of entries is lost and no task gets the whole bucket.
+    ``side`` tells the tiles of a cell apart; it is 0 if there is only one.
     """
-    tiles = F.ceil(F.count("*") / tile_rows).alias("tiles")
-    crowded = staged(entries.groupBy("bucket").agg(tiles).where("tiles > 1"))
     return (
         skew_safe_join(entries, crowded, ["bucket"], "left")
         .fillna(1, "tiles")

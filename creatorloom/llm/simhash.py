@@ -20,7 +20,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creatorloom.llm.frames import spare_name, text_bytes, with_text_results
-from creatorloom.llm.linking import Forest, dealt_into_cells, whole_cells, with_component_ids
+from creatorloom.llm.linking import (
+    Forest,
+    crowded_buckets,
+    dealt_into_cells,
+    whole_cells,
+    with_component_ids,
+)
 from creatorloom.operators.bloom import split_by_filter
 from creatorloom.operators.joins import skew_safe_join
 from creatorloom.operators.staging import staged, staged_with
@@ -59,7 +65,8 @@ def simhash_groups(
     hashed = with_text_results(texts, F.col("text"), "node long", fingerprints, 2**20)
     members = staged(hashed.select("doc_id", F.xxhash64("text").alias("text_hash"), "node"))
     nodes = members.groupBy("node").agg(F.min("doc_id").alias("first_id"))
-    cells = dealt_into_cells(_by_block(nodes, max(max_distance + 1, 2)), tile_rows)
+    entries = _by_block(nodes, max(max_distance + 1, 2))
+    cells = dealt_into_cells(entries, crowded_buckets(entries, tile_rows))
     links = cells.mapInArrow(partial(_links, max_distance), "source long, target long")
     return skew_safe_join(members, with_component_ids(nodes, links), ["node"]).selectExpr(
         "doc_id", "text_hash", "node AS fingerprint", "component", "component_id"

@@ -3,10 +3,13 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from creatorloom.llm.embeddings import embedding_groups
+from creatorloom.operators.staging import staged_with
 from tests.llm.prose import CLASHING_COLUMNS, bag, least_reachable
+from tests.support.work import shuffle_bytes_on_disk, work_done
 
 
 def vectors(spark, rows):
@@ -50,6 +53,29 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     assert len(linked) >= 0.99 * 800
 
 
+def test_the_tables_for_ten_million_vectors_keep_recall_and_scratch_space(
+    spark, monkeypatch, record_property
+):
+    rng = np.random.default_rng(5)
+    points = [own / np.linalg.norm(own) for own in rng.standard_normal((1000, 128))]
+    points += [turned(rng, point, 0.901) for point in points]
+    columns = {"vec_id": range(len(points)), "embedding": list(np.float32(points))}
+    table = spark.createDataFrame(pa.table(columns))
+    before, piles = shuffle_bytes_on_disk(spark), []
+
+    def watched(rows, **figures):
+        with work_done(spark) as work:
+            left_over, result = shuffle_bytes_on_disk(spark) - before, staged_with(rows, **figures)
+        piles.append(left_over + work.bytes_shuffled)
+        return result
+
+    monkeypatch.setattr("creatorloom.llm.embeddings.staged_with", watched)
+    found = embedding_groups(table, bucket_rows=1024 * len(points) / 10**7)
+    recall, size = found.where("n_links = 1").count() / len(points), np.float32(points).nbytes
+    record_property("recall, peak, all shuffles", (recall, max(piles) / size, sum(piles) / size))
+    assert recall >= 0.99 and max(piles) < 2.5 * size < sum(piles) / 3
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = list(enumerate(unusable * 2))
