@@ -1,8 +1,8 @@
 """Telling people's names from the other capitalised words of a text.
 
-A text is first reduced to its *phrases*, the runs of capitalised words. Which words of a phrase name
-a person is decided by titles, by known given names, and by how the whole corpus writes each word:
-one that is mostly in lower case is an ordinary word, and two others side by side are a name.
+A text is first reduced to its *phrases*, the runs of capitalised words. Which words of a phrase
+name a person is decided by titles, by known given names, and by how the whole corpus writes each
+word: one that is mostly in lower case is an ordinary word, and two others side by side are a name.
 """
 
 import re
@@ -41,7 +41,7 @@ TITLES = {
     **dict.fromkeys("Dr Prof".split()),
 }
 # What may stand between the parts of a name.
-PARTICLES = "(?:de l[ao]s?|v[ao]n(?: de[nr]?)?|della|del|d[aeiu]|dos|bin|bint|ibn|ter) |[ae]l-|d['’]"
+PARTICLES = "(?:de l[ao]s?|v[ao]n(?: de[nr]?)?|della|del|d[aeiu]|dos|bint?|ibn|ter) |[ae]l-|d['’]"
 # Articles and prepositions that lead to things and places, and hardly ever to people.
 THING_LEADS = frozenset("a an dans en im in inside near the un una under une".split())
 # Words that make a phrase the name of a thing or a place.
@@ -66,7 +66,7 @@ _BEFORE_SENTENCE = ".!?…:;\n\"“«([*-–—"
 
 
 class Phrase(NamedTuple):
-    """A phrase with its uses in a text: all, those that start a sentence, and those after a lead."""
+    """A phrase and its uses in a text: all, at the start of a sentence, and after a lead."""
 
     phrase: str
     uses: int
@@ -113,8 +113,8 @@ class NameReader:
             titles, first = words[start:end], end
             while end < len(words) and self._goes_on(written, first, end, bool(titles), standings):
                 end += 1
-            parts, beside = words[first:end], words[max(start - 1, 0) : start] + words[end : end + 1]
-            end = max(end, start + 1)
+            beside = words[max(start - 1, 0) : start] + words[end : end + 1]
+            parts, end = words[first:end], max(end, start + 1)
             if not titles and first == 0 and self._starts_by_chance(parts, standings):
                 parts = parts[1:]
             if titles or not self._given.keys().isdisjoint(parts):

@@ -16,9 +16,8 @@ from creatorloom.llm.arrays import text_chunks
 from creatorloom.llm.frames import in_batches
 from creatorloom.llm.names import COMMON, GIVEN_NAME, PROPER, UNSURE, NameReader, words_of
 from creatorloom.llm.words import BETWEEN_SPACES, split_words
-from creatorloom.operators.bloom import probably_in
 from creatorloom.operators.joins import skew_safe_join
-from creatorloom.operators.staging import staged, staged_with
+from creatorloom.operators.staging import staged
 
 # Only words between spaces and these marks count as lower-case uses, not parts of addresses.
 _PUNCTUATION = ".,;:!?\"'()[]"
@@ -33,9 +32,7 @@ def names_by_phrase(uses: DataFrame, texts: DataFrame, reader: NameReader) -> Da
     """
     phrases = uses.groupBy("phrase").agg(*(F.sum(name).alias(name) for name in uses.columns[1:]))
     split = in_batches(_split, "array<struct<word:string, lowered:string, is_shouted:boolean>>")
-    phrases, figures = staged_with(
-        phrases.withColumn("words", split("phrase")), words=F.sum(F.size(F.array_distinct("words")))
-    )
+    phrases = staged(phrases.withColumn("words", split("phrase")))
 
     def people(phrase: str, standings: list | None, is_led: bool) -> list:
         found = reader.people(phrase, dict(standings or ()), is_led)
@@ -44,7 +41,7 @@ def names_by_phrase(uses: DataFrame, texts: DataFrame, reader: NameReader) -> Da
 
     read = in_batches(people, "array<struct<previous:string, value:string, kind:string>>")
     names = read("phrase", "standings", F.expr("2 * led > uses"))
-    standings = _standings(phrases, texts, figures["words"] or 0)
+    standings = _standings(phrases, texts)
     found = staged(phrases.join(standings, "phrase").select("phrase", "uses", F.inline(names)))
 
     pair = ["previous", "value"]
@@ -62,20 +59,21 @@ def _split(phrase: str) -> list[tuple]:
     return [(word.title(), word.lower(), word.isupper()) for word in words_of(phrase)]
 
 
-def _standings(phrases: DataFrame, texts: DataFrame, most_words: int) -> DataFrame:
+def _standings(phrases: DataFrame, texts: DataFrame) -> DataFrame:
     """For each phrase, a map from its words to how the corpus writes them."""
     telling = "IF(own.is_shouted, 0, uses - IF(place = 0, initial, 0)) AS capitals"
     words = phrases.selectExpr("*", "posexplode(words) AS (place, own)").selectExpr(
         "phrase", "own.word", "own.lowered", telling
     )
     counted = texts.mapInArrow(_count_words, "lowered string, lower long")
-    wanted = probably_in(counted, F.col("lowered"), words.select("lowered"), most_words)
-    lower, capitals = (F.zeroifnull(F.sum(name)) for name in ("lower", "capitals"))
+    lower, capitals = F.col("lower"), F.col("capitals")
     standing = F.when(lower > capitals, COMMON).when(capitals > 0, PROPER).otherwise(UNSURE)
     by_word = (
-        wanted.unionByName(words.select("lowered", "capitals"), allowMissingColumns=True)
+        counted.unionByName(words.select("lowered", "capitals"), allowMissingColumns=True)
         .groupBy("lowered")
-        .agg(standing.alias("standing"))
+        .agg(F.sum(lower).alias("lower"), F.sum(capitals).alias("capitals"))
+        .where(capitals.isNotNull())
+        .select("lowered", standing.alias("standing"))
     )
     as_map = F.map_from_entries(F.collect_set(F.struct("word", "standing"))).alias("standings")
     distinct = words.drop("capitals").distinct()

@@ -22,7 +22,7 @@ from creatorloom.llm.names import CAPITALISED, GIVEN_NAMES, NameReader
 from creatorloom.llm.people import names_by_phrase
 from creatorloom.llm.surrogates import Inventor, written_like
 from creatorloom.operators.joins import skew_safe_join
-from creatorloom.operators.staging import RowCounter, staged
+from creatorloom.operators.staging import RowCounter, freeing_shuffles, staged
 
 _FINDINGS = (
     "mentions array<struct<start:long, end:long, kind:string, value:string>>,"
@@ -61,7 +61,8 @@ def replace_personal_data(
 
     uses = suspects.select("number", F.inline("phrases"))
     texts = marked.select(valid_text(text).alias("text"))
-    names = names_by_phrase(uses.drop("number"), texts, reader)
+    with freeing_shuffles(documents.sparkSession):
+        names = names_by_phrase(uses.drop("number"), texts, reader)
     named = skew_safe_join(uses, names, ["phrase"]).select("number", "kind", "value")
     mentions = suspects.select("number", F.inline("mentions")).select(named.columns)
     entities = mentions.select("kind", "value").union(names.select("kind", "value"))

@@ -145,9 +145,9 @@ def test_names_are_found_whole_and_ordinary_words_stay(spread_spark):
     assert {row.replaced[0].kind for row in rows[:4]} == {"female_name"}
 
 
-def test_precision_and_recall_on_planted_names_that_no_list_has(spark):
+def test_precision_and_recall_on_planted_names_that_no_list_has(spark, record_property):
     rng = random.Random(5)
-    people = [f"{prose(rng, 2, 'bb')}".replace(" ", "a ").title() + "o" for _ in range(150)]
+    people = [prose(rng, 2, "bb").replace(" ", "a ").title() + "o" for _ in range(150)]
 
     def sentence() -> tuple[str, str]:
         words, person = prose(rng, 12).split(), rng.choice(people)
@@ -158,10 +158,11 @@ def test_precision_and_recall_on_planted_names_that_no_list_has(spark):
         return form.format(person.upper() if style is str.upper else person), form.format("_ _")
 
     texts, truths = zip(*(map(" ".join, zip(*(sentence() for _ in range(20)))) for _ in range(500)))
-    found = " ".join(map(masked, rewritten(spark, texts))).split()
-    marks = [(a[0] == "_", b[0] == "_") for a, b in zip(found, " ".join(truths).split(), strict=True)]
+    found, true = (" ".join(own).split() for own in (map(masked, rewritten(spark, texts)), truths))
+    marks = [(ours[0] == "_", right[0] == "_") for ours, right in zip(found, true, strict=True)]
     hits = marks.count((True, True))
     precision, recall = (hits / sum(side) for side in zip(*marks))
+    record_property("precision and recall", (precision, recall))
     assert precision > 0.97 and recall > 0.97
 
 
