@@ -35,8 +35,8 @@ from creatorloom.operators.staging import staged
 # the benchmark, the end of an item.
 _BARRIER, _ITEM_END, _FIRST_WORD = 0, 1, 2
 
-# A shard's groups of so many words are marked in a table with about 32 places for each.
-_GROUP_WORDS, _SPARE_BITS = 4, 5
+# A shard's groups of so many words are marked in a table with at least 8 places for each.
+_GROUP_WORDS, _SPARE_BITS = 4, 3
 _ODD = np.uint32(0x9E3779B1)
 
 _MATCHES = "array<struct<start:long, length:long, item_id:string, item_start:long>>"
