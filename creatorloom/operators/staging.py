@@ -3,6 +3,8 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from threading import Lock
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +13,9 @@ from creatorloom.files import Location
 from creatorloom.session import scratch_folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# One stack for all threads of a session, so that the last block to end restores the first value.
+_earlier_cleanup: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+_cleanup_lock = Lock()
 
 _staged_in_scope: ContextVar[list[Location] | None] = ContextVar("staged_in_scope", default=None)
 
@@ -71,12 +76,14 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
 
     Otherwise they wait for the driver's next garbage collection, and a loop piles them up.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    with _cleanup_lock:
+        _earlier_cleanup.setdefault(spark, []).append(spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        with _cleanup_lock:
+            spark.conf.set(_SHUFFLE_CLEANUP, _earlier_cleanup[spark].pop())
 
 
 class Relay:
