@@ -4,6 +4,9 @@ A join on the bucket columns finds such a folder already partitioned, so only th
 shuffled. And a search for given keys needs only the files of their buckets. The numbers of buckets
 are powers of two, so a key's bucket in any folder follows from its bucket among ``MAX_BUCKETS``.
 
+A large batch touches every bucket. But files are sorted, and most platforms hand out ids that rise
+with time, so the range of a batch's keys still spares it the pages of all older rows.
+
 Spark learns of buckets only through its catalog. A folder is entered there as an external table
 just long enough to write it or to plan a scan; dropping such a table leaves its files alone.
 """
@@ -23,6 +26,8 @@ from creatorloom.operators.staging import staged_with
 ROWS_PER_BUCKET = 2**19
 MIN_BUCKETS, MAX_BUCKETS = 8, 2**16
 
+_INTEGERS = ("int", "bigint")
+
 
 class Keys:
     """The distinct rows of a frame, and their buckets. They are staged once, when first needed."""
@@ -42,10 +47,27 @@ class Keys:
     def buckets(self) -> list[int]:
         return self._staged[1]["buckets"]
 
+    def pick(self, scan: DataFrame, columns: list[str]) -> DataFrame:
+        """The rows of a scan that have one of the keys in ``columns``."""
+        keys, figures = self._staged
+        if figures["has_range"]:
+            ends = (F.lit(figures[end]).cast(keys.schema[0].dataType) for end in ("first", "last"))
+            scan = scan.where(F.col(columns[0]).between(*ends))
+        return scan.join(keys.toDF(*columns), columns, "left_semi")
+
     @cached_property
     def _staged(self) -> tuple[DataFrame, dict]:
-        buckets = F.concat_ws(" ", touched_buckets(self._wanted.columns))
-        rows, figures = staged_with(self._wanted.distinct(), count=F.count("*"), buckets=buckets)
+        leading, kind = self._wanted[0], self._wanted.dtypes[0][1]
+        # The ends of the range reach the scan as text, which mustn't alter them.
+        is_literal = F.is_valid_utf8(leading) if kind == "string" else F.lit(kind in _INTEGERS)
+        rows, figures = staged_with(
+            self._wanted.distinct(),
+            count=F.count("*"),
+            buckets=F.concat_ws(" ", touched_buckets(self._wanted.columns)),
+            first=F.min(leading).cast("string"),
+            last=F.max(leading).cast("string"),
+            has_range=F.every(is_literal),
+        )
         return rows, figures | {"buckets": list(map(int, figures["buckets"].split()))}
 
 

@@ -11,8 +11,8 @@ upsert writes only the incoming rows, which hide the older rows of their keys on
 follows the batch, not the table. Such folders are merged once there are many.
 
 The folders of large keyed tables are bucketed. The changes are then sent to the buckets of the
-first folder, the *base*, which no read or upsert shuffles, and a lookup opens only the buckets of
-its keys.
+first folder, the *base*, which no read or upsert shuffles, nor a merge unless the changes outweigh
+it. A lookup opens only the buckets of its keys, and reads only the pages within their range.
 """
 
 import json
@@ -42,6 +42,8 @@ from creatorloom.sources.buckets import (
 from creatorloom.sources.tables import Table
 
 MAX_FOLDERS = 8
+# In a merge, one task splits a bucket of the base into at most this many.
+_MAX_SPLIT = 4
 
 Narrowing = Callable[[DataFrame], DataFrame]
 
@@ -139,6 +141,11 @@ class Snapshot:
         """
         return self._current_rows(table, self._parts_of(table), narrow).selectExpr(*table.columns)
 
+    def count(self, table: Table) -> int:
+        """The number of current rows. Until the table is upserted, its commit knows that."""
+        parts = self._parts_of(table)
+        return self.read(table).count() if len(parts) > 1 else sum(part.rows for part in parts)
+
     def lookup(self, table: Table, keys: Keys) -> DataFrame:
         """The current rows whose ``bucket_by`` columns are among ``keys``, of the same types."""
         parts = self._parts_of(table) if self.exists(table) and keys.count else []
@@ -147,10 +154,7 @@ class Snapshot:
         on = list(table.bucket_by)
         if [kind for _, kind in keys.rows.dtypes] != [table.columns[name] for name in on]:
             raise TypeError(f"Keys of types {keys.rows.dtypes} don't hash like {table.name}'s {on}")
-        wanted = keys.rows.toDF(*on)
-        found = self._current_rows(
-            table, parts, lambda rows: rows.join(wanted, on, "left_semi"), keys.buckets
-        )
+        found = self._current_rows(table, parts, lambda rows: keys.pick(rows, on), keys.buckets)
         return found.selectExpr(*table.columns)
 
     def newest_versions(self, table: Table, rows: DataFrame, *per: str) -> DataFrame:
@@ -195,9 +199,7 @@ class Snapshot:
             return base
         changes = narrow(self._scan(table, parts[1:], buckets))
         untouched = base.join(changes, list(table.key), "left_anti")
-        if len(parts) > 2:
-            changes = latest_per_key(changes, table.key, ["_write"])
-        return untouched.unionByName(changes.where("_deleted IS NOT TRUE"))
+        return untouched.unionByName(_surviving(changes, table, len(parts) - 1))
 
     def _newest_versions(
         self, table: Table, parts: list[Part], rows: DataFrame, per: tuple[str, ...] = ()
@@ -296,7 +298,7 @@ class Transaction(Snapshot):
         rows = rows.withColumn("_deleted", F.lit(False) if delete_when is None else delete_when)
         self._start(table, lambda parts: self._upserted(table, parts, rows, size))
 
-    def compact(self, table: Table, keep: Narrowing = lambda rows: rows) -> None:
+    def compact(self, table: Table, keep: Narrowing | None = None) -> None:
         """Rewrite the rows to ``keep`` as a single folder, which any Parquet reader can use."""
         self._start(table, lambda parts: self._rewritten(table, parts, keep))
 
@@ -340,20 +342,38 @@ class Transaction(Snapshot):
         return [base, *self._write(table, net_changes, size, changes[-1].write)]
 
     def _rewritten(
-        self, table: Table, parts: list[Part], keep: Narrowing = lambda rows: rows
+        self, table: Table, parts: list[Part], keep: Narrowing | None = None
     ) -> list[Part]:
+        """Write the current rows, or those of them to ``keep``, as a new base."""
         size = sum(part.rows for part in parts)
-        return self._write(table, keep(self._current_rows(table, parts)), size)
+        count = bucket_count(size)
+        if parts and count > _MAX_SPLIT * parts[0].buckets:
+            # So many changes would crowd the few tasks of its buckets, so the base goes to them.
+            parts = [parts[0]._replace(buckets=0), *parts[1:]]
+        if keep or len(parts) < 2 or not parts[0].buckets or table.bucket_by != table.key:
+            rows = self._current_rows(table, parts)
+            return self._write(table, keep(rows) if keep else rows, size)
+        # Each new bucket lies within an old one, whose task can write it. With a broadcast, Spark
+        # would no longer read by bucket, and the files of a bucket would never be joined up.
+        base, changes = self._scan_base(table, parts, None), self._scan(table, parts[1:])
+        untouched = base.join(changes.hint("merge"), list(table.key), "left_anti")
+        changed = _surviving(_by_bucket(changes, table, count), table, len(parts) - 1)
+        return self._write(table, untouched.unionByName(changed), size, is_by_bucket=True)
 
     def _write(
-        self, table: Table, rows: DataFrame, size: int | None = None, write: int = 0
+        self,
+        table: Table,
+        rows: DataFrame,
+        size: int | None = None,
+        write: int = 0,
+        is_by_bucket: bool = False,
     ) -> list[Part]:
         """Write a new folder for at most about ``size`` rows; it is listed unless it has none."""
         folder, buckets = f"{table.name}/{uuid.uuid4().hex}", 0
         stored = conform(rows.withColumn("_write", F.lit(write)), _stored_columns(table))
         if table.bucket_by:
             buckets = bucket_count(rows.count() if size is None else size)
-            counter = RowCounter(_by_bucket(stored, table, buckets))
+            counter = RowCounter(stored if is_by_bucket else _by_bucket(stored, table, buckets))
             write_bucketed(counter.rows, f"{self.folder}/{folder}", table.bucket_by, buckets)
         else:
             in_order = stored.sortWithinPartitions(table.sort_by) if table.sort_by else stored
@@ -384,6 +404,12 @@ def _published_table(snapshot: Snapshot) -> Table:
     return Table(snapshot.area, "rows", marks["schema"], partition_by=marks["partition_by"])
 
 
+def _surviving(changes: DataFrame, table: Table, folders: int) -> DataFrame:
+    """Each key's last change, unless that deletes it. A single folder has no key twice."""
+    last = latest_per_key(changes, table.key, ["_write"]) if folders > 1 else changes
+    return last.where("_deleted IS NOT TRUE")
+
+
 def _by_bucket(rows: DataFrame, table: Table, count: int) -> DataFrame:
     """One task per bucket. A part of a key may be hot, so then Spark may split large buckets."""
     if table.bucket_by == table.key:

@@ -1,6 +1,7 @@
 """Bucketed tables hold the same rows as plain ones, and cost what a batch or a lookup asks for."""
 
 import random
+from collections import Counter
 from dataclasses import replace
 
 import pytest
@@ -110,3 +111,78 @@ def test_a_hot_value_of_the_bucket_column_is_written_by_several_tasks(spark):
     hot = transaction.lookup(table, Keys(session.sql("SELECT 'hot'")))
     assert rows_through(hot, "Scan parquet spark_catalog", "numFiles") > 2
     assert hot.count() == 20_000
+
+
+def compact(warehouse: Warehouse) -> None:
+    with warehouse.transaction(NOTES.area) as transaction:
+        transaction.compact(NOTES)
+
+
+@pytest.mark.parametrize("rows_per_bucket, count", [(10_000, 8), (2_000, 32)])
+def test_a_merge_shuffles_only_the_changes_even_if_it_splits_the_buckets(
+    spark, monkeypatch, rows_per_bucket, count
+):
+    warehouse = Warehouse(spark)
+    upsert(warehouse, range(50_000), "base", second=5)
+    upsert(warehouse, range(0, 50_000, 100), "new", second=9)
+    upsert(warehouse, range(49_500, 50_500), "late", second=1)
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", rows_per_bucket)
+    with work_done(spark) as merge:
+        compact(warehouse)
+    assert layout(warehouse) == [count] and merge.rows_shuffled <= 2 * 1_000
+    notes = dict(warehouse.read(NOTES).groupBy("note").count().collect())
+    assert notes == {"base": 49_500, "new": 500, "late": 500}
+    upsert(warehouse, range(100, 102), "between", second=7)
+    found = warehouse.snapshot(NOTES.area).lookup(NOTES, keys(warehouse, 99, 100, 101, 50_001))
+    assert dict(found.collect()) == {99: "base", 100: "new", 101: "between", 50_001: "late"}
+
+
+def test_repeated_merges_leave_at_most_two_files_in_a_bucket(spark):
+    warehouse = Warehouse(spark)
+    upsert(warehouse, range(400), "base", second=1)
+    for start in (400, 500, 600):
+        upsert(warehouse, range(start, start + 100), "new", second=2)
+        compact(warehouse)
+    files = Counter(file.rpartition("_")[2][:5] for file in warehouse.read(NOTES).inputFiles())
+    assert len(files) == 8 and max(files.values()) <= 2
+    assert warehouse.read(NOTES).count() == 700
+
+
+def test_a_count_leaves_out_deleted_rows_and_costs_no_job_after_a_merge(spark):
+    warehouse = Warehouse(spark)
+    upsert(warehouse, range(100), "base", second=1)
+    with warehouse.transaction(NOTES.area) as transaction:
+        rows = spark.range(90, 105).selectExpr("id", "now() AS fetched_at", "id AS seq")
+        transaction.upsert(NOTES, rows, delete_when=F.col("id") < 97)
+    assert warehouse.snapshot(NOTES.area).count(NOTES) == 98
+    compact(warehouse)
+    with work_done(spark) as counting:
+        assert warehouse.snapshot(NOTES.area).count(NOTES) == 98
+    assert counting.jobs == 0 and warehouse.read(NOTES).count() == 98
+
+
+def test_a_lookup_of_recent_ids_skips_the_pages_of_older_ones_in_every_bucket(spark):
+    table = Table("area", "posts", "id string", key=("id",), bucket_by=("id",))
+    stored = spark.range(1_000_000, 1_800_000)
+    with Warehouse(spark).transaction(table.area) as transaction:
+        transaction.upsert(table, stored.selectExpr("string(id)"))
+    recent = Keys(stored.where("id >= 1795000").selectExpr("string(id)"))
+    found = transaction.lookup(table, recent)
+    assert rows_through(found, "Scan parquet spark_catalog", "numFiles") == 8
+    assert rows_through(found, "Scan parquet spark_catalog", "numOutputRows") < 800_000 / 4
+    assert len(found.collect()) == 5_000
+
+
+def test_a_lookup_finds_keys_of_any_bytes_and_passes_over_null(spark):
+    table = Table("area", "posts", "id string", key=("id",), bucket_by=("id",))
+    # Made-up keys in hexadecimal: empty, a quote, two scripts, an emoji and a broken sequence.
+    written = ["", "27", "C3A9", "EFBD9A", "F09F9880", "FF"]
+
+    def ids(values: list):
+        return spark.range(1).select(F.explode(F.lit(values))).selectExpr("string(unhex(col)) id")
+
+    with Warehouse(spark).transaction(table.area) as transaction:
+        transaction.upsert(table, ids(written))
+    for wanted in (written, written[:2], [*written[3:5], None], [None]):
+        found = transaction.lookup(table, Keys(ids(wanted))).selectExpr("hex(id)")
+        assert {row[0] for row in found.collect()} == set(wanted) - {None}
