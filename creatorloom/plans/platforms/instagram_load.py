@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from creatorloom.functions import times
 from creatorloom.operators.joins import skew_safe_join
-from creatorloom.operators.rows import union_all
+from creatorloom.operators.rows import conform, union_all
 from creatorloom.operators.staging import staged, staging_scope
 from creatorloom.plans.discovery.roster import maybe_on_roster, on_roster
 from creatorloom.plans.platforms import instagram
@@ -48,6 +48,12 @@ _LOGGED_OUTCOMES = {
     "posts_inserted": (False, True),
     "posts_updated": (False, False),
 }
+# The counts that add up to a week's rows for each bucketed table.
+_SIZED_BY = {
+    INSTAGRAM_USERS.name: ("users_inserted", "users_updated"),
+    INSTAGRAM_POSTS.name: ("posts_inserted", "posts_updated"),
+    BACKFILL_INSERTS.name: ("users_inserted", "posts_inserted"),
+}
 
 
 class WeeklyPlan(NamedTuple):
@@ -58,12 +64,15 @@ class WeeklyPlan(NamedTuple):
 
     def apply(self, transaction: Transaction, week: str) -> None:
         logged = self.log_rows[week]
-        size = sum(logged[name] for name in _LOGGED_OUTCOMES)
+        sizes = {name: sum(logged[own] for own in counts) for name, counts in _SIZED_BY.items()}
         for table, rows in self.writes:
             own = rows.where(f"week_start = '{week}'")
-            transaction.upsert(table, own, size=size if table.bucket_by else None)
+            transaction.upsert(table, own, size=sizes.get(table.name))
         literals = (F.lit(value).alias(name) for name, value in logged.items())
-        transaction.upsert(BACKFILL_LOG, transaction.spark.range(0, 1, 1, 1).select(*literals))
+        row = conform(transaction.spark.range(0, 1, 1, 1).select(*literals), BACKFILL_LOG.columns)
+        # With one row a week, the log costs less as a single file than as layers of changes.
+        others = transaction.read(BACKFILL_LOG).where(f"week_start != '{week}'")
+        transaction.replace(BACKFILL_LOG, others.union(row).coalesce(1))
 
 
 def has_business_account(spark: SparkSession, data_dir: str) -> bool:
@@ -209,14 +218,13 @@ def _inserted_from(snapshot: Snapshot, week: str) -> DataFrame:
 
 def _sizes_before(snapshot: Snapshot, week: str) -> list[int]:
     """The numbers of users and of posts, without those that ``week`` or a later one inserted."""
-    entries = (
-        _inserted_from(snapshot, week)
-        .selectExpr("is_user", "-1 AS change")
-        .union(snapshot.read(INSTAGRAM_USERS).selectExpr("true", "1"))
-        .union(snapshot.read(INSTAGRAM_POSTS).selectExpr("false", "1"))
-    )
-    sizes = dict(entries.groupBy("is_user").sum("change").collect())
-    return [sizes.get(True, 0), sizes.get(False, 0)]
+    inserted = {}
+    if snapshot.has_rows(BACKFILL_INSERTS):
+        inserted = dict(_inserted_from(snapshot, week).groupBy("is_user").count().collect())
+    return [
+        snapshot.count(table) - inserted.get(is_user, 0)
+        for table, is_user in ((INSTAGRAM_USERS, True), (INSTAGRAM_POSTS, False))
+    ]
 
 
 def _plan_weeks(

@@ -118,7 +118,7 @@ def test_backfill_goes_on_with_the_first_uncommitted_week(spark, awkward_dir, tm
 def test_a_week_of_the_backfill_costs_only_the_jobs_that_write_it(spark, sample_dir):
     with work_done(spark) as work:
         weeks = instagram_load.instagram_weekly_backfill(spark, sample_dir)
-    assert work.jobs <= 50 + 8 * weeks.count()
+    assert work.jobs <= 43 + 8 * weeks.count()
 
 
 def test_refresh_survives_one_platform_failing_and_resumes_with_it(
