@@ -6,9 +6,13 @@ fingerprints are sorted by Gray rank, which makes neighbours share many bits. Ea
 the bits that all fingerprints below it share, and the search drops two whole groups as soon as the
 differences in those bits add up to more than ``d`` (Tang et al., "Efficient Processing of
 Hamming-Distance-Based Similarity-Search Queries Over MapReduce", 2015). No link is missed.
+
+A block has only so many values, so its buckets fill up as the corpus grows. Within a crowded one,
+two close fingerprints also agree on one of ``d + 1`` blocks of the other bits, and it is split by
+these. What is crowded even then, such as a huge group of near copies, is cut into tiles.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import islice, pairwise, repeat
 from typing import NamedTuple
@@ -16,7 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creatorloom.llm.frames import spare_name, text_bytes, with_text_results
@@ -65,8 +69,7 @@ def simhash_groups(
     hashed = with_text_results(texts, F.col("text"), "node long", fingerprints, 2**20)
     members = staged(hashed.select("doc_id", F.xxhash64("text").alias("text_hash"), "node"))
     nodes = members.groupBy("node").agg(F.min("doc_id").alias("first_id"))
-    entries = _by_block(nodes, max(max_distance + 1, 2))
-    cells = dealt_into_cells(entries, crowded_buckets(entries, tile_rows))
+    cells = _in_cells(nodes, max(max_distance + 1, 2), tile_rows)
     links = cells.mapInArrow(partial(_links, max_distance), "source long, target long")
     return skew_safe_join(members, with_component_ids(nodes, links), ["node"]).selectExpr(
         "doc_id", "text_hash", "node AS fingerprint", "component", "component_id"
@@ -137,16 +140,47 @@ class _Level(NamedTuple):
     last_cell: np.ndarray
 
 
+def _in_cells(nodes: DataFrame, blocks: int, tile_rows: int) -> DataFrame:
+    """Deal fingerprints so that any two that differ in fewer than ``blocks`` bits share a cell."""
+    entries = _by_block(nodes, blocks)
+    crowded = crowded_buckets(entries, tile_rows)
+    # Splitting copies an entry once per block, and tiling once per tile.
+    worth_splitting = crowded.where(F.col("tiles") > blocks)
+    if not worth_splitting.isEmpty():
+        buckets = F.when(F.isnull("tiles"), F.array("bucket")).otherwise(_finer_buckets(blocks))
+        marked = skew_safe_join(entries, worth_splitting, ["bucket"], "left")
+        entries = staged(marked.select("node", F.explode(buckets).alias("bucket")))
+        crowded = crowded_buckets(entries, tile_rows)
+    return dealt_into_cells(entries, crowded)
+
+
+def _cut(bits: Sequence[int], blocks: int) -> list[Sequence[int]]:
+    edges = (len(bits) * block // blocks for block in range(blocks + 1))
+    return [bits[start:stop] for start, stop in pairwise(edges)]
+
+
 def _by_block(nodes: DataFrame, blocks: int) -> DataFrame:
     """One entry per fingerprint and block; the ``bucket`` holds the block's number and bits."""
-    edges = [64 * block // blocks for block in range(blocks + 1)]
     buckets = [
-        F.shiftrightunsigned("node", low).bitwiseAND(2 ** (high - low) - 1) * blocks + block
-        for block, (low, high) in enumerate(pairwise(edges))
+        F.shiftrightunsigned("node", bits[0]).bitwiseAND(2 ** len(bits) - 1) * blocks + block
+        for block, bits in enumerate(_cut(range(64), blocks))
     ]
     return nodes.select("node", F.explode(F.array(*buckets)).alias("bucket"))
 
 
+def _finer_buckets(blocks: int) -> Column:
+    """An entry's bucket hashed with each block of its other bits. A collision only costs work."""
+    masks = []
+    for own in _cut(range(64), blocks):
+        others = _cut([bit for bit in range(64) if bit not in own], blocks)
+        masks.append([sum(1 << bit for bit in bits) for bits in others])
+    by_block = F.lit(np.array(masks, np.uint64).view(np.int64).tolist())
+    return F.transform(
+        by_block[(F.col("bucket") % blocks).cast("int")],
+        lambda mask: F.xxhash64("bucket", mask, mask.bitwiseAND(F.col("node"))),
+    )
+
+
 def _links(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A spanning forest of the close pairs in each cell."""
     for rows, heads in whole_cells(batches):

@@ -2,8 +2,10 @@
 
 import random
 import re
+from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -70,6 +72,22 @@ def test_the_index_finds_exactly_the_close_pairs_of_each_cell(max_distance):
     )
 
 
+@pytest.mark.parametrize("blocks", [2, 4, 7])
+def test_a_crowded_bucket_is_split_with_few_copies_and_no_close_pair_is_parted(spark, blocks):
+    rng = random.Random(blocks)
+    # All fingerprints agree on their first block. Each has a partner that agrees on no other.
+    first, *others = simhash._cut(range(64), blocks)
+    codes = [rng.getrandbits(64) >> len(first) << len(first) for _ in range(500)]
+    codes += [code ^ sum(1 << rng.choice(bits) for bits in others) for code in codes]
+    nodes = np.array(codes, np.uint64).view(np.int64).tolist()
+    table = spark.createDataFrame(pa.table({"node": nodes}))
+    entries, cells = simhash._in_cells(table, blocks, tile_rows=20).collect(), defaultdict(set)
+    for entry in entries:
+        cells[entry.node].add((entry.bucket, entry.cell))
+    assert all(cells[own] & cells[partner] for own, partner in zip(nodes[:500], nodes[500:]))
+    assert len(entries) == len(nodes) * (2 * blocks - 1)
+
+
 def test_gray_rank_undoes_the_gray_code():
     ranks = np.array([0, 1, 2, 3, 12345, 2**63, 2**64 - 1], np.uint64)
     assert (simhash.gray_rank(ranks ^ (ranks >> 1)) == ranks).all()
