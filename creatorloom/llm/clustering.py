@@ -32,37 +32,53 @@ from creatorloom.llm.integer_vectors import (
 from creatorloom.operators.staging import Relay, staged
 
 _KEY_BITS = 256
+# The share of vectors that may stick out of the grid on either side. Were it stretched to hold a
+# few outliers, all other vectors would fall into one cell and stay unordered.
+_OUTSIDE_GRID = 0.02
 # A task bounds about this many pairs of block and centroid at once.
 _PAIRS_AT_ONCE = 1024
 
 
 class Grid(NamedTuple):
-    """The cube from ``low`` to ``high`` that holds all scaled vectors, and how they are stored."""
+    """The cube from ``low`` to ``high`` that the curve fills, and a type for any component."""
 
     dimensions: int
     low: int
     high: int
-
-    @property
-    def stored_type(self) -> np.dtype:
-        return np.min_scalar_type(-max(abs(self.low), abs(self.high)) - 1)
+    stored_type: np.dtype
 
     def keys(self, points: np.ndarray) -> pa.Array:
-        """The places of the points' cells along the curve."""
+        """The places along the curve of the cells nearest to the points."""
         span = self.high - self.low + 1
         bits = max(1, min(span.bit_length(), _KEY_BITS // self.dimensions, 16))
-        return _row_bytes(hilbert_keys((points - self.low << bits) // span, bits))
+        inside = points.clip(self.low, self.high) - self.low
+        return _row_bytes(hilbert_keys((inside << bits) // span, bits))
 
     def unpacked(self, column: pa.Array | pa.ChunkedArray) -> np.ndarray:
         points = flat_bytes(column)[0].view(self.stored_type)
         return points.astype(np.int64).reshape(-1, self.dimensions)
 
 
+class Centroids(NamedTuple):
+    """One row of ``points`` per cluster, in units of one over ``scale``."""
+
+    points: np.ndarray
+    scale: int
+
+    def suit(self, dimensions: int, scale: int) -> bool:
+        return len(self.points) > 0 and (self.points.shape[1], self.scale) == (dimensions, scale)
+
+
 class Clustering(NamedTuple):
     """One row per vector in ``assignments``, and the final ``centroids`` in scaled units."""
 
     assignments: DataFrame
     centroids: np.ndarray
+    scale: int
+
+    @property
+    def model(self) -> Centroids:
+        return Centroids(self.centroids, self.scale)
 
 
 def cluster_vectors(
@@ -75,6 +91,7 @@ def cluster_vectors(
     scale: int = 64,
     seed: int = 1,
     block_rows: int = 128,
+    start: Centroids | None = None,
 ) -> Clustering:
     """Group the vectors, with components ``floor(scale * x)``, around ``clusters`` centroids.
 
@@ -83,6 +100,9 @@ def cluster_vectors(
     belongs to the nearest centroid, the lower number in a tie. The assignments have ``vec_id``,
     ``cluster``, the squared ``distance``, and the number of ``candidates`` that it was compared to.
 
+    Given the ``model`` of an earlier clustering as ``start``, the rounds go on from its centroids,
+    however many they are. With no rounds, new vectors are just assigned to them.
+
     Vectors that are null, have another length or a null or non-finite component, or are too large
     for exact distances, take no part. Repeated rows count and are returned again. Among seeds,
     equal ids go by their vectors and null ids come last. With fewer vectors than ``clusters`` there
@@ -90,11 +110,16 @@ def cluster_vectors(
     """
     if min(dimensions, clusters, block_rows) < 1:
         raise ValueError("Dimensions, clusters and rows per block must be positive.")
+    if start and not start.suit(dimensions, scale):
+        raise ValueError(f"The start needs centroids of {dimensions} dimensions at scale {scale}.")
     rows = vectors.select(F.col(id_column).alias("id"), real_vector(vector_column).alias("vector"))
     rows = rows.where(is_comparable(F.col("vector"), dimensions, scale))
     id_type = rows.schema["id"].dataType.simpleString()
-    grid, centroids = _grid(rows, dimensions, scale), _seeds(rows, clusters, seed)
-    centroids = as_integers(centroids, dimensions, scale)
+    grid = _grid(rows, dimensions, scale)
+    if start:
+        centroids = start.points
+    else:
+        centroids = as_integers(_seeds(rows, clusters, seed), dimensions, scale)
 
     blocks = _zone_map(rows, grid, scale, block_rows, id_type)
     for _ in range(rounds if len(centroids) else 0):
@@ -102,7 +127,7 @@ def cluster_vectors(
         centroids = moved_to_means(centroids, totals)
     schema = f"vec_id {id_type}, cluster int, distance long, candidates int"
     assignments = blocks.drop("sum").mapInArrow(partial(_assign, grid, centroids), schema)
-    return Clustering(staged(assignments), centroids)
+    return Clustering(staged(assignments), centroids, scale)
 
 
 def cluster_inertias(clustering: Clustering) -> list[int]:
@@ -129,8 +154,15 @@ def candidate_centroids(low: np.ndarray, high: np.ndarray, centroids: np.ndarray
 
 
 def _grid(rows: DataFrame, dimensions: int, scale: int) -> Grid:
-    extremes = rows.agg(F.min(F.array_min("vector")), F.max(F.array_max("vector"))).first()
-    return Grid(dimensions, *(math.floor(scale * (value or 0)) for value in extremes))
+    least, greatest = F.array_min("vector"), F.array_max("vector")
+    figures = rows.agg(
+        F.percentile_approx(least, _OUTSIDE_GRID, accuracy=200),
+        F.percentile_approx(greatest, 1 - _OUTSIDE_GRID, accuracy=200),
+        F.min(least),
+        F.max(greatest),
+    ).first()
+    low, high, *extremes = (math.floor(scale * (value or 0)) for value in figures)
+    return Grid(dimensions, low, high, np.min_scalar_type(-max(map(abs, extremes)) - 1))
 
 
 def _seeds(rows: DataFrame, count: int, seed: int) -> pa.Array:

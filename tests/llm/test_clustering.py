@@ -81,3 +81,25 @@ def test_few_vectors_give_few_centroids_and_none_gives_no_rows(spark):
     for rows in ([], unusable_vectors(4)):
         found = cluster_vectors(embeddings(spark, rows), 4)
         assert found.assignments.collect() == cluster_inertias(found) == []
+
+
+def test_a_few_outliers_do_not_undo_the_order_of_the_other_vectors(spark):
+    outliers = [(-100, [1e6, 0.0, 0.0, 0.0], 1), (-101, [0.0, -1e6, 0.0, 0.0], 1)]
+    rows = blobs(3, 6000, 4) + outliers
+    found = cluster_vectors(embeddings(spark, rows), 4, rounds=0, block_rows=32).assignments
+    assert found.selectExpr("avg(candidates)").first()[0] < 16 / 4
+    assert bag(found.drop("candidates")) == bag(plain_clusters(rows, 16, rounds=0)[1])
+
+
+def test_a_clustering_can_be_resumed_and_applied_to_new_vectors(spark):
+    rows, later = blobs(4, 200, 3), blobs(5, 50, 3) + odd_vectors(3)
+    begun = cluster_vectors(embeddings(spark, rows), 3, clusters=5, rounds=1)
+    model = cluster_vectors(embeddings(spark, rows), 3, rounds=2, start=begun.model).model
+    centroids = plain_clusters(rows, 5)[0]
+    assert model.points.tolist() == centroids
+    found = cluster_vectors(embeddings(spark, later), 3, rounds=0, start=model).assignments
+    expected = [(row[0], *nearest(scaled(row[1], 64), centroids)[::-1]) for row in later]
+    assert bag(found.drop("candidates")) == bag(expected)
+    for misfit in (model._replace(scale=32), model._replace(points=model.points[:0])):
+        with pytest.raises(ValueError, match="start"):
+            cluster_vectors(embeddings(spark, later), 3, start=misfit)
