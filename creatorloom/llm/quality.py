@@ -176,6 +176,37 @@ def judge_quality(measured: DataFrame, model: QualityModel, min_quality: float =
     return measured.withColumns(verdicts).withColumn("kept", is_kept)
 
 
+def rule_report(measured: DataFrame, model: QualityModel, min_quality: float = 0.5) -> DataFrame:
+    """One row per ``rule``, to tell from rows of ``measure_texts`` which rules earn their place.
+
+    It counts the texts on which the rule ``voted`` and ``objected``, those to which it
+    ``objected_alone``, and those kept all the same (``overruled``), which a filter that demands
+    all rules would lose. The model's ``accuracy_on_good`` and ``accuracy_on_junk`` stand beside
+    them. Repeated rows count again, and an empty table gives no rows.
+    """
+    names = [rule.name for rule in model.rules]
+    on_good, on_junk = map(list, zip(*map(model.accuracies().get, names)))
+    judged = judge_quality(measured, model, min_quality)
+    patterns = judged.groupBy(votes_of(model.rules).alias("votes"), "kept").count()
+    conditions = {
+        "voted": f"vote != {ABSTAIN}",
+        "objected": f"vote = {BAD}",
+        "objected_alone": f"vote = {BAD} AND size(array_remove(votes, {BAD})) = size(votes) - 1",
+        "overruled": f"vote = {BAD} AND kept",
+    }
+    return (
+        patterns.select("*", F.posexplode("votes").alias("place", "vote"))
+        .groupBy("place")
+        .agg(*(F.expr(f"sum(IF({test}, count, 0)) AS {name}") for name, test in conditions.items()))
+        .select(
+            F.get(F.lit(names), "place").alias("rule"),
+            *conditions,
+            F.get(F.lit(on_good), "place").alias("accuracy_on_good"),
+            F.get(F.lit(on_junk), "place").alias("accuracy_on_junk"),
+        )
+    )
+
+
 def _expected_votes(patterns: DataFrame, model: QualityModel) -> Counter:
     """By class, rule and vote, the expected number of texts."""
     sums = (

@@ -150,3 +150,22 @@ def test_odd_rows_and_empty_tables(spark):
     assert bag(row[:2] for row in rows) == bag(odd_rows())
     assert all(0 <= row.quality <= 1 and row.kept != row.base_failed for row in rows)
     assert [row.doc_id for row in rows if row.kept] == [9008]
+
+
+def test_the_report_counts_each_rules_objections_and_those_that_were_overruled(spark):
+    rng = random.Random(5)
+    verse = [article(rng).replace(".", "") for _ in range(5)]
+    texts = [*(article(rng) for _ in range(120)), *verse, *(spoil(article(rng)) for spoil in JUNK)]
+    measured = staged(measure_texts(documents(spark, [*enumerate(texts), *odd_rows()])))
+    model = fit_quality(measured)
+    verdicts = judge_quality(measured, model).collect()
+    report = {row.rule: row for row in quality.rule_report(measured, model).collect()}
+    assert {name: row[-2:] for name, row in report.items()} == model.accuracies()
+    for name, row in report.items():
+        against = [verdict for verdict in verdicts if name in verdict.objections]
+        assert row.objected == len(against)
+        assert row.objected_alone == sum(verdict.objections == [name] for verdict in against)
+        assert row.overruled == sum(verdict.kept for verdict in against)
+    assert report["broken_characters"].voted >= len(texts)
+    assert report["unended_lines"].overruled >= len(verse)
+    assert quality.rule_report(measured.limit(0), model).collect() == []
