@@ -1,7 +1,7 @@
 """Measuring the work that Spark does for a block of code, from its own bookkeeping."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from pathlib import Path
@@ -44,11 +44,15 @@ def work_done(spark: SparkSession) -> Iterator[Work]:
         work.bytes_shuffled += stage.shuffleWriteBytes()
 
 
-def shuffle_bytes_on_disk(spark: SparkSession) -> int:
-    """The size of a local session's shuffle files, some of which Spark may be removing."""
+def shuffle_files(spark: SparkSession) -> set[Path]:
     disks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+    return {file for disk in disks for file in Path(disk.getPath()).glob("*/shuffle_*.data")}
+
+
+def shuffle_bytes_on_disk(spark: SparkSession, without: Set[Path] = frozenset()) -> int:
+    """The size of a local session's shuffle files, some of which Spark may be removing."""
     total = 0
-    for file in (file for disk in disks for file in Path(disk.getPath()).glob("*/shuffle_*.data")):
+    for file in shuffle_files(spark) - without:
         with suppress(FileNotFoundError):
             total += file.stat().st_size
     return total
