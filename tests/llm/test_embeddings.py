@@ -9,7 +9,7 @@ import pytest
 from creatorloom.llm.embeddings import embedding_groups
 from creatorloom.operators.staging import staged_with
 from tests.llm.prose import CLASHING_COLUMNS, bag, least_reachable
-from tests.support.work import shuffle_bytes_on_disk, work_done
+from tests.support.work import shuffle_bytes_on_disk, shuffle_files, work_done
 
 
 def vectors(spark, rows):
@@ -61,11 +61,11 @@ def test_the_tables_for_ten_million_vectors_keep_recall_and_scratch_space(
     points += [turned(rng, point, 0.901) for point in points]
     columns = {"vec_id": range(len(points)), "embedding": list(np.float32(points))}
     table = spark.createDataFrame(pa.table(columns))
-    before, piles = shuffle_bytes_on_disk(spark), []
+    earlier, piles = shuffle_files(spark), []
 
     def watched(rows, **figures):
         with work_done(spark) as work:
-            left_over, result = shuffle_bytes_on_disk(spark) - before, staged_with(rows, **figures)
+            left_over, result = shuffle_bytes_on_disk(spark, earlier), staged_with(rows, **figures)
         piles.append(left_over + work.bytes_shuffled)
         return result
 
