@@ -7,6 +7,10 @@ are powers of two, so a key's bucket in any folder follows from its bucket among
 A large batch touches every bucket. But files are sorted, and most platforms hand out ids that rise
 with time, so the range of a batch's keys still spares it the pages of all older rows.
 
+Random ids, such as YouTube's, span the whole range. So large files are cut into small row groups,
+each with Parquet's own Bloom filter. A scan that is given a batch's keys by value then reads about
+one row group per key, however large the table is.
+
 Spark learns of buckets only through its catalog. A folder is entered there as an external table
 just long enough to write it or to plan a scan; dropping such a table leaves its files alone.
 """
@@ -26,6 +30,12 @@ from creatorloom.operators.staging import staged_with
 ROWS_PER_BUCKET = 2**19
 MIN_BUCKETS, MAX_BUCKETS = 8, 2**16
 
+ROWS_PER_GROUP = 2**14
+# No more keys than this, and no more bytes of them, are fetched to be named in a scan's filter.
+MAX_NAMED_KEYS, MAX_NAMED_BYTES = 2**13, 2**18
+# Every named key probes every row group's filter, so a single probe must hardly ever be wrong.
+_FALSE_HITS = 1e-6
+
 _INTEGERS = ("int", "bigint")
 
 
@@ -47,18 +57,32 @@ class Keys:
     def buckets(self) -> list[int]:
         return self._staged[1]["buckets"]
 
-    def pick(self, scan: DataFrame, columns: list[str]) -> DataFrame:
-        """The rows of a scan that have one of the keys in ``columns``."""
+    def pick(self, scan: DataFrame, columns: list[str], by_value: bool = False) -> DataFrame:
+        """The rows of a scan that have one of the keys in ``columns``.
+
+        ``by_value`` is worth a small job of its own if the scan's folder ``has_key_filters``.
+        """
         keys, figures = self._staged
-        if figures["has_range"]:
+        if figures["are_literals"]:
             ends = (F.lit(figures[end]).cast(keys.schema[0].dataType) for end in ("first", "last"))
             scan = scan.where(F.col(columns[0]).between(*ends))
+            if by_value and self.count <= MAX_NAMED_KEYS and figures["bytes"] <= MAX_NAMED_BYTES:
+                scan = scan.where(f"{columns[0]} IN ({self._literals})")
         return scan.join(keys.toDF(*columns), columns, "left_semi")
 
+    @cached_property
+    def _literals(self) -> str:
+        """The values of the leading column as SQL. In hexadecimal, texts need no escapes."""
+        values = {row[0] for row in self.rows.select(self.rows[0]).collect()} - {None}
+        return ", ".join(
+            f"string(X'{value.encode().hex()}')" if isinstance(value, str) else str(value)
+            for value in sorted(values)
+        )
+
     @cached_property
     def _staged(self) -> tuple[DataFrame, dict]:
         leading, kind = self._wanted[0], self._wanted.dtypes[0][1]
-        # The ends of the range reach the scan as text, which mustn't alter them.
+        # Keys reach the scan as text, which mustn't alter them.
         is_literal = F.is_valid_utf8(leading) if kind == "string" else F.lit(kind in _INTEGERS)
         rows, figures = staged_with(
             self._wanted.distinct(),
@@ -66,7 +90,8 @@ class Keys:
             buckets=F.concat_ws(" ", touched_buckets(self._wanted.columns)),
             first=F.min(leading).cast("string"),
             last=F.max(leading).cast("string"),
-            has_range=F.every(is_literal),
+            bytes=F.sum(F.octet_length(leading.cast("string"))),
+            are_literals=F.every(F.when(leading.isNotNull(), is_literal)),
         )
         return rows, figures | {"buckets": list(map(int, figures["buckets"].split()))}
 
@@ -77,6 +102,11 @@ def bucket_count(rows: int) -> int:
     return min(1 << (needed - 1).bit_length(), MAX_BUCKETS)
 
 
+def has_key_filters(rows: int, count: int) -> bool:
+    """Whether so many rows give each of ``count`` buckets several row groups to tell apart."""
+    return count > 0 and rows > count * ROWS_PER_GROUP
+
+
 def touched_buckets(columns: Sequence[str]) -> Column:
     """An aggregate: those of the ``MAX_BUCKETS`` into which the rows fall."""
     return F.collect_set(F.pmod(F.hash(*columns), MAX_BUCKETS))
@@ -93,10 +123,22 @@ def in_buckets(scan: DataFrame, touched: Collection[int] | None, count: int) ->
     return scan.where(f"{number} IN ({', '.join(map(str, sorted(numbers))) or 'NULL'})")
 
 
-def write_bucketed(rows: DataFrame, folder: str, columns: Sequence[str], count: int) -> None:
-    """Write a new folder. Each task writes a file per bucket that it has rows of."""
+def write_bucketed(
+    rows: DataFrame, folder: str, columns: Sequence[str], count: int, size: int = 0
+) -> None:
+    """Write a new folder. Each task writes a file per bucket that it has rows of.
+
+    A folder in which keys will be looked up needs its rough ``size`` in rows.
+    """
+    writer = rows.write.bucketBy(count, *columns).sortBy(*columns)
+    if has_key_filters(size, count):
+        writer = (
+            writer.option("parquet.block.row.count.limit", ROWS_PER_GROUP)
+            .option(f"parquet.bloom.filter.enabled#{columns[0]}", True)
+            .option(f"parquet.bloom.filter.expected.ndv#{columns[0]}", ROWS_PER_GROUP)
+            .option(f"parquet.bloom.filter.fpp#{columns[0]}", _FALSE_HITS)
+        )
     with _table_name(rows.sparkSession) as name:
-        writer = rows.write.bucketBy(count, *columns).sortBy(*columns)
         writer.saveAsTable(name, "parquet", path=Location(rows.sparkSession, folder).qualified())
 
 

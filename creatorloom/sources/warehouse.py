@@ -12,7 +12,7 @@ follows the batch, not the table. Such folders are merged once there are many.
 
 The folders of large keyed tables are bucketed. The changes are then sent to the buckets of the
 first folder, the *base*, which no read or upsert shuffles, nor a merge unless the changes outweigh
-it. A lookup opens only the buckets of its keys, and reads only the pages within their range.
+it. A lookup opens only the buckets of its keys, and reads only the parts of them that may hold any.
 """
 
 import json
@@ -21,6 +21,7 @@ from collections.abc import Callable, Collection, Iterator
 from concurrent.futures import Future
 from contextlib import contextmanager
 from copy import copy
+from functools import partial
 from itertools import chain
 from typing import NamedTuple
 
@@ -34,6 +35,7 @@ from creatorloom.session import JobPool, scratch_folder
 from creatorloom.sources.buckets import (
     Keys,
     bucket_count,
+    has_key_filters,
     in_buckets,
     read_bucketed,
     touched_buckets,
@@ -154,8 +156,9 @@ class Snapshot:
         on = list(table.bucket_by)
         if [kind for _, kind in keys.rows.dtypes] != [table.columns[name] for name in on]:
             raise TypeError(f"Keys of types {keys.rows.dtypes} don't hash like {table.name}'s {on}")
-        found = self._current_rows(table, parts, lambda rows: keys.pick(rows, on), keys.buckets)
-        return found.selectExpr(*table.columns)
+        by_value = any(has_key_filters(part.rows, part.buckets) for part in parts)
+        pick = partial(keys.pick, columns=on, by_value=by_value)
+        return self._current_rows(table, parts, pick, keys.buckets).selectExpr(*table.columns)
 
     def newest_versions(self, table: Table, rows: DataFrame, *per: str) -> DataFrame:
         """The rows that an upsert would write: each key's latest, unless a later one is stored.
@@ -370,15 +373,17 @@ class Transaction(Snapshot):
     ) -> list[Part]:
         """Write a new folder for at most about ``size`` rows; it is listed unless it has none."""
         folder, buckets = f"{table.name}/{uuid.uuid4().hex}", 0
+        path = f"{self.folder}/{folder}"
         stored = conform(rows.withColumn("_write", F.lit(write)), _stored_columns(table))
         if table.bucket_by:
-            buckets = bucket_count(rows.count() if size is None else size)
+            size = rows.count() if size is None else size
+            buckets = bucket_count(size)
             counter = RowCounter(stored if is_by_bucket else _by_bucket(stored, table, buckets))
-            write_bucketed(counter.rows, f"{self.folder}/{folder}", table.bucket_by, buckets)
+            write_bucketed(counter.rows, path, table.bucket_by, buckets, size)
         else:
             in_order = stored.sortWithinPartitions(table.sort_by) if table.sort_by else stored
             counter = RowCounter(in_order)
-            counter.rows.write.parquet(f"{self.folder}/{folder}", partitionBy=table.partition_by)
+            counter.rows.write.parquet(path, partitionBy=table.partition_by)
         part = Part(folder, write, counter.total, "_version" in rows.columns, buckets)
         return [part] if part.rows else []
 

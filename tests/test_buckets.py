@@ -173,7 +173,9 @@ def test_a_lookup_of_recent_ids_skips_the_pages_of_older_ones_in_every_bucket(sp
     assert len(found.collect()) == 5_000
 
 
-def test_a_lookup_finds_keys_of_any_bytes_and_passes_over_null(spark):
+@pytest.mark.parametrize("by_value", [False, True])
+def test_a_lookup_finds_keys_of_any_bytes_and_passes_over_null(spark, monkeypatch, by_value):
+    monkeypatch.setattr(warehouse_module, "has_key_filters", lambda *_: by_value)
     table = Table("area", "posts", "id string", key=("id",), bucket_by=("id",))
     # Made-up keys in hexadecimal: empty, a quote, two scripts, an emoji and a broken sequence.
     written = ["", "27", "C3A9", "EFBD9A", "F09F9880", "FF"]
@@ -186,3 +188,34 @@ def test_a_lookup_finds_keys_of_any_bytes_and_passes_over_null(spark):
     for wanted in (written, written[:2], [*written[3:5], None], [None]):
         found = transaction.lookup(table, Keys(ids(wanted))).selectExpr("hex(id)")
         assert {row[0] for row in found.collect()} == set(wanted) - {None}
+
+
+@pytest.mark.parametrize("kind, id_of", [("string", "md5(string(id))"), ("bigint", "xxhash64(id)")])
+def test_a_lookup_of_random_ids_reads_one_row_group_for_each(spark, monkeypatch, kind, id_of):
+    monkeypatch.setattr(buckets, "ROWS_PER_GROUP", 200)
+    table = Table("area", "videos", f"id {kind}, views bigint", key=("id",), bucket_by=("id",))
+
+    def videos(*numbers: int, views: str = "id"):
+        return spark.range(*numbers).selectExpr(f"{views} AS views", f"{id_of} AS id")
+
+    with Warehouse(spark).transaction(table.area) as transaction:
+        transaction.upsert(table, videos(200_000))
+        transaction.upsert(table, videos(0, 10_000, 5_000, views="-id"), F.col("views") == 0)
+    found = transaction.lookup(table, Keys(videos(0, 2_000_000, 5_000).select("id")))
+    assert rows_through(found, "Scan parquet spark_catalog", "numFiles") == 8
+    assert rows_through(found, "Scan parquet spark_catalog", "numOutputRows") <= (40 + 3) * 200
+    assert sorted(row.views for row in found.collect()) == [-5_000, *range(10_000, 200_000, 5_000)]
+
+
+@pytest.mark.parametrize("bound, is_named", [("", True), ("KEYS", False), ("BYTES", False)])
+def test_keys_beyond_a_bound_are_not_fetched_and_still_found(spark, monkeypatch, bound, is_named):
+    monkeypatch.setattr(buckets, "ROWS_PER_GROUP", 100)
+    if bound:
+        monkeypatch.setattr(buckets, f"MAX_NAMED_{bound}", 3)
+    warehouse = Warehouse(spark)
+    upsert(warehouse, range(-2_000, 2_000), "base", second=1)
+    snapshot = warehouse.snapshot(NOTES.area)
+    found = snapshot.lookup(NOTES, keys(warehouse, -(2**63), -2_000, 7, 1_999, None))
+    assert (rows_through(found, "Scan parquet spark_catalog", "numOutputRows") <= 300) == is_named
+    assert sorted(row.id for row in found.collect()) == [-2_000, 7, 1_999]
+    assert snapshot.lookup(NOTES, keys(warehouse, None)).collect() == []
