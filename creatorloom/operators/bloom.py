@@ -60,6 +60,18 @@ def split_by_filter(
     return passed.drop(_HASH, _BLOCK, *_WORDS), others.drop(_HASH)
 
 
+def without_keys(rows: DataFrame, keys: DataFrame, count: int) -> DataFrame:
+    """An exact anti join on the columns of ``keys``, which has at most ``count`` rows.
+
+    ``rows`` is read twice, and only those that pass the filter take part in the join.
+    """
+    key = F.struct(*keys.columns)
+    suspects, others = split_by_filter(rows, key, keys.select(key.alias("key")), count)
+    # An anti join would be pushed below the filter, and shuffle all rows after all.
+    marked = suspects.join(keys.withColumn("_is_listed", F.lit(True)), keys.columns, "left")
+    return others.unionByName(marked.where("_is_listed IS NULL").drop("_is_listed"))
+
+
 def reduce_chosen(
     rows: DataFrame, chosen: DataFrame, count: int, reduce: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

@@ -13,6 +13,9 @@ follows the batch, not the table. Such folders are merged once there are many.
 The folders of large keyed tables are bucketed. The changes are then sent to the buckets of the
 first folder, the *base*, which no read or upsert shuffles, nor a merge unless the changes outweigh
 it. A lookup opens only the buckets of its keys, and reads only the parts of them that may hold any.
+
+Other tables are ordered by time, or bucketed by a part of their key. Of their base, only the rows
+that pass a Bloom filter of the changed keys are shuffled.
 """
 
 import json
@@ -29,6 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creatorloom.files import Location
+from creatorloom.operators.bloom import without_keys
 from creatorloom.operators.rows import conform, latest_per_key, no_rows, union_all
 from creatorloom.operators.staging import RowCounter
 from creatorloom.session import JobPool, scratch_folder
@@ -46,6 +50,8 @@ from creatorloom.sources.tables import Table
 MAX_FOLDERS = 8
 # In a merge, one task splits a bucket of the base into at most this many.
 _MAX_SPLIT = 4
+# A base with this many rows for each change is rather scanned twice than shuffled.
+_SIFT_FROM = 8
 
 Narrowing = Callable[[DataFrame], DataFrame]
 
@@ -135,7 +141,7 @@ class Snapshot:
         """Whether anything was written to the table, even if it has been deleted since."""
         return bool(self._parts_of(table))
 
-    def read(self, table: Table, narrow: Narrowing = lambda rows: rows) -> DataFrame:
+    def read(self, table: Table, narrow: Narrowing | None = None) -> DataFrame:
         """The table's current rows; none if it doesn't exist.
 
         ``narrow`` picks rows straight from each scan, before replaced ones are set aside. If it
@@ -194,14 +200,19 @@ class Snapshot:
         self,
         table: Table,
         parts: list[Part],
-        narrow: Narrowing = lambda rows: rows,
+        narrow: Narrowing | None = None,
         buckets: Collection[int] | None = None,
     ) -> DataFrame:
-        base = narrow(self._scan_base(table, parts, buckets))
+        picked = narrow or (lambda rows: rows)
+        base = picked(self._scan_base(table, parts, buckets))
         if len(parts) <= 1:
             return base
-        changes = narrow(self._scan(table, parts[1:], buckets))
-        untouched = base.join(changes, list(table.key), "left_anti")
+        changes = picked(self._scan(table, parts[1:], buckets))
+        size = sum(part.rows for part in parts[1:])
+        if narrow or _is_by_key(table, parts[0]) or parts[0].rows < _SIFT_FROM * size:
+            untouched = base.join(changes, list(table.key), "left_anti")
+        else:
+            untouched = without_keys(base, changes.select(*table.key), size)
         return untouched.unionByName(_surviving(changes, table, len(parts) - 1))
 
     def _newest_versions(
@@ -228,7 +239,7 @@ class Snapshot:
 
         base, *changes = parts
         if base.has_versions:
-            if base.buckets and table.bucket_by == table.key:
+            if _is_by_key(table, base):
                 newest = newest.repartition(base.buckets, *table.key)
             newest = unless_outdated(newest, self._scan_base(table, parts, buckets))
         return unless_outdated(newest, self._scan(table, changes, buckets)), size
@@ -353,7 +364,7 @@ class Transaction(Snapshot):
         if parts and count > _MAX_SPLIT * parts[0].buckets:
             # So many changes would crowd the few tasks of its buckets, so the base goes to them.
             parts = [parts[0]._replace(buckets=0), *parts[1:]]
-        if keep or len(parts) < 2 or not parts[0].buckets or table.bucket_by != table.key:
+        if keep or len(parts) < 2 or not _is_by_key(table, parts[0]):
             rows = self._current_rows(table, parts)
             return self._write(table, keep(rows) if keep else rows, size)
         # Each new bucket lies within an old one, whose task can write it. With a broadcast, Spark
@@ -409,6 +420,11 @@ def _published_table(snapshot: Snapshot) -> Table:
     return Table(snapshot.area, "rows", marks["schema"], partition_by=marks["partition_by"])
 
 
+def _is_by_key(table: Table, part: Part) -> bool:
+    """Whether a join on the table's key finds this folder already partitioned."""
+    return part.buckets > 0 and table.bucket_by == table.key
+
+
 def _surviving(changes: DataFrame, table: Table, folders: int) -> DataFrame:
     """Each key's last change, unless that deletes it. A single folder has no key twice."""
     last = latest_per_key(changes, table.key, ["_write"]) if folders > 1 else changes

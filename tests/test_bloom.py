@@ -73,3 +73,12 @@ def test_pages_chosen_in_several_waves_give_the_same_matches(spark, awkward_dir,
     in_waves = matching.platform_matches(pages)
     assert len({file.rpartition("/")[0] for file in in_waves.inputFiles()}) > 3
     assert_same_rows(rows_of(in_waves), at_once)
+
+
+@pytest.mark.parametrize("count", [1, 400, 10**9], ids=["overfull", "fitting", "no filter"])
+def test_leaving_keys_out_equals_an_anti_join_whatever_the_filter_lets_pass(spread_spark, count):
+    columns = "id", "nullif(id % 500, 7) AS left", "string(id % 3) AS right"
+    rows = spread_spark.range(3_000).selectExpr(*columns)
+    keys = rows.where("id % 1500 < 200").select("right", "left")
+    expected = rows.join(keys, keys.columns, "left_anti").select(rows.columns)
+    assert_same_rows(rows_of(bloom.without_keys(rows, keys, count)), rows_of(expected))

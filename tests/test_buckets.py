@@ -219,3 +219,22 @@ def test_keys_beyond_a_bound_are_not_fetched_and_still_found(spark, monkeypatch,
     assert (rows_through(found, "Scan parquet spark_catalog", "numOutputRows") <= 300) == is_named
     assert sorted(row.id for row in found.collect()) == [-2_000, 7, 1_999]
     assert snapshot.lookup(NOTES, keys(warehouse, None)).collect() == []
+
+
+@pytest.mark.parametrize("order", [{"sort_by": "day"}, {"bucket_by": ("day",)}], ids=str)
+def test_a_base_that_is_not_bucketed_by_its_key_shuffles_little_more_than_its_changes(
+    spread_spark, order
+):
+    table = Table("area", "days", "day bigint, pos int, note string", key=("day", "pos"), **order)
+
+    def rows(note: str, *numbers: int):
+        columns = "id DIV 10 AS day", "id % 10 AS pos", f"'{note}' AS note"
+        return spread_spark.range(*numbers).selectExpr(*columns)
+
+    with Warehouse(spread_spark).transaction(table.area) as transaction:
+        transaction.upsert(table, rows("base", 100_000))
+        transaction.upsert(table, rows("new", 0, 110_000, 100))
+        transaction.upsert(table, rows("gone", 0, 200), delete_when=F.lit(True))
+    current = transaction.read(table)
+    assert rows_through(current, "Exchange", "shuffleRecordsWritten") < 5_000
+    assert dict(current.groupBy("note").count().collect()) == {"base": 98_802, "new": 1_098}
