@@ -40,10 +40,13 @@ _INTEGERS = ("int", "bigint")
 
 
 class Keys:
-    """The distinct rows of a frame, and their buckets. They are staged once, when first needed."""
+    """The distinct rows of a frame, and their buckets.
 
-    def __init__(self, rows: DataFrame):
-        self._wanted = rows
+    They are staged once, when first needed, unless the frame itself ``is_staged``.
+    """
+
+    def __init__(self, rows: DataFrame, is_staged: bool = False):
+        self._wanted, self._is_staged = rows, is_staged
 
     @property
     def rows(self) -> DataFrame:
@@ -84,15 +87,20 @@ class Keys:
         leading, kind = self._wanted[0], self._wanted.dtypes[0][1]
         # Keys reach the scan as text, which mustn't alter them.
         is_literal = F.is_valid_utf8(leading) if kind == "string" else F.lit(kind in _INTEGERS)
-        rows, figures = staged_with(
-            self._wanted.distinct(),
-            count=F.count("*"),
-            buckets=F.concat_ws(" ", touched_buckets(self._wanted.columns)),
-            first=F.min(leading).cast("string"),
-            last=F.max(leading).cast("string"),
-            bytes=F.sum(F.octet_length(leading.cast("string"))),
-            are_literals=F.every(F.when(leading.isNotNull(), is_literal)),
-        )
+        aggregates = {
+            "count": F.count("*"),
+            "buckets": F.concat_ws(" ", touched_buckets(self._wanted.columns)),
+            "first": F.min(leading).cast("string"),
+            "last": F.max(leading).cast("string"),
+            "bytes": F.sum(F.octet_length(leading.cast("string"))),
+            "are_literals": F.every(F.when(leading.isNotNull(), is_literal)),
+        }
+        rows = self._wanted.distinct()
+        if self._is_staged:
+            named = (value.alias(name) for name, value in aggregates.items())
+            figures = rows.agg(*named).first().asDict()
+        else:
+            rows, figures = staged_with(rows, **aggregates)
         return rows, figures | {"buckets": list(map(int, figures["buckets"].split()))}
 
 

@@ -14,6 +14,7 @@ from creatorloom.plans.discovery.roster import on_roster, roster_handle
 from creatorloom.plans.platforms import instagram, instagram_load
 from creatorloom.plans.platforms.loading import DEFAULTS, Load, LoadOptions
 from creatorloom.sources import inputs, quality
+from creatorloom.sources.buckets import Keys
 from creatorloom.sources.inputs import ANSWERED, FETCH_ORDER, INSTAGRAM_RESPONSES
 from creatorloom.sources.tables import INSTAGRAM_USERS, Table
 from creatorloom.sources.warehouse import Snapshot, Transaction, Warehouse
@@ -39,7 +40,12 @@ STEPS = Table(
     ALERTS.area, "steps", f"{_STEP}, previous_seq bigint", key=("seq",), sort_by="fetched_at"
 )
 LAST_OBSERVATIONS = Table(
-    ALERTS.area, "last_observations", _OBSERVATION, key=("user_id",), versioned_by=FETCH_ORDER
+    ALERTS.area,
+    "last_observations",
+    _OBSERVATION,
+    key=("user_id",),
+    bucket_by=("user_id",),
+    versioned_by=FETCH_ORDER,
 )
 
 
@@ -119,7 +125,7 @@ def follower_alerts(min_percent: int = 10) -> StreamJob:
 
     A late observation becomes the predecessor of a stored one, whose alert is then added, altered
     or withdrawn. So all observations are kept, each with its predecessor. A batch reads only those
-    since its own earliest fetch, and each account's last one.
+    since its own earliest fetch, and looks up the last one of each of its own accounts.
     """
     is_jump = (
         "CAST(abs(followers - previous_followers) AS decimal(20)) * 100"
@@ -173,7 +179,7 @@ def known_observations(snapshot: Snapshot, batch: DataFrame) -> DataFrame:
         "previous_at AS fetched_at",
         "previous_followers AS followers",
     )
-    last = snapshot.read_history(LAST_OBSERVATIONS)
+    last = snapshot.lookup(LAST_OBSERVATIONS, Keys(batch.select("user_id"), is_staged=True))
     return union_all([last, recent.select(*last.columns), predecessors])
 
 

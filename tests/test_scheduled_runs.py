@@ -149,6 +149,25 @@ def test_rows_read_for_a_punctual_batch_do_not_grow_with_history(spark):
     assert rows_read == [5, 5]
 
 
+def test_a_batch_of_observations_shuffles_nothing_of_other_accounts(spread_spark):
+    def observed(first: int, count: int, followers: int):
+        return spread_spark.range(first, first + count).selectExpr(
+            "id AS seq",
+            "string(id % 20000) AS user_id",
+            "timestamp_seconds(id) AS fetched_at",
+            f"{followers}L AS followers",
+        )
+
+    warehouse, job = Warehouse(spread_spark), profiles.follower_alerts()
+    with warehouse.transaction(job.area) as transaction:
+        job.apply(transaction, observed(0, 20_000, followers=100))
+    with work_done(spread_spark) as work, warehouse.transaction(job.area) as transaction:
+        job.apply(transaction, observed(20_000, 5, followers=200))
+    assert work.rows_shuffled < 500
+    alerts = warehouse.read(profiles.ALERTS).select("user_id", "previous_followers")
+    assert dict(alerts.collect()) == dict.fromkeys("01234", 100)
+
+
 def test_the_archive_is_the_same_after_split_stopped_and_repeated_runs(
     spark, awkward_tables, awkward_dir, tmp_path
 ):
