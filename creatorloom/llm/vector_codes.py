@@ -63,7 +63,8 @@ def fit_codebooks(
 
     The entries start as the parts of the vectors with the smallest ids. Equal ids go by their
     vectors, null ids come last, and repeated rows count again. Each round moves every entry to the
-    floor of the mean of the parts nearest to it; an unused entry stays.
+    floor of the mean of the parts nearest to it; an unused entry stays. Once a round moves none,
+    the further ones wouldn't either, and are spared.
 
     The codebooks are for the most common length that ``parts`` divides, the shorter one in a tie.
     Vectors that ``encode_vectors`` can't encode teach nothing. Without any, there are no entries.
@@ -82,7 +83,10 @@ def fit_codebooks(
     codebooks = Codebooks(by_part, scale)
     for _ in range(rounds if len(seeds) else 0):
         totals = rows.select("vector").mapInArrow(partial(_sum_by_entry, codebooks), TOTALS)
-        codebooks = Codebooks(moved_to_means(codebooks.entries, totals), scale)
+        moved = moved_to_means(codebooks.entries, totals)
+        if np.array_equal(moved, codebooks.entries):
+            break
+        codebooks = Codebooks(moved, scale)
     return codebooks
 
 
@@ -157,12 +161,17 @@ def nearest_entries(points: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray
 
 
 def _part_distances(columns: np.ndarray, codebook: np.ndarray) -> np.ndarray:
-    """Squared distances by vector and entry, from each dimension's dictionary and its table."""
-    distances = np.zeros((columns.shape[1], len(codebook)), np.int64)
+    """Squared distances by vector and entry, from each dimension's dictionary and its table.
+
+    The gathers and adds use the narrowest type that holds the greatest possible sum.
+    """
+    gaps = np.maximum(columns.max(axis=1) - codebook, codebook - columns.min(axis=1))
+    narrow = np.min_scalar_type(-int((gaps**2).sum(axis=1).max()) - 1)
+    distances = np.zeros((columns.shape[1], len(codebook)), narrow)
     for column, of_entries in zip(columns, codebook.T):
         coded = pa.array(column).dictionary_encode()
         table = np.subtract.outer(coded.dictionary.to_numpy(), of_entries) ** 2
-        distances += table.take(coded.indices.to_numpy(), axis=0)
+        distances += table.astype(narrow).take(coded.indices.to_numpy(), axis=0)
     return distances
 
 

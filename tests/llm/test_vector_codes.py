@@ -17,6 +17,7 @@ from tests.llm.vectors import (
     scaled,
     unusable_vectors,
 )
+from tests.support.work import work_done
 
 
 def plain_codes(rows: list[tuple], parts: int, entries: int, rounds: int = 2) -> tuple[list, list]:
@@ -85,3 +86,18 @@ def test_without_vectors_there_are_no_entries_and_no_rows(spark, rows):
     assert codebooks.entries.size == 0 and encode_vectors(table, codebooks).collect() == []
     later = encode_vectors(embeddings(spark, blobs(5, 2, 16)), codebooks)
     assert [row.code for row in later.collect()] == [None, None]
+
+
+@pytest.mark.parametrize("gap", [7, 8, 127, 128, 32_767, 32_768, -8, -128, -32_768])
+def test_sums_are_exact_on_both_sides_of_each_integer_type_limit(gap):
+    points, entries = np.array([[gap, gap], [0, 1]]), np.array([[[0, 0], [gap, 0]]])
+    numbers, errors = vector_codes.nearest_entries(points, entries)
+    assert numbers.tolist() == [[1], [0]] and errors.tolist() == [gap**2, 1]
+
+
+def test_rounds_after_the_entries_have_settled_cost_nothing(spark):
+    rows = blobs(6, 60, 4, spread=0.01)
+    with work_done(spark) as work:
+        codebooks = fit_codebooks(embeddings(spark, rows), parts=2, entries=3, rounds=50)
+    assert codebooks.entries.tolist() == plain_codes(rows, 2, 3, rounds=50)[0]
+    assert work.jobs < 25
