@@ -12,6 +12,7 @@ spreads even a huge group of copies over many tasks.
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creatorloom.llm.arrays import binary_column, flat_bytes
+from creatorloom.llm.arrays import binary_column, flat_bytes, offsets_of
 from creatorloom.llm.hilbert import hilbert_keys
 from creatorloom.llm.integer_vectors import (
     TOTALS,
@@ -101,7 +102,8 @@ def cluster_vectors(
     ``cluster``, the squared ``distance``, and the number of ``candidates`` that it was compared to.
 
     Given the ``model`` of an earlier clustering as ``start``, the rounds go on from its centroids,
-    however many they are. With no rounds, new vectors are just assigned to them.
+    however many they are. With no rounds, new vectors are just assigned to them. Once a round moves
+    no centroid, the further ones wouldn't either, and are spared.
 
     Vectors that are null, have another length or a null or non-finite component, or are too large
     for exact distances, take no part. Repeated rows count and are returned again. Among seeds,
@@ -124,7 +126,9 @@ def cluster_vectors(
     blocks = _zone_map(rows, grid, scale, block_rows, id_type)
     for _ in range(rounds if len(centroids) else 0):
         totals = blocks.drop("ids").mapInArrow(partial(_sum_by_centroid, grid, centroids), TOTALS)
-        centroids = moved_to_means(centroids, totals)
+        previous, centroids = centroids, moved_to_means(centroids, totals)
+        if np.array_equal(centroids, previous):
+            break
     schema = f"vec_id {id_type}, cluster int, distance long, candidates int"
     assignments = blocks.drop("sum").mapInArrow(partial(_assign, grid, centroids), schema)
     return Clustering(staged(assignments), centroids, scale)
@@ -217,16 +221,21 @@ def _with_candidates(
 def _nearest(
     points: np.ndarray, sizes: np.ndarray, candidates: np.ndarray, centroids: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each point's nearest centroid among its block's candidates, and the squared distance."""
-    nearest, least = np.zeros(len(points), np.int32), np.full(len(points), np.iinfo(np.int64).max)
-    for number in np.flatnonzero(candidates.any(axis=0)):
-        compared = np.flatnonzero(np.repeat(candidates[:, number], sizes))
-        differences = points.take(compared, axis=0)
-        differences -= centroids[number]
-        distances = np.einsum("ij,ij->i", differences, differences)
-        is_nearer = distances < least[compared]
-        nearest[compared[is_nearer]], least[compared[is_nearer]] = number, distances[is_nearer]
-    return nearest, least
+    """Each point's nearest centroid among its block's candidates, and the squared distance.
+
+    The nearest centroid c to x has the least c·c - 2x·c, which is one matrix product per block.
+    Floats are much faster at that, and are used if no sum can leave their exact whole numbers.
+    """
+    largest = max(int(np.abs(side).max(initial=0)) for side in (points, centroids))
+    exact = np.float64 if 3 * points.shape[1] * largest**2 <= 2**53 else np.int64
+    doubled, squares = (2 * centroids).astype(exact), (centroids**2).sum(axis=1).astype(exact)
+    nearest = np.zeros(len(points), np.int32)
+    for (start, stop), is_candidate in zip(pairwise(offsets_of(sizes)), candidates):
+        own = np.flatnonzero(is_candidate)
+        excess = squares[own] - points[start:stop].astype(exact) @ doubled[own].T
+        nearest[start:stop] = own[excess.argmin(axis=1)]
+    differences = points - centroids[nearest]
+    return nearest, np.einsum("ij,ij->i", differences, differences)
 
 
 def _sum_by_centroid(

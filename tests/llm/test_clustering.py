@@ -18,6 +18,7 @@ from tests.llm.vectors import (
     scaled,
     unusable_vectors,
 )
+from tests.support.work import work_done
 
 
 def plain_clusters(rows: list[tuple], clusters: int, rounds: int = 3) -> tuple[list, list]:
@@ -103,3 +104,19 @@ def test_a_clustering_can_be_resumed_and_applied_to_new_vectors(spark):
     for misfit in (model._replace(scale=32), model._replace(points=model.points[:0])):
         with pytest.raises(ValueError, match="start"):
             cluster_vectors(embeddings(spark, later), 3, start=misfit)
+
+
+@pytest.mark.parametrize("far", [2**19, 2**23], ids=["within floats", "beyond floats"])
+def test_ties_and_single_steps_are_told_apart_far_from_the_origin(spark, far):
+    steps = enumerate(product(range(9), repeat=2))
+    rows = [(id_, [far + across / 64, up / 64 - far], 1) for id_, (across, up) in steps]
+    found = cluster_vectors(embeddings(spark, rows), 2, clusters=7, rounds=1).assignments
+    assert bag(found.drop("candidates")) == bag(plain_clusters(rows, 7, rounds=1)[1])
+
+
+def test_rounds_after_the_centroids_have_settled_cost_nothing(spark):
+    rows = blobs(6, 60, 4, spread=0.01)
+    with work_done(spark) as work:
+        found = cluster_vectors(embeddings(spark, rows), 4, clusters=3, rounds=50)
+    assert found.centroids.tolist() == plain_clusters(rows, 3, rounds=50)[0]
+    assert work.jobs < 25
