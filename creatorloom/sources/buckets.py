@@ -61,17 +61,22 @@ class Keys:
         return self._staged[1]["buckets"]
 
     def pick(self, scan: DataFrame, columns: list[str], by_value: bool = False) -> DataFrame:
-        """The rows of a scan that have one of the keys in ``columns``.
+        """The rows of a scan that have one of the keys in ``columns``."""
+        likely = self.prune(scan, columns[0], by_value)
+        return likely.join(self.rows.toDF(*columns), columns, "left_semi")
+
+    def prune(self, scan: DataFrame, leading: str, by_value: bool) -> DataFrame:
+        """Give a scan filters on its ``leading`` key column, which all rows of the keys pass.
 
         ``by_value`` is worth a small job of its own if the scan's folder ``has_key_filters``.
         """
         keys, figures = self._staged
-        if figures["are_literals"]:
-            ends = (F.lit(figures[end]).cast(keys.schema[0].dataType) for end in ("first", "last"))
-            scan = scan.where(F.col(columns[0]).between(*ends))
-            if by_value and self.count <= MAX_NAMED_KEYS and figures["bytes"] <= MAX_NAMED_BYTES:
-                scan = scan.where(f"{columns[0]} IN ({self._literals})")
-        return scan.join(keys.toDF(*columns), columns, "left_semi")
+        if not figures["are_literals"]:
+            return scan
+        if by_value and self.count <= MAX_NAMED_KEYS and figures["bytes"] <= MAX_NAMED_BYTES:
+            scan = scan.where(f"{leading} IN ({self._literals})")
+        ends = (F.lit(figures[end]).cast(keys.schema[0].dataType) for end in ("first", "last"))
+        return scan.where(F.col(leading).between(*ends))
 
     @cached_property
     def _literals(self) -> str:

@@ -238,3 +238,17 @@ def test_a_base_that_is_not_bucketed_by_its_key_shuffles_little_more_than_its_ch
     current = transaction.read(table)
     assert rows_through(current, "Exchange", "shuffleRecordsWritten") < 5_000
     assert dict(current.groupBy("note").count().collect()) == {"base": 98_802, "new": 1_098}
+
+
+def test_a_small_late_upsert_compares_versions_only_in_the_row_groups_of_its_keys(
+    spark, monkeypatch
+):
+    monkeypatch.setattr(buckets, "ROWS_PER_GROUP", 100)
+    warehouse = Warehouse(spark)
+    upsert(warehouse, range(100_000), "base", second=5)
+    upsert(warehouse, range(100_000, 120_000), "new", second=6)
+    with work_done(spark) as late:
+        upsert(warehouse, range(0, 150_000, 5_000), "late", second=1)
+    assert late.rows_read < 30 * 100
+    notes = dict(warehouse.read(NOTES).groupBy("note").count().collect())
+    assert notes == {"base": 100_000, "new": 20_000, "late": 6}
