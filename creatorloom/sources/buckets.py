@@ -60,20 +60,20 @@ class Keys:
     def buckets(self) -> list[int]:
         return self._staged[1]["buckets"]
 
-    def pick(self, scan: DataFrame, columns: list[str], by_value: bool = False) -> DataFrame:
+    def pick(self, scan: DataFrame, columns: list[str], groups: int) -> DataFrame:
         """The rows of a scan that have one of the keys in ``columns``."""
-        likely = self.prune(scan, columns[0], by_value)
+        likely = self.prune(scan, columns[0], groups)
         return likely.join(self.rows.toDF(*columns), columns, "left_semi")
 
-    def prune(self, scan: DataFrame, leading: str, by_value: bool) -> DataFrame:
+    def prune(self, scan: DataFrame, leading: str, groups: int) -> DataFrame:
         """Give a scan filters on its ``leading`` key column, which all rows of the keys pass.
 
-        ``by_value`` is worth a small job of its own if the scan's folder ``has_key_filters``.
+        Naming the keys pays only if they are fewer than the table's ``groups`` with a filter.
         """
         keys, figures = self._staged
         if not figures["are_literals"]:
             return scan
-        if by_value and self.count <= MAX_NAMED_KEYS and figures["bytes"] <= MAX_NAMED_BYTES:
+        if self.count <= min(groups, MAX_NAMED_KEYS) and figures["bytes"] <= MAX_NAMED_BYTES:
             scan = scan.where(f"{leading} IN ({self._literals})")
         ends = (F.lit(figures[end]).cast(keys.schema[0].dataType) for end in ("first", "last"))
         return scan.where(F.col(leading).between(*ends))
@@ -115,9 +115,10 @@ def bucket_count(rows: int) -> int:
     return min(1 << (needed - 1).bit_length(), MAX_BUCKETS)
 
 
-def has_key_filters(rows: int, count: int) -> bool:
-    """Whether so many rows give each of ``count`` buckets several row groups to tell apart."""
-    return count > 0 and rows > count * ROWS_PER_GROUP
+def filtered_groups(rows: int, count: int) -> int:
+    """A folder's row groups with a filter; none unless they outnumber its ``count`` buckets."""
+    groups = math.ceil(rows / ROWS_PER_GROUP)
+    return groups if groups > count > 0 else 0
 
 
 def touched_buckets(columns: Sequence[str]) -> Column:
@@ -144,7 +145,7 @@ def write_bucketed(
     A folder in which keys will be looked up needs its rough ``size`` in rows.
     """
     writer = rows.write.bucketBy(count, *columns).sortBy(*columns)
-    if has_key_filters(size, count):
+    if filtered_groups(size, count):
         writer = (
             writer.option("parquet.block.row.count.limit", ROWS_PER_GROUP)
             .option(f"parquet.bloom.filter.enabled#{columns[0]}", True)

@@ -39,7 +39,7 @@ from creatorloom.session import JobPool, scratch_folder
 from creatorloom.sources.buckets import (
     Keys,
     bucket_count,
-    has_key_filters,
+    filtered_groups,
     in_buckets,
     read_bucketed,
     touched_buckets,
@@ -162,7 +162,7 @@ class Snapshot:
         on = list(table.bucket_by)
         if [kind for _, kind in keys.rows.dtypes] != [table.columns[name] for name in on]:
             raise TypeError(f"Keys of types {keys.rows.dtypes} don't hash like {table.name}'s {on}")
-        pick = partial(keys.pick, columns=on, by_value=_have_key_filters(parts))
+        pick = partial(keys.pick, columns=on, groups=_filtered_groups(parts))
         return self._current_rows(table, parts, pick, keys.buckets).selectExpr(*table.columns)
 
     def newest_versions(self, table: Table, rows: DataFrame, *per: str) -> DataFrame:
@@ -229,12 +229,12 @@ class Snapshot:
         ).first()
         compared = dict.fromkeys(table.key, "=") | {"_version": "<"}
         is_older = " AND ".join(f"{name} {sign} _rival_{name}" for name, sign in compared.items())
-        leading = (table.bucket_by or table.key)[0]
+        leading, groups = (table.bucket_by or table.key)[0], _filtered_groups(parts)
         keys = Keys(conform(rows, {leading: table.columns[leading]}))
 
         def unless_outdated(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-            if _have_key_filters(parts):
-                stored = keys.prune(stored, leading, by_value=True)
+            if 0 < size <= groups:
+                stored = keys.prune(stored, leading, groups)
             # Only rows fetched since the batch's oldest can be newer, and the scan skips the rest.
             rivals = stored.where(F.col("_version.fetched_at") >= F.timestamp_micros(F.lit(oldest)))
             rivals = rivals.selectExpr(*(f"{name} AS _rival_{name}" for name in compared))
@@ -428,8 +428,8 @@ def _is_by_key(table: Table, part: Part) -> bool:
     return part.buckets > 0 and table.bucket_by == table.key
 
 
-def _have_key_filters(parts: list[Part]) -> bool:
-    return any(has_key_filters(part.rows, part.buckets) for part in parts)
+def _filtered_groups(parts: list[Part]) -> int:
+    return sum(filtered_groups(part.rows, part.buckets) for part in parts)
 
 
 def _surviving(changes: DataFrame, table: Table, folders: int) -> DataFrame:

@@ -173,9 +173,9 @@ def test_a_lookup_of_recent_ids_skips_the_pages_of_older_ones_in_every_bucket(sp
     assert len(found.collect()) == 5_000
 
 
-@pytest.mark.parametrize("by_value", [False, True])
-def test_a_lookup_finds_keys_of_any_bytes_and_passes_over_null(spark, monkeypatch, by_value):
-    monkeypatch.setattr(warehouse_module, "has_key_filters", lambda *_: by_value)
+@pytest.mark.parametrize("groups", [0, 100], ids=["by range", "by value"])
+def test_a_lookup_finds_keys_of_any_bytes_and_passes_over_null(spark, monkeypatch, groups):
+    monkeypatch.setattr(warehouse_module, "filtered_groups", lambda *_: groups)
     table = Table("area", "posts", "id string", key=("id",), bucket_by=("id",))
     # Made-up keys in hexadecimal: empty, a quote, two scripts, an emoji and a broken sequence.
     written = ["", "27", "C3A9", "EFBD9A", "F09F9880", "FF"]

@@ -11,7 +11,7 @@ from creatorloom.cli import main
 from creatorloom.plans.operations import archive, dashboard, feeds, keyword_lists, retention
 from creatorloom.plans.platforms import instagram_load, youtube
 from creatorloom.plans.platforms.loading import LoadOptions
-from creatorloom.sources import inputs, tables
+from creatorloom.sources import buckets, inputs, tables
 from creatorloom.sources.warehouse import Warehouse
 from creatorloom.streaming import health, profiles
 from tests.support import brute_force
@@ -57,6 +57,19 @@ def test_youtube_fetches_of_one_kind_complete_those_of_earlier_runs(
     assert_tables_as_after_one_load(warehouse, "youtube", awkward_dir)
 
 
+def test_a_small_youtube_run_finds_its_videos_among_many_row_groups(
+    spark, sample_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(buckets, "ROWS_PER_GROUP", 2)
+    fetches = {table: read_rows(sample_dir, table) for table in YOUTUBE_SOURCES}
+    warehouse, roster = Warehouse(spark), inputs.ROSTER.read(spark, sample_dir)
+    for name, part in (("most", slice(-2)), ("rest", slice(-2, None))):
+        landed = {table: rows[part] for table, rows in fetches.items()}
+        written = youtube.load(warehouse, write_tables(tmp_path / name, landed), roster)
+    assert 0 < written[tables.YOUTUBE_VIDEOS.name] < 100
+    assert_tables_as_after_one_load(warehouse, "youtube", sample_dir)
+
+
 @pytest.fixture(scope="module")
 def backfilled_once(spark, awkward_dir) -> Warehouse:
     warehouse = Warehouse(spark)
